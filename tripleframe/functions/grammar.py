@@ -43,3 +43,22 @@ def string_body(quote: str) -> str:
     """What stands between the quotes of a one-line string."""
     plain = rf"[^{quote}\\\n\r]*+"
     return f"{plain}(?:(?:{STRING_ESCAPE}){plain})*+"
+
+
+def _nquads_line() -> str:
+    gap = r"[ \t]*+"
+    has_scheme = r"(?=[A-Za-z \\][A-Za-z0-9+.\- \\]*+:)"
+    iri = f"<{has_scheme}({iri_body(allow_spaces=True)})>"
+    node = f"(?:{iri}|(_):({BLANK_LABEL}))"
+    string = '(")({})"'.format(string_body('"'))
+    literal = rf"{string}{gap}(?:\^\^{gap}{iri}|@({LANGUAGE_TAG}))?"
+    statement = rf"{node}{gap}{iri}{gap}(?:{node}|{literal}){gap}{node}?{gap}\.{gap}"
+    return rf"\uFEFF?{gap}(?:{statement})?(?:#[^\r\n]*+)?\r?"
+
+
+# A blank line, a comment or one statement, whose IRIs may hold spaces. Its groups are, in order:
+#   subject    IRI, "_", label
+#   predicate  IRI
+#   object     IRI, "_", label, opening quote, text, datatype, language
+#   graph      IRI, "_", label
+NQUADS_LINE = _nquads_line()

@@ -9,6 +9,9 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Jackson, which Spark ships, prints the fewest digits on every Java version.
+_SHORTEST_PRINTER = "com.fasterxml.jackson.core.io.NumberOutput"
+
 _MILLION = 1_000_000
 _LIMB = 1_000_000_000
 _BITS_PER_STEP = 29
@@ -24,33 +27,35 @@ def six_decimals(value: Column) -> Column:
     )
     digits = digits.when(size == float("inf"), "inf")
     digits = digits.otherwise(F.concat(_huge_digits(size), F.lit(".000000")))
-    # The angle is negative for negative zero too, which no comparison can tell from zero.
-    sign = F.when(F.atan2(value, F.lit(-1.0)) < 0, "-").otherwise("")
-    return F.when(F.isnan(value), "nan").when(value.isNotNull(), F.concat(sign, digits))
+    return F.when(F.isnan(value), "nan").when(value.isNotNull(), F.concat(_sign(value), digits))
 
 
 def canonical_double(value: Column) -> Column:
     """The XSD canonical form, with the fewest digits that restore the value: ``1.5E3``."""
+    shortest = F.reflect(F.lit(_SHORTEST_PRINTER), F.lit("toString"), F.abs(value), F.lit(True))
+    # That printer always gives two digits, where one does for the very smallest doubles.
+    one_digit = F.replace(F.format_string("%.0E", F.abs(value)), F.lit("E"), F.lit(".0E"))
+    needs_one = (F.abs(value) < sys.float_info.min) & (one_digit.cast("double") == F.abs(value))
+    digits = (
+        F.when(value == 0, "0.0E0")
+        .when(F.abs(value) == float("inf"), "INF")
+        .when(needs_one, one_digit)
+        .otherwise(F.transform(F.array(shortest), _with_exponent)[0])
+    )
+    return F.when(F.isnan(value), "NaN").when(value.isNotNull(), F.concat(_sign(value), digits))
 
-    def restoring(decimals: Column) -> Column:
-        text = F.printf(F.concat(F.lit("%."), decimals, F.lit("E")), value)
-        return F.when(text.cast("double") == value, text)
 
-    # Any 15 digits survive in a normal double, so a shorter form shows as trailing zeros.
-    fewest = F.when(F.abs(value) < sys.float_info.min, 0).otherwise(14)
-    text = F.aggregate(
-        F.sequence(fewest, F.lit(17)),
-        F.lit(None).cast("string"),
-        lambda found, decimals: F.coalesce(found, restoring(decimals)),
-    )
-    pointed = F.regexp_replace(text, r"\A(-?\d)E", "$1.0E")
-    tidy = F.regexp_replace(pointed, r"(\.\d+?)0*E\+?(-?)0*(\d+)\z", "$1E$2$3")
-    return (
-        F.when(F.isnan(value), "NaN")
-        .when(value == float("inf"), "INF")
-        .when(value == float("-inf"), "-INF")
-        .when(value.isNotNull(), tidy)
-    )
+def _sign(value: Column) -> Column:
+    # No comparison tells negative zero from zero, but its reciprocal is negative.
+    return F.when(F.when(value == 0, F.pow(value, -1.0)).otherwise(value) < 0, "-").otherwise("")
+
+
+def _with_exponent(text: Column) -> Column:
+    """Turn ``1500.0`` or ``0.002``, as Java prints numbers of middling size, into scientific form."""
+    digits = F.replace(text, F.lit("."))
+    exponent = F.instr(text, ".") - 1 - F.regexp_instr(digits, F.lit("[1-9]"))
+    mantissa = F.regexp_replace(F.concat(digits, F.lit("0")), r"\A0*(\d)(\d+?)0*\z", "$1.$2")
+    return F.when(text.contains("E"), text).otherwise(F.concat_ws("E", mantissa, exponent))
 
 
 def _millionths(fraction: Column) -> Column:

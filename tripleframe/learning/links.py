@@ -3,10 +3,11 @@
 A shared neighbour with d links is evidence of weight 1/d: the resource-allocation index (Zhou, Lü
 and Zhang, 2009). The weights of ordinary neighbours add up. Hubs say much the same about everyone,
 so a pair that shares only hubs gets the weight of the smallest, and a pair that shares nothing gets
-zero. Ties go to the candidate with more links, then to the smaller one.
+zero. The score is that weight times the candidate's own number of links, since the well-connected
+attract more. Ties go to the candidate with more links, then to the smaller one.
 
-The best candidates under this model are found exactly without pairing up a hub's neighbours: all
-score alike there, so a node need only look as far down the hub's list as its own links can block.
+The best candidates under this model are found exactly without pairing up a hub's neighbours. They
+rank alike for everyone, so a node need only look as far down the list as its own links can block.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -60,12 +61,13 @@ def suggest_links(edges: DataFrame, count: int = 5, hub_degree: int = 64) -> Dat
         shared.unionByName(_through_hubs(neighbours.where(is_hub), links, degrees, count))
         .where("node <> candidate")
         .groupBy("node", "candidate")
-        .agg((F.max("weight") / _UNIT).alias("score"))
+        .agg(F.max("weight").alias("weight"))
         .join(links.toDF("node", "candidate"), ["node", "candidate"], "left_anti")
     )
     order = Window.partitionBy("node").orderBy(F.desc("score"), F.desc("degree"), "candidate")
     return (
         splittable_join(scored, degrees.toDF("candidate", "degree"), ["candidate"])
+        .withColumn("score", F.col("weight") / _UNIT * F.col("degree"))
         .select("node", F.row_number().over(order).alias("rank"), "candidate", "score")
         .where(F.col("rank") <= count)
     )

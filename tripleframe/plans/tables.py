@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripleframe.sources.lines import line_statements
 from tripleframe.storage import size_in_bytes
@@ -23,11 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table ahead of costly per-row work, such as parsing, so that all cores take part.
 
-    Only a table too small to give each core a row group of its own is shuffled for that.
+    Only a table too small to give each core a row group of its own is shuffled for that. Short
+    runs of neighbouring rows stay together.
     """
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     if size_in_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _ROW_GROUP_BYTES:
-        return table.repartition(cores)
+        return table.repartition(cores, F.expr("_metadata.row_index div 16"))
     return table
 
 

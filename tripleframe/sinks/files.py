@@ -46,8 +46,8 @@ def written_lines(spark: SparkSession, path: str) -> DataFrame:
 def _subject_blocks(statements: DataFrame) -> DataFrame:
     """Turtle blocks with full IRIs, leaving out the labels and tags that Turtle cannot spell.
 
-    Each task groups only its own rows, and a block ends with its Arrow batch. A subject of any size
-    therefore just gets more blocks.
+    Statements are grouped within each Arrow batch, where those of one row or file lie together. A
+    subject of any size therefore just gets more blocks.
     """
     tag = F.when(is_literal(), F.col("object_lang"))
     writable = tag.isNull() | matches_whole(tag, LANGUAGE_TAG)
@@ -59,15 +59,15 @@ def _subject_blocks(statements: DataFrame) -> DataFrame:
             node_text("subject").alias("subject"),
             F.concat_ws(" ", iri_text("predicate"), object_text()).alias("property"),
         )
-        .sortWithinPartitions(F.xxhash64("subject"))
-        .mapInArrow(_join_runs, "text string")
+        .mapInArrow(_group_by_subject, "text string")
     )
 
 
-def _join_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _group_by_subject(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        runs = pc.run_end_encode(batch["subject"].cast(pa.string()))
+        ordered = batch.sort_by("subject")
+        runs = pc.run_end_encode(ordered["subject"].cast(pa.string()))
         offsets = np.insert(runs.run_ends.to_numpy(), 0, 0)
-        properties = pa.ListArray.from_arrays(offsets, batch["property"].cast(pa.string()))
+        properties = pa.ListArray.from_arrays(offsets, ordered["property"].cast(pa.string()))
         bodies = pc.binary_join(properties, " ;\n    ")
         yield pa.record_batch({"text": pc.binary_join_element_wise(runs.values, bodies, ".", " ")})

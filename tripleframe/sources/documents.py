@@ -1,8 +1,8 @@
 """Whole RDF documents, one per row, as statements.
 
 Every function takes a frame with the columns ``path`` and ``content``. An optional ``syntax`` column
-overrides the path's ending; other columns are carried along. N-Triples and N-Quads are cut into
-lines and stay in the JVM. Turtle, TriG and RDF/XML go through Arrow batches. Nothing shuffles.
+overrides the path's ending; other columns are carried along. The documents are scanned once and
+parsed in Arrow batches. Nothing shuffles, so the same functions serve batches and streams.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -11,16 +11,16 @@ from functools import partial
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripleframe.errors import INVALID_SYNTAX, UNKNOWN_FILE_TYPE, XML_PARSING_ERROR
 from tripleframe.model import TERM_COLUMNS
-from tripleframe.sources import lines
+from tripleframe.sources.nquads import parse_nquads
 from tripleframe.sources.rdfxml import parse_rdfxml
 from tripleframe.sources.turtle import parse_turtle
-from tripleframe.syntaxes import LINE_SYNTAXES, RDFXML, TRIG, input_syntax, syntax_of
+from tripleframe.syntaxes import LINE_SYNTAXES, NQUADS, RDFXML, TRIG, input_syntax, syntax_of
 
 MISSING_CONTENT = "No content"
 
@@ -71,9 +71,16 @@ def parse_documents(
     """
     if options.file_type is not None or "syntax" not in documents.columns:
         documents = documents.withColumn("syntax", syntax_of(F.col("path"), options.file_type))
-    by_line = F.col("syntax").isin(*LINE_SYNTAXES) & F.col("content").isNotNull()
-    nested = _parse_nested(documents.where(~by_line.eqNullSafe(True)), options, columns)
-    return nested.unionByName(_parse_by_line(documents.where(by_line), options, columns))
+    schema = T.StructType(
+        [
+            *documents.drop("content").schema,
+            *_REPORT_FIELDS,
+            *(T.StructField(name, T.StringType()) for name in columns),
+            T.StructField("is_statement", T.BooleanType()),
+        ]
+    )
+    encoded = documents.withColumn("content", F.col("content").cast("binary"))
+    return encoded.mapInArrow(partial(_parse_batches, options=options, columns=columns), schema)
 
 
 def document_statements(
@@ -115,60 +122,6 @@ def statements_or_fail(records: DataFrame) -> DataFrame:
     return records.select(F.inline(checked))
 
 
-def _parse_by_line(documents: DataFrame, options: ReadOptions, columns: Sequence[str]) -> DataFrame:
-    kept = (lines.STATEMENT,) if options.strict_parsing else lines.KEPT_WHEN_LENIENT
-    text = F.col("content").cast("string")
-    verdicts = F.transform(F.split(text, "\n"), lines.verdict_of)
-    judged = documents.withColumn("verdicts", F.explode(F.array(verdicts)))
-
-    bad = F.transform("verdicts", lambda verdict: ~verdict.isin(lines.EMPTY, *kept))
-    unreadable = ~F.is_valid_utf8(text) | (F.array_contains(bad, True) & options.strict_parsing)
-
-    def if_readable(flagged: Column) -> Column:
-        return F.when(unreadable, 0).otherwise(F.size(flagged)).cast("long")
-
-    reported = judged.withColumns(
-        {
-            "error": F.when(unreadable, INVALID_SYNTAX),
-            "error_line": F.nullif(F.array_position(bad, True), F.lit(0)),
-            "statements": if_readable(F.filter("verdicts", lambda verdict: verdict.isin(*kept))),
-            "skipped": if_readable(F.array_remove(bad, False)),
-        }
-    ).drop("verdicts")
-    carried = reported.drop("content").columns
-    if not columns:
-        return reported.select(*carried, F.lit(False).alias("is_statement"))
-
-    # An empty line put before the others becomes the document's own record.
-    readable = F.concat_ws("\n", F.lit(""), F.when(F.col("error").isNull(), text))
-    numbered = reported.select(
-        *carried, F.posexplode(F.split(readable, "\n")).alias("line_index", "line")
-    )
-    is_statement = F.col("verdict").isin(*kept)
-    return (
-        lines.parse_lines(numbered)
-        .where(is_statement | (F.col("line_index") == 0))
-        .select(
-            *carried,
-            *(F.when(F.col("line_index") > 0, F.col(name)).alias(name) for name in columns),
-            (F.col("line_index") > 0).alias("is_statement"),
-        )
-    )
-
-
-def _parse_nested(documents: DataFrame, options: ReadOptions, columns: Sequence[str]) -> DataFrame:
-    schema = T.StructType(
-        [
-            *documents.drop("content").schema,
-            *_REPORT_FIELDS,
-            *(T.StructField(name, T.StringType()) for name in columns),
-            T.StructField("is_statement", T.BooleanType()),
-        ]
-    )
-    encoded = documents.withColumn("content", F.col("content").cast("binary"))
-    return encoded.mapInArrow(partial(_parse_batches, options=options, columns=columns), schema)
-
-
 def _parse_batches(
     batches: Iterable[pa.RecordBatch], options: ReadOptions, columns: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
@@ -228,12 +181,14 @@ def _parse_one(
     if syntax == RDFXML:
         rows = parse_rdfxml(text)
         return ([], XML_PARSING_ERROR, None, 0) if rows is None else (rows, None, None, 0)
-    rows, error_line, skipped = parse_turtle(
-        text,
-        graphs=syntax == TRIG,
-        allow_spaces=not options.strict_parsing,
-        expand_prefixes=options.prefix_expansion,
-        recover=options.recover,
-    )
-    refused = error_line is not None and not options.recover
-    return rows, INVALID_SYNTAX if refused else None, error_line, skipped
+    if syntax in LINE_SYNTAXES:
+        parsed = parse_nquads(text, graphs=syntax == NQUADS, strict=options.strict_parsing)
+    else:
+        parsed = parse_turtle(
+            text,
+            graphs=syntax == TRIG,
+            allow_spaces=not options.strict_parsing,
+            expand_prefixes=options.prefix_expansion,
+            recover=options.recover,
+        )
+    return parsed.rows, INVALID_SYNTAX if parsed.refused else None, parsed.error_line, parsed.skipped

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripleframe.errors import INVALID_SYNTAX
 from tripleframe.functions.escapes import unescape
-from tripleframe.functions.grammar import BLANK_LABEL, LANGUAGE_TAG, iri_body, string_body
+from tripleframe.functions.grammar import NQUADS_LINE
 from tripleframe.model import BLANK, IRI, LITERAL
 from tripleframe.operators.joins import splittable_join
 from tripleframe.storage import materialize
@@ -29,14 +29,7 @@ BAD_SYNTAX = "bad_syntax"
 REFUSED_WHEN_STRICT = (SPACE_IN_IRI, BAD_SYNTAX)
 KEPT_WHEN_LENIENT = (STATEMENT, SPACE_IN_IRI)
 
-_GAP = r"[ \t]*+"
-_SCHEME = r"(?=[A-Za-z \\][A-Za-z0-9+.\- \\]*+:)"
-_IRI = f"<{_SCHEME}({iri_body(allow_spaces=True)})>"
-_NODE = f"(?:{_IRI}|(_):({BLANK_LABEL}))"
-_STRING = '(")({})"'.format(string_body('"'))
-_LITERAL = rf"{_STRING}{_GAP}(?:\^\^{_GAP}{_IRI}|@({LANGUAGE_TAG}))?"
-_STATEMENT = rf"{_NODE}{_GAP}{_IRI}{_GAP}(?:{_NODE}|{_LITERAL}){_GAP}{_NODE}?{_GAP}\.{_GAP}"
-_LINE = rf"\A(?:\uFEFF?{_GAP}(?:{_STATEMENT})?(?:#[^\r\n]*+)?\r?\z|(?s:(.).*+))"
+_LINE = rf"\A(?:{NQUADS_LINE}\z|(?s:(.).*+))"
 
 # The groups of _LINE that fill each field. A mark is the first character of a blank node or a
 # literal, and junk that of a line which is no statement. No field can hold a line feed of its own,
@@ -113,33 +106,27 @@ def sound_file_statements(lines: DataFrame, checks: DataFrame | None = None) ->
     return line_statements(sound, strict_parsing=False)
 
 
-def verdict_of(line: Column) -> Column:
-    """The verdict on one line in the row's ``syntax``, for lines that are held in an array."""
-    return F.transform(F.array(_fields(line)), lambda fields: _judge(line, fields))[0]
-
-
 def _split(lines: DataFrame) -> DataFrame:
     if "syntax" not in lines.columns:
         lines = lines.withColumn("syntax", syntax_of(F.col("path")))
+    joined = F.regexp_replace("line", _LINE, "\n".join(_FIELDS.values()))
+    fields = F.split(joined, "\n", len(_FIELDS))
     known = lines.where(F.col("syntax").isin(*LINE_SYNTAXES))
     # The generator keeps Catalyst from copying the match into every expression that uses a field.
-    return known.withColumn("fields", F.explode(F.array(_fields(F.col("line")))))
-
+    return known.withColumn("fields", F.explode(F.array(fields)))
 
-def _fields(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, _LINE, "\n".join(_FIELDS.values())), "\n", len(_FIELDS))
 
+def _named_fields() -> dict[str, Column]:
+    return {name: F.expr(f"fields[{index}]") for index, name in enumerate(_FIELDS)}
 
-def _by_name(fields: Column) -> dict[str, Column]:
-    return {name: fields[index] for index, name in enumerate(_FIELDS)}
 
-
-def _judge(line: Column, fields: Column) -> Column:
-    field = _by_name(fields)
+@cache
+def _verdict() -> Column:
+    field = _named_fields()
     broken = (
-        line.isNull()
+        F.col("line").isNull()
         | (field["junk"] != "")
-        | ~F.is_valid_utf8(line)
+        | ~F.is_valid_utf8("line")
         | ((field["graph"] != "") & (F.col("syntax") == NTRIPLES))
     )
     spaced = (field["object_mark"] == "") & field["object"].contains(" ")
@@ -153,14 +140,9 @@ def _judge(line: Column, fields: Column) -> Column:
     )
 
 
-@cache
-def _verdict() -> Column:
-    return _judge(F.col("line"), F.col("fields"))
-
-
 @cache
 def _terms() -> dict[str, Column]:
-    field = _by_name(F.col("fields"))
+    field = _named_fields()
 
     def kind(position: str) -> Column:
         mark = field[f"{position}_mark"]

@@ -63,6 +63,11 @@ class Parsed(NamedTuple):
     error_line: int | None
     skipped: int
 
+    @property
+    def refused(self) -> bool:
+        """Whether there was an error that was not skipped."""
+        return self.error_line is not None and not self.skipped
+
 
 class _UnexpectedToken(Exception):
     pass
@@ -81,7 +86,7 @@ def parse_turtle(
     A malformed document gives no rows, unless ``recover`` is set: then each damaged passage is
     skipped and counted. ``error_line`` is where the text first stops being well-formed.
     """
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\ufeff")
     reader = _Reader(re.compile(_token_pattern(allow_spaces)), graphs, expand_prefixes)
     failure = reader.read(text, 0)
     if failure is None:
@@ -96,7 +101,8 @@ def parse_turtle(
     return Parsed(reader.rows, error_line, skipped)
 
 
-def _unescape(text: str) -> str:
+def unescape(text: str) -> str:
+    """Decode the backslash escapes of a well-formed term."""
     return _ESCAPE.sub(_escaped_character, text) if "\\" in text else text
 
 
@@ -175,12 +181,12 @@ class _Reader:
 
     def _iri(self, kind: str, value: str) -> str:
         if kind == "iri":
-            return _unescape(value)
+            return unescape(value)
         if kind != "name":
             raise _UnexpectedToken
         prefix, _, local = value.partition(":")
         namespace = self.prefixes.get(prefix)
-        return _unescape(value) if namespace is None else namespace + _unescape(local)
+        return unescape(value) if namespace is None else namespace + unescape(local)
 
     def _node(self, kind: str, value: str) -> Node:
         if kind == "blank":
@@ -240,7 +246,7 @@ class _Reader:
     def _directive_iri(self, kind: str, value: str) -> State:
         _require(kind == "iri")
         if self.expand_prefixes and self.declared is not None:
-            self.prefixes[self.declared] = _unescape(value)
+            self.prefixes[self.declared] = unescape(value)
         return self.after_directive
 
     def _directive_end(self, kind: str, value: str) -> State:
@@ -296,7 +302,7 @@ class _Reader:
 
     def _object(self, kind: str, value: str) -> State:
         if kind in ("short", "long"):
-            self._emit(_unescape(value[1:-1] if kind == "short" else value[3:-3]), LITERAL)
+            self._emit(unescape(value[1:-1] if kind == "short" else value[3:-3]), LITERAL)
             return self._after_string
         if kind in ("integer", "decimal", "double", "boolean"):
             self._emit(value, LITERAL, XSD + kind)
