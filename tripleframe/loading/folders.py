@@ -1,15 +1,19 @@
 """Load a folder of RDF files into a statement table."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleframe.errors import INVALID_SYNTAX
 from tripleframe.loading.quarantine import LoadResult, Routing
 from tripleframe.model import TERM_COLUMNS
+from tripleframe.operators.joins import splittable_join
 from tripleframe.sources import lines
 from tripleframe.sources.documents import EXPANDED, parse_documents
-from tripleframe.sources.files import RdfFiles
+from tripleframe.sources.files import PIECE_BYTES, RdfFiles
 from tripleframe.storage import materialize
+from tripleframe.syntaxes import LINE_SYNTAXES
 
 _DUMP_ROUTING = Routing(("source", *TERM_COLUMNS), ("source", "line"))
 _CRAWL_ROUTING = Routing(("source", *TERM_COLUMNS), ("source", "error", "error_line"))
@@ -28,7 +32,12 @@ def load_dumps(
 
 
 def load_crawl(
-    spark: SparkSession, root: str, pattern: str, target: str, mode: str = "errorifexists"
+    spark: SparkSession,
+    root: str,
+    pattern: str,
+    target: str,
+    mode: str = "errorifexists",
+    piece_bytes: int = PIECE_BYTES,
 ) -> LoadResult:
     """Load the files that ``pattern`` matches under ``root``, each in the syntax of its ending.
 
@@ -36,17 +45,15 @@ def load_crawl(
     lists the unreadable ones with their ``error``.
     """
     files = RdfFiles(spark, f"{root}/{pattern}", relative_to=root)
-    documents = parse_documents(files.documents().unionByName(files.unread()), EXPANDED)
-    failing = materialize(lines.check_line_files(files.lines()).where("NOT passes"))
-    records = (
-        documents.where("is_statement OR error IS NOT NULL")
-        .unionByName(lines.sound_file_statements(files.lines(), failing), allowMissingColumns=True)
-        .unionByName(
-            failing.select("path", F.lit(INVALID_SYNTAX).alias("error")), allowMissingColumns=True
-        )
-        .withColumnRenamed("path", "source")
-    )
-    return _CRAWL_ROUTING.write(records, F.col("error").isNull(), target, mode)
+    whole = parse_documents(files.documents(piece_bytes).unionByName(files.unread()), EXPANDED)
+    parts = [whole.where("is_statement OR error IS NOT NULL")]
+    if files.holds(*LINE_SYNTAXES):
+        parts += _whole_line_files(files.lines())
+    if (pieces := files.pieces(EXPANDED, piece_bytes)) is not None:
+        parts += _whole_pieced_files(pieces)
+    records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    sourced = records.withColumnRenamed("path", "source")
+    return _CRAWL_ROUTING.write(sourced, F.col("error").isNull(), target, mode)
 
 
 def judged_lines(dump_lines: DataFrame) -> DataFrame:
@@ -58,3 +65,21 @@ def judged_lines(dump_lines: DataFrame) -> DataFrame:
 def line_loads() -> Column:
     """Whether a parsed line gives a statement to a lenient load."""
     return F.col("verdict").isin(*lines.KEPT_WHEN_LENIENT)
+
+
+def _whole_line_files(file_lines: DataFrame) -> list[DataFrame]:
+    """The statements of the files without a bad line, and a record of each other file."""
+    failing = materialize(lines.check_line_files(file_lines).where("NOT passes"))
+    errors = failing.select("path", F.lit(INVALID_SYNTAX).alias("error"))
+    return [lines.sound_file_statements(file_lines, failing), errors]
+
+
+def _whole_pieced_files(pieces: DataFrame) -> list[DataFrame]:
+    """The statements of the files without a bad piece, and a record of each other file."""
+    records = materialize(parse_documents(pieces, EXPANDED))
+    errors = materialize(
+        records.where("error IS NOT NULL")
+        .groupBy("path")
+        .agg(F.min("error").alias("error"), F.min("error_line").alias("error_line"))
+    )
+    return [splittable_join(records.where("is_statement"), errors, ["path"], "left_anti"), errors]

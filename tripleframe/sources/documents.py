@@ -5,6 +5,7 @@ overrides the path's ending; other columns are carried along. The documents are
 parsed in Arrow batches. Nothing shuffles, so the same functions serve batches and streams.
 """
 
+import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from tripleframe.errors import INVALID_SYNTAX, UNKNOWN_FILE_TYPE, XML_PARSING_ERROR
 from tripleframe.model import TERM_COLUMNS
 from tripleframe.sources.nquads import parse_nquads
+from tripleframe.sources.parsed import Context
 from tripleframe.sources.rdfxml import parse_rdfxml
 from tripleframe.sources.turtle import parse_turtle
 from tripleframe.syntaxes import LINE_SYNTAXES, NQUADS, RDFXML, TRIG, input_syntax, syntax_of
@@ -34,6 +36,8 @@ _REPORT_FIELDS = (
 )
 REPORT_COLUMNS = tuple(field.name for field in _REPORT_FIELDS)
 
+# The text and, for a piece of a large document, where in that document it stands.
+_TEXT_COLUMNS = ("content", "context", "is_last")
 _ROWS_PER_BATCH = 20_000
 
 
@@ -73,7 +77,7 @@ def parse_documents(
         documents = documents.withColumn("syntax", syntax_of(F.col("path"), options.file_type))
     schema = T.StructType(
         [
-            *documents.drop("content").schema,
+            *documents.drop(*_TEXT_COLUMNS).schema,
             *_REPORT_FIELDS,
             *(T.StructField(name, T.StringType()) for name in columns),
             T.StructField("is_statement", T.BooleanType()),
@@ -122,15 +126,25 @@ def statements_or_fail(records: DataFrame) -> DataFrame:
     return records.select(F.inline(checked))
 
 
+def turtle_settings(syntax: str, options: ReadOptions) -> dict[str, bool]:
+    return {
+        "graphs": syntax == TRIG,
+        "allow_spaces": not options.strict_parsing,
+        "expand_prefixes": options.prefix_expansion,
+        "recover": options.recover,
+    }
+
+
 def _parse_batches(
     batches: Iterable[pa.RecordBatch], options: ReadOptions, columns: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     no_terms = (None,) * len(TERM_COLUMNS)
     for batch in batches:
-        carried = batch.drop_columns("content")
+        inputs = [name for name in _TEXT_COLUMNS if name in batch.schema.names]
+        carried = batch.drop_columns(inputs)
         first, reports, owners, rows = 0, [], [], []
-        for index, (content, syntax) in enumerate(zip(batch["content"], batch["syntax"])):
-            found, error, error_line, skipped = _parse_one(content.as_py(), syntax.as_py(), options)
+        for index, document in enumerate(batch.select(["syntax", *inputs]).to_pylist()):
+            found, error, error_line, skipped = _parse_one(options, **document)
             records = [no_terms, *found] if columns else [no_terms]
             reports.append((error, error_line, len(found), skipped))
             owners += [index - first] * len(records)
@@ -164,7 +178,11 @@ def _record_batches(
 
 
 def _parse_one(
-    content: bytes | None, syntax: str | None, options: ReadOptions
+    options: ReadOptions,
+    syntax: str | None,
+    content: bytes | None,
+    context: str = "[]",
+    is_last: bool = True,
 ) -> tuple[list[tuple], str | None, int | None, int]:
     """A document's rows, error, error line and number of skipped passages."""
     if content is None:
@@ -178,17 +196,13 @@ def _parse_one(
             return [], INVALID_SYNTAX, 1 + content.count(b"\n", 0, problem.start), 0
         # XML that is not UTF-8 names its own encoding.
         text = content
+    start = Context(*json.loads(context))
     if syntax == RDFXML:
-        rows = parse_rdfxml(text)
+        rows = parse_rdfxml(text, start)
         return ([], XML_PARSING_ERROR, None, 0) if rows is None else (rows, None, None, 0)
     if syntax in LINE_SYNTAXES:
         parsed = parse_nquads(text, graphs=syntax == NQUADS, strict=options.strict_parsing)
     else:
-        parsed = parse_turtle(
-            text,
-            graphs=syntax == TRIG,
-            allow_spaces=not options.strict_parsing,
-            expand_prefixes=options.prefix_expansion,
-            recover=options.recover,
-        )
+        settings = turtle_settings(syntax, options)
+        parsed = parse_turtle(text, context=start, is_last=is_last, **settings)
     return parsed.rows, INVALID_SYNTAX if parsed.refused else None, parsed.error_line, parsed.skipped

@@ -13,8 +13,10 @@ from tripleframe.model import EXTENDED_COLUMNS, STATEMENT_COLUMNS, TERM_COLUMNS
 from tripleframe.session import default_settings, listing_settings
 from tripleframe.sources.documents import ReadOptions, parse_documents, statements_or_fail
 from tripleframe.sources.lines import line_statements
+from tripleframe.sources.pieces import cut_documents
 from tripleframe.storage import qualified
 from tripleframe.syntaxes import (
+    COMPRESSION_SUFFIX,
     LINE_SYNTAXES,
     NESTED_SYNTAXES,
     RDFXML,
@@ -23,6 +25,11 @@ from tripleframe.syntaxes import (
     stored_syntax_of,
 )
 
+PIECE_BYTES = 8 * 2**20
+# Cutting parses a file twice, so it pays only from several pieces on.
+_FEWEST_PIECES = 4
+_COMPRESSION_RATIO = 16
+
 
 def read_rdf(
     spark: SparkSession,
@@ -33,6 +40,7 @@ def read_rdf(
     file_type: str | None = None,
     columns: Sequence[str] | None = None,
     extended: bool = False,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Read a file, a folder or a pattern as one statement table, repeats kept.
 
@@ -42,6 +50,7 @@ def read_rdf(
     file_type: read every file in this syntax instead of the one its ending names.
     columns: the columns to return, in order. The default is the six statement columns.
     extended: by default, also return the three kinds, which writers need, and ``source``.
+    piece_bytes: Turtle, TriG and RDF/XML files of several times this size are read in pieces.
     """
     options = ReadOptions(strict_parsing, prefix_expansion, file_type, recover=not strict_parsing)
     if columns is None:
@@ -52,11 +61,13 @@ def read_rdf(
     if files.holds(*LINE_SYNTAXES):
         parts.append(line_statements(files.lines(), strict_parsing))
     if files.holds(*NESTED_SYNTAXES):
-        documents = files.documents()
+        whole = files.documents(piece_bytes)
         if files.holds(RDFXML):
-            documents = documents.unionByName(files.unread())
+            whole = whole.unionByName(files.unread())
         terms = [name for name in TERM_COLUMNS if name in columns] or ["subject"]
-        parts.append(statements_or_fail(parse_documents(documents, options, terms)))
+        for texts in (whole, files.pieces(options, piece_bytes)):
+            if texts is not None:
+                parts.append(statements_or_fail(parse_documents(texts, options, terms)))
     named = (part.withColumnRenamed("path", "source").select(*columns) for part in parts)
     return reduce(DataFrame.union, named)
 
@@ -94,11 +105,19 @@ class RdfFiles:
 
     def lines(self) -> DataFrame:
         """``path``, ``syntax`` and ``line`` of the line files, which Spark splits over tasks."""
-        return self._rows(self._text, "line", LINE_SYNTAXES)
+        return self._rows(self._text, LINE_SYNTAXES, "value AS line")
+
+    def documents(self, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+        """``path``, ``syntax`` and ``content`` of the other files, unless empty or large."""
+        small = self._scan("text", wholetext=True).where(~_is_large(piece_bytes))
+        return self._rows(small, NESTED_SYNTAXES, "value AS content")
 
-    def documents(self) -> DataFrame:
-        """``path``, ``syntax`` and ``content`` of the non-empty Turtle, TriG and RDF/XML files."""
-        return self._rows(self._scan("text", wholetext=True), "content", NESTED_SYNTAXES)
+    def pieces(self, options: ReadOptions, piece_bytes: int = PIECE_BYTES) -> DataFrame | None:
+        """The large ones among those files, cut into pieces; ``None`` if there are none."""
+        large = self._text.where(_is_large(piece_bytes))
+        offset = "_metadata.file_block_start AS offset"
+        lines = self._rows(large, NESTED_SYNTAXES, "value AS line", offset)
+        return None if lines.isEmpty() else cut_documents(lines, options, piece_bytes)
 
     def unread(self) -> DataFrame:
         """As documents with empty content, the files that are empty or of an unknown syntax."""
@@ -114,13 +133,13 @@ class RdfFiles:
             F.lit("").alias("content"),
         )
 
-    def _rows(self, scan: DataFrame, name: str, syntaxes: Sequence[str]) -> DataFrame:
+    def _rows(self, scan: DataFrame, syntaxes: Sequence[str], *columns: str) -> DataFrame:
         uri = F.col("_metadata.file_path")
         # A condition on file metadata is applied to the listing, so other files are not opened.
         return scan.select(
             reported_path(uri, self._root).alias("path"),
             self._syntax(uri).alias("syntax"),
-            F.col("value").alias(name),
+            *map(F.expr, columns),
         ).where(F.col("syntax").isin(*syntaxes))
 
     def _syntax(self, uri: Column) -> Column:
@@ -149,6 +168,12 @@ def reported_path(uri: Column, root: str | None) -> Column:
     return path if root is None else F.substr(path, F.lit(len(root) + 2))
 
 
+def _is_large(piece_bytes: int) -> Column:
+    compressed = F.col("_metadata.file_name").rlike(f"{COMPRESSION_SUFFIX}$")
+    size = F.col("_metadata.file_size") * F.when(compressed, _COMPRESSION_RATIO).otherwise(1)
+    return size > _FEWEST_PIECES * piece_bytes
+
+
 def _listed(scan: DataFrame) -> list[str]:
     """The URIs of a scan's files, spelled as its rows spell them."""
     return [uri.replace(":///", ":/", 1) for uri in scan.inputFiles()]

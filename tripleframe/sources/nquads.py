@@ -8,7 +8,8 @@ import re
 
 from tripleframe.functions.grammar import NQUADS_LINE
 from tripleframe.model import BLANK, IRI, LITERAL
-from tripleframe.sources.turtle import Parsed, unescape
+from tripleframe.sources.parsed import Parsed
+from tripleframe.sources.turtle import unescape
 
 
 def parse_nquads(text: str, *, graphs: bool, strict: bool) -> Parsed:

@@ -4,15 +4,19 @@ Well-formed XML is always accepted. External entities are never fetched.
 """
 
 import re
+from contextlib import suppress
 from dataclasses import dataclass, field
 from xml.parsers import expat
 
 from tripleframe.model import BLANK, IRI, LITERAL
+from tripleframe.sources.parsed import DOCUMENT_START, Context, Trial
 from tripleframe.vocabulary import RDF, RDF_FIRST, RDF_NIL, RDF_REST, RDF_TYPE
 
 _XML = "http://www.w3.org/XML/1998/namespace"
 # Joins namespace, local name and prefix. XML allows this character nowhere.
 _SEPARATOR = "\x01"
+# Ill-formed text, and encodings that are unknown or not supported.
+_XML_ERRORS = (expat.ExpatError, LookupError, ValueError)
 _WHITE_SPACE = " \t\r\n"
 # Attributes of the RDF namespace that steer the syntax instead of stating a property.
 _SYNTAX_ATTRIBUTES = frozenset(
@@ -32,23 +36,29 @@ _ROOT, _NODES, _PROPERTIES, _VALUE, _ITEMS, _MARKUP = range(6)
 Node = tuple[str, str]
 
 
-def parse_rdfxml(content: str | bytes) -> list[tuple] | None:
+def parse_rdfxml(content: str | bytes, context: Context = DOCUMENT_START) -> list[tuple] | None:
     """A document's statements in the order of ``TERM_COLUMNS``; ``None`` if it is ill-formed."""
-    reader = _Reader()
-    parser = expat.ParserCreate(namespace_separator=_SEPARATOR)
-    parser.namespace_prefixes = parser.buffer_text = True
-    parser.StartElementHandler = reader.start
-    parser.EndElementHandler = reader.end
-    parser.CharacterDataHandler = reader.characters
-    parser.CommentHandler = lambda text: reader.aside(f"<!--{text}-->")
-    parser.ProcessingInstructionHandler = lambda target, data: reader.aside(
-        f"<?{target} {data}?>" if data else f"<?{target}?>"
-    )
-    try:
-        parser.Parse(content, True)
-    except (expat.ExpatError, LookupError, ValueError):
-        return None
-    return reader.rows
+    reader = _Reader(context.anonymous)
+    return reader.rows if reader.accepts(content, is_final=True) else None
+
+
+def try_rdfxml(content: bytes, closing: bytes) -> Trial:
+    """Read a piece of a document, which is cut short if ``closing`` does not complete it."""
+    reader = _Reader(anonymous=0)
+    cut_short = reader.accepts(content, is_final=False) and not reader.accepts(closing, is_final=True)
+    return Trial(Context(anonymous=reader.anonymous), cut_short)
+
+
+def envelope(start: bytes) -> tuple[bytes, bytes]:
+    """What precedes a document's first node, and the end tag of ``rdf:RDF``; empty without one."""
+    parser = expat.ParserCreate()
+    tags: list[tuple[str, int]] = []
+    parser.StartElementHandler = lambda name, _: tags.append((name, parser.CurrentByteIndex))
+    with suppress(*_XML_ERRORS):
+        parser.Parse(start, False)
+    if len(tags) < 2 or tags[0][0].rpartition(":")[2] != "RDF":
+        return b"", b""
+    return start[: tags[1][1]], f"</{tags[0][0]}>".encode()
 
 
 def resolve_iri(base: str | None, relative: str) -> str:
@@ -106,10 +116,26 @@ class _Element:
 
 
 class _Reader:
-    def __init__(self):
+    def __init__(self, anonymous: int):
         self.rows: list[tuple] = []
-        self.anonymous = 0
+        self.anonymous = anonymous
         self.open = [_Element(_ROOT)]
+        parser = self.parser = expat.ParserCreate(namespace_separator=_SEPARATOR)
+        parser.namespace_prefixes = parser.buffer_text = True
+        parser.StartElementHandler = self.start
+        parser.EndElementHandler = self.end
+        parser.CharacterDataHandler = self.characters
+        parser.CommentHandler = lambda text: self.aside(f"<!--{text}-->")
+        parser.ProcessingInstructionHandler = lambda target, data: self.aside(
+            f"<?{target} {data}?>" if data else f"<?{target}?>"
+        )
+
+    def accepts(self, content: str | bytes, is_final: bool) -> bool:
+        try:
+            self.parser.Parse(content, is_final)
+        except _XML_ERRORS:
+            return False
+        return True
 
     def start(self, name: str, attributes: dict[str, str]) -> None:
         parent = self.open[-1]

@@ -6,10 +6,10 @@ list, so nesting may be of any depth.
 
 import re
 from collections.abc import Callable
-from typing import NamedTuple
 
 from tripleframe.functions import grammar
 from tripleframe.model import BLANK, IRI, LITERAL
+from tripleframe.sources.parsed import DOCUMENT_START, Context, Parsed, Trial
 from tripleframe.vocabulary import RDF_FIRST, RDF_NIL, RDF_REST, RDF_TYPE, XSD
 
 _LOCAL_ESCAPE = rf"%{grammar.HEX}{{2}}|\\[_~.\-!$&'()*+,;=/?#@%]"
@@ -56,19 +56,6 @@ Node = tuple[str, str]
 State = Callable[[str, str], Callable]
 
 
-class Parsed(NamedTuple):
-    """A document's statements in the order of ``TERM_COLUMNS``, and what was wrong with it."""
-
-    rows: list[tuple]
-    error_line: int | None
-    skipped: int
-
-    @property
-    def refused(self) -> bool:
-        """Whether there was an error that was not skipped."""
-        return self.error_line is not None and not self.skipped
-
-
 class _UnexpectedToken(Exception):
     pass
 
@@ -80,25 +67,34 @@ def parse_turtle(
     allow_spaces: bool = False,
     expand_prefixes: bool = False,
     recover: bool = False,
+    context: Context = DOCUMENT_START,
+    is_last: bool = True,
 ) -> Parsed:
     """Read Turtle, or TriG if ``graphs`` is set.
 
     A malformed document gives no rows, unless ``recover`` is set: then each damaged passage is
     skipped and counted. ``error_line`` is where the text first stops being well-formed.
+    A piece of a document starts in a ``context``, and may end inside a block unless it is the last.
     """
     text = text.removeprefix("\ufeff")
-    reader = _Reader(re.compile(_token_pattern(allow_spaces)), graphs, expand_prefixes)
-    failure = reader.read(text, 0)
-    if failure is None:
+    reader = _Reader(graphs, allow_spaces, expand_prefixes, context, is_last)
+    failures = reader.read(text, recover)
+    if not failures:
         return Parsed(reader.rows, None, 0)
-    error_line = 1 + text.count("\n", 0, failure)
-    if not recover:
-        return Parsed([], error_line, 0)
-    skipped = 0
-    while failure is not None:
-        skipped += 1
-        failure = reader.read(text, reader.skip_damage(text, failure))
-    return Parsed(reader.rows, error_line, skipped)
+    error_line = context.lines + 1 + text.count("\n", 0, failures[0])
+    return Parsed(reader.rows, error_line, len(failures)) if recover else Parsed([], error_line, 0)
+
+
+def try_turtle(
+    text: str, *, graphs: bool, allow_spaces: bool, expand_prefixes: bool, recover: bool
+) -> Trial:
+    """Read a piece of a document without knowing what came before it."""
+    unknown = Context(in_block=None if graphs else False)
+    reader = _Reader(graphs, allow_spaces, expand_prefixes, unknown, is_last=False)
+    cut_short = len(text) in reader.read(text, recover)
+    prefixes = tuple(reader.prefixes.items())
+    leaves = Context(text.count("\n"), reader.anonymous, prefixes, reader.in_block, reader.label)
+    return Trial(leaves, cut_short)
 
 
 def unescape(text: str) -> str:
@@ -116,19 +112,32 @@ def _escaped_character(match: re.Match) -> str:
 
 
 class _Reader:
-    def __init__(self, tokens: re.Pattern, graphs: bool, expand_prefixes: bool):
-        self.tokens, self.graphs, self.expand_prefixes = tokens, graphs, expand_prefixes
+    def __init__(
+        self, graphs: bool, allow_spaces: bool, expand_prefixes: bool, start: Context, is_last: bool
+    ):
+        self.tokens = re.compile(_token_pattern(allow_spaces))
+        self.graphs, self.expand_prefixes, self.is_last = graphs, expand_prefixes, is_last
         self.rows: list[tuple] = []
-        self.prefixes: dict[str, str] = {}
-        self.anonymous = 0
-        self.graph, self.in_block = (None, None), False
+        self.prefixes, self.anonymous = dict(start.prefixes), start.anonymous
+        self.in_block, self.label = start.in_block, start.label
+        self.graph = self._labelled_graph() if start.in_block else (None, None)
         self.subject, self.predicate, self.in_list = None, None, False
         self.outer: list[tuple[Node, str, bool, State]] = []
-        self.declared, self.after_directive = None, None
+        self.subject_token, self.declared, self.after_directive = None, None, None
         self.state: State = self._statement
         self.failed_on_new_line = False
 
-    def read(self, text: str, start: int) -> int | None:
+    def read(self, text: str, recover: bool) -> list[int]:
+        """Consume ``text`` and return the offsets of its errors: the first, or all if recovering."""
+        failures, start = [], 0
+        while (failure := self._read_from(text, start)) is not None:
+            failures.append(failure)
+            if not recover:
+                break
+            start = self._skip_damage(text, failure)
+        return failures
+
+    def _read_from(self, text: str, start: int) -> int | None:
         """Consume ``text`` from ``start``; return the offset of the first error, if any."""
         state = self.state
         try:
@@ -146,14 +155,12 @@ class _Reader:
             return token.end("space")
         return None
 
-    def skip_damage(self, text: str, failure: int) -> int:
+    def _skip_damage(self, text: str, failure: int) -> int:
         """Get ready to read on after an error, and return the offset to read from."""
         on_new_line, self.failed_on_new_line = self.failed_on_new_line, False
         after_object = self.state in (self._after_object, self._after_string)
         if on_new_line and not self.outer and (after_object or self.state == self._directive_end):
-            self.state = self._statement
-            self.in_block &= failure < len(text)
-            return failure
+            return self._restart(failure, leave_block=failure == len(text))
         if self.state == self._datatype or (after_object and not on_new_line):
             self.rows.pop()
         in_lost_block = False
@@ -212,19 +219,21 @@ class _Reader:
         self.subject = self.predicate = None
         if kind in ("at", "word") and not self.in_block:
             return self._keyword(kind, value)
-        if kind == "end" and not self.in_block:
+        if kind == "end" and not (self.in_block and self.is_last):
             return self._statement
         if kind == "{":
-            return self._open_block((None, None))
-        if kind == "}" and self.in_block:
-            return self._close_block()
-        if kind == "[":
-            self.subject = self._new_blank()
-            return self._anonymous_subject
+            return self._open_block(None)
+        if kind == "}":
+            return self._close(kind)
         if kind == "(":
             return self._subject_list
-        self.subject = self._node(kind, value)
-        return self._predicate_or_block
+        self._take_subject(kind, value)
+        return self._anonymous_subject if kind == "[" else self._predicate_or_block
+
+    def _take_subject(self, kind: str, value: str) -> None:
+        """Note a statement's first term, which in TriG may yet turn out to label a block."""
+        self.subject = self._new_blank() if kind == "[" else self._node(kind, value)
+        self.subject_token = (kind, self.anonymous if kind == "[" else value)
 
     def _keyword(self, kind: str, value: str) -> State:
         keyword = value if kind == "at" else value.lower()
@@ -254,7 +263,7 @@ class _Reader:
         return self._statement
 
     def _graph_label(self, kind: str, value: str) -> State:
-        self.subject = self._new_blank() if kind == "[" else self._node(kind, value)
+        self._take_subject(kind, value)
         return self._anonymous_label if kind == "[" else self._block
 
     def _anonymous_label(self, kind: str, value: str) -> State:
@@ -263,13 +272,20 @@ class _Reader:
 
     def _block(self, kind: str, value: str) -> State:
         _require(kind == "{")
-        return self._open_block(self.subject)
+        return self._open_block(self.subject_token)
 
-    def _open_block(self, graph: tuple) -> State:
+    def _open_block(self, label: tuple | None) -> State:
         _require(self.graphs and not self.in_block)
-        self.graph, self.in_block = graph, True
+        self.in_block, self.label = True, label
+        self.graph = self._labelled_graph()
         return self._statement
 
+    def _labelled_graph(self) -> tuple:
+        if self.label is None:
+            return None, None
+        kind, value = self.label
+        return (f"b{value}", BLANK) if kind == "[" else self._node(kind, value)
+
     def _close_block(self) -> State:
         self.graph, self.in_block = (None, None), False
         return self._statement
@@ -288,7 +304,7 @@ class _Reader:
         return self._object(kind, value)
 
     def _predicate_or_block(self, kind: str, value: str) -> State:
-        return self._open_block(self.subject) if kind == "{" else self._predicate(kind, value)
+        return (self._block if kind == "{" else self._predicate)(kind, value)
 
     def _predicate(self, kind: str, value: str) -> State:
         self.predicate = RDF_TYPE if kind == "word" and value == "a" else self._iri(kind, value)
@@ -332,7 +348,7 @@ class _Reader:
         if self.outer:
             _require(kind == "]")
             return self._leave()
-        if kind == "}" and self.in_block:
+        if kind == "}" and self.in_block is not False:
             return self._close_block()
         _require(kind == ".")
         return self._statement

@@ -30,9 +30,10 @@ SYNTAX_BY_NAME = {
     "xml": RDFXML,
 }
 
+COMPRESSION_SUFFIX = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)"
 # The ending of a stored file. A compression suffix is passed over, and a part file that Spark wrote
 # takes the ending of its folder.
-_STORED_ENDING = r"\.([^./]*)(?:/part-[^/]*\.txt)?(?:\.(?:gz|bz2|deflate|lz4|snappy|zst))?$"
+_STORED_ENDING = rf"\.([^./]*)(?:/part-[^/]*\.txt)?(?:{COMPRESSION_SUFFIX})?$"
 
 
 def input_syntax(file_type: str) -> str:
