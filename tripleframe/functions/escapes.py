@@ -1,20 +1,28 @@
 """Backslash and percent escapes. Text that needs no work passes one cheap test and is returned."""
 
 from collections.abc import Callable
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripleframe.functions.grammar import CONTROL_BY_LETTER, NOT_IN_IRI
+from tripleframe.functions.grammar import (
+    CONTROL_BY_LETTER,
+    NON_ASCII,
+    NOT_IN_IRI,
+    ascii_except,
+    run_of,
+)
 
 # The backslash comes first, so that the backslashes of the other escapes are not doubled.
 _LITERAL_ESCAPES = {"\\": r"\\", '"': r"\"", "\n": r"\n", "\r": r"\r"}
 
-# RFC 3987 iunreserved: ASCII letters, digits, four marks and ucschar.
-_IRI_UNRESERVED = (
-    r"A-Za-z0-9\-._~\u00A0-\uD7FF\uF900-\uFDCF\uFDF0-\uFFEF"
+# The characters that RFC 3987 leaves unreserved: these, and its ucschar.
+_UNRESERVED_ASCII = ascii_letters + digits + "-._~"
+_UCSCHAR = (
+    r"[\u00A0-\uD7FF\uF900-\uFDCF\uFDF0-\uFFEF"
     + "".join(rf"\x{{{plane:X}0000}}-\x{{{plane:X}FFFD}}" for plane in range(1, 14))
-    + r"\x{E1000}-\x{EFFFD}"
+    + r"\x{E1000}-\x{EFFFD}]"
 )
 
 
@@ -38,25 +46,25 @@ def escape_literal(text: Column) -> Column:
 
 def escape_iri(text: Column) -> Column:
     """Write the characters that cannot stand between angle brackets as numeric escapes."""
-    return _encode_bytes(text, unsafe=f"[{NOT_IN_IRI} ]", safe=f"[^{NOT_IN_IRI} ]", lead=r"\\u00")
+    return _encode_bytes(text, ascii_except(NOT_IN_IRI + " "), NON_ASCII, lead=r"\\u00")
 
 
 def percent_encode(text: Column) -> Column:
     """Make a value safe for an IRI template. Non-ASCII letters stay, as R2RML asks."""
-    return _encode_bytes(
-        text, unsafe=f"[^{_IRI_UNRESERVED}]", safe=f"[{_IRI_UNRESERVED}]", lead="%"
-    )
+    return _encode_bytes(text, _UNRESERVED_ASCII, _UCSCHAR, lead="%")
 
 
-def _encode_bytes(text: Column, unsafe: str, safe: str, lead: str) -> Column:
-    """Replace each ``unsafe`` character by its UTF-8 bytes, each as ``lead`` and two hex digits."""
+def _encode_bytes(text: Column, safe_ascii: str, safe_class: str, lead: str) -> Column:
+    """Replace each unsafe character by its UTF-8 bytes, each as ``lead`` and two hex digits."""
+    safe = run_of(safe_ascii, safe_class)
 
     def encode(piece: Column) -> Column:
         encoded = F.regexp_replace(F.hex(piece), "..", f"{lead}$0")
-        return F.when(piece.rlike(rf"\A{unsafe}"), encoded).otherwise(piece)
+        return F.when(matches_whole(piece, safe), piece).otherwise(encoded)
 
-    rewritten = _rewrite(text, f"{safe}++|{unsafe}++", encode)
-    return F.when(~matches_whole(text, f"{safe}*+"), rewritten).otherwise(text)
+    # A piece is a run of safe characters that is not empty, or else one unsafe character.
+    rewritten = _rewrite(text, rf"{safe}(?<!\G)|(?s:.)", encode)
+    return F.when(~matches_whole(text, safe), rewritten).otherwise(text)
 
 
 def _rewrite(text: Column, pieces: str, convert: Callable[[Column], Column]) -> Column:

@@ -1,9 +1,11 @@
 """Terminals that the W3C N-Triples, N-Quads, Turtle and TriG grammars share.
 
-The patterns mean the same to Java and to Python. Every repetition is possessive: a backtracking one
+The patterns mean the same to Java and to Python. No repeated group can backtrack: one that does
 overflows the JVM's stack on a long literal.
 """
 
+from string import ascii_letters, digits
+
 HEX = "[0-9A-Fa-f]"
 
 # The character classes PN_CHARS_BASE and PN_CHARS.
@@ -14,7 +16,8 @@ NAME_START = (
 NAME_PART = f"0-9_\\-{NAME_START}\u00b7\u0300-\u036f\u203f-\u2040"
 
 # Characters that an IRI may hold only as a numeric escape. A strict read adds the space.
-NOT_IN_IRI = r'\x00-\x1F<>"{}|^`\\'
+NOT_IN_IRI = "".join(map(chr, range(0x20))) + '<>"{}|^`\\'
+NON_ASCII = r"[^\x00-\x7F]"
 
 # A numeric escape must name a character: at most U+10FFFF, and surrogates only as a pair.
 _SURROGATE = "[Dd][89A-Fa-f]"
@@ -29,25 +32,40 @@ STRING_ESCAPE = rf"""\\[tbnrf"'\\]|{NUMERIC_ESCAPE}"""
 # Letters that stand for a control character after a backslash.
 CONTROL_BY_LETTER = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f"}
 
-BLANK_LABEL = rf"[0-9_{NAME_START}](?:\.*+[{NAME_PART}]++)*+"
 LANGUAGE_TAG = "[A-Za-z]++(?:-[A-Za-z0-9]++)*+"
 
 
+def ascii_except(excluded: str) -> str:
+    return "".join(character for character in map(chr, range(0x80)) if character not in excluded)
+
+
+def run_of(usual: str, rare: str) -> str:
+    """Any number of the ASCII characters ``usual`` and of matches of the pattern ``rare``.
+
+    Java matches a class of listed characters, repeated greedily, in one tight loop over a table.
+    That is several times faster than a class with ranges or negation, or a possessive repeat.
+    """
+    listed = "".join(c if c.isalnum() else rf"\x{ord(c):02X}" for c in usual)
+    return f"(?>[{listed}]*)(?:(?:{rare})[{listed}]*)*+"
+
+
 def iri_body(allow_spaces: bool) -> str:
     """What stands between an IRI's angle brackets."""
-    plain = f"[^{NOT_IN_IRI}{'' if allow_spaces else ' '}]*+"
-    return f"{plain}(?:(?:{NUMERIC_ESCAPE}){plain})*+"
+    usual = ascii_except(NOT_IN_IRI if allow_spaces else NOT_IN_IRI + " ")
+    return run_of(usual, rf"{NON_ASCII}++|(?=\\)(?:{NUMERIC_ESCAPE})")
 
 
 def string_body(quote: str) -> str:
     """What stands between the quotes of a one-line string."""
-    plain = rf"[^{quote}\\\n\r]*+"
-    return f"{plain}(?:(?:{STRING_ESCAPE}){plain})*+"
+    return run_of(ascii_except(quote + "\\\n\r"), rf"{NON_ASCII}++|(?=\\)(?:{STRING_ESCAPE})")
+
+
+BLANK_LABEL = f"[0-9_{NAME_START}]" + run_of(ascii_letters + digits, rf"\.*+[{NAME_PART}]")
 
 
 def _nquads_line() -> str:
     gap = r"[ \t]*+"
-    has_scheme = r"(?=[A-Za-z \\][A-Za-z0-9+.\- \\]*+:)"
+    has_scheme = r"(?=https?:|[A-Za-z \\][A-Za-z0-9+.\- \\]*+:)"
     iri = f"<{has_scheme}({iri_body(allow_spaces=True)})>"
     node = f"(?:{iri}|(_):({BLANK_LABEL}))"
     string = '(")({})"'.format(string_body('"'))

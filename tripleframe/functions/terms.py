@@ -52,6 +52,7 @@ def fingerprint(*values: Column | str) -> Column:
 
     Shuffling or storing it in place of the strings keeps long literals off the network.
     """
-    absent = F.lit("-")
-    lengths = [F.coalesce(F.octet_length(value).cast("string"), absent) for value in values]
-    return F.unhex(F.sha2(F.concat_ws(" ", *lengths, *values), 256))
+    # Neither byte occurs in UTF-8 text.
+    separator, absent = F.expr("string(X'FF')"), F.expr("string(X'FE')")
+    parts = (F.coalesce(value, absent) for value in values)
+    return F.unhex(F.sha2(F.call_function("concat_ws", separator, *parts), 256))

@@ -5,7 +5,12 @@ spoilt copy of it to their vectors, and adds up the gradients per vector. The mo
 machine holds it whole, and a hub's gradients are summed before they shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleframe.functions.terms import is_iri
@@ -13,12 +18,19 @@ from tripleframe.learning.evaluation import Evaluated, is_held_out, measure
 from tripleframe.model import TRIPLE_COLUMNS
 from tripleframe.operators.joins import splittable_join
 from tripleframe.operators.ordering import number_within
-from tripleframe.storage import materialize, materialize_measured
+from tripleframe.storage import materialize, materialize_measured, release
 
 _HELD_OUT_SIXTEENTHS = 1
 _MARGIN = 2.0
 _FIRST_STEP = 2.0
 _STEP_DECAY = 0.9
+# Gradients are added as whole millionths, which gives the same sum in any order.
+_GRADIENT_SCALE = 1e6
+
+# Vectors travel as packed 32-bit floats, which Spark joins and stores faster than arrays.
+_VECTORS = "id long, vector binary"
+_PARTS = (*TRIPLE_COLUMNS, "other")
+_Batches = Iterator[pa.RecordBatch]
 
 
 def embed_graph(statements: DataFrame, dimensions: int = 16, epochs: int = 8) -> Evaluated:
@@ -30,16 +42,20 @@ def embed_graph(statements: DataFrame, dimensions: int = 16, epochs: int = 8) ->
     triples = statements.where(is_iri("subject", "object")).select(*TRIPLE_COLUMNS).distinct()
     terms, (resources,) = materialize_measured(_numbered_terms(triples), F.max("id"))
     links = materialize(_numbered_links(triples, terms))
-    model = _Model(dimensions, resources or 1)
 
-    vectors = model.initial(terms)
+    draws = F.array(*(F.hash("term", F.lit(index)) for index in range(dimensions)))
+    vectors = materialize(terms.select("id", draws.alias("draws")).mapInArrow(_start, _VECTORS))
     for epoch in range(epochs):
-        vectors = materialize(model.improved(vectors, links.where("NOT held_out"), epoch))
-    trials = model.compared(vectors, links.where("held_out"), epochs)
-    vector = F.col("vector").cast("array<float>").alias("vector")
+        examples = _examples(links.where("NOT held_out"), vectors, resources, seed=epoch)
+        improved = materialize(_improved(vectors, examples, dimensions, epoch))
+        release(vectors)
+        vectors = improved
+
+    trials = _examples(links.where("held_out"), vectors, resources, seed=epochs)
+    unpacked = vectors.mapInArrow(_unpack, "id long, vector array<float>")
     return Evaluated(
-        terms.join(vectors, "id").select("term", "role", vector),
-        measure("True links preferred", trials, F.col("lead") > 0),
+        terms.join(unpacked, "id").select("term", "role", "vector"),
+        measure("True links preferred", trials.mapInArrow(_leads, "lead float"), F.col("lead") > 0),
     )
 
 
@@ -62,66 +78,100 @@ def _numbered_links(triples: DataFrame, terms: DataFrame) -> DataFrame:
     return links
 
 
-class _Model:
-    """Vector arithmetic is spelled out per dimension, which keeps it in generated code."""
-
-    def __init__(self, dimensions: int, resources: int):
-        self._dimensions, self._resources = range(dimensions), resources
-
-    def initial(self, terms: DataFrame) -> DataFrame:
-        """Resources point in random directions, and predicates are zero."""
-        drawn = self._vector("if(id > 0, xxhash64(term, {i}) / 1E19, 0D)")
-        return self._normalized(terms.select("id", drawn.alias("vector")))
-
-    def compared(self, vectors: DataFrame, links: DataFrame, seed: int) -> DataFrame:
-        """Each link's error ``e``, that of its spoilt copy ``f``, and by how much it is smaller."""
-        draw = F.xxhash64(F.lit(seed), *TRIPLE_COLUMNS)
-        joined = links.withColumns(
-            {"other": F.pmod(draw, F.lit(self._resources)) + 1, "spoils_subject": draw < 0}
-        )
-        for column, name in zip((*TRIPLE_COLUMNS, "other"), "spox"):
-            joined = splittable_join(joined, vectors.toDF(column, name), [column])
-        errors = {
-            "e": self._vector("s[{i}] + p[{i}] - o[{i}]"),
-            "f": self._vector("if(spoils_subject, x[{i}] - o[{i}], s[{i}] - x[{i}]) + p[{i}]"),
-        }
-        lead = self._total("f[{i}] * f[{i}] - e[{i}] * e[{i}]")
-        return joined.withColumns(errors).withColumn("lead", F.explode(F.array(lead)))
-
-    def improved(self, vectors: DataFrame, links: DataFrame, epoch: int) -> DataFrame:
-        """Step against the gradient of the links that do not yet lead by the margin.
-
-        A resource takes a step of fixed length, and a predicate one of its mean gradient.
-        """
-        # Each vector's gradient is a * e + b * f.
-        shares = self.compared(vectors, links, epoch).where(F.col("lead") < _MARGIN).selectExpr(
-            "e",
-            "f",
-            """stack(4, subject, 1, if(spoils_subject, 0, -1),
-                        predicate, 1, -1,
-                        object, -1, if(spoils_subject, 1, 0),
-                        other, 0, if(spoils_subject, -1, 1)) AS (id, a, b)""",
-        )
-        gradients = shares.groupBy("id").agg(
-            # Whole millionths add up to the same in any order.
-            self._vector("sum(bigint((a * e[{i}] + b * f[{i}]) * 1E6)) / 1E6").alias("g"),
-            F.count("*").alias("links"),
-        )
-        length = F.greatest(F.sqrt(self._total("g[{i}] * g[{i}]")), F.lit(1e-9))
-        step = _FIRST_STEP * _STEP_DECAY**epoch
-        rate = step / F.when(F.col("id") > 0, length).otherwise(F.col("links"))
-        moved = self._vector("vector[{i}] - coalesce(rate * g[{i}], 0)")
-        joined = vectors.join(gradients.withColumn("rate", rate), "id", "left")
-        return self._normalized(joined.select("id", moved.alias("vector")))
-
-    def _normalized(self, vectors: DataFrame) -> DataFrame:
-        length = F.sqrt(self._total("vector[{i}] * vector[{i}]"))
-        divisor = F.when(F.col("id") > 0, F.greatest(length, F.lit(1e-9))).otherwise(1.0)
-        scaled = self._vector("vector[{i}] / divisor").alias("vector")
-        return vectors.withColumn("divisor", divisor).select("id", scaled)
-
-    def _vector(self, element: str) -> Column:
-        return F.expr(f"array({', '.join(element.format(i=i) for i in self._dimensions)})")
-
-    def _total(self, element: str) -> Column:
-        return F.expr(" + ".join(f"({element.format(i=i)})" for i in self._dimensions))
+def _examples(links: DataFrame, vectors: DataFrame, resources: int | None, seed: int) -> DataFrame:
+    """Each link with an ``other`` resource to put at one of its ends, and all four vectors."""
+    draw = F.xxhash64(F.lit(str(seed)), *TRIPLE_COLUMNS)
+    examples = links.withColumns(
+        {"other": F.pmod(draw, F.lit(resources)) + 1, "spoils_subject": draw < 0}
+    )
+    for part in _PARTS:
+        examples = splittable_join(examples, vectors.toDF(part, f"{part}_vector"), [part])
+    return examples
+
+
+def _improved(vectors: DataFrame, examples: DataFrame, dimensions: int, epoch: int) -> DataFrame:
+    total = F.expr(f"array({', '.join(f'sum(gradient[{index}])' for index in range(dimensions))})")
+    gradients = (
+        examples.mapInArrow(_gradients, "id long, links long, gradient array<long>")
+        .groupBy("id")
+        .agg(F.sum("links").alias("links"), total.alias("gradient"))
+    )
+    gradient = F.coalesce("gradient", F.array_repeat(F.lit(0), dimensions))
+    joined = vectors.join(gradients, "id", "left").withColumn("gradient", gradient).fillna(1)
+    return joined.mapInArrow(partial(_descend, step=_FIRST_STEP * _STEP_DECAY**epoch), _VECTORS)
+
+
+def _start(batches: _Batches) -> _Batches:
+    """Resources point in random directions, and predicates are zero."""
+    for batch in batches:
+        drawn = _unit(_matrix(batch["draws"]).astype(float))
+        yield _packed(batch["id"], np.where(_is_resource(batch), drawn, 0))
+
+
+def _gradients(batches: _Batches) -> _Batches:
+    """Per vector, the gradient of a batch's links that do not yet lead by the margin."""
+    for batch in batches:
+        true, spoilt, lead = _errors(batch)
+        at_subject = spoilt * batch["spoils_subject"].to_numpy(zero_copy_only=False)[:, None]
+        at_object = spoilt - at_subject
+        by_part = [true - at_object, true - spoilt, at_subject - true, at_object - at_subject]
+        active = lead < _MARGIN
+        owners = np.concatenate([batch[part].to_numpy()[active] for part in _PARTS])
+        ids, slots, links = np.unique(owners, return_inverse=True, return_counts=True)
+        totals = np.zeros((len(ids), true.shape[1]), np.int64)
+        shares = np.concatenate([gradient[active] for gradient in by_part])
+        np.add.at(totals, slots, (shares * _GRADIENT_SCALE).astype(np.int64))
+        yield pa.record_batch({"id": ids, "links": links, "gradient": _lists(totals)})
+
+
+def _descend(batches: _Batches, step: float) -> _Batches:
+    """A resource takes a step of fixed length, and a predicate one of its mean gradient."""
+    for batch in batches:
+        vectors, gradients = _floats(batch["vector"]), _matrix(batch["gradient"]) / _GRADIENT_SCALE
+        resources = _unit(vectors - step * _unit(gradients))
+        predicates = vectors - step * gradients / batch["links"].to_numpy()[:, None]
+        yield _packed(batch["id"], np.where(_is_resource(batch), resources, predicates))
+
+
+def _leads(batches: _Batches) -> _Batches:
+    for batch in batches:
+        yield pa.record_batch({"lead": _errors(batch)[2]})
+
+
+def _unpack(batches: _Batches) -> _Batches:
+    for batch in batches:
+        yield pa.record_batch({"id": batch["id"], "vector": _lists(_floats(batch["vector"]))})
+
+
+def _errors(examples: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each link's error, that of its spoilt copy, and by how much the first is smaller."""
+    subject, predicate, object_, other = (_floats(examples[f"{part}_vector"]) for part in _PARTS)
+    spoils_subject = examples["spoils_subject"].to_numpy(zero_copy_only=False)[:, None]
+    true = subject + predicate - object_
+    spoilt = predicate + np.where(spoils_subject, other - object_, subject - other)
+    return true, spoilt, (spoilt**2 - true**2).sum(axis=1)
+
+
+def _is_resource(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["id"].to_numpy()[:, None] > 0
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
+def _packed(ids: pa.Array, vectors: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"id": ids, "vector": list(map(bytes, vectors.astype(np.float32)))})
+
+
+def _floats(packed: pa.Array) -> np.ndarray:
+    joined = b"".join(packed.to_numpy(zero_copy_only=False))
+    return np.frombuffer(joined, np.float32).reshape(len(packed), -1)
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

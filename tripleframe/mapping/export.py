@@ -6,6 +6,7 @@ from urllib.parse import quote
 
 import pandas as pd
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -139,7 +140,7 @@ def run_requests(
         return JobResult(request.job_name, export.mapping.mode, folder, export.syntax)
 
     with ThreadPoolExecutor(concurrency) as pool:
-        return list(pool.map(run, requests.toLocalIterator()))
+        return list(pool.map(inheritable_thread_target(spark)(run), requests.toLocalIterator()))
 
 
 def _rows(spark: SparkSession, query: DataFrame | str | None) -> DataFrame:

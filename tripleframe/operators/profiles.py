@@ -39,11 +39,13 @@ def class_links(statements: DataFrame) -> DataFrame:
         statements.where(~has_predicate(RDF_TYPE) & ~is_literal())
         .select(node_id("subject").alias("subject"), "predicate", node_id("object").alias("object"))
         .distinct()
+        .withColumn("links", F.lit(1))
     )
-    for end in ("subject", "object"):
-        linked = splittable_join(linked, classes.toDF(end, f"{end}_class"), [end], "left")
-    summary = linked.groupBy("subject_class", "predicate", "object_class")
-    return summary.agg(F.count("*").alias("links"))
+    # Adding up after each join folds a hub subject's links before its classes multiply them.
+    for end in ("object", "subject"):
+        typed = splittable_join(linked, classes.toDF(end, f"{end}_class"), [end], "left")
+        linked = typed.groupBy(*typed.drop(end, "links").columns).agg(F.sum("links").alias("links"))
+    return linked.select("subject_class", "predicate", "object_class", "links")
 
 
 def predicate_sets(statements: DataFrame) -> DataFrame:

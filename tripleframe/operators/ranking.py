@@ -1,11 +1,11 @@
 """Rank resources by the links that lead to them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleframe.functions.terms import has_predicate, is_iri
 from tripleframe.operators.joins import splittable_join
-from tripleframe.storage import materialize, materialize_measured
+from tripleframe.storage import materialize, materialize_measured, release
 from tripleframe.vocabulary import RDF_TYPE
 
 
@@ -19,46 +19,59 @@ def resource_edges(statements: DataFrame) -> DataFrame:
 def page_rank(
     edges: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_bundle: int = 10_000
 ) -> DataFrame:
-    """The ``score`` of each ``node`` of distinct edges. Nodes without edges out share theirs evenly.
+    """The ``score`` of each ``node`` of distinct edges. Dead ends share theirs out evenly.
 
-    The passes work on integer ids. A node's targets are packed into arrays, a hub's into many, so a
-    pass joins about one row per node rather than one per edge.
+    The passes work on integer ids. A node's targets are packed into arrays, a hub's into many.
+    These bundles are partitioned once, so a pass shuffles only scores and never the graph.
     """
     edges = materialize(edges)
-    ends = edges.selectExpr("stack(2, start, 1, end, 0) AS (node, outgoing)")
-    degrees = ends.groupBy("node").agg(F.sum("outgoing").alias("degree"))
-    is_sink = F.col("degree") == 0
-    nodes, (count, sinks) = materialize_measured(
-        degrees.withColumn("id", F.monotonically_increasing_id()),
-        F.count("*"),
-        F.count_if(is_sink),
+    is_dead_end = F.col("degree") == 0
+    nodes, (count, dead_ends) = materialize_measured(
+        _numbered_nodes(edges), F.count("*"), F.count_if(is_dead_end)
     )
     if count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    bundles = materialize(_bundle(edges, nodes, edges_per_bundle))
-    scores, stranded = nodes.select("id", "degree", F.lit(1 / count).alias("score")), sinks / count
-    for _ in range(iterations):
-        shares = splittable_join(bundles, scores, ["id"]).selectExpr(
-            "explode(targets) AS id", "0L AS degree", "score / degree AS share"
-        )
-        evenly = (1 - damping + damping * stranded) / count
-        received = (
-            shares.union(scores.selectExpr("id", "degree", "0D"))
-            .groupBy("id")
-            .agg(F.sum("degree").alias("degree"), (evenly + damping * F.sum("share")).alias("score"))
-        )
-        scores, (stranded,) = materialize_measured(received, F.expr("sum(if(degree = 0, score, 0))"))
+    bundle_count = F.ceil(F.col("degree") / edges_per_bundle)
+    every_bundle = F.explode(F.sequence(F.lit(0), bundle_count - 1)).alias("bundle")
+    in_dead_ends = F.sum(F.when(is_dead_end, F.col("score")).otherwise(0))
+    scores, stranded = nodes.withColumn("score", F.lit(1 / count)), dead_ends / count
+    bundles = _bundles(edges, nodes, bundle_count).persist()
+    try:
+        for _ in range(iterations):
+            sent = scores.where(~is_dead_end).select("id", every_bundle, F.expr("score / degree share"))
+            shares = bundles.join(sent.hint("shuffle_hash"), ["id", "bundle"])
+            evenly = (1 - damping + damping * stranded) / count
+            received = (
+                shares.selectExpr("explode(targets) AS id", "0L AS degree", "share")
+                .union(nodes.selectExpr("id", "degree", "0D"))
+                .groupBy("id")
+                .agg(F.sum("degree"), evenly + damping * F.sum("share"))
+                .toDF("id", "degree", "score")
+            )
+            following, (stranded,) = materialize_measured(received, in_dead_ends)
+            release(scores)
+            scores = following
+    finally:
+        bundles.unpersist()
     return nodes.join(scores, "id").select("node", "score")
 
 
-def _bundle(edges: DataFrame, nodes: DataFrame, edges_per_bundle: int) -> DataFrame:
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    return (
+        edges.selectExpr("stack(2, start, 1, end, 0) AS (node, outgoing)")
+        .groupBy("node")
+        .agg(F.sum("outgoing").alias("degree"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+
+
+def _bundles(edges: DataFrame, nodes: DataFrame, bundle_count: Column) -> DataFrame:
     targets = nodes.selectExpr("node AS end", "id AS target")
     numbered = splittable_join(edges, targets, ["end"]).select("start", "target")
-    bundle = F.pmod(F.xxhash64("target"), F.ceil(F.col("degree") / edges_per_bundle))
     return (
         splittable_join(numbered, nodes.withColumnRenamed("node", "start"), ["start"])
-        .groupBy("id", bundle.alias("bundle"))
+        .withColumn("bundle", F.pmod(F.xxhash64("target"), bundle_count))
+        .groupBy("id", "bundle")
         .agg(F.collect_list("target").alias("targets"))
-        .drop("bundle")
     )

@@ -106,16 +106,20 @@ def _smallest_hashes(statements: DataFrame, size: float) -> DataFrame:
 def _candidate_keys(sample: DataFrame, wanted: float) -> DataFrame:
     """Edges from a few hashes to their graphs, such that graphs of the wanted overlap share one.
 
-    A subject that nearly every graph mentions would pair them all. Each graph therefore leaves out
-    its commonest subjects, but too few to hide more than half of the wanted overlap.
+    A subject that nearly every graph mentions would pair them all, so each graph leaves out its
+    commonest subjects: too few to hide more than half of the wanted overlap. A graph so small that
+    all its possible partners keep every hash need only not hide the whole of it.
     """
-    counted = splittable_join(sample, sample.groupBy("hash").count(), ["hash"])
+    budget = _EXPECTED_SHARED_KEYS / (wanted / 2)
     graph = Window.partitionBy("graph")
+    spared = F.when(F.count("*").over(graph) <= budget * wanted, wanted).otherwise(wanted / 2)
+    rarity = F.cume_dist().over(graph.orderBy(F.desc("count"), F.desc("hash")))
     return (
-        counted.withColumn("rarity", F.cume_dist().over(graph.orderBy(F.desc("count"), F.desc("hash"))))
-        .where(F.col("rarity") > wanted / 2)
+        splittable_join(sample, sample.groupBy("hash").count(), ["hash"])
+        .withColumn("is_key", rarity >= spared)
+        .where("is_key")
         .withColumn("place", F.row_number().over(graph.orderBy("hash")))
-        .where(F.col("place") <= _EXPECTED_SHARED_KEYS / (wanted / 2))
+        .where(F.col("place") <= budget)
         .select("hash", "graph")
         .toDF("start", "end")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleframe.operators.joins import splittable_join
-from tripleframe.storage import materialize, materialize_counted, materialize_measured
+from tripleframe.storage import materialize, materialize_counted, materialize_measured, release
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -35,8 +35,9 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
             .selectExpr("start", "end", "before + hops AS hops")
         )
         shortest = paths.union(longer).groupBy("start", "end").agg(F.min("hops").alias("hops"))
-        paths, (longest,) = materialize_measured(shortest, F.max("hops"))
-        reach *= 2
+        extended, (longest,) = materialize_measured(shortest, F.max("hops"))
+        release(paths)
+        paths, reach = extended, 2 * reach
     return paths
 
 

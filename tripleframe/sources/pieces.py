@@ -11,15 +11,15 @@ The statements are exactly those of a whole read, for the price of parsing twice
 """
 
 import json
-import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,16 +28,24 @@ from tripleframe.sources.documents import ReadOptions, turtle_settings
 from tripleframe.sources.parsed import DOCUMENT_START, Context
 from tripleframe.sources.rdfxml import envelope, try_rdfxml
 from tripleframe.sources.turtle import try_turtle
-from tripleframe.storage import materialize, materialize_measured
+from tripleframe.storage import materialize, materialize_measured, release
 from tripleframe.syntaxes import RDFXML
 
 # A piece that is still unfinished at this size is taken to be malformed.
 _LARGEST_PIECE_BYTES = 512 * 2**20
 
+# A line without a comment that ends a statement or block; one that ends an element named as a class.
+_STATEMENT_END = re.compile(rb"^(?!.*# ).*[.}][ \t\r]*\n", re.MULTILINE)
 _NODE_NAME = rb"(?:[\w.-]++:)?(?!RDF\b)[A-Z][\w.-]*+"
-_NODE_END = re.compile(rb"\s*+(?:.*</%b>|<%b[^<>]*/>)\s*" % (_NODE_NAME, _NODE_NAME))
+_NODE_END = re.compile(
+    rb"^(?P<indent>[ \t]*+)(?:.*</%b>|<%b[^<>]*/>)[ \t\r]*\n" % (_NODE_NAME, _NODE_NAME), re.MULTILINE
+)
+_NODE_ENDS_COMPARED = 200
 
-_FRAGMENT_SCHEMA = "path string, syntax string, place array<long>, closed boolean, content binary"
+# The place is the split's offset and a number within it. What a fragment leaves is known once tried.
+_FRAGMENT_SCHEMA = (
+    "path string, syntax string, place array<long>, closed boolean, content binary, leaves string"
+)
 
 
 def cut_documents(lines: DataFrame, options: ReadOptions, piece_bytes: int) -> DataFrame:
@@ -48,13 +56,15 @@ def cut_documents(lines: DataFrame, options: ReadOptions, piece_bytes: int) -> D
     encoded = lines.selectExpr("path", "syntax", "offset", "binary(line) AS line")
     pieces = materialize(encoded.mapInArrow(partial(_guess_cuts, size=piece_bytes), _FRAGMENT_SCHEMA))
     envelopes = materialize(_envelopes(pieces))
-    pieces, wrong_cuts = pieces.withColumn("leaves", F.lit(None).cast("string")), True
+    wrong_cuts = True
     while wrong_cuts:
         joined = splittable_join(_join_unclosed(pieces), envelopes, ["path"], "left")
-        pieces, (wrong_cuts,) = materialize_measured(
+        tried, (wrong_cuts,) = materialize_measured(
             joined.mapInPandas(partial(_try_pieces, options=options), joined.schema),
             F.count_if(~F.col("closed")),
         )
+        release(pieces)
+        pieces = tried
     contexts = (
         pieces.select("path", "place", "leaves")
         .groupBy("path")
@@ -69,40 +79,43 @@ def cut_documents(lines: DataFrame, options: ReadOptions, piece_bytes: int) -> D
 
 
 def _guess_cuts(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (path, syntax, offset), split in groupby(rows, itemgetter(0, 1, 2)):
-        fragments = _fragments(map(itemgetter(3), split), syntax, size)
-        for index, (lines, closed) in enumerate(fragments):
+    for (path, syntax, offset), texts in groupby(_split_texts(batches), itemgetter(0)):
+        for index, (text, closed) in enumerate(_fragments(map(itemgetter(1), texts), syntax, size)):
             fragment = {"path": path, "syntax": syntax, "place": [offset, index], "closed": closed}
-            yield pa.RecordBatch.from_pylist([fragment | {"content": b"\n".join([*lines, b""])}])
-
-
-def _fragments(lines: Iterable[bytes], syntax: str, size: int) -> Iterator[tuple[list[bytes], bool]]:
-    """Runs of at least ``size`` bytes that are ``closed`` by a likely end, and what is left over."""
-    run, length = [], 0
-    for line, is_end in _node_ends(lines) if syntax == RDFXML else _statement_ends(lines):
-        run.append(line)
-        length += len(line) + 1
-        if is_end and length >= size:
-            yield run, True
-            run, length = [], 0
-    if run:
-        yield run, False
-
-
-def _statement_ends(lines: Iterable[bytes]) -> Iterator[tuple[bytes, bool]]:
-    for line in lines:
-        yield line, line.rstrip().endswith((b".", b"}")) and b"# " not in line
-
-
-def _node_ends(lines: Iterable[bytes]) -> Iterator[tuple[bytes, bool]]:
-    """Of the lines that end an element named like a class, the least indented are the likeliest."""
-    least = math.inf
-    for line in lines:
-        indent = len(line) - len(line.lstrip())
-        is_end = indent <= least and _NODE_END.fullmatch(line) is not None
-        least = indent if is_end else least
-        yield line, is_end
+            batch = pa.RecordBatch.from_pylist([fragment | {"content": text}])
+            yield batch.append_column("leaves", pa.nulls(1, pa.string()))
+
+
+def _split_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
+    """The lines of each batch joined into text again, separately for each split among them."""
+    for batch in batches:
+        ends = (pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in ("path", "offset"))
+        for start, end in pairwise(sorted({0, *chain(*ends)})):
+            split = tuple(batch[name][start].as_py() for name in ("path", "syntax", "offset"))
+            yield split, b"\n".join(batch["line"][start:end].to_numpy(zero_copy_only=False)) + b"\n"
+
+
+def _fragments(texts: Iterable[bytes], syntax: str, size: int) -> Iterator[tuple[bytes, bool]]:
+    """Stretches of at least ``size`` bytes, ``closed`` by a likely end, and what is left over."""
+    waiting, searched = bytearray(), size
+    for text in texts:
+        waiting += text
+        while (cut := _likely_end(waiting, searched, syntax)) is not None:
+            yield bytes(waiting[:cut]), True
+            waiting, searched = waiting[cut:], size
+        searched = max(size, len(waiting))
+    if waiting:
+        yield bytes(waiting), False
+
+
+def _likely_end(text: bytearray, start: int, syntax: str) -> int | None:
+    if syntax == RDFXML:
+        # Nested nodes end in the same way, but are indented further.
+        ends = islice(_NODE_END.finditer(text, start), _NODE_ENDS_COMPARED)
+        end = min(ends, key=lambda line: len(line["indent"]), default=None)
+    else:
+        end = _STATEMENT_END.search(text, start)
+    return end and end.end()
 
 
 def _envelopes(fragments: DataFrame) -> DataFrame:

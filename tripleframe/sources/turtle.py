@@ -47,6 +47,8 @@ def _token_pattern(allow_spaces: bool) -> str:
     return r"(?P<space>(?:[ \t\r\n]++|#[^\r\n]*+)*+)" + f"(?:{'|'.join(tokens)})"
 
 
+_STRICT_TOKEN = _token_pattern(allow_spaces=False)
+_LENIENT_TOKEN = _token_pattern(allow_spaces=True)
 _ESCAPE = re.compile(r"(?:\\u.{4})+|\\U.{8}|\\.")
 _GENERATED_LABEL = re.compile("^b(?=[0-9])")
 _LINE_END_MARK = re.compile(rf"{_LONG_STRING}|(?P<mark>[.;{{}}])[ \t]*(?:#.*)?\r?$", re.MULTILINE)
@@ -115,7 +117,7 @@ class _Reader:
     def __init__(
         self, graphs: bool, allow_spaces: bool, expand_prefixes: bool, start: Context, is_last: bool
     ):
-        self.tokens = re.compile(_token_pattern(allow_spaces))
+        self.tokens = re.compile(_LENIENT_TOKEN if allow_spaces else _STRICT_TOKEN)
         self.graphs, self.expand_prefixes, self.is_last = graphs, expand_prefixes, is_last
         self.rows: list[tuple] = []
         self.prefixes, self.anonymous = dict(start.prefixes), start.anonymous

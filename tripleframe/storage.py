@@ -1,7 +1,6 @@
 """Shared storage: scratch folders, tables that cut lineage, and small file operations.
 
 Paths go through the session's Hadoop configuration, so whatever Spark can reach works here.
-Nothing in this module deletes anything.
 """
 
 import os
@@ -9,6 +8,7 @@ import tempfile
 import uuid
 from typing import Any
 from urllib.parse import quote
+from weakref import WeakKeyDictionary
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +18,9 @@ from tripleframe.errors import TripleframeError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that materialize has made in this process, which are the only ones ever removed.
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
@@ -34,7 +37,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = scratch_folder(spark, "step")
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    stored = spark.read.schema(frame.schema).parquet(folder)
+    _step_folders[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove a materialized table that a later pass has replaced. Other frames are left alone."""
+    if (folder := _step_folders.pop(stored, None)) is not None:
+        system, location = _locate(stored.sparkSession, folder)
+        system.delete(location, True)
 
 
 def materialize_measured(frame: DataFrame, *measures: Column) -> tuple[DataFrame, list]:

@@ -1,5 +1,9 @@
 """Jobs over a stream of dump lines. Lines are read leniently, as ``load_dumps`` reads them."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -49,11 +53,14 @@ class FirstSightings(StreamJob):
         return self.spark.read.schema(string_schema(*self._COLUMNS)).parquet(f"{self.root}/table")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return (
+        statements = (
             line_statements(stream, strict_parsing=False)
             .withColumnRenamed("path", "source")
             .withColumn("scope", blank_scope("graph", "subject", "object"))
             .select(*self._COLUMNS, fingerprint(*self._COLUMNS).alias("identity"))
+        )
+        return (
+            statements.mapInArrow(_without_nearby_copies, statements.schema)
             .dropDuplicates(["identity"])
             .drop("identity")
             .writeStream.format("parquet")
@@ -61,6 +68,12 @@ class FirstSightings(StreamJob):
         )
 
 
+def _without_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` combines nothing before its shuffle, so copies are thinned here."""
+    for batch in batches:
+        yield batch.take(pc.index_in(pc.unique(batch["identity"]), batch["identity"]))
+
+
 class ErrorRateMonitor(StreamJob):
     """Keep counts of loaded, skipped and rejected lines per publisher and hour of landing."""
 
@@ -79,12 +92,11 @@ class ErrorRateMonitor(StreamJob):
         return self._hours.read().withColumn("reject_rate", rate)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        # Unlike date_trunc, this does not pass through the session's time zone.
+        hour = F.expr("timestampadd(HOUR, hour(landed_at), CAST(date(landed_at) AS timestamp_ntz))")
         tallies = parse_lines(stream).select(
             F.split_part("path", F.lit("/"), F.lit(2)).alias("publisher"),
-            # Unlike date_trunc, this does not pass through the session's time zone.
-            F.expr("timestampadd(HOUR, hour(landed_at), CAST(date(landed_at) AS timestamp_ntz))").alias(
-                "hour_start"
-            ),
+            hour.alias("hour_start"),
             line_loads().cast("long").alias("loaded"),
             (F.col("verdict") == EMPTY).cast("long").alias("skipped"),
             (F.col("verdict") == BAD_SYNTAX).cast("long").alias("rejected"),

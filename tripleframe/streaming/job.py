@@ -20,12 +20,13 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed on, as in ``availableNow=True``."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.root}/checkpoint")
-        with default_settings(self.spark, listing_settings(self.spark) | self.settings):
+        with default_settings(self.spark, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        with default_settings(self.spark, listing_settings(self.spark)):
+            self.start(stream, availableNow=True).awaitTermination()
 
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter: ...
