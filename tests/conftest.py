@@ -13,7 +13,8 @@ def spark():
         "spark.default.parallelism": "4",
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,4 +1,4 @@
-"""A slow, character-by-character reading of the TriG grammar, to check the library's reader against."""
+"""A slow, character-by-character reading of the TriG grammar, to check the real reader against."""
 
 import re
 

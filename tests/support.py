@@ -23,7 +23,7 @@ _NAMESPACES = {"rdf": RDF, "rdfs": RDFS, "owl": OWL, "xsd": XSD}
 
 
 def iri(name: str) -> str:
-    """``rdf:type`` and the like in full, a bare name under the example namespace, an IRI as it is."""
+    """Spell out ``rdf:type`` and the like, and put a bare name under the example namespace."""
     prefix, colon, local = name.partition(":")
     if not colon:
         return E + name

@@ -28,15 +28,15 @@ CASES = [
     (f"<#M> {TABLE} {SUBJECT} {pairing(f'rr:parentTriplesMap <#O>; {JOIN}')}. {OTHER}", FULL),
     (f'[] {SUBJECT} :note "rr:logicalTable". # {TABLE}', INSIDE_OUT),
     (f"<#M> {SUBJECT}. <#Unused> rr:objectMap [].", INSIDE_OUT),
-    ("PREFIX m: <http://www.w3.org/ns/r2rml#> <#M> m:subjectMap _:s. _:s m:column 'c'.", INSIDE_OUT),
+    ("PREFIX m: <http://www.w3.org/ns/r2rml#> [] m:subjectMap _:s. _:s m:column 'c'.", INSIDE_OUT),
     (
         f"<#M> {SUBJECT} rr:predicateObjectMap [ rr:predicate :p; rr:objectMap _:o ],"
         f" [ rr:predicate :q; rr:objectMap _:o ]. _:o {COLUMN}.",
         INSIDE_OUT,
     ),
-    ("", "no_triples_map"),
-    (f'<#M> {SUBJECT} :note "open.', "no_triples_map"),
-    (f"@prefix rr: <x:other#>. <#M> {SUBJECT}.", "no_triples_map"),
+    ("", "no_readable_triples_map"),
+    (f'<#M> {SUBJECT} :note "open.', "no_readable_triples_map"),
+    (f"@prefix rr: <x:other#>. <#M> {SUBJECT}.", "no_readable_triples_map"),
     (f"<#M> {TABLE}.", "not_one_subject_map"),
     (f"<#M> {SUBJECT} rr:subjectMap [ {COLUMN} ].", "not_one_subject_map"),
     (f"<#M> {TABLE} {TABLE} {SUBJECT}.", "several_logical_tables"),
@@ -47,7 +47,10 @@ CASES = [
     (f"<#M> {SUBJECT} rr:predicateObjectMap [ rr:predicate :p ].", "no_object"),
     (f"<#M> {SUBJECT} {pairing('')}.", "not_one_term_source"),
     (f"<#M> {SUBJECT} {pairing(f'{COLUMN}; rr:constant 1')}.", "not_one_term_source"),
-    (f"<#M> {SUBJECT} {pairing(f'{COLUMN}; rr:language 1; rr:datatype :t')}.", "language_and_datatype"),
+    (
+        f"<#M> {SUBJECT} {pairing(f'{COLUMN}; rr:language 1; rr:datatype :t')}.",
+        "language_and_datatype",
+    ),
     (f"<#M> rr:subjectMap [ {COLUMN}; rr:termType rr:Literal ].", "literal_subject"),
     (
         f"<#M> rr:subjectMap [ {COLUMN}; rr:graphMap [ {COLUMN}; rr:termType rr:BlankNode ] ].",
@@ -118,7 +121,8 @@ def test_the_audit_and_the_export_reader_agree_on_the_whole_registry(spark, data
     files = [file for file in table_rows(data_dir, "mapping_files") if file["path"] is not None]
     modes = {file["mapping_id"]: mode_of(file["content"]) for file in files}
     for job, mode in ((jobs.audit_valid_mappings, FULL), (jobs.audit_inside_out, INSIDE_OUT)):
-        assert dict(job(spark, data_dir).dropna().collect()) == {k: v == mode for k, v in modes.items()}
+        verdicts = dict(job(spark, data_dir).dropna().collect())
+        assert verdicts == {key: found == mode for key, found in modes.items()}
     faulty = {row.mapping_id for row in jobs.audit_mapping_problems(spark, data_dir).collect()}
     assert faulty == {key for key, mode in modes.items() if mode is None}
 

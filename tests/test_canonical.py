@@ -10,7 +10,8 @@ from tripleframe.vocabulary import RDF, XSD
 def groups(spark, files: list[tuple[str, str]]) -> list[int | None]:
     """For each file, the index of the first with the same digest."""
     rows = [(index, *file) for index, file in enumerate(files)]
-    digests = document_digests(spark.createDataFrame(rows, "file_id long, path string, content string"))
+    documents = spark.createDataFrame(rows, "file_id long, path string, content string")
+    digests = document_digests(documents)
     firsts = dict(digests.select("file_id", "first_file_id").collect())
     return [firsts.get(index) for index in range(len(files))]
 
@@ -28,7 +29,8 @@ def rings(*sizes: int) -> list[tuple[int, int]]:
 
 
 def test_syntax_order_labels_and_repeats_make_no_difference(spark):
-    xml = f'<r:Description xmlns:r="{RDF}" xmlns:x="x:" x:q="w"><x:p xml:lang="en" x:q="v"/></r:Description>'
+    xml = f"""<r:Description xmlns:r="{RDF}" xmlns:x="x:" x:q="w">
+        <x:p xml:lang="en" x:q="v"/></r:Description>"""
     files = [
         ("a.ttl", '[ <x:p> [ <x:q> "v"@EN ]; <x:q> "w", "w" ] .'),
         ("b.nt", f'_:z <x:q> "v"@en .\n_:y <x:q> "w"^^<{XSD}string> .\n_:y <x:p> _:z .'),

@@ -34,13 +34,14 @@ REFUSALS = [
 ]
 
 
-@pytest.mark.parametrize(("rdf_format", "graph"), [(None, None), ("TTL", None), ("nquads", E + "g")])
+@pytest.mark.parametrize(("rdf_format", "graph"), [(None, None), ("TTL", None), ("nq", E + "g")])
 def test_the_mapping_decides_whose_rows_are_exported(spark, tmp_path, rdf_format, graph):
     spark.sql("SELECT 2 AS id, 'Skua' AS name").createOrReplaceTempView("boats")
     folder = write_files(tmp_path, {"free.ttl": TABLE_FREE, "full.ttl": FULL})
     target = f"{folder}/out.ttl"
     for name, row in (("free", ("x:1", "Tern")), ("full", ("x:2", "Skua"))):
-        export = export_rdf(spark, QUERY, target, f"{folder}/{name}.ttl", rdf_format, mode="overwrite")
+        mapping = f"{folder}/{name}.ttl"
+        export = export_rdf(spark, QUERY, target, mapping, rdf_format, mode="overwrite")
         written = read_rdf(spark, target, file_type=rdf_format or "nt")
         assert bag(written.select("graph", "subject", "object")) == bag([(graph, *row)])
         assert (export.mapping.mode == "full") == (name == "full")

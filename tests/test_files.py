@@ -57,7 +57,8 @@ def test_prefixed_names_stay_by_default(spark, harbour):
 
 def test_columns_come_in_the_callers_order(spark, harbour):
     read = read_rdf(spark, harbour, columns=["object_lang", "object_kind"])
-    assert bag(read) == {("nl", "literal"): 5, **{(None, k): 5 for k in ("iri", "bnode", "literal")}}
+    expected = [("nl", "literal"), (None, "literal"), (None, "iri"), (None, "bnode")]
+    assert bag(read) == bag(expected * 5)
 
 
 def test_awkward_and_compressed_files_are_read_and_named(spark, tmp_path):
@@ -94,8 +95,8 @@ def test_faults_of_the_request_are_raised_before_any_read(spark, tmp_path):
 @pytest.mark.parametrize(
     ("name", "content", "file_type", "message"),
     [
-        ("a.nt", NTRIPLES.replace("masts>", "masts"), None, "Invalid syntax"),
-        ("a.nq", NTRIPLES.replace("_:ide .", "_:ide"), None, "Invalid syntax"),
+        ("a.nt", NTRIPLES.replace("masts>", "masts"), None, "Invalid syntax .* at line 3"),
+        ("a.nq", NTRIPLES.replace("_:ide .", "_:ide"), None, "Invalid syntax .* at line 4"),
         ("a.nt", NTRIPLES.encode().replace(b"Ide", b"\xff"), None, "Invalid syntax"),
         ("a.ttl", TURTLE.replace("_:ide .", "_:ide"), None, "Invalid syntax in .*a.ttl at line 4"),
         ("a.ttl", TURTLE.encode().replace(b"Ide", b"\xff"), None, "Invalid syntax .* at line 4"),

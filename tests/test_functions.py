@@ -37,7 +37,8 @@ def finite_doubles():
 
 def test_six_decimals_equal_printf(spark):
     values = [*finite_doubles(), math.nan, math.inf, -math.inf]
-    assert apply(spark, six_decimals, [*values, None], "double") == [f"{v:f}" for v in values] + [None]
+    expected = [f"{value:f}" for value in values]
+    assert apply(spark, six_decimals, [*values, None], "double") == [*expected, None]
 
 
 def test_canonical_doubles_restore_the_value_with_the_fewest_digits(spark):
@@ -81,7 +82,12 @@ def test_percent_encoding_leaves_only_unreserved_characters(spark):
                 "2024-01-01T00:00:00+14:00": datetime(2023, 12, 31, 10),
                 "2024-01-01T00:00:00-00:30": datetime(2024, 1, 1, 0, 30),
             },
-            ["2024-01-01T24:00:00", "2024-01-01T00:00:00+14:01", "2024-02-30T00:00:00", "2024-01-01"],
+            [
+                "2024-01-01T24:00:00",
+                "2024-01-01T00:00:00+14:01",
+                "2024-02-30T00:00:00",
+                "2024-01-01",
+            ],
         ),
     ],
 )

@@ -34,7 +34,8 @@ def test_dump_lines_load_or_go_to_quarantine_one_by_one(spark, tmp_path):
         assert bag(statements.select("source", "subject")) == bag(
             [("p/a.NT", "x:s"), ("p/a.NT", "x:s"), ("p/b c.nq", "x:a b")]
         )
-        assert bag(quarantine) == bag([("p/a.NT", "<x:s> <x:p> <x:o> <x:g> ."), ("p/b c.nq", "junk")])
+        rejected = [("p/a.NT", "<x:s> <x:p> <x:o> <x:g> ."), ("p/b c.nq", "junk")]
+        assert bag(quarantine) == bag(rejected)
     with pytest.raises(NoFilesError, match="No files found matching"):
         load_dumps(spark, root, "q/*", target)
 
@@ -168,4 +169,5 @@ def test_a_conversion_keeps_blank_nodes_apart_and_sets_relative_iris_aside(spark
         [("f1_n", "f1_b1"), ("f2_n", "f2_b1")]
     )
     assert conversion.set_aside.count() == 6
-    assert bag(conversion.unreadable_files.select("path", "status")) == bag([("3.ttl", "malformed")])
+    unreadable = conversion.unreadable_files.select("path", "status")
+    assert bag(unreadable) == bag([("3.ttl", "malformed")])

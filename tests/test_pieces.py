@@ -30,11 +30,14 @@ def trig_block(n: int) -> str:
 def xml_block(n: int) -> str:
     misleading = "<![CDATA[\n</v:Boat>\n]]>" if n % 5 == 0 else n
     nested = '<v:crew>\n<v:Person v:name="é"/>\n</v:crew>\n' * (n % 3 == 0)
-    return f'<v:Boat rdf:about="&v;{n}">\n{nested}<v:note rdf:ID="n{n}">{misleading}</v:note>\n</v:Boat>\n'
+    note = f'<v:note rdf:ID="n{n}">{misleading}</v:note>\n'
+    return f'<v:Boat rdf:about="&v;{n}">\n{nested}{note}</v:Boat>\n'
 
 
 FILES = {
-    "a.ttl": "".join(f"@prefix p: <x:{n}/> .\n" * (n % 20 == 3) + turtle_block(n) for n in range(90)),
+    "a.ttl": "".join(
+        f"@prefix p: <x:{n}/> .\n" * (n % 20 == 3) + turtle_block(n) for n in range(90)
+    ),
     "a.trig": "".join(map(trig_block, range(12))),
     "a.rdf": '<!DOCTYPE r [<!ENTITY v "x:">]>\n'
     f'<rdf:RDF xmlns:rdf="{RDF}" xmlns:v="x:" xml:lang="en" xml:base="http://h/">\n'
@@ -58,7 +61,8 @@ def test_pieces_give_the_rows_of_a_whole_read(spark, tmp_path):
 
 
 def test_an_error_in_a_piece_is_reported_at_its_line_in_the_file(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.ttl": "<s> <p> 1 .\n" * 400 + "?? .\n" + "<s> <p> 1 .\n" * 99})
+    sound = "<s> <p> 1 .\n"
+    folder = write_files(tmp_path, {"a.ttl": sound * 400 + "?? .\n" + sound * 99})
     with pytest.raises(Exception, match="Invalid syntax in .* at line 401"):
         read_rdf(spark, folder, piece_bytes=PIECE_BYTES).count()
     assert read_rdf(spark, folder, piece_bytes=PIECE_BYTES, strict_parsing=False).count() == 499

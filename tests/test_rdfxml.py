@@ -31,69 +31,75 @@ def about(properties: str) -> str:
 CASES = {
     "typed node with property attributes": (
         '<v:Boat rdf:about="v:s" v:name=" Tern " rdf:type="v:Hull"/>',
-        ["v:s rdf:type v:Boat", "v:s rdf:type v:Hull", 'v:s v:name " Tern "'],
+        'v:s rdf:type v:Boat | v:s rdf:type v:Hull | v:s v:name " Tern "',
     ),
     "nested anonymous node": (
-        about('<v:crew><rdf:Description v:name="Ide"><v:port rdf:resource="v:o"/>'
-              "</rdf:Description></v:crew>"),
-        ['_:genid1 v:name "Ide"', "_:genid1 v:port v:o", "v:s v:crew _:genid1"],
+        about("""<v:crew>
+            <rdf:Description v:name="Ide"><v:port rdf:resource="v:o"/></rdf:Description>
+        </v:crew>"""),
+        'v:s v:crew _:genid1 | _:genid1 v:name "Ide" | _:genid1 v:port v:o',
     ),
     "labelled blank node": (
         about('<v:crew rdf:nodeID="n"/>') + '<rdf:Description rdf:nodeID="n" v:name="Ide"/>',
-        ['_:n v:name "Ide"', "v:s v:crew _:n"],
+        'v:s v:crew _:n | _:n v:name "Ide"',
     ),
     "trimmed, typed and empty text": (
-        about('<v:a>\n x &amp; <![CDATA[<y>]]> </v:a><v:b rdf:datatype="v:int" xml:lang="en">7</v:b>'
-              "<v:c/>"),
-        ['v:s v:a "x & <y>"', 'v:s v:b "7"^^v:int', 'v:s v:c ""'],
+        about("""<v:a>\n x &amp; <![CDATA[<y>]]> </v:a>
+            <v:b rdf:datatype="v:int" xml:lang="en">7</v:b> <v:c/>"""),
+        'v:s v:a "x & <y>" | v:s v:b "7"^^v:int | v:s v:c ""',
     ),
     "inherited, overridden and reset language": (
-        '<rdf:Description rdf:about="v:s" xml:lang="de-CH" v:a="1"><v:b>2</v:b>'
-        '<v:c xml:lang="EN">3</v:c><v:d xml:lang="">4</v:d></rdf:Description>',
-        ['v:s v:a "1"@de-CH', 'v:s v:b "2"@de-CH', 'v:s v:c "3"@EN', 'v:s v:d "4"'],
+        """<rdf:Description rdf:about="v:s" xml:lang="de-CH" v:a="1">
+            <v:b>2</v:b> <v:c xml:lang="EN">3</v:c> <v:d xml:lang="">4</v:d>
+        </rdf:Description>""",
+        'v:s v:a "1"@de-CH | v:s v:b "2"@de-CH | v:s v:c "3"@EN | v:s v:d "4"',
     ),
     "resource parse type": (
         about('<v:mast rdf:parseType="Resource"><v:height>9</v:height></v:mast>'),
-        ['_:genid1 v:height "9"', "v:s v:mast _:genid1"],
+        'v:s v:mast _:genid1 | _:genid1 v:height "9"',
     ),
     "attributes on an empty property": (
         about('<v:mast v:height="9"/><v:port rdf:resource="v:o" v:depth="4"/>'),
-        ['_:genid1 v:height "9"', 'v:o v:depth "4"', "v:s v:mast _:genid1", "v:s v:port v:o"],
+        'v:s v:mast _:genid1 | _:genid1 v:height "9" | v:s v:port v:o | v:o v:depth "4"',
     ),
     "container members counted per node": (
-        '<rdf:Seq rdf:about="v:s"><rdf:li>a</rdf:li><rdf:_7>b</rdf:_7>'
-        '<rdf:li rdf:parseType="Resource"><rdf:li>c</rdf:li></rdf:li></rdf:Seq>',
-        ['_:genid1 rdf:_1 "c"', 'v:s rdf:_1 "a"', "v:s rdf:_2 _:genid1", 'v:s rdf:_7 "b"',
-         "v:s rdf:type rdf:Seq"],
+        """<rdf:Seq rdf:about="v:s"><rdf:li>a</rdf:li> <rdf:_7>b</rdf:_7>
+            <rdf:li rdf:parseType="Resource"><rdf:li>c</rdf:li></rdf:li></rdf:Seq>""",
+        """v:s rdf:type rdf:Seq | v:s rdf:_1 "a" | v:s rdf:_7 "b"
+            | v:s rdf:_2 _:genid1 | _:genid1 rdf:_1 "c" """,
     ),
     "collection, with each cell after its item and before the item's contents": (
-        about('<v:route rdf:parseType="Collection"><rdf:Description><v:at v:x="1"/></rdf:Description>'
-              '<rdf:Description rdf:about="v:o"/></v:route><v:none rdf:parseType="Collection"/>'),
-        ["_:genid1 v:at _:genid3", "_:genid2 rdf:first _:genid1", "_:genid2 rdf:rest _:genid4",
-         '_:genid3 v:x "1"', "_:genid4 rdf:first v:o", "_:genid4 rdf:rest rdf:nil",
-         "v:s v:none rdf:nil", "v:s v:route _:genid2"],
+        about("""<v:route rdf:parseType="Collection">
+            <rdf:Description><v:at v:x="1"/></rdf:Description> <rdf:Description rdf:about="v:o"/>
+        </v:route> <v:none rdf:parseType="Collection"/>"""),
+        """v:s v:route _:genid2 | _:genid2 rdf:first _:genid1 | _:genid2 rdf:rest _:genid4
+            | _:genid1 v:at _:genid3 | _:genid3 v:x "1"
+            | _:genid4 rdf:first v:o | _:genid4 rdf:rest rdf:nil | v:s v:none rdf:nil""",
     ),
     "reification": (
         about('<v:name rdf:ID="claim" xml:lang="en">Tern</v:name>'),
-        ['#claim rdf:object "Tern"@en', "#claim rdf:predicate v:name", "#claim rdf:subject v:s",
-         "#claim rdf:type rdf:Statement", 'v:s v:name "Tern"@en'],
+        """v:s v:name "Tern"@en | #claim rdf:type rdf:Statement | #claim rdf:subject v:s
+            | #claim rdf:predicate v:name | #claim rdf:object "Tern"@en""",
     ),
     "canonical XML literal": (
-        about("""<v:note rdf:parseType="Literal" xml:lang="en"> 1 &lt; 2<v:b z='"' a="1"><v:i/></v:b>"""
-              '<p xmlns="v:html"><br xmlns=""/><!-- c --></p> </v:note>'),
-        ['v:s v:note "1 &lt; 2<v:b xmlns:v="v:" a="1" z="&quot;"><v:i></v:i></v:b>'
-         '<p xmlns="v:html"><br xmlns=""></br><!-- c --></p>"^^rdf:XMLLiteral'],
+        about(
+            '<v:note rdf:parseType="Literal" xml:lang="en"> 1 &lt; 2'
+            """<v:b z='"' a="1"><v:i/></v:b>"""
+            '<p xmlns="v:html"><br xmlns=""/><!-- c --></p> </v:note>'
+        ),
+        'v:s v:note "1 &lt; 2<v:b xmlns:v="v:" a="1" z="&quot;"><v:i></v:i></v:b>'
+        '<p xmlns="v:html"><br xmlns=""></br><!-- c --></p>"^^rdf:XMLLiteral',
     ),
     "an attribute of another namespace is no syntax attribute": (
         '<rdf:Description v:about="text"/>',
-        ['_:genid1 v:about "text"'],
+        '_:genid1 v:about "text"',
     ),
 }
 
 
 @pytest.mark.parametrize(("body", "expected"), CASES.values(), ids=CASES)
 def test_construct(body, expected):
-    assert statements(body) == expected
+    assert statements(body) == sorted(map(str.strip, expected.split("|")))
 
 
 def test_iris_resolve_against_the_nearest_base():
@@ -128,6 +134,6 @@ def test_internal_entities_expand_and_external_ones_are_not_fetched(tmp_path):
 
 
 # Deliberately ill-formed XML, made up for the test.
-@pytest.mark.parametrize("text", ["", "<a><b></a>", "<a>&nbsp;</a>", "<x:a/>", "<a/><a/>", ":s :p 1 ."])
+@pytest.mark.parametrize("text", ["", "<a><b></a>", "<a>&nbsp;</a>", "<x:a/>", "<a/><a/>", "text"])
 def test_ill_formed_xml_is_refused(text):
     assert parse_rdfxml(text) is None

@@ -71,7 +71,8 @@ def test_the_overlap_of_the_stores_graphs(spark, data_dir):
 def test_the_overlap_of_graphs_larger_than_their_sketches_that_all_share_a_hub(spark):
     spans = {"a": (0, 60_000), "b": (30_000, 90_000), "c": (0, 5_000), "d": (89_000, 120_000)}
     spans |= {f"small{n}": (200_000 + 100 * n, 200_100 + 100 * n) for n in range(30)}
-    statements = spark.createDataFrame(list(spans.items()), "graph string, span array<int>").selectExpr(
+    graphs = spark.createDataFrame(list(spans.items()), "graph string, span array<int>")
+    statements = graphs.selectExpr(
         "graph",
         "explode(array_append(sequence(span[0], span[1] - 1), -1)) AS subject",
         "'iri' AS graph_kind",

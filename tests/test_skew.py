@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, physical_plan, settings
-from tripleframe.operators.joins import splittable_join
+from tripleframe.operators.joins import many_to_many_join, splittable_join
 from tripleframe.operators.ordering import number_within
 
 # Spark's thresholds, scaled down so that a small table behaves like a large one.
@@ -21,7 +21,7 @@ AS_IF_LARGE = {
 @pytest.fixture
 def skewed(spark):
     rows = spark.range(0, 30_000, 1, 8)
-    return rows.selectExpr("if(id % 3 = 0, 'hot', string(id)) AS key", "id", "md5(string(id)) AS text")
+    return rows.selectExpr("if(id % 3 = 0, 'hot', string(id)) key", "id", "md5(string(id)) text")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -33,6 +33,15 @@ def test_a_join_between_aggregations_on_its_key_is_still_split(spark, skewed, ho
     assert "skew=true" in physical_plan(result)
 
 
+def test_a_key_that_multiplies_is_spread_even_if_its_rows_are_copies(spark):
+    left = spark.range(400).selectExpr("nullif(if(id < 300, 0, id), 399) AS key", "id")
+    right = left.selectExpr("key", "'copy' AS text")
+    with settings(spark, AS_IF_LARGE):
+        joined = many_to_many_join(left, right, ["key"], block_size=10)
+        assert bag(joined) == bag(left.join(right, "key"))
+        assert max(bag(joined.select(F.spark_partition_id())).values()) < 300 * 300 / 4
+
+
 def test_numbering_spreads_a_hot_group_over_tasks(spark, skewed):
     with settings(spark, AS_IF_LARGE):
         numbered = number_within(skewed, "key", [F.desc("id")], "place")

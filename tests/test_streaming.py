@@ -62,7 +62,8 @@ def test_dump_lines_load_exactly_once(spark, tmp_path):
 
 
 def test_a_statement_passes_only_the_first_time(spark, tmp_path):
-    job = run_waves(FirstSightings(spark, f"{tmp_path}/job"), tmp_path, DUMP_WAVES, DUMP_LINE_SCHEMA)
+    job = FirstSightings(spark, f"{tmp_path}/job")
+    run_waves(job, tmp_path, DUMP_WAVES, DUMP_LINE_SCHEMA)
     assert bag(job.statements().select("subject", "scope")) == bag(
         [("x:s", None), ("n", "d/p/a.nt"), ("n", "d/q/e.nq")]
     )
@@ -99,7 +100,8 @@ def test_a_landing_folder_is_read_file_by_file(spark, tmp_path):
         job.catch_up(landing_documents(spark, write_files(tmp_path / "landing", wave)))
         forget_last_commit(job)
     assert bag(job.totals()) == bag([("turtle", "x:p", 3, 2), ("ntriples", "x:p", 1, 1)])
-    assert bag(job.statements().select("source")) == {("p/a b.ttl",): 2, ("q/b.TTL",): 1, ("c.nt",): 1}
+    sources = bag(job.statements().select("source"))
+    assert sources == {("p/a b.ttl",): 2, ("q/b.TTL",): 1, ("c.nt",): 1}
     assert bag(job.quarantine().select("source")) == bag([("p/bad.rdf",), ("d.dat",)])
 
 

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import bag, edges
+from tests.support import bag, edges, settings
 from tripleframe.operators.chains import Chains
 from tripleframe.operators.patterns import co_occurrences
 from tripleframe.operators.ranking import page_rank
@@ -44,10 +44,12 @@ def test_transitive_closure(spark):
     assert bag(transitive_closure(edges(spark, GRAPH))) == bag(expected)
 
 
-def test_connected_components(spark):
+@pytest.mark.parametrize("edges_per_batch", ["2", "10000"])
+def test_connected_components(spark, edges_per_batch):
     groups = {node: hops_from(node, BOTH_WAYS) for node in NODES}
     expected = [(node, min(group), len(group)) for node, group in groups.items()]
-    assert bag(connected_components(edges(spark, GRAPH))) == bag(expected)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        assert bag(connected_components(edges(spark, GRAPH))) == bag(expected)
 
 
 def test_distances_from_the_hub(spark):

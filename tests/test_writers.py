@@ -60,7 +60,8 @@ def test_turtle_leaves_out_what_it_cannot_spell(spark):
 
 @pytest.mark.parametrize("rdf_format", [None, "nquads", "turtle"])
 def test_no_writer_shuffles(spark, rdf_format):
-    assert "Exchange" not in physical_plan(rdf_text(store(spark, [quad("s", "p", "o")]), rdf_format))
+    text = rdf_text(store(spark, [quad("s", "p", "o")]), rdf_format)
+    assert "Exchange" not in physical_plan(text)
 
 
 def test_an_existing_target_is_replaced_only_on_request(spark, tmp_path):

@@ -31,7 +31,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("folder")
     load.add_argument("target")
     load.add_argument("--pattern", default="*", help="which files under the folder to load")
-    load.add_argument("--dumps", action="store_true", help="judge N-Triples and N-Quads by the line")
+    load.add_argument("--dumps", action="store_true", help="quarantine bad lines, not whole files")
     load.set_defaults(action=_load)
 
     export = commands.add_parser("export", parents=[writing], help="export tables by a mapping")

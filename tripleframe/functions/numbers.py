@@ -1,7 +1,7 @@
 """Exact decimal text for doubles.
 
-The JVM rounds a double's printed digits instead of its value, and does not always print the fewest
-digits, so neither ``format_string`` nor a cast gives these texts.
+The JVM formats a double from its printed digits instead of its value, and does not always print the
+fewest, so neither ``format_string`` nor a cast gives these texts.
 """
 
 import sys
@@ -51,7 +51,7 @@ def _sign(value: Column) -> Column:
 
 
 def _with_exponent(text: Column) -> Column:
-    """Turn ``1500.0`` or ``0.002``, as Java prints numbers of middling size, into scientific form."""
+    """Turn ``1500.0`` or ``0.002``, as Java prints middling numbers, into scientific form."""
     digits = F.replace(text, F.lit("."))
     exponent = F.instr(text, ".") - 1 - F.regexp_instr(digits, F.lit("[1-9]"))
     mantissa = F.regexp_replace(F.concat(digits, F.lit("0")), r"\A0*(\d)(\d+?)0*\z", "$1.$2")

@@ -19,8 +19,8 @@ _HELD_OUT_SIXTEENTHS = 3
 def predict_classes(statements: DataFrame, namespace: str) -> Evaluated:
     """Per IRI subject: its ``label``, whether it is ``held_out``, and the ``predicted`` class.
 
-    The label is the subject's smallest class in ``namespace``. The model is naive Bayes, which takes
-    one pass and only adds up counts. No ``rdf:type`` statement serves as evidence.
+    The label is the subject's smallest class in ``namespace``. The model is naive Bayes, which
+    takes one pass and only adds up counts. No ``rdf:type`` statement serves as evidence.
     """
     is_training = F.col("label").isNotNull() & ~F.col("held_out")
     subjects, (examples,) = materialize_measured(
@@ -30,14 +30,16 @@ def predict_classes(statements: DataFrame, namespace: str) -> Evaluated:
         predictions = _classify(subjects, subjects.where(is_training))
     else:
         predictions = subjects.selectExpr("*", "string(NULL) predicted", "double(NULL) confidence")
-    rows = materialize(predictions.select("subject", "label", "held_out", "predicted", "confidence"))
+    columns = ("subject", "label", "held_out", "predicted", "confidence")
+    rows = materialize(predictions.select(*columns))
     correct = F.col("predicted") == F.col("label")
     return Evaluated(rows, measure("Classes predicted", rows.where("held_out"), correct))
 
 
 def _describe(statements: DataFrame, namespace: str) -> DataFrame:
     is_type = has_predicate(RDF_TYPE)
-    label = F.when(is_type & is_iri("object") & F.col("object").startswith(namespace), F.col("object"))
+    is_label = is_type & is_iri("object") & F.col("object").startswith(namespace)
+    label = F.when(is_label, F.col("object"))
     outgoing = statements.where(is_iri("subject")).select(
         "subject",
         F.when(~is_type, F.concat(F.lit("out "), "predicate")).alias("trait"),

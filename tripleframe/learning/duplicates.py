@@ -31,7 +31,7 @@ _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACC
 
 
 def match_and_evaluate(statements: DataFrame, name: str) -> Evaluated:
-    """Match with the identity links of some entities ``held_out``, and measure on those entities."""
+    """Match without the identity links of some ``held_out`` entities, and measure on those."""
     entities = materialize(_names(statements, name).select("entity").distinct())
     known = undirected(links(statements, OWL_SAME_AS))
     for end in known.columns:

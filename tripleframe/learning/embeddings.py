@@ -1,8 +1,8 @@
 """Vectors for resources and predicates, such that subject + predicate lies near the object.
 
 This is TransE (Bordes et al., 2013), trained on all links at once. An epoch joins each link and a
-spoilt copy of it to their vectors, and adds up the gradients per vector. The model is a table, so no
-machine holds it whole, and a hub's gradients are summed before they shuffle.
+spoilt copy of it to their vectors, and adds up the gradients per vector. The model is a table, so
+no machine holds it whole, and a hub's gradients are summed before they shuffle.
 """
 
 from collections.abc import Iterator
@@ -34,10 +34,10 @@ _Batches = Iterator[pa.RecordBatch]
 
 
 def embed_graph(statements: DataFrame, dimensions: int = 16, epochs: int = 8) -> Evaluated:
-    """The ``vector`` of each ``term`` of the links between IRIs, by ``role``: resource or predicate.
+    """The ``vector`` of each ``term`` of the links between IRIs, as a resource or a predicate.
 
-    Resource vectors have length 1, so their dot product is their cosine similarity. The score is how
-    often a held-out link fits better than the same link with a random resource at one end.
+    Resource vectors have length 1, so their dot product is their cosine similarity. The score is
+    how often a held-out link fits better than the same link with a random resource at one end.
     """
     triples = statements.where(is_iri("subject", "object")).select(*TRIPLE_COLUMNS).distinct()
     terms, (resources,) = materialize_measured(_numbered_terms(triples), F.max("id"))
@@ -60,7 +60,7 @@ def embed_graph(statements: DataFrame, dimensions: int = 16, epochs: int = 8) ->
 
 
 def _numbered_terms(triples: DataFrame) -> DataFrame:
-    """Resources count up from 1 without gaps, so one can be drawn at random; predicates count down."""
+    """Predicates count down from -1. Resources count up without gaps, so one can be drawn."""
     terms = triples.selectExpr(
         "stack(3, 'resource', subject, 'predicate', predicate, 'resource', object) AS (role, term)"
     )

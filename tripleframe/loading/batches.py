@@ -1,8 +1,8 @@
 """Parquet tables that grow batch by batch and survive a stop at any moment.
 
-Every attempt at a batch writes to a new folder under ``data/`` and then creates an empty file of the
-same name under ``commits/``. Readers follow the commits, so they see all tables of a batch or none,
-and never a stopped attempt. One job writes at a time. Nothing is renamed or deleted.
+Every attempt at a batch writes to a new folder under ``data/`` and then creates an empty file of
+the same name under ``commits/``. Readers follow the commits, so they see all tables of a batch or
+none, and never a stopped attempt. One job writes at a time. Nothing is renamed or deleted.
 """
 
 import uuid

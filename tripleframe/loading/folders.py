@@ -45,7 +45,7 @@ def load_crawl(
     lists the unreadable ones with their ``error``.
     """
     files = RdfFiles(spark, f"{root}/{pattern}", relative_to=root)
-    whole = parse_documents(files.documents(piece_bytes).unionByName(files.unread()), EXPANDED)
+    whole = parse_documents(files.documents(piece_bytes), EXPANDED)
     parts = [whole.where("is_statement OR error IS NOT NULL")]
     if files.holds(*LINE_SYNTAXES):
         parts += _whole_line_files(files.lines())

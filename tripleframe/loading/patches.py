@@ -55,7 +55,7 @@ def apply_patches(
 
 
 def sort_patches(patches: DataFrame, target: str, mode: str = "errorifexists") -> LoadResult:
-    """Decode the patches once, and store the usable ones apart from the others and their reasons."""
+    """Decode the patches once, and store the usable ones apart from the others."""
     reason = (
         F.when(~F.col("op").isin("A", "D").eqNullSafe(True), "unknown_op")
         .when(F.col("verdict") != STATEMENT, F.col("verdict"))

@@ -18,7 +18,7 @@ from tripleframe.functions.literals import LexicalForm
 from tripleframe.mapping.model import FULL, INSIDE_OUT, LogicalTable, Mapping, Rule, TermMap
 from tripleframe.mapping.terms import RowTerms
 from tripleframe.model import IRI, LITERAL, TERM_COLUMNS
-from tripleframe.operators.joins import splittable_join
+from tripleframe.operators.joins import many_to_many_join
 from tripleframe.vocabulary import RR
 
 _DEFAULT_GRAPH = RR + "defaultGraph"
@@ -70,7 +70,7 @@ def _same_row_statements(rows: DataFrame, rules: Sequence[Rule], natural: bool)
 
 
 def _joined_statements(child: DataFrame, parent: DataFrame, rule: Rule, natural: bool) -> DataFrame:
-    """Join the bare columns first and spell the terms afterwards, which keeps the shuffle narrow."""
+    """Join the bare columns and spell the terms afterwards, which keeps the shuffle narrow."""
     own = RowTerms(child.schema, natural, prefix="child ")
     other = RowTerms(parent.schema, natural, prefix="parent ")
     keys = [f"key_{index}" for index in range(len(rule.join.keys))]
@@ -79,7 +79,7 @@ def _joined_statements(child: DataFrame, parent: DataFrame, rule: Rule, natural:
         shared = _comparable_type(own.data_type(child_name), other.data_type(parent_name))
         child_keys.append(own.source_column(child_name).cast(shared).alias(key))
         parent_keys.append(other.source_column(parent_name).cast(shared).alias(key))
-    joined = splittable_join(
+    joined = many_to_many_join(
         child.select(*child_keys, *own.projection([rule.subject, rule.predicate, *rule.graphs])),
         parent.select(*parent_keys, *other.projection([rule.object])),
         keys,

@@ -47,7 +47,7 @@ def export_changeset(
 
 
 def latest_changes(changes: DataFrame, key: str) -> DataFrame:
-    """Per key, the ``upsert`` or ``delete`` with the greatest ``changed_at``, then ``change_id``."""
+    """Per key, the latest ``upsert`` or ``delete`` by ``changed_at``, then ``change_id``."""
     order = ["changed_at", "change_id"]
     values = [name for name in changes.columns if name not in (key, *order)]
     return (

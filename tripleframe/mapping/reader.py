@@ -22,7 +22,7 @@ from tripleframe.model import BLANK, IRI, LITERAL
 from tripleframe.sources.turtle import parse_turtle
 from tripleframe.vocabulary import RDF_TYPE, RR
 
-TRIPLES_MAP_PROPERTIES = ("logicalTable", "subjectMap", "subject", "predicateObjectMap")
+_TRIPLES_MAP_PROPERTIES = ("logicalTable", "subjectMap", "subject", "predicateObjectMap")
 _KIND_BY_TERM_TYPE = {RR + "IRI": IRI, RR + "BlankNode": BLANK, RR + "Literal": LITERAL}
 
 
@@ -68,7 +68,7 @@ class _Document:
                 key = _Term(subject, subject_kind), predicate.removeprefix(RR)
                 self._values[key][_Term(value, kind, datatype, language)] = None
         self._maps = dict.fromkeys(
-            node for node, name in self._values if name in TRIPLES_MAP_PROPERTIES
+            node for node, name in self._values if name in _TRIPLES_MAP_PROPERTIES
         )
 
     def parse_errors(self) -> Iterator[str]:
@@ -140,7 +140,8 @@ class _Document:
         return self._subject(parents[0]), join
 
     def _term_maps(self, owner: _Term, position: str) -> list[TermMap]:
-        spelled_out = [self._term_map(node, position) for node in self._all(owner, position + "Map")]
+        nodes = self._all(owner, position + "Map")
+        spelled_out = [self._term_map(node, position) for node in nodes]
         return [_constant(value) for value in self._all(owner, position)] + spelled_out
 
     def _term_map(self, node: _Term, position: str) -> TermMap:
@@ -156,7 +157,8 @@ class _Document:
         annotated = (datatype, language) != (None, None)
         if self._all(node, "constant"):
             constant = _constant(values[0])
-            return constant._replace(datatype=datatype, language=language) if annotated else constant
+            overrides = {"datatype": datatype, "language": language} if annotated else {}
+            return constant._replace(**overrides)
         is_template = bool(self._all(node, "template"))
         usual = LITERAL if position == "object" and (annotated or not is_template) else IRI
         parts = _template(values[0].text) if is_template else (Slot(_column(values[0].text)),)

@@ -27,7 +27,7 @@ _Statement = tuple[str, tuple[str | None, ...]]
 
 
 def document_digests(documents: DataFrame) -> DataFrame:
-    """Per readable file: its distinct ``statements``, their ``digest``, and the first file with it."""
+    """Per readable file: its distinct ``statements``, its ``digest`` and the first file with it."""
     parsed = parse_documents(documents.select("file_id", "path", "content"), EXPANDED)
     records = materialize(parsed.where("error IS NULL"))
     canonical = canonical_statements(records.where("is_statement"))
@@ -75,7 +75,10 @@ def canonical_statements(statements: DataFrame) -> DataFrame:
         .applyInPandas(_search_document, colours.schema)
     )
     final = materialize(splittable_join(colours, tied, ["file_id"], "left_anti").union(searched))
-    renamed = {name: F.coalesce(F.concat(F.lit("c"), f"{name}_colour"), name) for name in _POSITIONS}
+    renamed = {
+        position: F.coalesce(F.concat(F.lit("c"), f"{position}_colour"), position)
+        for position in _POSITIONS
+    }
     relabelled = _with_colours(linked, final).withColumns(renamed).select(*distinct.columns)
     return distinct.where(~is_blank(*_POSITIONS)).union(relabelled)
 
@@ -147,7 +150,9 @@ def _refine(statements: list[_Statement], colours: dict[str, str]) -> dict[str,
         colours = refined
 
 
-def _parts(statements: list[_Statement], tied: set[str]) -> list[tuple[list[str], list[_Statement]]]:
+def _parts(
+    statements: list[_Statement], tied: set[str]
+) -> list[tuple[list[str], list[_Statement]]]:
     """The connected groups of tied nodes, each with the statements that touch it."""
     touching = defaultdict(list)
     for statement in statements:

@@ -44,7 +44,8 @@ def encode_graph(
 
     terms = statement_terms(statements)
     clashes = F.count("*").over(Window.partitionBy("hash")) > 1
-    term_id = F.when(F.col("clashes"), -1 - F.monotonically_increasing_id()).otherwise(F.col("hash"))
+    fresh_id = -1 - F.monotonically_increasing_id()
+    term_id = F.when(F.col("clashes"), fresh_id).otherwise(F.col("hash"))
     entries = (
         terms.select(F.explode(F.array(*POSITIONS)).alias("entry"))
         .where("entry IS NOT NULL")
@@ -57,7 +58,7 @@ def encode_graph(
     )
     dictionary = save_table(entries, f"{target}/dictionary", mode)
 
-    ids = {position: F.when(F.col(position).isNotNull(), hashed(position)) for position in POSITIONS}
+    ids = {name: F.when(F.col(name).isNotNull(), hashed(name)) for name in POSITIONS}
     renumbered, count = materialize_counted(dictionary.where("term_id < 0"))
     for position in POSITIONS if count else ():
         exception = f"{position}_exception"

@@ -1,6 +1,6 @@
 """From statements to one row per resource.
 
-Winners are picked by aggregation, never by a window, so a hub subject is reduced before it shuffles.
+Winners are picked by aggregation, never by a window, so a hub is reduced before it shuffles.
 """
 
 from collections.abc import Mapping, Sequence

@@ -14,7 +14,7 @@ _SUBJECT_OF = "subject of "
 _OBJECT_OF = "object of "
 _MEMBER_OF = "member of "
 
-# For each kind of axiom, what follows from what: the first of its subject, the second of its object.
+# For each kind of axiom: what, known of the axiom's subject, implies what of its object.
 _IMPLICATIONS = (
     (RDFS + "subPropertyOf", _SUBJECT_OF, _SUBJECT_OF),
     (RDFS + "subPropertyOf", _OBJECT_OF, _OBJECT_OF),
@@ -42,11 +42,12 @@ def infer_classes(statements: DataFrame, ontology: DataFrame) -> DataFrame:
     facts = splittable_join(statements, typing, ["predicate"], "left")
 
     subject, nothing = F.when(is_iri("subject"), F.col("subject")), F.lit(None).cast("string")
+    resource = F.when(is_iri("object"), F.col("object"))
     states_class = is_iri("object") & (has_predicate(RDF_TYPE) | F.col("implies_type"))
     evidence = F.stack(
         F.lit(3),
         *(subject, F.concat(F.lit(_SUBJECT_OF), "predicate"), nothing),
-        *(F.when(is_iri("object"), F.col("object")), F.concat(F.lit(_OBJECT_OF), "predicate"), nothing),
+        *(resource, F.concat(F.lit(_OBJECT_OF), "predicate"), nothing),
         *(F.when(states_class, subject), F.concat(F.lit(_MEMBER_OF), "object"), F.col("object")),
     ).alias("entity", "known", "stated")
     known = facts.select(evidence, has_predicate(RDF_TYPE).alias("direct")).dropna(subset="entity")

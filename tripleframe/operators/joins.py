@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripleframe.storage import materialize
+
 _KEY_HASH = "_key_hash"
 
 
@@ -23,6 +25,38 @@ def splittable_join(
     return joined.drop(_KEY_HASH)
 
 
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block_size: int = 256
+) -> DataFrame:
+    """An inner join that also spreads a key whose few rows multiply into very many.
+
+    Adaptive execution sees only the sizes of the inputs. So the keys with more than ``block_size``
+    rows on the right are looked up first. Those rows are dealt into blocks, and each left row goes
+    to every block of its key.
+    """
+    blocks = F.ceil(F.count("*") / block_size).alias("_blocks")
+    crowded = right.dropna(subset=keys).groupBy(*keys).agg(blocks).where("_blocks > 1")
+    if crowded.isEmpty():
+        return splittable_join(left, right, keys)
+    crowded = materialize(crowded)
+    left, right = (
+        splittable_join(side, crowded, keys, "left").fillna(1, "_blocks") for side in (left, right)
+    )
+    copied = left.withColumn("_block", F.expr("explode(sequence(0, _blocks - 1))"))
+    # The dealing depends on row order, so it is stored before anything shuffles on it.
+    in_turn = F.monotonically_increasing_id() % F.col("_blocks")
+    dealt = materialize(right.withColumn("_block", in_turn))
+    block = [*keys, "_blocks", "_block"]
+    return spread(copied, *block).join(spread(dealt, *block), block).drop("_blocks", "_block")
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle ahead of work that far outweighs its input, into partitions that stay apart."""
+    spark = frame.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def absent_from(stored: DataFrame, large: DataFrame, key: str) -> DataFrame:
     """The rows of the table ``stored`` whose ``key`` does not occur in ``large``.
 

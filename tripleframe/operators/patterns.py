@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripleframe.functions.terms import has_predicate, is_iri
 from tripleframe.model import TRIPLE_COLUMNS
-from tripleframe.operators.joins import splittable_join
+from tripleframe.operators.joins import splittable_join, spread
 from tripleframe.storage import materialize
 
 # A subject, a predicate and an object, each an IRI or a variable such as "?work".
@@ -58,8 +58,8 @@ def co_occurrences(edges: DataFrame, block_size: int = 1_000) -> DataFrame:
     columns = blocked.select("start", F.explode(F.sequence(F.lit(0), own)), own, "end")
     tile = ["start", "row", "column"]
     return (
-        rows.toDF(*tile, "one")
-        .join(columns.toDF(*tile, "other"), tile)
+        spread(rows.toDF(*tile, "one"), *tile)
+        .join(spread(columns.toDF(*tile, "other"), *tile), tile)
         .where("one < other OR row < column")
         .select(F.least("one", "other").alias("first"), F.greatest("one", "other").alias("second"))
         .distinct()

@@ -33,7 +33,7 @@ def predicate_profile(statements: DataFrame) -> DataFrame:
 
 
 def class_links(statements: DataFrame) -> DataFrame:
-    """The number of distinct ``links`` from class to class by each predicate; null means untyped."""
+    """The number of distinct ``links`` from class to class by each predicate. Null is untyped."""
     classes = statements.where(_names_class()).select(node_id("subject"), "object").distinct()
     linked = (
         statements.where(~has_predicate(RDF_TYPE) & ~is_literal())

@@ -10,7 +10,7 @@ from tripleframe.vocabulary import RDF, RDF_TYPE, RDFS, XSD
 
 
 def dangling_links(statements: DataFrame) -> DataFrame:
-    """Per web IRI that is linked to but never a subject, and predicate: its links and their sources.
+    """Count the links to web IRIs that are never a subject, by ``target`` and predicate.
 
     Classes, properties and W3C terms are vocabulary, which a store is not expected to describe.
     """
@@ -51,7 +51,8 @@ def ontology_violations(statements: DataFrame, ontology: DataFrame) -> DataFrame
     suspect = {
         "several_values": F.col("functional"),
         "wrong_datatype": F.expr(
-            "first_type IS NOT NULL AND NOT (object_datatype <=> first_type AND first_type = last_type)"
+            "first_type IS NOT NULL"
+            " AND NOT (object_datatype <=> first_type AND object_datatype <=> last_type)"
         ),
         "literal_for_resource": F.col("takes_resources") & is_literal(),
     }

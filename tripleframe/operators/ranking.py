@@ -10,7 +10,7 @@ from tripleframe.vocabulary import RDF_TYPE
 
 
 def resource_edges(statements: DataFrame) -> DataFrame:
-    """The distinct ``start`` and ``end`` of links between different IRIs, other than ``rdf:type``."""
+    """The distinct edges between different IRIs, by any predicate but ``rdf:type``."""
     linking = is_iri("subject", "object") & ~has_predicate(RDF_TYPE)
     pairs = statements.where(linking).select("subject", "object").toDF("start", "end")
     return pairs.where("start <> end").distinct()
@@ -39,7 +39,8 @@ def page_rank(
     bundles = _bundles(edges, nodes, bundle_count).persist()
     try:
         for _ in range(iterations):
-            sent = scores.where(~is_dead_end).select("id", every_bundle, F.expr("score / degree share"))
+            share = F.expr("score / degree AS share")
+            sent = scores.where(~is_dead_end).select("id", every_bundle, share)
             shares = bundles.join(sent.hint("shuffle_hash"), ["id", "bundle"])
             evenly = (1 - damping + damping * stranded) / count
             received = (

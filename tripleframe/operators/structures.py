@@ -57,7 +57,8 @@ def container_rows(statements: DataFrame) -> DataFrame:
     key = ["source", "container", "container_kind"]
     rows = statements.withColumnsRenamed({"subject": "container", "subject_kind": "container_kind"})
     number = F.substr("predicate", F.lit(len(RDF) + 2))
-    is_membership = F.col("predicate").startswith(RDF + "_") & matches_whole(number, r"[1-9]\d{0,8}")
+    is_numbered = matches_whole(number, r"[1-9]\d{0,8}")
+    is_membership = F.col("predicate").startswith(RDF + "_") & is_numbered
     is_type = _has_type(RDF + "Alt", RDF + "Bag", RDF + "Seq")
     position = F.when(is_membership, number.cast("int")).alias("position")
     facts = materialize(
@@ -137,7 +138,8 @@ def describe(statements: DataFrame) -> DataFrame:
     owners = reachable(seeds.where("origin IS NOT NULL"), above)
 
     columns = ("source", *TRIPLE_COLUMNS)
-    nested = statements.where(is_blank("subject")).select(node_id("subject").alias("node"), *columns)
+    node = node_id("subject").alias("node")
+    nested = statements.where(is_blank("subject")).select(node, *columns)
     entity = F.coalesce(node_iri(F.col("node")), "origin").alias("entity")
     return (
         splittable_join(with_top(nested), owners, ["node"], "left")

@@ -3,9 +3,13 @@
 Each pass is written to shared storage, so a lost executor costs at most the current pass.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleframe.operators.joins import splittable_join
@@ -14,8 +18,7 @@ from tripleframe.storage import materialize, materialize_counted, materialize_me
 
 def undirected(edges: DataFrame) -> DataFrame:
     """The distinct edges between different nodes, in both directions."""
-    both = edges.where("start <> end").selectExpr("stack(2, start, end, end, start) AS (start, end)")
-    return both.distinct()
+    return _both_ways(edges.where("start <> end")).distinct()
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -24,7 +27,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     Each pass extends the paths of exactly the greatest known length by all known paths. The reach
     doubles, so depth d takes log d passes, and in a hierarchy no pair is derived twice.
     """
-    direct = edges.select("start", "end").where("start <> end").distinct().withColumn("hops", F.lit(1))
+    direct = edges.where("start <> end").selectExpr("start", "end", "1 AS hops").distinct()
     paths, (longest,) = materialize_measured(direct, F.max("hops"))
     reach = 1
     while longest == reach:
@@ -42,7 +45,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 
 
 def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each distinct ``origin`` and ``node`` of ``seeds``, plus all that edges lead to from there."""
+    """Each ``origin`` and ``node`` of ``seeds``, plus all nodes that edges lead to from there."""
     frontier, size = materialize_counted(seeds.select("origin", "node").distinct())
     seen = frontier
     while size:
@@ -54,24 +57,18 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges, the ``smallest`` node connected to it, and their number, ``size``.
+    """Each ``node`` of the edges, and the ``smallest`` node and the ``size`` of its component.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the
-    neighbour with the smallest hash, so even a long chain halves with every pass.
+    Each pass merges every node into its first neighbour, by name and by hash in turn. By hash, even
+    a long chain halves (Bögeholz, Brand and Todor, 2020). By name, a star collapses at once, and
+    each task reduces its own edges to stars before they shuffle.
     """
-    remaining, count = materialize_counted(undirected(edges))
+    remaining, count = materialize_counted(_as_stars(edges))
     merges = []
     while count:
-        seed = F.lit(len(merges))
-        own, other = (
-            F.struct(F.xxhash64(seed, end).alias("hash"), F.col(end).alias("node"))
-            for end in ("start", "end")
-        )
-        leader = F.min(F.least(own, other))["node"]
-        merge = remaining.groupBy("start").agg(leader).toDF("node", "leader")
-        merges.append(merge)
-        contracted = _relabel(_relabel(remaining, "start", merge), "end", merge)
-        remaining, count = materialize_counted(contracted.where("start <> end").distinct())
+        merges.append(_leaders(remaining, seed=len(merges)))
+        contracted = _relabel(_relabel(remaining, "start", merges[-1]), "end", merges[-1])
+        remaining, count = materialize_counted(_as_stars(contracted.distinct()))
 
     nodes = edges.select(F.explode(F.array("start", "end")).alias("node")).distinct()
     steps = [nodes.withColumn("leader", F.col("node")), *merges]
@@ -89,7 +86,8 @@ def distances_from_hub(edges: DataFrame) -> DataFrame:
     """
     neighbours = materialize(undirected(edges))
     hub = neighbours.groupBy("start").count().orderBy(F.desc("count"), "start").limit(1)
-    frontier, size = materialize_counted(hub.selectExpr("start AS node", "nullif(start, start) via"))
+    nobody = F.lit(None).cast(hub.schema["start"].dataType)
+    frontier, size = materialize_counted(hub.select("start", nobody).toDF("node", "via"))
     levels = [frontier]
     while size:
         step = splittable_join(neighbours, frontier.selectExpr("node AS start"), ["start"])
@@ -102,6 +100,41 @@ def distances_from_hub(edges: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, numbered).select("node", "hops", "via")
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the first of itself and its neighbours: by hash if ``seed`` is odd."""
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(seed), end) if seed % 2 else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    leader = F.min(F.least(ranked("start"), ranked("end")))["node"]
+    return _both_ways(edges).groupBy("start").agg(leader).toDF("node", "leader")
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, start, end, end, start) AS (start, end)")
+
+
+def _as_stars(edges: DataFrame) -> DataFrame:
+    proper = edges.select("start", "end").where("start <> end")
+    return proper.mapInArrow(_star_batches, proper.schema)
+
+
+def _star_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a batch's edges by one from each node to the smallest that they connect it to."""
+    for batch in batches:
+        nodes = pc.unique(pa.chunked_array(batch.columns)).sort()
+        starts, ends = (pc.index_in(column, nodes).to_numpy() for column in batch.columns)
+        roots = np.arange(len(nodes))
+        while (roots[starts] != roots[ends]).any():
+            lower, higher = np.sort([roots[starts], roots[ends]], axis=0)
+            np.minimum.at(roots, higher, lower)
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        stars = pa.record_batch({"start": nodes, "end": nodes.take(roots)})
+        yield stars.filter(roots != np.arange(len(nodes)))
+
+
 def _relabel(frame: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by its leader, if ``merge`` gives it one."""
     joined = splittable_join(frame, merge.toDF(column, "_new"), [column], "left")

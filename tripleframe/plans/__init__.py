@@ -1,5 +1,5 @@
 """Ready-made jobs. Each takes a session and a folder of Parquet tables, and returns a DataFrame.
 
-Jobs that write put their output in a new folder under ``spark.checkpoint.dir``. Beside each group of
-jobs lie its R2RML mappings, and ``.sql`` files that state the same results in DuckDB's SQL.
+Jobs that write put their output in a new folder under ``spark.checkpoint.dir``. Beside each group
+of jobs lie its R2RML mappings, and ``.sql`` files that state the same results in DuckDB's SQL.
 """

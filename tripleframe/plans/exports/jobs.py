@@ -105,7 +105,7 @@ def export_order_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every stored export request. Those that are refused or fail are logged and give no rows."""
+    """Run every stored export request. One that is refused or fails is logged and gives no rows."""
     register_views(spark, data_dir, *STAFF_TABLES)
     requests = read_table(spark, data_dir, "export_jobs")
     outputs = [spark.createDataFrame([], string_schema("job_name", *STATEMENT_COLUMNS)).limit(0)]

@@ -20,7 +20,8 @@ def load_merge_new_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_apply_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the patch feed to a copy of the store, and return the patched store."""
-    store, patches = read_table(spark, data_dir, "quads"), read_table(spark, data_dir, "patch_lines")
+    store = read_table(spark, data_dir, "quads")
+    patches = read_spread(spark, data_dir, "patch_lines")
     patched = apply_patches(store, patches, scratch_folder(spark, "patched"))
     return patched.statements.select(*PATCH_KEY, "source")
 

@@ -11,6 +11,7 @@ WITH tokens AS (
            array_to_string([
                CASE
                    WHEN regexp_full_match(t, '<(?:[^\x00-\x1F<>"{}|^`\\]|\\u[[:xdigit:]]{4}|\\U[[:xdigit:]]{8})*>')
+                    AND regexp_matches(t, '^<[A-Za-z ][A-Za-z0-9+. -]*:')
                        THEN if(contains(t, ' '), 'i', 'I')
                    WHEN regexp_full_match(t, '"(?:[^"\\\n\r]|\\[tbnrf"''\\]|\\u[[:xdigit:]]{4}|\\U[[:xdigit:]]{8})*"')
                        THEN 'L'

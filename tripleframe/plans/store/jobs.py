@@ -50,7 +50,8 @@ def person_property_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return an ordinary wide table with one row per person."""
     statements = read_table(spark, data_dir, "quads")
     people = entities.property_table(statements, _PERSON_CLASSES, _PERSON_PROPERTIES)
-    return save_table(people.withColumnRenamed("subject", "person"), scratch_folder(spark, "people"))
+    target = scratch_folder(spark, "people")
+    return save_table(people.withColumnRenamed("subject", "person"), target)
 
 
 def preferred_labels(spark: SparkSession, data_dir: str) -> DataFrame:

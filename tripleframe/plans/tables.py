@@ -51,7 +51,7 @@ def bundled_mapping(module_file: str, name: str) -> str:
 
 
 def equivalent_sql(name: str, folder: Path = Path(__file__).parent) -> str:
-    """The DuckDB query in ``name.sql`` under ``folder``. ``@{other}`` stands for a bundled query."""
+    """The DuckDB query ``name.sql`` under ``folder``, where ``@{other}`` names a bundled one."""
     (path,) = folder.rglob(f"{name}.sql")
     text = path.read_text(encoding="utf-8")
     return re.sub(r"@\{(\w+)\}", lambda other: f"(\n{equivalent_sql(other[1])})", text)

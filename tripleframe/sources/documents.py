@@ -1,8 +1,8 @@
 """Whole RDF documents, one per row, as statements.
 
-Every function takes a frame with the columns ``path`` and ``content``. An optional ``syntax`` column
-overrides the path's ending; other columns are carried along. The documents are scanned once and
-parsed in Arrow batches. Nothing shuffles, so the same functions serve batches and streams.
+Every function takes a frame with the columns ``path`` and ``content``. An optional ``syntax``
+column overrides the path's ending; other columns are carried along. The documents are scanned once
+and parsed in Arrow batches. Nothing shuffles, so the same functions serve batches and streams.
 """
 
 import json
@@ -118,7 +118,7 @@ def document_records(records: DataFrame) -> DataFrame:
 
 
 def statements_or_fail(records: DataFrame) -> DataFrame:
-    """Like :func:`statement_records`, but an unreadable document fails whatever reads the result."""
+    """Like :func:`statement_records`, but an unreadable document fails any use of the result."""
     place = F.concat_ws(" at line ", "path", "error_line")
     failure = F.raise_error(F.concat_ws(" in ", "error", place))
     statement = F.array(F.struct(*statement_records(records).columns))
@@ -205,4 +205,5 @@ def _parse_one(
     else:
         settings = turtle_settings(syntax, options)
         parsed = parse_turtle(text, context=start, is_last=is_last, **settings)
-    return parsed.rows, INVALID_SYNTAX if parsed.refused else None, parsed.error_line, parsed.skipped
+    error = INVALID_SYNTAX if parsed.refused else None
+    return parsed.rows, error, parsed.error_line, parsed.skipped

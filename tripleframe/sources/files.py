@@ -30,6 +30,8 @@ PIECE_BYTES = 8 * 2**20
 _FEWEST_PIECES = 4
 _COMPRESSION_RATIO = 16
 
+_LINE_IN_FIRST_SPLIT = "if(_metadata.file_block_start = 0, monotonically_increasing_id() + 1, NULL)"
+
 
 def read_rdf(
     spark: SparkSession,
@@ -61,11 +63,8 @@ def read_rdf(
     if files.holds(*LINE_SYNTAXES):
         parts.append(line_statements(files.lines(), strict_parsing))
     if files.holds(*NESTED_SYNTAXES):
-        whole = files.documents(piece_bytes)
-        if files.holds(RDFXML):
-            whole = whole.unionByName(files.unread())
         terms = [name for name in TERM_COLUMNS if name in columns] or ["subject"]
-        for texts in (whole, files.pieces(options, piece_bytes)):
+        for texts in (files.documents(piece_bytes), files.pieces(options, piece_bytes)):
             if texts is not None:
                 parts.append(statements_or_fail(parse_documents(texts, options, terms)))
     named = (part.withColumnRenamed("path", "source").select(*columns) for part in parts)
@@ -95,7 +94,7 @@ class RdfFiles:
         if not self._syntax_by_uri:
             raise self._no_files()
 
-    def holds(self, *syntaxes: str) -> bool:
+    def holds(self, *syntaxes: str | None) -> bool:
         return not self._syntaxes.isdisjoint(syntaxes)
 
     def require_known_syntaxes(self) -> None:
@@ -104,13 +103,22 @@ class RdfFiles:
                 raise FileTypeError(f"{UNKNOWN_FILE_TYPE} for {uri}. Name it with file_type")
 
     def lines(self) -> DataFrame:
-        """``path``, ``syntax`` and ``line`` of the line files, which Spark splits over tasks."""
-        return self._rows(self._text, LINE_SYNTAXES, "value AS line")
+        """``path``, ``syntax`` and ``line`` of the line files, which Spark splits over tasks.
+
+        A scan does not count lines, so ``line_no`` is known only in the first split of a lone file.
+        """
+        is_lone = len(self._syntax_by_uri) == 1
+        number = _LINE_IN_FIRST_SPLIT if is_lone else "bigint(NULL)"
+        return self._rows(self._text, LINE_SYNTAXES, "value AS line", f"{number} AS line_no")
 
     def documents(self, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-        """``path``, ``syntax`` and ``content`` of the other files, unless empty or large."""
+        """``path``, ``syntax`` and ``content`` of the other files, unless they are large.
+
+        Files of unknown syntax are not opened, and have empty content.
+        """
         small = self._scan("text", wholetext=True).where(~_is_large(piece_bytes))
-        return self._rows(small, NESTED_SYNTAXES, "value AS content")
+        read = self._rows(small, NESTED_SYNTAXES, "value AS content")
+        return read.unionByName(self._unread()) if self.holds(None, RDFXML) else read
 
     def pieces(self, options: ReadOptions, piece_bytes: int = PIECE_BYTES) -> DataFrame | None:
         """The large ones among those files, cut into pieces; ``None`` if there are none."""
@@ -119,10 +127,12 @@ class RdfFiles:
         lines = self._rows(large, NESTED_SYNTAXES, "value AS line", offset)
         return None if lines.isEmpty() else cut_documents(lines, options, piece_bytes)
 
-    def unread(self) -> DataFrame:
-        """As documents with empty content, the files that are empty or of an unknown syntax."""
-        uris = pa.array(list(self._syntax_by_uri))
-        syntaxes = pa.array(list(self._syntax_by_uri.values()), pa.string())
+    def _unread(self) -> DataFrame:
+        """The files that are faulty unopened: those of unknown syntax, and empty XML files."""
+        listed = self._syntax_by_uri.items()
+        doubtful = {uri: syntax for uri, syntax in listed if syntax in (None, RDFXML)}
+        uris = pa.array(doubtful.keys(), pa.string())
+        syntaxes = pa.array(doubtful.values(), pa.string())
         listing = self._spark.createDataFrame(pa.table({"uri": uris, "syntax": syntaxes}))
         # Scans pass over empty files, so those are the listed files that a scan does not return.
         filled = self._scan("binaryFile").select(F.col("_metadata.file_path").alias("uri"))

@@ -1,7 +1,7 @@
 """Per-document helper for N-Triples and N-Quads that lie among other documents in one column.
 
-Dumps go through :mod:`tripleframe.sources.lines` in the JVM. This applies the same pattern, so that a
-crawl of mixed syntaxes is scanned only once.
+Dumps go through :mod:`tripleframe.sources.lines` in the JVM. This applies the same pattern, so that
+a crawl of mixed syntaxes is scanned only once.
 """
 
 import re
@@ -20,7 +20,7 @@ def parse_nquads(text: str, *, graphs: bool, strict: bool) -> Parsed:
     """
     rows, bad_lines = [], []
     for number, line in enumerate(map(re.compile(NQUADS_LINE).fullmatch, text.split("\n")), 1):
-        if line is None or (line[12] or line[14]) and not graphs or strict and _has_spaced_iri(line):
+        if line is None or (not graphs and _has_graph(line)) or (strict and _has_spaced_iri(line)):
             bad_lines.append(number)
         elif line[4] is not None:
             rows.append(_row(line))
@@ -29,6 +29,10 @@ def parse_nquads(text: str, *, graphs: bool, strict: bool) -> Parsed:
     return Parsed(rows, min(bad_lines, default=None), len(bad_lines))
 
 
+def _has_graph(line: re.Match) -> bool:
+    return any(line.group(12, 14))
+
+
 def _has_spaced_iri(line: re.Match) -> bool:
     return any(iri and " " in iri for iri in line.group(1, 4, 5, 10, 12))
 

@@ -31,15 +31,14 @@ class Context(NamedTuple):
 
     def then(self, stretch: "Context") -> "Context":
         """The context after this stretch and the next."""
-        label = stretch.label
-        if label is not None and label[0] == "[":
+        in_block, label = stretch.in_block, stretch.label
+        if in_block is None:
+            in_block, label = self.in_block, self.label
+        elif label is not None and label[0] == "[":
             label = ("[", self.anonymous + label[1])
-        return Context(
-            self.lines + stretch.lines,
-            self.anonymous + stretch.anonymous,
-            tuple((dict(self.prefixes) | dict(stretch.prefixes)).items()),
-            *((self.in_block, self.label) if stretch.in_block is None else (stretch.in_block, label)),
-        )
+        prefixes = tuple((dict(self.prefixes) | dict(stretch.prefixes)).items())
+        lines, anonymous = self.lines + stretch.lines, self.anonymous + stretch.anonymous
+        return Context(lines, anonymous, prefixes, in_block, label)
 
 
 DOCUMENT_START = Context()

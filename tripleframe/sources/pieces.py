@@ -1,6 +1,6 @@
 """Cut Turtle, TriG and RDF/XML files that are too large for one task into pieces that parse alone.
 
-1. Spark splits the files by bytes. Each task guesses cuts at lines that look like a statement's end.
+1. Spark splits the files by bytes. Each task guesses cuts at lines that seem to end a statement.
 2. Each piece is read on trial. A wrong guess, such as a line inside a long string, shows as a piece
    that stops in mid-statement, and that piece is joined to the next. As the first piece starts
    rightly, all cuts are right once no piece is cut short.
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleframe.operators.joins import splittable_join
+from tripleframe.operators.joins import splittable_join, spread
 from tripleframe.sources.documents import ReadOptions, turtle_settings
 from tripleframe.sources.parsed import DOCUMENT_START, Context
 from tripleframe.sources.rdfxml import envelope, try_rdfxml
@@ -34,15 +34,16 @@ from tripleframe.syntaxes import RDFXML
 # A piece that is still unfinished at this size is taken to be malformed.
 _LARGEST_PIECE_BYTES = 512 * 2**20
 
-# A line without a comment that ends a statement or block; one that ends an element named as a class.
+# A line without a comment that ends a statement or a block.
 _STATEMENT_END = re.compile(rb"^(?!.*# ).*[.}][ \t\r]*\n", re.MULTILINE)
+# A line that ends an element which is named like a class.
 _NODE_NAME = rb"(?:[\w.-]++:)?(?!RDF\b)[A-Z][\w.-]*+"
 _NODE_END = re.compile(
-    rb"^(?P<indent>[ \t]*+)(?:.*</%b>|<%b[^<>]*/>)[ \t\r]*\n" % (_NODE_NAME, _NODE_NAME), re.MULTILINE
+    rb"(?m)^(?P<indent>[ \t]*+)(?:.*</%b>|<%b[^<>]*/>)[ \t\r]*\n" % (_NODE_NAME, _NODE_NAME)
 )
 _NODE_ENDS_COMPARED = 200
 
-# The place is the split's offset and a number within it. What a fragment leaves is known once tried.
+# The place is the split's offset and a number within it. Only a trial fills in what it leaves.
 _FRAGMENT_SCHEMA = (
     "path string, syntax string, place array<long>, closed boolean, content binary, leaves string"
 )
@@ -54,7 +55,8 @@ def cut_documents(lines: DataFrame, options: ReadOptions, piece_bytes: int) -> D
     ``lines`` is a file scan with ``path``, ``syntax``, the ``offset`` of the split, and ``line``.
     """
     encoded = lines.selectExpr("path", "syntax", "offset", "binary(line) AS line")
-    pieces = materialize(encoded.mapInArrow(partial(_guess_cuts, size=piece_bytes), _FRAGMENT_SCHEMA))
+    guess = partial(_guess_cuts, size=piece_bytes)
+    pieces = materialize(encoded.mapInArrow(guess, _FRAGMENT_SCHEMA))
     envelopes = materialize(_envelopes(pieces))
     wrong_cuts = True
     while wrong_cuts:
@@ -74,7 +76,7 @@ def cut_documents(lines: DataFrame, options: ReadOptions, piece_bytes: int) -> D
     opening = F.coalesce(F.when(~F.col("is_first"), F.col("opening")), nothing)
     closing = F.coalesce(F.when(~F.col("is_last"), F.col("closing")), nothing)
     content = F.concat(opening, "content", closing).alias("content")
-    placed = _spread(pieces, "path", "place").join(contexts, ["path", "place"])
+    placed = spread(pieces, "path", "place").join(contexts, ["path", "place"])
     return placed.select("path", "syntax", content, "context", "is_last")
 
 
@@ -126,7 +128,7 @@ def _envelopes(fragments: DataFrame) -> DataFrame:
         return pd.DataFrame(map(envelope, contents), columns=["opening", "closing"])
 
     firsts = fragments.where(F.col("syntax") == RDFXML).where("place[0] = 0 AND place[1] = 0")
-    return firsts.select("path", envelopes("content").alias("envelope")).select("path", "envelope.*")
+    return firsts.withColumn("envelope", envelopes("content")).select("path", "envelope.*")
 
 
 def _join_unclosed(fragments: DataFrame) -> DataFrame:
@@ -141,7 +143,7 @@ def _join_unclosed(fragments: DataFrame) -> DataFrame:
     )
     texts = F.sort_array(F.collect_list(F.struct("place", "content")))["content"]
     return (
-        _spread(fragments.join(numbered, ["path", "place"]), "path", "piece")
+        spread(fragments.join(numbered, ["path", "place"]), "path", "piece")
         .groupBy("path", "syntax", "piece")
         .agg(
             F.min("place").alias("place"),
@@ -154,13 +156,6 @@ def _join_unclosed(fragments: DataFrame) -> DataFrame:
     )
 
 
-def _spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Parsing costs far more than compressed text suggests, so partitions must not be coalesced."""
-    spark = frame.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
-
-
 def _try_pieces(frames: Iterable[pd.DataFrame], options: ReadOptions) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for piece in frame[frame["leaves"].isna()].itertuples():

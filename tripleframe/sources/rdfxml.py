@@ -45,7 +45,8 @@ def parse_rdfxml(content: str | bytes, context: Context = DOCUMENT_START) -> lis
 def try_rdfxml(content: bytes, closing: bytes) -> Trial:
     """Read a piece of a document, which is cut short if ``closing`` does not complete it."""
     reader = _Reader(anonymous=0)
-    cut_short = reader.accepts(content, is_final=False) and not reader.accepts(closing, is_final=True)
+    starts_well = reader.accepts(content, is_final=False)
+    cut_short = starts_well and not reader.accepts(closing, is_final=True)
     return Trial(Context(anonymous=reader.anonymous), cut_short)
 
 

@@ -130,7 +130,7 @@ class _Reader:
         self.failed_on_new_line = False
 
     def read(self, text: str, recover: bool) -> list[int]:
-        """Consume ``text`` and return the offsets of its errors: the first, or all if recovering."""
+        """Consume ``text``; return the offset of its first error, or of all if recovering."""
         failures, start = [], 0
         while (failure := self._read_from(text, start)) is not None:
             failures.append(failure)
@@ -158,7 +158,13 @@ class _Reader:
         return None
 
     def _skip_damage(self, text: str, failure: int) -> int:
-        """Get ready to read on after an error, and return the offset to read from."""
+        """Get ready to read on after an error, and return the offset to read from.
+
+        A new line after a complete statement only lacks the dot. Otherwise an object that the
+        damage may belong to is dropped, and reading goes on after the next line that ends a
+        statement, or after this line if it ends in a semicolon. A block whose label was damaged is
+        skipped whole, so that its statements do not land in the wrong graph.
+        """
         on_new_line, self.failed_on_new_line = self.failed_on_new_line, False
         after_object = self.state in (self._after_object, self._after_string)
         if on_new_line and not self.outer and (after_object or self.state == self._directive_end):

@@ -69,7 +69,7 @@ class FirstSightings(StreamJob):
 
 
 def _without_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's ``dropDuplicates`` combines nothing before its shuffle, so copies are thinned here."""
+    """Thin out copies, as a stream's ``dropDuplicates`` combines nothing before its shuffle."""
     for batch in batches:
         yield batch.take(pc.index_in(pc.unique(batch["identity"]), batch["identity"]))
 
