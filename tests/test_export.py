@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import MAPPING_PREFIXES, E, bag, run_sql, write_files
-from tripleframe import export_rdf, parse_mapping, read_rdf
+from tripleframe import export_triples, parse_mapping, read_triples
 from tripleframe.errors import ExportError
 from tripleframe.mapping.changes import export_changeset
 from tripleframe.mapping.export import MappingFile, preflight, run_requests
@@ -41,8 +41,8 @@ def test_the_mapping_decides_whose_rows_are_exported(spark, tmp_path, rdf_format
     target = f"{folder}/out.ttl"
     for name, row in (("free", ("x:1", "Tern")), ("full", ("x:2", "Skua"))):
         mapping = f"{folder}/{name}.ttl"
-        export = export_rdf(spark, QUERY, target, mapping, rdf_format, mode="overwrite")
-        written = read_rdf(spark, target, file_type=rdf_format or "nt")
+        export = export_triples(spark, QUERY, target, mapping, rdf_format, mode="overwrite")
+        written = read_triples(spark, target, file_type=rdf_format or "nt")
         assert bag(written.select("graph", "subject", "object")) == bag([(graph, *row)])
         assert (export.mapping.mode == "full") == (name == "full")
 
@@ -51,17 +51,17 @@ def test_the_mapping_decides_whose_rows_are_exported(spark, tmp_path, rdf_format
 def test_a_refused_export_reads_and_writes_nothing(
     spark, tmp_path, path, text, rdf_format, ignoring, outcome, phrase
 ):
-    target = tmp_path / "out"
+    target, mapping = tmp_path / "out", MappingFile(path, text)
     with pytest.raises(ExportError, match=phrase) as refusal:
-        export_rdf(spark, "no query", str(target), MappingFile(path, text), rdf_format, ignoring)
+        export_triples(spark, "no query", str(target), mapping, rdf_format, ignoring)
     assert refusal.value.outcome == outcome and not target.exists()
 
 
 def test_a_mapping_path_must_be_given_and_exist(spark, tmp_path):
     with pytest.raises(ExportError, match="requires a 'mapping' option"):
-        export_rdf(spark, QUERY, f"{tmp_path}/out")
+        export_triples(spark, QUERY, f"{tmp_path}/out")
     with pytest.raises(ExportError, match="mapping file not found"):
-        export_rdf(spark, QUERY, f"{tmp_path}/out", f"{tmp_path}/absent.ttl")
+        export_triples(spark, QUERY, f"{tmp_path}/out", f"{tmp_path}/absent.ttl")
 
 
 def test_preflight_gives_the_entry_points_verdicts(spark):
@@ -82,7 +82,7 @@ def test_failing_requests_do_not_stop_the_others(spark, tmp_path):
     results = run_requests(spark.createDataFrame(rows, REQUEST_SCHEMA), str(tmp_path))
     outcomes = [result.outcome for result in results]
     assert outcomes == ["not_valid", "query_error", "query_error", "inside_out"]
-    assert read_rdf(spark, results[-1].folder, file_type="ttl").count() == 1
+    assert read_triples(spark, results[-1].folder, file_type="ttl").count() == 1
 
 
 def test_the_stored_requests(spark, data_dir):
@@ -110,5 +110,5 @@ def test_a_changeset_keeps_a_statement_that_an_unchanged_row_still_gives(spark,
     by_name = parse_mapping(TABLE_FREE.replace("{ID}", "{NAME}"))
     changeset = export_changeset(table, changes, "id", by_name, str(tmp_path))
     assert bag(changeset.table) == bag([(2, "a", "kept"), (3, "c", "kept"), (4, None, None)])
-    assert bag(read_rdf(spark, changeset.added, columns=["object"])) == bag([("c",)])
-    assert bag(read_rdf(spark, changeset.removed, columns=["object"])) == bag([("b",)])
+    assert bag(read_triples(spark, changeset.added, columns=["object"])) == bag([("c",)])
+    assert bag(read_triples(spark, changeset.removed, columns=["object"])) == bag([("b",)])

@@ -6,7 +6,7 @@ import gzip
 import pytest
 
 from tests.support import E, bag, physical_plan, settings, write_files
-from tripleframe import rdf_sql, read_rdf
+from tripleframe import rdf_sql, read_triples
 from tripleframe.errors import FileTypeError, NoFilesError
 from tripleframe.model import EXTENDED_COLUMNS, STATEMENT_COLUMNS
 from tripleframe.vocabulary import RDF, RDF_TYPE, XSD
@@ -42,21 +42,21 @@ def harbour(tmp_path):
 
 @pytest.mark.parametrize("name", HARBOUR)
 def test_each_syntax_gives_the_same_statements(spark, harbour, name):
-    read = read_rdf(spark, f"{harbour}/{name}", prefix_expansion=True)
+    read = read_triples(spark, f"{harbour}/{name}", prefix_expansion=True)
     assert read.columns == list(STATEMENT_COLUMNS)
     assert bag(read) == bag(STATEMENTS)
 
 
 def test_a_pattern_mixes_syntaxes_and_keeps_repeats(spark, harbour):
-    assert bag(read_rdf(spark, f"{harbour}/a.*", prefix_expansion=True)) == bag(STATEMENTS * 5)
+    assert bag(read_triples(spark, f"{harbour}/a.*", prefix_expansion=True)) == bag(STATEMENTS * 5)
 
 
 def test_prefixed_names_stay_by_default(spark, harbour):
-    assert read_rdf(spark, f"{harbour}/a.ttl").where("predicate = 'e:name'").count() == 1
+    assert read_triples(spark, f"{harbour}/a.ttl").where("predicate = 'e:name'").count() == 1
 
 
 def test_columns_come_in_the_callers_order(spark, harbour):
-    read = read_rdf(spark, harbour, columns=["object_lang", "object_kind"])
+    read = read_triples(spark, harbour, columns=["object_lang", "object_kind"])
     expected = [("nl", "literal"), (None, "literal"), (None, "iri"), (None, "bnode")]
     assert bag(read) == bag(expected * 5)
 
@@ -70,7 +70,7 @@ def test_awkward_and_compressed_files_are_read_and_named(spark, tmp_path):
         "d.nt": "\ufeff" + NTRIPLES.replace("\n", "\r\n"),
         "e.rdf": ('<?xml version="1.0" encoding="UTF-16"?>' + RDFXML).encode("utf-16"),
     }
-    read = read_rdf(spark, write_files(tmp_path, files), extended=True)
+    read = read_triples(spark, write_files(tmp_path, files), extended=True)
     assert read.columns == list(EXTENDED_COLUMNS)
     assert bag(read.select("source")) == {(f"file:{tmp_path}/{name}",): 4 for name in files}
 
@@ -78,18 +78,18 @@ def test_awkward_and_compressed_files_are_read_and_named(spark, tmp_path):
 @pytest.mark.parametrize("file_type", ["ttl", "TURTLE", "trig"])
 def test_file_type_overrides_every_ending(spark, tmp_path, file_type):
     folder = write_files(tmp_path, {"a.foo": TURTLE, "b.rdf": NTRIPLES})
-    assert read_rdf(spark, f"{folder}/*", file_type=file_type).count() == 8
+    assert read_triples(spark, f"{folder}/*", file_type=file_type).count() == 8
 
 
 def test_faults_of_the_request_are_raised_before_any_read(spark, tmp_path):
     folder = write_files(tmp_path, {"a.foo": TURTLE, "bare/_SUCCESS": ""})
     for missing in ("absent.nt", "*.nt", "bare"):
         with pytest.raises(NoFilesError, match="No files found matching"):
-            read_rdf(spark, f"{folder}/{missing}")
+            read_triples(spark, f"{folder}/{missing}")
     with pytest.raises(FileTypeError, match="Cannot determine file type"):
-        read_rdf(spark, f"{folder}/a.foo")
+        read_triples(spark, f"{folder}/a.foo")
     with pytest.raises(FileTypeError, match="Unknown file_type override"):
-        read_rdf(spark, f"{folder}/a.foo", file_type="foo")
+        read_triples(spark, f"{folder}/a.foo", file_type="foo")
 
 
 @pytest.mark.parametrize(
@@ -107,50 +107,50 @@ def test_faults_of_the_request_are_raised_before_any_read(spark, tmp_path):
 )
 def test_a_bare_count_fails_on_a_malformed_file(spark, tmp_path, name, content, file_type, message):
     with pytest.raises(Exception, match=message):
-        read_rdf(spark, write_files(tmp_path, {name: content}), file_type=file_type).count()
+        read_triples(spark, write_files(tmp_path, {name: content}), file_type=file_type).count()
 
 
 def test_a_lenient_read_keeps_spaced_iris_and_skips_other_damage(spark, tmp_path):
     damaged = NTRIPLES.replace("masts>", "two masts>") + "<x:s> <x:open .\n<x:s> <x:p> <x:o> .\n"
     folder = write_files(tmp_path, dict.fromkeys(["a.nt", "a.nq", "a.ttl", "a.trig"], damaged))
-    predicates = bag(read_rdf(spark, folder, strict_parsing=False, columns=["predicate"]))
+    predicates = bag(read_triples(spark, folder, strict_parsing=False, columns=["predicate"]))
     assert predicates.total() == 20 and predicates[(E + "two masts",)] == 4
 
 
 def test_ill_formed_xml_fails_a_lenient_read_too(spark, tmp_path):
     with pytest.raises(Exception, match="XML parsing error"):
-        read_rdf(spark, write_files(tmp_path, {"a.rdf": "<a>"}), strict_parsing=False).count()
+        read_triples(spark, write_files(tmp_path, {"a.rdf": "<a>"}), strict_parsing=False).count()
 
 
 def test_one_dump_is_split_over_tasks_and_stays_in_the_jvm(spark, tmp_path):
     folder = write_files(tmp_path, {"a.nt": NTRIPLES * 500})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        read = read_rdf(spark, folder)
+        read = read_triples(spark, folder)
         assert read.rdd.getNumPartitions() > 10
         assert bag(read) == bag(STATEMENTS * 500)
-    plan = physical_plan(read_rdf(spark, folder).where("object_lang = 'nl'"))
+    plan = physical_plan(read_triples(spark, folder).where("object_lang = 'nl'"))
     assert plan.count("regexp_replace") == 1
     assert "Exchange" not in plan and "Arrow" not in plan and "Python" not in plan
 
 
 def test_sql_calls_take_the_readers_options(spark, harbour):
     query = f"""
-        -- read_rdf('in a comment') and {{braces}} are left alone
-        SELECT a.object, 'read_rdf(''in a string'') {{}}' AS note
-        FROM read_rdf('{harbour}/a.nt') a
-        JOIN READ_RDF('{harbour}/a.trig', prefix_expansion => TRUE, file_type = 'ttl') b
+        -- read_triples('in a comment') and {{braces}} are left alone
+        SELECT a.object, 'read_triples(''in a string'') {{}}' AS note
+        FROM read_triples('{harbour}/a.nt') a
+        JOIN READ_TRIPLES('{harbour}/a.trig', prefix_expansion => TRUE, file_type = 'ttl') b
             USING (subject, predicate)
         WHERE a.object_lang = 'nl'"""
-    assert bag(rdf_sql(spark, query)) == bag([("Ide ⛵", "read_rdf('in a string') {}")])
-    assert rdf_sql(spark, f"FROM read_rdf('{harbour}/*.nq')").columns == list(STATEMENT_COLUMNS)
+    assert bag(rdf_sql(spark, query)) == bag([("Ide ⛵", "read_triples('in a string') {}")])
+    assert rdf_sql(spark, f"FROM read_triples('{harbour}/*.nq')").columns == list(STATEMENT_COLUMNS)
 
 
 def test_sql_calls_are_checked_and_strict_by_default(spark, tmp_path):
     folder = write_files(tmp_path, {"a.nt": "<x:a b> <x:p> <x:o> ."})
-    assert rdf_sql(spark, f"FROM read_rdf('{folder}', strict_parsing = false)").count() == 1
+    assert rdf_sql(spark, f"FROM read_triples('{folder}', strict_parsing = false)").count() == 1
     with pytest.raises(Exception, match="Invalid syntax"):
-        rdf_sql(spark, f"SELECT count(*) FROM read_rdf('{folder}')").collect()
+        rdf_sql(spark, f"SELECT count(*) FROM read_triples('{folder}')").collect()
     with pytest.raises(NoFilesError, match="No files found matching"):
-        rdf_sql(spark, f"FROM read_rdf('{folder}/*.nq')")
+        rdf_sql(spark, f"FROM read_triples('{folder}/*.nq')")
     with pytest.raises(ValueError, match="no option strict"):
-        rdf_sql(spark, f"FROM read_rdf('{folder}', strict = false)")
+        rdf_sql(spark, f"FROM read_triples('{folder}', strict = false)")

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tests.support import E, bag, quad, store, write_files
-from tripleframe import read_rdf
+from tripleframe import read_triples
 from tripleframe.errors import NoFilesError
 from tripleframe.loading.convert import convert_to_nquads
 from tripleframe.loading.folders import load_crawl, load_dumps
@@ -165,7 +165,7 @@ def test_a_conversion_keeps_blank_nodes_apart_and_sets_relative_iris_aside(spark
     text = f"_:n <{E}p> [], <relative>, undeclared:name, 'v'^^<type> ."
     documents = fetches(spark, (1, "", 1, text), (2, "", 1, text), (3, "", 1, "junk"))
     conversion = convert_to_nquads(documents, str(tmp_path))
-    assert bag(read_rdf(spark, conversion.dump, columns=["subject", "object"])) == bag(
+    assert bag(read_triples(spark, conversion.dump, columns=["subject", "object"])) == bag(
         [("f1_n", "f1_b1"), ("f2_n", "f2_b1")]
     )
     assert conversion.set_aside.count() == 6

@@ -8,7 +8,7 @@ import gzip
 import pytest
 
 from tests.support import bag, settings, write_files
-from tripleframe import read_rdf
+from tripleframe import read_triples
 from tripleframe.loading.folders import load_crawl
 from tripleframe.sources.documents import EXPANDED
 from tripleframe.sources.files import RdfFiles
@@ -56,24 +56,24 @@ def test_pieces_give_the_rows_of_a_whole_read(spark, tmp_path):
     pieces = RdfFiles(spark, folder).pieces(EXPANDED, PIECE_BYTES)
     assert min(bag(pieces.select("path")).values()) > 5
     options = {"prefix_expansion": True, "extended": True}
-    whole = bag(read_rdf(spark, folder, **options))
-    assert bag(read_rdf(spark, folder, piece_bytes=PIECE_BYTES, **options)) == whole
+    whole = bag(read_triples(spark, folder, **options))
+    assert bag(read_triples(spark, folder, piece_bytes=PIECE_BYTES, **options)) == whole
 
 
 def test_an_error_in_a_piece_is_reported_at_its_line_in_the_file(spark, tmp_path):
     sound = "<s> <p> 1 .\n"
     folder = write_files(tmp_path, {"a.ttl": sound * 400 + "?? .\n" + sound * 99})
     with pytest.raises(Exception, match="Invalid syntax in .* at line 401"):
-        read_rdf(spark, folder, piece_bytes=PIECE_BYTES).count()
-    assert read_rdf(spark, folder, piece_bytes=PIECE_BYTES, strict_parsing=False).count() == 499
+        read_triples(spark, folder, piece_bytes=PIECE_BYTES).count()
+    assert read_triples(spark, folder, piece_bytes=PIECE_BYTES, strict_parsing=False).count() == 499
 
 
 def test_a_file_with_one_bad_piece_is_quarantined_whole(spark, tmp_path):
-    lines = "<s> <p> 1 .\n" * 200
+    lines = "<s> <p> 1 .\n" * 400
     files = {"good.ttl": lines, "open.trig": "<g> {\n" + lines, "cut.rdf": FILES["a.rdf"][:-12]}
     root = write_files(tmp_path / "in", files)
     loaded = load_crawl(spark, root, "*", f"{tmp_path}/table", piece_bytes=PIECE_BYTES)
-    assert bag(loaded.statements.select("source")) == {("good.ttl",): 200}
+    assert bag(loaded.statements.select("source")) == {("good.ttl",): 400}
     assert bag(loaded.quarantine) == bag(
-        [("open.trig", "Invalid syntax", 202), ("cut.rdf", "XML parsing error", None)]
+        [("open.trig", "Invalid syntax", 402), ("cut.rdf", "XML parsing error", None)]
     )

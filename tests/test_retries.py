@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 
 from tests.support import bag, quad, store
-from tripleframe import read_rdf, write_rdf
+from tripleframe import read_triples, write_triples
 from tripleframe.operators.dictionary import encode_graph, statement_terms
 from tripleframe.operators.ordering import number_within
 from tripleframe.storage import materialize_counted
@@ -31,8 +31,8 @@ def test_a_stored_step_is_counted_once(flaky):
 
 
 def test_each_statement_is_written_once(spark, flaky, tmp_path):
-    write_rdf(flaky, f"{tmp_path}/out.ttl", "turtle")
-    assert bag(read_rdf(spark, f"{tmp_path}/out.ttl")) == bag(row[:6] for row in ROWS)
+    write_triples(flaky, f"{tmp_path}/out.ttl", "turtle")
+    assert bag(read_triples(spark, f"{tmp_path}/out.ttl")) == bag(row[:6] for row in ROWS)
 
 
 def test_ids_and_places_stay_consistent(spark, flaky, tmp_path):

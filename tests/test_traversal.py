@@ -13,6 +13,7 @@ from tripleframe.operators.ranking import page_rank
 from tripleframe.operators.traversal import (
     connected_components,
     distances_from_hub,
+    reachable,
     transitive_closure,
 )
 
@@ -52,6 +53,14 @@ def test_connected_components(spark, edges_per_batch):
         assert bag(connected_components(edges(spark, GRAPH))) == bag(expected)
 
 
+@pytest.mark.parametrize("graph", [GRAPH, [pair for pair in BOTH_WAYS if "hub" not in pair]])
+def test_reachable_nodes(spark, graph):
+    starts = [("one", "c0"), ("one", "o0"), ("two", "c35"), ("three", "leaf1"), ("four", "unknown")]
+    seeds = spark.createDataFrame(starts, "origin string, node string")
+    expected = {(origin, node) for origin, start in starts for node in hops_from(start, graph)}
+    assert bag(reachable(seeds, edges(spark, graph))) == bag(expected)
+
+
 def test_distances_from_the_hub(spark):
     hops = hops_from("hub", BOTH_WAYS)
 

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import E, bag, physical_plan, quad, store
-from tripleframe import read_rdf, write_rdf
+from tripleframe import read_triples, write_triples
 from tripleframe.errors import OutputFormatError
 from tripleframe.model import TERM_COLUMNS
 from tripleframe.sinks.files import rdf_text
@@ -38,14 +38,14 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path_factory, ending,
         for text in texts + AWKWARD
     ]
     target = str(tmp_path_factory.mktemp("written") / f"out.{ending}")
-    write_rdf(store(spark, rows), target, ending)
-    assert bag(read_rdf(spark, target, columns=TERM_COLUMNS)) == bag(row[:9] for row in rows)
+    write_triples(store(spark, rows), target, ending)
+    assert bag(read_triples(spark, target, columns=TERM_COLUMNS)) == bag(row[:9] for row in rows)
 
 
 def test_a_hub_subject_gets_several_blocks_and_every_turtle_file_stands_alone(spark, tmp_path):
     rows = [quad("hub", "p", f'"{n % 9}') for n in range(25_000)]
     rows += [quad(f"s{n % 50}", "p", f"o{n}") for n in range(500)]
-    write_rdf(store(spark, rows).coalesce(2), str(tmp_path / "out"), "turtle")
+    write_triples(store(spark, rows).coalesce(2), str(tmp_path / "out"), "turtle")
     texts = [path.read_text() for path in Path(tmp_path / "out").glob("part-*")]
     assert bag(row for text in texts for row in parse_turtle(text).rows) == bag(r[:9] for r in rows)
     assert 2 < sum(text.count(f"<{E}hub>") for text in texts) < 10
@@ -66,12 +66,12 @@ def test_no_writer_shuffles(spark, rdf_format):
 
 def test_an_existing_target_is_replaced_only_on_request(spark, tmp_path):
     target = str(tmp_path / "out.nt")
-    write_rdf(store(spark, [quad("old", "p", "o")]), target, compression="gzip")
+    write_triples(store(spark, [quad("old", "p", "o")]), target, compression="gzip")
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        write_rdf(store(spark, []), target)
-    assert read_rdf(spark, target).count() == 1
-    write_rdf(store(spark, []), target, mode="overwrite")
-    assert read_rdf(spark, target).count() == 0
+        write_triples(store(spark, []), target)
+    assert read_triples(spark, target).count() == 1
+    write_triples(store(spark, []), target, mode="overwrite")
+    assert read_triples(spark, target).count() == 0
 
 
 @pytest.mark.parametrize("rdf_format", ["trig", "xml", "jsonld", " nt", ""])

@@ -6,12 +6,12 @@ from pyspark import cloudpickle
 
 from tripleframe.mapping.apply import map_rows, map_tables
 from tripleframe.mapping.audit import audit_mappings
-from tripleframe.mapping.export import export_rdf, load_mapping
+from tripleframe.mapping.export import export_triples, load_mapping
 from tripleframe.mapping.reader import parse_mapping
 from tripleframe.session import build_session
-from tripleframe.sinks.files import write_rdf
+from tripleframe.sinks.files import write_triples
 from tripleframe.sources.documents import ReadOptions, check_documents, document_statements
-from tripleframe.sources.files import read_rdf
+from tripleframe.sources.files import read_triples
 from tripleframe.sources.lines import line_statements
 from tripleframe.sql import rdf_sql, register_functions
 
@@ -24,14 +24,14 @@ __all__ = [
     "build_session",
     "check_documents",
     "document_statements",
-    "export_rdf",
+    "export_triples",
     "line_statements",
     "load_mapping",
     "map_rows",
     "map_tables",
     "parse_mapping",
     "rdf_sql",
-    "read_rdf",
+    "read_triples",
     "register_functions",
-    "write_rdf",
+    "write_triples",
 ]

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from tripleframe.errors import TripleframeError
 from tripleframe.loading.folders import load_crawl, load_dumps
-from tripleframe.mapping.export import export_rdf
+from tripleframe.mapping.export import export_triples
 from tripleframe.plans.catalog import all_jobs
 from tripleframe.session import build_session
 
@@ -62,7 +62,7 @@ def _export(options: Namespace) -> None:
     spark = build_session()
     for name, _, path in (table.partition("=") for table in options.table):
         spark.read.parquet(path).createOrReplaceTempView(name)
-    export_rdf(
+    export_triples(
         spark, options.query, options.target, options.mapping, options.format, mode=options.mode
     )
 

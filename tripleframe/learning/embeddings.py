@@ -33,7 +33,7 @@ _PARTS = (*TRIPLE_COLUMNS, "other")
 _Batches = Iterator[pa.RecordBatch]
 
 
-def embed_graph(statements: DataFrame, dimensions: int = 16, epochs: int = 8) -> Evaluated:
+def embed_graph(statements: DataFrame, dimensions: int = 32, epochs: int = 8) -> Evaluated:
     """The ``vector`` of each ``term`` of the links between IRIs, as a resource or a predicate.
 
     Resource vectors have length 1, so their dot product is their cosine similarity. The score is

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleframe.functions.terms import is_blank, is_iri
-from tripleframe.sinks.files import write_rdf
+from tripleframe.sinks.files import write_triples
 from tripleframe.sources.documents import (
     EXPANDED,
     document_records,
@@ -50,7 +50,7 @@ def convert_to_nquads(
         for position in _POSITIONS
     }
     dump = f"{target}/dump.nq"
-    write_rdf(statements.where("absolute").withColumns(scoped), dump, NQUADS, mode)
+    write_triples(statements.where("absolute").withColumns(scoped), dump, NQUADS, mode)
     unreadable = document_records(records).where("error IS NOT NULL").drop("absolute")
     return Conversion(
         dump,

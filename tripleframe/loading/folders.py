@@ -9,6 +9,7 @@ from tripleframe.errors import INVALID_SYNTAX
 from tripleframe.loading.quarantine import LoadResult, Routing
 from tripleframe.model import TERM_COLUMNS
 from tripleframe.operators.joins import splittable_join
+from tripleframe.session import default_settings, many_files_settings
 from tripleframe.sources import lines
 from tripleframe.sources.documents import EXPANDED, parse_documents
 from tripleframe.sources.files import PIECE_BYTES, RdfFiles
@@ -28,7 +29,8 @@ def load_dumps(
     quarantine. Other files are ignored. One pass, without a shuffle.
     """
     files = RdfFiles(spark, f"{root}/{pattern}", relative_to=root)
-    return _DUMP_ROUTING.write(judged_lines(files.lines()), line_loads(), target, mode)
+    with default_settings(spark, many_files_settings(spark)):
+        return _DUMP_ROUTING.write(judged_lines(files.lines()), line_loads(), target, mode)
 
 
 def load_crawl(
@@ -45,15 +47,9 @@ def load_crawl(
     lists the unreadable ones with their ``error``.
     """
     files = RdfFiles(spark, f"{root}/{pattern}", relative_to=root)
-    whole = parse_documents(files.documents(piece_bytes), EXPANDED)
-    parts = [whole.where("is_statement OR error IS NOT NULL")]
-    if files.holds(*LINE_SYNTAXES):
-        parts += _whole_line_files(files.lines())
-    if (pieces := files.pieces(EXPANDED, piece_bytes)) is not None:
-        parts += _whole_pieced_files(pieces)
-    records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    sourced = records.withColumnRenamed("path", "source")
-    return _CRAWL_ROUTING.write(sourced, F.col("error").isNull(), target, mode)
+    with default_settings(spark, many_files_settings(spark)):
+        records = _crawl_records(files, piece_bytes).withColumnRenamed("path", "source")
+        return _CRAWL_ROUTING.write(records, F.col("error").isNull(), target, mode)
 
 
 def judged_lines(dump_lines: DataFrame) -> DataFrame:
@@ -67,6 +63,17 @@ def line_loads() -> Column:
     return F.col("verdict").isin(*lines.KEPT_WHEN_LENIENT)
 
 
+def _crawl_records(files: RdfFiles, piece_bytes: int) -> DataFrame:
+    """The statements of the readable files, and a record with the ``error`` of each other file."""
+    whole = parse_documents(files.documents(piece_bytes), EXPANDED)
+    parts = [whole.where("is_statement OR error IS NOT NULL")]
+    if files.holds(*LINE_SYNTAXES):
+        parts += _whole_line_files(files.lines())
+    if (pieces := files.pieces(EXPANDED, piece_bytes)) is not None:
+        parts += _whole_pieced_files(pieces)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def _whole_line_files(file_lines: DataFrame) -> list[DataFrame]:
     """The statements of the files without a bad line, and a record of each other file."""
     failing = materialize(lines.check_line_files(file_lines).where("NOT passes"))

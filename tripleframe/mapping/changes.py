@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripleframe.mapping.apply import map_rows
 from tripleframe.mapping.model import Mapping
 from tripleframe.model import TERM_COLUMNS
-from tripleframe.sinks.files import write_rdf
+from tripleframe.sinks.files import write_triples
 from tripleframe.storage import materialize, save_table
 
 
@@ -41,8 +41,8 @@ def export_changeset(
     old, new = (map_rows(state, mapping) for state in states)
     difference = materialize(statement_difference(old, new))
     changeset = Changeset(merged, added=f"{target}/added.nt", removed=f"{target}/removed.nt")
-    write_rdf(difference.where("added"), changeset.added, mode=mode)
-    write_rdf(difference.where("NOT added"), changeset.removed, mode=mode)
+    write_triples(difference.where("added"), changeset.added, mode=mode)
+    write_triples(difference.where("NOT added"), changeset.removed, mode=mode)
     return changeset
 
 

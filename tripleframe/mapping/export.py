@@ -15,7 +15,7 @@ from tripleframe.errors import ExportError, MappingNotFoundError, NoMappingError
 from tripleframe.mapping.apply import map_rows, map_tables, read_logical_table
 from tripleframe.mapping.model import FULL, LogicalTable, Mapping
 from tripleframe.mapping.reader import parse_mapping
-from tripleframe.sinks.files import write_rdf
+from tripleframe.sinks.files import write_triples
 from tripleframe.storage import read_small_file
 from tripleframe.syntaxes import output_syntax
 
@@ -44,7 +44,7 @@ class JobResult(NamedTuple):
     message: str | None = None
 
 
-def export_rdf(
+def export_triples(
     spark: SparkSession,
     query: DataFrame | str | None,
     target: str,
@@ -68,7 +68,7 @@ def export_rdf(
         statements = map_tables(spark, export.mapping, natural_literals)
     else:
         statements = map_rows(_rows(spark, query), export.mapping, natural_literals)
-    write_rdf(statements, target, export.syntax, mode)
+    write_triples(statements, target, export.syntax, mode)
     return export
 
 
@@ -124,7 +124,7 @@ def run_requests(
     def run(request: Row) -> JobResult:
         folder = f"{root}/job-{quote(request.job_name, safe='')}"
         try:
-            export = export_rdf(
+            export = export_triples(
                 spark,
                 request.source_query,
                 folder,

@@ -116,8 +116,8 @@ def unroll_lists(statements: DataFrame) -> Collections:
 def describe(statements: DataFrame) -> DataFrame:
     """Each IRI subject as ``entity``, with its own rows and those of all blank nodes below it.
 
-    Most blank nodes have one parent and belong wherever it does, so those links are followed by
-    doubling, however deep. Only nodes with several parents are searched step by step.
+    Most blank nodes have one parent and belong wherever it does, so those links are simply
+    followed up to their top. Only nodes with several parents need a search.
     """
     edges = materialize(
         statements.where(is_blank("object"))

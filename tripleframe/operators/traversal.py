@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tripleframe.operators.joins import splittable_join
 from tripleframe.storage import materialize, materialize_counted, materialize_measured, release
 
+_DOUBLING_GROWTH = 4
+
 
 def undirected(edges: DataFrame) -> DataFrame:
     """The distinct edges between different nodes, in both directions."""
@@ -45,14 +47,22 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 
 
 def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``origin`` and ``node`` of ``seeds``, plus all nodes that edges lead to from there."""
+    """Each ``origin`` and ``node`` of ``seeds``, plus all nodes that edges lead to from there.
+
+    Once all nodes within one stride of the seeds are known, whole strides reach the rest. So the
+    stride doubles with each pass, unless hubs would make the doubled edges too many.
+    """
     frontier, size = materialize_counted(seeds.select("origin", "node").distinct())
-    seen = frontier
+    seen, total, stride = frontier, size, edges
     while size:
-        step = splittable_join(frontier.toDF("origin", "start"), edges, ["start"])
+        step = splittable_join(frontier.toDF("origin", "start"), stride, ["start"])
         found = step.select("origin", F.col("end").alias("node")).distinct()
         frontier, size = materialize_counted(found.join(seen, ["origin", "node"], "left_anti"))
-        seen = seen.union(frontier)
+        seen, total = seen.union(frontier), total + size
+        if size and _doubles_cheaply(stride, allowance=total):
+            halves = [stride.withColumnRenamed(end, "middle") for end in ("end", "start")]
+            doubled = splittable_join(*halves, ["middle"]).drop("middle").distinct()
+            frontier, stride = seen, materialize(doubled)
     return seen
 
 
@@ -100,6 +110,18 @@ def distances_from_hub(edges: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, numbered).select("node", "hops", "via")
 
 
+def _doubles_cheaply(edges: DataFrame, allowance: int) -> bool:
+    """Whether paths of two edges are at most a few times as many as the edges plus an allowance."""
+    count, paths = (
+        edges.selectExpr("stack(2, start, 1, 0, end, 0, 1) AS (node, outgoing, incoming)")
+        .groupBy("node")
+        .agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming"))
+        .selectExpr("sum(outgoing)", "sum(double(outgoing) * incoming)")
+        .first()
+    )
+    return paths <= _DOUBLING_GROWTH * (count + allowance)
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with the first of itself and its neighbours: by hash if ``seed`` is odd."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripleframe.functions.escapes import matches_whole
 from tripleframe.functions.grammar import LANGUAGE_TAG
 from tripleframe.mapping.changes import export_changeset
-from tripleframe.mapping.export import export_rdf, load_mapping, run_requests
+from tripleframe.mapping.export import export_triples, load_mapping, run_requests
 from tripleframe.model import (
     IRI,
     LITERAL,
@@ -31,8 +31,8 @@ from tripleframe.plans.tables import (
     read_table,
     register_views,
 )
-from tripleframe.sinks.files import write_rdf, written_lines
-from tripleframe.sources.files import read_rdf
+from tripleframe.sinks.files import write_triples, written_lines
+from tripleframe.sources.files import read_triples
 from tripleframe.storage import scratch_folder
 from tripleframe.syntaxes import NQUADS, NTRIPLES, TURTLE
 from tripleframe.vocabulary import RDF
@@ -54,7 +54,7 @@ def write_turtle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the store as Turtle in subject blocks."""
     folder = _dump(read_spread(spark, data_dir, "quads"), TURTLE)
     columns = (*TRIPLE_COLUMNS, *LITERAL_COLUMNS, "subject_kind", "object_kind")
-    return read_rdf(spark, folder, columns=columns)
+    return read_triples(spark, folder, columns=columns)
 
 
 def roundtrip_long_literals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def roundtrip_long_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     kinds = {"graph_kind": F.lit(IRI), "subject_kind": F.lit(IRI), "object_kind": F.lit(LITERAL)}
     statements = texts.unionByName(pages, allowMissingColumns=True).withColumns(kinds)
-    return read_rdf(spark, _dump(statements.where("object IS NOT NULL"), NQUADS))
+    return read_triples(spark, _dump(statements.where("object IS NOT NULL"), NQUADS))
 
 
 def export_inside_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +87,13 @@ def export_query_turtle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the active employees, with their biographies and department names, as Turtle."""
     active = read_table(spark, data_dir, "employees").where("active")
     query = active.join(read_table(spark, data_dir, "departments"), "deptno", "left")
-    return read_rdf(spark, _export(spark, query, "staff_profiles", TURTLE))
+    return read_triples(spark, _export(spark, query, "staff_profiles", TURTLE))
 
 
 def export_full_nquads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export departments, employees and projects, linked to each other, into named graphs."""
     register_views(spark, data_dir, "employees", "departments", "projects")
-    return read_rdf(spark, _export(spark, None, "organization", NQUADS))
+    return read_triples(spark, _export(spark, None, "organization", NQUADS))
 
 
 def export_order_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def export_order_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ("customer", "orders", "lineitem"):
         read_spread(spark, data_dir, name).createOrReplaceTempView(name)
     folder = _export(spark, None, "orders")
-    return read_rdf(spark, folder, columns=(*TRIPLE_COLUMNS, "object_datatype"))
+    return read_triples(spark, folder, columns=(*TRIPLE_COLUMNS, "object_datatype"))
 
 
 def export_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def export_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
         if job.folder is None:
             logger.warning("Export %s: %s: %s", job.job_name, job.outcome, job.message)
         else:
-            statements = read_rdf(spark, job.folder, file_type=job.syntax)
+            statements = read_triples(spark, job.folder, file_type=job.syntax)
             outputs.append(statements.select(F.lit(job.job_name), "*"))
     return reduce(DataFrame.union, outputs)
 
@@ -127,8 +127,9 @@ def export_changesets(spark: SparkSession, data_dir: str) -> DataFrame:
         load_mapping(spark, bundled_mapping(__file__, "staff_records")),
         scratch_folder(spark, "changeset"),
     )
-    added = read_rdf(spark, changeset.added).selectExpr("'added' AS change", *TRIPLE_COLUMNS)
-    return added.union(read_rdf(spark, changeset.removed).selectExpr("'removed'", *TRIPLE_COLUMNS))
+    added = read_triples(spark, changeset.added).selectExpr("'added' AS change", *TRIPLE_COLUMNS)
+    removed = read_triples(spark, changeset.removed).selectExpr("'removed'", *TRIPLE_COLUMNS)
+    return added.union(removed)
 
 
 def export_reporting_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,18 +138,18 @@ def export_reporting_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = employees.selectExpr("empno AS start", "mgr AS end")
     known = splittable_join(steps, employees.selectExpr("empno AS end"), ["end"], "left_semi")
     chain = transitive_closure(known).selectExpr("start AS empno", "end AS superior")
-    return read_rdf(spark, _export(spark, chain, "reporting_chain"), columns=TRIPLE_COLUMNS)
+    return read_triples(spark, _export(spark, chain, "reporting_chain"), columns=TRIPLE_COLUMNS)
 
 
 def reshape_coauthors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive from the dumps who has created a work with whom, and publish that as a new graph."""
     pairs = co_occurrences(links(dump_statements(spark, data_dir), EX + "creator"))
-    return read_rdf(spark, _export(spark, pairs, "coauthors"), columns=TRIPLE_COLUMNS)
+    return read_triples(spark, _export(spark, pairs, "coauthors"), columns=TRIPLE_COLUMNS)
 
 
 def _dump(statements: DataFrame, syntax: str) -> str:
     folder = f"{scratch_folder(statements.sparkSession, 'dump')}.{syntax}"
-    write_rdf(statements, folder, syntax)
+    write_triples(statements, folder, syntax)
     return folder
 
 
@@ -156,5 +157,6 @@ def _export(
     spark: SparkSession, query: DataFrame | None, name: str, rdf_format: str | None = None
 ) -> str:
     folder = f"{scratch_folder(spark, name)}.{rdf_format or NTRIPLES}"
-    export_rdf(spark, query, folder, bundled_mapping(__file__, name), rdf_format, mode="overwrite")
+    mapping = bundled_mapping(__file__, name)
+    export_triples(spark, query, folder, mapping, rdf_format, mode="overwrite")
     return folder

@@ -40,7 +40,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List files with one task per core, where Spark would start one task per file."""
+def many_files_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for folders of very many small files.
+
+    By default Spark starts one task to list each file, and packs only 32 of them into a task that
+    reads, which would also leave a tiny output file for every 32.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": "128k",
+    }

@@ -1,4 +1,4 @@
-"""Write statements as N-Triples, N-Quads or Turtle: one part file per task, and no shuffle."""
+"""Write statements as N-Triples, N-Quads or Turtle, in parallel and without a shuffle."""
 
 from collections.abc import Iterable, Iterator
 
@@ -14,8 +14,12 @@ from tripleframe.functions.serialize import iri_text, node_text, object_text, st
 from tripleframe.functions.terms import is_blank, is_literal
 from tripleframe.syntaxes import NQUADS, TURTLE, output_syntax
 
+# Most readers cannot split Turtle, so its part files are kept to about 56 MB.
+_PASSAGE_BYTES = 256 * 2**10
+_PASSAGES_PER_FILE = 224
 
-def write_rdf(
+
+def write_triples(
     statements: DataFrame,
     path: str,
     rdf_format: str | None = None,
@@ -27,7 +31,10 @@ def write_rdf(
     The format is N-Triples unless ``rdf_format`` says ``nquads`` or ``turtle``, whatever the path's
     ending. Only N-Quads keeps graphs. ``mode`` and ``compression`` are those of Spark's writer.
     """
-    rdf_text(statements, rdf_format).write.mode(mode).text(path, compression, lineSep="\n")
+    writer = rdf_text(statements, rdf_format).write.mode(mode)
+    if output_syntax(rdf_format) == TURTLE:
+        writer = writer.option("maxRecordsPerFile", _PASSAGES_PER_FILE)
+    writer.text(path, compression, lineSep="\n")
 
 
 def rdf_text(statements: DataFrame, rdf_format: str | None = None) -> DataFrame:
@@ -64,10 +71,19 @@ def _subject_blocks(statements: DataFrame) -> DataFrame:
 
 
 def _group_by_subject(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn statements into passages of whole blocks, each of about ``_PASSAGE_BYTES``."""
     for batch in batches:
-        ordered = batch.sort_by("subject")
-        runs = pc.run_end_encode(ordered["subject"].cast(pa.string()))
-        offsets = np.insert(runs.run_ends.to_numpy(), 0, 0)
-        properties = pa.ListArray.from_arrays(offsets, ordered["property"].cast(pa.string()))
-        bodies = pc.binary_join(properties, " ;\n    ")
-        yield pa.record_batch({"text": pc.binary_join_element_wise(runs.values, bodies, ".", " ")})
+        subjects, properties = (column.cast(pa.string()) for column in batch.sort_by("subject"))
+        sizes = pc.add(pc.binary_length(subjects), pc.binary_length(properties)).to_numpy()
+        opens_passage = np.diff(np.cumsum(sizes) // _PASSAGE_BYTES, prepend=-1) > 0
+        new_subject = np.diff(subjects.dictionary_encode().indices.to_numpy(), prepend=-1) > 0
+        opens_block = opens_passage | new_subject
+        lines = pc.binary_join_element_wise(
+            pc.if_else(opens_block, subjects, "   "),
+            properties,
+            pc.if_else(np.roll(opens_block, -1), ".", ";"),
+            " ",
+        )
+        offsets = np.append(np.flatnonzero(opens_passage), len(lines))
+        passages = pc.binary_join(pa.ListArray.from_arrays(offsets, lines), "\n")
+        yield pa.record_batch({"text": passages})

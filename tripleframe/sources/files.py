@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripleframe.errors import UNKNOWN_FILE_TYPE, FileTypeError, NoFilesError
 from tripleframe.model import EXTENDED_COLUMNS, STATEMENT_COLUMNS, TERM_COLUMNS
-from tripleframe.session import default_settings, listing_settings
+from tripleframe.session import default_settings, many_files_settings
 from tripleframe.sources.documents import ReadOptions, parse_documents, statements_or_fail
 from tripleframe.sources.lines import line_statements
 from tripleframe.sources.pieces import cut_documents
@@ -27,13 +27,13 @@ from tripleframe.syntaxes import (
 
 PIECE_BYTES = 8 * 2**20
 # Cutting parses a file twice, so it pays only from several pieces on.
-_FEWEST_PIECES = 4
+_FEWEST_PIECES = 8
 _COMPRESSION_RATIO = 16
 
 _LINE_IN_FIRST_SPLIT = "if(_metadata.file_block_start = 0, monotonically_increasing_id() + 1, NULL)"
 
 
-def read_rdf(
+def read_triples(
     spark: SparkSession,
     path: str,
     *,
@@ -155,12 +155,12 @@ class RdfFiles:
     def _syntax(self, uri: Column) -> Column:
         if len(self._syntaxes) == 1:
             return F.lit(next(iter(self._syntaxes))).cast("string")
-        return stored_syntax_of(uri)
+        return stored_syntax_of(uri, expected=self._syntax_by_uri)
 
     def _scan(self, source: str, **options) -> DataFrame:
         reader = self._spark.read.format(source).options(recursiveFileLookup=True, **options)
         try:
-            with default_settings(self._spark, listing_settings(self._spark)):
+            with default_settings(self._spark, many_files_settings(self._spark)):
                 return reader.load(self._pattern)
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":

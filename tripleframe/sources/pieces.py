@@ -23,16 +23,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleframe.operators.joins import splittable_join, spread
+from tripleframe.operators.joins import splittable_join
 from tripleframe.sources.documents import ReadOptions, turtle_settings
 from tripleframe.sources.parsed import DOCUMENT_START, Context
 from tripleframe.sources.rdfxml import envelope, try_rdfxml
 from tripleframe.sources.turtle import try_turtle
-from tripleframe.storage import materialize, materialize_measured, release
+from tripleframe.storage import materialize, materialize_counted, materialize_measured, release
 from tripleframe.syntaxes import RDFXML
 
 # A piece that is still unfinished at this size is taken to be malformed.
 _LARGEST_PIECE_BYTES = 512 * 2**20
+_PIECES_PER_TASK = 4
 
 # A line without a comment that ends a statement or a block.
 _STATEMENT_END = re.compile(rb"^(?!.*# ).*[.}][ \t\r]*\n", re.MULTILINE)
@@ -56,11 +57,13 @@ def cut_documents(lines: DataFrame, options: ReadOptions, piece_bytes: int) -> D
     """
     encoded = lines.selectExpr("path", "syntax", "offset", "binary(line) AS line")
     guess = partial(_guess_cuts, size=piece_bytes)
-    pieces = materialize(encoded.mapInArrow(guess, _FRAGMENT_SCHEMA))
+    pieces, count = materialize_counted(encoded.mapInArrow(guess, _FRAGMENT_SCHEMA))
+    # Parsing costs far more than compressed text suggests, so the number of tasks is not left open.
+    tasks = max(count // _PIECES_PER_TASK, lines.sparkSession.sparkContext.defaultParallelism)
     envelopes = materialize(_envelopes(pieces))
     wrong_cuts = True
     while wrong_cuts:
-        joined = splittable_join(_join_unclosed(pieces), envelopes, ["path"], "left")
+        joined = splittable_join(_join_unclosed(pieces, tasks), envelopes, ["path"], "left")
         tried, (wrong_cuts,) = materialize_measured(
             joined.mapInPandas(partial(_try_pieces, options=options), joined.schema),
             F.count_if(~F.col("closed")),
@@ -76,7 +79,7 @@ def cut_documents(lines: DataFrame, options: ReadOptions, piece_bytes: int) -> D
     opening = F.coalesce(F.when(~F.col("is_first"), F.col("opening")), nothing)
     closing = F.coalesce(F.when(~F.col("is_last"), F.col("closing")), nothing)
     content = F.concat(opening, "content", closing).alias("content")
-    placed = spread(pieces, "path", "place").join(contexts, ["path", "place"])
+    placed = pieces.repartition(tasks, "path", "place").join(contexts, ["path", "place"])
     return placed.select("path", "syntax", content, "context", "is_last")
 
 
@@ -131,7 +134,7 @@ def _envelopes(fragments: DataFrame) -> DataFrame:
     return firsts.withColumn("envelope", envelopes("content")).select("path", "envelope.*")
 
 
-def _join_unclosed(fragments: DataFrame) -> DataFrame:
+def _join_unclosed(fragments: DataFrame, tasks: int) -> DataFrame:
     """Join each fragment that is not closed to the next. Only their places pass the window."""
     along_file = Window.partitionBy("path").orderBy("place")
     before = along_file.rowsBetween(Window.unboundedPreceding, -1)
@@ -143,7 +146,8 @@ def _join_unclosed(fragments: DataFrame) -> DataFrame:
     )
     texts = F.sort_array(F.collect_list(F.struct("place", "content")))["content"]
     return (
-        spread(fragments.join(numbered, ["path", "place"]), "path", "piece")
+        fragments.join(materialize(numbered), ["path", "place"])
+        .repartition(tasks, "path", "piece")
         .groupBy("path", "syntax", "piece")
         .agg(
             F.min("place").alias("place"),

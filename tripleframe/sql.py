@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tripleframe.mapping.model import FULL, INSIDE_OUT
 from tripleframe.mapping.reader import mode_of
-from tripleframe.sources.files import read_rdf
+from tripleframe.sources.files import read_triples
 from tripleframe.storage import task_file_system
 
 _STRING = r"'(?:[^'\\]|\\.|'')*'"
 _VALUE = rf"{_STRING}|true|false"
 _OPTION = rf",\s*(\w+)\s*=>?\s*({_VALUE})\s*"
 _NOT_CODE = rf"""{_STRING}|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
-_CALL = rf"\bread_rdf\s*\(\s*(?P<path>{_STRING})\s*(?P<options>(?:{_OPTION})*)\)"
+_CALL = rf"\bread_triples\s*\(\s*(?P<path>{_STRING})\s*(?P<options>(?:{_OPTION})*)\)"
 _FLAGS = re.IGNORECASE | re.DOTALL
 
 _OPTION_TYPES = {
@@ -27,9 +27,9 @@ _OPTION_TYPES = {
 
 
 def rdf_sql(spark: SparkSession, query: str) -> DataFrame:
-    """Run Spark SQL in which ``read_rdf('pattern', option = value, ...)`` may stand for a table.
+    """Run Spark SQL in which ``read_triples('pattern', option = value, ...)`` is a table.
 
-    Each call is bound to the frame that :func:`read_rdf` returns for its literal arguments. The
+    Each call is bound to the frame that :func:`read_triples` returns for its literal arguments. The
     query thus gets the same splittable JVM scan, where a Python table function gets one task.
     """
     tables: dict[str, DataFrame] = {}
@@ -37,7 +37,7 @@ def rdf_sql(spark: SparkSession, query: str) -> DataFrame:
     for match in re.finditer(f"{_NOT_CODE}|{_CALL}", query, _FLAGS):
         if match["path"] is not None:
             name = f"files_{len(tables)}"
-            tables[name] = read_rdf(spark, _value(match["path"]), **_options(match["options"]))
+            tables[name] = read_triples(spark, _value(match["path"]), **_options(match["options"]))
             template += _verbatim(query[position : match.start()]) + f"{{{name}}}"
             position = match.end()
     if not tables:
@@ -76,7 +76,7 @@ def _options(text: str) -> dict[str, str | bool]:
     options = {name.lower(): _value(value) for name, value in re.findall(_OPTION, text, _FLAGS)}
     for name, value in options.items():
         if _OPTION_TYPES.get(name) is not type(value):
-            raise ValueError(f"read_rdf has no option {name} that takes {value!r}")
+            raise ValueError(f"read_triples has no option {name} that takes {value!r}")
     return options
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tripleframe.mapping.apply import map_rows
 from tripleframe.mapping.export import check_export, read_mapping_file
 from tripleframe.sinks.files import rdf_text
-from tripleframe.sources.files import read_rdf
+from tripleframe.sources.files import read_triples
 from tripleframe.streaming.job import StreamJob
 
 
@@ -23,7 +23,7 @@ class StreamExport(StreamJob):
 
     def statements(self) -> DataFrame:
         """The statements of the batches committed so far."""
-        return read_rdf(self.spark, self.folder)
+        return read_triples(self.spark, self.folder)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         text = rdf_text(map_rows(stream, self._export.mapping), self._export.syntax)

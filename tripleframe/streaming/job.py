@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripleframe.loading.batches import Batch, BatchLog
-from tripleframe.session import default_settings, listing_settings
+from tripleframe.session import default_settings, many_files_settings
 
 
 class StreamJob(ABC):
@@ -20,12 +20,13 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed on, as in ``availableNow=True``."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.root}/checkpoint")
-        with default_settings(self.spark, self.settings):
+        with default_settings(self.spark, many_files_settings(self.spark) | self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived, then stop."""
-        with default_settings(self.spark, listing_settings(self.spark)):
+        # A file source lists through the caller's session, not through the query's copy of it.
+        with default_settings(self.spark, many_files_settings(self.spark)):
             self.start(stream, availableNow=True).awaitTermination()
 
     @abstractmethod

@@ -1,6 +1,7 @@
 """The five RDF syntaxes, and how a file ending or an option selects one."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,9 +62,18 @@ def syntax_of(path: Column, file_type: str | None = None) -> Column:
     return F.when(path.contains("."), _named(F.substring_index(path, ".", -1)))
 
 
-def stored_syntax_of(path: Column) -> Column:
-    """Like :func:`syntax_of`, but also for compressed files and the parts of a written folder."""
-    return F.coalesce(syntax_of(path), _named(F.regexp_extract(path, _STORED_ENDING, 1)))
+def stored_syntax_of(path: Column, expected: Iterable[str] = ()) -> Column:
+    """Like :func:`syntax_of`, but also for compressed files and the parts of a written folder.
+
+    The endings of the ``expected`` paths are tried first, which costs far less than the pattern.
+    """
+    matches = filter(None, (re.search(_STORED_ENDING, known) for known in expected))
+    suffixes = sorted({match[0] for match in matches if "/" not in match[0]})
+    shortcuts = (
+        F.when(path.endswith(suffix), stored_syntax(suffix))
+        for suffix in filter(stored_syntax, suffixes)
+    )
+    return F.coalesce(*shortcuts, _named(F.regexp_extract(path, _STORED_ENDING, 1)))
 
 
 def stored_syntax(path: str) -> str | None:
