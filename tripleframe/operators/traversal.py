@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripleframe.operators.joins import splittable_join
 from tripleframe.storage import materialize, materialize_counted, materialize_measured, release
 
-_DOUBLING_GROWTH = 4
+_MOST_PATHS_PER_NODE = 64
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -52,18 +52,25 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     Once all nodes within one stride of the seeds are known, whole strides reach the rest. So the
     stride doubles with each pass, unless hubs would make the doubled edges too many.
     """
-    frontier, size = materialize_counted(seeds.select("origin", "node").distinct())
-    seen, total, stride = frontier, size, edges
-    while size:
-        step = splittable_join(frontier.toDF("origin", "start"), stride, ["start"])
-        found = step.select("origin", F.col("end").alias("node")).distinct()
-        frontier, size = materialize_counted(found.join(seen, ["origin", "node"], "left_anti"))
-        seen, total = seen.union(frontier), total + size
-        if size and _doubles_cheaply(stride, allowance=total):
+    key = ["origin", "node"]
+    seen, added = materialize_counted(seeds.selectExpr(*key, "true AS is_new").distinct())
+    frontier, stride = seen, edges
+    while added:
+        step = splittable_join(frontier.withColumnRenamed("node", "start"), stride, ["start"])
+        found = step.selectExpr("origin", "end", "true")
+        both = seen.withColumn("is_new", F.lit(False)).union(found)
+        grown, (added,) = materialize_measured(
+            both.groupBy(*key).agg(F.bool_and("is_new").alias("is_new")), F.count_if("is_new")
+        )
+        release(seen)
+        # A stride that could not be doubled once never can.
+        may_double = frontier is seen
+        seen, frontier = grown, grown.where("is_new")
+        if added and may_double and _doubles_cheaply(stride):
             halves = [stride.withColumnRenamed(end, "middle") for end in ("end", "start")]
             doubled = splittable_join(*halves, ["middle"]).drop("middle").distinct()
             frontier, stride = seen, materialize(doubled)
-    return seen
+    return seen.select(*key)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -110,16 +117,15 @@ def distances_from_hub(edges: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, numbered).select("node", "hops", "via")
 
 
-def _doubles_cheaply(edges: DataFrame, allowance: int) -> bool:
-    """Whether paths of two edges are at most a few times as many as the edges plus an allowance."""
-    count, paths = (
-        edges.selectExpr("stack(2, start, 1, 0, end, 0, 1) AS (node, outgoing, incoming)")
+def _doubles_cheaply(edges: DataFrame) -> bool:
+    """Whether few paths of two edges pass through the average node."""
+    return (
+        edges.selectExpr("stack(2, start, 1D, 0D, end, 0D, 1D) AS (node, outgoing, incoming)")
         .groupBy("node")
-        .agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming"))
-        .selectExpr("sum(outgoing)", "sum(double(outgoing) * incoming)")
-        .first()
+        .agg((F.sum("outgoing") * F.sum("incoming")).alias("paths"))
+        .agg(F.avg("paths") <= _MOST_PATHS_PER_NODE)
+        .first()[0]
     )
-    return paths <= _DOUBLING_GROWTH * (count + allowance)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
