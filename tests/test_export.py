@@ -57,6 +57,22 @@ def test_a_refused_export_reads_and_writes_nothing(
     assert refusal.value.outcome == outcome and not target.exists()
 
 
+@pytest.mark.parametrize(
+    ("object_map", "expected"),
+    [
+        ('rr:column "NAME"; rr:termType rr:IRI', ("x:a b", None)),
+        ('rr:template "x:{NAME}"', ("x:x%3Aa%20b", None)),
+        ('rr:template "x:<{ID}>"', ("x:<1>", None)),
+        ('rr:column "ID"; rr:datatype <x:\\u0020>', ("1", "x: ")),
+    ],
+)
+def test_forbidden_characters_in_iris_survive_an_export(spark, tmp_path, object_map, expected):
+    mapping = MappingFile("m.ttl", TABLE_FREE.replace('rr:column "NAME"', object_map))
+    export_triples(spark, "SELECT 1 AS id, 'x:a b' AS name", f"{tmp_path}/out.nt", mapping)
+    written = read_triples(spark, f"{tmp_path}/out.nt", columns=["object", "object_datatype"])
+    assert bag(written) == bag([expected])
+
+
 def test_a_mapping_path_must_be_given_and_exist(spark, tmp_path):
     with pytest.raises(ExportError, match="requires a 'mapping' option"):
         export_triples(spark, QUERY, f"{tmp_path}/out")

@@ -1,5 +1,7 @@
 """Statements as N-Triples and N-Quads text, which is also valid Turtle."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,30 +9,32 @@ from tripleframe.functions.escapes import escape_iri, escape_literal
 from tripleframe.model import BLANK, LITERAL
 
 
-def iri_text(name: str) -> Column:
-    return F.concat(F.lit("<"), escape_iri(F.col(name)), F.lit(">"))
+class TermTexts(NamedTuple):
+    subject: Column
+    predicate: Column
+    object: Column
+    graph: Column
+
+
+def term_texts(escape_iris: bool = True) -> TermTexts:
+    """Each term of a statement as it is written. The graph's text is null if the graph is.
 
+    A term is an IRI unless its kind says otherwise. A literal with both a language and a datatype
+    keeps only the language.
+    """
 
-def node_text(position: str) -> Column:
-    """The term at ``position`` as a blank node if its kind says so, else as an IRI."""
-    blank = F.concat(F.lit("_:"), position)
-    return F.when(F.col(f"{position}_kind") == BLANK, blank).otherwise(iri_text(position))
+    def iri(name: str) -> Column:
+        return F.concat(F.lit("<"), escape_iri(F.col(name)) if escape_iris else name, F.lit(">"))
 
+    def node(position: str) -> Column:
+        blank = F.concat(F.lit("_:"), position)
+        return F.when(F.col(f"{position}_kind") == BLANK, blank).otherwise(iri(position))
 
-def object_text() -> Column:
-    """The object. A literal with both a language and a datatype keeps only the language."""
     suffix = F.coalesce(
         F.concat(F.lit("@"), "object_lang"),
-        F.concat(F.lit("^^"), iri_text("object_datatype")),
+        F.concat(F.lit("^^"), iri("object_datatype")),
         F.lit(""),
     )
     literal = F.concat(F.lit('"'), escape_literal(F.col("object")), F.lit('"'), suffix)
-    return F.when(F.col("object_kind") == LITERAL, literal).otherwise(node_text("object"))
-
-
-def statement_line(with_graph: bool) -> Column:
-    """One line, without its line end. A null graph gives no fourth term."""
-    terms = [node_text("subject"), iri_text("predicate"), object_text()]
-    if with_graph:
-        terms.append(node_text("graph"))
-    return F.concat_ws(" ", *terms, F.lit("."))
+    value = F.when(F.col("object_kind") == LITERAL, literal).otherwise(node("object"))
+    return TermTexts(node("subject"), iri("predicate"), value, node("graph"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripleframe.model import BLANK, IRI, LITERAL
+from tripleframe.vocabulary import RDF_TYPE, XSD
 
 
 def is_iri(*positions: str) -> Column:
@@ -28,6 +29,20 @@ def has_predicate(*predicates: str) -> Column:
     return F.col("predicate").isin(*predicates)
 
 
+def states_class(*classes: str) -> Column:
+    """Whether the statement gives its subject one of ``classes``, or any class if none is named."""
+    is_typing = has_predicate(RDF_TYPE) & is_iri("object")
+    return is_typing & F.col("object").isin(*classes) if classes else is_typing
+
+
+def normalized_literal() -> dict[str, Column]:
+    """The literal columns without what makes no difference in RDF: tag case and ``xsd:string``."""
+    return {
+        "object_lang": F.lower("object_lang"),
+        "object_datatype": F.nullif("object_datatype", F.lit(XSD + "string")),
+    }
+
+
 def blank_scope(*positions: str) -> Column:
     """The row's source if any of these positions holds a blank node, else null.
 

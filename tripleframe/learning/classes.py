@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleframe.functions.terms import has_predicate, is_iri
+from tripleframe.functions.terms import has_predicate, is_iri, states_class
 from tripleframe.learning.evaluation import Evaluated, is_held_out, measure
 from tripleframe.storage import materialize, materialize_measured
 from tripleframe.vocabulary import RDF_TYPE
@@ -38,7 +38,7 @@ def predict_classes(statements: DataFrame, namespace: str) -> Evaluated:
 
 def _describe(statements: DataFrame, namespace: str) -> DataFrame:
     is_type = has_predicate(RDF_TYPE)
-    is_label = is_type & is_iri("object") & F.col("object").startswith(namespace)
+    is_label = states_class() & F.col("object").startswith(namespace)
     label = F.when(is_label, F.col("object"))
     outgoing = statements.where(is_iri("subject")).select(
         "subject",

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleframe.functions.terms import is_blank, is_iri
+from tripleframe.model import NODE_POSITIONS
 from tripleframe.sinks.files import write_triples
 from tripleframe.sources.documents import (
     EXPANDED,
@@ -20,7 +21,6 @@ from tripleframe.storage import materialize, save_table
 from tripleframe.syntaxes import NQUADS
 
 WEB_SCHEMES = ("http://", "https://", "mailto:")
-_POSITIONS = ("graph", "subject", "object")
 
 
 class Conversion(NamedTuple):
@@ -47,7 +47,7 @@ def convert_to_nquads(
         position: F.when(
             is_blank(position), F.concat(F.lit("f"), "file_id", F.lit("_"), position)
         ).otherwise(F.col(position))
-        for position in _POSITIONS
+        for position in NODE_POSITIONS
     }
     dump = f"{target}/dump.nq"
     write_triples(statements.where("absolute").withColumns(scoped), dump, NQUADS, mode)
@@ -63,5 +63,5 @@ def _all_iris_start_with(schemes: Sequence[str]) -> Column:
     def acceptable(iri: Column) -> Column:
         return reduce(or_, map(iri.startswith, schemes), iri.isNull())
 
-    iris = [F.when(is_iri(position), F.col(position)) for position in _POSITIONS]
+    iris = [F.when(is_iri(position), F.col(position)) for position in NODE_POSITIONS]
     return reduce(and_, map(acceptable, [*iris, F.col("predicate"), F.col("object_datatype")]))

@@ -68,7 +68,8 @@ def export_triples(
         statements = map_tables(spark, export.mapping, natural_literals)
     else:
         statements = map_rows(_rows(spark, query), export.mapping, natural_literals)
-    write_triples(statements, target, export.syntax, mode)
+    escape_iris = export.mapping.may_need_iri_escapes
+    write_triples(statements, target, export.syntax, mode, escape_iris=escape_iris)
     return export
 
 

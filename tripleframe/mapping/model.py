@@ -2,6 +2,9 @@
 
 from typing import NamedTuple
 
+from tripleframe.functions.grammar import NOT_IN_IRI
+from tripleframe.model import IRI
+
 # A mapping either names its own tables or is applied to the rows of the caller's query.
 FULL = "full"
 INSIDE_OUT = "inside_out"
@@ -33,6 +36,16 @@ class TermMap(NamedTuple):
     def columns(self) -> list[str]:
         return [part.column for part in self.parts if isinstance(part, Slot)]
 
+    @property
+    def may_need_iri_escapes(self) -> bool:
+        """Whether the term or its datatype can be an IRI with a character that IRIs forbid."""
+        texts = [self.datatype or ""]
+        if self.kind == IRI:
+            if self.columns and not self.is_template:
+                return True
+            texts += (part for part in self.parts if not isinstance(part, Slot))
+        return not set(NOT_IN_IRI + " ").isdisjoint("".join(texts))
+
 
 class LogicalTable(NamedTuple):
     """A table name, or the text of a query."""
@@ -61,3 +74,11 @@ class Mapping(NamedTuple):
     mode: str
     rules: tuple[Rule, ...]
     tables: tuple[LogicalTable, ...]
+
+    @property
+    def may_need_iri_escapes(self) -> bool:
+        return any(
+            term_map.may_need_iri_escapes
+            for rule in self.rules
+            for term_map in (rule.subject, rule.predicate, rule.object, *rule.graphs)
+        )

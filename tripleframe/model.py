@@ -10,6 +10,7 @@ KIND_COLUMNS = ("graph_kind", "subject_kind", "object_kind")
 TERM_COLUMNS = STATEMENT_COLUMNS + KIND_COLUMNS
 EXTENDED_COLUMNS = (*TERM_COLUMNS, "source")
 
+NODE_POSITIONS = ("graph", "subject", "object")
 TRIPLE_COLUMNS = ("subject", "predicate", "object")
 LITERAL_COLUMNS = ("object_datatype", "object_lang")
 

@@ -12,14 +12,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripleframe.functions.terms import fingerprint, is_blank
-from tripleframe.model import LITERAL_COLUMNS, TERM_COLUMNS
+from tripleframe.functions.terms import fingerprint, is_blank, normalized_literal
+from tripleframe.model import LITERAL_COLUMNS, NODE_POSITIONS, TERM_COLUMNS
 from tripleframe.operators.joins import splittable_join
 from tripleframe.sources.documents import EXPANDED, parse_documents
 from tripleframe.storage import materialize
-from tripleframe.vocabulary import XSD
 
-_POSITIONS = ("graph", "subject", "object")
 _REFINEMENT_PASSES = 2
 
 # A statement for the search: the hash of its other terms, and the blank label at each position.
@@ -50,19 +48,16 @@ def canonical_statements(statements: DataFrame) -> DataFrame:
 
     Language tags are lower-cased and ``xsd:string`` is dropped, as both make no difference in RDF.
     """
-    plain = {
-        "object_lang": F.lower("object_lang"),
-        "object_datatype": F.nullif("object_datatype", F.lit(XSD + "string")),
-    }
-    distinct = statements.withColumns(plain).select("file_id", *TERM_COLUMNS).distinct()
-    ground = (F.when(~is_blank(position), F.col(position)) for position in _POSITIONS)
+    plain = statements.withColumns(normalized_literal())
+    distinct = plain.select("file_id", *TERM_COLUMNS).distinct()
+    ground = (F.when(~is_blank(position), F.col(position)) for position in NODE_POSITIONS)
     shape = F.hex(fingerprint(*ground, "predicate", *LITERAL_COLUMNS, "object_kind"))
-    labels = {f"{name}_label": F.when(is_blank(name), F.col(name)) for name in _POSITIONS}
+    labels = {f"{name}_label": F.when(is_blank(name), F.col(name)) for name in NODE_POSITIONS}
     linked = materialize(
-        distinct.where(is_blank(*_POSITIONS)).withColumns({"shape": shape, **labels})
+        distinct.where(is_blank(*NODE_POSITIONS)).withColumns({"shape": shape, **labels})
     )
 
-    coloured = linked.withColumns({f"{p}_colour": F.when(is_blank(p), "") for p in _POSITIONS})
+    coloured = linked.withColumns({f"{p}_colour": F.when(is_blank(p), "") for p in NODE_POSITIONS})
     for _ in range(_REFINEMENT_PASSES):
         colours = materialize(_recolour(coloured))
         coloured = _with_colours(linked, colours)
@@ -77,14 +72,14 @@ def canonical_statements(statements: DataFrame) -> DataFrame:
     final = materialize(splittable_join(colours, tied, ["file_id"], "left_anti").union(searched))
     renamed = {
         position: F.coalesce(F.concat(F.lit("c"), f"{position}_colour"), position)
-        for position in _POSITIONS
+        for position in NODE_POSITIONS
     }
     relabelled = _with_colours(linked, final).withColumns(renamed).select(*distinct.columns)
-    return distinct.where(~is_blank(*_POSITIONS)).union(relabelled)
+    return distinct.where(~is_blank(*NODE_POSITIONS)).union(relabelled)
 
 
 def _with_colours(linked: DataFrame, colours: DataFrame) -> DataFrame:
-    for position in _POSITIONS:
+    for position in NODE_POSITIONS:
         key = ["file_id", f"{position}_label"]
         linked = splittable_join(linked, colours.toDF(*key, f"{position}_colour"), key, "left")
     return linked
@@ -92,8 +87,8 @@ def _with_colours(linked: DataFrame, colours: DataFrame) -> DataFrame:
 
 def _recolour(coloured: DataFrame) -> DataFrame:
     """Each blank node's new colour: a hash over its statements and its position in each."""
-    labels = F.posexplode(F.array(*(f"{position}_label" for position in _POSITIONS)))
-    neighbours = (f"{position}_colour" for position in _POSITIONS)
+    labels = F.posexplode(F.array(*(f"{position}_label" for position in NODE_POSITIONS)))
+    neighbours = (f"{position}_colour" for position in NODE_POSITIONS)
     view = F.hex(fingerprint(F.col("position").cast("string"), "shape", *neighbours))
     return (
         coloured.select("*", labels.alias("position", "label"))

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripleframe.functions.terms import has_predicate, is_iri, is_literal
+from tripleframe.functions.terms import has_predicate, is_iri, is_literal, states_class
 from tripleframe.operators.joins import splittable_join
 from tripleframe.operators.patterns import links
 from tripleframe.vocabulary import OWL, RDF_TYPE, RDFS_LABEL
@@ -28,7 +28,7 @@ def property_table(
     statements: DataFrame, classes: Sequence[str], properties: Mapping[str, Property]
 ) -> DataFrame:
     """Pivot the IRI subjects of any of ``classes`` into a wide table, in one scan and no join."""
-    is_member = has_predicate(RDF_TYPE) & is_iri("object") & F.col("object").isin(*classes)
+    is_member = states_class(*classes)
     columns = []
     for name, (predicate, kind, count) in properties.items():
         value = F.when(has_predicate(predicate) & (F.col("object_kind") == kind), F.col("object"))

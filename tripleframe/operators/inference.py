@@ -43,12 +43,12 @@ def infer_classes(statements: DataFrame, ontology: DataFrame) -> DataFrame:
 
     subject, nothing = F.when(is_iri("subject"), F.col("subject")), F.lit(None).cast("string")
     resource = F.when(is_iri("object"), F.col("object"))
-    states_class = is_iri("object") & (has_predicate(RDF_TYPE) | F.col("implies_type"))
+    gives_class = is_iri("object") & (has_predicate(RDF_TYPE) | F.col("implies_type"))
     evidence = F.stack(
         F.lit(3),
         *(subject, F.concat(F.lit(_SUBJECT_OF), "predicate"), nothing),
         *(resource, F.concat(F.lit(_OBJECT_OF), "predicate"), nothing),
-        *(F.when(states_class, subject), F.concat(F.lit(_MEMBER_OF), "object"), F.col("object")),
+        *(F.when(gives_class, subject), F.concat(F.lit(_MEMBER_OF), "object"), F.col("object")),
     ).alias("entity", "known", "stated")
     known = facts.select(evidence, has_predicate(RDF_TYPE).alias("direct")).dropna(subset="entity")
     every_class = F.concat(F.array("stated"), F.coalesce("classes", F.array()))

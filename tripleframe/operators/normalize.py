@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleframe.functions import xsd
-from tripleframe.functions.terms import blank_scope, is_blank
-from tripleframe.model import BLANK, IRI, LITERAL_COLUMNS, TRIPLE_COLUMNS
+from tripleframe.functions.terms import blank_scope, is_blank, normalized_literal
+from tripleframe.model import BLANK, IRI, LITERAL_COLUMNS, NODE_POSITIONS, TRIPLE_COLUMNS
 from tripleframe.vocabulary import XSD
 
 # What identifies a statement once graphs are ignored.
@@ -27,13 +27,8 @@ def merge_graphs(statements: DataFrame) -> DataFrame:
     Language tags are lower-cased and ``xsd:string`` is dropped, as both make no difference in RDF.
     Blank nodes of different sources stay apart through ``scope``.
     """
-    normalized = statements.withColumns(
-        {
-            "object_lang": F.lower("object_lang"),
-            "object_datatype": F.nullif("object_datatype", F.lit(XSD + "string")),
-            "scope": blank_scope("subject", "object"),
-        }
-    )
+    scope = {"scope": blank_scope("subject", "object")}
+    normalized = statements.withColumns(normalized_literal() | scope)
     return normalized.groupBy(*MERGED_KEY).agg(
         F.count("*").alias("copies"),
         F.count_distinct("source").alias("sources"),
@@ -45,7 +40,7 @@ def skolemize(statements: DataFrame, authority: str) -> DataFrame:
     """Replace each blank node by an IRI under ``authority``, made from its source and label."""
     base = F.lit(f"{authority.rstrip('/')}/.well-known/genid/")
     replaced = {}
-    for position in ("graph", "subject", "object"):
+    for position in NODE_POSITIONS:
         iri = F.concat(base, F.sha2(F.concat_ws("\n", "source", position), 256))
         kind = F.col(f"{position}_kind")
         replaced[position] = F.when(is_blank(position), iri).otherwise(F.col(position))

@@ -1,9 +1,16 @@
 """Exact statistics that describe an unknown graph. A blank label counts once per source."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleframe.functions.terms import has_predicate, is_blank, is_iri, is_literal, node_id
+from tripleframe.functions.terms import (
+    has_predicate,
+    is_blank,
+    is_iri,
+    is_literal,
+    node_id,
+    states_class,
+)
 from tripleframe.operators.joins import splittable_join
 from tripleframe.vocabulary import RDF_TYPE
 
@@ -16,7 +23,7 @@ def graph_profile(statements: DataFrame) -> DataFrame:
         F.count_distinct(F.when(is_iri("subject"), F.col("subject"))).alias("entities"),
         F.count_distinct(F.when(is_blank("subject"), node_id("subject"))).alias("blank_subjects"),
         F.count_distinct("predicate").alias("predicates"),
-        F.count_distinct(F.when(_names_class(), F.col("object"))).alias("classes"),
+        F.count_distinct(F.when(states_class(), F.col("object"))).alias("classes"),
         F.count_distinct("source").alias("sources"),
     )
 
@@ -34,7 +41,7 @@ def predicate_profile(statements: DataFrame) -> DataFrame:
 
 def class_links(statements: DataFrame) -> DataFrame:
     """The number of distinct ``links`` from class to class by each predicate. Null is untyped."""
-    classes = statements.where(_names_class()).select(node_id("subject"), "object").distinct()
+    classes = statements.where(states_class()).select(node_id("subject"), "object").distinct()
     linked = (
         statements.where(~has_predicate(RDF_TYPE) & ~is_literal())
         .select(node_id("subject").alias("subject"), "predicate", node_id("object").alias("object"))
@@ -57,7 +64,3 @@ def predicate_sets(statements: DataFrame) -> DataFrame:
         .groupBy("predicate_set")
         .agg(F.count("*").alias("subjects"), F.sum("statements").alias("statements"))
     )
-
-
-def _names_class() -> Column:
-    return has_predicate(RDF_TYPE) & is_iri("object")

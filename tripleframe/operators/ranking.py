@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tripleframe.functions.terms import has_predicate, is_iri
 from tripleframe.operators.joins import splittable_join
-from tripleframe.storage import materialize, materialize_measured, release
+from tripleframe.storage import materialize_counted, materialize_measured, release
 from tripleframe.vocabulary import RDF_TYPE
 
+_EDGES_PER_TASK = 5_000_000
+
 
 def resource_edges(statements: DataFrame) -> DataFrame:
     """The distinct edges between different IRIs, by any predicate but ``rdf:type``."""
@@ -24,7 +26,8 @@ def page_rank(
     The passes work on integer ids. A node's targets are packed into arrays, a hub's into many.
     These bundles are partitioned once, so a pass shuffles only scores and never the graph.
     """
-    edges = materialize(edges)
+    edges, edge_count = materialize_counted(edges)
+    tasks = max(edge_count // _EDGES_PER_TASK, edges.sparkSession.sparkContext.defaultParallelism)
     is_dead_end = F.col("degree") == 0
     nodes, (count, dead_ends) = materialize_measured(
         _numbered_nodes(edges), F.count("*"), F.count_if(is_dead_end)
@@ -36,7 +39,7 @@ def page_rank(
     every_bundle = F.explode(F.sequence(F.lit(0), bundle_count - 1)).alias("bundle")
     in_dead_ends = F.sum(F.when(is_dead_end, F.col("score")).otherwise(0))
     scores, stranded = nodes.withColumn("score", F.lit(1 / count)), dead_ends / count
-    bundles = _bundles(edges, nodes, bundle_count).persist()
+    bundles = _bundles(edges, nodes, bundle_count, tasks).persist()
     try:
         for _ in range(iterations):
             share = F.expr("score / degree AS share")
@@ -67,12 +70,13 @@ def _numbered_nodes(edges: DataFrame) -> DataFrame:
     )
 
 
-def _bundles(edges: DataFrame, nodes: DataFrame, bundle_count: Column) -> DataFrame:
+def _bundles(edges: DataFrame, nodes: DataFrame, bundle_count: Column, tasks: int) -> DataFrame:
     targets = nodes.selectExpr("node AS end", "id AS target")
     numbered = splittable_join(edges, targets, ["end"]).select("start", "target")
     return (
         splittable_join(numbered, nodes.withColumnRenamed("node", "start"), ["start"])
         .withColumn("bundle", F.pmod(F.xxhash64("target"), bundle_count))
+        .repartition(tasks, "id", "bundle")
         .groupBy("id", "bundle")
         .agg(F.collect_list("target").alias("targets"))
     )

@@ -13,13 +13,14 @@ from tripleframe.functions.terms import (
     is_iri,
     node_id,
     node_iri,
+    states_class,
 )
 from tripleframe.model import BLANK, IRI, TRIPLE_COLUMNS
 from tripleframe.operators.chains import Chains
 from tripleframe.operators.joins import splittable_join
 from tripleframe.operators.traversal import reachable
 from tripleframe.storage import materialize
-from tripleframe.vocabulary import RDF, RDF_FIRST, RDF_NIL, RDF_REST, RDF_TYPE
+from tripleframe.vocabulary import RDF, RDF_FIRST, RDF_NIL, RDF_REST
 
 
 class Collections(NamedTuple):
@@ -32,7 +33,7 @@ def fold_reifications(statements: DataFrame) -> DataFrame:
 
     A stated term is null unless the node gives exactly one text for it.
     """
-    is_reification = _has_type(RDF + "Statement")
+    is_reification = states_class(RDF + "Statement")
     stated = [f"stated_{position}" for position in TRIPLE_COLUMNS]
     values = (_only(RDF + name, F.col("object")).alias(f"stated_{name}") for name in TRIPLE_COLUMNS)
     folded = materialize(
@@ -59,7 +60,7 @@ def container_rows(statements: DataFrame) -> DataFrame:
     number = F.substr("predicate", F.lit(len(RDF) + 2))
     is_numbered = matches_whole(number, r"[1-9]\d{0,8}")
     is_membership = F.col("predicate").startswith(RDF + "_") & is_numbered
-    is_type = _has_type(RDF + "Alt", RDF + "Bag", RDF + "Seq")
+    is_type = states_class(RDF + "Alt", RDF + "Bag", RDF + "Seq")
     position = F.when(is_membership, number.cast("int")).alias("position")
     facts = materialize(
         rows.where(is_membership | is_type).select(*key, position, "object").distinct()
@@ -149,10 +150,6 @@ def describe(statements: DataFrame) -> DataFrame:
     )
 
 
-def _has_type(*classes: str) -> Column:
-    return has_predicate(RDF_TYPE) & is_iri("object") & F.col("object").isin(*classes)
-
-
 def _only(predicate: str, value: Column) -> Column:
     """Aggregate: the one distinct value that a group has for ``predicate``, else null."""
     values = F.when(has_predicate(predicate), value)

@@ -4,7 +4,6 @@ import re
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripleframe.sources.lines import line_statements
 from tripleframe.storage import size_in_bytes
@@ -29,7 +28,8 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     if size_in_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _ROW_GROUP_BYTES:
-        return table.repartition(cores, F.expr("_metadata.row_index div 16"))
+        run = "xxhash64(_metadata.file_name, _metadata.row_index div 16) AS run"
+        return table.selectExpr("*", run).repartition(cores, "run").drop("run")
     return table
 
 

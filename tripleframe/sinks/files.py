@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripleframe.functions.escapes import matches_whole
 from tripleframe.functions.grammar import BLANK_LABEL, LANGUAGE_TAG
-from tripleframe.functions.serialize import iri_text, node_text, object_text, statement_line
+from tripleframe.functions.serialize import TermTexts, term_texts
 from tripleframe.functions.terms import is_blank, is_literal
 from tripleframe.syntaxes import NQUADS, TURTLE, output_syntax
 
@@ -25,24 +25,29 @@ def write_triples(
     rdf_format: str | None = None,
     mode: str = "errorifexists",
     compression: str | None = None,
+    escape_iris: bool = True,
 ) -> None:
     """Write statements, which need their kind columns, to a folder of part files.
 
     The format is N-Triples unless ``rdf_format`` says ``nquads`` or ``turtle``, whatever the path's
     ending. Only N-Quads keeps graphs. ``mode`` and ``compression`` are those of Spark's writer.
+    Turning ``escape_iris`` off saves time where no IRI can hold a forbidden character.
     """
-    writer = rdf_text(statements, rdf_format).write.mode(mode)
+    writer = rdf_text(statements, rdf_format, escape_iris).write.mode(mode)
     if output_syntax(rdf_format) == TURTLE:
         writer = writer.option("maxRecordsPerFile", _PASSAGES_PER_FILE)
     writer.text(path, compression, lineSep="\n")
 
 
-def rdf_text(statements: DataFrame, rdf_format: str | None = None) -> DataFrame:
+def rdf_text(
+    statements: DataFrame, rdf_format: str | None = None, escape_iris: bool = True
+) -> DataFrame:
     """The text to write, as one column. Any subset of its rows is a well-formed document."""
-    syntax = output_syntax(rdf_format)
+    syntax, texts = output_syntax(rdf_format), term_texts(escape_iris)
     if syntax == TURTLE:
-        return _subject_blocks(statements)
-    return statements.select(statement_line(with_graph=syntax == NQUADS).alias("text"))
+        return _subject_blocks(statements, texts)
+    terms = texts if syntax == NQUADS else (texts.subject, texts.predicate, texts.object)
+    return statements.select(F.concat_ws(" ", *terms, F.lit(".")).alias("text"))
 
 
 def written_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -50,7 +55,7 @@ def written_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").toDF("line")
 
 
-def _subject_blocks(statements: DataFrame) -> DataFrame:
+def _subject_blocks(statements: DataFrame, texts: TermTexts) -> DataFrame:
     """Turtle blocks with full IRIs, leaving out the labels and tags that Turtle cannot spell.
 
     Statements are grouped within each Arrow batch, where those of one row or file lie together. A
@@ -63,8 +68,8 @@ def _subject_blocks(statements: DataFrame) -> DataFrame:
     return (
         statements.where(writable)
         .select(
-            node_text("subject").alias("subject"),
-            F.concat_ws(" ", iri_text("predicate"), object_text()).alias("property"),
+            texts.subject.alias("subject"),
+            F.concat_ws(" ", texts.predicate, texts.object).alias("property"),
         )
         .mapInArrow(_group_by_subject, "text string")
     )

@@ -26,5 +26,6 @@ class StreamExport(StreamJob):
         return read_triples(self.spark, self.folder)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        text = rdf_text(map_rows(stream, self._export.mapping), self._export.syntax)
+        mapping, syntax = self._export
+        text = rdf_text(map_rows(stream, mapping), syntax, mapping.may_need_iri_escapes)
         return text.writeStream.format("text").option("path", self.folder)
