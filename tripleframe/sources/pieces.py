@@ -33,7 +33,6 @@ from tripleframe.syntaxes import RDFXML
 
 # A piece that is still unfinished at this size is taken to be malformed.
 _LARGEST_PIECE_BYTES = 512 * 2**20
-_PIECES_PER_TASK = 4
 
 # A line without a comment that ends a statement or a block.
 _STATEMENT_END = re.compile(rb"^(?!.*# ).*[.}][ \t\r]*\n", re.MULTILINE)
@@ -59,7 +58,7 @@ def cut_documents(lines: DataFrame, options: ReadOptions, piece_bytes: int) -> D
     guess = partial(_guess_cuts, size=piece_bytes)
     pieces, count = materialize_counted(encoded.mapInArrow(guess, _FRAGMENT_SCHEMA))
     # Parsing costs far more than compressed text suggests, so the number of tasks is not left open.
-    tasks = max(count // _PIECES_PER_TASK, lines.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(count, lines.sparkSession.sparkContext.defaultParallelism)
     envelopes = materialize(_envelopes(pieces))
     wrong_cuts = True
     while wrong_cuts:
