@@ -9,6 +9,7 @@ from tripleframe.mapping.changes import export_changeset
 from tripleframe.mapping.export import MappingFile, preflight, run_requests
 from tripleframe.plans.audits.jobs import export_preflight
 from tripleframe.plans.exports.jobs import export_mapped
+from tripleframe.plans.tables import EX, KG
 
 BODY = """rr:subjectMap [ rr:template "x:{ID}"; rr:graph :g ];
     rr:predicateObjectMap [ rr:predicate :name; rr:objectMap [ rr:column "NAME" ] ]."""
@@ -105,13 +106,27 @@ def test_the_stored_requests(spark, data_dir):
     exported = export_mapped(spark, data_dir)
     accepted = export_preflight(spark, data_dir).where("output_format IS NOT NULL")
     assert set(bag(exported.select("job_name"))) < set(bag(accepted.select("job_name")))
-    heads = "job_name = 'unit_sizes' AND predicate LIKE '%headcount'"
-    _, expected = run_sql(
-        data_dir,
-        """SELECT 'http://kg.example/department/' || deptno, count(*)::VARCHAR
-           FROM employees WHERE deptno IS NOT NULL GROUP BY deptno""",
-    )
-    assert bag(exported.where(heads).select("subject", "object")) == expected
+    expectations = {
+        ("unit_sizes", "headcount"): f"""
+            SELECT NULL, '{KG}department/' || deptno, count(*)::VARCHAR
+            FROM employees WHERE deptno IS NOT NULL GROUP BY deptno""",
+        ("staff_units", "department"): f"""
+            SELECT NULL, '{KG}employee/' || empno, '{KG}department/' || deptno
+            FROM employees JOIN departments USING (deptno)""",
+        ("active_contacts", "contact"): f"""
+            SELECT NULL, '{KG}employee/' || empno, email
+            FROM employees WHERE active AND email IS NOT NULL""",
+        ("project_graphs", "title"): f"""
+            SELECT unnest(list_distinct(['{KG}graph/' || deptno, '{EX}public'])),
+                   '{KG}project/' || projno, title
+            FROM projects WHERE title IS NOT NULL""",
+        ("project_leads", "lead"): f"""
+            SELECT '{EX}planning', '{KG}project/' || projno, '{KG}employee/' || empno
+            FROM projects JOIN employees ON empno = lead_empno""",
+    }
+    for (job, predicate), query in expectations.items():
+        rows = exported.where(f"job_name = '{job}' AND predicate = '{EX}{predicate}'")
+        assert bag(rows.select("graph", "subject", "object")) == run_sql(data_dir, query)[1]
 
 
 def test_a_changeset_keeps_a_statement_that_an_unchanged_row_still_gives(spark, tmp_path):

@@ -33,6 +33,11 @@ def test_a_join_between_aggregations_on_its_key_is_still_split(spark, skewed, ho
     assert "skew=true" in physical_plan(result)
 
 
+def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
+    with pytest.raises(TypeError, match="same type"):
+        splittable_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_a_key_that_multiplies_is_spread_even_if_its_rows_are_copies(spark):
     left = spark.range(400).selectExpr("nullif(if(id < 300, 0, id), 399) AS key", "id")
     right = left.selectExpr("key", "'copy' AS text")

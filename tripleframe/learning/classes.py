@@ -11,6 +11,7 @@ from tripleframe.learning.evaluation import Evaluated, is_held_out, measure
 from tripleframe.storage import materialize, materialize_measured
 from tripleframe.vocabulary import RDF_TYPE
 
+_TRAIT_BUCKETS = 2**16
 _FEATURES = 2**12
 _SMOOTHING = 0.01
 _HELD_OUT_SIXTEENTHS = 3
@@ -50,11 +51,13 @@ def _describe(statements: DataFrame, namespace: str) -> DataFrame:
         F.col("object").alias("subject"), F.concat(F.lit("in "), "predicate").alias("trait")
     )
     held_out = F.col("label").isNotNull() & is_held_out(F.col("subject"), _HELD_OUT_SIXTEENTHS)
+    # Hashing before collecting bounds the set of a subject with very many predicates.
+    bucket = F.when(F.col("trait").isNotNull(), F.pmod(F.hash("trait"), F.lit(_TRAIT_BUCKETS)))
     return (
         outgoing.unionByName(incoming, allowMissingColumns=True)
         .groupBy("subject")
         .agg(
-            F.collect_set("trait").alias("traits"),
+            F.collect_set(bucket).alias("traits"),
             F.min("label").alias("label"),
             F.bool_or("described").alias("described"),
         )

@@ -20,6 +20,9 @@ def splittable_join(
     both conditions. Joining on the keys' hash as well restores them, and lets the sort compare a
     number first, where IRIs share long prefixes. A side that proves small is still broadcast.
     """
+    for key in keys:
+        if len({side.schema[key].dataType.simpleString() for side in (left, right)}) > 1:
+            raise TypeError(f"The key {key} needs the same type on both sides to hash alike")
     key_hash = F.xxhash64(*keys).alias(_KEY_HASH)
     joined = left.select("*", key_hash).join(right.select("*", key_hash), [_KEY_HASH, *keys], how)
     return joined.drop(_KEY_HASH)
