@@ -6,6 +6,8 @@ Paths go through the session's Hadoop configuration, so whatever Spark can reach
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import quote
 from weakref import WeakKeyDictionary
@@ -15,10 +17,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripleframe.errors import TripleframeError
+from tripleframe.session import default_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folders that materialize has made in this process, which are the only ones ever removed.
+# Nothing reads a step's shuffle files once the step is stored, so Spark may free them at once.
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
+# The folders that materialize has made in this process, which alone can be released.
 _step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -28,6 +35,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/tripleframe-{application}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that is removed at the end of the block."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a table in shared storage, and return that table.
 
@@ -36,17 +54,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "step")
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    with default_settings(spark, _STEP_SETTINGS):
+        frame.write.options(**_STEP_OPTIONS).parquet(folder)
     stored = spark.read.schema(frame.schema).parquet(folder)
     _step_folders[stored] = folder
     return stored
 
 
-def release(stored: DataFrame) -> None:
-    """Remove a materialized table that a later pass has replaced. Other frames are left alone."""
-    if (folder := _step_folders.pop(stored, None)) is not None:
-        system, location = _locate(stored.sparkSession, folder)
-        system.delete(location, True)
+def release(*steps: DataFrame) -> None:
+    """Remove materialized tables that a later step has replaced. Other frames are left alone."""
+    for stored in steps:
+        if (folder := _step_folders.pop(stored, None)) is not None:
+            system, location = _locate(stored.sparkSession, folder)
+            system.delete(location, True)
 
 
 def materialize_measured(frame: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
