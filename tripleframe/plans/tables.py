@@ -50,7 +50,7 @@ def bundled_mapping(module_file: str, name: str) -> str:
     return f"file:{Path(module_file).resolve().with_name(f'{name}.ttl')}"
 
 
-def equivalent_sql(name: str, folder: Path = Path(__file__).parent) -> str:
+def equivalent_sql(name: str, folder: Path = Path(__file__).parents[1]) -> str:
     """The DuckDB query ``name.sql`` under ``folder``, where ``@{other}`` names a bundled one."""
     (path,) = folder.rglob(f"{name}.sql")
     text = path.read_text(encoding="utf-8")
