@@ -13,8 +13,9 @@ matched among themselves by SHA-256. That makes the result exact.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -65,14 +66,14 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
     )
     suffixes = transform_partitions(suspects, _retain_suffixes, _SUFFIX_SCHEMA)
 
-    def compare(ordered: DataFrame) -> DataFrame:
-        neighbours = partial(_compare_neighbours, min_words=min_words)
-        return materialize(transform_partitions(ordered, neighbours, _FINDING_SCHEMA))
+    def compare(ordered: DataFrame, how: Callable) -> DataFrame:
+        transform = partial(how, min_words=min_words)
+        return materialize(transform_partitions(ordered, transform, _FINDING_SCHEMA))
 
-    inside = compare(suffixes.orderBy(*suffixes.columns))
+    inside = compare(suffixes.orderBy(*suffixes.columns), _compare_neighbours)
     # Two rows per partition, its first and its last, make the neighbours across the cuts.
     borders = inside.dropna(subset="border").select("border.*").repartition(1)
-    across = compare(borders.sortWithinPartitions(*suffixes.columns))
+    across = compare(borders.sortWithinPartitions(*suffixes.columns), _compare_borders)
     spans = materialize(_settle(inside.union(across).where("border IS NULL").drop("border")))
     release(walks, suspects, inside, across)
     return cut_spans(texts, spans)
@@ -121,6 +122,12 @@ def _compare_neighbours(rows: Iterator[tuple], min_words: int) -> Iterator[tuple
         yield None, None, None, None, None, tuple(border)
 
 
+def _compare_borders(rows: Iterator[tuple], min_words: int) -> Iterator[tuple]:
+    """Compare each pair on its own, since the rows around it here are not its true neighbours."""
+    for pair in pairwise(rows):
+        yield from _compare_neighbours(iter(pair), min_words)
+
+
 def _open_windows(
     pair: tuple[_Suffix, _Suffix], left: int, right: int, before: int, after: int, min_words: int
 ) -> Iterator[tuple]:
