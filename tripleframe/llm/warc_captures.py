@@ -70,10 +70,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     stored = materialize(records.select(known_as.alias("id"), record.alias("record")))
     kind = F.col("record.record_type")
     answers = stored.where(kind.isin(*_ANSWER_TYPES)).toDF("capture_id", "response")
-    companions = stored.where(kind.isin("request", "metadata"))
+    companions = stored.where(kind.isin("request", "metadata")).dropDuplicates(["id"])
 
     def gathered(record_type: str) -> Column:
-        found = F.array_distinct(F.collect_list(F.when(kind == record_type, F.col("record"))))
+        found = F.collect_list(F.when(kind == record_type, F.col("record")))
         return F.array_sort(found, _by_record_id)
 
     attached = (
