@@ -9,6 +9,8 @@ from tests.support import E, bag, physical_plan, settings, write_files
 from tripleframe import rdf_sql, read_triples
 from tripleframe.errors import FileTypeError, NoFilesError
 from tripleframe.model import EXTENDED_COLUMNS, STATEMENT_COLUMNS
+from tripleframe.sources.files import RdfFiles
+from tripleframe.sources.listing import list_files
 from tripleframe.vocabulary import RDF, RDF_TYPE, XSD
 
 NTRIPLES = f"""# a harbour
@@ -122,15 +124,43 @@ def test_ill_formed_xml_fails_a_lenient_read_too(spark, tmp_path):
         read_triples(spark, write_files(tmp_path, {"a.rdf": "<a>"}), strict_parsing=False).count()
 
 
-def test_one_dump_is_split_over_tasks_and_stays_in_the_jvm(spark, tmp_path):
+def test_one_dump_is_split_over_tasks_and_parsed_in_the_jvm(spark, tmp_path):
     folder = write_files(tmp_path, {"a.nt": NTRIPLES * 500})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
         read = read_triples(spark, folder)
         assert read.rdd.getNumPartitions() > 10
         assert bag(read) == bag(STATEMENTS * 500)
     plan = physical_plan(read_triples(spark, folder).where("object_lang = 'nl'"))
-    assert plan.count("regexp_replace") == 1
-    assert "Exchange" not in plan and "Arrow" not in plan and "Python" not in plan
+    after_reading = plan[: plan.index("MapInArrow")]
+    assert after_reading.count("regexp_replace") == 1
+    assert "Exchange" not in after_reading and "Python" not in after_reading
+
+
+def test_lines_keep_their_numbers_in_every_file_and_split(spark, tmp_path):
+    lines = ["#" * (n * n % 150) for n in range(60)] + ["#" * 900, "", "junk"]
+    text = "\n".join(lines)
+    files = {"a.nt": text, "b.nq": text + "\n", "c.nt.gz": gzip.compress(text.encode())}
+    folder = write_files(tmp_path, files)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        read = RdfFiles.matching(spark, folder, decompress=True).lines()
+        assert bag(read.select("line_no", "line")) == bag([*enumerate(lines, 1)] * 3)
+        with pytest.raises(Exception, match="Invalid syntax in .* at line 63: junk"):
+            read_triples(spark, f"{folder}/*.n?").count()
+
+
+def test_hidden_files_are_read_and_only_bookkeeping_is_left_out(spark, tmp_path):
+    data = ["_a.nt", ".well-known/void.ttl", "_drafts/x/.b.nq", "c/ok.ttl"]
+    bookkeeping = ["_SUCCESS", "c/.ok.ttl.crc", "_temporary/0/part.nt"]
+    folder = write_files(tmp_path, dict.fromkeys(data + bookkeeping, NTRIPLES))
+    sources = read_triples(spark, f"{folder}/*", columns=["source"])
+    assert bag(sources) == {(f"file:{folder}/{name}",): 4 for name in data}
+
+
+def test_a_listing_takes_several_passes_and_hadoops_patterns(spark, tmp_path):
+    names = [f"{top}/{n}/{leaf}" for top in "abc" for n in range(3) for leaf in ("x*", "xy")]
+    folder = write_files(tmp_path, dict.fromkeys(names, ""))
+    listing = list_files(spark, folder + r"/{a,[ab]}/[^0]/x\*", entries_per_task=1)
+    assert bag(listing) == bag((f"file:{folder}/{top}/{n}/x*", 0) for top in "ab" for n in (1, 2))
 
 
 def test_sql_calls_take_the_readers_options(spark, harbour):

@@ -117,3 +117,9 @@ def test_files_are_judged_by_their_ending_and_as_a_whole(spark):
         [(3, "bad_syntax"), (4, "space_in_iri")]
     )
     assert bag(sound_file_statements(dumps).select("path")) == bag([("good.nq",)] * 2)
+
+
+def test_only_the_two_short_endings_make_a_dump(spark):
+    paths = ["a.NT", "a.nq", "a.ntriples", "a.nquads", "a.nt.gz", "nt"]
+    dumps = spark.createDataFrame([(p, "<x:s> <x:p> <x:o> .") for p in paths], ["path", "line"])
+    assert bag(check_line_files(dumps).select("path")) == bag(zip(paths[:2]))

@@ -1,5 +1,6 @@
 """Batch loads. The broken files and patches here are made up for the tests."""
 
+import gzip
 from datetime import datetime
 
 import pytest
@@ -8,7 +9,7 @@ from tests.support import E, bag, quad, store, write_files
 from tripleframe import read_triples
 from tripleframe.errors import NoFilesError
 from tripleframe.loading.convert import convert_to_nquads
-from tripleframe.loading.folders import load_crawl, load_dumps
+from tripleframe.loading.folders import load_crawl, load_dumps, validate_folder
 from tripleframe.loading.incremental import OriginTable, ResumableLoad
 from tripleframe.loading.merge import merge_statements
 from tripleframe.loading.patches import apply_patches
@@ -27,6 +28,8 @@ def test_dump_lines_load_or_go_to_quarantine_one_by_one(spark, tmp_path):
         "p/a.NT": f"{LINE}\n# remark\n{LINE}<x:s> <x:p> <x:o> <x:g> .\n",
         "p/b c.nq": "<x:a b> <x:p> <x:o> <x:g> .\r\njunk",
         "p/notes.txt": "ignored",
+        "p/long ending.ntriples": LINE,
+        "p/plain.nt.gz": LINE,
     }
     root, target = write_files(tmp_path / "in", files), str(tmp_path / "table")
     for _ in range(2):
@@ -34,7 +37,7 @@ def test_dump_lines_load_or_go_to_quarantine_one_by_one(spark, tmp_path):
         assert bag(statements.select("source", "subject")) == bag(
             [("p/a.NT", "x:s"), ("p/a.NT", "x:s"), ("p/b c.nq", "x:a b")]
         )
-        rejected = [("p/a.NT", "<x:s> <x:p> <x:o> <x:g> ."), ("p/b c.nq", "junk")]
+        rejected = [("p/a.NT", 4, "<x:s> <x:p> <x:o> <x:g> ."), ("p/b c.nq", 2, "junk")]
         assert bag(quarantine) == bag(rejected)
     with pytest.raises(NoFilesError, match="No files found matching"):
         load_dumps(spark, root, "q/*", target)
@@ -66,6 +69,26 @@ def test_crawled_files_load_whole_or_go_to_quarantine(spark, tmp_path):
     }
 
 
+def test_no_file_is_lost_and_none_stops_a_check(spark, tmp_path):
+    packed = gzip.compress(LINE.encode() * 50_000)
+    expected = {
+        "_a.nt": (LINE, None, None),
+        ".well-known/void.ttl": (LINE + "?", "Invalid syntax", 2),
+        "b.nq": (LINE * 3 + "<x:a b> <x:p> <x:o> .\njunk", "Invalid syntax", 4),
+        "empty.rdf": ("", "XML parsing error", None),
+        "page.rdf": ("<html><body><h1>Not Found</h1></body></html>", None, None),
+    }
+    for ending in ("nt.gz", "ttl.gz"):
+        expected[f"sound.{ending}"] = (packed, None, None)
+        expected[f"false.{ending}"] = (LINE, "Cannot read file", None)
+        expected[f"cut.{ending}"] = (packed[:-99], "Cannot read file", None)
+    root = write_files(tmp_path, {path: content for path, (content, *_) in expected.items()})
+    checked = validate_folder(spark, root, decompress=True)
+    assert bag(checked) == bag((path, *verdict) for path, (_, *verdict) in expected.items())
+    unopened = validate_folder(spark, root, "*.gz").select("error")
+    assert bag(unopened) == {("Cannot determine file type",): 6}
+
+
 def test_a_stopped_run_leaves_no_rows_and_recorded_files_are_not_read_again(spark, tmp_path):
     def documents(**files):
         rows = [(f"{name}.nt", text) for name, text in files.items()]

@@ -4,13 +4,15 @@ The damaged files here are made up for the tests.
 """
 
 import gzip
+import random
 
 import pytest
 
-from tests.support import bag, settings, write_files
+from tests.support import bag, write_files
 from tripleframe import read_triples
 from tripleframe.loading.folders import load_crawl
-from tripleframe.sources.documents import EXPANDED
+from tripleframe.model import TERM_COLUMNS
+from tripleframe.sources.documents import EXPANDED, ReadOptions
 from tripleframe.sources.files import RdfFiles
 from tripleframe.vocabulary import RDF
 
@@ -45,19 +47,47 @@ FILES = {
 }
 
 
-@pytest.fixture(autouse=True)
-def small_splits(spark):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        yield
+def outcome(spark, folder: str, options: ReadOptions, piece_bytes: int) -> tuple:
+    """The statements, the refusals, and the number of pieces of each file."""
+    files = RdfFiles.matching(spark, folder, relative_to=folder, decompress=True)
+    records = files.records(options, piece_bytes=piece_bytes).collect()
+    statements = bag((r.path, *(r[name] for name in TERM_COLUMNS)) for r in records if r.is_statement)
+    refusals = bag((r.path, r.error, r.error_line) for r in records if r.error)
+    return statements, refusals, bag((r.path,) for r in records if not r.is_statement)
 
 
 def test_pieces_give_the_rows_of_a_whole_read(spark, tmp_path):
-    folder = write_files(tmp_path, FILES | {"b.trig.gz": gzip.compress(FILES["a.trig"].encode())})
-    pieces = RdfFiles(spark, folder).pieces(EXPANDED, PIECE_BYTES)
-    assert min(bag(pieces.select("path")).values()) > 5
-    options = {"prefix_expansion": True, "extended": True}
-    whole = bag(read_triples(spark, folder, **options))
-    assert bag(read_triples(spark, folder, piece_bytes=PIECE_BYTES, **options)) == whole
+    latin = '<?xml version="1.0" encoding="ISO-8859-1"?>' + FILES["a.rdf"].replace("é", "Ã©", 5)
+    files = FILES | {
+        "b.trig.gz": gzip.compress(FILES["a.trig"].encode()),
+        "little-endian.rdf": FILES["a.rdf"].encode("utf-16"),
+        "big-endian.rdf": ("\ufeff" + FILES["a.rdf"]).encode("utf-16-be"),
+        "latin.rdf": latin.encode("latin-1"),
+        "one line.rdf": FILES["a.rdf"].replace("\n", ""),
+        "one line.ttl": "\ufeff" + '[] <p> "a . b" . ' * 400 + "# <a> <b> <c> . " * 50,
+        "long.ttl": FILES["a.ttl"] + '<s> <p> """' + "<a> <b> [] .\n" * 500 + '""" .\n[] <p> 1 .',
+    }
+    folder = write_files(tmp_path, files)
+    statements, refusals, pieces = outcome(spark, folder, EXPANDED, PIECE_BYTES)
+    assert not refusals and min(pieces.values()) > 5
+    assert statements == outcome(spark, folder, EXPANDED, 2**20)[0]
+
+
+@pytest.mark.parametrize("options", [EXPANDED, ReadOptions(False, True, recover=True)])
+def test_damaged_files_read_alike_whole_and_in_pieces(spark, tmp_path, options):
+    chance = random.Random(0)
+    files = {"lost label.trig": "<open {\n" + "<s> <p> 1 .\n" * 200 + "}\n" + FILES["a.trig"]}
+    for number in range(40):
+        for name, text in FILES.items():
+            content = bytearray(text.encode())
+            for _ in range(1 + number % 3):
+                marks = [at for at, byte in enumerate(content) if byte in b'.;"<>[](){}/']
+                at = chance.choice(marks)
+                content[at : at + 1] = chance.choice([b"", b"", b"\xff"])
+            files[f"{number}{name}"] = bytes(content)
+    folder = write_files(tmp_path, files)
+    whole, pieced = (outcome(spark, folder, options, size)[:2] for size in (2**20, PIECE_BYTES))
+    assert whole == pieced
 
 
 def test_an_error_in_a_piece_is_reported_at_its_line_in_the_file(spark, tmp_path):

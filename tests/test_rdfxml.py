@@ -4,7 +4,7 @@ from urllib.parse import urljoin
 
 import pytest
 
-from tripleframe.sources.rdfxml import parse_rdfxml, resolve_iri
+from tripleframe.sources.rdfxml import NotRdfError, parse_rdfxml, resolve_iri
 from tripleframe.vocabulary import RDF
 
 NAMESPACES = f'xmlns:rdf="{RDF}" xmlns:v="v:"'
@@ -137,3 +137,27 @@ def test_internal_entities_expand_and_external_ones_are_not_fetched(tmp_path):
 @pytest.mark.parametrize("text", ["", "<a><b></a>", "<a>&nbsp;</a>", "<x:a/>", "<a/><a/>", "text"])
 def test_ill_formed_xml_is_refused(text):
     assert parse_rdfxml(text) is None
+
+
+# Well-formed XML that breaks the RDF grammar, made up for the test.
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<html><body><h1>Not Found</h1></body></html>",
+        "<v:html><v:body><v:h1>Not Found</v:h1></v:body></v:html>",
+        about("<v:p><v:A/><v:B/></v:p>"),
+        about("<v:p>text<v:A/></v:p>"),
+        about('<v:p rdf:resource="v:o">text</v:p>'),
+        about('<v:p rdf:resource="v:o" rdf:nodeID="o"/>'),
+        about('<v:p rdf:parseType="Resource" v:q="1"/>'),
+        about('<v:p rdf:datatype="v:t"><v:A/></v:p>'),
+        about("<rdf:Description/>"),
+        '<v:A rdf:about="v:s" rdf:nodeID="s"/>',
+        '<v:A rdf:nodeID="not a name"/>',
+        '<v:A colour="red"/>',
+        "<rdf:li/>",
+    ],
+)
+def test_xml_that_is_not_rdf_gives_no_statements(body):
+    with pytest.raises(NotRdfError):
+        statements(body)

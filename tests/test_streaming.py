@@ -15,7 +15,7 @@ from tripleframe.streaming.dumps import (
     FirstSightings,
 )
 from tripleframe.streaming.exports import StreamExport
-from tripleframe.streaming.folders import DocumentLoader, landing_documents
+from tripleframe.streaming.folders import DocumentLoader
 from tripleframe.streaming.job import MergedTable
 from tripleframe.streaming.patches import PATCH_SCHEMA, PatchTracker
 
@@ -91,18 +91,21 @@ def test_a_late_patch_does_not_override_a_newer_one(spark, tmp_path):
 
 
 def test_a_landing_folder_is_read_file_by_file(spark, tmp_path):
-    job = DocumentLoader(spark, f"{tmp_path}/job")
+    job = DocumentLoader(spark, f"{tmp_path}/job", f"{tmp_path}/landing", decompress=True)
     waves = [
-        {"p/a b.ttl": "@prefix p: <x:> . p:s p:p 1, 2 .", "p/bad.rdf": "<a>"},
-        {"q/b.TTL": "<x:s> <x:p> 3 .", "c.nt": "<x:s> <x:p> <x:o> .", "d.dat": "?"},
+        {".p/a b.ttl": "@prefix p: <x:> . p:s p:p 1, 2 .", "p/bad.rdf": "<a>", "empty.rdf": ""},
+        {"q/b.TTL": "<x:s> <x:p> 3 .", "_c.nt": "<x:s> <x:p> <x:o> .", "d.dat": "?", "e.ttl.gz": "?"},
     ]
     for wave in waves:
-        job.catch_up(landing_documents(spark, write_files(tmp_path / "landing", wave)))
+        write_files(tmp_path / "landing", wave)
+        job.poll()
+        job.catch_up(job.arrivals())
         forget_last_commit(job)
     assert bag(job.totals()) == bag([("turtle", "x:p", 3, 2), ("ntriples", "x:p", 1, 1)])
     sources = bag(job.statements().select("source"))
-    assert sources == {("p/a b.ttl",): 2, ("q/b.TTL",): 1, ("c.nt",): 1}
-    assert bag(job.quarantine().select("source")) == bag([("p/bad.rdf",), ("d.dat",)])
+    assert sources == {(".p/a b.ttl",): 2, ("q/b.TTL",): 1, ("_c.nt",): 1}
+    refused = ["p/bad.rdf", "empty.rdf", "d.dat", "e.ttl.gz"]
+    assert bag(job.quarantine().select("source")) == bag(zip(refused))
 
 
 @pytest.mark.parametrize("rdf_format", ["nq", "turtle"])

@@ -1,11 +1,14 @@
 """The Turtle and TriG helper. All malformed texts here are made up for the tests."""
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.naive_turtle import Malformed, NaiveTurtle
 from tests.support import bag
+from tripleframe.sources.parsed import decode
 from tripleframe.sources.turtle import parse_turtle
 from tripleframe.vocabulary import RDF, XSD
 
@@ -125,6 +128,9 @@ def test_spaces_in_iris_are_kept_on_request():
         ("<open {\n:a :p 1 .\n:b :p 2 .\n}\n:c :p 3 .", [":c :p 3"]),
         (":g {\n:a :p 1\n", [":a :p 1"]),
         ("@prefix p: <x>\n:a :p 1 .", [":a :p 1"]),
+        (':s :o 0 ;\n :p 1\n :knows :o ;\n :name "Ann" .\n:b :p 2 .', [":b :p 2", ":s :o 0"]),
+        (":s :p\n:t\n :q 2 .\n:b :p 2 .", [":b :p 2"]),
+        (decode(b':a :p "\xff" .\n:b :p 2 .'), [":b :p 2"]),
     ],
 )
 def test_recovery_keeps_sound_statements_and_invents_none(text, salvaged):
@@ -132,6 +138,45 @@ def test_recovery_keeps_sound_statements_and_invents_none(text, salvaged):
     assert parse_turtle(text, graphs=True, recover=True).skipped == 1
 
 
+SOUND = '''@prefix e: <x:> .
+e:a e:p 1 ;
+    e:knows e:b , <x:c> ,
+        e:d ;
+    e:name "Ann"@en , 'Anne' ;
+    e:home [ e:town e:t ;
+        e:geo [ e:lat "1"^^e:n ] ;
+        e:zip 7 ] ;
+    e:list (
+        e:x
+        "y"
+        [ e:z 2 ]
+    ) .
+e:g {
+    e:b
+        e:note """two
+lines""" ;
+        a e:C .
+    [ e:p e:o ; e:q 3 ] e:r ( 4 5 ) .
+}
+GRAPH <x:h> {
+    e:c e:p 6 .
+    e:d e:p 8 .
+}
+'''
+
+
+def test_no_lost_mark_and_no_cut_end_makes_recovery_invent_a_statement():
+    def unlabelled(text):
+        rows = parse_turtle(text, graphs=True, allow_spaces=True, recover=True).rows
+        return bag([re.sub(r"^b\d+$", "_", term or "") for term in row] for row in rows)
+
+    marks = [at for at, character in enumerate(SOUND) if character in ".,;'\"<>[](){}@^"]
+    for text in (SOUND[:at] + SOUND[at + 1 :] for at in marks):
+        assert unlabelled(text) <= unlabelled(SOUND) and unlabelled(text), text
+    for text in (SOUND[:at] for at in range(len(SOUND))):
+        assert unlabelled(text) <= unlabelled(SOUND), text
+
+
 _TOKENS = [*':a <b> _:b1 a "s" 1 . . ; , [ ] ( ) { } GRAPH @en ^^ """ "'.split(), "\n", ":s :p"]
 
 

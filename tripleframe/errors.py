@@ -2,7 +2,10 @@
 
 INVALID_SYNTAX = "Invalid syntax"
 XML_PARSING_ERROR = "XML parsing error"
+NOT_RDF_XML = "Invalid RDF/XML"
 UNKNOWN_FILE_TYPE = "Cannot determine file type"
+UNREADABLE_FILE = "Cannot read file"
+DATA_ERROR = "R2RML data error"
 
 
 class TripleframeError(Exception):
@@ -17,6 +20,10 @@ class FileTypeError(TripleframeError):
     """A file's syntax is unknown, or the one asked for does not exist."""
 
 
+class UnreadableFileError(TripleframeError):
+    """A listed file cannot be opened or decompressed."""
+
+
 class ExportError(TripleframeError):
     """An export cannot run. ``outcome`` is the short code under which reports list the cause."""
 
@@ -45,3 +52,7 @@ class OutputFormatError(ExportError):
 
 class QueryError(ExportError):
     outcome = "query_error"
+
+
+class DataError(ExportError):
+    outcome = "data_error"

@@ -32,6 +32,7 @@ STRING_ESCAPE = rf"""\\[tbnrf"'\\]|{NUMERIC_ESCAPE}"""
 # Letters that stand for a control character after a backslash.
 CONTROL_BY_LETTER = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f"}
 
+IRI_SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*+:"
 LANGUAGE_TAG = "[A-Za-z]++(?:-[A-Za-z0-9]++)*+"
 
 
@@ -63,14 +64,16 @@ def string_body(quote: str) -> str:
 BLANK_LABEL = f"[0-9_{NAME_START}]" + run_of(ascii_letters + digits, rf"\.*+[{NAME_PART}]")
 
 
-def _nquads_line() -> str:
+def line_pattern(allow_spaces: bool, graphs: bool) -> str:
+    """A line of N-Quads or, without ``graphs``, of N-Triples."""
     gap = r"[ \t]*+"
     has_scheme = r"(?=https?:|[A-Za-z \\][A-Za-z0-9+.\- \\]*+:)"
-    iri = f"<{has_scheme}({iri_body(allow_spaces=True)})>"
+    iri = f"<{has_scheme}({iri_body(allow_spaces)})>"
     node = f"(?:{iri}|(_):({BLANK_LABEL}))"
     string = '(")({})"'.format(string_body('"'))
     literal = rf"{string}{gap}(?:\^\^{gap}{iri}|@({LANGUAGE_TAG}))?"
-    statement = rf"{node}{gap}{iri}{gap}(?:{node}|{literal}){gap}{node}?{gap}\.{gap}"
+    graph = f"{node}?{gap}" if graphs else ""
+    statement = rf"{node}{gap}{iri}{gap}(?:{node}|{literal}){gap}{graph}\.{gap}"
     return rf"\uFEFF?{gap}(?:{statement})?(?:#[^\r\n]*+)?\r?"
 
 
@@ -79,4 +82,4 @@ def _nquads_line() -> str:
 #   predicate  IRI
 #   object     IRI, "_", label, opening quote, text, datatype, language
 #   graph      IRI, "_", label
-NQUADS_LINE = _nquads_line()
+NQUADS_LINE = line_pattern(allow_spaces=True, graphs=True)

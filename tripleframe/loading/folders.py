@@ -1,36 +1,46 @@
-"""Load a folder of RDF files into a statement table."""
+"""Check a folder of RDF files, or load it into a statement table.
 
+Every file that the pattern matches is accounted for, and none can stop the job. With ``decompress``,
+files ending in ``.gz``, ``.bz2``, ``.zst`` or ``.deflate`` are read by the ending before that.
+"""
+
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleframe.errors import INVALID_SYNTAX
+from tripleframe.errors import NOT_RDF_XML, UNKNOWN_FILE_TYPE
 from tripleframe.loading.quarantine import LoadResult, Routing
 from tripleframe.model import TERM_COLUMNS
-from tripleframe.operators.joins import splittable_join
-from tripleframe.session import default_settings, many_files_settings
 from tripleframe.sources import lines
-from tripleframe.sources.documents import EXPANDED, parse_documents
+from tripleframe.sources.documents import EXPANDED
 from tripleframe.sources.files import PIECE_BYTES, RdfFiles
 from tripleframe.storage import materialize
-from tripleframe.syntaxes import LINE_SYNTAXES
+from tripleframe.syntaxes import LINE_SYNTAXES, dump_syntax_of
 
-_DUMP_ROUTING = Routing(("source", *TERM_COLUMNS), ("source", "line"))
+_DUMP_ROUTING = Routing(("source", *TERM_COLUMNS), ("source", "line_no", "line"))
 _CRAWL_ROUTING = Routing(("source", *TERM_COLUMNS), ("source", "error", "error_line"))
 
 
 def load_dumps(
-    spark: SparkSession, root: str, pattern: str, target: str, mode: str = "errorifexists"
+    spark: SparkSession,
+    root: str,
+    pattern: str,
+    target: str,
+    mode: str = "errorifexists",
+    decompress: bool = False,
 ) -> LoadResult:
-    """Load the N-Triples and N-Quads files that ``pattern`` matches under ``root``.
+    """Load the ``.nt`` and ``.nq`` files that ``pattern`` matches under ``root``.
 
     Each line stands alone: IRIs may hold spaces, and a line that is otherwise malformed goes to
-    quarantine. Other files are ignored. One pass, without a shuffle.
+    quarantine. A null line there marks where a file could not be read on. Other files are ignored.
+    The lines are parsed once and never shuffled.
     """
-    files = RdfFiles(spark, f"{root}/{pattern}", relative_to=root)
-    with default_settings(spark, many_files_settings(spark)):
-        return _DUMP_ROUTING.write(judged_lines(files.lines()), line_loads(), target, mode)
+    files = RdfFiles.matching(
+        spark, f"{root}/{pattern}", syntax=dump_syntax_of, relative_to=root, decompress=decompress
+    )
+    return _DUMP_ROUTING.write(judged_lines(files.lines()), line_loads(), target, mode)
 
 
 def load_crawl(
@@ -39,17 +49,46 @@ def load_crawl(
     pattern: str,
     target: str,
     mode: str = "errorifexists",
+    decompress: bool = False,
     piece_bytes: int = PIECE_BYTES,
 ) -> LoadResult:
     """Load the files that ``pattern`` matches under ``root``, each in the syntax of its ending.
 
     Files are read strictly, with prefixes expanded, and load whole or not at all. The quarantine
-    lists the unreadable ones with their ``error``.
+    lists the unreadable ones with their ``error`` and its line.
+    """
+    files = RdfFiles.matching(spark, f"{root}/{pattern}", relative_to=root, decompress=decompress)
+    records = crawl_records(files, piece_bytes=piece_bytes).withColumnRenamed("path", "source")
+    return _CRAWL_ROUTING.write(records, F.col("error").isNull(), target, mode)
+
+
+def validate_folder(
+    spark: SparkSession, root: str, pattern: str = "*", decompress: bool = False
+) -> DataFrame:
+    """One row per file: its ``path``, and the ``error`` and ``error_line`` of a strict read, if any.
+
+    XML is judged only on being well-formed. Nothing is loaded.
+    """
+    files = RdfFiles.matching(spark, f"{root}/{pattern}", relative_to=root, decompress=decompress)
+    errors = crawl_records(files, columns=()).where(F.col("error") != NOT_RDF_XML)
+    return files.table.join(errors, "path", "left").select("path", "error", "error_line")
+
+
+def crawl_records(
+    files: RdfFiles, columns: Sequence[str] = TERM_COLUMNS, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """A record with the ``error`` of each unreadable file, and the other files' statements.
+
+    Without ``columns``, the statements are left out.
     """
-    files = RdfFiles(spark, f"{root}/{pattern}", relative_to=root)
-    with default_settings(spark, many_files_settings(spark)):
-        records = _crawl_records(files, piece_bytes).withColumnRenamed("path", "source")
-        return _CRAWL_ROUTING.write(records, F.col("error").isNull(), target, mode)
+    unknown = files.table.where("syntax IS NULL").withColumn("error", F.lit(UNKNOWN_FILE_TYPE))
+    nested = files.records(EXPANDED, columns, piece_bytes)
+    parts = [nested.where("is_statement OR error IS NOT NULL"), unknown]
+    if files.holds(*LINE_SYNTAXES):
+        failing = materialize(lines.failing_files(file_lines := files.lines()))
+        parts += [failing, lines.sound_file_statements(file_lines, failing)] if columns else [failing]
+    records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return records.select("path", "syntax", "error", "error_line", *columns)
 
 
 def judged_lines(dump_lines: DataFrame) -> DataFrame:
@@ -61,32 +100,3 @@ def judged_lines(dump_lines: DataFrame) -> DataFrame:
 def line_loads() -> Column:
     """Whether a parsed line gives a statement to a lenient load."""
     return F.col("verdict").isin(*lines.KEPT_WHEN_LENIENT)
-
-
-def _crawl_records(files: RdfFiles, piece_bytes: int) -> DataFrame:
-    """The statements of the readable files, and a record with the ``error`` of each other file."""
-    whole = parse_documents(files.documents(piece_bytes), EXPANDED)
-    parts = [whole.where("is_statement OR error IS NOT NULL")]
-    if files.holds(*LINE_SYNTAXES):
-        parts += _whole_line_files(files.lines())
-    if (pieces := files.pieces(EXPANDED, piece_bytes)) is not None:
-        parts += _whole_pieced_files(pieces)
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-
-
-def _whole_line_files(file_lines: DataFrame) -> list[DataFrame]:
-    """The statements of the files without a bad line, and a record of each other file."""
-    failing = materialize(lines.check_line_files(file_lines).where("NOT passes"))
-    errors = failing.select("path", F.lit(INVALID_SYNTAX).alias("error"))
-    return [lines.sound_file_statements(file_lines, failing), errors]
-
-
-def _whole_pieced_files(pieces: DataFrame) -> list[DataFrame]:
-    """The statements of the files without a bad piece, and a record of each other file."""
-    records = materialize(parse_documents(pieces, EXPANDED))
-    errors = materialize(
-        records.where("error IS NOT NULL")
-        .groupBy("path")
-        .agg(F.min("error").alias("error"), F.min("error_line").alias("error_line"))
-    )
-    return [splittable_join(records.where("is_statement"), errors, ["path"], "left_anti"), errors]

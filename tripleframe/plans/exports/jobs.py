@@ -27,7 +27,6 @@ from tripleframe.plans.tables import (
     STAFF_TABLES,
     bundled_mapping,
     dump_statements,
-    read_spread,
     read_table,
     register_views,
 )
@@ -42,31 +41,31 @@ logger = logging.getLogger(__name__)
 
 def write_ntriples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the store as N-Triples, without its graphs."""
-    return written_lines(spark, _dump(read_spread(spark, data_dir, "quads"), NTRIPLES))
+    return written_lines(spark, _dump(read_table(spark, data_dir, "quads"), NTRIPLES))
 
 
 def write_nquads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the store as N-Quads."""
-    return written_lines(spark, _dump(read_spread(spark, data_dir, "quads"), NQUADS))
+    return written_lines(spark, _dump(read_table(spark, data_dir, "quads"), NQUADS))
 
 
 def write_turtle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the store as Turtle in subject blocks."""
-    folder = _dump(read_spread(spark, data_dir, "quads"), TURTLE)
+    folder = _dump(read_table(spark, data_dir, "quads"), TURTLE)
     columns = (*TRIPLE_COLUMNS, *LITERAL_COLUMNS, "subject_kind", "object_kind")
     return read_triples(spark, folder, columns=columns)
 
 
 def roundtrip_long_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry whole documents and raw web pages through N-Quads and back, as one literal each."""
-    texts = read_spread(spark, data_dir, "documents").select(
+    texts = read_table(spark, data_dir, "documents").select(
         F.lit(EX + "documents").alias("graph"),
         F.concat(F.lit(KG + "document/"), "doc_id").alias("subject"),
         F.lit(EX + "text").alias("predicate"),
         F.col("text").alias("object"),
         F.when(matches_whole(F.col("lang"), LANGUAGE_TAG), F.col("lang")).alias("object_lang"),
     )
-    pages = read_spread(spark, data_dir, "pages").select(
+    pages = read_table(spark, data_dir, "pages").select(
         F.concat(F.lit(KG + "page/"), "page_id").alias("subject"),
         F.lit(EX + "html").alias("predicate"),
         F.col("html").alias("object"),
@@ -98,8 +97,7 @@ def export_full_nquads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_order_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the warehouse's customers, orders and order lines as linked data."""
-    for name in ("customer", "orders", "lineitem"):
-        read_spread(spark, data_dir, name).createOrReplaceTempView(name)
+    register_views(spark, data_dir, "customer", "orders", "lineitem")
     folder = _export(spark, None, "orders")
     return read_triples(spark, folder, columns=(*TRIPLE_COLUMNS, "object_datatype"))
 

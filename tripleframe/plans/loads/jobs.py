@@ -6,7 +6,7 @@ from tripleframe.loading.convert import convert_to_nquads
 from tripleframe.loading.merge import merge_statements
 from tripleframe.loading.patches import PATCH_KEY, apply_patches
 from tripleframe.model import EXTENDED_COLUMNS
-from tripleframe.plans.tables import dump_statements, read_spread, read_table
+from tripleframe.plans.tables import dump_statements, read_table
 from tripleframe.sinks.files import written_lines
 from tripleframe.storage import scratch_folder
 
@@ -21,12 +21,12 @@ def load_merge_new_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_apply_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the patch feed to a copy of the store, and return the patched store."""
     store = read_table(spark, data_dir, "quads")
-    patches = read_spread(spark, data_dir, "patch_lines")
+    patches = read_table(spark, data_dir, "patch_lines")
     patched = apply_patches(store, patches, scratch_folder(spark, "patched"))
     return patched.statements.select(*PATCH_KEY, "source")
 
 
 def convert_files_to_nquads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the crawl into one N-Quads dump, and return its lines."""
-    documents = read_spread(spark, data_dir, "rdf_files")
+    documents = read_table(spark, data_dir, "rdf_files")
     return written_lines(spark, convert_to_nquads(documents, scratch_folder(spark, "dump")).dump)

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleframe.errors import NOT_RDF_XML
 from tripleframe.model import STATEMENT_COLUMNS
 from tripleframe.operators.canonical import document_digests
 from tripleframe.operators.versions import version_differences
-from tripleframe.plans.tables import read_spread
+from tripleframe.plans.tables import read_table
 from tripleframe.sources.documents import (
     AS_WRITTEN,
     EXPANDED,
     ReadOptions,
     check_documents,
+    document_declarations,
     document_statements,
     parse_documents,
 )
@@ -36,12 +38,12 @@ def scan_nquads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dump file: whether it passes a strict read, and where it first fails."""
-    return check_line_files(read_spread(spark, data_dir, "dump_lines"))
+    return check_line_files(read_table(spark, data_dir, "dump_lines"))
 
 
 def scan_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dump line that a strict read refuses, so that its publisher can repair it."""
-    rejected = rejected_lines(read_spread(spark, data_dir, "dump_lines"))
+    rejected = rejected_lines(read_table(spark, data_dir, "dump_lines"))
     return rejected.select("path", "line_no", "reason", "line")
 
 
@@ -65,9 +67,15 @@ def scan_expand_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _statements(_files(spark, data_dir, "rdf_files", TURTLE, TRIG), EXPANDED)
 
 
+def scan_prefix_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefixes and bases that Turtle and TriG documents declare, to interpret their names."""
+    declared = document_declarations(read_table(spark, data_dir, "rdf_files"))
+    return declared.selectExpr("file_id", "position", "path AS source", "kind", "prefix", "iri")
+
+
 def scan_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole crawl, keeping IRIs with spaces and dropping broken dump lines one by one."""
-    return _statements(read_spread(spark, data_dir, "rdf_files"), ReadOptions(strict_parsing=False))
+    return _statements(read_table(spark, data_dir, "rdf_files"), ReadOptions(strict_parsing=False))
 
 
 def scan_lenient_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +94,15 @@ def scan_lenient_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_strict_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Turtle, TriG and RDF/XML documents that a strict read refuses, and why."""
+    """The Turtle, TriG and RDF/XML documents that are not well-formed, and why."""
     checked = check_documents(_files(spark, data_dir, "rdf_files", *NESTED_SYNTAXES))
-    return checked.where("status = 'malformed'").select("path", "error", "error_line")
+    refused = checked.where("status = 'malformed'").where(F.col("error") != NOT_RDF_XML)
+    return refused.select("path", "error", "error_line")
 
 
 def scan_file_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents read as Turtle, whatever their ending, to expose mislabelled files."""
-    documents = read_spread(spark, data_dir, "rdf_files").select("path", "content").dropna()
+    documents = read_table(spark, data_dir, "rdf_files").select("path", "content").dropna()
     return check_documents(documents, ReadOptions(file_type="ttl")).selectExpr(
         "path", "error IS NULL AS readable", "if(error IS NULL, statements, NULL) AS statements"
     )
@@ -102,24 +111,24 @@ def scan_file_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the language and predicate of all dumps and documents. All text is still validated."""
     columns = ("object_lang", "predicate")
-    dumps = line_statements(read_spread(spark, data_dir, "dump_lines"), strict_parsing=False)
-    documents = read_spread(spark, data_dir, "rdf_files").select("path", "content")
+    dumps = line_statements(read_table(spark, data_dir, "dump_lines"), strict_parsing=False)
+    documents = read_table(spark, data_dir, "rdf_files").select("path", "content")
     crawl = document_statements(documents, EXPANDED, columns)
     return dumps.select(*columns).union(crawl.select(*columns))
 
 
 def diff_document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many statements each new fetch of a document kept, added and removed."""
-    return version_differences(read_spread(spark, data_dir, "rdf_files"))
+    return version_differences(read_table(spark, data_dir, "rdf_files"))
 
 
 def canonical_graph_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A digest per document that is the same for equal graphs, whatever their syntax and labels."""
-    return document_digests(read_spread(spark, data_dir, "rdf_files"))
+    return document_digests(read_table(spark, data_dir, "rdf_files"))
 
 
 def _files(spark: SparkSession, data_dir: str, table: str, *syntaxes: str) -> DataFrame:
-    return read_spread(spark, data_dir, table).where(syntax_of(F.col("path")).isin(*syntaxes))
+    return read_table(spark, data_dir, table).where(syntax_of(F.col("path")).isin(*syntaxes))
 
 
 def _statements(documents: DataFrame, options: ReadOptions) -> DataFrame:

@@ -6,36 +6,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tripleframe.sources.lines import line_statements
-from tripleframe.storage import size_in_bytes
 
 KG = "http://kg.example/"
 EX = "http://kg.example/ns#"
 
 STAFF_TABLES = ("employees", "departments", "projects", "assignments")
 
-_ROW_GROUP_BYTES = 128 * 2**20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table ahead of costly per-row work, such as parsing, so that all cores take part.
-
-    Only a table too small to give each core a row group of its own is shuffled for that. Short
-    runs of neighbouring rows stay together.
-    """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if size_in_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _ROW_GROUP_BYTES:
-        run = "xxhash64(_metadata.file_name, _metadata.row_index div 16) AS run"
-        return table.selectExpr("*", run).repartition(cores, "run").drop("run")
-    return table
-
-
 def dump_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements of ``dump_lines``, read leniently, with each line's path as ``source``."""
-    statements = line_statements(read_spread(spark, data_dir, "dump_lines"), strict_parsing=False)
+    statements = line_statements(read_table(spark, data_dir, "dump_lines"), strict_parsing=False)
     return statements.withColumnRenamed("path", "source")
 
 

@@ -16,13 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripleframe.errors import INVALID_SYNTAX, UNKNOWN_FILE_TYPE, XML_PARSING_ERROR
+from tripleframe.errors import INVALID_SYNTAX, NOT_RDF_XML, UNKNOWN_FILE_TYPE, XML_PARSING_ERROR
 from tripleframe.model import TERM_COLUMNS
 from tripleframe.sources.nquads import parse_nquads
-from tripleframe.sources.parsed import Context
-from tripleframe.sources.rdfxml import parse_rdfxml
-from tripleframe.sources.turtle import parse_turtle
-from tripleframe.syntaxes import LINE_SYNTAXES, NQUADS, RDFXML, TRIG, input_syntax, syntax_of
+from tripleframe.sources.parsed import Context, decode
+from tripleframe.sources.rdfxml import NotRdfError, parse_rdfxml
+from tripleframe.sources.turtle import parse_turtle, turtle_declarations
+from tripleframe.syntaxes import (
+    LINE_SYNTAXES,
+    NQUADS,
+    RDFXML,
+    TRIG,
+    TURTLE,
+    input_syntax,
+    syntax_of,
+)
 
 MISSING_CONTENT = "No content"
 
@@ -49,12 +57,14 @@ class ReadOptions:
     prefix_expansion: turn declared prefixed names of Turtle and TriG into full IRIs.
     file_type: read everything in this syntax, whatever the ending.
     recover: skip the damaged passages of Turtle and TriG instead of refusing the document.
+    distinct_labels: respell blank labels so that no two nodes of a document can share one.
     """
 
     strict_parsing: bool = True
     prefix_expansion: bool = False
     file_type: str | None = None
     recover: bool = False
+    distinct_labels: bool = False
 
     def __post_init__(self):
         if self.file_type is not None:
@@ -99,6 +109,30 @@ def check_documents(documents: DataFrame, options: ReadOptions = AS_WRITTEN) ->
     return document_records(parse_documents(documents, options, columns=()))
 
 
+def document_declarations(documents: DataFrame) -> DataFrame:
+    """One row per prefix or base directive of the well-formed Turtle and TriG documents.
+
+    It has the directive's ``position`` from 1, its ``kind``, and the ``prefix`` and ``iri``.
+    """
+
+    @F.udf("array<struct<prefix string, iri string>>", useArrow=True)
+    def declarations(content: bytes, graphs: bool) -> list[tuple]:
+        return turtle_declarations(decode(content), graphs)
+
+    syntax = F.col("syntax") if "syntax" in documents.columns else syntax_of(F.col("path"))
+    found = F.posexplode(declarations(F.col("content").cast("binary"), syntax == TRIG))
+    return (
+        documents.where(syntax.isin(TURTLE, TRIG) & F.col("content").isNotNull())
+        .select("*", found.alias("place", "declared"))
+        .selectExpr(
+            *documents.drop("content").columns,
+            "place + 1L AS position",
+            "if(declared.prefix IS NULL, 'base', 'prefix') AS kind",
+            "declared.*",
+        )
+    )
+
+
 def statement_records(records: DataFrame) -> DataFrame:
     """The statements among the records of :func:`parse_documents`."""
     return records.where("is_statement").drop("is_statement", *REPORT_COLUMNS)
@@ -132,6 +166,7 @@ def turtle_settings(syntax: str, options: ReadOptions) -> dict[str, bool]:
         "allow_spaces": not options.strict_parsing,
         "expand_prefixes": options.prefix_expansion,
         "recover": options.recover,
+        "distinct_labels": options.distinct_labels,
     }
 
 
@@ -189,21 +224,17 @@ def _parse_one(
         return [], MISSING_CONTENT, None, 0
     if syntax is None:
         return [], UNKNOWN_FILE_TYPE, None, 0
-    try:
-        text = content.decode()
-    except UnicodeDecodeError as problem:
-        if syntax != RDFXML:
-            return [], INVALID_SYNTAX, 1 + content.count(b"\n", 0, problem.start), 0
-        # XML that is not UTF-8 names its own encoding.
-        text = content
     start = Context(*json.loads(context))
     if syntax == RDFXML:
-        rows = parse_rdfxml(text, start)
+        try:
+            rows = parse_rdfxml(content, start, options.distinct_labels)
+        except NotRdfError:
+            return [], NOT_RDF_XML, None, 0
         return ([], XML_PARSING_ERROR, None, 0) if rows is None else (rows, None, None, 0)
+    text = decode(content)
     if syntax in LINE_SYNTAXES:
         parsed = parse_nquads(text, graphs=syntax == NQUADS, strict=options.strict_parsing)
     else:
-        settings = turtle_settings(syntax, options)
-        parsed = parse_turtle(text, context=start, is_last=is_last, **settings)
+        parsed = parse_turtle(text, start, is_last, **turtle_settings(syntax, options))
     error = INVALID_SYNTAX if parsed.refused else None
     return parsed.rows, error, parsed.error_line, parsed.skipped

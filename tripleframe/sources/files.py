@@ -1,36 +1,38 @@
-"""RDF files on any file system that Spark can reach."""
+"""RDF files in a local folder, in HDFS or in an object store."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleframe.errors import UNKNOWN_FILE_TYPE, FileTypeError, NoFilesError
+from tripleframe.errors import UNKNOWN_FILE_TYPE, UNREADABLE_FILE, FileTypeError, NoFilesError
 from tripleframe.model import EXTENDED_COLUMNS, STATEMENT_COLUMNS, TERM_COLUMNS
-from tripleframe.session import default_settings, many_files_settings
-from tripleframe.sources.documents import ReadOptions, parse_documents, statements_or_fail
+from tripleframe.sources.documents import (
+    MISSING_CONTENT,
+    ReadOptions,
+    parse_documents,
+    statements_or_fail,
+)
 from tripleframe.sources.lines import line_statements
-from tripleframe.sources.pieces import cut_documents
+from tripleframe.sources.listing import list_files
+from tripleframe.sources.pieces import cut_files, read_pieces, unpack_large
+from tripleframe.sources.splits import read_lines
 from tripleframe.storage import qualified
 from tripleframe.syntaxes import (
-    COMPRESSION_SUFFIX,
     LINE_SYNTAXES,
     NESTED_SYNTAXES,
-    RDFXML,
-    input_syntax,
-    stored_syntax,
-    stored_syntax_of,
+    codec_of,
+    stored_name,
+    syntax_of,
 )
 
-PIECE_BYTES = 8 * 2**20
-# Cutting parses a file twice, so it pays only from several pieces on.
-_FEWEST_PIECES = 8
-_COMPRESSION_RATIO = 16
+PIECE_BYTES = 16 * 2**20
 
-_LINE_IN_FIRST_SPLIT = "if(_metadata.file_block_start = 0, monotonically_increasing_id() + 1, NULL)"
+# What opening a file costs, and the least that a task is started for, in bytes of reading.
+_OPEN_COST = 2**14
+_SMALLEST_TASK = 2**20
 
 
 def read_triples(
@@ -46,144 +48,116 @@ def read_triples(
 ) -> DataFrame:
     """Read a file, a folder or a pattern as one statement table, repeats kept.
 
-    strict_parsing: fail on any malformed statement. If off, IRIs may hold spaces and other damage
-        is skipped; ill-formed XML fails either way.
+    strict_parsing: fail on any malformed statement, with its file and line. If off, IRIs may hold
+        spaces and other damage is skipped; XML that is not sound RDF/XML fails either way.
     prefix_expansion: turn the prefixed names of Turtle and TriG into full IRIs.
     file_type: read every file in this syntax instead of the one its ending names.
     columns: the columns to return, in order. The default is the six statement columns.
     extended: by default, also return the three kinds, which writers need, and ``source``.
-    piece_bytes: Turtle, TriG and RDF/XML files of several times this size are read in pieces.
+    piece_bytes: how much of a Turtle, TriG or RDF/XML file one task reads. It changes no result.
     """
     options = ReadOptions(strict_parsing, prefix_expansion, file_type, recover=not strict_parsing)
     if columns is None:
         columns = EXTENDED_COLUMNS if extended else STATEMENT_COLUMNS
-    files = RdfFiles(spark, path, file_type)
+    files = RdfFiles.matching(
+        spark, path, syntax=lambda name: syntax_of(name, file_type), decompress=True
+    )
     files.require_known_syntaxes()
     parts = []
     if files.holds(*LINE_SYNTAXES):
-        parts.append(line_statements(files.lines(), strict_parsing))
+        parts.append(line_statements(files.lines(tolerant=False), strict_parsing))
     if files.holds(*NESTED_SYNTAXES):
         terms = [name for name in TERM_COLUMNS if name in columns] or ["subject"]
-        for texts in (files.documents(piece_bytes), files.pieces(options, piece_bytes)):
-            if texts is not None:
-                parts.append(statements_or_fail(parse_documents(texts, options, terms)))
+        parts.append(statements_or_fail(files.records(options, terms, piece_bytes)))
     named = (part.withColumnRenamed("path", "source").select(*columns) for part in parts)
     return reduce(DataFrame.union, named)
 
 
 class RdfFiles:
-    """The files that a path, folder or pattern matches, each with its syntax.
+    """The files of a listing, each with the ``syntax`` of its name. Only totals leave the cluster.
 
-    Paths are reported in full, or from the folder ``relative_to``. As everywhere in Spark, names
-    that start with ``_`` or ``.`` are not data.
+    Paths are reported in full, or from the folder ``relative_to``. With ``decompress``, a name's
+    compression suffix picks a codec and is passed over.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
-        pattern: str,
-        file_type: str | None = None,
+        listing: DataFrame,
+        syntax: Callable[[Column], Column] = syntax_of,
         relative_to: str | None = None,
+        decompress: bool = False,
     ):
-        forced = None if file_type is None else input_syntax(file_type)
-        self._spark, self._pattern = spark, pattern
-        self._root = None if relative_to is None else qualified(spark, relative_to)
-        self._text = self._scan("text", lineSep="\n")
-        self._syntax_by_uri = {uri: forced or stored_syntax(uri) for uri in _listed(self._text)}
-        self._syntaxes = set(self._syntax_by_uri.values())
-        if not self._syntax_by_uri:
-            raise self._no_files()
+        self._spark, file = listing.sparkSession, F.col("file")
+        root = "" if relative_to is None else qualified(self._spark, relative_to) + "/"
+        self.table = listing.select(
+            "file",
+            "size",
+            F.substr(file, F.lit(len(root) + 1)).alias("path"),
+            syntax(stored_name(file) if decompress else file).alias("syntax"),
+            (codec_of(file) if decompress else F.lit(None).cast("string")).alias("codec"),
+        )
+        self._totals = _totals(self.table)
+
+    @classmethod
+    def matching(cls, spark: SparkSession, pattern: str, **options) -> "RdfFiles":
+        files = cls(list_files(spark, pattern), **options)
+        if not files._totals:
+            raise NoFilesError(f"No files found matching: {pattern}")
+        return files
 
     def holds(self, *syntaxes: str | None) -> bool:
-        return not self._syntaxes.isdisjoint(syntaxes)
+        return not self._totals.keys().isdisjoint(syntaxes)
 
     def require_known_syntaxes(self) -> None:
-        for uri, syntax in self._syntax_by_uri.items():
-            if syntax is None:
-                raise FileTypeError(f"{UNKNOWN_FILE_TYPE} for {uri}. Name it with file_type")
-
-    def lines(self) -> DataFrame:
-        """``path``, ``syntax`` and ``line`` of the line files, which Spark splits over tasks.
+        if self.holds(None):
+            example = self._totals[None].first_path
+            raise FileTypeError(f"{UNKNOWN_FILE_TYPE} for {example}. Name it with file_type")
 
-        A scan does not count lines, so ``line_no`` is known only in the first split of a lone file.
-        """
-        is_lone = len(self._syntax_by_uri) == 1
-        number = _LINE_IN_FIRST_SPLIT if is_lone else "bigint(NULL)"
-        return self._rows(self._text, LINE_SYNTAXES, "value AS line", f"{number} AS line_no")
+    def lines(self, tolerant: bool = True) -> DataFrame:
+        """``path``, ``syntax``, ``line_no`` and ``line`` of the N-Triples and N-Quads files."""
+        largest = self._spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        tasks, split_bytes = self._share(self._totals, LINE_SYNTAXES, largest)
+        return read_lines(self._of(LINE_SYNTAXES), split_bytes, tasks, tolerant)
 
-    def documents(self, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-        """``path``, ``syntax`` and ``content`` of the other files, unless they are large.
+    def records(
+        self,
+        options: ReadOptions,
+        columns: Sequence[str] = TERM_COLUMNS,
+        piece_bytes: int = PIECE_BYTES,
+    ) -> DataFrame:
+        """The records of ``parse_documents`` for the Turtle, TriG and RDF/XML files.
 
-        Files of unknown syntax are not opened, and have empty content.
+        A refused file has one record with its error, and no statements.
         """
-        small = self._scan("text", wholetext=True).where(~_is_large(piece_bytes))
-        read = self._rows(small, NESTED_SYNTAXES, "value AS content")
-        return read.unionByName(self._unread()) if self.holds(None, RDFXML) else read
-
-    def pieces(self, options: ReadOptions, piece_bytes: int = PIECE_BYTES) -> DataFrame | None:
-        """The large ones among those files, cut into pieces; ``None`` if there are none."""
-        large = self._text.where(_is_large(piece_bytes))
-        offset = "_metadata.file_block_start AS offset"
-        lines = self._rows(large, NESTED_SYNTAXES, "value AS line", offset)
-        return None if lines.isEmpty() else cut_documents(lines, options, piece_bytes)
-
-    def _unread(self) -> DataFrame:
-        """The files that are faulty unopened: those of unknown syntax, and empty XML files."""
-        listed = self._syntax_by_uri.items()
-        doubtful = {uri: syntax for uri, syntax in listed if syntax in (None, RDFXML)}
-        uris = pa.array(doubtful.keys(), pa.string())
-        syntaxes = pa.array(doubtful.values(), pa.string())
-        listing = self._spark.createDataFrame(pa.table({"uri": uris, "syntax": syntaxes}))
-        # Scans pass over empty files, so those are the listed files that a scan does not return.
-        filled = self._scan("binaryFile").select(F.col("_metadata.file_path").alias("uri"))
-        read = filled.where(self._syntax(F.col("uri")).isNotNull())
-        return listing.join(read, "uri", "left_anti").select(
-            reported_path(F.col("uri"), self._root).alias("path"),
-            "syntax",
-            F.lit("").alias("content"),
-        )
-
-    def _rows(self, scan: DataFrame, syntaxes: Sequence[str], *columns: str) -> DataFrame:
-        uri = F.col("_metadata.file_path")
-        # A condition on file metadata is applied to the listing, so other files are not opened.
-        return scan.select(
-            reported_path(uri, self._root).alias("path"),
-            self._syntax(uri).alias("syntax"),
-            *map(F.expr, columns),
-        ).where(F.col("syntax").isin(*syntaxes))
-
-    def _syntax(self, uri: Column) -> Column:
-        if len(self._syntaxes) == 1:
-            return F.lit(next(iter(self._syntaxes))).cast("string")
-        return stored_syntax_of(uri, expected=self._syntax_by_uri)
-
-    def _scan(self, source: str, **options) -> DataFrame:
-        reader = self._spark.read.format(source).options(recursiveFileLookup=True, **options)
-        try:
-            with default_settings(self._spark, many_files_settings(self._spark)):
-                return reader.load(self._pattern)
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                raise self._no_files() from None
-            raise
-
-    def _no_files(self) -> NoFilesError:
-        return NoFilesError(f"No files found matching: {self._pattern}")
-
-
-def reported_path(uri: Column, root: str | None) -> Column:
-    """A scanned file's URI without its percent codes, and from the qualified folder ``root``."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    path = F.when(uri.contains("%"), decoded).otherwise(uri)
-    return path if root is None else F.substr(path, F.lit(len(root) + 2))
-
-
-def _is_large(piece_bytes: int) -> Column:
-    compressed = F.col("_metadata.file_name").rlike(f"{COMPRESSION_SUFFIX}$")
-    size = F.col("_metadata.file_size") * F.when(compressed, _COMPRESSION_RATIO).otherwise(1)
-    return size > _FEWEST_PIECES * piece_bytes
-
-
-def _listed(scan: DataFrame) -> list[str]:
-    """The URIs of a scan's files, spelled as its rows spell them."""
-    return [uri.replace(":///", ":/", 1) for uri in scan.inputFiles()]
+        # Blocks start at even offsets, so that they do not split a unit of UTF-16.
+        files, totals, step = self._of(NESTED_SYNTAXES), self._totals, piece_bytes + piece_bytes % 2
+        tasks, _ = self._share(totals, NESTED_SYNTAXES, PIECE_BYTES)
+        if any(totals[syntax].compressed for syntax in totals.keys() & NESTED_SYNTAXES):
+            files = unpack_large(files.repartition(tasks), step)
+            tasks, _ = self._share(totals := _totals(files), NESTED_SYNTAXES, PIECE_BYTES)
+        if any(totals[syntax].largest > step for syntax in totals.keys() & NESTED_SYNTAXES):
+            tasks = max(tasks, self._spark.sparkContext.defaultParallelism)
+            pieces = cut_files(files.where(F.col("size") > step), options, step, tasks)
+            files = pieces.unionByName(files.where(F.col("size") <= step), allowMissingColumns=True)
+        records = parse_documents(read_pieces(files.repartition(tasks)), options, columns)
+        return records.replace(MISSING_CONTENT, UNREADABLE_FILE, "error")
+
+    def _of(self, syntaxes: Sequence[str]) -> DataFrame:
+        return self.table.where(F.col("syntax").isin(*syntaxes))
+
+    def _share(self, totals: dict, syntaxes: Sequence[str], largest: int) -> tuple[int, int]:
+        """How many tasks read these files, and how many bytes each, as Spark plans a scan."""
+        work = sum(totals[syntax].work for syntax in totals.keys() & syntaxes)
+        per_core = math.ceil(work / self._spark.sparkContext.defaultParallelism)
+        each = min(largest, max(per_core, _SMALLEST_TASK))
+        return max(math.ceil(work / each), 1), each
+
+
+def _totals(files: DataFrame) -> dict:
+    summaries = files.groupBy("syntax").agg(
+        F.sum(F.col("size") + _OPEN_COST).alias("work"),
+        F.max("size").alias("largest"),
+        F.count("codec").alias("compressed"),
+        F.min("path").alias("first_path"),
+    )
+    return {row.syntax: row for row in summaries.collect()}

@@ -4,7 +4,7 @@ One regular expression validates and splits each line in the JVM. Lines are inde
 other, so nothing here shuffles, and the same functions serve batches and streams.
 
 Every function takes a frame with the columns ``path`` and ``line``. An optional ``syntax`` column
-overrides the path's ending. Rows in neither syntax are left out; other columns are carried along.
+overrides the ending ``.nt`` or ``.nq``. Other rows are left out; other columns are carried along.
 """
 
 from functools import cache
@@ -12,13 +12,13 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripleframe.errors import INVALID_SYNTAX
-from tripleframe.functions.escapes import unescape
-from tripleframe.functions.grammar import NQUADS_LINE
+from tripleframe.errors import INVALID_SYNTAX, UNREADABLE_FILE
+from tripleframe.functions.escapes import matches_whole, unescape
+from tripleframe.functions.grammar import NQUADS_LINE, line_pattern
 from tripleframe.model import BLANK, IRI, LITERAL
 from tripleframe.operators.joins import splittable_join
 from tripleframe.storage import materialize
-from tripleframe.syntaxes import LINE_SYNTAXES, NTRIPLES, syntax_of
+from tripleframe.syntaxes import LINE_SYNTAXES, NTRIPLES, dump_syntax_of
 
 # What a line turns out to be.
 STATEMENT = "statement"
@@ -93,27 +93,48 @@ def check_line_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def sound_file_statements(lines: DataFrame, checks: DataFrame | None = None) -> DataFrame:
+def failing_files(lines: DataFrame) -> DataFrame:
+    """The ``path``, ``syntax``, ``error`` and ``error_line`` of each file with a malformed line.
+
+    Lines are only matched here, not taken apart.
+    """
+    triple, quad = (matches_whole(F.col("line"), line_pattern(False, g)) for g in (False, True))
+    sound = F.when(F.col("syntax") == NTRIPLES, triple).otherwise(quad) & F.is_valid_utf8("line")
+    is_read = F.bool_and(F.col("line").isNotNull())
+    return (
+        _in_line_syntax(lines)
+        .where(~F.coalesce(sound, F.lit(False)))
+        .groupBy("path", "syntax")
+        .agg(
+            F.when(is_read, INVALID_SYNTAX).otherwise(UNREADABLE_FILE).alias("error"),
+            F.when(is_read, F.min(_line_number(lines))).alias("error_line"),
+        )
+    )
+
+
+def sound_file_statements(lines: DataFrame, failing: DataFrame | None = None) -> DataFrame:
     """The statements of the files that pass a strict read; the other files give none.
 
-    ``checks`` is a stored result of :func:`check_line_files`. Because it is stored first, Spark
-    knows its size and need not shuffle the lines while the failing paths are few.
+    ``failing`` is a stored result of :func:`failing_files`. Because it is stored first, Spark knows
+    its size and need not shuffle the lines while the failing paths are few.
     """
-    if checks is None:
-        checks = materialize(check_line_files(lines).where("NOT passes").select("path", "passes"))
-    failing = checks.where("NOT passes").select("path")
-    sound = splittable_join(lines, failing, ["path"], "left_anti")
+    if failing is None:
+        failing = materialize(failing_files(lines).select("path"))
+    sound = splittable_join(lines, failing.select("path"), ["path"], "left_anti")
     return line_statements(sound, strict_parsing=False)
 
 
-def _split(lines: DataFrame) -> DataFrame:
+def _in_line_syntax(lines: DataFrame) -> DataFrame:
     if "syntax" not in lines.columns:
-        lines = lines.withColumn("syntax", syntax_of(F.col("path")))
+        lines = lines.withColumn("syntax", dump_syntax_of(F.col("path")))
+    return lines.where(F.col("syntax").isin(*LINE_SYNTAXES))
+
+
+def _split(lines: DataFrame) -> DataFrame:
     joined = F.regexp_replace("line", _LINE, "\n".join(_FIELDS.values()))
     fields = F.split(joined, "\n", len(_FIELDS))
-    known = lines.where(F.col("syntax").isin(*LINE_SYNTAXES))
     # The generator keeps Catalyst from copying the match into every expression that uses a field.
-    return known.withColumn("fields", F.explode(F.array(fields)))
+    return _in_line_syntax(lines).withColumn("fields", F.explode(F.array(fields)))
 
 
 def _named_fields() -> dict[str, Column]:

@@ -1,8 +1,17 @@
 """What the per-document helpers take and return."""
 
+import re
 from typing import NamedTuple
 
 
+def decode(content: bytes) -> str:
+    """UTF-8 text. A byte that is not UTF-8 becomes an escape that no RDF syntax allows."""
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        return re.sub(r"\\*[\udc80-\udcff]", r"\\\0", content.decode(errors="surrogateescape"))
+
+
 class Parsed(NamedTuple):
     """A document's statements in the order of ``TERM_COLUMNS``, and what was wrong with it."""
 
@@ -20,7 +29,7 @@ class Context(NamedTuple):
     """What a stretch of a document leaves behind for the text after it.
 
     ``label`` is the token that names the open TriG block. ``in_block`` is ``None`` for a stretch
-    that neither opens nor closes one.
+    that neither opens nor closes one. The last two say whether all XML so far was UTF-8, and RDF.
     """
 
     lines: int = 0
@@ -28,6 +37,8 @@ class Context(NamedTuple):
     prefixes: tuple[tuple[str, str], ...] = ()
     in_block: bool | None = False
     label: tuple[str, str | int] | None = None
+    is_utf8: bool = True
+    is_rdf: bool = True
 
     def then(self, stretch: "Context") -> "Context":
         """The context after this stretch and the next."""
@@ -38,14 +49,20 @@ class Context(NamedTuple):
             label = ("[", self.anonymous + label[1])
         prefixes = tuple((dict(self.prefixes) | dict(stretch.prefixes)).items())
         lines, anonymous = self.lines + stretch.lines, self.anonymous + stretch.anonymous
-        return Context(lines, anonymous, prefixes, in_block, label)
+        is_utf8, is_rdf = self.is_utf8 and stretch.is_utf8, self.is_rdf and stretch.is_rdf
+        return Context(lines, anonymous, prefixes, in_block, label, is_utf8, is_rdf)
 
 
 DOCUMENT_START = Context()
 
 
 class Trial(NamedTuple):
-    """The outcome of reading a piece of a document on its own."""
+    """The outcome of reading a piece of a document on its own.
+
+    It is ``settled`` if no text after the piece could change it.
+    """
 
     leaves: Context
-    cut_short: bool
+    settled: bool
+    failed: bool
+    depends_on_block: bool = False

@@ -1,182 +1,226 @@
-"""Cut Turtle, TriG and RDF/XML files that are too large for one task into pieces that parse alone.
+"""Read Turtle, TriG and RDF/XML files in pieces, with exactly the rows of a whole read.
 
-1. Spark splits the files by bytes. Each task guesses cuts at lines that seem to end a statement.
-2. Each piece is read on trial. A wrong guess, such as a line inside a long string, shows as a piece
-   that stops in mid-statement, and that piece is joined to the next. As the first piece starts
-   rightly, all cuts are right once no piece is cut short.
-3. The trials' summaries are added up along each file. This gives every piece the prefixes, graph,
-   line number and count of anonymous nodes that a reader of the whole file would have there.
+1. Each block of a file guesses one cut: a place where a statement or a top-level element ends.
+2. From each cut a trial reads on to the next. If the reader is not at rest there, as inside a long
+   string or in a damaged passage, the guess was wrong, and the trial goes on to a later cut.
+3. The first piece starts rightly, so following the trials from it uses only true cuts. Their
+   summaries add up to the prefixes, graph, line and count of anonymous nodes at each piece.
 
-The statements are exactly those of a whole read, for the price of parsing twice.
+Only byte ranges and summaries are shuffled. A file of one block has no cut and needs no trial.
 """
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from functools import partial
-from itertools import accumulate, chain, groupby, islice, pairwise
-from operator import itemgetter
+from itertools import accumulate
 
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tripleframe.operators.joins import splittable_join
+from tripleframe.access import FileAccess
+from tripleframe.errors import UnreadableFileError
 from tripleframe.sources.documents import ReadOptions, turtle_settings
-from tripleframe.sources.parsed import DOCUMENT_START, Context
-from tripleframe.sources.rdfxml import envelope, try_rdfxml
+from tripleframe.sources.parsed import DOCUMENT_START, Context, Trial, decode
+from tripleframe.sources.rdfxml import envelope, markup_codec, try_rdfxml
 from tripleframe.sources.turtle import try_turtle
-from tripleframe.storage import materialize, materialize_counted, materialize_measured, release
+from tripleframe.storage import (
+    materialize,
+    materialize_measured,
+    qualified,
+    release,
+    scratch_folder,
+)
 from tripleframe.syntaxes import RDFXML
 
-# A piece that is still unfinished at this size is taken to be malformed.
-_LARGEST_PIECE_BYTES = 512 * 2**20
-
-# A line without a comment that ends a statement or a block.
-_STATEMENT_END = re.compile(rb"^(?!.*# ).*[.}][ \t\r]*\n", re.MULTILINE)
-# A line that ends an element which is named like a class.
-_NODE_NAME = rb"(?:[\w.-]++:)?(?!RDF\b)[A-Z][\w.-]*+"
-_NODE_END = re.compile(
-    rb"(?m)^(?P<indent>[ \t]*+)(?:.*</%b>|<%b[^<>]*/>)[ \t\r]*\n" % (_NODE_NAME, _NODE_NAME)
+# From the safest guess down: the end of a line without a comment, a mark before a subject, any mark.
+_STATEMENT_ENDS = (
+    re.compile(rb"\n(?!.*# ).*[.}][ \t\r]*\n"),
+    re.compile(rb"[.}]\s+(?=[<\[(]|[\w-]*:)"),
+    re.compile(rb"[.}]\s"),
 )
-_NODE_ENDS_COMPARED = 200
-
-# The place is the split's offset and a number within it. Only a trial fills in what it leaves.
-_FRAGMENT_SCHEMA = (
-    "path string, syntax string, place array<long>, closed boolean, content binary, leaves string"
+_TAG = re.compile(r"<(/?)[^!?<>][^<>]*?(/?)>")
+_GUESS_BYTES = 2**18
+_BATCH_BYTES = 2**22
+
+# A byte range of a file. A trial assumes ``in_block``, has no ``end`` if it gave up, and tells in
+# ``context`` what it leaves behind. A piece has there what it starts from.
+_RANGE = pa.schema(
+    dict.fromkeys(["file", "path", "syntax", "codec", "context"], pa.string())
+    | dict.fromkeys(["size", "block", "start", "end"], pa.int64())
+    | dict.fromkeys(["in_block", "failed"], pa.bool_())
+)
+_TEXT = pa.schema(
+    dict.fromkeys(["path", "syntax", "context"], pa.string())
+    | {"content": pa.binary(), "is_last": pa.bool_()}
 )
 
 
-def cut_documents(lines: DataFrame, options: ReadOptions, piece_bytes: int) -> DataFrame:
-    """Pieces of about ``piece_bytes``, as documents with a ``context``, for ``parse_documents``.
+def read_pieces(pieces: DataFrame) -> DataFrame:
+    """The text of whole listed files or of their pieces, for ``parse_documents``.
 
-    ``lines`` is a file scan with ``path``, ``syntax``, the ``offset`` of the split, and ``line``.
+    The ``content`` is null if a file cannot be read.
     """
-    encoded = lines.selectExpr("path", "syntax", "offset", "binary(line) AS line")
-    guess = partial(_guess_cuts, size=piece_bytes)
-    pieces, count = materialize_counted(encoded.mapInArrow(guess, _FRAGMENT_SCHEMA))
-    # Parsing costs far more than compressed text suggests, so the number of tasks is not left open.
-    tasks = max(count, lines.sparkSession.sparkContext.defaultParallelism)
-    envelopes = materialize(_envelopes(pieces))
-    wrong_cuts = True
-    while wrong_cuts:
-        joined = splittable_join(_join_unclosed(pieces, tasks), envelopes, ["path"], "left")
-        tried, (wrong_cuts,) = materialize_measured(
-            joined.mapInPandas(partial(_try_pieces, options=options), joined.schema),
-            F.count_if(~F.col("closed")),
-        )
-        release(pieces)
-        pieces = tried
-    contexts = (
-        pieces.select("path", "place", "leaves")
-        .groupBy("path")
-        .applyInPandas(_add_up_contexts, "path string, place array<long>, context string")
-    )
-    nothing = F.lit(b"")
-    opening = F.coalesce(F.when(~F.col("is_first"), F.col("opening")), nothing)
-    closing = F.coalesce(F.when(~F.col("is_last"), F.col("closing")), nothing)
-    content = F.concat(opening, "content", closing).alias("content")
-    placed = pieces.repartition(tasks, "path", "place").join(contexts, ["path", "place"])
-    return placed.select("path", "syntax", content, "context", "is_last")
-
-
-def _guess_cuts(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for (path, syntax, offset), texts in groupby(_split_texts(batches), itemgetter(0)):
-        for index, (text, closed) in enumerate(_fragments(map(itemgetter(1), texts), syntax, size)):
-            fragment = {"path": path, "syntax": syntax, "place": [offset, index], "closed": closed}
-            batch = pa.RecordBatch.from_pylist([fragment | {"content": text}])
-            yield batch.append_column("leaves", pa.nulls(1, pa.string()))
-
-
-def _split_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
-    """The lines of each batch joined into text again, separately for each split among them."""
-    for batch in batches:
-        ends = (pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in ("path", "offset"))
-        for start, end in pairwise(sorted({0, *chain(*ends)})):
-            split = tuple(batch[name][start].as_py() for name in ("path", "syntax", "offset"))
-            yield split, b"\n".join(batch["line"][start:end].to_numpy(zero_copy_only=False)) + b"\n"
-
-
-def _fragments(texts: Iterable[bytes], syntax: str, size: int) -> Iterator[tuple[bytes, bool]]:
-    """Stretches of at least ``size`` bytes, ``closed`` by a likely end, and what is left over."""
-    waiting, searched = bytearray(), size
-    for text in texts:
-        waiting += text
-        while (cut := _likely_end(waiting, searched, syntax)) is not None:
-            yield bytes(waiting[:cut]), True
-            waiting, searched = waiting[cut:], size
-        searched = max(size, len(waiting))
-    if waiting:
-        yield bytes(waiting), False
-
-
-def _likely_end(text: bytearray, start: int, syntax: str) -> int | None:
-    if syntax == RDFXML:
-        # Nested nodes end in the same way, but are indented further.
-        ends = islice(_NODE_END.finditer(text, start), _NODE_ENDS_COMPARED)
-        end = min(ends, key=lambda line: len(line["indent"]), default=None)
+    read = partial(_read_texts, access=FileAccess(pieces.sparkSession))
+    return pieces.mapInArrow(read, from_arrow_schema(_TEXT))
+
+
+def unpack_large(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Replace each compressed file that holds more than one piece by a plain scratch copy."""
+    spark = files.sparkSession
+    folder, access = qualified(spark, scratch_folder(spark, "unpacked")), FileAccess(spark)
+
+    def unpack(file: dict) -> Iterator[dict]:
+        try:
+            yield file | _unpack(file, access, folder, piece_bytes) if file["codec"] else file
+        except UnreadableFileError:
+            yield file | {"file": None, "size": 0}
+
+    return materialize(_map_ranges(files, unpack).select(*files.columns))
+
+
+def cut_files(files: DataFrame, options: ReadOptions, piece_bytes: int, tasks: int) -> DataFrame:
+    """The pieces of the listed files. Of a file that is refused, only the piece that fails."""
+    access = FileAccess(files.sparkSession)
+    waiting = files.selectExpr("*", f"explode(sequence(0, (size - 1) div {piece_bytes})) AS block")
+    # A trial from a wrong cut may never come to rest, so it gives up after ``reach`` blocks. If a
+    # needed one did, the reach grows.
+    reach, trials, pieces, stuck = 2, None, None, True
+    while stuck:
+        attempt = partial(_try_block, access=access, options=options, step=piece_bytes, reach=reach)
+        tried = _map_ranges(waiting.repartition(tasks), attempt)
+        earlier = () if trials is None else (trials, pieces)
+        trials = materialize(tried.union(trials.dropna(subset="end")) if earlier else tried)
+        followed = trials.groupBy("file").applyInArrow(_follow, from_arrow_schema(_RANGE))
+        pieces, (stuck,) = materialize_measured(followed, F.count_if(F.col("end").isNull()))
+        release(*earlier)
+        gave_up = trials.where("end IS NULL").dropDuplicates(["file", "block"])
+        waiting, reach = gave_up.join(pieces.where("end IS NULL"), "file", "left_semi"), 4 * reach
+    release(trials)
+    return pieces
+
+
+class _OpenFile:
+    def __init__(self, source: pa.NativeFile, syntax: str):
+        self._source, self._syntax, self.size = source, syntax, source.size()
+        self._opening, self._closing = envelope(source) if syntax == RDFXML else (b" ", b"")
+
+    def text(self, start: int, end: int) -> bytes:
+        """A range of the file, with what it needs on either side to be a document."""
+        opening, closing = self._opening * (start > 0), self._closing * (end < self.size)
+        return opening + self._source.read_at(end - start, start) + closing
+
+    def cut(self, block: int, step: int) -> int | None:
+        """The guess of a block, if it has one. XML without ``rdf:RDF`` is a single element."""
+        start = block * step
+        if not 0 < start < self.size:
+            return min(start, self.size)
+        for length in (min(step, _GUESS_BYTES), step) if self._opening else ():
+            if (cut := self._guess(self._source.read_at(length, start))) is not None:
+                return start + cut
+        return None
+
+    def _guess(self, text: bytes) -> int | None:
+        if self._syntax != RDFXML:
+            return next((end.end() for ends in _STATEMENT_ENDS if (end := ends.search(text))), None)
+        # The start tag that is nested least deeply.
+        codec = markup_codec(self._opening)
+        tags = list(_TAG.finditer(markup := text.decode(codec, "replace")))
+        depths = accumulate((-1 if tag[1] else not tag[2] for tag in tags), initial=0)
+        starts = [(depth, tag.start()) for depth, tag in zip(depths, tags) if not tag[1]]
+        return len(markup[: min(starts)[1]].encode(codec)) if starts else None
+
+
+def _try_block(
+    row: dict, access: FileAccess, options: ReadOptions, step: int, reach: int
+) -> Iterator[dict]:
+    """The trial from a block's cut. In TriG there is one for outside a graph and one for inside."""
+
+    def attempt(text: bytes, in_block: bool, is_last: bool) -> Trial:
+        if row["syntax"] == RDFXML:
+            return try_rdfxml(text, is_last)
+        settings = turtle_settings(row["syntax"], options)
+        return try_turtle(decode(text), Context(in_block=in_block), is_last, **settings)
+
+    def trial(in_block: bool) -> tuple[dict, bool]:
+        tried = 0
+        for distance in range(1, reach + 1):
+            if distance >= 2 * tried and (end := file.cut(row["block"] + distance, step)):
+                outcome = attempt(file.text(start, end), in_block, end == file.size)
+                if outcome.settled or end == file.size:
+                    found = {"end": end, "context": json.dumps(outcome.leaves)}
+                    return found | {"failed": outcome.failed}, outcome.depends_on_block
+                tried = distance
+        return {"end": None}, True
+
+    with access.open(row["file"]) as source:
+        file = _OpenFile(source, row["syntax"])
+        if (start := file.cut(row["block"], step)) is not None:
+            found, depends_on_block = trial(in_block=False)
+            yield row | found | {"start": start, "in_block": False}
+            if start and turtle_settings(row["syntax"], options)["graphs"]:
+                found = trial(in_block=True)[0] if depends_on_block else found
+                yield row | found | {"start": start, "in_block": True}
+
+
+def _follow(trials: pa.Table) -> pa.Table:
+    """Chain one file's trials, of which there are about a hundred small rows per gigabyte."""
+    by_start = {(row["start"], row["in_block"]): row for row in trials.to_pylist()}
+    pieces, position, context = [], 0, DOCUMENT_START
+    while position < trials["size"][0].as_py():
+        trial = by_start[position, context.in_block]
+        if trial["end"] is None or trial["failed"]:
+            pieces = [(trial, context)]
+            break
+        pieces.append((trial, context))
+        position, context = trial["end"], context.then(Context(*json.loads(trial["context"])))
     else:
-        end = _STATEMENT_END.search(text, start)
-    return end and end.end()
-
-
-def _envelopes(fragments: DataFrame) -> DataFrame:
-    """Per RDF/XML file, the text that a piece needs before and after it to be a document."""
-
-    @F.pandas_udf("opening binary, closing binary")
-    def envelopes(contents: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(envelope, contents), columns=["opening", "closing"])
-
-    firsts = fragments.where(F.col("syntax") == RDFXML).where("place[0] = 0 AND place[1] = 0")
-    return firsts.withColumn("envelope", envelopes("content")).select("path", "envelope.*")
-
-
-def _join_unclosed(fragments: DataFrame, tasks: int) -> DataFrame:
-    """Join each fragment that is not closed to the next. Only their places pass the window."""
-    along_file = Window.partitionBy("path").orderBy("place")
-    before = along_file.rowsBetween(Window.unboundedPreceding, -1)
-    numbered = fragments.select(
-        "path",
-        "place",
-        F.count_if("closed").over(before).alias("piece"),
-        F.lead("place").over(along_file).isNull().alias("ends_file"),
-    )
-    texts = F.sort_array(F.collect_list(F.struct("place", "content")))["content"]
-    return (
-        fragments.join(materialize(numbered), ["path", "place"])
-        .repartition(tasks, "path", "piece")
-        .groupBy("path", "syntax", "piece")
-        .agg(
-            F.min("place").alias("place"),
-            F.array_join(texts.cast("array<string>"), "").cast("binary").alias("content"),
-            F.when(F.count("*") == 1, F.min("leaves")).alias("leaves"),
-            F.bool_or("ends_file").alias("is_last"),
-        )
-        .withColumns({"is_first": F.col("piece") == 0, "closed": F.lit(True)})
-        .drop("piece")
-    )
-
-
-def _try_pieces(frames: Iterable[pd.DataFrame], options: ReadOptions) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for piece in frame[frame["leaves"].isna()].itertuples():
-            if piece.syntax == RDFXML:
-                opening = b"" if piece.is_first else piece.opening
-                trial = try_rdfxml(opening + piece.content, b"" if piece.is_last else piece.closing)
-            else:
-                text = piece.content.decode(errors="replace")
-                trial = try_turtle(text, **turtle_settings(piece.syntax, options))
-            may_grow = not piece.is_last and len(piece.content) < _LARGEST_PIECE_BYTES
-            frame.at[piece.Index, "closed"] = not (trial.cut_short and may_grow)
-            frame.at[piece.Index, "leaves"] = json.dumps(trial.leaves)
-        yield frame
-
-
-def _add_up_contexts(pieces: pd.DataFrame) -> pd.DataFrame:
-    """One small row per piece of a file, so about a hundred rows per gigabyte."""
-    ordered = pieces.sort_values("place", key=lambda places: places.map(tuple))
-    stretches = (Context(*json.loads(leaves)) for leaves in ordered.pop("leaves"))
-    contexts = list(accumulate(stretches, Context.then, initial=DOCUMENT_START))[:-1]
-    return ordered.assign(context=list(map(json.dumps, contexts)))
+        # Ill-formed XML anywhere outranks a broken RDF grammar, so that is looked for last.
+        broken = (piece for piece in pieces if not Context(*json.loads(piece[0]["context"])).is_rdf)
+        pieces = pieces if context.is_rdf else [next(broken)]
+    starts = ((trial, start._replace(is_utf8=context.is_utf8)) for trial, start in pieces)
+    return pa.Table.from_pylist([t | {"context": json.dumps(start)} for t, start in starts], _RANGE)
+
+
+def _read_texts(batches: Iterable[pa.RecordBatch], access: FileAccess) -> Iterator[pa.RecordBatch]:
+    texts, size = [], 0
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        is_piece, content = row.get("end") is not None, None
+        if row["file"] is not None:
+            with suppress(UnreadableFileError), access.open(row["file"], row["codec"]) as source:
+                if is_piece:
+                    content = _OpenFile(source, row["syntax"]).text(row["start"], row["end"])
+                else:
+                    content = source.read()
+        place = {"is_last": row["end"] == row["size"]} if is_piece else {"is_last": True}
+        texts.append(row | place | {"content": content, "context": row.get("context") or "[]"})
+        if (size := size + len(content or b"")) >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(texts, _TEXT)
+            texts, size = [], 0
+    yield pa.RecordBatch.from_pylist(texts, _TEXT)
+
+
+def _unpack(file: dict, access: FileAccess, folder: str, piece_bytes: int) -> dict:
+    with access.open(file["file"], file["codec"]) as source:
+        if len(text := source.read(piece_bytes + 1)) <= piece_bytes:
+            return {"size": len(text)}
+        name, (system, location) = uuid.uuid4().hex, access.locate(folder)
+        system.create_dir(location)
+        with system.open_output_stream(f"{location}/{name}", compression=None) as copy:
+            while text:
+                copy.write(text)
+                text = source.read(_BATCH_BYTES)
+            return {"file": f"{folder}/{name}", "size": copy.tell(), "codec": None}
+
+
+def _map_ranges(rows: DataFrame, expand: Callable[[dict], Iterable[dict]]) -> DataFrame:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranges = [found for row in batch.to_pylist() for found in expand(row)]
+            yield pa.RecordBatch.from_pylist(ranges, _RANGE)
+
+    return rows.mapInArrow(run, from_arrow_schema(_RANGE))

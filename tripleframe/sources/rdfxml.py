@@ -1,13 +1,16 @@
 """Per-document helper for RDF/XML, on the standard library's event parser.
 
-Well-formed XML is always accepted. External entities are never fetched.
+XML that breaks the RDF/XML grammar, such as a web page, gives no rows. External entities are never
+fetched.
 """
 
 import re
 from contextlib import suppress
 from dataclasses import dataclass, field
+from typing import BinaryIO
 from xml.parsers import expat
 
+from tripleframe.functions.grammar import NAME_PART, NAME_START
 from tripleframe.model import BLANK, IRI, LITERAL
 from tripleframe.sources.parsed import DOCUMENT_START, Context, Trial
 from tripleframe.vocabulary import RDF, RDF_FIRST, RDF_NIL, RDF_REST, RDF_TYPE
@@ -19,9 +22,12 @@ _SEPARATOR = "\x01"
 _XML_ERRORS = (expat.ExpatError, LookupError, ValueError)
 _WHITE_SPACE = " \t\r\n"
 # Attributes of the RDF namespace that steer the syntax instead of stating a property.
-_SYNTAX_ATTRIBUTES = frozenset(
-    {"about", "ID", "nodeID", "resource", "datatype", "parseType", "bagID", "aboutEach"}
+_SYNTAX_ATTRIBUTES = frozenset({"about", "ID", "nodeID", "resource", "datatype", "parseType"})
+# Names that the grammar reserves or has withdrawn, and that no class or property may have.
+_RESERVED = frozenset(
+    RDF + name for name in (*_SYNTAX_ATTRIBUTES, "RDF", "bagID", "aboutEach", "aboutEachPrefix")
 )
+_XML_NAME = re.compile(f"[_{NAME_START}][.{NAME_PART}]*")
 # Canonical XML's escapes.
 _TEXT_ESCAPES = str.maketrans({"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#xD;"})
 _ATTRIBUTE_ESCAPES = str.maketrans(
@@ -36,30 +42,67 @@ _ROOT, _NODES, _PROPERTIES, _VALUE, _ITEMS, _MARKUP = range(6)
 Node = tuple[str, str]
 
 
-def parse_rdfxml(content: str | bytes, context: Context = DOCUMENT_START) -> list[tuple] | None:
-    """A document's statements in the order of ``TERM_COLUMNS``; ``None`` if it is ill-formed."""
-    reader = _Reader(context.anonymous)
-    return reader.rows if reader.accepts(content, is_final=True) else None
+class NotRdfError(Exception):
+    """The text is well-formed XML, but breaks the RDF/XML grammar."""
 
 
-def try_rdfxml(content: bytes, closing: bytes) -> Trial:
-    """Read a piece of a document, which is cut short if ``closing`` does not complete it."""
-    reader = _Reader(anonymous=0)
-    starts_well = reader.accepts(content, is_final=False)
-    cut_short = starts_well and not reader.accepts(closing, is_final=True)
-    return Trial(Context(anonymous=reader.anonymous), cut_short)
+def parse_rdfxml(
+    content: str | bytes, context: Context = DOCUMENT_START, distinct_labels: bool = False
+) -> list[tuple] | None:
+    """A document's statements in the order of ``TERM_COLUMNS``; ``None`` if it is ill-formed.
 
+    Bytes are read as UTF-8 if the whole document is that, and else in the encoding they name. With
+    ``distinct_labels``, written blank labels get a prefix that no generated one has.
+    """
+    reader = _Reader(context.anonymous, "w" if distinct_labels else "")
+    if not reader.accepts(_decoded(content) if context.is_utf8 else content, is_final=True):
+        return None
+    if not reader.is_rdf:
+        raise NotRdfError
+    return reader.rows
 
-def envelope(start: bytes) -> tuple[bytes, bytes]:
+
+def try_rdfxml(content: bytes, is_last: bool) -> Trial:
+    """Read a piece in its envelope. It was cut in a wrong place if only the last tag fails."""
+    reader, text = _Reader(anonymous=0), _decoded(content)
+    is_utf8 = isinstance(text, str)
+    last_tag = text.rfind("</" if is_utf8 else "</".encode(markup_codec(content)))
+    cut = len(text) if is_last or last_tag < 0 else last_tag
+    starts_well = reader.accepts(text[:cut], is_final=False)
+    ends_well = starts_well and reader.accepts(text[cut:], is_final=True)
+    leaves = Context(anonymous=reader.anonymous, is_utf8=is_utf8, is_rdf=reader.is_rdf)
+    return Trial(leaves, settled=ends_well or not starts_well, failed=not ends_well)
+
+
+def envelope(document: BinaryIO) -> tuple[bytes, bytes]:
     """What precedes a document's first node, and the end tag of ``rdf:RDF``; empty without one."""
-    parser = expat.ParserCreate()
+    parser, start = expat.ParserCreate(namespace_separator=_SEPARATOR), b""
+    parser.namespace_prefixes = True
     tags: list[tuple[str, int]] = []
     parser.StartElementHandler = lambda name, _: tags.append((name, parser.CurrentByteIndex))
     with suppress(*_XML_ERRORS):
-        parser.Parse(start, False)
-    if len(tags) < 2 or tags[0][0].rpartition(":")[2] != "RDF":
+        while len(tags) < 2 and (more := document.read(max(len(start), 4096))):
+            start += more
+            parser.Parse(more, False)
+    if len(tags) < 2 or (root := _split_name(tags[0][0]))[:2] != (RDF, "RDF"):
         return b"", b""
-    return start[: tags[1][1]], f"</{tags[0][0]}>".encode()
+    closing = f"</{_written_name(*root[1:])}>"
+    return start[: tags[1][1]], closing.encode(markup_codec(start), "replace")
+
+
+def markup_codec(start: bytes) -> str:
+    """A codec under which the tags of a document that starts so can be found and measured."""
+    for codec in ("utf-16-le", "utf-16-be"):
+        if start[:2] in ("\ufeff".encode(codec), "<".encode(codec)):
+            return codec
+    return "latin-1"
+
+
+def _decoded(content: str | bytes) -> str | bytes:
+    with suppress(UnicodeDecodeError):
+        if isinstance(content, bytes) and markup_codec(content) == "latin-1":
+            return content.decode()
+    return content
 
 
 def resolve_iri(base: str | None, relative: str) -> str:
@@ -117,9 +160,9 @@ class _Element:
 
 
 class _Reader:
-    def __init__(self, anonymous: int):
+    def __init__(self, anonymous: int, label_prefix: str = ""):
         self.rows: list[tuple] = []
-        self.anonymous = anonymous
+        self.anonymous, self.label_prefix, self.is_rdf = anonymous, label_prefix, True
         self.open = [_Element(_ROOT)]
         parser = self.parser = expat.ParserCreate(namespace_separator=_SEPARATOR)
         parser.namespace_prefixes = parser.buffer_text = True
@@ -146,12 +189,17 @@ class _Reader:
         element = _Element(_PROPERTIES, parent.base, parent.language)
         self.open.append(element)
         syntax, properties = _sort_attributes(element, attributes)
-        iri = "".join(_split_name(name)[:2])
+        namespace, local, _ = _split_name(name)
+        iri = namespace + local
+        self.is_rdf &= bool(namespace) and _are_sound(syntax, properties)
         if parent.children == _PROPERTIES:
+            self.is_rdf &= _is_property(iri, syntax.keys() - {"ID"}, bool(properties))
             self._start_property(parent, element, iri, syntax, bool(properties))
         elif parent.children == _ROOT and iri == RDF + "RDF":
+            self.is_rdf &= not syntax and not properties
             element.children = _NODES
         else:
+            self.is_rdf &= _is_node(parent, iri, syntax)
             self._start_node(parent, element, iri, syntax)
         if element.node is not None:
             self._describe(element, properties)
@@ -162,6 +210,8 @@ class _Reader:
             element.text.append(text)
         elif element.children == _MARKUP:
             element.text.append(text.translate(_TEXT_ESCAPES))
+        elif text.strip(_WHITE_SPACE):
+            self.is_rdf = False
 
     def aside(self, markup: str) -> None:
         if self.open[-1].children == _MARKUP:
@@ -174,7 +224,9 @@ class _Reader:
         elif element.predicate is None:
             if element.children == _MARKUP:
                 element.text.append(f"</{_written_name(*_split_name(name)[1:])}>")
-        elif not element.has_object:
+        elif element.has_object:
+            self.is_rdf &= not "".join(element.text).strip(_WHITE_SPACE)
+        else:
             text = "".join(element.text).strip(_WHITE_SPACE)
             language = element.language if element.datatype is None else None
             self._fill(element, (text, LITERAL), element.datatype, language)
@@ -227,7 +279,7 @@ class _Reader:
     def _node(self, element: _Element, iri: str | None, label: str | None) -> Node:
         if iri is not None:
             return resolve_iri(element.base, iri), IRI
-        return self._new_blank() if label is None else (label, BLANK)
+        return self._new_blank() if label is None else (self.label_prefix + label, BLANK)
 
     def _new_blank(self) -> Node:
         self.anonymous += 1
@@ -271,9 +323,34 @@ def _sort_attributes(element: _Element, attributes: dict[str, str]) -> tuple[dic
             syntax[local] = value
         elif namespace or local == "type":
             properties.append(((namespace or RDF) + local, value))
+        elif not local.lower().startswith("xml"):
+            syntax[local] = value
     return syntax, properties
 
 
+def _are_sound(syntax: dict[str, str], properties: list[tuple[str, str]]) -> bool:
+    """Whether labels are XML names, and no property attribute has a reserved name."""
+    if any(iri in _RESERVED or iri in (RDF + "li", RDF + "Description") for iri, _ in properties):
+        return False
+    return all(_XML_NAME.fullmatch(syntax[name]) for name in ("ID", "nodeID") if name in syntax)
+
+
+def _is_node(parent: _Element, iri: str, syntax: dict[str, str]) -> bool:
+    """A node has at most one name, and is the only value of a property without a datatype."""
+    if iri in _RESERVED or iri == RDF + "li":
+        return False
+    if parent.children == _VALUE and (parent.has_object or parent.datatype is not None):
+        return False
+    return list(syntax) in ([], ["about"], ["ID"], ["nodeID"])
+
+
+def _is_property(iri: str, steering: set[str], described: bool) -> bool:
+    """A property's value is given in one way, and only a node can have property attributes."""
+    if iri in _RESERVED or iri == RDF + "Description" or len(steering) > 1:
+        return False
+    return steering <= {"resource", "nodeID"} or steering < {"parseType", "datatype"} and not described
+
+
 def _start_markup(parent: _Element, name: str, attributes: dict[str, str]) -> _Element:
     """Add a start tag to an XML literal, declaring each namespace where it is first used."""
     namespace, local, prefix = _split_name(name)

@@ -2,10 +2,14 @@
 
 Each state is a method that takes one token and returns the next state. Open brackets are kept on a
 list, so nesting may be of any depth.
+
+Recovery keeps only rows that were confirmed by the comma, semicolon or dot after them, outside all
+brackets. Once the reader has had to guess how the text goes on, only a clean dot confirms.
 """
 
 import re
 from collections.abc import Callable
+from typing import NamedTuple
 
 from tripleframe.functions import grammar
 from tripleframe.model import BLANK, IRI, LITERAL
@@ -51,52 +55,67 @@ _STRICT_TOKEN = _token_pattern(allow_spaces=False)
 _LENIENT_TOKEN = _token_pattern(allow_spaces=True)
 _ESCAPE = re.compile(r"(?:\\u.{4})+|\\U.{8}|\\.")
 _GENERATED_LABEL = re.compile("^b(?=[0-9])")
-_LINE_END_MARK = re.compile(rf"{_LONG_STRING}|(?P<mark>[.;{{}}])[ \t]*(?:#.*)?\r?$", re.MULTILINE)
-_BRACKET = re.compile(r"[\[\]()]")
+# A mark that ends a line, outside long strings. One that is never closed runs to the end.
+_LINE_END_MARK = re.compile(
+    "".join(rf"(?<![^\s,(]){quote * 3}(?s:.*?)(?:{quote * 3}|\Z)|" for quote in "\"'")
+    + r"(?P<mark>[.;{}])[ \t]*(?:#.*)?\r?$",
+    re.MULTILINE,
+)
+_LINE_OR_BRACKET = re.compile(r"[\n\[\]()]")
 
 Node = tuple[str, str]
 State = Callable[[str, str], Callable]
 
 
+class Settings(NamedTuple):
+    """With ``distinct_labels``, written blank labels get a prefix that no generated one has."""
+
+    graphs: bool = False
+    allow_spaces: bool = False
+    expand_prefixes: bool = False
+    recover: bool = False
+    distinct_labels: bool = False
+
+
 class _UnexpectedToken(Exception):
     pass
 
 
 def parse_turtle(
-    text: str,
-    *,
-    graphs: bool = False,
-    allow_spaces: bool = False,
-    expand_prefixes: bool = False,
-    recover: bool = False,
-    context: Context = DOCUMENT_START,
-    is_last: bool = True,
+    text: str, context: Context = DOCUMENT_START, is_last: bool = True, **settings: bool
 ) -> Parsed:
-    """Read Turtle, or TriG if ``graphs`` is set.
+    """Read Turtle. ``settings`` are the fields of :class:`Settings`.
 
     A malformed document gives no rows, unless ``recover`` is set: then each damaged passage is
     skipped and counted. ``error_line`` is where the text first stops being well-formed.
     A piece of a document starts in a ``context``, and may end inside a block unless it is the last.
     """
-    text = text.removeprefix("\ufeff")
-    reader = _Reader(graphs, allow_spaces, expand_prefixes, context, is_last)
-    failures = reader.read(text, recover)
-    if not failures:
+    reader = _Reader(text, Settings(**settings), context, is_last)
+    if not reader.failures:
         return Parsed(reader.rows, None, 0)
-    error_line = context.lines + 1 + text.count("\n", 0, failures[0])
-    return Parsed(reader.rows, error_line, len(failures)) if recover else Parsed([], error_line, 0)
+    error_line = context.lines + 1 + reader.text.count("\n", 0, reader.failures[0])
+    if reader.settings.recover:
+        return Parsed(reader.rows, error_line, reader.skipped)
+    return Parsed([], error_line, 0)
+
 
+def try_turtle(text: str, assumed: Context, is_last: bool, **settings: bool) -> Trial:
+    """Read a piece of a document, knowing only whether it is ``assumed`` to start in a block."""
+    reader = _Reader(text, Settings(**settings), assumed, is_last)
+    in_block, prefixes = reader.in_block if reader.met_brace else None, (*reader.prefixes.items(),)
+    leaves = Context(text.count("\n"), reader.anonymous, prefixes, in_block, reader.label)
+    failed = bool(reader.failures) and not reader.settings.recover
+    # An error in the last line may be due to the cut.
+    errors_are_real = not reader.failures or "\n" in reader.text[reader.failures[-1] :]
+    settled = errors_are_real and (failed or reader.at_rest)
+    depends_on_block = bool(reader.met_brace or reader.failures or reader.declarations or is_last)
+    return Trial(leaves, settled, failed, depends_on_block)
 
-def try_turtle(
-    text: str, *, graphs: bool, allow_spaces: bool, expand_prefixes: bool, recover: bool
-) -> Trial:
-    """Read a piece of a document without knowing what came before it."""
-    unknown = Context(in_block=None if graphs else False)
-    reader = _Reader(graphs, allow_spaces, expand_prefixes, unknown, is_last=False)
-    cut_short = len(text) in reader.read(text, recover)
-    prefixes = tuple(reader.prefixes.items())
-    leaves = Context(text.count("\n"), reader.anonymous, prefixes, reader.in_block, reader.label)
-    return Trial(leaves, cut_short)
+
+def turtle_declarations(text: str, graphs: bool) -> list[tuple[str | None, str]]:
+    """The prefix, ``None`` for a base, and the IRI of each directive; none if malformed."""
+    reader = _Reader(text, Settings(graphs), DOCUMENT_START, is_last=True)
+    return [] if reader.failures else reader.declarations
 
 
 def unescape(text: str) -> str:
@@ -114,12 +133,13 @@ def _escaped_character(match: re.Match) -> str:
 
 
 class _Reader:
-    def __init__(
-        self, graphs: bool, allow_spaces: bool, expand_prefixes: bool, start: Context, is_last: bool
-    ):
-        self.tokens = re.compile(_LENIENT_TOKEN if allow_spaces else _STRICT_TOKEN)
-        self.graphs, self.expand_prefixes, self.is_last = graphs, expand_prefixes, is_last
+    """Reads all of ``text`` when made. ``failures`` has the offset of the first error, or of all."""
+
+    def __init__(self, text: str, settings: Settings, start: Context, is_last: bool):
+        self.text, self.settings, self.is_last = text.removeprefix("\ufeff"), settings, is_last
+        self.tokens = re.compile(_LENIENT_TOKEN if settings.allow_spaces else _STRICT_TOKEN)
         self.rows: list[tuple] = []
+        self.declarations: list[tuple[str | None, str]] = []
         self.prefixes, self.anonymous = dict(start.prefixes), start.anonymous
         self.in_block, self.label = start.in_block, start.label
         self.graph = self._labelled_graph() if start.in_block else (None, None)
@@ -127,73 +147,90 @@ class _Reader:
         self.outer: list[tuple[Node, str, bool, State]] = []
         self.subject_token, self.declared, self.after_directive = None, None, None
         self.state: State = self._statement
-        self.failed_on_new_line = False
-
-    def read(self, text: str, recover: bool) -> list[int]:
-        """Consume ``text``; return the offset of its first error, or of all if recovering."""
-        failures, start = [], 0
-        while (failure := self._read_from(text, start)) is not None:
-            failures.append(failure)
-            if not recover:
+        self.met_brace = self.at_rest = self.failed_on_new_line = False
+        # How many rows are confirmed, how many were at the last dot, and which mark was guessed.
+        self.confirmed, self.closed, self.guess = 0, 0, None
+        self.failures, self.skipped, self.next_brace, position = [], 0, -1, 0
+        while (failure := self._read_from(position)) is not None:
+            self.failures.append(failure)
+            if not settings.recover:
                 break
-            start = self._skip_damage(text, failure)
-        return failures
+            position = self._recover(failure)
 
-    def _read_from(self, text: str, start: int) -> int | None:
-        """Consume ``text`` from ``start``; return the offset of the first error, if any."""
+    def _read_from(self, start: int) -> int | None:
+        """Consume the text from ``start``; return the offset of the first error, if any."""
         state = self.state
         try:
-            for token in self.tokens.finditer(text, start):
+            for token in self.tokens.finditer(self.text, start):
                 kind = token.lastgroup
+                if kind in ("end", "broken_long"):
+                    break
                 value = token[kind]
-                if kind == "broken_long":
-                    # Where a string may stand, the text is well-formed up to the string's defect.
-                    state("short", "''")
-                    self.state = self._after_string
-                    return token.end()
                 state = state(value if kind == "mark" else kind, value)
+            if kind == "broken_long":
+                # Where a string may stand, the text is well-formed up to the string's defect.
+                state("short", "''")
+                self.state, self.failed_on_new_line = self._after_string, False
+                return token.end()
+            state("end", "")
         except _UnexpectedToken:
             self.state, self.failed_on_new_line = state, "\n" in token["space"]
             return token.end("space")
+        in_comment = "#" in token["space"].rpartition("\n")[2]
+        undecided = self.guess or self.next_brace == len(self.text)
+        self.at_rest = bool(token["space"]) and not in_comment and not undecided
         return None
 
-    def _skip_damage(self, text: str, failure: int) -> int:
+    def _recover(self, failure: int) -> int:
         """Get ready to read on after an error, and return the offset to read from.
 
-        A new line after a complete statement only lacks the dot. Otherwise an object that the
-        damage may belong to is dropped, and reading goes on after the next line that ends a
-        statement, or after this line if it ends in a semicolon. A block whose label was damaged is
-        skipped whole, so that its statements do not land in the wrong graph.
+        A new line after a complete statement may only lack the dot. Otherwise the unconfirmed rows
+        go, and so does the rest of the statement, or of this line if it ends in a semicolon.
         """
-        on_new_line, self.failed_on_new_line = self.failed_on_new_line, False
-        after_object = self.state in (self._after_object, self._after_string)
-        if on_new_line and not self.outer and (after_object or self.state == self._directive_end):
-            return self._restart(failure, leave_block=failure == len(text))
-        if self.state == self._datatype or (after_object and not on_new_line):
-            self.rows.pop()
+        after_object = self.state in (self._after_object, self._after_string) and not self.outer
+        if self.failed_on_new_line and (after_object or self.state == self._directive_end):
+            self.skipped, self.guess = self.skipped + 1, "." if after_object else None
+            return self._restart(failure, leave_block=failure == len(self.text))
+        self.skipped += self.guess != "."
+        del self.rows[self.confirmed :]
+        subject_is_sure = bool(self.predicate) and not self.guess and not self.outer
+        # Damage in a statement's first terms may have cost a block its opening brace.
+        at_start, self.closed, self.guess = self.closed == self.confirmed, self.confirmed, None
+        if at_start and self.settings.graphs and not self.in_block:
+            if self.text.startswith("}", brace := self._next_brace(failure)):
+                return self._restart(brace + 1, leave_block=True)
+        return self._skip_damage(failure, subject_is_sure)
+
+    def _skip_damage(self, failure: int, subject_is_sure: bool) -> int:
+        """A block whose label was damaged is skipped whole, or it would land in the wrong graph."""
         in_lost_block = False
-        for end in _LINE_END_MARK.finditer(text, failure):
+        for end in _LINE_END_MARK.finditer(self.text, failure):
             mark = end["mark"]
-            if mark == "}":
-                return self._restart(end.end(), leave_block=True)
             in_lost_block |= mark == "{"
-            if mark == "." and not in_lost_block:
-                return self._restart(end.end(), leave_block=False)
-            if mark == ";" and self.predicate and not in_lost_block:
-                if self._leaves_subject_open(text[failure : end.start()]):
-                    self.state = self._more_predicates
+            if mark == "}" or (mark == "." and not in_lost_block):
+                return self._restart(end.end(), leave_block=mark == "}")
+            if mark == ";" and subject_is_sure and not in_lost_block:
+                if subject_is_sure := not _LINE_OR_BRACKET.search(self.text, failure, end.start()):
+                    self.state, self.guess = self._more_predicates, ";"
                     return end.end()
-                self.predicate = None
-        return self._restart(len(text), leave_block=True)
+        return self._restart(len(self.text), leave_block=True)
 
-    def _leaves_subject_open(self, damaged: str) -> bool:
-        return "\n" not in damaged and not _BRACKET.search(damaged) and not self.in_list
+    def _next_brace(self, start: int) -> int:
+        if self.next_brace < start:
+            tokens = self.tokens.finditer(self.text, start)
+            braces = (token.start("mark") for token in tokens if token["mark"] in ("{", "}"))
+            self.next_brace = next(braces, len(self.text))
+        return self.next_brace
 
     def _restart(self, offset: int, leave_block: bool) -> int:
         self.outer, self.in_list = [], False
         self.state = self._close_block() if leave_block else self._statement
         return offset
 
+    def _confirm_all(self) -> None:
+        self.confirmed = self.closed = len(self.rows)
+        self.guess = None
+
     def _iri(self, kind: str, value: str) -> str:
         if kind == "iri":
             return unescape(value)
@@ -205,7 +242,8 @@ class _Reader:
 
     def _node(self, kind: str, value: str) -> Node:
         if kind == "blank":
-            return _GENERATED_LABEL.sub("B", value), BLANK
+            distinct = self.settings.distinct_labels
+            return f"w{value}" if distinct else _GENERATED_LABEL.sub("B", value), BLANK
         return self._iri(kind, value), IRI
 
     def _new_blank(self) -> Node:
@@ -251,7 +289,7 @@ class _Reader:
             return self._prefix_name
         if keyword == "base":
             return self._directive_iri
-        if keyword == "graph" and kind == "word" and self.graphs:
+        if keyword == "graph" and kind == "word" and self.settings.graphs:
             return self._graph_label
         raise _UnexpectedToken
 
@@ -262,7 +300,9 @@ class _Reader:
 
     def _directive_iri(self, kind: str, value: str) -> State:
         _require(kind == "iri")
-        if self.expand_prefixes and self.declared is not None:
+        self._confirm_all()
+        self.declarations.append((self.declared, unescape(value)))
+        if self.settings.expand_prefixes and self.declared is not None:
             self.prefixes[self.declared] = unescape(value)
         return self.after_directive
 
@@ -283,8 +323,9 @@ class _Reader:
         return self._open_block(self.subject_token)
 
     def _open_block(self, label: tuple | None) -> State:
-        _require(self.graphs and not self.in_block)
-        self.in_block, self.label = True, label
+        _require(self.settings.graphs and not self.in_block)
+        self._confirm_all()
+        self.in_block, self.label, self.met_brace = True, label, True
         self.graph = self._labelled_graph()
         return self._statement
 
@@ -295,7 +336,7 @@ class _Reader:
         return (f"b{value}", BLANK) if kind == "[" else self._node(kind, value)
 
     def _close_block(self) -> State:
-        self.graph, self.in_block = (None, None), False
+        self.graph, self.in_block, self.met_brace = (None, None), False, True
         return self._statement
 
     def _anonymous_subject(self, kind: str, value: str) -> State:
@@ -348,18 +389,19 @@ class _Reader:
         return self._annotate(self._iri(kind, value), None)
 
     def _after_object(self, kind: str, value: str) -> State:
-        if kind == ";":
-            return self._more_predicates
-        return self._object if kind == "," else self._close(kind)
+        if kind not in (";", ","):
+            return self._close(kind)
+        if not (self.outer or self.guess):
+            self.confirmed = len(self.rows)
+        return self._more_predicates if kind == ";" else self._object
 
     def _close(self, kind: str) -> State:
         if self.outer:
             _require(kind == "]")
             return self._leave()
-        if kind == "}" and self.in_block is not False:
-            return self._close_block()
-        _require(kind == ".")
-        return self._statement
+        _require(kind == "." or (kind == "}" and self.in_block))
+        self._confirm_all()
+        return self._statement if kind == "." else self._close_block()
 
     def _object_list(self, kind: str, value: str) -> State:
         if kind == ")":

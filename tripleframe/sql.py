@@ -6,10 +6,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleframe.access import FileAccess
 from tripleframe.mapping.model import FULL, INSIDE_OUT
 from tripleframe.mapping.reader import mode_of
 from tripleframe.sources.files import read_triples
-from tripleframe.storage import task_file_system
 
 _STRING = r"'(?:[^'\\]|\\.|'')*'"
 _VALUE = rf"{_STRING}|true|false"
@@ -30,7 +30,7 @@ def rdf_sql(spark: SparkSession, query: str) -> DataFrame:
     """Run Spark SQL in which ``read_triples('pattern', option = value, ...)`` is a table.
 
     Each call is bound to the frame that :func:`read_triples` returns for its literal arguments. The
-    query thus gets the same splittable JVM scan, where a Python table function gets one task.
+    query thus gets the same parallel scan, where a Python table function gets one task.
     """
     tables: dict[str, DataFrame] = {}
     template, position = "", 0
@@ -48,27 +48,32 @@ def rdf_sql(spark: SparkSession, query: str) -> DataFrame:
 def register_functions(spark: SparkSession) -> None:
     """Register ``is_valid_r2rml(path)`` and ``can_call_inside_out(path)`` for SQL.
 
-    Executors open the files. A missing or broken file gives false, and a null path gives null.
+    Executors open the files. A missing or broken file gives false, and a null path gives null. A
+    store that cannot be reached fails the query, as that says nothing about the mapping.
     """
-    spark.udf.register("is_valid_r2rml", _mode_check(FULL))
-    spark.udf.register("can_call_inside_out", _mode_check(INSIDE_OUT))
+    access = FileAccess(spark)
+    spark.udf.register("is_valid_r2rml", _mode_check(FULL, access))
+    spark.udf.register("can_call_inside_out", _mode_check(INSIDE_OUT, access))
 
 
-def _mode_check(mode: str):
+def _mode_check(mode: str, access: FileAccess):
     @F.pandas_udf("boolean")
     def check(paths: pd.Series) -> pd.Series:
-        verdicts = {path: mode_of(_read_text(path)) == mode for path in paths.dropna().unique()}
-        return paths.map(verdicts).astype("boolean")
+        modes = {path: mode_of(_read_text(path, access)) for path in paths.dropna().unique()}
+        return paths.map({path: found == mode for path, found in modes.items()}).astype("boolean")
 
     return check
 
 
-def _read_text(path: str) -> str | None:
+def _read_text(path: str, access: FileAccess) -> str | None:
+    """A file's text; ``None`` if the path is malformed or names no file, or the text is not UTF-8."""
     try:
-        system, location = task_file_system(path)
+        system, location = access.locate(path)
+        if not system.get_file_info(location).is_file:
+            return None
         with system.open_input_stream(location) as stream:
             return stream.read().decode()
-    except (OSError, ValueError):
+    except ValueError:
         return None
 
 

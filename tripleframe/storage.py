@@ -3,16 +3,13 @@
 Paths go through the session's Hadoop configuration, so whatever Spark can reach works here.
 """
 
-import os
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
-from urllib.parse import quote
 from weakref import WeakKeyDictionary
 
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,12 +93,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -128,14 +119,6 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def task_file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and location of ``path``, for Python tasks, which have no session."""
-    scheme, remote, location = path.partition("://")
-    if not remote or scheme == "file":
-        return fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
-    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{quote(location, safe='/:@')}")
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -143,9 +126,9 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if root is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise TripleframeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="tripleframe-")
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root is not None:
+        return root.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise TripleframeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    # In local mode this machine is the whole cluster.
+    return tempfile.gettempdir()

@@ -2,68 +2,79 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripleframe.loading.batches import Batch, BatchLog
+from tripleframe.loading.folders import crawl_records
 from tripleframe.loading.quarantine import LOADED, OUTCOME, QUARANTINED, Routing
 from tripleframe.model import TERM_COLUMNS, string_schema
-from tripleframe.sources.documents import EXPANDED, parse_documents
-from tripleframe.sources.files import reported_path
-from tripleframe.storage import qualified
+from tripleframe.sources.files import RdfFiles
+from tripleframe.sources.listing import LISTING_SCHEMA, list_files
+from tripleframe.storage import create_marker, materialize_counted, names_in, release
 from tripleframe.streaming.job import MergedTable, StreamJob
-from tripleframe.syntaxes import stored_syntax_of
-
-
-def landing_documents(
-    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the files that land anywhere under ``folder``: ``path``, ``syntax``, ``content``.
-
-    A file must be complete when it appears. Spark's file source passes over empty files.
-    """
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch or 2**31 - 1)
-    uri = F.col("_metadata.file_path")
-    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        reported_path(uri, qualified(spark, folder)).alias("path"),
-        stored_syntax_of(uri).alias("syntax"),
-        F.col("value").alias("content"),
-    )
 
 
 class DocumentLoader(StreamJob):
-    """Append the statements of a stream of documents, and keep running totals per predicate.
+    """Append the statements of the files that land under ``folder``, and keep totals per predicate.
 
-    Documents are read strictly, with prefixes expanded. An unreadable one goes to quarantine.
+    Spark's file source would pass over hidden and empty files. So ``poll`` notes each new file in a
+    table, and the job follows that table through ``arrivals``. Files are then read as ``load_crawl``
+    reads them, large ones by many tasks. A file must be complete when it appears.
     """
 
-    _ROUTING = Routing(("source", "syntax", *TERM_COLUMNS), ("source", "syntax", "error"))
+    _ROUTING = Routing(
+        ("source", "syntax", *TERM_COLUMNS), ("source", "syntax", "error", "error_line")
+    )
     _TOTALS = "syntax string, predicate string, statements long, files long"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, folder: str, decompress: bool = False):
         super().__init__(spark, root)
+        self._folder, self._decompress, self._noted = folder, decompress, f"{root}/arrivals"
+        if not names_in(spark, self._noted):
+            create_marker(spark, f"{self._noted}/_open")
         self._log = BatchLog(spark, root)
         self._totals = MergedTable(self._log, "totals", self._TOTALS, _add_up)
 
+    def poll(self) -> None:
+        """Note the files that have landed since the last look."""
+        listing = list_files(self.spark, self._folder)
+        known = self.spark.read.schema(LISTING_SCHEMA).parquet(self._noted)
+        new, count = materialize_counted(listing.join(known, "file", "left_anti"))
+        if count:
+            new.write.parquet(self._noted, "append")
+        release(listing, new)
+
+    def keep_polling(self, interval: str = "1 minute") -> StreamingQuery:
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = ticks.writeStream.foreachBatch(lambda *_: self.poll())
+        writer = writer.option("checkpointLocation", f"{self.root}/polls")
+        return writer.trigger(processingTime=interval).start()
+
+    def arrivals(self, **options) -> DataFrame:
+        """The stream of noted files. ``options`` go to the file source, as ``maxFilesPerTrigger``."""
+        return self.spark.readStream.schema(LISTING_SCHEMA).options(**options).parquet(self._noted)
+
     def totals(self) -> DataFrame:
         """Per syntax and predicate: its ``statements``, and the ``files`` that hold any."""
         return self._totals.read()
 
     def statements(self) -> DataFrame:
-        return self._records(LOADED, self._ROUTING.statements)
+        return self._records(LOADED, string_schema(*self._ROUTING.statements))
 
     def quarantine(self) -> DataFrame:
-        return self._records(QUARANTINED, self._ROUTING.quarantine)
+        columns = string_schema("source", "syntax", "error")
+        return self._records(QUARANTINED, f"{columns}, error_line long")
 
-    def _records(self, outcome: str, columns: tuple[str, ...]) -> DataFrame:
-        table = f"records/{OUTCOME}={outcome}"
-        return self._log.read(table, string_schema(*columns), self._log.committed())
+    def _records(self, outcome: str, schema: str) -> DataFrame:
+        return self._log.read(f"records/{OUTCOME}={outcome}", schema, self._log.committed())
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        records = parse_documents(stream, EXPANDED).where("is_statement OR error IS NOT NULL")
-        return records.withColumnRenamed("path", "source").writeStream.foreachBatch(self._load)
+        return stream.writeStream.foreachBatch(self._load)
 
-    def _load(self, records: DataFrame, number: int) -> None:
+    def _load(self, listing: DataFrame, number: int) -> None:
         def count(batch: Batch) -> DataFrame:
+            files = RdfFiles(listing, relative_to=self._folder, decompress=self._decompress)
+            records = crawl_records(files).withColumnRenamed("path", "source")
             readable = F.col("error").isNull()
             loaded = self._ROUTING.write(records, readable, f"{batch.folder}/records")
             return loaded.statements.groupBy("syntax", "predicate").agg(

@@ -1,8 +1,5 @@
 """The five RDF syntaxes, and how a file ending or an option selects one."""
 
-import re
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,10 +28,8 @@ SYNTAX_BY_NAME = {
     "xml": RDFXML,
 }
 
-COMPRESSION_SUFFIX = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)"
-# The ending of a stored file. A compression suffix is passed over, and a part file that Spark wrote
-# takes the ending of its folder.
-_STORED_ENDING = rf"\.([^./]*)(?:/part-[^/]*\.txt)?(?:{COMPRESSION_SUFFIX})?$"
+_DUMP_ENDINGS = {"nt": NTRIPLES, "nq": NQUADS}
+_CODEC_BY_SUFFIX = {"gz": "gzip", "deflate": "gzip", "bz2": "bz2", "zst": "zstd"}
 
 
 def input_syntax(file_type: str) -> str:
@@ -59,29 +54,25 @@ def syntax_of(path: Column, file_type: str | None = None) -> Column:
     """The syntax of each path: ``file_type`` if given, else by the text after its last dot."""
     if file_type is not None:
         return F.lit(input_syntax(file_type))
-    return F.when(path.contains("."), _named(F.substring_index(path, ".", -1)))
+    return _by_ending(path, SYNTAX_BY_NAME)
+
 
+def dump_syntax_of(path: Column) -> Column:
+    """The syntax of a dump, whose path ends in ``.nt`` or ``.nq``; null for any other path."""
+    return _by_ending(path, _DUMP_ENDINGS)
 
-def stored_syntax_of(path: Column, expected: Iterable[str] = ()) -> Column:
-    """Like :func:`syntax_of`, but also for compressed files and the parts of a written folder.
 
-    The endings of the ``expected`` paths are tried first, which costs far less than the pattern.
-    """
-    matches = filter(None, (re.search(_STORED_ENDING, known) for known in expected))
-    suffixes = sorted({match[0] for match in matches if "/" not in match[0]})
-    shortcuts = (
-        F.when(path.endswith(suffix), stored_syntax(suffix))
-        for suffix in filter(stored_syntax, suffixes)
-    )
-    return F.coalesce(*shortcuts, _named(F.regexp_extract(path, _STORED_ENDING, 1)))
+def codec_of(path: Column) -> Column:
+    return _by_ending(path, _CODEC_BY_SUFFIX)
 
 
-def stored_syntax(path: str) -> str | None:
-    """:func:`stored_syntax_of` for one path of a listing."""
-    ending = re.search(_STORED_ENDING, path)
-    return SYNTAX_BY_NAME.get(ending[1].lower()) if ending else None
+def stored_name(path: Column) -> Column:
+    """A path without its compression suffix. A part file that Spark wrote goes by its folder."""
+    suffix = rf"(?i:\.(?:{'|'.join(_CODEC_BY_SUFFIX)}))"
+    return F.regexp_replace(path, rf"(?:/part-[^/]*\.txt{suffix}?|{suffix})$", "")
 
 
-def _named(name: Column) -> Column:
-    syntaxes = F.create_map(*(F.lit(text) for entry in SYNTAX_BY_NAME.items() for text in entry))
-    return F.try_element_at(syntaxes, F.lower(name))
+def _by_ending(path: Column, values: dict[str, str]) -> Column:
+    known = F.create_map(*(F.lit(text) for entry in values.items() for text in entry))
+    ending = F.lower(F.substring_index(path, ".", -1))
+    return F.when(path.contains("."), F.try_element_at(known, ending))
