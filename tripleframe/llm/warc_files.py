@@ -14,10 +14,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleframe.access import FileAccess
 from tripleframe.errors import TripleframeError
 from tripleframe.llm.frames import arrow_type
 from tripleframe.llm.words import BLOCK_SIZE
-from tripleframe.storage import create_marker, names_in, qualified, task_file_system
+from tripleframe.storage import create_marker, names_in, qualified
 
 # The header fields that have a column of their own.
 HEADERS = {
@@ -49,7 +50,7 @@ def write_warc(records: DataFrame, folder: str, level: int = 1) -> int:
     ignored. An empty table gives a folder without archives.
     """
     spark = records.sparkSession
-    folder = qualified(spark, folder)
+    folder, access = qualified(spark, folder), FileAccess(spark)
     if names_in(spark, folder):
         raise TripleframeError(f"{folder} is not empty")
     create_marker(spark, f"{folder}/_STARTED")
@@ -58,7 +59,7 @@ def write_warc(records: DataFrame, folder: str, level: int = 1) -> int:
         serialized = (record.as_buffer() for batch in batches for record in batch[0])
         if (first := next(serialized, None)) is None:
             return
-        task, (system, location) = TaskContext.get(), task_file_system(folder)
+        task, (system, location) = TaskContext.get(), access.locate(folder)
         unfinished = f"{location}/_attempt-{task.taskAttemptId()}"
         with system.open_output_stream(unfinished, None, BLOCK_SIZE) as archive:
             for count, record in enumerate(chain([first], serialized), 1):
@@ -80,12 +81,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     read, naming the file.
     """
     schema = f"{RECORD_SCHEMA}, file string"
-    arrow_schema = pa.schema(arrow_type(schema))
+    arrow_schema, access = pa.schema(arrow_type(schema)), FileAccess(spark)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
         for file in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            for record, length in _archive_records(file):
+            for record, length in _archive_records(file, access):
                 records.append(record)
                 if (size := size + length) >= BLOCK_SIZE:
                     yield pa.RecordBatch.from_pylist(records, arrow_schema)
@@ -109,10 +110,9 @@ def _serialized() -> Column:
     return F.concat(header.cast("binary"), block, F.lit(b"\r\n\r\n")).alias("record")
 
 
-def _archive_records(file: str) -> Iterator[tuple[dict, int]]:
+def _archive_records(file: str, access: FileAccess) -> Iterator[tuple[dict, int]]:
     """Each record of an archive, with its size in bytes."""
-    system, location = task_file_system(file)
-    with system.open_input_file(location) as raw:
+    with access.open(file) as raw:
         compressed = raw.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
         raw.seek(0)
         source = pa.CompressedInputStream(raw, "gzip") if compressed else raw
