@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import MAPPING_PREFIXES, bag, table_rows, write_files
+from tests.support import MAPPING_PREFIXES, bag, physical_plan, table_rows, write_files
 from tripleframe import audit_mappings, parse_mapping, register_functions
 from tripleframe.mapping.audit import mapping_columns
 from tripleframe.mapping.model import FULL, INSIDE_OUT
@@ -34,13 +34,14 @@ CASES = [
         f" [ rr:predicate :q; rr:objectMap _:o ]. _:o {COLUMN}.",
         INSIDE_OUT,
     ),
-    ("", "no_readable_triples_map"),
-    (f'<#M> {SUBJECT} :note "open.', "no_readable_triples_map"),
-    (f"@prefix rr: <x:other#>. <#M> {SUBJECT}.", "no_readable_triples_map"),
+    ("", "no_triples_map"),
+    (f'<#M> {SUBJECT} :note "open.', "broken_turtle"),
+    (f"@prefix rr: <x:other#>. <#M> {SUBJECT}.", "no_triples_map"),
     (f"<#M> {TABLE}.", "not_one_subject_map"),
     (f"<#M> {SUBJECT} rr:subjectMap [ {COLUMN} ].", "not_one_subject_map"),
     (f"<#M> {TABLE} {TABLE} {SUBJECT}.", "several_logical_tables"),
-    (f"<#M> rr:logicalTable []; {SUBJECT}.", "not_one_table_or_query"),
+    (f"<#M> rr:logicalTable []; {SUBJECT}.", "no_table_or_query"),
+    (f"<#M> rr:logicalTable [ rr:tableName 1, 2 ]; {SUBJECT}.", "several_tables_or_queries"),
     (f"<#M> {SUBJECT}. {OTHER}", "no_logical_table"),
     (f"<#M> {SUBJECT} {pairing('rr:parentTriplesMap <#M>')}.", "no_logical_table"),
     (f"<#M> {SUBJECT} rr:predicateObjectMap [ rr:object 1 ].", "no_predicate"),
@@ -73,8 +74,11 @@ def test_the_export_reader(text, verdict):
 def test_the_registry_audit(spark):
     rows = [(index, "m.ttl", MAPPING_PREFIXES + text) for index, (text, _) in enumerate(CASES)]
     audit = audit_mappings(registry(spark, [*rows, (-1, None, rows[0][2]), (-2, "lost.ttl", None)]))
-    found = {row.mapping_id: tuple(row[1:]) for row in audit.collect()}
-    assert found.pop(-1)[:2] == (None, None) and found.pop(-2)[:2] == (False, False)
+    assert physical_plan(audit).count("Exchange") == 1 and not audit.inputFiles()
+    verdicts = audit.collect()
+    assert [row[3:] for row in verdicts if row.error_line] == [(["broken_turtle"], 2)]
+    found = {row.mapping_id: tuple(row[1:4]) for row in verdicts}
+    assert found.pop(-1)[:2] == (None, None) and found.pop(-2) == (False, False, ["missing_file"])
     assert found == {
         index: (verdict == FULL, verdict == INSIDE_OUT, list({verdict} - {FULL, INSIDE_OUT}))
         for index, (_, verdict) in enumerate(CASES)
@@ -97,6 +101,12 @@ def test_the_sql_functions_take_a_column_of_paths(spark, tmp_path):
     assert {path: (valid, inside_out) for path, valid, inside_out in checked.collect()} == expected
 
 
+def test_a_store_that_fails_is_not_taken_for_a_bad_mapping(spark):
+    register_functions(spark)
+    with pytest.raises(Exception, match="OSError"):
+        spark.sql(f"SELECT is_valid_r2rml('/{'x' * 5000}')").collect()
+
+
 def test_the_columns_of_a_mapping(spark):
     text = rf"""{OTHER}
         <#P> rr:logicalTable [ rr:tableName "Parents" ]; rr:subjectMap [ rr:column "Id" ].

@@ -40,7 +40,7 @@ def parse_mapping(text: str, ignore_non_fatal_errors: bool = True) -> Mapping:
     errors. They raise :class:`MappingParseError` if they are not to be ignored; otherwise, like
     any broken mapping rule, they raise :class:`InvalidMappingError`.
     """
-    parsed = parse_turtle(text, expand_prefixes=True)
+    parsed = parse_turtle(text, expand_prefixes=True, distinct_labels=True)
     document = _Document(parsed.rows)
     errors = list(document.parse_errors())
     if parsed.error_line is not None:
