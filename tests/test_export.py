@@ -2,11 +2,17 @@
 
 import pytest
 
-from tests.support import MAPPING_PREFIXES, E, bag, run_sql, write_files
+from tests.support import MAPPING_PREFIXES, E, bag, run_sql, table_rows, write_files
 from tripleframe import export_triples, parse_mapping, read_triples
 from tripleframe.errors import ExportError
 from tripleframe.mapping.changes import export_changeset
-from tripleframe.mapping.export import MappingFile, preflight, run_requests
+from tripleframe.mapping.export import (
+    MappingFile,
+    check_export,
+    current_output,
+    preflight,
+    run_requests,
+)
 from tripleframe.plans.audits.jobs import export_preflight
 from tripleframe.plans.exports.jobs import export_mapped
 from tripleframe.plans.tables import EX, KG
@@ -90,18 +96,45 @@ def test_preflight_gives_the_entry_points_verdicts(spark):
 
 
 def test_failing_requests_do_not_stop_the_others(spark, tmp_path):
+    relative = TABLE_FREE.replace('"NAME"', '"NAME"; rr:termType rr:IRI')
+    bad_tag = TABLE_FREE.replace('"NAME"', '"NAME"; rr:language "e n"')
     rows = [
         ("refused", QUERY, "m", LOST_PARENT, None, None),
         ("no table", "", "m", FULL.replace("boats", "absent"), None, None),
         ("fails late", "SELECT id, 1 / id AS name FROM range(2)", "m", TABLE_FREE, None, None),
+        ("relative", QUERY, "m", relative, None, None),
+        ("bad tag", QUERY, "m", bad_tag, None, None),
         ("../odd name*", QUERY, "m", TABLE_FREE, "ttl", None),
     ]
     results = run_requests(spark.createDataFrame(rows, REQUEST_SCHEMA), str(tmp_path))
     outcomes = [result.outcome for result in results]
-    assert outcomes == ["not_valid", "query_error", "query_error", "inside_out"]
+    assert outcomes == ["not_valid", *["query_error"] * 2, *["data_error"] * 2, "inside_out"]
     assert read_triples(spark, results[-1].folder, file_type="ttl").count() == 1
 
 
+def test_a_rerun_replaces_the_output_unless_it_fails(spark, tmp_path):
+    for query in (QUERY, QUERY.replace("Tern", "Skua"), "no query"):
+        request = ("job", query, "m", TABLE_FREE, None, None)
+        run_requests(spark.createDataFrame([request], REQUEST_SCHEMA), str(tmp_path))
+    written = read_triples(spark, current_output(spark, str(tmp_path), "job"), file_type="nt")
+    assert bag(written.select("object")) == bag([("Skua",)])
+
+
+def test_preflight_judges_each_stored_request_as_the_entry_point_does(spark, data_dir):
+    def verdict(job):
+        mapping = MappingFile(job["mapping_path"], job["mapping_text"])
+        ignoring = job["ignore_non_fatal_errors"] is not False
+        try:
+            export = check_export(mapping, job["rdf_format"], ignoring)
+        except ExportError as error:
+            return job["job_name"], error.outcome, None
+        return job["job_name"], export.mapping.mode, export.syntax
+
+    expected = bag(map(verdict, table_rows(data_dir, "export_jobs")))
+    assert len({outcome for _, outcome, _ in expected}) == 7
+    assert bag(export_preflight(spark, data_dir)) == expected
+
+
 def test_the_stored_requests(spark, data_dir):
     exported = export_mapped(spark, data_dir)
     accepted = export_preflight(spark, data_dir).where("output_format IS NOT NULL")

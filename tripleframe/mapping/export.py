@@ -4,20 +4,32 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from urllib.parse import quote
 
-import pandas as pd
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tripleframe.errors import ExportError, MappingNotFoundError, NoMappingError, QueryError
+from tripleframe.errors import (
+    DATA_ERROR,
+    DataError,
+    ExportError,
+    InvalidMappingError,
+    MappingNotFoundError,
+    MappingParseError,
+    NoMappingError,
+    OutputFormatError,
+    QueryError,
+)
+from tripleframe.loading.batches import BatchLog
 from tripleframe.mapping.apply import map_rows, map_tables, read_logical_table
-from tripleframe.mapping.model import FULL, LogicalTable, Mapping
+from tripleframe.mapping.audit import PARSE_PROBLEMS, audit_mappings
+from tripleframe.mapping.model import FULL, INSIDE_OUT, LogicalTable, Mapping
 from tripleframe.mapping.reader import parse_mapping
+from tripleframe.mapping.writable import require_writable
 from tripleframe.sinks.files import write_triples
 from tripleframe.storage import read_small_file
-from tripleframe.syntaxes import output_syntax
+from tripleframe.syntaxes import output_syntax, output_syntax_of
 
 
 class MappingFile(NamedTuple):
@@ -59,7 +71,8 @@ def export_triples(
 
     A mapping without logical tables is applied to the rows of ``query``, a frame or SQL text. One
     with logical tables reads those and ignores ``query``. The request is checked before anything
-    is read or written. Pass Spark's save mode ``overwrite`` to replace an earlier export.
+    is read or written. A term that the syntax cannot hold, such as a relative IRI in N-Triples,
+    fails the export. Pass Spark's save mode ``overwrite`` to replace an earlier export.
     """
     if not isinstance(mapping, MappingFile):
         mapping = read_mapping_file(spark, mapping)
@@ -68,6 +81,7 @@ def export_triples(
         statements = map_tables(spark, export.mapping, natural_literals)
     else:
         statements = map_rows(_rows(spark, query), export.mapping, natural_literals)
+    statements = require_writable(statements, *export)
     escape_iris = export.mapping.may_need_iri_escapes
     write_triples(statements, target, export.syntax, mode, escape_iris=escape_iris)
     return export
@@ -99,64 +113,80 @@ def preflight(requests: DataFrame) -> DataFrame:
 
     The outcome of an accepted request is its mode. Null options mean their defaults.
     """
-
-    @F.pandas_udf("outcome string, output_format string")
-    def check(
-        paths: pd.Series, texts: pd.Series, formats: pd.Series, ignoring: pd.Series
-    ) -> pd.DataFrame:
-        verdicts = map(_verdict, paths, texts, formats, ignoring)
-        return pd.DataFrame(verdicts, columns=["outcome", "output_format"])
-
-    ignoring = F.coalesce("ignore_non_fatal_errors", F.lit(True))
-    verdict = check("mapping_path", "mapping_text", "rdf_format", ignoring)
-    return requests.select("job_name", verdict.alias("verdict")).select("job_name", "verdict.*")
-
-
-def run_requests(
-    requests: DataFrame, root: str, mode: str = "errorifexists", concurrency: int = 4
-) -> list[JobResult]:
-    """Run each stored request as an export of its own into a folder under ``root``.
+    mappings = requests.select("job_name", "mapping_path", "mapping_text")
+    registry = mappings.toDF("mapping_id", "path", "content")
+    audit = audit_mappings(registry).withColumnRenamed("mapping_id", "job_name")
+    has_parse_error = F.arrays_overlap("problems", F.lit(list(PARSE_PROBLEMS)))
+    syntax = output_syntax_of(F.col("rdf_format"))
+    refusal = (
+        F.when(F.col("mapping_path").isNull(), NoMappingError.outcome)
+        .when(F.col("mapping_text").isNull(), MappingNotFoundError.outcome)
+        .when(~F.col("ignore_non_fatal_errors") & has_parse_error, MappingParseError.outcome)
+        .when(~F.col("is_valid") & ~F.col("inside_out"), InvalidMappingError.outcome)
+        .when(syntax.isNull(), OutputFormatError.outcome)
+    )
+    return requests.join(audit, "job_name").select(
+        "job_name",
+        refusal.when(F.col("inside_out"), INSIDE_OUT).otherwise(FULL).alias("outcome"),
+        F.when(refusal.isNull(), syntax).alias("output_format"),
+    )
+
+
+def run_requests(requests: DataFrame, root: str, concurrency: int = 4) -> list[JobResult]:
+    """Run each stored request as an export of its own, into the job's folder under ``root``.
 
     Requests are job definitions, so they are fetched, while their data stays on the executors.
     Several run at a time to keep the cluster busy. One that fails does not stop the others.
+
+    A rerun replaces a job's output in one step: it writes a new version, which ``current_output``
+    names from the moment it is complete. A failed run leaves the last output in force.
     """
     spark = requests.sparkSession
 
     def run(request: Row) -> JobResult:
-        folder = f"{root}/job-{quote(request.job_name, safe='')}"
+        versions = _versions(spark, root, request.job_name)
+        version = versions.begin(versions.last_number() + 1, snapshot=True)
         try:
             export = export_triples(
                 spark,
                 request.source_query,
-                folder,
+                version.folder,
                 MappingFile(request.mapping_path, request.mapping_text),
                 request.rdf_format,
                 request.ignore_non_fatal_errors is not False,
-                mode=mode,
             )
         except ExportError as error:
             return JobResult(request.job_name, error.outcome, message=str(error))
         except (PySparkException, Py4JJavaError) as error:
-            return JobResult(request.job_name, QueryError.outcome, message=f"query error: {error}")
-        return JobResult(request.job_name, export.mapping.mode, folder, export.syntax)
+            outcome = _cause(error).outcome
+            message = f"{outcome.replace('_', ' ')}: {error}"
+            return JobResult(request.job_name, outcome, message=message)
+        versions.commit(version)
+        return JobResult(request.job_name, export.mapping.mode, version.folder, export.syntax)
 
     with ThreadPoolExecutor(concurrency) as pool:
         return list(pool.map(inheritable_thread_target(spark)(run), requests.toLocalIterator()))
 
 
+def current_output(spark: SparkSession, root: str, job_name: str) -> str | None:
+    """The folder of a job's latest successful export, if it has one."""
+    return next((version.folder for version in _versions(spark, root, job_name).current()), None)
+
+
+def _versions(spark: SparkSession, root: str, job_name: str) -> BatchLog:
+    return BatchLog(spark, f"{root}/job-{quote(job_name, safe='')}")
+
+
+def _cause(error: PySparkException | Py4JJavaError) -> type[ExportError]:
+    """Spark types the errors of a query; what it passes on raw comes from the store or cluster."""
+    if DATA_ERROR in str(error):
+        return DataError
+    return QueryError if isinstance(error, PySparkException) else ExportError
+
+
 def _rows(spark: SparkSession, query: DataFrame | str | None) -> DataFrame:
     if query is None:
         raise QueryError("R2RML query error: a mapping without logical tables needs a query")
     if isinstance(query, str):
         return read_logical_table(spark, LogicalTable(query, is_query=True))
     return query
-
-
-def _verdict(
-    path: str | None, text: str | None, rdf_format: str | None, ignoring: bool
-) -> tuple[str, str | None]:
-    try:
-        export = check_export(MappingFile(path, text), rdf_format, ignoring)
-    except ExportError as error:
-        return error.outcome, None
-    return export.mapping.mode, export.syntax

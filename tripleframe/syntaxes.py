@@ -50,6 +50,12 @@ def output_syntax(rdf_format: str | None) -> str:
     return syntax
 
 
+def output_syntax_of(rdf_format: Column) -> Column:
+    """:func:`output_syntax` for a column of options; null for one that it refuses."""
+    syntax = _named(F.coalesce(rdf_format, F.lit(NTRIPLES)), SYNTAX_BY_NAME)
+    return F.when(syntax.isin(*WRITABLE_SYNTAXES), syntax)
+
+
 def syntax_of(path: Column, file_type: str | None = None) -> Column:
     """The syntax of each path: ``file_type`` if given, else by the text after its last dot."""
     if file_type is not None:
@@ -73,6 +79,9 @@ def stored_name(path: Column) -> Column:
 
 
 def _by_ending(path: Column, values: dict[str, str]) -> Column:
+    return F.when(path.contains("."), _named(F.substring_index(path, ".", -1), values))
+
+
+def _named(name: Column, values: dict[str, str]) -> Column:
     known = F.create_map(*(F.lit(text) for entry in values.items() for text in entry))
-    ending = F.lower(F.substring_index(path, ".", -1))
-    return F.when(path.contains("."), F.try_element_at(known, ending))
+    return F.try_element_at(known, F.lower(name))
