@@ -47,6 +47,14 @@ def test_a_key_that_multiplies_is_spread_even_if_its_rows_are_copies(spark):
         assert max(bag(joined.select(F.spark_partition_id())).values()) < 300 * 300 / 4
 
 
+def test_the_parent_of_a_join_is_evaluated_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: calls.add(1) or value % 2, "long").asNondeterministic()
+    parent = spark.range(600).select(counted("id").alias("id"))
+    joined = many_to_many_join(spark.range(2), parent, ["id"])
+    assert joined.count() == 600 and calls.value == 600
+
+
 def test_numbering_spreads_a_hot_group_over_tasks(spark, skewed):
     with settings(spark, AS_IF_LARGE):
         numbered = number_within(skewed, "key", [F.desc("id")], "place")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleframe.storage import materialize
+from tripleframe.storage import materialize, materialize_counted
 
 _KEY_HASH = "_key_hash"
 
@@ -33,22 +33,24 @@ def many_to_many_join(
 ) -> DataFrame:
     """An inner join that also spreads a key whose few rows multiply into very many.
 
-    Adaptive execution sees only the sizes of the inputs. So the keys with more than ``block_size``
-    rows on the right are looked up first. Those rows are dealt into blocks, and each left row goes
-    to every block of its key.
+    Adaptive execution sees only the sizes of the inputs. So the right side is evaluated once, into
+    a table, where the keys with more than ``block_size`` rows are looked up. Those rows are dealt
+    into blocks, and each left row goes to every block of its key.
     """
+    # The serial depends on row order, so it is stored before anything shuffles on it.
+    joinable = right.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    numbered = joinable.withColumn("_serial", F.monotonically_increasing_id())
+    right, size = materialize_counted(numbered)
     blocks = F.ceil(F.count("*") / block_size).alias("_blocks")
-    crowded = right.dropna(subset=keys).groupBy(*keys).agg(blocks).where("_blocks > 1")
-    if crowded.isEmpty():
-        return splittable_join(left, right, keys)
+    crowded = right.groupBy(*keys).agg(blocks).where("_blocks > 1")
+    if size <= block_size or crowded.isEmpty():
+        return splittable_join(left, right.drop("_serial"), keys)
     crowded = materialize(crowded)
     left, right = (
         splittable_join(side, crowded, keys, "left").fillna(1, "_blocks") for side in (left, right)
     )
     copied = left.withColumn("_block", F.expr("explode(sequence(0, _blocks - 1))"))
-    # The dealing depends on row order, so it is stored before anything shuffles on it.
-    in_turn = F.monotonically_increasing_id() % F.col("_blocks")
-    dealt = materialize(right.withColumn("_block", in_turn))
+    dealt = right.withColumn("_block", F.expr("_serial % _blocks")).drop("_serial")
     block = [*keys, "_blocks", "_block"]
     return spread(copied, *block).join(spread(dealt, *block), block).drop("_blocks", "_block")
 
