@@ -80,3 +80,10 @@ def test_the_overlap_of_graphs_larger_than_their_sketches_that_all_share_a_hub(s
     )
     subjects = {graph: {-1, *range(*span)} for graph, span in spans.items()}
     assert_overlaps(sketches.graph_overlap(statements), subjects)
+
+
+def test_small_graphs_that_share_only_a_hub_are_not_paired(spark):
+    members = spark.range(1_500 * 12).selectExpr(
+        "id div 12 AS graph", "CASE WHEN id % 12 = 0 THEN 0 WHEN id = 13 THEN 1 ELSE id END AS hash"
+    )
+    assert sketches.overlap_candidates(members, 0.08).collect() == [(0, 1)]

@@ -1,29 +1,36 @@
 """Find resources that name the same thing under different spellings.
 
 Each entity has keys of several kinds: its tidied name, a word of the name with the initials, the
-name with the value of a property, and so on. All entities with one key are equally good matches by
-that key, so it nominates just one of them, and no group is ever paired up. Known identity links
-teach how often a kind of key is right at each group size, and the most trusted nomination wins.
+name with the value of a property, and so on. The entities of one key are sorted by their further
+keys, which brings those that agree in more together, and each is paired with the next. So every
+entity has candidates under every key, however crowded, and no group is ever paired up in full.
+
+Known identity links teach how often a kind of key is right at each group size. A pair is scored on
+all the keys that it shares, as independent chances of being the same.
 """
 
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripleframe.functions.terms import has_predicate, is_blank, is_iri, is_literal
 from tripleframe.learning.evaluation import Evaluated, is_held_out, measure
 from tripleframe.operators.identity import identity_clusters
 from tripleframe.operators.joins import splittable_join
+from tripleframe.operators.ordering import number_within
 from tripleframe.operators.patterns import links
 from tripleframe.operators.traversal import undirected
-from tripleframe.storage import materialize
+from tripleframe.storage import materialize, release
 from tripleframe.vocabulary import OWL_SAME_AS
 
 _HELD_OUT_SIXTEENTHS = 3
-# Every estimate starts from this many imagined nominations, right at this rate in a group of two.
+# Every estimate starts from this many imagined entities, and this share of them has a twin.
 _PRIOR_TRIALS = 4
 _PRIOR_RATE = 0.1
+# Evidence comes in whole multiples of 1 / _UNIT, so that its sum does not depend on the order.
+_UNIT = 10**11
+_KEY = ["kind", "key"]
 
 # Latin letters with accents, and the same letters without.
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x250)) if unicodedata.normalize("NFD", c) != c)
@@ -56,26 +63,23 @@ def best_matches(statements: DataFrame, name: str, known: DataFrame) -> DataFram
     ``known`` holds the identity links to learn from, in both directions. Those in ``statements``
     are not looked at.
     """
-    nominations = materialize(_nominations(_keys(statements, name)))
-    taught = splittable_join(
-        nominations, known.selectExpr("start AS entity").distinct(), ["entity"], "left_semi"
-    )
-    right = known.selectExpr("start AS entity", "end AS candidate", "true AS is_right")
-    record = (
-        taught.join(right, ["entity", "candidate"], "left")
-        .groupBy("kind", "crowding")
-        .agg(F.count("is_right").alias("hits"), F.count("*").alias("trials"))
+    keys = materialize(_keys(statements, name))
+    sizes = keys.groupBy(*_KEY).agg(F.count("*").alias("size")).where("size > 1")
+    shared = materialize(
+        splittable_join(keys, sizes, _KEY).withColumn("crowding", F.expr("floor(log2(size - 1))"))
     )
-    imagined_hits = _PRIOR_TRIALS * _PRIOR_RATE / F.pow(F.lit(2), "crowding")
-    trust = (F.col("hits") + imagined_hits) / (F.col("trials") + _PRIOR_TRIALS)
-    best = F.max(F.struct(trust.alias("score"), F.col("candidate").alias("best_match")))
-    return (
-        splittable_join(nominations, record, ["kind", "crowding"], "left")
-        .fillna(0)
+    weighed = splittable_join(shared, _evidence(shared, known), ["kind", "crowding"])
+    scored = _common_keys(_neighbours(shared), weighed).groupBy("start", "end").sum("evidence")
+    best = F.max(F.struct("evidence", "best_match"))
+    matches = materialize(
+        scored.toDF("start", "end", "evidence")
+        .selectExpr("stack(2, start, end, end, start) AS (entity, best_match)", "evidence")
         .groupBy("entity")
-        .agg(best.alias("best"))
-        .select("entity", "best.best_match", "best.score")
+        .agg(best["best_match"], -F.expm1(-best["evidence"] / _UNIT))
+        .toDF("entity", "best_match", "score")
     )
+    release(keys, shared)
+    return matches
 
 
 def _names(statements: DataFrame, name: str) -> DataFrame:
@@ -115,15 +119,54 @@ def _keys(statements: DataFrame, name: str) -> DataFrame:
     return whole.union(partial).union(supported).withColumn("kind", F.xxhash64("kind")).distinct()
 
 
-def _nominations(keys: DataFrame) -> DataFrame:
-    """Per entity and shared key: a ``candidate``, and the log of their number as ``crowding``."""
-    keys = materialize(keys)
-    groups = keys.groupBy("kind", "key").agg(
-        F.count("*").alias("size"), F.min("entity").alias("first"), F.max("entity").alias("last")
+def _neighbours(shared: DataFrame) -> DataFrame:
+    """The pairs of entities that stand next to each other under some key.
+
+    A key is refined by each entity's commoner keys: the next two, then a sum over all of them. Two
+    twins thus meet under the rarest key that they share, whatever rarer keys each has by itself.
+    """
+    commoner = Window.partitionBy("entity").orderBy(F.desc("size"), *_KEY)
+    refined = shared.withColumns(
+        {
+            "second": F.lag("key", 1).over(commoner),
+            "third": F.lag("key", 2).over(commoner),
+            "rest": F.sum(F.hash(*_KEY)).over(commoner),
+            "group": F.xxhash64(*_KEY),
+        }
     )
-    return splittable_join(keys, groups.where("size > 1"), ["kind", "key"]).selectExpr(
-        "entity",
-        "if(entity = first, last, first) AS candidate",
-        "kind",
-        "floor(log2(size - 1)) AS crowding",
+    order = ["second", "third", "rest", "entity"]
+    placed = number_within(refined.select("group", *order), "group", order, "place")
+    before = placed.selectExpr("group", "place + 1 AS place", "entity AS other")
+    adjacent = placed.join(before, ["group", "place"])
+    pairs = adjacent.selectExpr("least(entity, other) AS start", "greatest(entity, other) AS end")
+    return pairs.distinct()
+
+
+def _common_keys(pairs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each key that both ends of a pair have. Those of the end with fewer keys are looked up."""
+    counts = keys.groupBy("entity").count()
+    for end in ("start", "end"):
+        pairs = splittable_join(pairs, counts.toDF(end, f"{end}_keys"), [end])
+    ends = pairs.selectExpr(
+        "start",
+        "end",
+        "if(start_keys < end_keys, start, end) AS entity",
+        "if(start_keys < end_keys, end, start) AS other",
+    )
+    others = keys.selectExpr("entity AS other", *_KEY)
+    return splittable_join(splittable_join(ends, keys, ["entity"]), others, others.columns)
+
+
+def _evidence(shared: DataFrame, known: DataFrame) -> DataFrame:
+    """Per kind of key and log of its size: -log of the chance that two of its entities differ."""
+    taught = known.selectExpr("start AS entity", "true AS is_taught").distinct()
+    trials = (
+        splittable_join(shared, taught, ["entity"], "left")
+        .groupBy("kind", "crowding")
+        .agg(F.expr("sum(if(is_taught, size - 1, 0)) AS trials"))
     )
+    hits = _common_keys(known, shared).groupBy("kind", "crowding").agg(F.count("*").alias("hits"))
+    imagined_trials = _PRIOR_TRIALS * F.pow(F.lit(2), "crowding")
+    trust = (F.col("hits") + _PRIOR_TRIALS * _PRIOR_RATE) / (F.col("trials") + imagined_trials)
+    record = trials.join(hits, ["kind", "crowding"], "left").fillna(0, "hits")
+    return record.select("kind", "crowding", F.ceil(-F.log1p(-trust) * _UNIT).alias("evidence"))

@@ -1,15 +1,17 @@
 """Suggest the likeliest missing links of an undirected graph.
 
 A shared neighbour with d links is evidence of weight 1/d: the resource-allocation index (Zhou, Lü
-and Zhang, 2009). The weights of ordinary neighbours add up. Hubs say much the same about everyone,
-so a pair that shares only hubs gets the weight of the smallest, and a pair that shares nothing gets
-zero. The score is that weight times the candidate's own number of links, since the well-connected
-attract more. Ties go to the candidate with more links, then to the smaller one.
+and Zhang, 2009). The weights of all shared neighbours add up, whatever their degree. The score is
+that sum times the candidate's own number of links, since the well-connected attract more. Ties go
+to the candidate with more links, then to the smaller one.
 
-The best candidates under this model are found exactly without pairing up a hub's neighbours. They
-rank alike for everyone, so a node need only look as far down the list as its own links can block.
+The best candidates are found exactly, without pairing up a hub's neighbours, by the threshold
+algorithm (Fagin, Lotem and Naor, 2003). Each node's neighbours are listed in the tie order. A node
+reads its neighbours' lists only until no candidate further down could beat those it has.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tripleframe.learning.evaluation import Evaluated, is_held_out, measure
 from tripleframe.operators.joins import splittable_join
 from tripleframe.operators.ordering import number_within
 from tripleframe.operators.traversal import undirected
-from tripleframe.storage import materialize
+from tripleframe.storage import materialize, materialize_counted, release
 
 _HELD_OUT_SIXTEENTHS = 2
 # Weights are whole multiples of 1 / _UNIT, so that their sum does not depend on the order.
@@ -42,54 +44,93 @@ def suggest_and_evaluate(edges: DataFrame, count: int = 5) -> Evaluated:
     return Evaluated(suggestions, measure("Missing links found", trials, F.col("found")))
 
 
-def suggest_links(edges: DataFrame, count: int = 5, hub_degree: int = 64) -> DataFrame:
-    """For each ``node``, its ``count`` best unlinked candidates, with ``rank`` and ``score``."""
-    links = materialize(undirected(edges))
-    degrees = materialize(links.groupBy("start").count().toDF("node", "degree"))
-    neighbours = materialize(
-        splittable_join(links.toDF("via", "node"), degrees.toDF("via", "via_degree"), ["via"])
-    ).withColumn("weight", F.expr(f"{_UNIT} div via_degree"))
-    is_hub = F.col("via_degree") > hub_degree
+def suggest_links(edges: DataFrame, count: int = 5, first_depth: int = 64) -> DataFrame:
+    """For each ``node``, its ``count`` best unlinked candidates, with ``rank`` and ``score``.
+
+    Lists are read to ``first_depth`` at first, and four times as far in each further pass, for the
+    nodes that are not yet settled. The depth changes no result.
+    """
+    links = materialize(undirected(edges).toDF("via", "node"))
+    degrees = materialize(links.groupBy("node").agg(F.count("*").alias("degree")))
+    order = [F.desc("degree"), "node"]
+    listed = number_within(splittable_join(links, degrees, ["node"]), "via", order, "place")
+    lengths = degrees.selectExpr("node AS via", "degree AS length", f"{_UNIT} div degree AS weight")
+    lists = materialize(splittable_join(listed, lengths, ["via"]))
+    known = _popular(lists, degrees, count)
+
+    settled, unsettled, depth, remaining = [], degrees.select("node"), first_depth, True
+    while remaining:
+        reading = splittable_join(lists, unsettled, ["node"], "left_semi")
+        best = materialize(_best(_weights(reading, lists, known, depth), lists, degrees, count))
+        unsettled, remaining = materialize_counted(_unsettled(reading, lists, best, depth, count))
+        settled.append(best.join(unsettled, "node", "left_anti"))
+        known, depth = best.join(unsettled, "node", "left_semi"), 4 * depth
+    rows = reduce(DataFrame.union, settled)
+    release(links, degrees, lists)
+    return rows.selectExpr("node", "rank", "candidate", f"double(points) / {_UNIT} AS score")
+
+
+def _popular(lists: DataFrame, degrees: DataFrame, count: int) -> DataFrame:
+    """For each node, so many of the best-connected nodes that its own links cannot block all."""
+    everyone = degrees.withColumn("all", F.lit(0))
+    ranked = number_within(everyone, "all", [F.desc("degree"), "node"], "place")
+    places = degrees.selectExpr("node", f"explode(sequence(1L, {count + 1})) AS place").union(
+        lists.selectExpr("node", f"place + {count + 1}")
+    )
+    return splittable_join(places, ranked.selectExpr("place", "node AS candidate"), ["place"])
 
-    ordinary = neighbours.where(~is_hub)
-    shared = (
-        ordinary.join(ordinary.selectExpr("via", "node AS candidate"), "via")
-        .groupBy("node", "candidate")
+
+def _weights(reading: DataFrame, lists: DataFrame, known: DataFrame, depth: int) -> DataFrame:
+    """The whole weight of each known candidate, and of each within ``depth`` in a node's lists."""
+    pair, is_long = ["node", "candidate"], F.col("length") > depth
+    heads = lists.where(F.col("place") <= depth).selectExpr("via", "node AS candidate")
+    from_short_lists = (
+        splittable_join(reading, heads, ["via"])
+        .select(*pair, F.when(is_long, 0).otherwise(F.col("weight")).alias("weight"))
+        .union(known.select(*pair, F.lit(0)))
+        .groupBy(*pair)
         .agg(F.sum("weight").alias("weight"))
     )
-    scored = (
-        shared.unionByName(_through_hubs(neighbours.where(is_hub), links, degrees, count))
-        .where("node <> candidate")
-        .groupBy("node", "candidate")
-        .agg(F.max("weight").alias("weight"))
-        .join(links.toDF("node", "candidate"), ["node", "candidate"], "left_anti")
+    # The long lists are probed instead, from the end of the pair that is in fewer of them.
+    members = lists.where(is_long).selectExpr("via", "node AS member", "weight")
+    memberships, ends = members.groupBy("member").count(), from_short_lists.select(*pair)
+    for end in pair:
+        ends = splittable_join(ends, memberships.toDF(end, f"{end}_lists"), [end])
+    ends = ends.selectExpr(
+        *pair,
+        "if(node_lists < candidate_lists, node, candidate) AS member",
+        "if(node_lists < candidate_lists, candidate, node) AS other",
     )
-    order = Window.partitionBy("node").orderBy(F.desc("score"), F.desc("degree"), "candidate")
+    others = members.selectExpr("via", "member AS other")
+    shared = splittable_join(splittable_join(ends, members, ["member"]), others, ["via", "other"])
+    both = from_short_lists.union(shared.select(*pair, "weight"))
+    return both.groupBy(*pair).agg(F.sum(F.col("weight").cast("decimal(20)")).alias("weight"))
+
+
+def _best(weights: DataFrame, lists: DataFrame, degrees: DataFrame, count: int) -> DataFrame:
+    linked = lists.selectExpr("node", "via AS candidate")
+    unlinked = weights.where("node <> candidate").join(linked, linked.columns, "left_anti")
+    order = Window.partitionBy("node").orderBy(F.desc("points"), F.desc("degree"), "candidate")
     return (
-        splittable_join(scored, degrees.toDF("candidate", "degree"), ["candidate"])
-        .withColumn("score", F.col("weight") / _UNIT * F.col("degree"))
-        .select("node", F.row_number().over(order).alias("rank"), "candidate", "score")
+        splittable_join(unlinked, degrees.toDF("candidate", "degree"), ["candidate"])
+        .withColumn("points", F.col("weight") * F.col("degree"))
+        .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= count)
     )
 
 
-def _through_hubs(hubs: DataFrame, links: DataFrame, degrees: DataFrame, count: int) -> DataFrame:
-    """For each node of a hub, the hub's first ``count + 1 + degree`` neighbours in the tie order.
-
-    A list of all nodes, with weight zero, serves those that have too few candidates otherwise.
-    """
-    members = hubs.selectExpr("concat('hub ', via) AS list", "node", "weight").union(
-        degrees.selectExpr("'all'", "node", "0")
+def _unsettled(
+    reading: DataFrame, lists: DataFrame, best: DataFrame, depth: int, count: int
+) -> DataFrame:
+    """The nodes whose last suggestion could lose to a candidate that is next in all their lists."""
+    upcoming = lists.where(F.col("place") == depth + 1).selectExpr(
+        "via", "decimal(degree) * weight AS points", "struct(-degree, node) AS tie"
     )
-    entries = splittable_join(members.select("list", "node"), degrees, ["node"])
-    ranked = number_within(entries, "list", [F.desc("degree"), "node"], "place")
-
-    first_places = degrees.select("node", F.explode(F.sequence(F.lit(1), F.lit(count + 1))))
-    one_per_link = number_within(links, "start", ["end"], "link").select(
-        "start", F.col("link") + count + 1
+    bounds = (
+        splittable_join(reading.select("node", "via"), upcoming, ["via"])
+        .groupBy("node")
+        .agg(F.sum("points").alias("bound"), F.min("tie").alias("tie"))
     )
-    places = first_places.union(one_per_link).toDF("node", "place")
-    candidates = ranked.selectExpr("list", "place", "node AS candidate")
-    wanted = splittable_join(members, places, ["node"])
-    found = splittable_join(wanted, candidates, ["list", "place"])
-    return found.select("node", "candidate", "weight")
+    safe = "points > bound OR points = bound AND struct(-degree, candidate) <= tie"
+    last = bounds.join(best.where(F.col("rank") == count), "node")
+    return last.where(f"NOT ({safe})").select("node")

@@ -1,19 +1,18 @@
 """Estimates from summaries of bounded size, for stores on which exact answers cost too much."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleframe.functions.terms import is_iri
 from tripleframe.functions.xsd import as_double
-from tripleframe.operators.joins import splittable_join
-from tripleframe.operators.patterns import co_occurrences
+from tripleframe.operators.joins import many_to_many_join, splittable_join
+from tripleframe.operators.ordering import number_within
 from tripleframe.storage import materialize, materialize_measured
 from tripleframe.vocabulary import XSD
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _LARGEST_HASH = 2**63 - 1
-# Candidate keys are so many that two graphs at the wanted overlap expect to share this number.
-_EXPECTED_SHARED_KEYS = 24
+_ROUNDING = 1e-9
 
 
 def distinct_terms(statements: DataFrame, precision_bits: int = 14) -> DataFrame:
@@ -76,12 +75,17 @@ def graph_overlap(
     """Pairs of named graphs, with the estimated Jaccard ``overlap`` of their IRI subjects.
 
     Each graph keeps the subjects with the smallest hashes, so many that ``tolerance`` is five
-    standard errors. Pairs estimated at ``wanted - tolerance`` or more are returned. A graph with
-    fewer subjects keeps them all, so small graphs compare exactly.
+    standard errors. Every pair that can reach ``wanted`` is estimated, and returned from
+    ``wanted - tolerance`` on. A graph with fewer subjects keeps them all, so small graphs compare
+    exactly.
     """
-    sample = materialize(_smallest_hashes(statements, size=(2.5 / tolerance) ** 2))
+    members = statements.where(F.col("graph").isNotNull() & is_iri("graph", "subject")).select(
+        "graph", F.shiftrightunsigned(F.xxhash64("subject"), 1).alias("hash")
+    )
+    members = materialize(members.distinct())
+    sample = materialize(_smallest_hashes(members, size=(2.5 / tolerance) ** 2))
     sketches = sample.groupBy("graph", "limit").agg(F.collect_list("hash").alias("hashes"))
-    pairs = co_occurrences(_candidate_keys(sample, wanted)).toDF("graph_a", "graph_b")
+    pairs = overlap_candidates(members, wanted)
     for side in "ab":
         renamed = sketches.toDF(f"graph_{side}", f"limit_{side}", side)
         pairs = splittable_join(pairs, renamed, [f"graph_{side}"])
@@ -92,34 +96,35 @@ def graph_overlap(
     return estimated.where(F.col("overlap") >= wanted - tolerance)
 
 
-def _smallest_hashes(statements: DataFrame, size: float) -> DataFrame:
-    """Each graph's distinct subject hashes up to a ``limit`` that lets about ``size`` pass."""
-    members = statements.where(F.col("graph").isNotNull() & is_iri("graph", "subject")).select(
-        "graph", F.shiftrightunsigned(F.xxhash64("subject"), 1).alias("hash")
-    )
-    fraction = size / F.approx_count_distinct("hash")
-    limit = F.when(fraction < 1, F.floor(fraction * _LARGEST_HASH)).otherwise(_LARGEST_HASH)
-    limits = materialize(members.groupBy("graph").agg(limit.alias("limit")))
-    return splittable_join(members, limits, ["graph"]).where("hash <= limit").distinct()
+def overlap_candidates(members: DataFrame, wanted: float) -> DataFrame:
+    """The pairs of graphs that can have the ``wanted`` overlap, given each one's distinct hashes.
 
+    With all subjects in order of rarity, such graphs share one from a short prefix of the smaller
+    and a longer prefix of the larger (Xiao, Wang, Lin and Yu, 2008). A hub comes last in every
+    graph, so it pairs only graphs that it alone makes overlap enough.
+    """
+    sizes = members.groupBy("graph").agg(F.count("*").alias("size"))
+    shared = splittable_join(members, members.groupBy("hash").count().where("count > 1"), ["hash"])
+    ranked = number_within(shared, "graph", [F.desc("count"), "hash"], "from_end")
+    entries = materialize(splittable_join(ranked, sizes, ["graph"]))
 
-def _candidate_keys(sample: DataFrame, wanted: float) -> DataFrame:
-    """Edges from a few hashes to their graphs, such that graphs of the wanted overlap share one.
+    def prefix(needed_share: float) -> DataFrame:
+        needed = needed_share * F.col("size") - _ROUNDING
+        return entries.where(F.col("from_end") >= needed).select("hash", "graph", "size")
 
-    A subject that nearly every graph mentions would pair them all, so each graph leaves out its
-    commonest subjects: too few to hide more than half of the wanted overlap. A graph so small that
-    all its possible partners keep every hash need only not hide the whole of it.
-    """
-    budget = _EXPECTED_SHARED_KEYS / (wanted / 2)
-    graph = Window.partitionBy("graph")
-    spared = F.when(F.count("*").over(graph) <= budget * wanted, wanted).otherwise(wanted / 2)
-    rarity = F.cume_dist().over(graph.orderBy(F.desc("count"), F.desc("hash")))
+    larger = prefix(wanted).toDF("hash", "larger", "larger_size")
     return (
-        splittable_join(sample, sample.groupBy("hash").count(), ["hash"])
-        .withColumn("is_key", rarity >= spared)
-        .where("is_key")
-        .withColumn("place", F.row_number().over(graph.orderBy("hash")))
-        .where(F.col("place") <= budget)
-        .select("hash", "graph")
-        .toDF("start", "end")
+        many_to_many_join(larger, prefix(2 * wanted / (1 + wanted)), ["hash"])
+        .where("size < larger_size OR size = larger_size AND graph < larger")
+        .where(F.col("size") >= wanted * F.col("larger_size") - _ROUNDING)
+        .selectExpr("least(graph, larger) AS graph_a", "greatest(graph, larger) AS graph_b")
+        .distinct()
     )
+
+
+def _smallest_hashes(members: DataFrame, size: float) -> DataFrame:
+    """Each graph's subject hashes up to a ``limit`` that lets about ``size`` pass."""
+    fraction = size / F.count("*")
+    limit = F.when(fraction < 1, F.floor(fraction * _LARGEST_HASH)).otherwise(_LARGEST_HASH)
+    limits = members.groupBy("graph").agg(limit.alias("limit"))
+    return splittable_join(members, limits, ["graph"]).where("hash <= limit")
