@@ -46,6 +46,18 @@ def test_syntax_order_labels_and_repeats_make_no_difference(spark):
     assert groups(spark, files) == [0, 0, 0, 3, 4, 5, 4, 7, 7, None]
 
 
+def test_written_labels_never_clash_and_long_lists_and_rings_finish(spark):
+    xml = f'<r:Description xmlns:r="{RDF}" xmlns:x="x:"><x:p r:nodeID="genid1"/></r:Description>'
+    files = [("a.ttl", f"_:{a} <x:p> _:{b} .") for a, b in (("x", "y"), ("x", "x"), ("b1", "B1"))]
+    lists = ["1 " * 20_000, "1 " * 20_000, "1 " * 9_999 + "2 " + "1 " * 10_000]
+    lists += ["1 " * 10_000 + "2 " + "1 " * 9_999]
+    files += [("a.rdf", xml), *(("list.ttl", f"<x:s> <x:p> ( {items}) .") for items in lists)]
+    for step in (1, 7):
+        ring = (f"_:n{n} <x:p> _:n{(n + step) % 2_000} ." for n in range(2_000))
+        files.append(("ring.ttl", "\n".join(ring)))
+    assert groups(spark, files) == [0, 1, 0, 0, 4, 4, 6, 7, 8, 8]
+
+
 def test_graphs_whose_nodes_all_look_alike(spark):
     around_hub = [(99, n) for n in range(12)]
     graphs = [rings(12), rings(6, 6), rings(3, 3, 6), rings(3, 3, 3, 3)]

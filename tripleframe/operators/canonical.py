@@ -1,32 +1,36 @@
 """Canonical blank labels, and digests that are equal exactly for isomorphic graphs.
 
 A blank node is coloured by the statements around it, and recoloured by its neighbours' colours. Two
-such passes, run as joins, tell apart all nodes of nearly every real document. The documents that
-keep a tie are finished by an exact search over their blank statements.
+such passes, run as joins, tell apart all nodes of most documents. Lists and other chains of equal
+items would take a pass per item, so they are hashed by doubling instead. The nodes that are tied
+even then are truly symmetric or nearly so. They fall into connected parts, and each part's ties are
+broken on its own.
 """
 
-from collections import Counter, defaultdict
 from hashlib import sha256
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleframe.functions.terms import fingerprint, is_blank, normalized_literal
 from tripleframe.model import LITERAL_COLUMNS, NODE_POSITIONS, TERM_COLUMNS
 from tripleframe.operators.joins import splittable_join
-from tripleframe.sources.documents import EXPANDED, parse_documents
-from tripleframe.storage import materialize
+from tripleframe.operators.ordering import number_within
+from tripleframe.operators.symmetry import break_ties
+from tripleframe.operators.traversal import connected_components
+from tripleframe.sources.documents import ReadOptions, parse_documents
+from tripleframe.storage import materialize, materialize_measured, release
 
-_REFINEMENT_PASSES = 2
-
-# A statement for the search: the hash of its other terms, and the blank label at each position.
-_Statement = tuple[str, tuple[str | None, ...]]
+_OPTIONS = ReadOptions(prefix_expansion=True, distinct_labels=True)
+_PART_SCHEMA = "file_id long, part string, form string, node string, colour string"
+_NODES = [f"{position}_node" for position in NODE_POSITIONS]
+_COLOURS = [f"{position}_colour" for position in NODE_POSITIONS]
 
 
 def document_digests(documents: DataFrame) -> DataFrame:
     """Per readable file: its distinct ``statements``, its ``digest`` and the first file with it."""
-    parsed = parse_documents(documents.select("file_id", "path", "content"), EXPANDED)
+    parsed = parse_documents(documents.select("file_id", "path", "content"), _OPTIONS)
     records = materialize(parsed.where("error IS NULL"))
     canonical = canonical_statements(records.where("is_statement"))
     summaries = canonical.groupBy("file_id").agg(
@@ -39,6 +43,7 @@ def document_digests(documents: DataFrame) -> DataFrame:
         .join(summaries, "file_id", "left")
         .fillna({"statements": 0, "digest": sha256().hexdigest()})
     )
+    release(records)
     firsts = digests.groupBy("digest").agg(F.min("file_id").alias("first_file_id"))
     return splittable_join(digests, firsts, ["digest"]).select(*digests.columns, "first_file_id")
 
@@ -52,138 +57,134 @@ def canonical_statements(statements: DataFrame) -> DataFrame:
     distinct = plain.select("file_id", *TERM_COLUMNS).distinct()
     ground = (F.when(~is_blank(position), F.col(position)) for position in NODE_POSITIONS)
     shape = F.hex(fingerprint(*ground, "predicate", *LITERAL_COLUMNS, "object_kind"))
-    labels = {f"{name}_label": F.when(is_blank(name), F.col(name)) for name in NODE_POSITIONS}
+    nodes = {
+        node: F.when(is_blank(position), F.concat_ws(" ", "file_id", position))
+        for node, position in zip(_NODES, NODE_POSITIONS)
+    }
     linked = materialize(
-        distinct.where(is_blank(*NODE_POSITIONS)).withColumns({"shape": shape, **labels})
+        distinct.where(is_blank(*NODE_POSITIONS)).withColumns({"shape": shape, **nodes})
     )
 
-    coloured = linked.withColumns({f"{p}_colour": F.when(is_blank(p), "") for p in NODE_POSITIONS})
-    for _ in range(_REFINEMENT_PASSES):
-        colours = materialize(_recolour(coloured))
-        coloured = _with_colours(linked, colours)
-
-    tied = colours.groupBy("file_id", "colour").count().where("count > 1").select("file_id")
-    searched = (
-        splittable_join(linked, tied, ["file_id"], "left_semi")
-        .select("file_id", "shape", *labels)
-        .groupBy("file_id")
-        .applyInPandas(_search_document, colours.schema)
-    )
-    final = materialize(splittable_join(colours, tied, ["file_id"], "left_anti").union(searched))
+    blanks = {colour: F.when(is_blank(p), "") for colour, p in zip(_COLOURS, NODE_POSITIONS)}
+    colours = materialize(_recolour(linked.withColumns(blanks)))
+    for step in (_refine, _hash_chains, _refine, _break_symmetry):
+        earlier, colours = colours, materialize(step(linked, colours))
+        release(earlier)
     renamed = {
-        position: F.coalesce(F.concat(F.lit("c"), f"{position}_colour"), position)
-        for position in NODE_POSITIONS
+        position: F.coalesce(F.concat(F.lit("c"), colour), position)
+        for colour, position in zip(_COLOURS, NODE_POSITIONS)
     }
-    relabelled = _with_colours(linked, final).withColumns(renamed).select(*distinct.columns)
+    relabelled = _with_colours(linked, colours).withColumns(renamed).select(*distinct.columns)
     return distinct.where(~is_blank(*NODE_POSITIONS)).union(relabelled)
 
 
 def _with_colours(linked: DataFrame, colours: DataFrame) -> DataFrame:
-    for position in NODE_POSITIONS:
-        key = ["file_id", f"{position}_label"]
-        linked = splittable_join(linked, colours.toDF(*key, f"{position}_colour"), key, "left")
+    """Add every column of ``colours`` for each position, as in ``subject_colour``."""
+    for position, node in zip(NODE_POSITIONS, _NODES):
+        renamed = colours.toDF(*(f"{position}_{name}" for name in colours.columns))
+        # A key of its own for each term that is no blank node keeps those from one task.
+        key = F.coalesce(node, "shape").alias(f"{position}_key")
+        keyed = renamed.withColumnRenamed(node, f"{position}_key")
+        linked = splittable_join(linked.select("*", key), keyed, [f"{position}_key"], "left")
     return linked
 
 
+def _refine(linked: DataFrame, colours: DataFrame) -> DataFrame:
+    return _recolour(_with_colours(linked, colours))
+
+
 def _recolour(coloured: DataFrame) -> DataFrame:
     """Each blank node's new colour: a hash over its statements and its position in each."""
-    labels = F.posexplode(F.array(*(f"{position}_label" for position in NODE_POSITIONS)))
-    neighbours = (f"{position}_colour" for position in NODE_POSITIONS)
-    view = F.hex(fingerprint(F.col("position").cast("string"), "shape", *neighbours))
+    view = F.hex(fingerprint(F.col("position").cast("string"), "shape", *_COLOURS))
     return (
-        coloured.select("*", labels.alias("position", "label"))
-        .where("label IS NOT NULL")
-        .groupBy("file_id", "label")
+        coloured.select("*", F.posexplode(F.array(*_NODES)).alias("position", "node"))
+        .where("node IS NOT NULL")
+        .groupBy("file_id", "node")
         .agg(_hash_of_all(view).alias("colour"))
     )
 
 
-def _hash_of_all(hex_hash: Column) -> Column:
-    """Aggregate: a hash of a multiset of hashes. It adds them up, so it needs no order."""
-    limbs = (F.conv(F.substring(hex_hash, start, 16), 16, 10) for start in (1, 17, 33, 49))
-    return F.sha2(F.concat_ws(" ", *(F.sum(limb.cast("decimal(28,0)")) for limb in limbs)), 256)
+def _flag_ties(colours: DataFrame) -> DataFrame:
+    ties = colours.groupBy("file_id", "colour").agg((F.count("*") > 1).alias("tied"))
+    return splittable_join(colours, ties, ["file_id", "colour"])
+
 
+def _hash_chains(linked: DataFrame, colours: DataFrame) -> DataFrame:
+    """Recolour tied nodes by all that follows them along each predicate that does not branch.
 
-def _search_document(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    statements = [(shape, tuple(labels)) for _, shape, *labels in rows.itertuples(index=False)]
-    colours = _distinguish(statements, dict.fromkeys(_nodes(statements), ""))
-    return pd.DataFrame({"file_id": key[0], "label": [*colours], "colour": [*colours.values()]})
+    A pointer holds the hash of a stretch of its chain, and takes on the next stretch in each pass.
+    In a ring it stops once it has covered as many links as its document has pointers.
+    """
+    links = (
+        _with_colours(linked, _flag_ties(colours))
+        .where("subject_tied AND object_node IS NOT NULL")
+        .groupBy("file_id", "shape", F.col("subject_node").alias("node"))
+        .agg(F.min("object_node"), F.min("object_colour"), F.count("*"))
+        .toDF("file_id", "shape", "node", "next", "stretch", "branches")
+        .where("branches = 1")
+        .drop("branches")
+    )
+    links = materialize(links)
+    pointers = splittable_join(links, links.groupBy("file_id").count(), ["file_id"])
+    covered, moving = 1, True
+    while moving:
+        onward = pointers.selectExpr("shape", "node AS next", "next AS beyond", "stretch AS more")
+        joined = splittable_join(pointers.dropna(subset="next"), onward, ["shape", "next"], "left")
+        doubled = joined.withColumns(
+            {
+                "stretch": F.hex(fingerprint("stretch", "more")),
+                "next": F.when(F.col("count") > 2 * covered, F.col("beyond")),
+            }
+        )
+        ended = pointers.where("next IS NULL")
+        earlier, covered = pointers, 2 * covered
+        pointers, (moving,) = materialize_measured(
+            ended.union(doubled.select(*ended.columns)), F.count("next")
+        )
+        release(earlier, links)
+    chains = pointers.groupBy("node").agg(_hash_of_all(F.hex(fingerprint("shape", "stretch"))))
+    recoloured = colours.join(chains.toDF("node", "chains"), "node", "left")
+    colour = F.hex(fingerprint("colour", "chains"))
+    return recoloured.select("file_id", "node", colour.alias("colour"))
+
+
+def _break_symmetry(linked: DataFrame, colours: DataFrame) -> DataFrame:
+    """Give every node a colour of its own. Parts that come out alike are interchangeable."""
+    flagged = _flag_ties(colours)
+    tied = (F.when(F.col(f"{p}_tied"), F.col(node)) for p, node in zip(NODE_POSITIONS, _NODES))
+    touching = materialize(
+        _with_colours(linked, flagged)
+        .withColumn("tied", F.array_compact(F.array(*tied)))
+        .select("file_id", "shape", *_NODES, *_COLOURS, "tied")
+        .where("size(tied) > 0")
+        .withColumn("node", F.col("tied")[0])
+    )
+    parts = connected_components(touching.selectExpr("node AS start", "explode(tied) AS end"))
+    broken = materialize(
+        touching.join(parts.selectExpr("node", "smallest AS part"), "node")
+        .groupBy("file_id", "part")
+        .applyInArrow(_break_part, _PART_SCHEMA)
+    )
+    forms = broken.selectExpr("concat_ws(' ', file_id, form) AS alike", "part").distinct()
+    copies = number_within(forms, "alike", ["part"], "copy")
+    colour = F.hex(fingerprint("form", F.col("copy").cast("string"), "colour"))
+    distinguished = splittable_join(broken, copies, ["part"]).select("file_id", "node", colour)
+    release(touching)
+    return flagged.where("NOT tied").select("file_id", "node", "colour").union(distinguished)
 
 
-def _distinguish(statements: list[_Statement], colours: dict[str, str]) -> dict[str, str]:
-    """Give every node a colour of its own, the same way for all isomorphic inputs.
+def _break_part(part: pa.Table) -> pa.Table:
+    statements, colours = set(), {}
+    for row in part.to_pylist():
+        statements.add((row["shape"], tuple(row[node] for node in _NODES)))
+        colours |= {row[node]: row[colour] for node, colour in zip(_NODES, _COLOURS) if row[node]}
+    members = set(part["tied"].combine_chunks().flatten().to_pylist())
+    form, colours = break_ties(statements, colours, members)
+    names = {name: part[name][0].as_py() for name in ("file_id", "part")} | {"form": form}
+    return pa.Table.from_pylist([names | {"node": n, "colour": colours[n]} for n in members])
 
-    Tied nodes fall into independent parts. In each part, every node of one tie is tried as the odd
-    one out, and the smallest outcome wins. Parts that come out alike are interchangeable.
-    """
-    colours = _refine(statements, colours)
-    sizes = Counter(colours.values())
-    seen: Counter = Counter()
-    for members, part in _parts(statements, {n for n in colours if sizes[colours[n]] > 1}):
-        local = {node: colours[node] for node in _nodes(part)}
-        ties = Counter(local[node] for node in members)
-        tie = min(ties, key=lambda colour: (ties[colour], colour))
-        candidates = _without_twins([node for node in members if local[node] == tie], part)
-        outcomes = (_distinguish(part, local | {node: _hash(tie)}) for node in candidates)
-        best = min(outcomes, key=lambda outcome: _form(part, outcome))
-        form = _hash(_form(part, best), _form(part, local))
-        seen[form] += 1
-        colours.update({node: _hash(form, seen[form], best[node]) for node in members})
-    return colours
-
-
-def _refine(statements: list[_Statement], colours: dict[str, str]) -> dict[str, str]:
-    while True:
-        views = defaultdict(list)
-        for shape, labels in statements:
-            view = _hash(shape, *map(colours.get, labels))
-            for position, label in enumerate(labels):
-                views[label].append((position, view))
-        refined = {node: _hash(colours[node], sorted(views[node])) for node in colours}
-        if len(set(refined.values())) == len(set(colours.values())):
-            return refined
-        colours = refined
-
-
-def _parts(
-    statements: list[_Statement], tied: set[str]
-) -> list[tuple[list[str], list[_Statement]]]:
-    """The connected groups of tied nodes, each with the statements that touch it."""
-    touching = defaultdict(list)
-    for statement in statements:
-        for label in tied.intersection(statement[1]):
-            touching[label].append(statement)
-    parts = []
-    while touching:
-        members, part, waiting = [], set(), [next(iter(touching))]
-        while waiting:
-            node = waiting.pop()
-            if node in touching:
-                members.append(node)
-                part.update(touching[node])
-                waiting += _nodes(touching.pop(node))
-        parts.append((members, list(part)))
-    return parts
-
-
-def _without_twins(candidates: list[str], statements: list[_Statement]) -> list[str]:
-    """Drop the candidates that can swap places with the first: they lead to the same outcome."""
-    first, original = candidates[0], set(statements)
-
-    def swaps(other: str) -> bool:
-        swap = {first: other, other: first}
-        return all((s, tuple(swap.get(n, n) for n in labels)) in original for s, labels in original)
-
-    return [first, *(other for other in candidates[1:] if not swaps(other))]
-
-
-def _nodes(statements: list[_Statement]) -> set[str]:
-    return {label for _, labels in statements for label in labels if label is not None}
-
-
-def _form(statements: list[_Statement], colours: dict[str, str]) -> list[str]:
-    return sorted(_hash(shape, *map(colours.get, labels)) for shape, labels in statements)
-
-
-def _hash(*values: object) -> str:
-    return sha256(repr(values).encode()).hexdigest()
+
+def _hash_of_all(hex_hash: Column) -> Column:
+    """Aggregate: a hash of a multiset of hashes. It adds them up, so it needs no order."""
+    limbs = (F.conv(F.substring(hex_hash, start, 16), 16, 10) for start in (1, 17, 33, 49))
+    return F.sha2(F.concat_ws(" ", *(F.sum(limb.cast("decimal(28,0)")) for limb in limbs)), 256)
