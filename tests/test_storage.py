@@ -3,6 +3,8 @@
 from pathlib import Path
 
 from tests.support import settings
+from tripleframe.operators.chains import Chains
+from tripleframe.operators.traversal import connected_components
 from tripleframe.storage import materialize_counted, release, save_table
 
 
@@ -16,6 +18,16 @@ def test_steps_go_to_the_sessions_checkpoint_folder(spark, tmp_path):
     assert not list(tmp_path.rglob("*.parquet"))
 
 
+def test_an_iterative_job_keeps_only_its_result(spark, tmp_path):
+    adjustable = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    chain = spark.range(40).selectExpr("id * 7 % 41 AS start", "(id + 1) * 7 % 41 AS end")
+    with settings(spark, adjustable), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+        assert connected_components(chain).count() == 41
+        with Chains(chain.toDF("node", "next")) as chains:
+            ends = chains.ends()
+    assert ends.count() == 40 and len(list(tmp_path.glob("*/step-*"))) == 2
+
+
 def test_only_steps_can_be_released(spark, tmp_path):
     release(save_table(spark.range(5), f"{tmp_path}/table"))
     assert list(Path(tmp_path, "table").glob("*.parquet"))

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleframe.operators.joins import splittable_join
-from tripleframe.storage import materialize_counted
+from tripleframe.storage import materialize, materialize_counted, release
 
 
 class Chains:
     """Tables of the jumps by 1, 2, 4, ... links, so that n links are followed in log n joins.
 
     ``links`` has the columns ``node`` and ``next``. Chains may run into each other. Nodes that lead
-    into a circle are found on the way, and left out of every result.
+    into a circle are found on the way, and left out of every result. Results are stored, so the
+    tables can be released by using the object as a context manager.
     """
 
     def __init__(self, links: DataFrame):
@@ -23,10 +24,17 @@ class Chains:
             doubled, remaining = materialize_counted(halves.drop("half"))
             # If no chain ended between one length and its double, the rest never end.
             if remaining == size:
+                release(doubled)
                 break
             self._jumps.append(jump)
             jump, size = doubled, remaining
-        self._endless = jump.select("node")
+        self._endless = jump
+
+    def __enter__(self) -> "Chains":
+        return self
+
+    def __exit__(self, *error) -> None:
+        release(self._endless, *self._jumps)
 
     def ends(self) -> DataFrame:
         """Each linked ``node`` and the ``end`` of its chain."""
@@ -34,7 +42,7 @@ class Chains:
         for jump in reversed(self._jumps):
             jumped = splittable_join(ends, jump.toDF("end", "next"), ["end"], "left")
             ends = jumped.select("node", F.coalesce("next", "end").alias("end"))
-        return ends
+        return materialize(ends)
 
     def walk(self, starts: DataFrame) -> DataFrame:
         """Each row of ``starts`` once per ``node`` on its chain, with its ``position`` from 1."""
@@ -44,7 +52,7 @@ class Chains:
             both = f"stack(2, node, position, next, position + {2**power}) AS (node, position)"
             jumped = splittable_join(walked, jump, ["node"], "left")
             walked = jumped.selectExpr(*carried, both).where("node IS NOT NULL")
-        return walked
+        return materialize(walked)
 
     def _finite(self, nodes: DataFrame) -> DataFrame:
         return nodes.join(self._endless, "node", "left_anti")

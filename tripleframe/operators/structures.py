@@ -19,7 +19,7 @@ from tripleframe.model import BLANK, IRI, TRIPLE_COLUMNS
 from tripleframe.operators.chains import Chains
 from tripleframe.operators.joins import splittable_join
 from tripleframe.operators.traversal import reachable
-from tripleframe.storage import materialize
+from tripleframe.storage import materialize, release
 from tripleframe.vocabulary import RDF, RDF_FIRST, RDF_NIL, RDF_REST
 
 
@@ -96,8 +96,10 @@ def unroll_lists(statements: DataFrame) -> Collections:
     )
     links = cells.where(F.col("rest.object_kind") == BLANK).selectExpr("node", "rest.node AS next")
     is_last = (F.col("rest.object") == RDF_NIL) & (F.col("rest.object_kind") == IRI)
+    with Chains(links) as chains:
+        places = chains.walk(heads)
     walked = materialize(
-        splittable_join(Chains(links).walk(heads), cells, ["node"]).select(
+        splittable_join(places, cells, ["node"]).select(
             "source",
             "head",
             "position",
@@ -106,6 +108,7 @@ def unroll_lists(statements: DataFrame) -> Collections:
             is_last.alias("is_last"),
         )
     )
+    release(places)
     key = ["source", "head"]
     finished = walked.where("is_last").select(*key)
     return Collections(
@@ -127,7 +130,8 @@ def describe(statements: DataFrame) -> DataFrame:
         .distinct()
     )
     parents = edges.groupBy("node").agg(F.min("parent").alias("next"), F.count("*").alias("count"))
-    tops = materialize(Chains(parents.where("count = 1").drop("count")).ends())
+    with Chains(parents.where("count = 1").drop("count")) as chains:
+        tops = chains.ends()
 
     def with_top(rows: DataFrame) -> DataFrame:
         joined = splittable_join(rows, tops, ["node"], "left")

@@ -3,17 +3,25 @@
 Each pass is written to shared storage, so a lost executor costs at most the current pass.
 """
 
+import itertools
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripleframe.operators.joins import splittable_join
-from tripleframe.storage import materialize, materialize_counted, materialize_measured, release
+from tripleframe.storage import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    release,
+    scratch_folder,
+    temporary_folder,
+)
 
 _MOST_PATHS_PER_NODE = 64
 
@@ -54,7 +62,7 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """
     key = ["origin", "node"]
     seen, added = materialize_counted(seeds.selectExpr(*key, "true AS is_new").distinct())
-    frontier, stride = seen, edges
+    frontier, stride, strides = seen, edges, []
     while added:
         step = splittable_join(frontier.withColumnRenamed("node", "start"), stride, ["start"])
         found = step.selectExpr("origin", "end", "true")
@@ -70,6 +78,9 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
             halves = [stride.withColumnRenamed(end, "middle") for end in ("end", "start")]
             doubled = splittable_join(*halves, ["middle"]).drop("middle").distinct()
             frontier, stride = seen, materialize(doubled)
+            release(*strides)
+            strides = [stride]
+    release(*strides)
     return seen.select(*key)
 
 
@@ -83,38 +94,57 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining, count = materialize_counted(_as_stars(edges))
     merges = []
     while count:
-        merges.append(_leaders(remaining, seed=len(merges)))
+        merges.append(materialize(_leaders(remaining, seed=len(merges))))
         contracted = _relabel(_relabel(remaining, "start", merges[-1]), "end", merges[-1])
+        earlier = remaining
         remaining, count = materialize_counted(_as_stars(contracted.distinct()))
+        release(earlier)
 
     nodes = edges.select(F.explode(F.array("start", "end")).alias("node")).distinct()
     steps = [nodes.withColumn("leader", F.col("node")), *merges]
     members = materialize(reduce(lambda later, step: _relabel(step, "leader", later), steps[::-1]))
+    release(remaining, *merges)
     groups = members.groupBy("leader").agg(
         F.min("node").alias("smallest"), F.count("*").alias("size")
     )
     return splittable_join(members, groups, ["leader"]).drop("leader")
 
 
-def distances_from_hub(edges: DataFrame) -> DataFrame:
+def distances_from_hub(edges: DataFrame, edges_per_shard: int = 2_000_000) -> DataFrame:
     """Search the undirected graph breadth first, from the smallest node with the most neighbours.
 
     Each reachable ``node`` has its ``hops``, and ``via``, its smallest neighbour one hop nearer.
+    The edges are sharded once by their start, and a hop reads only the shards of its frontier.
     """
-    neighbours = materialize(undirected(edges))
-    hub = neighbours.groupBy("start").count().orderBy(F.desc("count"), "start").limit(1)
-    nobody = F.lit(None).cast(hub.schema["start"].dataType)
-    frontier, size = materialize_counted(hub.select("start", nobody).toDF("node", "via"))
-    levels = [frontier]
-    while size:
-        step = splittable_join(neighbours, frontier.selectExpr("node AS start"), ["start"])
-        # An undirected edge cannot skip a level, so only the last two can be met again.
-        recent = reduce(DataFrame.union, levels[-2:]).select("node")
-        found = step.groupBy(F.col("end").alias("node")).agg(F.min("start").alias("via"))
-        frontier, size = materialize_counted(found.join(recent, "node", "left_anti"))
-        levels.append(frontier)
-    numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
-    return reduce(DataFrame.union, numbered).select("node", "hops", "via")
+    spark = edges.sparkSession
+    links, count = materialize_counted(undirected(edges))
+    hub = links.groupBy("start").count().orderBy(F.desc("count"), "start").limit(1)
+    level = hub.select("start", F.lit(None).cast(hub.schema["start"].dataType)).toDF("node", "via")
+    table, reader = scratch_folder(spark, "levels"), spark.read.schema(level.schema)
+
+    def shard(node: str) -> Column:
+        return F.pmod(F.hash(node), F.lit(count // edges_per_shard + 1))
+
+    with temporary_folder(spark, "edges") as folder:
+        sharded = links.withColumn("shard", shard("start")).hint("rebalance", "shard")
+        sharded.write.partitionBy("shard").parquet(folder)
+        neighbours = spark.read.schema(sharded.schema).parquet(folder)
+        for hops in itertools.count():
+            seen = Observation()
+            watched = level.observe(seen, F.collect_set(shard("node")).alias("shards"))
+            watched.write.parquet(f"{table}/hops={hops}")
+            if not (shards := list(seen.get["shards"])):
+                break
+            # An undirected edge cannot skip a level, so only the last two can be met again.
+            recent = [f"{table}/hops={n}" for n in range(max(hops - 1, 0), hops + 1)]
+            frontier = reader.parquet(recent[-1]).selectExpr("node AS start")
+            nearby = neighbours.where(F.col("shard").isin(shards))
+            step = splittable_join(nearby, frontier, ["start"])
+            found = step.groupBy(F.col("end").alias("node")).agg(F.min("start").alias("via"))
+            level = found.join(reader.parquet(*recent), "node", "left_anti")
+    release(links)
+    levels = spark.read.schema(f"{level.schema.toDDL()}, hops int").parquet(table)
+    return levels.select("node", "hops", "via")
 
 
 def _doubles_cheaply(edges: DataFrame) -> bool:
