@@ -5,13 +5,16 @@ from datetime import datetime
 
 import pytest
 
+from tests.naive_rdfxml import naive_rdfxml
 from tests.naive_turtle import Malformed, NaiveTurtle
-from tests.support import bag, table_rows
+from tests.support import bag, run_sql, table_rows
 from tripleframe import ReadOptions, check_documents, document_statements
 from tripleframe.errors import FileTypeError
+from tripleframe.model import STATEMENT_COLUMNS
 from tripleframe.operators.versions import version_differences
 from tripleframe.plans.scans import jobs
-from tripleframe.sources.documents import EXPANDED
+from tripleframe.plans.tables import equivalent_sql
+from tripleframe.sources.documents import EXPANDED, document_declarations
 
 
 def documents(spark, files: dict):
@@ -32,12 +35,19 @@ def naive_reads(data_dir, endings, **options):
     return results
 
 
+def xml_statements(data_dir):
+    files = (file for file in table_rows(data_dir, "rdf_files") if file["content"] is not None)
+    xml = (file for file in files if file["path"].lower().endswith((".rdf", ".xml")))
+    return [(file["path"], None, *row) for file in xml for row in naive_rdfxml(file["content"])]
+
+
 def test_every_document_gets_a_status(spark):
     files = {
         "a.TTL": "\ufeff:s :p 1, 2 .",
         "empty.ttl": "",
         "empty.nt": "",
         "empty.rdf": "",
+        "page.rdf": "<html><body><h1>Not Found</h1></body></html>",
         "lost.ttl": None,
         "lost.dat": None,
         "a.ttl.bak": ":s :p 1 .",
@@ -51,6 +61,7 @@ def test_every_document_gets_a_status(spark):
             ("empty.ttl", "turtle", "loaded", None, 0),
             ("empty.nt", "ntriples", "loaded", None, 0),
             ("empty.rdf", "rdfxml", "malformed", None, 0),
+            ("page.rdf", "rdfxml", "malformed", None, 0),
             ("lost.ttl", "turtle", "missing", None, 0),
             ("lost.dat", None, "missing", None, 0),
             ("a.ttl.bak", None, "unknown_type", None, 0),
@@ -117,6 +128,38 @@ def test_laxer_reads_of_the_crawl_only_add_rows(spark, data_dir):
     assert recovered.where("skipped > 0 AND subject IS NOT NULL").count() > 0
 
 
+def test_the_crawls_xml_reads_as_the_standard_says(spark, data_dir):
+    expected = xml_statements(data_dir)
+    assert expected and bag(jobs.scan_rdfxml(spark, data_dir)) == bag(expected)
+
+
+def test_the_lenient_crawl_has_exactly_the_statements_of_its_files(spark, data_dir):
+    reads = naive_reads(data_dir, (".ttl", ".turtle", ".trig"), spaces=True).items()
+    expected = [(path, *row[:6]) for path, rows in reads if isinstance(rows, list) for row in rows]
+    query = f"""
+        WITH raw_lines AS (
+            SELECT path,
+                   if(path ILIKE '%.nt' OR path ILIKE '%.ntriples', 'ntriples', 'nquads') syntax,
+                   unnest(string_split(content, chr(10))) AS line
+            FROM rdf_files WHERE regexp_matches(path, '(?i)[.](nt|ntriples|nq|nquads)$'))
+        SELECT path, {", ".join(STATEMENT_COLUMNS)} FROM ({equivalent_sql("parsed_lines")})
+        WHERE verdict IN ('statement', 'space_in_iri')"""
+    expected = bag(expected + xml_statements(data_dir)) + run_sql(data_dir, query)[1]
+    assert bag(jobs.scan_lenient(spark, data_dir)) == expected
+
+
+def test_declarations_are_listed_in_order_for_sound_documents(spark):
+    sound = '@prefix P: <x:\\u0041> . BASE <u/> :s :p "@prefix no: <x> ." . prefix : <y> # BASE <z>'
+    files = {"a.TRIG": sound, "b.ttl": sound + "\n?", "c.nt": sound, "d.ttl": None}
+    assert bag(document_declarations(documents(spark, files))) == bag(
+        [
+            ("a.TRIG", 1, "prefix", "P", "x:A"),
+            ("a.TRIG", 2, "base", None, "u/"),
+            ("a.TRIG", 3, "prefix", "", "y"),
+        ]
+    )
+
+
 def test_a_projection_equals_the_full_read_cut_down(spark, data_dir):
     crawl = document_statements(spark.read.parquet(f"{data_dir}/rdf_files.parquet"), EXPANDED)
     texts = defaultdict(str)

@@ -51,7 +51,7 @@ def outcome(spark, folder: str, options: ReadOptions, piece_bytes: int) -> tuple
     """The statements, the refusals, and the number of pieces of each file."""
     files = RdfFiles.matching(spark, folder, relative_to=folder, decompress=True)
     records = files.records(options, piece_bytes=piece_bytes).collect()
-    statements = bag((r.path, *(r[name] for name in TERM_COLUMNS)) for r in records if r.is_statement)
+    statements = bag((r.path, *(r[c] for c in TERM_COLUMNS)) for r in records if r.is_statement)
     refusals = bag((r.path, r.error, r.error_line) for r in records if r.error)
     return statements, refusals, bag((r.path,) for r in records if not r.is_statement)
 

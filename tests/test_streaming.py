@@ -94,7 +94,7 @@ def test_a_landing_folder_is_read_file_by_file(spark, tmp_path):
     job = DocumentLoader(spark, f"{tmp_path}/job", f"{tmp_path}/landing", decompress=True)
     waves = [
         {".p/a b.ttl": "@prefix p: <x:> . p:s p:p 1, 2 .", "p/bad.rdf": "<a>", "empty.rdf": ""},
-        {"q/b.TTL": "<x:s> <x:p> 3 .", "_c.nt": "<x:s> <x:p> <x:o> .", "d.dat": "?", "e.ttl.gz": "?"},
+        {"q/b.TTL": "<x:s> <x:p> 3 .", "_c.nt": "<x:s> <x:p> <x:o> .", "d.dat": "", "e.nt.gz": "?"},
     ]
     for wave in waves:
         write_files(tmp_path / "landing", wave)
@@ -104,7 +104,7 @@ def test_a_landing_folder_is_read_file_by_file(spark, tmp_path):
     assert bag(job.totals()) == bag([("turtle", "x:p", 3, 2), ("ntriples", "x:p", 1, 1)])
     sources = bag(job.statements().select("source"))
     assert sources == {(".p/a b.ttl",): 2, ("q/b.TTL",): 1, ("_c.nt",): 1}
-    refused = ["p/bad.rdf", "empty.rdf", "d.dat", "e.ttl.gz"]
+    refused = ["p/bad.rdf", "empty.rdf", "d.dat", "e.nt.gz"]
     assert bag(job.quarantine().select("source")) == bag(zip(refused))
 
 

@@ -1,7 +1,8 @@
 """Check a folder of RDF files, or load it into a statement table.
 
-Every file that the pattern matches is accounted for, and none can stop the job. With ``decompress``,
-files ending in ``.gz``, ``.bz2``, ``.zst`` or ``.deflate`` are read by the ending before that.
+Every file that the pattern matches is accounted for, and none can stop the job. With
+``decompress``, files ending in ``.gz``, ``.bz2``, ``.zst`` or ``.deflate`` are read by the ending
+before that.
 """
 
 from collections.abc import Sequence
@@ -65,7 +66,7 @@ def load_crawl(
 def validate_folder(
     spark: SparkSession, root: str, pattern: str = "*", decompress: bool = False
 ) -> DataFrame:
-    """One row per file: its ``path``, and the ``error`` and ``error_line`` of a strict read, if any.
+    """One row per file: its ``path``, and any ``error`` and ``error_line`` of a strict read.
 
     XML is judged only on being well-formed. Nothing is loaded.
     """
@@ -86,7 +87,9 @@ def crawl_records(
     parts = [nested.where("is_statement OR error IS NOT NULL"), unknown]
     if files.holds(*LINE_SYNTAXES):
         failing = materialize(lines.failing_files(file_lines := files.lines()))
-        parts += [failing, lines.sound_file_statements(file_lines, failing)] if columns else [failing]
+        parts.append(failing)
+        if columns:
+            parts.append(lines.sound_file_statements(file_lines, failing))
     records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return records.select("path", "syntax", "error", "error_line", *columns)
 

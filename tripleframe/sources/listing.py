@@ -78,7 +78,7 @@ def _as_fnmatch(pattern: str) -> str:
 def _walk(
     batches: Iterable[pa.RecordBatch], access: FileAccess, entries: int
 ) -> Iterator[pa.RecordBatch]:
-    """The files below each folder that match the ``rest`` of its pattern, then unvisited folders."""
+    """The files below each folder that match the ``rest`` of its pattern; then folders left."""
     waiting = [(row["folder"], row["rest"]) for batch in batches for row in batch.to_pylist()]
     found = []
     while waiting and entries > 0:

@@ -37,7 +37,7 @@ from tripleframe.storage import (
 )
 from tripleframe.syntaxes import RDFXML
 
-# From the safest guess down: the end of a line without a comment, a mark before a subject, any mark.
+# The safest guess first: the end of a line without a comment, a mark before a subject, any mark.
 _STATEMENT_ENDS = (
     re.compile(rb"\n(?!.*# ).*[.}][ \t\r]*\n"),
     re.compile(rb"[.}]\s+(?=[<\[(]|[\w-]*:)"),

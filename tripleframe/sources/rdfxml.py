@@ -348,7 +348,9 @@ def _is_property(iri: str, steering: set[str], described: bool) -> bool:
     """A property's value is given in one way, and only a node can have property attributes."""
     if iri in _RESERVED or iri == RDF + "Description" or len(steering) > 1:
         return False
-    return steering <= {"resource", "nodeID"} or steering < {"parseType", "datatype"} and not described
+    if steering & {"parseType", "datatype"}:
+        return not described
+    return steering <= {"resource", "nodeID"}
 
 
 def _start_markup(parent: _Element, name: str, attributes: dict[str, str]) -> _Element:

@@ -133,7 +133,7 @@ def _escaped_character(match: re.Match) -> str:
 
 
 class _Reader:
-    """Reads all of ``text`` when made. ``failures`` has the offset of the first error, or of all."""
+    """Reads ``text`` when made. ``failures`` has the offset of the first error, or of all."""
 
     def __init__(self, text: str, settings: Settings, start: Context, is_last: bool):
         self.text, self.settings, self.is_last = text.removeprefix("\ufeff"), settings, is_last

@@ -66,7 +66,7 @@ def _mode_check(mode: str, access: FileAccess):
 
 
 def _read_text(path: str, access: FileAccess) -> str | None:
-    """A file's text; ``None`` if the path is malformed or names no file, or the text is not UTF-8."""
+    """A file's text; ``None`` if the path names no file, or the text is not UTF-8."""
     try:
         system, location = access.locate(path)
         if not system.get_file_info(location).is_file:

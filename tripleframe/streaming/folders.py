@@ -18,8 +18,8 @@ class DocumentLoader(StreamJob):
     """Append the statements of the files that land under ``folder``, and keep totals per predicate.
 
     Spark's file source would pass over hidden and empty files. So ``poll`` notes each new file in a
-    table, and the job follows that table through ``arrivals``. Files are then read as ``load_crawl``
-    reads them, large ones by many tasks. A file must be complete when it appears.
+    table, and the job follows that table through ``arrivals``. Files are then read as
+    ``load_crawl`` reads them, large ones by many tasks. A file must be complete when it appears.
     """
 
     _ROUTING = Routing(
@@ -51,7 +51,7 @@ class DocumentLoader(StreamJob):
         return writer.trigger(processingTime=interval).start()
 
     def arrivals(self, **options) -> DataFrame:
-        """The stream of noted files. ``options`` go to the file source, as ``maxFilesPerTrigger``."""
+        """The stream of noted files. ``options`` are those of Spark's file source."""
         return self.spark.readStream.schema(LISTING_SCHEMA).options(**options).parquet(self._noted)
 
     def totals(self) -> DataFrame:
