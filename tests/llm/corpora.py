@@ -37,7 +37,7 @@ def odd_rows() -> list[tuple]:
         (9001, None, "a"),
         (9002, "", None),
         (9003, " \t\r\n\v\f", "a"),
-        (None, prose(-1, 70), "b"),
+        (None, prose(9007, 70), "b"),
         (None, None, None),
         (9004, prose(9004, 60), "b"),
         (9004, prose(9004, 60), "b"),

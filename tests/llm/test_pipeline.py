@@ -10,7 +10,8 @@ COPIES = [(200, CLEAN[1][1], "s2"), (201, CLEAN[2][1] + " more", "s3")]
 
 
 def write_labels(spark, folder, rows):
-    spark.createDataFrame(rows, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(rows, "doc_id long, quality int")
+    labels.write.parquet(f"{folder}/labels.parquet")
 
 
 def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):

@@ -23,7 +23,8 @@ def held_out(doc_id: int) -> bool:
 @pytest.fixture(scope="module")
 def model(spark):
     labels = [(i, int(i % 3 > 0)) for i in range(150)] + [(None, 1), (1, None), (777, 0), (1, 1)]
-    return fit_quality_model(corpus(spark, ROWS + odd_rows()), spark.createDataFrame(labels, LABELS))
+    documents = corpus(spark, ROWS + odd_rows())
+    return fit_quality_model(documents, spark.createDataFrame(labels, LABELS))
 
 
 def test_few_rules_learn_a_noisy_conjunction_and_run_as_a_column(spark):

@@ -14,7 +14,9 @@ from tripleframe.llm.de_bruijn import remove_repeated_windows
 from tripleframe.llm.minimisers import shared_walks
 from tripleframe.llm.sparse_suffixes import remove_repeated_passages
 
-both_methods = pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_windows])
+both_methods = pytest.mark.parametrize(
+    "remove", [remove_repeated_passages, remove_repeated_windows]
+)
 
 
 def brute_force(rows, window):

@@ -5,9 +5,9 @@ through that graph, and a repeated passage is a run of edges that are walked twi
 edges are compacted into paths that never branch, and the words at each path's source coordinates
 are then compared, once per path instead of once per window.
 
-As in minimiser-partitioned compaction (Chikhi, Limasset and Medvedev, 2016), edges are first grouped
-by minimiser. If all walks of a minimiser are alike, they already are one nonbranching path. The
-others are taken apart into edges, which are counted and joined to their successors.
+As in minimiser-partitioned compaction (Chikhi, Limasset and Medvedev, 2016), edges are first
+grouped by minimiser. If all walks of a minimiser are alike, they already are one nonbranching path.
+The others are taken apart into edges, which are counted and joined to their successors.
 """
 
 import hashlib
@@ -36,8 +36,9 @@ _SEEDS = range(4)
 def remove_repeated_windows(documents: DataFrame, window: int = 35) -> DataFrame:
     """Remove every word inside ``window`` consecutive words that also stand anywhere else.
 
-    Gives one row per document: ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` as word
-    numbers from ``start`` up to ``end``, and ``kept_text``, the other words joined by one space.
+    Gives one row per document: ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` as
+    word numbers from ``start`` up to ``end``, and ``kept_text``, the other words joined by one
+    space.
 
     All occurrences go, also within one document, so ties do not arise and repeated rows erase each
     other. Words are compared unchanged. A text shorter than the window loses nothing, and a null
@@ -91,7 +92,7 @@ def _path_ends(edges: DataFrame) -> DataFrame:
     Two edges are glued if every use of one goes on to the other, and that has no further uses.
     """
     link = [*_EDGE, "uses"]
-    successors = edges.selectExpr("source AS origin", "target AS source", "onward AS target", "uses")
+    successors = edges.select(*_EDGE, "onward", "uses").toDF("origin", *link)
     first = splittable_join(edges, successors.select(*link), link, "left_anti")
     last = splittable_join(successors, edges.select(*link), link, "left_anti")
     return first.selectExpr(*_EDGE, "true AS is_first").union(

@@ -37,9 +37,9 @@ def find_near_duplicates(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
-    A document's set holds its distinct runs of ``width`` words, with A to Z in lower case. A shorter
-    text is one shingle. Two documents link if their Jaccard similarity is ``threshold`` or more, and
-    a component is named after the smallest ``doc_id`` that links reach.
+    A document's set holds its distinct runs of ``width`` words, with A to Z in lower case. A
+    shorter text is one shingle. Two documents link if their Jaccard similarity is ``threshold`` or
+    more, and a component is named after the smallest ``doc_id`` that links reach.
 
     A null or wordless text has no shingles and links with nothing. Repeated rows each get a row. A
     null ``doc_id`` names a component only if it has no other, and other columns are ignored.
@@ -49,7 +49,9 @@ def find_near_duplicates(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, width: int = 5, threshold: float = 0.75
+) -> DataFrame:
     """One unchanged row for each component of ``find_near_duplicates``: the one that names it."""
     components = _components(documents, width, threshold, TREE_SETS)
     return keep_once(documents, components.where(F.col("first") == _precedence()))
@@ -159,7 +161,7 @@ def _connect_trees(forest: DataFrame, threshold: Fraction) -> DataFrame:
 def _contested(crossings: DataFrame) -> DataFrame:
     """The trees under each shingle that spans several components, and which are its majority.
 
-    A tree's ``label`` is the component of its sets with that shingle, or unique if they have several.
+    A tree's ``label`` is the component of its sets with that shingle, or unique if they differ.
     """
     trees = crossings.groupBy("shingle", "tree").agg(
         F.bool_or("leads").alias("leads"),

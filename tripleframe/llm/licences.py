@@ -56,9 +56,9 @@ def scan_licences(
     """Add ``licence_matches``, strongest first, and the ``licence`` of the first, or null.
 
     ``templates`` are pairs of a licence and a text. A match has the ``licence``, its ``dice``, and
-    its normalised words from ``start`` up to ``end``. It may bridge ``max_gap`` bigrams in a row that
-    no template has, such as a holder's name. Case, punctuation and spacing are ignored. Of matches
-    that overlap the stronger stays; a tie goes to the earlier one, then by name.
+    its normalised words from ``start`` up to ``end``. It may bridge ``max_gap`` bigrams in a row
+    that no template has, such as a holder's name. Case, punctuation and spacing are ignored. Of
+    matches that overlap the stronger stays; a tie goes to the earlier one, then by name.
 
     A null or empty text has no matches. Rows are scanned independently, so repeated rows match
     alike. All other columns pass through, except earlier ones of these two names.
@@ -108,7 +108,7 @@ class _Scanner:
             offset = start - int(words.bounds[row])
             found[row] += _disjoint(self._matches(bigrams[start:end].tolist(), offset))
         ranked = (sorted(matches, key=_strongest_first) for matches in found)
-        return pa.array([[(m.licence, m.dice, m.start, m.end) for m in r] for r in ranked], self._type)
+        return pa.array([[match._asdict() for match in matches] for matches in ranked], self._type)
 
     def _stretches(self, words: Words, bigrams: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The runs of known bigrams that are long enough for some template that uses them."""
@@ -146,9 +146,9 @@ def _best_beginning(passage: list[int], template: _Template, start: int) -> _Mat
                 break
             if bigram in template.bigrams:
                 overlap, both = overlap + 1, len(seen) + len(template.bigrams)
-                if best is None or 2 * overlap / both > best.dice:
-                    end = start + length + 1
-                    best = _Match(3 * overlap - both, 2 * overlap / both, template.licence, start, end)
+                evidence, dice = 3 * overlap - both, 2 * overlap / both
+                if best is None or dice > best.dice:
+                    best = _Match(evidence, dice, template.licence, start, start + length + 1)
     return best
 
 

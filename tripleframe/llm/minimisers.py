@@ -92,7 +92,7 @@ def _walks(batch: pa.RecordBatch, window: int, seed: int) -> pa.RecordBatch:
     )
 
 
-def _cut(doc_id: int | None, text: bytes, starts: list[int] | None, ends: list[int] | None) -> tuple:
+def _cut(doc_id: int | None, text: bytes, starts: list | None, ends: list | None) -> tuple:
     words, kept, spans, done = text.split(), [], [], 0
     for start, end in zip(starts or (), ends or ()):
         if spans and start <= done:

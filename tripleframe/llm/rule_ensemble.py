@@ -53,7 +53,7 @@ class RuleEnsemble:
 
     def probability(self, features: Column) -> Column:
         """The model as one column expression over a struct of features."""
-        terms = [F.when(holds(rule, features), w).otherwise(0.0) for rule, w in self.weights.items()]
+        terms = (holds(rule, features).cast("int") * w for rule, w in self.weights.items())
         return 1 / (1 + F.exp(-_balanced_sum([F.lit(self.intercept), *terms])))
 
     def __str__(self) -> str:

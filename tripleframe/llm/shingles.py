@@ -2,8 +2,8 @@
 
 A shingle that occurs once adds to no overlap, so it only needs counting. To count all shingles
 without a row for each, documents are dealt into *packs* of a few megabytes, and the hash space into
-as many *shards*. Each pack sends each shard its tallies as one array, and gets back the totals above
-one. However common a shingle is, it costs one entry per pack.
+as many *shards*. Each pack sends each shard its tallies as one array, and gets back the totals
+above one. However common a shingle is, it costs one entry per pack.
 
 Shingles are 64-bit hashes. They are counted under shorter *slots*, where a rare clash can only make
 a shingle look more common, which changes no result.

@@ -48,8 +48,9 @@ class _Suffix(NamedTuple):
 def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """Remove every passage of ``min_words`` words or more that also stands anywhere else.
 
-    Gives one row per document: ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` as word
-    numbers from ``start`` up to ``end``, and ``kept_text``, the other words joined by one space.
+    Gives one row per document: ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` as
+    word numbers from ``start`` up to ``end``, and ``kept_text``, the other words joined by one
+    space.
 
     All occurrences go, also within one document, so ties do not arise and repeated rows erase each
     other. Words are compared unchanged. A text shorter than a passage loses nothing, and a null

@@ -18,6 +18,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 UNKNOWN_URI = "about:blank"
 
 _ANSWER_TYPES = ("response", "revisit", "resource")
+_HOST_AND_PATH = r"^\w+://(?:[^/?#]*@)?([^/?#]*)/?([^#]*)"
+_UUID_GROUPS = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
 
 
 def page_records(
@@ -26,9 +28,10 @@ def page_records(
     """A request, a response or revisit, and a metadata record for each row of ``pages``.
 
     The payload is ``html`` in UTF-8, empty if null. Of equal payloads with ``min_revisit_bytes`` or
-    more, only the page with the largest ``page_id`` is a response, and the others revisit it. A null
-    id is the smallest, and a tie goes by record id. A null ``url`` becomes ``about:blank``. Record
-    ids derive from the row, so a repeated row repeats its records. Other columns are ignored.
+    more, only the page with the largest ``page_id`` is a response, and the others revisit it. A
+    null id is the smallest, and a tie goes by record id. A null ``url`` becomes ``about:blank``.
+    Record ids derive from the row, so a repeated row repeats its records. Other columns are
+    ignored.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(
@@ -93,7 +96,7 @@ def _memberships(stored: DataFrame, captures: DataFrame) -> DataFrame:
     links = named.selectExpr("stack(2, id, other, other, id) AS (id, other)")
     direct = splittable_join(links, captures.toDF("other"), ["other"], "left_semi")
     direct = direct.select("id", F.col("other").alias("capture_id"))
-    nearest = direct.groupBy(F.col("id").alias("other")).agg(F.min("capture_id").alias("capture_id"))
+    nearest = direct.groupBy("id").agg(F.min("capture_id")).toDF("other", "capture_id")
     indirect = splittable_join(links, nearest, ["other"]).select(*direct.columns)
     return (
         direct.withColumn("hops", F.lit(1))
@@ -125,14 +128,14 @@ def _transaction(date: Column) -> list[Column]:
 
     def record(**values: Column) -> Column:
         values |= {"date": date, "target_uri": F.col("uri")}
-        fields = StructType.fromDDL(RECORD_SCHEMA)
-        return F.struct(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields))
+        schema = StructType.fromDDL(RECORD_SCHEMA)
+        return F.struct(*(values.get(name, F.lit(None)) for name in schema.names)).cast(schema)
 
     def text(*parts: Column | str) -> Column:
         return F.concat(*(F.lit(part).cast("string") for part in parts))
 
     refers_to = F.nullif("original_id", "answer_id")
-    host, path = (F.regexp_extract("uri", r"^\w+://(?:[^/?#]*@)?([^/?#]*)/?([^#]*)", n) for n in (1, 2))
+    host, path = (F.regexp_extract("uri", _HOST_AND_PATH, n) for n in (1, 2))
     request = record(
         record_type=F.lit("request"),
         record_id=_record_id("request"),
@@ -167,7 +170,7 @@ def _transaction(date: Column) -> list[Column]:
 def _record_id(role: str) -> Column:
     """A name-based UUID for one record of a page, so that a retried task writes the same."""
     digits = F.md5(F.concat_ws(" ", F.lit(role), "digest", "uri", "page_id"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(digits, _UUID_GROUPS, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _header_safe(uri: Column) -> Column:
