@@ -15,9 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripleframe.llm.frames import by_blocks, whole_text
+from tripleframe.llm.frames import extend_by_blocks
 from tripleframe.llm.pretokenizer import split_pieces
 from tripleframe.llm.words import offsets, ranges, run_starts
 
@@ -68,8 +67,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     other columns pass through, except an earlier ``token_ids``.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    tokens = by_blocks(lambda texts: encode_block(texts, shared.value), "array<int>")
-    return documents.withColumn("token_ids", tokens(whole_text()))
+    return extend_by_blocks(
+        documents, "text", lambda texts: [encode_block(texts, shared.value)], "token_ids array<int>"
+    )
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -78,8 +78,25 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null lists and null or unknown ids spell nothing. Bytes that are not UTF-8 become U+FFFD.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.spellings)
-    text = by_blocks(lambda lists: _decode_block(lists, shared.value), "string")
-    return encoded.withColumn("decoded", text(F.col("token_ids")))
+    return extend_by_blocks(
+        encoded, "token_ids", lambda lists: [_decode_block(lists, shared.value)], "decoded string"
+    )
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker instead of two.
+
+    If ``packed``, the ``token_ids`` are one binary value of little-endian unsigned 32-bit integers,
+    as training shards store them.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        lists = encode_block(texts, shared.value)
+        return [_packed(lists) if packed else lists, _decode_block(lists, shared.value.spellings)]
+
+    added = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
+    return extend_by_blocks(documents, "text", there_and_back, added)
 
 
 def encode_block(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
@@ -167,6 +184,10 @@ def _decode_block(lists: pa.Array, spellings: pa.Array) -> pa.Array:
     return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
+def _packed(lists: pa.Array) -> pa.Array:
+    return pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], pa.binary())
+
+
 def _byte_alphabet() -> list[str]:
     """The character that stands for each byte: itself if visible, else the next from U+0100."""
     stand_ins = map(chr, range(256, 512))

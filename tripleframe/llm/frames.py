@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from tripleframe.llm.words import blocks
 
@@ -67,6 +67,25 @@ def by_blocks(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Call
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
+def extend_by_blocks(
+    frame: DataFrame, column: str, compute: Callable[[pa.Array], list[pa.Array]], added: str
+) -> DataFrame:
+    """Add the columns that ``compute`` makes from ``column``, replacing any of the same names.
+
+    Unlike with ``by_blocks``, each block is passed on at once, which suits large results.
+    """
+    new = StructType.fromDDL(added)
+    kept = frame.drop(*new.names)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in map(batch.__getitem__, blocks(batch[column])):
+                columns = [*block.columns, *compute(block[column])]
+                yield pa.record_batch(columns, [*block.schema.names, *new.names])
+
+    return kept.mapInArrow(run, StructType([*kept.schema, *new]))
+
+
 def transform_partitions(
     frame: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:

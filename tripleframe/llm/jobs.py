@@ -3,17 +3,14 @@
 Long outputs are reported by their digests. Call the operators for the texts and tokens themselves.
 """
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleframe.llm import bpe
 from tripleframe.llm.de_bruijn import remove_repeated_windows
 from tripleframe.llm.exact_dedup import find_exact_duplicates
-from tripleframe.llm.frames import by_blocks
 from tripleframe.llm.host_rules import judge_by_host
 from tripleframe.llm.jaccard_join import find_near_duplicates
 from tripleframe.llm.licences import scan_licences
@@ -36,12 +33,11 @@ def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document; report its token count and the digests of both forms."""
-    vocabulary = default_vocabulary()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.round_trip(texts, default_vocabulary(), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        by_blocks(_token_digests, "string")("token_ids").alias("ids_sha256"),
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -124,9 +120,3 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cut_report(cut: DataFrame) -> DataFrame:
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest, "spans")
-
-
-def _token_digests(lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids, as little-endian unsigned 32-bit integers."""
-    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
