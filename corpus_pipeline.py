@@ -2,8 +2,14 @@
 
 Each stage takes what the stage before it kept, and is stored as Parquet in the shared checkpoint
 folder before the next one starts. All but the last return the columns of the documents.
+
+In every stage, texts are read whole, a null text counts as empty, other columns pass through
+unchanged whatever their names, and an empty table stays empty. Only the last stage drops columns:
+``text``, ``decoded``, and those named like its results.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +21,7 @@ from tripleframe.llm.jobs import TRAINING_MIX, default_vocabulary
 from tripleframe.llm.mixing import mix_sources
 from tripleframe.llm.quality_classifier import drop_low_quality, fit_quality_model
 from tripleframe.plans.tables import read_table
+from tripleframe.session import build_session
 from tripleframe.storage import materialize, release
 
 
@@ -40,8 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its tokens, and say whether they decode to it. Null is empty."""
-    vocabulary = default_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, default_vocabulary())
     checks = {
         "n_tokens": F.size("token_ids").cast("long"),
         "round_trips": F.col("decoded") == whole_text(),
@@ -65,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the tokenized mix")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
