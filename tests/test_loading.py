@@ -37,7 +37,7 @@ def test_dump_lines_load_or_go_to_quarantine_one_by_one(spark, tmp_path):
         assert bag(statements.select("source", "subject")) == bag(
             [("p/a.NT", "x:s"), ("p/a.NT", "x:s"), ("p/b c.nq", "x:a b")]
         )
-        rejected = [("p/a.NT", 4, "<x:s> <x:p> <x:o> <x:g> ."), ("p/b c.nq", 2, "junk")]
+        rejected = [("p/a.NT", 5, "<x:s> <x:p> <x:o> <x:g> ."), ("p/b c.nq", 2, "junk")]
         assert bag(quarantine) == bag(rejected)
     with pytest.raises(NoFilesError, match="No files found matching"):
         load_dumps(spark, root, "q/*", target)

@@ -54,7 +54,8 @@ def _parser() -> ArgumentParser:
 
 def _load(options: Namespace) -> None:
     load = load_dumps if options.dumps else load_crawl
-    loaded = load(build_session(), options.folder, options.pattern, options.target, options.mode)
+    places = options.folder, options.pattern, options.target
+    loaded = load(build_session(), *places, options.mode, decompress=True)
     print(f"{loaded.statements.count()} loaded, {loaded.quarantine.count()} quarantined")
 
 

@@ -1,8 +1,8 @@
 """Check a folder of RDF files, or load it into a statement table.
 
 Every file that the pattern matches is accounted for, and none can stop the job. With
-``decompress``, files ending in ``.gz``, ``.bz2``, ``.zst`` or ``.deflate`` are read by the ending
-before that.
+``decompress``, names are read as by ``read_triples``: a compressed file goes by the ending before
+its suffix, and a part file that Spark wrote by the ending of its folder.
 """
 
 from collections.abc import Sequence

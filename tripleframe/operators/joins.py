@@ -1,6 +1,7 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def many_to_many_join(
     into blocks, and each left row goes to every block of its key.
     """
     # The serial depends on row order, so it is stored before anything shuffles on it.
-    joinable = right.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    joinable = reduce(DataFrame.where, (F.col(key).isNotNull() for key in keys), right)
     numbered = joinable.withColumn("_serial", F.monotonically_increasing_id())
     right, size = materialize_counted(numbered)
     blocks = F.ceil(F.count("*") / block_size).alias("_blocks")
@@ -50,7 +51,7 @@ def many_to_many_join(
         splittable_join(side, crowded, keys, "left").fillna(1, "_blocks") for side in (left, right)
     )
     copied = left.withColumn("_block", F.expr("explode(sequence(0, _blocks - 1))"))
-    dealt = right.withColumn("_block", F.expr("_serial % _blocks")).drop("_serial")
+    dealt = right.withColumn("_block", F.expr("pmod(xxhash64(_serial), _blocks)")).drop("_serial")
     block = [*keys, "_blocks", "_block"]
     return spread(copied, *block).join(spread(dealt, *block), block).drop("_blocks", "_block")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripleframe.functions.terms import has_predicate, is_iri
 from tripleframe.model import TRIPLE_COLUMNS
-from tripleframe.operators.joins import splittable_join, spread
+from tripleframe.operators.joins import many_to_many_join, splittable_join, spread
 from tripleframe.storage import materialize
 
 # A subject, a predicate and an object, each an IRI or a variable such as "?work".
@@ -38,7 +38,10 @@ def match_patterns(
             shared = [name for name in bindings.columns if name in solutions.columns]
             if not shared:
                 raise ValueError(f"{pattern} shares no variable with the patterns before it")
-            solutions = splittable_join(solutions, bindings, shared, how)
+            if how == "inner" and len(shared) < len(bindings.columns):
+                solutions = many_to_many_join(solutions, bindings, shared)
+            else:
+                solutions = splittable_join(solutions, bindings, shared, how)
     return solutions
 
 

@@ -35,7 +35,7 @@ from tripleframe.storage import (
     release,
     scratch_folder,
 )
-from tripleframe.syntaxes import RDFXML
+from tripleframe.syntaxes import RDFXML, TRIG
 
 # The safest guess first: the end of a line without a comment, a mark before a subject, any mark.
 _STATEMENT_ENDS = (
@@ -157,14 +157,17 @@ def _try_block(
                 tried = distance
         return {"end": None}, True
 
-    with access.open(row["file"]) as source:
-        file = _OpenFile(source, row["syntax"])
-        if (start := file.cut(row["block"], step)) is not None:
-            found, depends_on_block = trial(in_block=False)
-            yield row | found | {"start": start, "in_block": False}
-            if start and turtle_settings(row["syntax"], options)["graphs"]:
-                found = trial(in_block=True)[0] if depends_on_block else found
-                yield row | found | {"start": start, "in_block": True}
+    try:
+        with access.open(row["file"]) as source:
+            file = _OpenFile(source, row["syntax"])
+            if (start := file.cut(row["block"], step)) is not None:
+                found, depends_on_block = trial(in_block=False)
+                yield row | found | {"start": start, "in_block": False}
+                if start and row["syntax"] == TRIG:
+                    found = trial(in_block=True)[0] if depends_on_block else found
+                    yield row | found | {"start": start, "in_block": True}
+    except UnreadableFileError:
+        yield row | {"start": 0, "end": row["size"], "in_block": False, "failed": True}
 
 
 def _follow(trials: pa.Table) -> pa.Table:
