@@ -19,7 +19,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripleframe.llm.frames import KEY, keep_once, keyed_texts, transform_partitions
+from tripleframe.llm.frames import KEY, keep_once, key_columns, keyed_texts, transform_partitions
 from tripleframe.llm.shingles import shingle_profiles
 from tripleframe.llm.signature_trees import Member, TreeJoin
 from tripleframe.operators.joins import many_to_many_join, splittable_join, spread
@@ -44,7 +44,8 @@ def find_near_duplicates(
     A null or wordless text has no shingles and links with nothing. Repeated rows each get a row. A
     null ``doc_id`` names a component only if it has no other, and other columns are ignored.
     """
-    return _components(documents, width, threshold, tree_sets).select(
+    components = _components(documents, width, threshold, tree_sets)
+    return splittable_join(documents.select(*key_columns()), components, KEY).select(
         "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "component_size"
     )
 
@@ -58,7 +59,7 @@ def drop_near_duplicates(
 
 
 def _components(documents: DataFrame, width: int, threshold: float, tree_sets: int) -> DataFrame:
-    """Each document with the ``first`` document and the size of its component."""
+    """Each distinct document with the ``first`` document and the size of its component."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1")
     similarity = Fraction(str(threshold))
@@ -92,7 +93,7 @@ def _plant(profiles: DataFrame, threshold: Fraction, tree_sets: int) -> DataFram
             F.first("n_shingles").alias("size"),
             F.first("profile").alias("profile"),
             F.min(_precedence()).alias("first"),
-            F.count("*").alias("rows"),
+            F.sum("rows").alias("rows"),
         )
         .select("size", "first", "rows", "profile.*")
         .orderBy("min_hash", "max_hash", "private_share", "set_id")

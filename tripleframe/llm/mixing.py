@@ -67,7 +67,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     rows each count towards the sizes and are drawn together. A null ``doc_id`` is passed on, and
     other columns are ignored. The result depends on the seed, never on partitioning.
     """
-    each_row = _plan(documents, recipe).select("*", F.explode(F.sequence(F.lit(1), "rows")))
+    keys = documents.select(*key_columns(), _source_key())
+    each_row = splittable_join(keys, _plan(documents, recipe), keys.columns)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return each_row.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
@@ -105,7 +106,7 @@ def fill_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFr
 
 
 def _plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each distinct document with its number of ``rows``, and the ``copies`` to take of each."""
+    """Each distinct document, and the ``copies`` to take of each of its rows."""
     draw = F.xxhash64(F.lit(recipe.seed), *KEY)
     drawn = materialize(
         documents.select(
@@ -116,7 +117,7 @@ def _plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
             F.size(words_of(whole_text())).cast("long").alias("size"),
         )
         .groupBy(*KEY, "doc_id", "source", "source_key", "size")
-        .agg(F.count("*").alias("rows"), F.sum("size").alias("words"))
+        .agg(F.sum("size").alias("words"))
         .withColumns({"draw": draw, "stretch": F.shiftright(draw, 64 - _STRETCH_BITS)})
     )
     sources = drawn.groupBy("source").agg(F.sum("words").alias("source_size"))

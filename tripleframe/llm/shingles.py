@@ -12,6 +12,7 @@ a shingle look more common, which changes no result.
 import hashlib
 import math
 from fractions import Fraction
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ _PROFILE = (
 def shingle_profiles(
     texts: DataFrame, width: int, threshold: Fraction, pack_bytes: int = PACK_BYTES
 ) -> DataFrame:
-    """The key, ``doc_id``, ``n_shingles`` and ``profile`` of each of the keyed ``texts``.
+    """Per key of ``texts``: its ``doc_id``, number of ``rows``, ``n_shingles`` and ``profile``.
 
     The profile is null if too few shingles are shared to reach ``threshold``. Otherwise it has:
 
@@ -47,20 +48,21 @@ def shingle_profiles(
       smaller set is in the prefix of the other (Xiao, Wang, Lin and Yu, 2008).
     - ``private_share``: the share of shingles that no other document has.
     """
-    total = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+    texts, total = _one_row_per_key(texts)
     count = total // pack_bytes + 1
     slot_width, profile_type = np.uint64(2**32 // count + 1), arrow_type(_PROFILE)
 
     def tally(pack: pa.Table) -> pa.Table:
-        slots = np.sort(np.concatenate(shingle_sets(utf8(pack["text"]), width))) // slot_width
-        return _tally(pack["pack"][0], slots)
+        sets = shingle_sets(utf8(pack["text"]), width)
+        repeated = compress(sets, pack["rows"].to_numpy() > 1)
+        return _tally(pack["pack"][0], np.sort(np.concatenate([*sets, *repeated])) // slot_width)
 
     def profile(pack: pa.Table, totals: pa.Table) -> pa.Table:
         frequencies = _Frequencies(totals, slot_width)
         sets = shingle_sets(utf8(pack["text"]), width)
         profiles = [_profile(shingles, frequencies.of(shingles), threshold) for shingles in sets]
         return (
-            pack.select([*KEY, "doc_id"])
+            pack.select([*KEY, "doc_id", "rows"])
             .append_column("n_shingles", pa.array(map(len, sets), pa.int64()))
             .append_column("profile", pa.array(profiles, profile_type))
         )
@@ -68,7 +70,7 @@ def shingle_profiles(
     packs = spread(texts.withColumn("pack", F.pmod(F.xxhash64(*KEY), F.lit(count))), "pack")
     tallies = packs.groupBy("pack").applyInArrow(tally, _TALLY_SCHEMA)
     totals = tallies.groupBy("shard").applyInArrow(_totals, _TALLY_SCHEMA)
-    schema = f"{KEY_SCHEMA}, doc_id long, n_shingles long, profile struct<{_PROFILE}>"
+    schema = f"{KEY_SCHEMA}, doc_id long, rows long, n_shingles long, profile struct<{_PROFILE}>"
     answered = packs.groupBy("pack").cogroup(spread(totals, "pack").groupBy("pack"))
     return answered.applyInArrow(profile, schema)
 
@@ -88,6 +90,19 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     return sets
 
 
+def _one_row_per_key(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Merge repeated rows, which could overfill a pack, and measure the bytes that remain.
+
+    The texts are shuffled for that only if some key is repeated.
+    """
+    rows = F.count("*").alias("rows")
+    keys = texts.groupBy(*KEY).agg(rows, F.max(F.octet_length("text")).alias("bytes"))
+    total, most_rows = keys.agg(F.sum(F.col("bytes") + _ROW_BYTES), F.max("rows")).first()
+    if most_rows == 1:
+        return texts.withColumn("rows", F.lit(1).cast("long")), total
+    return texts.groupBy(*texts.columns).agg(rows), total or 0
+
+
 class _Frequencies:
     """In how many documents of the corpus each shingle of one pack occurs."""
 
