@@ -9,17 +9,23 @@ Whenever a digest is hit again, the texts are fetched by their locators and comp
 digest that turns out to cover different texts is recorded, and its rows are grouped by their bytes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tripleframe.access import FileAccess
 from tripleframe.llm.frames import KEY, KEY_SCHEMA, by_blocks, keep_once, keyed_texts
+from tripleframe.llm.words import BLOCK_SIZE
 from tripleframe.loading.batches import Batch, BatchLog
-from tripleframe.operators.joins import splittable_join
-from tripleframe.storage import materialize, release, temporary_folder
+from tripleframe.operators.joins import splittable_join, spread
+from tripleframe.storage import materialize, qualified, release, temporary_folder
 from tripleframe.streaming.job import MergedTable, StreamJob
 
 _CONTENT_SCHEMA = f"{KEY_SCHEMA}, doc_id long, content string, digest string"
@@ -29,6 +35,7 @@ _GROUP_SCHEMA = (
     " collided boolean"
 )
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_FETCH_ROWS = 1024
 
 
 def sha256(content: Column) -> Column:
@@ -60,10 +67,11 @@ class ExactDeduplicator(StreamJob):
         """Add documents to the content store, with A to Z in lower case."""
         content = by_blocks(pc.ascii_lower, "string")("text").alias("content")
         rows = keyed_texts(documents).select(*KEY, "doc_id", content)
-        rows.withColumn("digest", self._digest(F.col("content"))).write.parquet(self._store, "append")
+        digested = rows.withColumn("digest", self._digest(F.col("content")))
+        digested.write.parquet(self._store, "append")
 
     def arrivals(self, **options) -> DataFrame:
-        """The stream of stored rows. ``options`` go to the file source, as ``maxFilesPerTrigger``."""
+        """The stream of stored rows. ``options`` are those of Spark's file source."""
         reader = self.spark.readStream.schema(_CONTENT_SCHEMA).options(**options)
         return _located(reader.parquet(self._store)).drop("content")
 
@@ -98,9 +106,8 @@ class ExactDeduplicator(StreamJob):
         def checked_groups(batch: Batch) -> DataFrame:
             batch.write("files", stored.where("keeper IS NULL").select("locator.file").distinct())
             repeated = groups.where("group_size > 1").select("digest")
-            hits = materialize(splittable_join(stored, repeated, ["digest"]).select("locator"))
+            hits = splittable_join(stored, repeated, ["digest"]).select("locator.*")
             collided = batch.write("collisions", self._collisions(hits))
-            release(hits)
             flagged = groups.join(collided.withColumn("collided", F.lit(True)), "digest", "left")
             return flagged.drop("locator").fillna(False, "collided")
 
@@ -108,16 +115,11 @@ class ExactDeduplicator(StreamJob):
         release(stored)
 
     def _collisions(self, hits: DataFrame) -> DataFrame:
-        """The digests whose located texts are not all the same. Only files with hits are read."""
-        names = hits.select("locator.file").distinct().collect()
-        if not names:
-            return hits.selectExpr("'' AS digest")
-        reader = hits.sparkSession.read.schema(_CONTENT_SCHEMA)
-        stored = _located(reader.parquet(*(f"{self._store}/{name}" for (name,) in names)))
-        fetched = stored.select("digest", "content", "locator.*").join(
-            hits.select("locator.*"), ["row", "file"], "left_semi"
-        )
-        texts = fetched.select("digest", "content").distinct()
+        """The digests whose located texts are not all the same. No other text is shuffled."""
+        by_file = spread(hits, "file").groupBy("file").agg(F.collect_set("row").alias("rows"))
+        store, access = qualified(self.spark, self._store), FileAccess(self.spark)
+        fetch = partial(_fetch, store=store, access=access)
+        texts = by_file.mapInArrow(fetch, "digest string, content string").distinct()
         return texts.groupBy("digest").count().where("count > 1").select("digest")
 
 
@@ -145,6 +147,20 @@ def _verdicts(documents: DataFrame) -> DataFrame:
         return job.verdicts()
 
 
+def _fetch(
+    batches: Iterable[pa.RecordBatch], store: str, access: FileAccess
+) -> Iterator[pa.RecordBatch]:
+    """Stream each ``file`` of the content store that was hit, and pick out its wanted ``rows``."""
+    for batch in batches:
+        for name, rows in zip(batch["file"].to_pylist(), batch["rows"]):
+            with access.open(f"{store}/{name}") as source:
+                file, done = pq.ParquetFile(source, buffer_size=BLOCK_SIZE), 0
+                wanted = np.zeros(file.metadata.num_rows, bool)
+                wanted[rows.values.to_numpy()] = True
+                for texts in file.iter_batches(_FETCH_ROWS, columns=["digest", "content"]):
+                    yield texts.filter(wanted[done : (done := done + len(texts))])
+
+
 def _located(stored: DataFrame) -> DataFrame:
     return stored.selectExpr(
         "*", "struct(_metadata.file_name AS file, _metadata.row_index AS row) AS locator"
