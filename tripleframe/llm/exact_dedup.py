@@ -54,6 +54,8 @@ class ExactDeduplicator(StreamJob):
         ),
         f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
         f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "256",
+        # Otherwise every partition reserves megabytes of disk, however little it holds.
+        f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
