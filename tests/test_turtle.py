@@ -129,6 +129,8 @@ def test_spaces_in_iris_are_kept_on_request():
         (":g {\n:a :p 1\n", [":a :p 1"]),
         ("@prefix p: <x>\n:a :p 1 .", [":a :p 1"]),
         (':s :o 0 ;\n :p 1\n :knows :o ;\n :name "Ann" .\n:b :p 2 .', [":b :p 2", ":s :o 0"]),
+        (":a :p 1 ;\n:b a :C ;\n :q 2 .\n:c :p 3 .", [":a :p 1", ":c :p 3"]),
+        (':a :p """x"" .\n:b :p """y""" ;\n :q 2 .', [":b :p y", ":b :q 2"]),
         (":s :p\n:t\n :q 2 .\n:b :p 2 .", [":b :p 2"]),
         (decode(b':a :p "\xff" .\n:b :p 2 .'), [":b :p 2"]),
     ],

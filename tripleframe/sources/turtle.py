@@ -106,7 +106,7 @@ def try_turtle(text: str, assumed: Context, is_last: bool, **settings: bool) ->
     leaves = Context(text.count("\n"), reader.anonymous, prefixes, in_block, reader.label)
     failed = bool(reader.failures) and not reader.settings.recover
     # An error in the last line may be due to the cut.
-    errors_are_real = not reader.failures or "\n" in reader.text[reader.failures[-1] :]
+    errors_are_real = not reader.failures or "\n" in reader.text[max(reader.failures) :]
     settled = errors_are_real and (failed or reader.at_rest)
     depends_on_block = bool(reader.met_brace or reader.failures or reader.declarations or is_last)
     return Trial(leaves, settled, failed, depends_on_block)
@@ -147,6 +147,7 @@ class _Reader:
         self.outer: list[tuple[Node, str, bool, State]] = []
         self.subject_token, self.declared, self.after_directive = None, None, None
         self.state: State = self._statement
+        self.long_string: re.Match | None = None
         self.met_brace = self.at_rest = self.failed_on_new_line = False
         # How many rows are confirmed, how many were at the last dot, and which mark was guessed.
         self.confirmed, self.closed, self.guess = 0, 0, None
@@ -163,8 +164,10 @@ class _Reader:
         try:
             for token in self.tokens.finditer(self.text, start):
                 kind = token.lastgroup
-                if kind in ("end", "broken_long"):
-                    break
+                if kind in {"long", "broken_long", "end"}:
+                    self.long_string = self.long_string if kind == "end" else token
+                    if kind != "long":
+                        break
                 value = token[kind]
                 state = state(value if kind == "mark" else kind, value)
             if kind == "broken_long":
@@ -192,15 +195,30 @@ class _Reader:
             self.skipped, self.guess = self.skipped + 1, "." if after_object else None
             return self._restart(failure, leave_block=failure == len(self.text))
         self.skipped += self.guess != "."
+        # A misplaced term after a node may mean that its line began a statement of its own.
+        last_kind = self.rows[-1][-1] if len(self.rows) > self.confirmed else None
+        in_a_value = last_kind == LITERAL or self.tokens.match(self.text, failure)["junk"]
+        subject_is_sure = bool(self.predicate and in_a_value and not self.guess and not self.outer)
         del self.rows[self.confirmed :]
-        subject_is_sure = bool(self.predicate) and not self.guess and not self.outer
-        # Damage in a statement's first terms may have cost a block its opening brace.
         at_start, self.closed, self.guess = self.closed == self.confirmed, self.confirmed, None
+        if self.state == self._after_string and (string := self._long_string_before(failure)):
+            if string[:2] in string[3:].partition("\n")[0]:
+                # It lost a closing quote, and has swallowed the statements after it.
+                return self._skip_damage(failure - len(string) + 3, subject_is_sure)
+            subject_is_sure = False
+        # Damage in a statement's first terms may have cost a block its opening brace.
         if at_start and self.settings.graphs and not self.in_block:
             if self.text.startswith("}", brace := self._next_brace(failure)):
                 return self._restart(brace + 1, leave_block=True)
         return self._skip_damage(failure, subject_is_sure)
 
+    def _long_string_before(self, failure: int) -> str | None:
+        """The text from the last token's start, if that was a string of several lines."""
+        if self.long_string is not None and self.long_string.end() == failure:
+            string = self.text[self.long_string.end("space") : failure]
+            return string if "\n" in string else None
+        return None
+
     def _skip_damage(self, failure: int, subject_is_sure: bool) -> int:
         """A block whose label was damaged is skipped whole, or it would land in the wrong graph."""
         in_lost_block = False
