@@ -64,7 +64,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text has no tokens. An added token that is spelled out in a text gets its own
     id; none is inserted. Rows are encoded independently, so repeated rows get equal tokens, and all
-    other columns pass through, except an earlier ``token_ids``.
+    other columns pass through, except an earlier ``token_ids``. Texts of any length are read whole,
+    and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     return extend_by_blocks(

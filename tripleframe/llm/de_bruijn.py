@@ -42,7 +42,8 @@ def remove_repeated_windows(documents: DataFrame, window: int = 35) -> DataFrame
 
     All occurrences go, also within one document, so ties do not arise and repeated rows erase each
     other. Words are compared unchanged. A text shorter than the window loses nothing, and a null
-    text is empty. A null or shared ``doc_id`` is passed on, and other columns are ignored.
+    text is empty. A null or shared ``doc_id`` is passed on, and other columns are ignored. Texts of
+    any length are read whole, and an empty table gives no rows.
     """
     if window < 2:
         raise ValueError("A window needs at least two words")

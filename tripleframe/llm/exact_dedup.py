@@ -131,7 +131,7 @@ def find_exact_duplicates(documents: DataFrame) -> DataFrame:
     Texts are equal if they are identical once A to Z are in lower case; ``digest`` is the SHA-256
     of that form. A null text equals an empty one. Of equal texts the largest ``doc_id`` stays, and
     null is the smallest. Repeated rows each count, and exactly one row per group is ``kept``. Other
-    columns are ignored.
+    columns are ignored. Texts of any length are read whole, and an empty table gives no rows.
     """
     return _verdicts(documents).drop(*KEY)
 

@@ -56,7 +56,8 @@ def judge_by_host(
     - ``kept``: it breaks no rule, and its host is not rejected.
 
     A value equal to its limit passes. A document without a host is judged by itself. Repeated rows
-    each count, a null ``doc_id`` is passed on, and other columns are ignored.
+    each count, a null ``doc_id`` is passed on, and other columns are ignored. Texts of any length
+    are read whole, and an empty table gives no rows.
     """
     base_failed = (F.col("n_words") < limits.min_words) | _exceeds(
         "n_repeat_words", limits.repeated_words_percent, "n_words"

@@ -42,7 +42,8 @@ def find_near_duplicates(
     more, and a component is named after the smallest ``doc_id`` that links reach.
 
     A null or wordless text has no shingles and links with nothing. Repeated rows each get a row. A
-    null ``doc_id`` names a component only if it has no other, and other columns are ignored.
+    null ``doc_id`` names a component only if it has no other, and other columns are ignored. Texts
+    of any length are read whole, and an empty table gives no rows.
     """
     components = _components(documents, width, threshold, tree_sets)
     return splittable_join(documents.select(*key_columns()), components, KEY).select(

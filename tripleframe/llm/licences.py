@@ -61,7 +61,8 @@ def scan_licences(
     matches that overlap the stronger stays; a tie goes to the earlier one, then by name.
 
     A null or empty text has no matches. Rows are scanned independently, so repeated rows match
-    alike. All other columns pass through, except earlier ones of these two names.
+    alike. All other columns pass through, except earlier ones of these two names. Texts of any
+    length are read whole, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")

@@ -65,7 +65,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     Documents without a source form a source of their own. A null or empty text has size 0. Repeated
     rows each count towards the sizes and are drawn together. A null ``doc_id`` is passed on, and
-    other columns are ignored. The result depends on the seed, never on partitioning.
+    other columns are ignored. The result depends on the seed, never on partitioning. Texts of any
+    length are read whole, and an empty table gives no rows.
     """
     keys = documents.select(*key_columns(), _source_key())
     each_row = splittable_join(keys, _plan(documents, recipe), keys.columns)

@@ -58,7 +58,8 @@ def score_quality(
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on.
 
     A null text scores like an empty one. Rows are scored independently, so repeated rows score
-    alike. All other columns pass through, except earlier ones of these two names.
+    alike. All other columns pass through, except earlier ones of these two names. Texts of any
+    length are read whole, and an empty table gives no rows.
     """
     scored = _scored(documents.drop("score", "predicted"), model)
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")

@@ -31,7 +31,7 @@ def page_records(
     more, only the page with the largest ``page_id`` is a response, and the others revisit it. A
     null id is the smallest, and a tie goes by record id. A null ``url`` becomes ``about:blank``.
     Record ids derive from the row, so a repeated row repeats its records. Other columns are
-    ignored.
+    ignored. Pages of any length are read whole, and an empty table gives no rows.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(
