@@ -74,7 +74,8 @@ def test_the_export_reader(text, verdict):
 def test_the_registry_audit(spark):
     rows = [(index, "m.ttl", MAPPING_PREFIXES + text) for index, (text, _) in enumerate(CASES)]
     audit = audit_mappings(registry(spark, [*rows, (-1, None, rows[0][2]), (-2, "lost.ttl", None)]))
-    assert physical_plan(audit).count("Exchange") == 1 and not audit.inputFiles()
+    plan = physical_plan(audit)
+    assert plan.count("Exchange") == plan.count("_read_mappings") == 1 and not audit.inputFiles()
     verdicts = audit.collect()
     assert [row[3:] for row in verdicts if row.error_line] == [(["broken_turtle"], 2)]
     found = {row.mapping_id: tuple(row[1:4]) for row in verdicts}

@@ -108,6 +108,17 @@ def test_a_landing_folder_is_read_file_by_file(spark, tmp_path):
     assert bag(job.quarantine().select("source")) == bag(zip(refused))
 
 
+def test_a_landing_folder_can_be_polled_on_a_timer(spark, tmp_path):
+    folder = write_files(tmp_path / "landing", {"a.ttl": "<x:s> <x:p> 1 ."})
+    job = DocumentLoader(spark, f"{tmp_path}/job", folder)
+    polling = job.keep_polling("1 hour")
+    while not polling.lastProgress:
+        polling.awaitTermination(1)
+    polling.stop()
+    job.catch_up(job.arrivals())
+    assert bag(job.totals()) == bag([("turtle", "x:p", 1, 1)])
+
+
 @pytest.mark.parametrize("rdf_format", ["nq", "turtle"])
 def test_a_streamed_export_repeats_only_what_its_rows_repeat(spark, tmp_path, rdf_format):
     text = MAPPING_PREFIXES + '<#M> rr:subjectMap [ rr:template "x:{ID}"; rr:class :Event ].'

@@ -14,9 +14,9 @@ from tripleframe.functions.serialize import TermTexts, term_texts
 from tripleframe.functions.terms import is_blank, is_literal
 from tripleframe.syntaxes import NQUADS, TURTLE, output_syntax
 
-# Most readers cannot split Turtle, so its part files are kept to about 56 MB.
+# Most readers cannot split Turtle, so its part files are kept to about 28 MB.
 _PASSAGE_BYTES = 256 * 2**10
-_PASSAGES_PER_FILE = 224
+_PASSAGES_PER_FILE = 112
 
 
 def write_triples(

@@ -28,11 +28,13 @@ from tripleframe.syntaxes import (
     syntax_of,
 )
 
-PIECE_BYTES = 16 * 2**20
+PIECE_BYTES = 32 * 2**20
 
 # What opening a file costs, and the least that a task is started for, in bytes of reading.
 _OPEN_COST = 2**14
 _SMALLEST_TASK = 2**20
+# Splits are dealt in turn, so several per task even out the short ones at the ends of files.
+_SPLITS_PER_TASK = 8
 
 
 def read_triples(
@@ -65,7 +67,8 @@ def read_triples(
     files.require_known_syntaxes()
     parts = []
     if files.holds(*LINE_SYNTAXES):
-        parts.append(line_statements(files.lines(tolerant=False), strict_parsing))
+        lines = files.lines(tolerant=False, numbered=strict_parsing)
+        parts.append(line_statements(lines, strict_parsing))
     if files.holds(*NESTED_SYNTAXES):
         terms = [name for name in TERM_COLUMNS if name in columns] or ["subject"]
         parts.append(statements_or_fail(files.records(options, terms, piece_bytes)))
@@ -113,11 +116,12 @@ class RdfFiles:
             example = self._totals[None].first_path
             raise FileTypeError(f"{UNKNOWN_FILE_TYPE} for {example}. Name it with file_type")
 
-    def lines(self, tolerant: bool = True) -> DataFrame:
+    def lines(self, tolerant: bool = True, numbered: bool = True) -> DataFrame:
         """``path``, ``syntax``, ``line_no`` and ``line`` of the N-Triples and N-Quads files."""
         largest = self._spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-        tasks, split_bytes = self._share(self._totals, LINE_SYNTAXES, largest)
-        return read_lines(self._of(LINE_SYNTAXES), split_bytes, tasks, tolerant)
+        tasks, task_bytes = self._share(self._totals, LINE_SYNTAXES, largest)
+        split_bytes = math.ceil(task_bytes / _SPLITS_PER_TASK)
+        return read_lines(self._of(LINE_SYNTAXES), split_bytes, tasks, tolerant, numbered)
 
     def records(
         self,

@@ -1,7 +1,7 @@
 """Read line files in byte ranges, and number every line as it stands in its file.
 
 A split holds the lines that begin in its range. Tasks only cut bytes at line feeds, a megabyte at a
-time; the lines are parsed in the JVM. Splits that have a successor are counted beforehand.
+time; the lines are parsed in the JVM. To number them, a first pass counts the line feeds.
 """
 
 import io
@@ -21,31 +21,33 @@ _CHUNK_BYTES = 2**20
 _NO_END = 2**63 - 1
 
 
-def read_lines(files: DataFrame, split_bytes: int, tasks: int, tolerant: bool) -> DataFrame:
-    """``path``, ``syntax``, ``line_no`` and ``line`` of the listed files.
+def read_lines(
+    files: DataFrame, split_bytes: int, tasks: int, tolerant: bool, numbered: bool
+) -> DataFrame:
+    """``path``, ``syntax`` and ``line`` of the listed files and, if ``numbered``, the ``line_no``.
 
     A compressed file is one split. If ``tolerant``, a file that cannot be read ends in a null line
     instead of failing the job.
     """
     access = FileAccess(files.sparkSession)
     last_start = "if(codec IS NULL, greatest(size - 1, 0), 0)"
-    splits = files.selectExpr("*", f"explode(sequence(0, {last_start}, {split_bytes})) AS start")
-    splits = splits.selectExpr("*", f"if(codec IS NULL, start + {split_bytes}, {_NO_END}) AS end")
-    counted = splits.repartition(tasks).mapInArrow(
-        partial(_count_lines, access=access), f"{splits.schema.toDDL()}, lines long"
-    )
-    before = F.sum("lines").over(Window.partitionBy("file").orderBy("start")) - F.col("lines")
-    chunks = (
-        counted.withColumn("before", before)
+    splits = (
+        files.selectExpr("*", f"explode(sequence(0, {last_start}, {split_bytes})) AS start")
+        .selectExpr("*", f"if(codec IS NULL, start + {split_bytes}, {_NO_END}) AS end")
         .repartition(tasks)
-        .mapInArrow(
-            partial(_read_chunks, access=access, tolerant=tolerant),
-            "path string, syntax string, before long, lines array<binary>",
-        )
     )
-    return chunks.selectExpr("*", "posexplode(lines) AS (place, bytes)").selectExpr(
-        "path", "syntax", "before + place + 1 AS line_no", "string(bytes) AS line"
+    if numbered:
+        schema = f"{splits.schema.toDDL()}, lines long"
+        counted = splits.mapInArrow(partial(_count_lines, access=access), schema)
+        before = F.sum("lines").over(Window.partitionBy("file").orderBy("start")) - F.col("lines")
+        splits = counted.withColumn("before", before).repartition(tasks)
+    read = partial(_read_chunks, access=access, tolerant=tolerant)
+    lines = (
+        splits.mapInArrow(read, "path string, syntax string, before long, lines array<binary>")
+        .selectExpr("*", "posexplode(lines) AS (place, bytes)")
+        .selectExpr("path", "syntax", "before + place + 1 AS line_no", "string(bytes) AS line")
     )
+    return lines if numbered else lines.drop("line_no")
 
 
 def _count_lines(batches: Iterable[pa.RecordBatch], access: FileAccess) -> Iterator[pa.RecordBatch]:
@@ -63,7 +65,8 @@ def _read_chunks(
     batches: Iterable[pa.RecordBatch], access: FileAccess, tolerant: bool
 ) -> Iterator[pa.RecordBatch]:
     for split in (split for batch in batches for split in batch.to_pylist()):
-        origin, before = {"path": [split["path"]], "syntax": [split["syntax"]]}, split["before"]
+        origin = {"path": [split["path"]], "syntax": [split["syntax"]]}
+        before = split.get("before", 0)
         try:
             for text in _texts(split, access):
                 lines = pc.split_pattern(pa.array([text]), b"\n")
