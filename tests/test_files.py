@@ -11,6 +11,7 @@ from tripleframe.errors import FileTypeError, NoFilesError
 from tripleframe.model import EXTENDED_COLUMNS, STATEMENT_COLUMNS
 from tripleframe.sources.files import RdfFiles
 from tripleframe.sources.listing import list_files
+from tripleframe.sources.splits import Numbering
 from tripleframe.vocabulary import RDF, RDF_TYPE, XSD
 
 NTRIPLES = f"""# a harbour
@@ -148,6 +149,26 @@ def test_lines_keep_their_numbers_in_every_file_and_split(spark, tmp_path):
             read_triples(spark, f"{folder}/*.n?").count()
 
 
+def test_a_strict_read_passes_over_a_sound_dump_once(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.nt": NTRIPLES * 500})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        assert physical_plan(read_triples(spark, folder)).count("MapInArrow") == 1
+        lines = RdfFiles.matching(spark, folder).lines(Numbering.MALFORMED)
+        assert lines.count() == 2500
+        assert 0 < lines.where("line_no IS NOT NULL").count() < 50
+
+
+@pytest.mark.parametrize(
+    "bad", [b"<x:s> <x:p> <x:o> <x:g> .", b"<x:a b> <x:p> <x:o> .", b'<x:s> <x:p> "\xff" .']
+)
+def test_a_fault_deep_in_a_later_split_has_its_line(spark, tmp_path, bad):
+    sound = NTRIPLES.encode() * 300
+    folder = write_files(tmp_path, {"a.nt": sound + bad + b"\n" + sound, "b.nt": sound})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        with pytest.raises(Exception, match="Invalid syntax in .*a.nt at line 1501: <x:"):
+            read_triples(spark, folder).count()
+
+
 def test_hidden_files_are_read_and_only_bookkeeping_is_left_out(spark, tmp_path):
     data = ["_a.nt", ".well-known/void.ttl", "_drafts/x/.b.nq", "c/ok.ttl"]
     bookkeeping = ["_SUCCESS", "c/.ok.ttl.crc", "_temporary/0/part.nt"]

@@ -77,6 +77,16 @@ def line_pattern(allow_spaces: bool, graphs: bool) -> str:
     return rf"\uFEFF?{gap}(?:{statement})?(?:#[^\r\n]*+)?\r?"
 
 
+def plain_line_pattern(graphs: bool) -> str:
+    """The usual spelling of a sound line, for Arrow, whose patterns cannot look ahead."""
+    iri = r"""<[A-Za-z][A-Za-z0-9+.\-]*:[^\x00-\x20<>"{}|^`\\]*>"""
+    node = rf"(?:{iri}|_:[A-Za-z0-9_][A-Za-z0-9_\-]*)"
+    text = rf"""(?:[^"\\\n\r]|\\[tbnrf"'\\]|\\u[0-9A-CEFa-cef]{HEX}{{3}})*"""
+    literal = rf'"{text}"(?:\^\^{iri}|@[A-Za-z]+(?:-[A-Za-z0-9]+)*)?'
+    graph = f"(?: {node})?" if graphs else ""
+    return rf"\A{node} {iri} (?:{node}|{literal}){graph} \.\r?\z"
+
+
 # A blank line, a comment or one statement, whose IRIs may hold spaces. Its groups are, in order:
 #   subject    IRI, "_", label
 #   predicate  IRI

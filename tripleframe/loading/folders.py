@@ -17,6 +17,7 @@ from tripleframe.model import TERM_COLUMNS
 from tripleframe.sources import lines
 from tripleframe.sources.documents import EXPANDED
 from tripleframe.sources.files import PIECE_BYTES, RdfFiles
+from tripleframe.sources.splits import Numbering
 from tripleframe.storage import materialize
 from tripleframe.syntaxes import LINE_SYNTAXES, dump_syntax_of
 
@@ -86,10 +87,10 @@ def crawl_records(
     nested = files.records(EXPANDED, columns, piece_bytes)
     parts = [nested.where("is_statement OR error IS NOT NULL"), unknown]
     if files.holds(*LINE_SYNTAXES):
-        failing = materialize(lines.failing_files(file_lines := files.lines()))
+        failing = materialize(lines.failing_files(files.lines()))
         parts.append(failing)
         if columns:
-            parts.append(lines.sound_file_statements(file_lines, failing))
+            parts.append(lines.sound_file_statements(files.lines(Numbering.NONE), failing))
     records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return records.select("path", "syntax", "error", "error_line", *columns)
 

@@ -18,7 +18,7 @@ from tripleframe.sources.documents import (
 from tripleframe.sources.lines import line_statements
 from tripleframe.sources.listing import list_files
 from tripleframe.sources.pieces import cut_files, read_pieces, unpack_large
-from tripleframe.sources.splits import read_lines
+from tripleframe.sources.splits import Numbering, read_lines
 from tripleframe.storage import qualified
 from tripleframe.syntaxes import (
     LINE_SYNTAXES,
@@ -67,8 +67,8 @@ def read_triples(
     files.require_known_syntaxes()
     parts = []
     if files.holds(*LINE_SYNTAXES):
-        lines = files.lines(tolerant=False, numbered=strict_parsing)
-        parts.append(line_statements(lines, strict_parsing))
+        numbering = Numbering.MALFORMED if strict_parsing else Numbering.NONE
+        parts.append(line_statements(files.lines(numbering, tolerant=False), strict_parsing))
     if files.holds(*NESTED_SYNTAXES):
         terms = [name for name in TERM_COLUMNS if name in columns] or ["subject"]
         parts.append(statements_or_fail(files.records(options, terms, piece_bytes)))
@@ -116,12 +116,12 @@ class RdfFiles:
             example = self._totals[None].first_path
             raise FileTypeError(f"{UNKNOWN_FILE_TYPE} for {example}. Name it with file_type")
 
-    def lines(self, tolerant: bool = True, numbered: bool = True) -> DataFrame:
+    def lines(self, numbering: Numbering = Numbering.ALL, tolerant: bool = True) -> DataFrame:
         """``path``, ``syntax``, ``line_no`` and ``line`` of the N-Triples and N-Quads files."""
         largest = self._spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
         tasks, task_bytes = self._share(self._totals, LINE_SYNTAXES, largest)
         split_bytes = math.ceil(task_bytes / _SPLITS_PER_TASK)
-        return read_lines(self._of(LINE_SYNTAXES), split_bytes, tasks, tolerant, numbered)
+        return read_lines(self._of(LINE_SYNTAXES), split_bytes, tasks, tolerant, numbering)
 
     def records(
         self,

@@ -6,7 +6,10 @@ a crawl of mixed syntaxes is scanned only once.
 
 import re
 
-from tripleframe.functions.grammar import NQUADS_LINE
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tripleframe.functions.grammar import NQUADS_LINE, plain_line_pattern
 from tripleframe.model import BLANK, IRI, LITERAL
 from tripleframe.sources.parsed import Parsed
 from tripleframe.sources.turtle import unescape
@@ -29,6 +32,16 @@ def parse_nquads(text: str, *, graphs: bool, strict: bool) -> Parsed:
     return Parsed(rows, min(bad_lines, default=None), len(bad_lines))
 
 
+def are_sound(lines: pa.BinaryArray, *, graphs: bool) -> bool:
+    """Whether a strict read accepts all of ``lines``. Only the unusual ones are parsed."""
+    try:
+        texts = lines.cast(pa.string())
+    except pa.ArrowInvalid:
+        return False
+    unusual = texts.filter(pc.invert(pc.match_substring_regex(lines, plain_line_pattern(graphs))))
+    return not parse_nquads("\n".join(unusual.to_pylist()), graphs=graphs, strict=True).refused
+
+
 def _has_graph(line: re.Match) -> bool:
     return any(line.group(12, 14))
 

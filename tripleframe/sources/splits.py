@@ -1,12 +1,14 @@
-"""Read line files in byte ranges, and number every line as it stands in its file.
+"""Read line files in byte ranges, and number the lines as they stand in their files.
 
 A split holds the lines that begin in its range. Tasks only cut bytes at line feeds, a megabyte at a
-time; the lines are parsed in the JVM. To number them, a first pass counts the line feeds.
+time; the lines are parsed in the JVM. A line's number depends on all the bytes before it, so callers
+say which numbers they need.
 """
 
 import io
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from enum import Enum, auto
 from functools import partial
 
 import pyarrow as pa
@@ -16,15 +18,30 @@ from pyspark.sql import functions as F
 
 from tripleframe.access import FileAccess
 from tripleframe.errors import UnreadableFileError
+from tripleframe.sources.nquads import are_sound
+from tripleframe.syntaxes import NQUADS
 
 _CHUNK_BYTES = 2**20
 _NO_END = 2**63 - 1
 
 
+class Numbering(Enum):
+    """Which lines are sure to have a ``line_no``.
+
+    ``ALL`` costs a parallel first pass that counts the line feeds. ``MALFORMED`` reads a sound file
+    once: only a task that meets a bad line counts, alone, the lines before its split. That suits a
+    read which is about to fail.
+    """
+
+    NONE = auto()
+    MALFORMED = auto()
+    ALL = auto()
+
+
 def read_lines(
-    files: DataFrame, split_bytes: int, tasks: int, tolerant: bool, numbered: bool
+    files: DataFrame, split_bytes: int, tasks: int, tolerant: bool, numbering: Numbering
 ) -> DataFrame:
-    """``path``, ``syntax`` and ``line`` of the listed files and, if ``numbered``, the ``line_no``.
+    """``path``, ``syntax``, ``line_no`` and ``line`` of the listed files; unknown numbers are null.
 
     A compressed file is one split. If ``tolerant``, a file that cannot be read ends in a null line
     instead of failing the job.
@@ -36,25 +53,24 @@ def read_lines(
         .selectExpr("*", f"if(codec IS NULL, start + {split_bytes}, {_NO_END}) AS end")
         .repartition(tasks)
     )
-    if numbered:
+    if numbering is Numbering.ALL:
         schema = f"{splits.schema.toDDL()}, lines long"
         counted = splits.mapInArrow(partial(_count_lines, access=access), schema)
         before = F.sum("lines").over(Window.partitionBy("file").orderBy("start")) - F.col("lines")
         splits = counted.withColumn("before", before).repartition(tasks)
-    read = partial(_read_chunks, access=access, tolerant=tolerant)
-    lines = (
+    read = partial(_read_chunks, access=access, tolerant=tolerant, numbering=numbering)
+    return (
         splits.mapInArrow(read, "path string, syntax string, before long, lines array<binary>")
         .selectExpr("*", "posexplode(lines) AS (place, bytes)")
         .selectExpr("path", "syntax", "before + place + 1 AS line_no", "string(bytes) AS line")
     )
-    return lines if numbered else lines.drop("line_no")
 
 
 def _count_lines(batches: Iterable[pa.RecordBatch], access: FileAccess) -> Iterator[pa.RecordBatch]:
     def count(split: dict) -> int:
         with suppress(UnreadableFileError):
             if split["end"] < split["size"]:
-                return sum(text.count(b"\n") + 1 for text in _texts(split, access))
+                return _line_count(split, access)
         return 0
 
     for batch in batches:
@@ -62,21 +78,32 @@ def _count_lines(batches: Iterable[pa.RecordBatch], access: FileAccess) -> Itera
 
 
 def _read_chunks(
-    batches: Iterable[pa.RecordBatch], access: FileAccess, tolerant: bool
+    batches: Iterable[pa.RecordBatch], access: FileAccess, tolerant: bool, numbering: Numbering
 ) -> Iterator[pa.RecordBatch]:
     for split in (split for batch in batches for split in batch.to_pylist()):
         origin = {"path": [split["path"]], "syntax": [split["syntax"]]}
-        before = split.get("before", 0)
-        try:
-            for text in _texts(split, access):
-                lines = pc.split_pattern(pa.array([text]), b"\n")
-                yield pa.record_batch(origin | {"before": [before], "lines": lines})
-                before += len(lines.values)
-        except UnreadableFileError:
-            if not tolerant:
-                raise
-            lost = pa.array([[None]], pa.list_(pa.binary()))
-            yield pa.record_batch(origin | {"before": [before], "lines": lost})
+        earlier, seen = split.get("before") if split["start"] else 0, 0
+        for lines in _chunks(split, access, tolerant):
+            watching = earlier is None and numbering is Numbering.MALFORMED
+            if watching and not are_sound(lines.values, graphs=split["syntax"] == NQUADS):
+                earlier = _line_count(split | {"start": 0, "end": split["start"]}, access)
+            before = pa.array([None if earlier is None else earlier + seen], pa.int64())
+            yield pa.record_batch(origin | {"before": before, "lines": lines})
+            seen += len(lines.values)
+
+
+def _chunks(split: dict, access: FileAccess, tolerant: bool) -> Iterator[pa.ListArray]:
+    try:
+        for text in _texts(split, access):
+            yield pc.split_pattern(pa.array([text]), b"\n")
+    except UnreadableFileError:
+        if not tolerant:
+            raise
+        yield pa.array([[None]], pa.list_(pa.binary()))
+
+
+def _line_count(split: dict, access: FileAccess) -> int:
+    return sum(text.count(b"\n") + 1 for text in _texts(split, access))
 
 
 def _texts(split: dict, access: FileAccess) -> Iterator[bytes]:
