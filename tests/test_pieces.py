@@ -7,6 +7,7 @@ import gzip
 import random
 
 import pytest
+from pyspark import SparkContext
 
 from tests.support import bag, write_files
 from tripleframe import read_triples
@@ -90,6 +91,15 @@ def test_damaged_files_read_alike_whole_and_in_pieces(spark, tmp_path, options):
     assert whole == pieced
 
 
+def test_a_file_that_would_leave_cores_idle_is_cut(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    text = f'[] <p> "{"x" * 1000}" .\n' * 5000
+    folder = write_files(tmp_path, {"large.ttl": text, "small.ttl": text[: len(text) // 4]})
+    statements, refusals, pieces = outcome(spark, folder, EXPANDED, 2**30)
+    assert len(statements) == statements.total() == 6250 and not refusals
+    assert pieces == {("large.ttl",): 5, ("small.ttl",): 1}
+
+
 def test_an_error_in_a_piece_is_reported_at_its_line_in_the_file(spark, tmp_path):
     sound = "<s> <p> 1 .\n"
     folder = write_files(tmp_path, {"a.ttl": sound * 400 + "?? .\n" + sound * 99})

@@ -35,6 +35,8 @@ _OPEN_COST = 2**14
 _SMALLEST_TASK = 2**20
 # Splits are dealt in turn, so several per task even out the short ones at the ends of files.
 _SPLITS_PER_TASK = 8
+# A file in pieces is parsed twice, which pays once it is the work of this many tasks.
+_SHARES_READ_WHOLE = 4
 
 
 def read_triples(
@@ -56,7 +58,7 @@ def read_triples(
     file_type: read every file in this syntax instead of the one its ending names.
     columns: the columns to return, in order. The default is the six statement columns.
     extended: by default, also return the three kinds, which writers need, and ``source``.
-    piece_bytes: how much of a Turtle, TriG or RDF/XML file one task reads. It changes no result.
+    piece_bytes: the most of a Turtle, TriG or RDF/XML file to read at once. It changes no result.
     """
     options = ReadOptions(strict_parsing, prefix_expansion, file_type, recover=not strict_parsing)
     if columns is None:
@@ -133,16 +135,19 @@ class RdfFiles:
 
         A refused file has one record with its error, and no statements.
         """
+        files, totals = self._of(NESTED_SYNTAXES), self._totals
+        tasks, share = self._share(totals, NESTED_SYNTAXES, PIECE_BYTES)
         # Blocks start at even offsets, so that they do not split a unit of UTF-16.
-        files, totals, step = self._of(NESTED_SYNTAXES), self._totals, piece_bytes + piece_bytes % 2
-        tasks, _ = self._share(totals, NESTED_SYNTAXES, PIECE_BYTES)
+        step = 2 * math.ceil(min(piece_bytes, share) / 2)
+        whole = max(step, min(piece_bytes, _SHARES_READ_WHOLE * share))
         if any(totals[syntax].compressed for syntax in totals.keys() & NESTED_SYNTAXES):
-            files = unpack_large(files.repartition(tasks), step)
+            files = unpack_large(files.repartition(tasks), whole)
             tasks, _ = self._share(totals := _totals(files), NESTED_SYNTAXES, PIECE_BYTES)
-        if any(totals[syntax].largest > step for syntax in totals.keys() & NESTED_SYNTAXES):
+        if any(totals[syntax].largest > whole for syntax in totals.keys() & NESTED_SYNTAXES):
             tasks = max(tasks, self._spark.sparkContext.defaultParallelism)
-            pieces = cut_files(files.where(F.col("size") > step), options, step, tasks)
-            files = pieces.unionByName(files.where(F.col("size") <= step), allowMissingColumns=True)
+            pieces = cut_files(files.where(F.col("size") > whole), options, step, tasks)
+            uncut = files.where(F.col("size") <= whole)
+            files = pieces.unionByName(uncut, allowMissingColumns=True)
         records = parse_documents(read_pieces(files.repartition(tasks)), options, columns)
         return records.replace(MISSING_CONTENT, UNREADABLE_FILE, "error")
 
