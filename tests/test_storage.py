@@ -2,9 +2,10 @@
 
 from pathlib import Path
 
-from tests.support import settings
+from tests.support import settings, write_files
 from tripleframe.operators.chains import Chains
 from tripleframe.operators.traversal import connected_components
+from tripleframe.sources.listing import list_files
 from tripleframe.storage import materialize_counted, release, save_table
 
 
@@ -28,6 +29,16 @@ def test_an_iterative_job_keeps_only_its_result(spark, tmp_path):
     assert ends.count() == 40 and len(list(tmp_path.glob("*/step-*"))) == 2
 
 
+def test_a_listing_of_one_pass_can_be_released(spark, tmp_path):
+    adjustable = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    folder, steps = write_files(tmp_path / "in", {"a.nt": "#"}), tmp_path / "steps"
+    with settings(spark, adjustable), settings(spark, {"spark.checkpoint.dir": str(steps)}):
+        listing = list_files(spark, folder)
+    assert listing.collect() == [(f"file:{folder}/a.nt", 1)]
+    release(listing)
+    assert not list(steps.rglob("*.parquet"))
+
+
 def test_only_steps_can_be_released(spark, tmp_path):
     release(save_table(spark.range(5), f"{tmp_path}/table"))
     assert list(Path(tmp_path, "table").glob("*.parquet"))

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from tripleframe.access import FileAccess
 from tripleframe.operators.joins import spread
-from tripleframe.storage import materialize, materialize_measured, names_in, qualified, release
+from tripleframe.storage import (
+    materialize,
+    materialize_measured,
+    names_in,
+    narrowed,
+    qualified,
+    release,
+)
 
 LISTING_SCHEMA = "file string, size long"
 ENTRIES_PER_TASK = 100_000
@@ -55,6 +62,8 @@ def list_files(
         stored, (unvisited,) = materialize_measured(found, F.count("rest"))
         folders = spread(stored.dropna(subset="rest").select("file", "rest"), "file")
         passes.append(stored)
+    if len(passes) == len(wanted) == 1:
+        return narrowed(stored, "file", "size")
     files = reduce(DataFrame.union, passes).where("rest IS NULL").drop("rest")
     listing = materialize(files.distinct() if len(wanted) > 1 else files)
     release(*passes)

@@ -66,6 +66,13 @@ def release(*steps: DataFrame) -> None:
             system.delete(location, True)
 
 
+def narrowed(stored: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of a materialized table. Releasing them releases the table."""
+    view = stored.select(*columns)
+    _step_folders[view] = _step_folders.pop(stored)
+    return view
+
+
 def materialize_measured(frame: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
     """Materialize ``frame`` and evaluate the aggregates ``measures`` over it in the same job."""
     observation = Observation()
