@@ -2,12 +2,14 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tests.support import MAPPING_PREFIXES, E, bag, write_files
 from tripleframe.errors import InvalidMappingError
 from tripleframe.loading.batches import BatchLog
+from tripleframe.storage import names_in
 from tripleframe.streaming.dumps import (
     DUMP_LINE_SCHEMA,
     DumpLoader,
@@ -142,3 +144,15 @@ def test_a_merged_table_folds_its_batches_into_snapshots(spark, tmp_path):
         table.upsert(number, lambda batch: spark.sql("SELECT 'k' AS key, 1L AS total"))
         assert len(log.current()) <= 2
     assert bag(table.read()) == bag([("k", 5)])
+
+
+def test_a_log_looks_for_the_table_of_each_batch_once(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path))
+    with patch("tripleframe.loading.batches.names_in", wraps=names_in) as listings:
+        for number in range(4):
+            batch = log.begin(number)
+            if number % 2:
+                batch.write("rows", spark.range(1))
+            log.commit(batch)
+            assert log.read("rows", "id long", log.committed()).count() == (number + 1) // 2
+    assert sum(call.args[1].endswith("/rows") for call in listings.call_args_list) == 4

@@ -6,6 +6,7 @@ none, and never a stopped attempt. One job writes at a time. Nothing is renamed
 """
 
 import uuid
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,8 @@ class Batch(NamedTuple):
 class BatchLog:
     def __init__(self, spark: SparkSession, root: str):
         self._spark, self._root = spark, root
+        # A committed batch never changes, so each of its folders is looked for only once.
+        self._is_written = cache(lambda folder: bool(names_in(spark, folder)))
 
     def begin(self, number: int, snapshot: bool = False) -> Batch:
         return self._batch(f"{number:012}-{_SNAPSHOT if snapshot else _DELTA}-{uuid.uuid4().hex}")
@@ -60,9 +63,9 @@ class BatchLog:
         return batches[max(snapshots, default=0) :]
 
     def read(self, table: str, schema: str, batches: list[Batch]) -> DataFrame:
-        """A table, or one partition folder of it, over those of ``batches`` that have it."""
+        """A table, or one partition folder of it, over the committed ``batches`` that have it."""
         folders = [f"{batch.folder}/{table}" for batch in batches]
-        found = [folder for folder in folders if names_in(self._spark, folder)]
+        found = list(filter(self._is_written, folders))
         if not found:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).parquet(*found)
