@@ -85,16 +85,21 @@ def parse_documents(
     """
     if options.file_type is not None or "syntax" not in documents.columns:
         documents = documents.withColumn("syntax", syntax_of(F.col("path"), options.file_type))
-    schema = T.StructType(
+    encoded = documents.withColumn("content", F.col("content").cast("binary"))
+    schema = record_schema(encoded.schema, columns)
+    return encoded.mapInArrow(partial(parse_batches, options=options, columns=columns), schema)
+
+
+def record_schema(documents: T.StructType, columns: Sequence[str]) -> T.StructType:
+    """The schema of what :func:`parse_batches` makes of such documents."""
+    return T.StructType(
         [
-            *documents.drop(*_TEXT_COLUMNS).schema,
+            *(field for field in documents if field.name not in _TEXT_COLUMNS),
             *_REPORT_FIELDS,
             *(T.StructField(name, T.StringType()) for name in columns),
             T.StructField("is_statement", T.BooleanType()),
         ]
     )
-    encoded = documents.withColumn("content", F.col("content").cast("binary"))
-    return encoded.mapInArrow(partial(_parse_batches, options=options, columns=columns), schema)
 
 
 def document_statements(
@@ -170,9 +175,10 @@ def turtle_settings(syntax: str, options: ReadOptions) -> dict[str, bool]:
     }
 
 
-def _parse_batches(
+def parse_batches(
     batches: Iterable[pa.RecordBatch], options: ReadOptions, columns: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
+    """The work of :func:`parse_documents` inside one task."""
     no_terms = (None,) * len(TERM_COLUMNS)
     for batch in batches:
         inputs = [name for name in _TEXT_COLUMNS if name in batch.schema.names]

@@ -12,7 +12,7 @@ Only byte ranges and summaries are shuffled. A file of one block has no cut and
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from functools import partial
 from itertools import accumulate
@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripleframe.access import FileAccess
 from tripleframe.errors import UnreadableFileError
-from tripleframe.sources.documents import ReadOptions, turtle_settings
+from tripleframe.sources.documents import ReadOptions, parse_batches, record_schema, turtle_settings
 from tripleframe.sources.parsed import DOCUMENT_START, Context, Trial, decode
 from tripleframe.sources.rdfxml import envelope, markup_codec, try_rdfxml
 from tripleframe.sources.turtle import try_turtle
@@ -60,13 +60,17 @@ _TEXT = pa.schema(
 )
 
 
-def read_pieces(pieces: DataFrame) -> DataFrame:
-    """The text of whole listed files or of their pieces, for ``parse_documents``.
+def parse_pieces(pieces: DataFrame, options: ReadOptions, columns: Sequence[str]) -> DataFrame:
+    """The records of ``parse_documents`` for whole listed files or their pieces.
 
-    The ``content`` is null if a file cannot be read.
+    One worker reads and parses, so no text enters the JVM. An unreadable file has no content.
     """
-    read = partial(_read_texts, access=FileAccess(pieces.sparkSession))
-    return pieces.mapInArrow(read, from_arrow_schema(_TEXT))
+    access = FileAccess(pieces.sparkSession)
+
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return parse_batches(_read_texts(batches, access), options, columns)
+
+    return pieces.mapInArrow(parse, record_schema(from_arrow_schema(_TEXT), columns))
 
 
 def unpack_large(files: DataFrame, piece_bytes: int) -> DataFrame:
