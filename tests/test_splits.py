@@ -17,7 +17,7 @@ MARKS = ("", *' \t\r\x00\x7f"<>\\_:.-@^#{`Dué\u00d7\ufeff')
 
 def respellings(line: str) -> set[str]:
     places = range(len(line) + 1)
-    return {line[:at] + mark + line[at + cut :] for at in places for mark in MARKS for cut in (0, 1)}
+    return {line[:at] + mark + line[at + n :] for at in places for mark in MARKS for n in (0, 1)}
 
 
 @pytest.mark.parametrize("path", ["a.nt", "a.nq"])

@@ -2,11 +2,20 @@
 
 from pathlib import Path
 
+import pytest
+
 from tests.support import settings, write_files
+from tripleframe.operators.canonical import document_digests
 from tripleframe.operators.chains import Chains
 from tripleframe.operators.traversal import connected_components
 from tripleframe.sources.listing import list_files
-from tripleframe.storage import materialize_counted, release, save_table
+from tripleframe.storage import (
+    materialize,
+    materialize_counted,
+    materialize_only,
+    release,
+    save_table,
+)
 
 
 def test_steps_go_to_the_sessions_checkpoint_folder(spark, tmp_path):
@@ -42,3 +51,34 @@ def test_a_listing_of_one_pass_can_be_released(spark, tmp_path):
 def test_only_steps_can_be_released(spark, tmp_path):
     release(save_table(spark.range(5), f"{tmp_path}/table"))
     assert list(Path(tmp_path, "table").glob("*.parquet"))
+
+
+@pytest.fixture
+def stored_steps(spark, tmp_path):
+    """Counts the steps in a checkpoint folder of the test's own."""
+    adjustable = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with settings(spark, adjustable), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+        yield lambda: len(list(tmp_path.glob("*/step-*")))
+
+
+def test_a_job_of_nested_steps_leaves_only_its_input_and_result(spark, stored_steps):
+    def doubled(rows):
+        return materialize(rows).union(materialize(rows))
+
+    given = materialize(spark.range(3))
+    result = materialize_only(lambda: doubled(materialize_only(doubled, given)))
+    assert (given.count(), result.count(), stored_steps()) == (3, 12, 2)
+    release(result)
+    assert stored_steps() == 1
+
+
+def test_a_failed_job_releases_its_steps(spark, stored_steps):
+    with pytest.raises(Exception, match="absent"):
+        materialize_only(lambda: materialize(spark.range(3)).select("absent"))
+    assert stored_steps() == 0
+
+
+def test_graph_digests_keep_only_their_result(spark, stored_steps):
+    documents = spark.sql("SELECT 1L AS file_id, 'a.ttl' AS path, '<s> <p> [], [] .' AS content")
+    assert document_digests(documents).first().statements == 2
+    assert stored_steps() == 1

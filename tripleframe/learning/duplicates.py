@@ -51,6 +51,7 @@ def match_and_evaluate(statements: DataFrame, name: str) -> Evaluated:
     rows = materialize(
         entities.join(hidden, "entity", "left").join(matches, "entity", "left").fillna(False)
     )
+    release(entities, known, matches)
     clusters = identity_clusters(statements).select("entity", "canonical")
     trials = rows.where("held_out").join(clusters, "entity")
     trials = splittable_join(trials, clusters.toDF("best_match", "found"), ["best_match"], "left")

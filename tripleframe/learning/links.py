@@ -19,7 +19,7 @@ from tripleframe.learning.evaluation import Evaluated, is_held_out, measure
 from tripleframe.operators.joins import splittable_join
 from tripleframe.operators.ordering import number_within
 from tripleframe.operators.traversal import undirected
-from tripleframe.storage import materialize, materialize_counted, release
+from tripleframe.storage import materialize, materialize_counted, materialize_only, release
 
 _HELD_OUT_SIXTEENTHS = 2
 # Weights are whole multiples of 1 / _UNIT, so that their sum does not depend on the order.
@@ -30,7 +30,7 @@ def suggest_and_evaluate(edges: DataFrame, count: int = 5) -> Evaluated:
     """Suggest from seven eighths of the links, and measure how many of the others turn up."""
     smaller, larger = F.least("start", "end"), F.greatest("start", "end")
     held_out = is_held_out(F.concat_ws(" ", smaller, larger), _HELD_OUT_SIXTEENTHS)
-    suggestions = materialize(suggest_links(edges.where(~held_out), count))
+    suggestions = materialize_only(suggest_links, edges.where(~held_out), count)
 
     nodes = edges.where(~held_out & (smaller < larger)).select(F.explode(F.array("start", "end")))
     hidden = edges.where(held_out & (smaller < larger)).select(smaller, larger).distinct()

@@ -20,7 +20,7 @@ from tripleframe.operators.ordering import number_within
 from tripleframe.operators.symmetry import break_ties
 from tripleframe.operators.traversal import connected_components
 from tripleframe.sources.documents import ReadOptions, parse_documents
-from tripleframe.storage import materialize, materialize_measured, release
+from tripleframe.storage import materialize, materialize_measured, materialize_only, release
 
 _OPTIONS = ReadOptions(prefix_expansion=True, distinct_labels=True)
 _PART_SCHEMA = "file_id long, part string, form string, node string, colour string"
@@ -30,6 +30,12 @@ _COLOURS = [f"{position}_colour" for position in NODE_POSITIONS]
 
 def document_digests(documents: DataFrame) -> DataFrame:
     """Per readable file: its distinct ``statements``, its ``digest`` and the first file with it."""
+    digests = materialize_only(_digests, documents)
+    firsts = digests.groupBy("digest").agg(F.min("file_id").alias("first_file_id"))
+    return splittable_join(digests, firsts, ["digest"]).select(*digests.columns, "first_file_id")
+
+
+def _digests(documents: DataFrame) -> DataFrame:
     parsed = parse_documents(documents.select("file_id", "path", "content"), _OPTIONS)
     records = materialize(parsed.where("error IS NULL"))
     canonical = canonical_statements(records.where("is_statement"))
@@ -37,15 +43,12 @@ def document_digests(documents: DataFrame) -> DataFrame:
         F.count("*").alias("statements"),
         _hash_of_all(F.hex(fingerprint(*TERM_COLUMNS))).alias("digest"),
     )
-    digests = materialize(
+    return (
         records.where("NOT is_statement")
         .select("file_id", "path")
         .join(summaries, "file_id", "left")
         .fillna({"statements": 0, "digest": sha256().hexdigest()})
     )
-    release(records)
-    firsts = digests.groupBy("digest").agg(F.min("file_id").alias("first_file_id"))
-    return splittable_join(digests, firsts, ["digest"]).select(*digests.columns, "first_file_id")
 
 
 def canonical_statements(statements: DataFrame) -> DataFrame:

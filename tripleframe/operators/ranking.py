@@ -58,6 +58,7 @@ def page_rank(
             scores = following
     finally:
         bundles.unpersist()
+        release(edges)
     return nodes.join(scores, "id").select("node", "score")
 
 

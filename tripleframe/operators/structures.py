@@ -108,7 +108,7 @@ def unroll_lists(statements: DataFrame) -> Collections:
             is_last.alias("is_last"),
         )
     )
-    release(places)
+    release(places, cells)
     key = ["source", "head"]
     finished = walked.where("is_last").select(*key)
     return Collections(
@@ -139,6 +139,7 @@ def describe(statements: DataFrame) -> DataFrame:
 
     shared = splittable_join(edges, parents.where("count > 1"), ["node"], "left_semi")
     above = materialize(with_top(shared.toDF("child", "node")).toDF("start", "end"))
+    release(edges)
     seeds = above.select(node_iri(F.col("start")).alias("origin"), F.col("end").alias("node"))
     owners = reachable(seeds.where("origin IS NOT NULL"), above)
 

@@ -5,8 +5,9 @@ Paths go through the session's Hadoop configuration, so whatever Spark can reach
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -24,6 +25,8 @@ _STEP_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 # The folders that materialize has made in this process, which alone can be released.
 _step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The steps that the innermost materialize_only of this thread will release.
+_passing_steps: ContextVar[list[DataFrame]] = ContextVar("passing_steps")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -53,9 +56,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "step")
     with default_settings(spark, _STEP_SETTINGS):
         frame.write.options(**_STEP_OPTIONS).parquet(folder)
-    stored = spark.read.schema(frame.schema).parquet(folder)
-    _step_folders[stored] = folder
-    return stored
+    return _track(spark.read.schema(frame.schema).parquet(folder), folder)
+
+
+def materialize_only(build: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Materialize ``build(*arguments)``. The steps it stores are released, even if it fails."""
+    steps: list[DataFrame] = []
+    outer = _passing_steps.set(steps)
+    try:
+        result = materialize(build(*arguments))
+        folder = _step_folders.pop(result)
+    finally:
+        _passing_steps.reset(outer)
+        release(*steps)
+    return _track(result, folder)
 
 
 def release(*steps: DataFrame) -> None:
@@ -68,9 +82,7 @@ def release(*steps: DataFrame) -> None:
 
 def narrowed(stored: DataFrame, *columns: str) -> DataFrame:
     """Some columns of a materialized table. Releasing them releases the table."""
-    view = stored.select(*columns)
-    _step_folders[view] = _step_folders.pop(stored)
-    return view
+    return _track(stored.select(*columns), _step_folders.pop(stored))
 
 
 def materialize_measured(frame: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
@@ -126,6 +138,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def _track(stored: DataFrame, folder: str) -> DataFrame:
+    _step_folders[stored] = folder
+    _passing_steps.get([]).append(stored)
+    return stored
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
