@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from tripleframe.errors import UNKNOWN_FILE_TYPE, UNREADABLE_FILE, FileTypeError, NoFilesError
 from tripleframe.model import EXTENDED_COLUMNS, STATEMENT_COLUMNS, TERM_COLUMNS
-from tripleframe.sources.documents import MISSING_CONTENT, ReadOptions, statements_or_fail
+from tripleframe.sources.documents import (
+    MISSING_CONTENT,
+    ReadOptions,
+    parse_documents,
+    statements_or_fail,
+)
 from tripleframe.sources.lines import line_statements
 from tripleframe.sources.listing import list_files
-from tripleframe.sources.pieces import cut_files, parse_pieces, unpack_large
+from tripleframe.sources.pieces import cut_files, read_pieces, unpack_large
 from tripleframe.sources.splits import Numbering, read_lines
 from tripleframe.storage import qualified
 from tripleframe.syntaxes import (
@@ -143,7 +148,7 @@ class RdfFiles:
             pieces = cut_files(files.where(F.col("size") > whole), options, step, tasks)
             uncut = files.where(F.col("size") <= whole)
             files = pieces.unionByName(uncut, allowMissingColumns=True)
-        records = parse_pieces(files.repartition(tasks), options, columns)
+        records = parse_documents(read_pieces(files.repartition(tasks)), options, columns)
         return records.replace(MISSING_CONTENT, UNREADABLE_FILE, "error")
 
     def _of(self, syntaxes: Sequence[str]) -> DataFrame:
