@@ -39,9 +39,12 @@ def unescape(text: Column) -> Column:
 
 def escape_literal(text: Column) -> Column:
     """Escape what cannot stand between double quotes on one line, and nothing else."""
+    escaped = text
     for character, escape in _LITERAL_ESCAPES.items():
-        text = F.replace(text, F.lit(character), F.lit(escape))
-    return text
+        # Looking for a character is far cheaper than a replacement, which an empty search skips.
+        search = F.when(text.contains(character), character).otherwise("")
+        escaped = F.replace(escaped, search, F.lit(escape))
+    return escaped
 
 
 def escape_iri(text: Column) -> Column:

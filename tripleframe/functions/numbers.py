@@ -20,7 +20,7 @@ _BITS_PER_STEP = 29
 def six_decimals(value: Column) -> Column:
     """The value to six decimals, as C's ``%f`` gives it: exact, ties to even, no exponent."""
     size = F.abs(value)
-    millionths = _millionths(size % 1.0)
+    millionths = _millionths(_remainder(size, 1.0))
     whole = F.floor(size) + (millionths == _MILLION).cast("long")
     digits = F.when(
         size < 2.0**63, F.concat(whole, F.lit("."), F.lpad(millionths % _MILLION, 6, "0"))
@@ -65,12 +65,17 @@ def _millionths(fraction: Column) -> Column:
     without error, which tells on which side of the tie the true product lies.
     """
     product = fraction * _MILLION
-    low = fraction % 2.0**-37
+    low = _remainder(fraction, 2.0**-37)
     error = ((fraction - low) * _MILLION - product) + low * _MILLION
     nudge = F.when(product - F.floor(product) == 0.5, F.signum(error) / 4).otherwise(0.0)
     return F.rint(product + nudge).cast("long")
 
 
+def _remainder(size: Column, unit: float) -> Column:
+    """``size % unit`` for a power of two: as exact, and far cheaper than the JVM's remainder."""
+    return size - F.floor(size * (1 / unit)) * unit
+
+
 def _huge_digits(size: Column) -> Column:
     """All digits of a double beyond 64 bits: its leading bits, doubled by long multiplication."""
     steps = F.ceil((F.log2(size) - 61) / _BITS_PER_STEP).cast("int")
