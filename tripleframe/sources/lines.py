@@ -4,7 +4,8 @@ One regular expression validates and splits each line in the JVM. Lines are inde
 other, so nothing here shuffles, and the same functions serve batches and streams.
 
 Every function takes a frame with the columns ``path`` and ``line``. An optional ``syntax`` column
-overrides the ending ``.nt`` or ``.nq``. Other rows are left out; other columns are carried along.
+overrides the ending ``.nt`` or ``.nq``. Other rows are left out; other columns are carried along. A
+line that the file reader has already cut into ``plain_fields`` is not matched again.
 """
 
 from functools import cache
@@ -29,6 +30,7 @@ BAD_SYNTAX = "bad_syntax"
 REFUSED_WHEN_STRICT = (SPACE_IN_IRI, BAD_SYNTAX)
 KEPT_WHEN_LENIENT = (STATEMENT, SPACE_IN_IRI)
 
+_PLAIN = "plain_fields"
 _LINE = rf"\A(?:{NQUADS_LINE}\z|(?s:(.).*+))"
 
 # The groups of _LINE that fill each field. A mark is the first character of a blank node or a
@@ -50,7 +52,7 @@ _FIELDS = {
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add a ``verdict`` to every line, and the term columns, which only kept lines fill rightly."""
-    return _split(lines).withColumns({"verdict": _verdict(), **_terms()}).drop("fields")
+    return _judged(lines).withColumns(_terms()).drop("fields")
 
 
 def line_statements(lines: DataFrame, strict_parsing: bool = True) -> DataFrame:
@@ -65,14 +67,14 @@ def line_statements(lines: DataFrame, strict_parsing: bool = True) -> DataFrame:
     else:
         kept = F.when(verdict.isin(*KEPT_WHEN_LENIENT), kept)
     # Inside a generator, the check is neither pruned by a count nor overtaken by a later filter.
-    checked = _split(lines).withColumn("verdict", _verdict()).withColumn("fields", F.explode(kept))
+    checked = _judged(lines).withColumn("fields", F.explode(kept))
     return checked.withColumns(_terms()).drop("line", "fields", "verdict")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that a strict read refuses, each with its verdict as ``reason``."""
     refused = parse_lines(lines).where(F.col("verdict").isin(*REFUSED_WHEN_STRICT))
-    return refused.select(*lines.columns, F.col("verdict").alias("reason"))
+    return refused.select(*lines.drop(_PLAIN).columns, F.col("verdict").alias("reason"))
 
 
 def check_line_files(lines: DataFrame) -> DataFrame:
@@ -100,6 +102,8 @@ def failing_files(lines: DataFrame) -> DataFrame:
     """
     triple, quad = (matches_whole(F.col("line"), line_pattern(False, g)) for g in (False, True))
     sound = F.when(F.col("syntax") == NTRIPLES, triple).otherwise(quad) & F.is_valid_utf8("line")
+    if _PLAIN in lines.columns:
+        sound = F.col(_PLAIN).isNotNull() | sound
     is_read = F.bool_and(F.col("line").isNotNull())
     return (
         _in_line_syntax(lines)
@@ -130,11 +134,18 @@ def _in_line_syntax(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("syntax").isin(*LINE_SYNTAXES))
 
 
-def _split(lines: DataFrame) -> DataFrame:
+def _judged(lines: DataFrame) -> DataFrame:
+    """The lines with their ``fields`` and ``verdict``."""
     joined = F.regexp_replace("line", _LINE, "\n".join(_FIELDS.values()))
-    fields = F.split(joined, "\n", len(_FIELDS))
+    fields, verdict = F.split(joined, "\n", len(_FIELDS)), _verdict()
+    if _PLAIN in lines.columns:
+        known = F.array(*(f"{_PLAIN}.{name}" for name in _FIELDS if name != "junk"), F.lit(""))
+        is_plain = F.col(_PLAIN).isNotNull()
+        fields = F.when(is_plain, known).otherwise(fields)
+        verdict = F.when(is_plain, STATEMENT).otherwise(verdict)
     # The generator keeps Catalyst from copying the match into every expression that uses a field.
-    return _in_line_syntax(lines).withColumn("fields", F.explode(F.array(fields)))
+    split = _in_line_syntax(lines).withColumn("fields", F.explode(F.array(fields)))
+    return split.withColumn("verdict", verdict).drop(_PLAIN)
 
 
 def _named_fields() -> dict[str, Column]:

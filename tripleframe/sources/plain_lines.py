@@ -1,0 +1,91 @@
+"""Cut plainly spelled N-Triples and N-Quads lines into their fields, a chunk of a file at a time.
+
+Nearly all lines of a dump are plain: one space between terms, no comment, no escape in an IRI.
+Their fields follow from where the spaces and the last quote are. Any other line is left to the full
+grammar in :mod:`tripleframe.sources.lines`, which also decodes the escapes of both kinds.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tripleframe.functions.grammar import plain_line_pattern
+
+PLAIN_FIELDS = (
+    "subject",
+    "subject_mark",
+    "predicate",
+    "object",
+    "object_mark",
+    "object_datatype",
+    "object_lang",
+    "graph",
+    "graph_mark",
+)
+
+# Where a field starts and ends in each line, as offsets into the bytes of all lines.
+_Span = tuple[np.ndarray, np.ndarray]
+
+
+def plain_fields(lines: pa.BinaryArray, *, graphs: bool) -> pa.StructArray:
+    """The ``PLAIN_FIELDS`` of each plain line, empty where absent; null for any other line.
+
+    If one of ``lines`` is not UTF-8, none counts as plain.
+    """
+    matches = pc.match_substring_regex(lines, plain_line_pattern(graphs)).fill_null(False)
+    is_plain = matches.to_numpy(zero_copy_only=False) & _are_utf8(lines)
+    plain = lines.filter(is_plain)
+    text = np.frombuffer(plain.buffers()[2], np.uint8)
+    lengths = pc.binary_length(plain).to_numpy()
+    ends = np.cumsum(lengths)
+    spans = _spans(text, ends - lengths, ends)
+    fields = [_gather(text, spans[name]) for name in PLAIN_FIELDS]
+    places = pa.array(np.cumsum(is_plain) - 1, mask=~is_plain)
+    return pa.StructArray.from_arrays(fields, PLAIN_FIELDS).take(places)
+
+
+def _are_utf8(lines: pa.BinaryArray) -> bool:
+    try:
+        lines.cast(pa.string())
+    except pa.ArrowInvalid:
+        return False
+    return True
+
+
+def _spans(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[str, _Span]:
+    spaces = np.flatnonzero(text == ord(" "))
+    quotes = np.append(0, np.flatnonzero(text == ord('"')))
+
+    def next_space(places: np.ndarray) -> np.ndarray:
+        return spaces[spaces.searchsorted(places)]
+
+    def last(marks: np.ndarray) -> np.ndarray:
+        return marks[marks.searchsorted(ends) - 1]
+
+    def term(name: str, start: np.ndarray, end: np.ndarray) -> dict[str, _Span]:
+        is_blank = text[start] == ord("_")
+        is_marked = is_blank | (text[start] == ord('"'))
+        inside = (start + 1 + is_blank, end - 1 + is_blank)
+        return {name: inside, f"{name}_mark": (start, start + is_marked)}
+
+    predicate = next_space(starts) + 1
+    value = next_space(predicate) + 1
+    suffix = np.where(text[value] == ord('"'), last(quotes) + 1, next_space(value))
+    graph = next_space(suffix) + 1
+    is_typed = text[suffix] == ord("^")
+    return {
+        **term("subject", starts, predicate - 1),
+        "predicate": (predicate + 1, value - 2),
+        **term("object", value, suffix),
+        "object_datatype": (np.where(is_typed, suffix + len("^^<"), graph), graph - 2),
+        "object_lang": (np.where(is_typed, graph, suffix + len("@")), graph - 1),
+        **term("graph", graph, last(spaces)),
+    }
+
+
+def _gather(text: np.ndarray, span: _Span) -> pa.StringArray:
+    """The text of each span. One that ends before it starts is empty."""
+    starts, ends = span
+    cuts = np.append(0, np.column_stack([starts, np.maximum(starts, ends)])).astype(np.int32)
+    between = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(text))
+    return between.take(np.arange(1, len(between), 2))

@@ -1,8 +1,8 @@
 """Read line files in byte ranges, and number the lines as they stand in their files.
 
-A split holds the lines that begin in its range. Tasks only cut bytes at line feeds, a megabyte at a
-time; the lines are parsed in the JVM. A line's number depends on all the bytes before it, so callers
-say which numbers they need.
+A split holds the lines that begin in its range. Tasks cut it into lines, and plain lines into
+fields, a megabyte at a time; the JVM does the rest. A line's number depends on all the bytes before
+it, so callers say which numbers they need.
 """
 
 import io
@@ -19,10 +19,16 @@ from pyspark.sql import functions as F
 from tripleframe.access import FileAccess
 from tripleframe.errors import UnreadableFileError
 from tripleframe.sources.nquads import are_sound
+from tripleframe.sources.plain_lines import PLAIN_FIELDS, plain_fields
 from tripleframe.syntaxes import NQUADS
 
 _CHUNK_BYTES = 2**20
 _NO_END = 2**63 - 1
+_PLAIN_SCHEMA = ", ".join(f"{name} string" for name in PLAIN_FIELDS)
+_CHUNK_SCHEMA = (
+    "path string, syntax string, before long,"
+    f" lines array<struct<bytes binary, plain_fields struct<{_PLAIN_SCHEMA}>>>"
+)
 
 
 class Numbering(Enum):
@@ -43,8 +49,8 @@ def read_lines(
 ) -> DataFrame:
     """``path``, ``syntax``, ``line_no`` and ``line`` of the listed files; unknown numbers are null.
 
-    A compressed file is one split. If ``tolerant``, a file that cannot be read ends in a null line
-    instead of failing the job.
+    A plain line comes as ``plain_fields`` in place of its text. A compressed file is one split. If
+    ``tolerant``, a file that cannot be read ends in a row with neither, instead of failing the job.
     """
     access = FileAccess(files.sparkSession)
     last_start = "if(codec IS NULL, greatest(size - 1, 0), 0)"
@@ -60,9 +66,10 @@ def read_lines(
         splits = counted.withColumn("before", before).repartition(tasks)
     read = partial(_read_chunks, access=access, tolerant=tolerant, numbering=numbering)
     return (
-        splits.mapInArrow(read, "path string, syntax string, before long, lines array<binary>")
-        .selectExpr("*", "posexplode(lines) AS (place, bytes)")
-        .selectExpr("path", "syntax", "before + place + 1 AS line_no", "string(bytes) AS line")
+        splits.mapInArrow(read, _CHUNK_SCHEMA)
+        .selectExpr("*", "posexplode(lines) AS (place, found)")
+        .selectExpr("*", "before + place + 1 AS line_no", "string(found.bytes) AS line")
+        .select("path", "syntax", "line_no", "line", "found.plain_fields")
     )
 
 
@@ -83,23 +90,28 @@ def _read_chunks(
     for split in (split for batch in batches for split in batch.to_pylist()):
         origin = {"path": [split["path"]], "syntax": [split["syntax"]]}
         earlier, seen = split.get("before") if split["start"] else 0, 0
+        graphs = split["syntax"] == NQUADS
         for lines in _chunks(split, access, tolerant):
+            fields = plain_fields(lines, graphs=graphs)
             watching = earlier is None and numbering is Numbering.MALFORMED
-            if watching and not are_sound(lines.values, graphs=split["syntax"] == NQUADS):
+            if watching and not are_sound(lines.filter(fields.is_null()), graphs=graphs):
                 earlier = _line_count(split | {"start": 0, "end": split["start"]}, access)
             before = pa.array([None if earlier is None else earlier + seen], pa.int64())
-            yield pa.record_batch(origin | {"before": before, "lines": lines})
-            seen += len(lines.values)
+            others = pc.if_else(fields.is_null(), lines, None)
+            found = pa.StructArray.from_arrays([others, fields], ["bytes", "plain_fields"])
+            chunk = pa.ListArray.from_arrays([0, len(lines)], found)
+            yield pa.record_batch(origin | {"before": before, "lines": chunk})
+            seen += len(lines)
 
 
-def _chunks(split: dict, access: FileAccess, tolerant: bool) -> Iterator[pa.ListArray]:
+def _chunks(split: dict, access: FileAccess, tolerant: bool) -> Iterator[pa.BinaryArray]:
     try:
         for text in _texts(split, access):
-            yield pc.split_pattern(pa.array([text]), b"\n")
+            yield pc.split_pattern(pa.array([text]), b"\n").values
     except UnreadableFileError:
         if not tolerant:
             raise
-        yield pa.array([[None]], pa.list_(pa.binary()))
+        yield pa.array([None], pa.binary())
 
 
 def _line_count(split: dict, access: FileAccess) -> int:
