@@ -5,7 +5,7 @@ from tests.llm.corpora import corpus, odd_rows, prose
 from tests.support import physical_plan, table_rows
 from tripleframe.llm import jobs
 from tripleframe.llm.licence_templates import ALL_RIGHTS_RESERVED, default_templates
-from tripleframe.llm.licences import scan_licences
+from tripleframe.llm.licences import normalise, scan_licences
 
 NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
@@ -62,6 +62,37 @@ def test_pruning_loses_no_passage(spark):
             assert match.dice == dice(text[match.start : match.end], templates[match.licence])
 
 
+def test_foreign_words_inside_a_long_text_count_only_against_the_threshold(spark):
+    def best_dice(words, template):
+        wanted, bigrams, best = set(pairwise(template)), list(pairwise(words)), 0
+        for start in range(len(bigrams)):
+            seen, shared = set(), 0
+            for bigram in bigrams[start:]:
+                shared += bigram in wanted and bigram not in seen
+                seen.add(bigram)
+                best = max(best, 2 * shared / (len(seen) + len(wanted)))
+        return best
+
+    cases = []
+    for licence, text in default_templates()[:5]:
+        template = normalise(text.encode()).decode().split()
+        middle = len(template) // 2
+        for count in [*range(12, 46), 50, 60, 90]:
+            words = [*template[:middle], *(f"w{n}" for n in range(count)), *template[middle:]]
+            cases.append((" ".join(words), licence, best_dice(words, template)))
+    for (_, licence, dice), row in zip(cases, scan(spark, [text for text, *_ in cases])):
+        whole = [m for m in row.licence_matches if m.licence == licence and m.end - m.start > 20]
+        assert [match.dice for match in whole] == [dice] * (dice >= 0.85)
+
+
+def test_words_of_a_short_notice_do_not_cut_a_long_text(spark):
+    bsd = next(text for licence, text in default_templates() if licence == "BSD-3-Clause")
+    # The holder's name is made up for the test.
+    filler = " ".join(f"w{n}" for n in range(15))
+    (row,) = scan(spark, [bsd.replace("the copyright holder", f"{filler} All Rights {filler}")])
+    assert [match.licence for match in row.licence_matches] == ["BSD-3-Clause"]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [*odd_rows(), (1, prose(0, 100_000) + " All rights reserved", None)]
     scanned = scan_licences(corpus(spark, rows))

@@ -51,14 +51,13 @@ def scan_licences(
     documents: DataFrame,
     templates: Iterable[tuple[str, str]] | None = None,
     threshold: float = 0.85,
-    max_gap: int = 12,
 ) -> DataFrame:
     """Add ``licence_matches``, strongest first, and the ``licence`` of the first, or null.
 
     ``templates`` are pairs of a licence and a text. A match has the ``licence``, its ``dice``, and
-    its normalised words from ``start`` up to ``end``. It may bridge ``max_gap`` bigrams in a row
-    that no template has, such as a holder's name. Case, punctuation and spacing are ignored. Of
-    matches that overlap the stronger stays; a tie goes to the earlier one, then by name.
+    its normalised words from ``start`` up to ``end``. It may hold as many foreign words, such as a
+    holder's name, as the threshold allows. Case, punctuation and spacing are ignored. Of matches
+    that overlap the stronger stays; a tie goes to the earlier one, then by name.
 
     A null or empty text has no matches. Rows are scanned independently, so repeated rows match
     alike. All other columns pass through, except earlier ones of these two names. Texts of any
@@ -66,7 +65,7 @@ def scan_licences(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    scanner = _Scanner(default_templates() if templates is None else templates, threshold, max_gap)
+    scanner = _Scanner(default_templates() if templates is None else templates, threshold)
     matches = by_blocks(scanner.scan, _MATCHES)(whole_text())
     strongest = F.get("licence_matches", 0)["licence"]
     return documents.withColumn("licence_matches", matches).withColumn("licence", strongest)
@@ -81,8 +80,8 @@ def normalise(text: bytes) -> bytes:
 
 
 class _Scanner:
-    def __init__(self, templates: Iterable[tuple[str, str]], threshold: float, max_gap: int):
-        self._threshold, self._max_gap, self._type = threshold, max_gap, arrow_type(_MATCHES)
+    def __init__(self, templates: Iterable[tuple[str, str]], threshold: float):
+        self._threshold, self._type = threshold, arrow_type(_MATCHES)
         self._templates: list[_Template] = []
         self._users: dict[int, list[int]] = defaultdict(list)
         ratio = (2 - threshold) / threshold + _ROUNDING
@@ -101,6 +100,8 @@ class _Scanner:
         self._least_overlap = np.array(
             [min(self._templates[user].min_overlap for user in self._users[b]) for b in known]
         )
+        gaps = [template.max_length - template.min_overlap for template in self._templates]
+        self._widest_gap = np.array([max(gaps[user] for user in self._users[b]) for b in known])
 
     def scan(self, texts: pa.Array) -> pa.Array:
         words = Words([normalise(text) for text in utf8(texts)])
@@ -112,13 +113,19 @@ class _Scanner:
         return pa.array([[match._asdict() for match in matches] for matches in ranked], self._type)
 
     def _stretches(self, words: Words, bigrams: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The runs of known bigrams that are long enough for some template that uses them."""
+        """The runs of known bigrams that are long enough for some template that uses them.
+
+        A match has at most ``max_length - min_overlap`` bigrams that its template lacks. A run ends
+        only where none of its bigrams can reach the next known one, so no match is cut.
+        """
         places, _ = words.windows(2)
         entries = self._known.searchsorted(bigrams[places]) % len(self._known)
         is_known = self._known[entries] == bigrams[places]
         places, entries = places[is_known], entries[is_known]
         rows = words.bounds.searchsorted(places, "right") - 1
-        firsts = np.flatnonzero(run_starts(rows) | (np.diff(places, prepend=0) > self._max_gap + 1))
+        reach = np.minimum(places + self._widest_gap[entries] + 1, words.bounds[rows + 1] - 1)
+        is_beyond = places > np.roll(np.maximum.accumulate(reach), 1)
+        firsts = np.flatnonzero(run_starts(rows) | is_beyond)
         counts = np.diff(firsts, append=len(places))
         enough = counts >= np.minimum.reduceat(self._least_overlap[entries], firsts)
         firsts, lasts = firsts[enough], (firsts + counts - 1)[enough]
