@@ -76,6 +76,23 @@ def test_transactions_are_assembled_across_files_and_in_either_direction(spark,
     )
 
 
+def test_a_chain_of_any_length_joins_its_nearest_capture(spark, tmp_path):
+    records = [record("response", "r1"), record("request", "m0", "r1")]
+    records += [record("metadata", f"m{n}", f"m{n - 1}") for n in range(1, 9)]
+    records += [record("response", "r2", "m8")]
+    records += [record("metadata", "x", "y"), record("metadata", "y", "x")]
+    folder = write_files(tmp_path, {"1.warc": b"".join(records)})
+    ids = [f"{part}.record_id AS {part}" for part in ("response", "requests", "metadata")]
+    assert bag(assemble_captures(read_warc(spark, folder)).selectExpr(*ids)) == bag(
+        [
+            ("<r1>", ["<m0>"], ["<m1>", "<m2>", "<m3>", "<m4>"]),
+            ("<r2>", [], ["<m5>", "<m6>", "<m7>", "<m8>"]),
+            (None, [], ["<x>"]),
+            (None, [], ["<y>"]),
+        ]
+    )
+
+
 @pytest.mark.parametrize("content", [record("response", "r", block="x" * 50)[:-20], b"<html>"])
 def test_a_damaged_archive_is_named(spark, tmp_path, content):
     with pytest.raises(Exception, match=r"Cannot read the archive .*bad\.warc"):

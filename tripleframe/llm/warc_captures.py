@@ -4,7 +4,9 @@ A transaction is a response, the request that caused it and any metadata about i
 each other in ``WARC-Concurrent-To``, and may lie in any order and in different files.
 """
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tripleframe.llm.warc_files import RECORD_SCHEMA
 from tripleframe.operators.joins import splittable_join
-from tripleframe.storage import materialize, release
+from tripleframe.storage import materialize, materialize_measured, release
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_URI = "about:blank"
@@ -61,7 +63,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     ``records`` needs ``record_id``, ``record_type``, ``concurrent_to`` and ``refers_to``. All its
     columns are nested, whatever their names. A response, revisit or resource record is a capture's
     ``response``. A request or metadata record joins the capture that it names or that names it, or
-    else that of a request or metadata record concurrent to it; a tie goes to the smallest id. If
+    else the nearest one along a chain of concurrent records; a tie goes to the smallest id. If
     there is none, it gets a row without a response. Records of other types are left out.
 
     A revisit's ``original`` has the ``response`` and ``metadata`` of the capture it refers to, if
@@ -79,31 +81,38 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         found = F.collect_list(F.when(kind == record_type, F.col("record")))
         return F.array_sort(found, _by_record_id)
 
+    levels = list(_memberships(stored, answers.select("capture_id").distinct()))
     attached = (
-        companions.join(_memberships(stored, answers.select("capture_id")), "id", "left")
+        companions.join(reduce(DataFrame.union, levels).dropna(), "id", "left")
         .groupBy(F.coalesce("capture_id", "id").alias("capture_id"))
         .agg(gathered("request").alias("requests"), gathered("metadata").alias("metadata"))
     )
     lists = {name: F.coalesce(name, F.array()) for name in ("requests", "metadata")}
     captures = materialize(answers.join(attached, "capture_id", "full").withColumns(lists))
-    release(stored)
+    release(stored, *levels)
     return _with_originals(captures)
 
 
-def _memberships(stored: DataFrame, captures: DataFrame) -> DataFrame:
-    """The nearest capture of each record, at most two concurrent-to links away."""
+def _memberships(stored: DataFrame, captures: DataFrame) -> Iterator[DataFrame]:
+    """The nearest capture of each record, as one stored table for each number of links between.
+
+    A table lists the records that had no capture so far, with null for those that still have none.
+    """
     named = stored.select("id", F.explode("record.concurrent_to").alias("other"))
     links = named.selectExpr("stack(2, id, other, other, id) AS (id, other)")
-    direct = splittable_join(links, captures.toDF("other"), ["other"], "left_semi")
-    direct = direct.select("id", F.col("other").alias("capture_id"))
-    nearest = direct.groupBy("id").agg(F.min("capture_id")).toDF("other", "capture_id")
-    indirect = splittable_join(links, nearest, ["other"]).select(*direct.columns)
-    return (
-        direct.withColumn("hops", F.lit(1))
-        .union(indirect.withColumn("hops", F.lit(2)))
-        .groupBy("id")
-        .agg(F.min(F.struct("hops", "capture_id"))["capture_id"].alias("capture_id"))
-    )
+    links = splittable_join(links, captures.toDF("id"), ["id"], "left_anti")
+    reached = captures.selectExpr("capture_id AS id", "capture_id")
+    while True:
+        offers = splittable_join(links, reached.toDF("other", "capture_id"), ["other"], "left")
+        nearest = offers.groupBy("id").agg(F.min("capture_id").alias("capture_id"))
+        level, (added, waiting) = materialize_measured(nearest, F.count("capture_id"), F.count("*"))
+        yield level
+        if added in (0, waiting):
+            break
+        earlier, reached = links, level.dropna()
+        links = materialize(splittable_join(links, reached.select("id"), ["id"], "left_anti"))
+        release(earlier)
+    release(links)
 
 
 def _with_originals(captures: DataFrame) -> DataFrame:
