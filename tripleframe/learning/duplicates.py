@@ -1,12 +1,13 @@
 """Find resources that name the same thing under different spellings.
 
 Each entity has keys of several kinds: its tidied name, a word of the name with the initials, the
-name with the value of a property, and so on. The entities of one key are sorted by their further
-keys, which brings those that agree in more together, and each is paired with the next. So every
-entity has candidates under every key, however crowded, and no group is ever paired up in full.
+name with the value of a property, and so on. Known identity links teach how often a kind of key is
+right at each group size. A pair is scored on all the keys that it shares, as independent chances of
+being the same. A tie goes to the larger entity.
 
-Known identity links teach how often a kind of key is right at each group size. A pair is scored on
-all the keys that it shares, as independent chances of being the same.
+The best match is the one that scoring every pair would give. The entities of each key are listed in
+the tie order, and an entity reads a list only until no one further down could beat its best match.
+Crowded keys weigh little, so their lists are mostly left early.
 """
 
 import unicodedata
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 from tripleframe.functions.terms import has_predicate, is_blank, is_iri, is_literal
 from tripleframe.learning.evaluation import Evaluated, is_held_out, measure
 from tripleframe.operators.identity import identity_clusters
-from tripleframe.operators.joins import splittable_join
+from tripleframe.operators.joins import many_to_many_join, splittable_join
 from tripleframe.operators.ordering import number_within
 from tripleframe.operators.patterns import links
 from tripleframe.operators.traversal import undirected
-from tripleframe.storage import materialize, release
+from tripleframe.storage import materialize, materialize_counted, materialize_only, release
 from tripleframe.vocabulary import OWL_SAME_AS
 
 _HELD_OUT_SIXTEENTHS = 3
@@ -31,6 +32,9 @@ _PRIOR_RATE = 0.1
 # Evidence comes in whole multiples of 1 / _UNIT, so that its sum does not depend on the order.
 _UNIT = 10**11
 _KEY = ["kind", "key"]
+# Lists are read this far at first, and so many times as far in each pass. No result depends on it.
+_FIRST_DEPTH = 2
+_DEPTH_GROWTH = 8
 
 # Latin letters with accents, and the same letters without.
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x250)) if unicodedata.normalize("NFD", c) != c)
@@ -64,23 +68,23 @@ def best_matches(statements: DataFrame, name: str, known: DataFrame) -> DataFram
     ``known`` holds the identity links to learn from, in both directions. Those in ``statements``
     are not looked at.
     """
-    keys = materialize(_keys(statements, name))
-    sizes = keys.groupBy(*_KEY).agg(F.count("*").alias("size")).where("size > 1")
-    shared = materialize(
-        splittable_join(keys, sizes, _KEY).withColumn("crowding", F.expr("floor(log2(size - 1))"))
-    )
-    weighed = splittable_join(shared, _evidence(shared, known), ["kind", "crowding"])
-    scored = _common_keys(_neighbours(shared), weighed).groupBy("start", "end").sum("evidence")
-    best = F.max(F.struct("evidence", "best_match"))
-    matches = materialize(
-        scored.toDF("start", "end", "evidence")
-        .selectExpr("stack(2, start, end, end, start) AS (entity, best_match)", "evidence")
-        .groupBy("entity")
-        .agg(best["best_match"], -F.expm1(-best["evidence"] / _UNIT))
-        .toDF("entity", "best_match", "score")
-    )
-    release(keys, shared)
-    return matches
+    return materialize_only(_search, statements, name, known)
+
+
+def _search(statements: DataFrame, name: str, known: DataFrame) -> DataFrame:
+    lists = materialize_only(_lists, statements, name, known)
+    no_match = F.expr("struct(0L AS evidence, '' AS other) AS best")
+    reading = lists.select("entity", "group", "bound", no_match)
+    best, unread = reading.select("entity", "best").limit(0), lists
+    depth, remaining = _FIRST_DEPTH, True
+    while remaining:
+        earlier, is_read = (best, reading), F.col("place") <= depth
+        best = materialize_only(_improve, best, reading, unread.where(is_read), lists)
+        unread, depth = lists.where(~is_read), _DEPTH_GROWTH * depth
+        reading, remaining = materialize_counted(_unsettled(reading, unread, best))
+        release(*earlier)
+    score = -F.expm1(-F.col("best.evidence") / _UNIT)
+    return best.select("entity", "best.other", score).toDF("entity", "best_match", "score")
 
 
 def _names(statements: DataFrame, name: str) -> DataFrame:
@@ -120,27 +124,56 @@ def _keys(statements: DataFrame, name: str) -> DataFrame:
     return whole.union(partial).union(supported).withColumn("kind", F.xxhash64("kind")).distinct()
 
 
-def _neighbours(shared: DataFrame) -> DataFrame:
-    """The pairs of entities that stand next to each other under some key.
+def _lists(statements: DataFrame, name: str, known: DataFrame) -> DataFrame:
+    """Each shared key of each entity, with its ``evidence`` and the entity's ``place`` under it.
 
-    A key is refined by each entity's commoner keys: the next two, then a sum over all of them. Two
-    twins thus meet under the rarest key that they share, whatever rarer keys each has by itself.
+    ``bound`` adds the evidence of the entity's commoner keys. No pair whose rarest shared key this
+    is can have more, and it is enough to find each pair under that key.
     """
+    keys = materialize(_keys(statements, name))
+    sizes = keys.groupBy(*_KEY).agg(F.count("*").alias("size")).where("size > 1")
+    shared = materialize(
+        splittable_join(keys, sizes, _KEY).withColumn("crowding", F.expr("floor(log2(size - 1))"))
+    )
+    weighed = splittable_join(shared, _evidence(shared, known), ["kind", "crowding"])
     commoner = Window.partitionBy("entity").orderBy(F.desc("size"), *_KEY)
-    refined = shared.withColumns(
-        {
-            "second": F.lag("key", 1).over(commoner),
-            "third": F.lag("key", 2).over(commoner),
-            "rest": F.sum(F.hash(*_KEY)).over(commoner),
-            "group": F.xxhash64(*_KEY),
-        }
+    bound = F.sum("evidence").over(commoner).alias("bound")
+    bounded = weighed.select("entity", *_KEY, "evidence", bound, F.xxhash64(*_KEY).alias("group"))
+    return number_within(bounded, "group", [F.desc("entity")], "place")
+
+
+def _improve(best: DataFrame, reading: DataFrame, listed: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each entity's ``best`` match, once those of ``listed`` that could beat it are scored."""
+    others = listed.selectExpr("group", "entity AS other", "bound AS other_bound")
+    pairs = (
+        many_to_many_join(reading, others, ["group"])
+        .where((F.col("entity") != F.col("other")) & _could_win())
+        .selectExpr("least(entity, other) AS start", "greatest(entity, other) AS end")
+        .distinct()
+    )
+    return (
+        _common_keys(pairs, lists)
+        .groupBy("start", "end")
+        .agg(F.sum("evidence").alias("evidence"))
+        .selectExpr("stack(2, start, end, end, start) AS (entity, other)", "evidence")
+        .select("entity", F.struct("evidence", "other").alias("best"))
+        .union(best)
+        .groupBy("entity")
+        .agg(F.max("best").alias("best"))
     )
-    order = ["second", "third", "rest", "entity"]
-    placed = number_within(refined.select("group", *order), "group", order, "place")
-    before = placed.selectExpr("group", "place + 1 AS place", "entity AS other")
-    adjacent = placed.join(before, ["group", "place"])
-    pairs = adjacent.selectExpr("least(entity, other) AS start", "greatest(entity, other) AS end")
-    return pairs.distinct()
+
+
+def _unsettled(reading: DataFrame, unread: DataFrame, best: DataFrame) -> DataFrame:
+    """The lists that each entity has to read further."""
+    upcoming = unread.groupBy("group").agg(
+        F.max("entity").alias("other"), F.max("bound").alias("other_bound")
+    )
+    unfinished = splittable_join(reading.drop("best"), upcoming, ["group"])
+    return splittable_join(unfinished, best, ["entity"]).where(_could_win()).select(reading.columns)
+
+
+def _could_win() -> Column:
+    return F.expr("struct(least(bound, other_bound) AS evidence, other) > best")
 
 
 def _common_keys(pairs: DataFrame, keys: DataFrame) -> DataFrame:
