@@ -7,7 +7,7 @@ import pytest
 
 from tests.naive_rdfxml import naive_rdfxml
 from tests.naive_turtle import Malformed, NaiveTurtle
-from tests.support import bag, run_sql, table_rows
+from tests.support import bag, physical_plan, run_sql, table_rows
 from tripleframe import ReadOptions, check_documents, document_statements
 from tripleframe.errors import FileTypeError
 from tripleframe.model import STATEMENT_COLUMNS
@@ -160,6 +160,32 @@ def test_declarations_are_listed_in_order_for_sound_documents(spark):
     )
 
 
+@pytest.mark.parametrize("whole_bytes", [0, 2**20])
+def test_declarations_are_the_same_in_pieces_and_whole(spark, whole_bytes):
+    quoting = """:s :p '''a . \nBASE <no> }''', """
+    quoting += """("x" @base <no> :a.base <no> _:base <no>), :a\\. ."""
+    files = {
+        "a.ttl": f"\ufeffBASE <a#> {quoting} # . BASE <no>\n:s :p 1.PREFIX # <no>\n é: <é>",
+        "b.trig": "@base <b> . :g { :s :p 1 . :s :p 2 . :s :p 3 } @prefix:<c>.",
+        "open.trig": "BASE <x> { :s :p 1 . :s :p 2 .",
+        "unopened.trig": "BASE <x> :s :p 1 . :s :p 2 }",
+        "inside.trig": "{ :s :p 1 . BASE <x> :s :p 2 . }",
+        "block.ttl": "BASE <x> { :s :p 1 . }",
+        "late.ttl": "BASE <x> :s :p 1 . :s :p 2 . :s :p",
+    }
+    twice = documents(spark, files).union(documents(spark, files))
+    expected = [("a.ttl", 1, "base", None, "a#"), ("a.ttl", 2, "prefix", "é", "é")]
+    expected += [("b.trig", 1, "base", None, "b"), ("b.trig", 2, "prefix", "", "c")]
+    assert bag(document_declarations(twice, whole_bytes, piece_statements=1)) == bag(expected * 2)
+
+
+def test_the_declarations_of_a_large_document_are_searched_in_spread_pieces(spark):
+    text = "".join(f"@prefix p{n}: <x:{n}> .\n" + ":s :p 'a . b' .\n" * 700 for n in range(100))
+    declared = document_declarations(documents(spark, {"a.ttl": text}))
+    assert "REPARTITION_BY_NUM" in physical_plan(declared)
+    assert bag(declared) == bag([("a.ttl", n + 1, "prefix", f"p{n}", f"x:{n}") for n in range(100)])
+
+
 def test_a_projection_equals_the_full_read_cut_down(spark, data_dir):
     crawl = document_statements(spark.read.parquet(f"{data_dir}/rdf_files.parquet"), EXPANDED)
     texts = defaultdict(str)

@@ -2,7 +2,8 @@
 
 Every function takes a frame with the columns ``path`` and ``content``. An optional ``syntax``
 column overrides the path's ending; other columns are carried along. The documents are scanned once
-and parsed in Arrow batches. Nothing shuffles, so the same functions serve batches and streams.
+and parsed in Arrow batches. The same functions serve batches and streams. Nothing shuffles, except
+the pieces of large documents when a batch is searched for declarations.
 """
 
 import json
@@ -18,10 +19,12 @@ from pyspark.sql import types as T
 
 from tripleframe.errors import INVALID_SYNTAX, NOT_RDF_XML, UNKNOWN_FILE_TYPE, XML_PARSING_ERROR
 from tripleframe.model import TERM_COLUMNS
+from tripleframe.operators.joins import splittable_join, spread
+from tripleframe.sources import directives
 from tripleframe.sources.nquads import parse_nquads
 from tripleframe.sources.parsed import Context, decode
 from tripleframe.sources.rdfxml import NotRdfError, parse_rdfxml
-from tripleframe.sources.turtle import parse_turtle, turtle_declarations
+from tripleframe.sources.turtle import parse_turtle
 from tripleframe.syntaxes import (
     LINE_SYNTAXES,
     NQUADS,
@@ -114,28 +117,62 @@ def check_documents(documents: DataFrame, options: ReadOptions = AS_WRITTEN) ->
     return document_records(parse_documents(documents, options, columns=()))
 
 
-def document_declarations(documents: DataFrame) -> DataFrame:
+def document_declarations(
+    documents: DataFrame, whole_bytes: int = 2**20, piece_statements: int = 1000
+) -> DataFrame:
     """One row per prefix or base directive of the well-formed Turtle and TriG documents.
 
     It has the directive's ``position`` from 1, its ``kind``, and the ``prefix`` and ``iri``.
+    Except in a stream, a document of more than ``whole_bytes`` is spread over tasks in pieces of
+    ``piece_statements``. Neither number changes a result.
     """
-
-    @F.udf("array<struct<prefix string, iri string>>", useArrow=True)
-    def declarations(content: bytes, graphs: bool) -> list[tuple]:
-        return turtle_declarations(decode(content), graphs)
-
     syntax = F.col("syntax") if "syntax" in documents.columns else syntax_of(F.col("path"))
-    found = F.posexplode(declarations(F.col("content").cast("binary"), syntax == TRIG))
-    return (
-        documents.where(syntax.isin(TURTLE, TRIG) & F.col("content").isNotNull())
-        .select("*", found.alias("place", "declared"))
-        .selectExpr(
-            *documents.drop("content").columns,
-            "place + 1L AS position",
-            "if(declared.prefix IS NULL, 'base', 'prefix') AS kind",
-            "declared.*",
-        )
+    texts = documents.where(syntax.isin(TURTLE, TRIG) & F.col("content").isNotNull()).select(
+        F.struct(*documents.drop("content").columns).alias("carried"),
+        F.col("content").cast("binary"),
+        (syntax == TRIG).alias("graphs"),
+    )
+    outlines = _outline(texts, "carried")
+    if not documents.isStreaming:
+        is_large = F.length("content") > whole_bytes
+        large = _outline_in_pieces(texts.where(is_large), piece_statements)
+        outlines = _outline(texts.where(~is_large), "carried").unionByName(large)
+    found = F.col("landmarks")
+    is_sound = F.col("is_sound") & directives.blocks_are_sound(found)
+    declared = F.posexplode(F.when(is_sound, directives.declared(found)))
+    rows = outlines.select("carried", declared.alias("place", "declared"))
+    return rows.selectExpr("carried.*", "place + 1L AS position", "declared.*")
+
+
+def _outline(texts: DataFrame, *kept: str) -> DataFrame:
+    """The ``landmarks`` of each text, and whether it ``is_sound`` as a stretch of a document.
+
+    A stretch may end inside a block, and starts in one if its first landmark closes a block.
+    """
+
+    @F.udf("boolean", useArrow=True)
+    def is_sound(content: bytes, graphs: bool, in_block: bool) -> bool:
+        start = Context(in_block=in_block)
+        return not parse_turtle(decode(content), start, is_last=False, graphs=graphs).refused
+
+    # As a generated column, the landmarks are searched for once, however often they are used.
+    found = F.explode(F.array(directives.landmarks(F.col("content").cast("string"))))
+    verdict = is_sound("content", "graphs", F.get("landmarks", 0).eqNullSafe("}")).alias("is_sound")
+    return texts.withColumn("landmarks", found).select(*kept, "landmarks", verdict)
+
+
+def _outline_in_pieces(texts: DataFrame, piece_statements: int) -> DataFrame:
+    """The outline of each document, put together from those of its pieces."""
+    keyed, key = texts.withColumn("digest", F.sha2("content", 256)), ["digest", "graphs"]
+    cut = F.posexplode(directives.cut_after_statements(F.col("content"), piece_statements))
+    pieces = spread(keyed.select(*key, cut.alias("piece", "content")).distinct(), *key, "piece")
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "landmarks")))["landmarks"]
+    outlines = (
+        _outline(pieces, *key, "piece")
+        .groupBy(*key)
+        .agg(F.flatten(in_order).alias("landmarks"), F.bool_and("is_sound").alias("is_sound"))
     )
+    return splittable_join(keyed.drop("content"), outlines, key).drop(*key)
 
 
 def statement_records(records: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tripleframe.sources.parsed import DOCUMENT_START, Context, Parsed, Trial
 from tripleframe.vocabulary import RDF_FIRST, RDF_NIL, RDF_REST, RDF_TYPE, XSD
 
 _LOCAL_ESCAPE = rf"%{grammar.HEX}{{2}}|\\[_~.\-!$&'()*+,;=/?#@%]"
-_PREFIXED_NAME = (
+PREFIXED_NAME = (
     rf"(?:[{grammar.NAME_START}](?:\.*+[{grammar.NAME_PART}]++)*+)?:"
     rf"(?:(?:[0-9_:{grammar.NAME_START}]|{_LOCAL_ESCAPE})"
     rf"(?:\.*+(?:[:{grammar.NAME_PART}]++|{_LOCAL_ESCAPE}))*+)?"
@@ -28,11 +28,12 @@ _LONG_STRING_START = {
 }
 _LONG_STRING = "|".join(start + quote * 3 for quote, start in _LONG_STRING_START.items())
 _SHORT_STRING = "|".join(quote + grammar.string_body(quote) + quote for quote in "\"'")
+STRING = f"{_LONG_STRING}|{_SHORT_STRING}"
 
 
 def _token_pattern(allow_spaces: bool) -> str:
     tokens = (
-        f"(?P<name>{_PREFIXED_NAME})",
+        f"(?P<name>{PREFIXED_NAME})",
         r"(?P<mark>[;,\[\](){}]|\^\^|\.(?![0-9]))",
         f"<(?P<iri>{grammar.iri_body(allow_spaces)})>",
         f"(?P<long>{_LONG_STRING})",
@@ -112,12 +113,6 @@ def try_turtle(text: str, assumed: Context, is_last: bool, **settings: bool) ->
     return Trial(leaves, settled, failed, depends_on_block)
 
 
-def turtle_declarations(text: str, graphs: bool) -> list[tuple[str | None, str]]:
-    """The prefix, ``None`` for a base, and the IRI of each directive; none if malformed."""
-    reader = _Reader(text, Settings(graphs), DOCUMENT_START, is_last=True)
-    return [] if reader.failures else reader.declarations
-
-
 def unescape(text: str) -> str:
     """Decode the backslash escapes of a well-formed term."""
     return _ESCAPE.sub(_escaped_character, text) if "\\" in text else text
