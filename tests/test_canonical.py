@@ -3,6 +3,7 @@
 import random
 from itertools import permutations
 
+from tripleframe.operators import canonical
 from tripleframe.operators.canonical import document_digests
 from tripleframe.vocabulary import RDF, XSD
 
@@ -58,6 +59,32 @@ def test_written_labels_never_clash_and_long_lists_and_rings_finish(spark):
     assert groups(spark, files) == [0, 1, 0, 0, 4, 4, 6, 7, 8, 8]
 
 
+def test_no_task_holds_a_large_ring(spark, monkeypatch):
+    def refuse(part):
+        raise AssertionError("A whole ring went to one task")
+
+    def ring(predicates: str, step: int) -> tuple[str, str]:
+        labels = [f"_:n{(n + step) * step % len(predicates)}" for n in range(len(predicates) + 1)]
+        lines = (f"{a} <x:{p}> {b} ." for a, p, b in zip(labels, predicates, labels[1:]))
+        return "ring.ttl", "\n".join(lines)
+
+    monkeypatch.setattr(canonical, "_break_part", refuse)
+    # The last two differ only in how far apart their odd links are.
+    halves = ["p" * 5_006, *("pq" * n + "r" + "pq" * (2_502 - n) + "r" for n in (1_000, 1_001))]
+    files = [ring(2 * half, step) for half in halves for step in (1, 3)]
+    assert groups(spark, files) == [0, 0, 2, 2, 4, 4]
+
+
+def test_the_digest_of_a_ring_does_not_depend_on_other_documents(spark, monkeypatch):
+    def first_digest(*sizes: int) -> str:
+        rows = [(n, *shuffled(rings(size), random.Random(4))) for n, size in enumerate(sizes)]
+        documents = spark.createDataFrame(rows, "file_id long, path string, content string")
+        return document_digests(documents).where("file_id = 0").first().digest
+
+    monkeypatch.setattr(canonical, "_LARGE_RING", 2)
+    assert first_digest(3) == first_digest(3, 5)
+
+
 def test_graphs_whose_nodes_all_look_alike(spark):
     around_hub = [(99, n) for n in range(12)]
     graphs = [rings(12), rings(6, 6), rings(3, 3, 6), rings(3, 3, 3, 3)]

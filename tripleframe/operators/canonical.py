@@ -4,7 +4,7 @@ A blank node is coloured by the statements around it, and recoloured by its neig
 such passes, run as joins, tell apart all nodes of most documents. Lists and other chains of equal
 items would take a pass per item, so they are hashed by doubling instead. The nodes that are tied
 even then are truly symmetric or nearly so. They fall into connected parts, and each part's ties are
-broken on its own.
+broken on its own: by doubling again if it is a large ring, and else by a search in one task.
 """
 
 from hashlib import sha256
@@ -26,6 +26,8 @@ _OPTIONS = ReadOptions(prefix_expansion=True, distinct_labels=True)
 _PART_SCHEMA = "file_id long, part string, form string, node string, colour string"
 _NODES = [f"{position}_node" for position in NODE_POSITIONS]
 _COLOURS = [f"{position}_colour" for position in NODE_POSITIONS]
+# A ring of more nodes is labelled by joins. Those labels differ, so digests depend on this number.
+_LARGE_RING = 10_000
 
 
 def document_digests(documents: DataFrame) -> DataFrame:
@@ -163,19 +165,68 @@ def _break_symmetry(linked: DataFrame, colours: DataFrame) -> DataFrame:
         .withColumn("node", F.col("tied")[0])
     )
     parts = connected_components(touching.selectExpr("node AS start", "explode(tied) AS end"))
+    placed = materialize(touching.join(parts.withColumnRenamed("smallest", "part"), "node"))
+    rings = _break_rings(placed.where(F.col("size") > _LARGE_RING))
     broken = materialize(
-        touching.join(parts.selectExpr("node", "smallest AS part"), "node")
+        splittable_join(placed, rings.where("node = part").select("part"), ["part"], "left_anti")
         .groupBy("file_id", "part")
         .applyInArrow(_break_part, _PART_SCHEMA)
+        .unionByName(rings)
     )
     forms = broken.selectExpr("concat_ws(' ', file_id, form) AS alike", "part").distinct()
     copies = number_within(forms, "alike", ["part"], "copy")
     colour = F.hex(fingerprint("form", F.col("copy").cast("string"), "colour"))
     distinguished = splittable_join(broken, copies, ["part"]).select("file_id", "node", colour)
-    release(touching)
+    release(touching, placed)
     return flagged.where("NOT tied").select("file_id", "node", "colour").union(distinguished)
 
 
+def _ring_pointers(placed: DataFrame) -> DataFrame:
+    """The nodes of the parts in which each leads to one ``next`` node, and no two to the same.
+
+    ``stretch`` is a hash of the statements whose first tied node it is.
+    """
+    other = F.nullif(F.get("tied", 1), F.col("node"))
+    view = F.hex(fingerprint("shape", *_COLOURS, other.isNull().cast("string")))
+    pointers = placed.groupBy("file_id", "part", "size", "node").agg(
+        F.when((F.min(other) == F.max(other)) & (F.max(F.size("tied")) == 2), F.min(other)),
+        _hash_of_all(view),
+    )
+    pointers = pointers.toDF("file_id", "part", "size", "node", "next", "stretch")
+    targets = pointers.groupBy("part", "size").agg(F.count_distinct("next").alias("targets"))
+    return splittable_join(pointers, targets.where("targets = size").select("part"), ["part"])
+
+
+def _break_rings(placed: DataFrame) -> DataFrame:
+    """The form of each part that is a ring, and its nodes numbered from the least rotation.
+
+    Pointers double until they reach all the way round, and note their ``distance`` to the node that
+    names the part. Rotations that hash alike are symmetries, so any of them may come first.
+    """
+    pointers, (largest,) = materialize_measured(
+        _ring_pointers(placed).withColumn("distance", F.expr("if(node = part, 0L, NULL)")),
+        F.max("size"),
+    )
+    covered = 1
+    while covered < (largest or 0):
+        onward = pointers.selectExpr("node AS next", "struct(next, stretch, distance) AS onward")
+        longer = F.hex(fingerprint("stretch", F.col("onward.stretch")))
+        doubled = pointers.join(onward, "next").withColumns(
+            {
+                "next": F.col("onward.next"),
+                "stretch": F.when(F.col("size") > covered, longer).otherwise(F.col("stretch")),
+                "distance": F.coalesce("distance", F.col("onward.distance") + covered),
+            }
+        )
+        earlier, pointers, covered = pointers, materialize(doubled.drop("onward")), 2 * covered
+        release(earlier)
+    firsts = pointers.groupBy("part").agg(F.min(F.struct("stretch", "distance")).alias("first"))
+    form = F.concat_ws(" ", "size", "first.stretch").alias("form")
+    colour = F.expr("string(pmod(first.distance - distance, size)) AS colour")
+    numbered = splittable_join(pointers, firsts, ["part"])
+    return numbered.select("file_id", "part", form, "node", colour)
+
+
 def _break_part(part: pa.Table) -> pa.Table:
     statements, colours = set(), {}
     for row in part.to_pylist():
