@@ -1,11 +1,15 @@
 """Small corpora for the tests. All their texts are made up."""
 
+import os
 import random
 import re
 import string
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from tripleframe.llm import jobs
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -13,6 +17,7 @@ SCHEMA = "doc_id long, text string, source string"
 CLASHING = """
     _id _tag _key_hash row place words size start end digest content locator profile pack score
     predicted statistics token_ids decoded licence copies kept host first n_words payload uri
+    groups pairs rare serial n_best point id cluster _0 _1 meta.url back`tick
 """.split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -47,6 +52,14 @@ def odd_rows() -> list[tuple]:
     ]
 
 
+def byte_level_library() -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
+
+
+def piece_model_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL_FILE)
+
+
 def corpus(spark, rows, clashing: bool = True, schema: str = SCHEMA) -> DataFrame:
     frame = spark.createDataFrame(list(rows), schema)
     return frame.withColumns({name: F.lit("extra") for name in CLASHING if clashing})

@@ -1,15 +1,13 @@
 import hashlib
 import json
-import os
 import struct
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
-from tests.llm.corpora import corpus, odd_rows
+from tests.llm.corpora import byte_level_library, corpus, odd_rows
 from tests.support import bag, physical_plan, table_rows
 from tripleframe.llm import bpe, jobs
 
@@ -23,7 +21,7 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def library():
-    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
+    return byte_level_library()
 
 
 def ids(library, text):

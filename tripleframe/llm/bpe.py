@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tripleframe.llm.frames import extend_by_blocks
+from tripleframe.llm.frames import Shared, extend_by_blocks
 from tripleframe.llm.pretokenizer import split_pieces
 from tripleframe.llm.words import offsets, ranges, run_starts
 
@@ -67,7 +67,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     other columns pass through, except an earlier ``token_ids``. Texts of any length are read whole,
     and an empty table gives no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = Shared(documents.sparkSession, vocabulary)
     return extend_by_blocks(
         documents, "text", lambda texts: [encode_block(texts, shared.value)], "token_ids array<int>"
     )
@@ -76,9 +76,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the text that ``token_ids`` spell, replacing a column of that name.
 
-    Null lists and null or unknown ids spell nothing. Bytes that are not UTF-8 become U+FFFD.
+    Null lists and null or unknown ids spell nothing. Bytes that are not UTF-8 become U+FFFD. Lists
+    of any length are read whole, repeated rows and other columns pass through, and an empty table
+    gives no rows.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.spellings)
+    shared = Shared(encoded.sparkSession, vocabulary.spellings)
     return extend_by_blocks(
         encoded, "token_ids", lambda lists: [_decode_block(lists, shared.value)], "decoded string"
     )
@@ -90,7 +92,7 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary, packed: bool = Fals
     If ``packed``, the ``token_ids`` are one binary value of little-endian unsigned 32-bit integers,
     as training shards store them.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = Shared(documents.sparkSession, vocabulary)
 
     def there_and_back(texts: pa.Array) -> list[pa.Array]:
         lists = encode_block(texts, shared.value)

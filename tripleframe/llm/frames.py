@@ -1,10 +1,13 @@
 """Column expressions and joins that the corpus operators share."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
 from itertools import batched
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -21,6 +24,17 @@ KEY_SCHEMA = "_id long, _tag long"
 _ROWS_PER_BATCH = 1024
 
 
+class Shared:
+    """A broadcast ``value`` that brings its classes along, for executors that lack this package."""
+
+    def __init__(self, spark: SparkSession, value: Any):
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self) -> Any:
+        return cloudpickle.loads(self._pickled.value)
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
@@ -68,22 +82,36 @@ def by_blocks(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Call
 
 
 def extend_by_blocks(
-    frame: DataFrame, column: str, compute: Callable[[pa.Array], list[pa.Array]], added: str
+    frame: DataFrame,
+    inputs: str | Sequence[str],
+    compute: Callable[..., list[pa.Array]],
+    added: str,
+    keep_inputs: bool = True,
 ) -> DataFrame:
-    """Add the columns that ``compute`` makes from ``column``, replacing any of the same names.
+    """Add the columns that ``compute`` makes from ``inputs``, replacing any of the same names.
 
     Unlike with ``by_blocks``, each block is passed on at once, which suits large results.
     """
     new = StructType.fromDDL(added)
-    kept = frame.drop(*new.names)
+    names = (frame := frame.drop(*new.names)).columns
+    read = [names.index(name) for name in ([inputs] if isinstance(inputs, str) else inputs)]
+    kept = [place for place in range(len(names)) if keep_inputs or place not in read]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in map(batch.__getitem__, blocks(batch[column])):
-                columns = [*block.columns, *compute(block[column])]
-                yield pa.record_batch(columns, [*block.schema.names, *new.names])
+            for block in map(batch.__getitem__, blocks(batch[read[0]])):
+                carried, results = block.select(kept), compute(*block.select(read).columns)
+                columns = [*carried.columns, *results]
+                yield pa.record_batch(columns, [*carried.schema.names, *new.names])
+
+    numbered = by_position(frame)
+    schema = StructType([*(numbered.schema[place] for place in kept), *new])
+    return numbered.mapInArrow(run, schema).toDF(*(names[place] for place in kept), *new.names)
+
 
-    return kept.mapInArrow(run, StructType([*kept.schema, *new]))
+def by_position(frame: DataFrame, *keep: str) -> DataFrame:
+    """Name all columns but ``keep`` by their places, so that none clashes or needs quoting."""
+    return frame.toDF(*(name if name in keep else f"_{n}" for n, name in enumerate(frame.columns)))
 
 
 def transform_partitions(

@@ -8,21 +8,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleframe.llm import bpe
+from tripleframe.llm import bpe, piece_bpe
+from tripleframe.llm.alignment import Tokenizer, align_tokens
+from tripleframe.llm.clustering import cluster_vectors
 from tripleframe.llm.de_bruijn import remove_repeated_windows
 from tripleframe.llm.exact_dedup import find_exact_duplicates
 from tripleframe.llm.host_rules import judge_by_host
 from tripleframe.llm.jaccard_join import find_near_duplicates
 from tripleframe.llm.licences import scan_licences
+from tripleframe.llm.link_counts import count_pairs, score_links
 from tripleframe.llm.mixing import Recipe, cyclic_weights, plan_mix
+from tripleframe.llm.piece_model import PieceModel
 from tripleframe.llm.quality_classifier import fit_quality_model, is_held_out, score_quality
 from tripleframe.llm.sparse_suffixes import remove_repeated_passages
 from tripleframe.llm.warc_captures import assemble_captures, page_records
 from tripleframe.llm.warc_files import read_warc, write_warc
 from tripleframe.plans.tables import read_table
-from tripleframe.storage import scratch_folder
+from tripleframe.storage import materialize, materialize_only, scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 TRAINING_MIX = Recipe(cyclic_weights([5, 2, 1]), budget=1.5, max_epochs=2)
 
 
@@ -31,6 +36,11 @@ def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def default_piece_model(folder: str | None = None) -> PieceModel:
+    """The SentencePiece model in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
+    return PieceModel.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document; report its token count and the digests of both forms."""
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -117,6 +127,48 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.withColumnRenamed("digest", "text_sha256")
 
 
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align each document's byte-level tokens with its pieces, and rate its links by the corpus."""
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    a = Tokenizer.byte_level(default_vocabulary())
+    b = Tokenizer.sentence_pieces(default_piece_model())
+    sizes, links = ["n_a", "n_b", "n_groups", "n_links"], ["pairs", "pair_links"]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+
+    def scored() -> DataFrame:
+        aligned = align_tokens(texts, a, b, [*sizes, *links, "groups"])
+        stored = materialize(aligned.select("doc_id", *sizes, *links, digest.alias("groups_sha256")))
+        return score_links(stored, materialize(count_pairs(stored)))
+
+    return materialize_only(scored).select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the embeddings into eight clusters; report each one's place and how tight they are."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    members, clusters = cluster_vectors(embeddings, clusters=8, dimensions=64, rounds=10, seed=3)
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    summaries = clusters.select(
+        "cluster",
+        F.col("inertia").cast("long").alias("cluster_inertia"),
+        clusters.agg(F.sum("inertia").cast("long")).scalar().alias("inertia"),
+        F.sha2(centroid, 256).alias("centroid_sha256"),
+    )
+    described = members.join(F.broadcast(summaries), "cluster")
+    return described.select(*members.columns, "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut each document into pieces and decode them; report their count and both digests."""
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return piece_bpe.round_trip(texts, default_piece_model(), as_text=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _cut_report(cut: DataFrame) -> DataFrame:
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest, "spans")

@@ -88,6 +88,15 @@ def offsets(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def list_bounds(lists: pa.Array) -> np.ndarray:
+    """The ``offsets`` of some lists among all their items. A null list has none."""
+    return offsets(lists.value_lengths().fill_null(0).to_numpy())
+
+
+def as_lists(items: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), items)
+
+
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``counts[i]`` consecutive numbers from ``starts[i]``, for each ``i`` in turn."""
     bounds = offsets(counts)
