@@ -1,15 +1,18 @@
 """Helpers to build small inputs and to compare results."""
 
 import math
+import uuid
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tripleframe.access import mount
 from tripleframe.model import EXTENDED_COLUMNS, string_schema
 from tripleframe.vocabulary import OWL, RDF, RDFS, XSD
 
@@ -103,6 +106,28 @@ def settings(spark, values: dict[str, str]):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def mounted(spark, folder: str, scratch: Path | None = None):
+    """An address of ``folder`` that only Hadoop can open. Steps are stored so in ``scratch``."""
+    root = mount(spark, f"test-{uuid.uuid4().hex}", data=folder, scratch=str(scratch or folder))
+    shared = patch("tripleframe.storage._shared_root", return_value=f"{root}/scratch")
+    with shared if scratch else nullcontext():
+        yield f"{root}/data"
+
+
+@contextmanager
+def jobs_started(spark):
+    """A list that, after the block, holds the ids of the Spark jobs that the block started."""
+    context, group, started = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "watched by a test")
+    try:
+        yield started
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    started += context.statusTracker().getJobIdsForGroup(group)
+
+
 def _comparable(value):
     if isinstance(value, float) and math.isnan(value):
         return "NaN"

@@ -104,8 +104,8 @@ def test_the_sql_functions_take_a_column_of_paths(spark, tmp_path):
 
 def test_a_store_that_fails_is_not_taken_for_a_bad_mapping(spark):
     register_functions(spark)
-    with pytest.raises(Exception, match="OSError"):
-        spark.sql(f"SELECT is_valid_r2rml('/{'x' * 5000}')").collect()
+    with pytest.raises(Exception, match="IOException"):
+        spark.sql("SELECT is_valid_r2rml('viewfs://unmounted/m.ttl')").collect()
 
 
 def test_the_columns_of_a_mapping(spark):

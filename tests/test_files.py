@@ -11,7 +11,6 @@ from tripleframe.errors import FileTypeError, NoFilesError
 from tripleframe.model import EXTENDED_COLUMNS, STATEMENT_COLUMNS
 from tripleframe.sources.files import RdfFiles
 from tripleframe.sources.listing import list_files
-from tripleframe.sources.splits import Numbering
 from tripleframe.vocabulary import RDF, RDF_TYPE, XSD
 
 NTRIPLES = f"""# a harbour
@@ -132,9 +131,9 @@ def test_one_dump_is_split_over_tasks_and_parsed_in_the_jvm(spark, tmp_path):
         assert read.rdd.getNumPartitions() > 10
         assert bag(read) == bag(STATEMENTS * 500)
     plan = physical_plan(read_triples(spark, folder).where("object_lang = 'nl'"))
-    after_reading = plan[: plan.index("MapInArrow")]
+    after_reading = plan[: plan.index("MapPartitions")]
     assert after_reading.count("regexp_replace") == 1
-    assert "Exchange" not in after_reading and "Python" not in after_reading
+    assert "Exchange" not in after_reading and "Python" not in plan and "Arrow" not in plan
 
 
 def test_lines_keep_their_numbers_in_every_file_and_split(spark, tmp_path):
@@ -149,11 +148,12 @@ def test_lines_keep_their_numbers_in_every_file_and_split(spark, tmp_path):
             read_triples(spark, f"{folder}/*.n?").count()
 
 
-def test_a_strict_read_passes_over_a_sound_dump_once(spark, tmp_path):
+def test_a_strict_read_that_does_not_count_ahead_passes_over_a_dump_once(spark, tmp_path):
     folder = write_files(tmp_path, {"a.nt": NTRIPLES * 500})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        assert physical_plan(read_triples(spark, folder)).count("MapInArrow") == 1
-        lines = RdfFiles.matching(spark, folder).lines(Numbering.MALFORMED)
+        plans = (physical_plan(read_triples(spark, folder, count_ahead=c)) for c in (False, True))
+        assert [plan.count("MapPartitions") for plan in plans] == [1, 2]
+        lines = RdfFiles.matching(spark, folder).lines(numbered=False)
         assert lines.count() == 2500
         assert 0 < lines.where("line_no IS NOT NULL").count() < 50
 
@@ -170,9 +170,9 @@ def test_a_fault_deep_in_a_later_split_has_its_line(spark, tmp_path, bad):
 
 
 def test_hidden_files_are_read_and_only_bookkeeping_is_left_out(spark, tmp_path):
-    data = ["_a.nt", ".well-known/void.ttl", "_drafts/x/.b.nq", "c/ok.ttl"]
-    bookkeeping = ["_SUCCESS", "c/.ok.ttl.crc", "_temporary/0/part.nt"]
-    folder = write_files(tmp_path, dict.fromkeys(data + bookkeeping, NTRIPLES))
+    data = ["_a.nt", ".well-known/void.ttl", "_drafts/x/.b.nq", "c/ok.ttl", "_temporary/0/a.nt"]
+    bookkeeping = {"_SUCCESS": "", "c/.ok.ttl.crc": NTRIPLES}
+    folder = write_files(tmp_path, dict.fromkeys(data, NTRIPLES) | bookkeeping)
     sources = read_triples(spark, f"{folder}/*", columns=["source"])
     assert bag(sources) == {(f"file:{folder}/{name}",): 4 for name in data}
 

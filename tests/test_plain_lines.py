@@ -1,15 +1,23 @@
-"""Plain lines are cut without the full grammar, to the same rows. The damaged lines are made up."""
+"""Lines are cut by position to the rows of the full grammar. The damaged lines are made up."""
+
+import re
 
-import pyarrow as pa
 import pytest
 
 from tests.support import bag, write_files
-from tests.test_splits import SOUND, respellings
+from tripleframe.functions.grammar import plain_line_pattern
 from tripleframe.model import TERM_COLUMNS
 from tripleframe.sources.files import RdfFiles
-from tripleframe.sources.lines import parse_lines
-from tripleframe.sources.plain_lines import plain_fields
-
+from tripleframe.sources.lines import BAD_SYNTAX, EMPTY, SPACE_IN_IRI, STATEMENT, parse_lines
+from tripleframe.sources.nquads import parse_nquads
+
+SOUND = (
+    "<http://e/s> <x:p> _:b-1 .",
+    r'_:a <x:p> "é\né\"" <x:g> .',
+    '<x:s> <x:p> "1"^^<x:t> _:g .\r',
+    '<x:s> <x:p> "a"@en-GB . # note',
+)
+MARKS = ("", *' \t\r\x00\x7f"<>\\_:.-@^#{`Dué×﻿')
 NODES = ("<x:é>", "_:b-1")
 LITERALS = ('""', r'"a \"b\" <x:c> .\\"', '" "@en-GB', '"@ ^^"^^<x:t>', r'"é_"')
 PLAIN = [
@@ -21,26 +29,32 @@ PLAIN = [
 ]
 
 
-def count_plain(lines: list[bytes | None], graphs: bool = True) -> int:
-    return len(plain_fields(pa.array(lines, pa.binary()), graphs=graphs).drop_null())
+def respellings(line: str) -> set[str]:
+    places = range(len(line) + 1)
+    return {line[:at] + mark + line[at + n :] for at in places for mark in MARKS for n in (0, 1)}
+
+
+def by_the_full_grammar(line: str, graphs: bool) -> tuple:
+    strict, lenient = (parse_nquads(line, graphs=graphs, strict=mode) for mode in (True, False))
+    if not lenient.rows:
+        return line, BAD_SYNTAX if strict.refused else EMPTY, *[None] * len(TERM_COLUMNS)
+    return line, SPACE_IN_IRI if strict.refused else STATEMENT, *lenient.rows[0]
+
+
+def count_plain(lines: list[str], graphs: bool = True) -> int:
+    return sum(bool(re.fullmatch(plain_line_pattern(graphs), line)) for line in lines)
 
 
 @pytest.mark.parametrize("name", ["a.nt", "a.nq"])
 def test_a_file_gives_what_the_full_grammar_gives_for_its_lines(spark, tmp_path, name):
-    lines = sorted(set(PLAIN).union(*map(respellings, (*SOUND, *PLAIN[::11]))))
-    table = {"path": [name] * len(lines), "line_no": range(1, len(lines) + 1), "line": lines}
-    from_file = RdfFiles.matching(spark, write_files(tmp_path, {name: "\n".join(lines).encode()}))
-    sources = (from_file.lines(), spark.createDataFrame(pa.table(table)))
-    read, expected = (parse_lines(s).select("line_no", "verdict", *TERM_COLUMNS) for s in sources)
-    assert bag(read) == bag(expected)
+    lines = ["﻿﻿", *set(PLAIN).union(*map(respellings, (*SOUND, *PLAIN[::11])))]
+    files = RdfFiles.matching(spark, write_files(tmp_path, {name: "\n".join(lines).encode()}))
+    read = parse_lines(files.lines()).select("line_no", "line", "verdict", *TERM_COLUMNS)
+    expected = (by_the_full_grammar(line, graphs=name == "a.nq") for line in lines)
+    assert bag(read) == bag((number, *row) for number, row in enumerate(expected, 1))
 
 
 def test_usual_spellings_are_plain_and_a_graph_only_in_quads():
-    lines = [line.encode() for line in PLAIN]
-    assert count_plain(lines) == len(lines)
-    assert count_plain(lines, graphs=False) == len(lines) // 3
-
-
-@pytest.mark.parametrize("lines", [[], [None], [b"", b"# note"], [b'<x:s> <x:p> "\xff" .']])
-def test_a_chunk_may_hold_no_plain_line(lines):
-    assert count_plain(lines) == 0
+    assert count_plain(PLAIN) == len(PLAIN)
+    assert count_plain(PLAIN, graphs=False) == len(PLAIN) // 3
+    assert count_plain(["", "# note", SOUND[-1]]) == 0

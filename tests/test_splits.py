@@ -1,29 +1,93 @@
-"""The screen that tells a task when to number its lines. The damaged lines are made up."""
+"""Dumps read in splits, in the JVM. The damaged lines and files are made up for the tests."""
+
+import bz2
+import gzip
+import hashlib
+import re
+import zlib
 
 import pyarrow as pa
 import pytest
 
-from tripleframe.sources.lines import REFUSED_WHEN_STRICT, parse_lines
-from tripleframe.sources.nquads import are_sound
+from tests.support import bag, jobs_started, physical_plan, quad, settings, store, write_files
+from tripleframe import naming_lines, read_triples, write_triples
+from tripleframe.errors import InvalidLineError
+from tripleframe.loading.folders import validate_folder
+from tripleframe.sources.files import RdfFiles
+
+LINES = [f'<x:{n}> <x:p> "{hashlib.sha1(bytes(n)).hexdigest()}"@en .' for n in range(12_000)]
+TEXT = "".join(f"{line}\n" for line in LINES).encode()
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "100000"}
+
+
+def test_a_bzip2_dump_is_shared_among_tasks_and_keeps_its_line_numbers(spark, tmp_path):
+    streams = bz2.compress(TEXT[:400_001], 1) + bz2.compress(TEXT[400_001:], 1)
+    folder = write_files(tmp_path, {"_a.nt.BZ2": streams})
+    with settings(spark, SMALL_SPLITS):
+        lines = RdfFiles.matching(spark, folder, decompress=True).lines()
+        rows = lines.selectExpr("line_no", "line", "spark_partition_id()").collect()
+    assert sorted(row[:2] for row in rows) == list(enumerate(LINES, 1))
+    assert len({row[2] for row in rows}) > 1
+
+
+def test_every_codec_is_read(spark, tmp_path):
+    files = {
+        "a.nt.gz": gzip.compress(TEXT[:99]) + gzip.compress(TEXT[99:]),
+        "a.nt.zst": pa.compress(TEXT, "zstd", asbytes=True),
+        "a.nt.deflate": zlib.compress(TEXT),
+    }
+    for codec in ("snappy", "lz4"):
+        statements = store(spark, [quad("s", "p", "o")])
+        write_triples(statements, f"{tmp_path}/{codec}.nt", compression=codec)
+    assert read_triples(spark, write_files(tmp_path, files)).count() == 3 * len(LINES) + 2
 
-SOUND = (
-    "<http://e/s> <x:p> _:b-1 .",
-    r'_:a <x:p> "é\n\u00e9\"" <x:g> .',
-    '<x:s> <x:p> "1"^^<x:t> _:g .\r',
-    '<x:s> <x:p> "a"@en-GB . # note',
-)
-MARKS = ("", *' \t\r\x00\x7f"<>\\_:.-@^#{`Dué\u00d7\ufeff')
 
+def test_a_split_file_that_is_not_in_its_codec_is_reported(spark, tmp_path):
+    packed = bz2.compress(TEXT, 1)
+    files = {"false.nt.bz2": TEXT, "cut.nt.bz2": packed[:-5000], "false.nt.zst": TEXT[:900]}
+    with settings(spark, SMALL_SPLITS):
+        checked = validate_folder(spark, write_files(tmp_path, files), decompress=True)
+        assert bag(checked) == bag((name, "Cannot read file", None) for name in files)
+        with pytest.raises(Exception, match="Cannot read file .*false.nt.bz2"):
+            read_triples(spark, f"{tmp_path}/false.nt.bz2", strict_parsing=False).count()
 
-def respellings(line: str) -> set[str]:
-    places = range(len(line) + 1)
-    return {line[:at] + mark + line[at + n :] for at in places for mark in MARKS for n in (0, 1)}
 
+@pytest.mark.parametrize(("name", "pack"), [("a b.nt", bytes), ("a.nt.bz2", bz2.compress)])
+def test_a_failure_starts_the_count_that_names_its_line(spark, tmp_path, name, pack):
+    folder = write_files(tmp_path, {name: pack(TEXT * 2 + b"junk: here\n" + TEXT)})
+    with settings(spark, SMALL_SPLITS), pytest.raises(InvalidLineError) as raised:
+        with naming_lines(spark):
+            read_triples(spark, folder, count_ahead=False).where("subject = 'x:1'").count()
+    assert str(raised.value) == f"Invalid syntax in file:{folder}/{name} at line 24001: junk: here"
 
-@pytest.mark.parametrize("path", ["a.nt", "a.nq"])
-def test_the_screen_refuses_exactly_what_the_parser_refuses(spark, path):
-    lines = sorted(set().union(*map(respellings, SOUND)))
-    frame = spark.createDataFrame(pa.table({"path": [path] * len(lines), "line": lines}))
-    for line, verdict in parse_lines(frame).select("line", "verdict").collect():
-        screened = are_sound(pa.array([line.encode()]), graphs=path == "a.nq")
-        assert screened == (verdict not in REFUSED_WHEN_STRICT), line
+
+def test_naming_lines_costs_nothing_else_and_hides_no_other_error(spark):
+    with jobs_started(spark) as started, naming_lines(spark):
+        pass
+    assert not started
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"), naming_lines(spark):
+        spark.range(1).selectExpr("1 / id").collect()
+
+
+def test_files_of_one_split_are_never_counted_ahead(spark, tmp_path):
+    folder = write_files(tmp_path, {f"{n}.nt": LINES[n] for n in range(5)})
+    assert physical_plan(read_triples(spark, folder)).count("MapPartitions") == 1
+
+
+@pytest.mark.parametrize(
+    ("use", "built"),
+    [
+        (lambda read: read, {"graph", "subject", "predicate", "object", "object_datatype"}),
+        (lambda read: read.select("object_lang", "predicate"), {"predicate"}),
+        (lambda read: read.where("subject = 'x:1'").select("object"), {"subject", "object"}),
+        (lambda read: read.groupBy().count(), set()),
+    ],
+)
+def test_a_plain_select_builds_only_its_terms_and_checks_all(spark, tmp_path, use, built):
+    folder = write_files(tmp_path, {"a.nq": '<x:s> <x:p> "1"^^<x:a b> .'})
+    result = use(read_triples(spark, folder))
+    plan = physical_plan(result)
+    assert plan.count("regexp_extract_all") == len(built)
+    assert set(re.findall(r"AS _(graph|subject|predicate|object\w*)#", plan)) <= built
+    with pytest.raises(Exception, match="Invalid syntax"):
+        result.collect()

@@ -11,8 +11,9 @@ from tripleframe.mapping.reader import parse_mapping
 from tripleframe.session import build_session
 from tripleframe.sinks.files import write_triples
 from tripleframe.sources.documents import ReadOptions, check_documents, document_statements
-from tripleframe.sources.files import read_triples
+from tripleframe.sources.files import naming_lines, read_output, read_triples
 from tripleframe.sources.lines import line_statements
+from tripleframe.sources.listing import list_data_files
 from tripleframe.sql import rdf_sql, register_functions
 
 # Tasks carry the few helpers that they call, so executors need no copy of the package.
@@ -26,10 +27,13 @@ __all__ = [
     "document_statements",
     "export_triples",
     "line_statements",
+    "list_data_files",
     "load_mapping",
     "map_rows",
     "map_tables",
+    "naming_lines",
     "parse_mapping",
+    "read_output",
     "rdf_sql",
     "read_triples",
     "register_functions",

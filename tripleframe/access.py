@@ -1,69 +1,149 @@
-"""Reach files from Python tasks, which have no session and so no Hadoop file system."""
+"""List, read and write the files that a table names, on the executors.
 
-import os
-from collections.abc import Iterator
-from contextlib import contextmanager
-from urllib.parse import urlsplit
+Everything goes through Hadoop's file systems with the session's settings, so every store, mount and
+credential that Spark can use works here. Unlike Spark's file sources, these functions hide no name,
+read any byte range, and never bring the names to the driver.
+"""
+
+import io
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import SparkSession
-
-from tripleframe.errors import UNREADABLE_FILE, UnreadableFileError
-
-# The options of Arrow's S3 client, and the Hadoop settings that say the same.
-_S3_OPTIONS = {
-    "access_key": "fs.s3a.access.key",
-    "secret_key": "fs.s3a.secret.key",
-    "session_token": "fs.s3a.session.token",
-    "endpoint_override": "fs.s3a.endpoint",
-    "region": "fs.s3a.endpoint.region",
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripleframe import jvm
+from tripleframe.errors import UNREADABLE_FILE, TripleframeError, UnreadableFileError
+from tripleframe.storage import materialize, names_in, qualified, work_folder
+
+_HADOOP_SETTINGS = {
+    # The usual local file system hides checksum files, and cannot open a name with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    # Mounts are looked up afresh, share their targets' clients, and are listed like their targets.
+    "fs.viewfs.impl.disable.cache": "true",
+    "fs.viewfs.enable.inner.cache": "false",
+    "fs.viewfs.mount.links.as.symlinks": "false",
 }
-_HDFS_SETTINGS = r"^(dfs\.|fs\.viewfs\.mounttable\.|hadoop\.security\.authentication$)"
-
-
-class FileAccess:
-    """Opens files with a session's storage settings. It is small, and travels with a task."""
-
-    def __init__(self, spark: SparkSession):
-        hadoop = spark._jsparkSession.sessionState().newHadoopConf()
-        self._s3 = {option: hadoop.get(key) for option, key in _S3_OPTIONS.items()}
-        self._hdfs = dict(hadoop.getValByRegex(_HDFS_SETTINGS))
-        self._stores: dict[str, tuple[fs.FileSystem, str]] = {}
-
-    def locate(self, path: str) -> tuple[fs.FileSystem, str]:
-        """The Arrow file system of ``path``, and its location there."""
-        scheme, remote, rest = path.partition("://")
-        if not remote or scheme == "file":
-            return fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
-        authority, _, inside = rest.partition("/")
-        if (store := f"{scheme}://{authority}/") not in self._stores:
-            self._stores[store] = self._connect(store)
-        system, top = self._stores[store]
-        return system, f"{top.rstrip('/')}/{inside}"
-
-    @contextmanager
-    def open(self, path: str, codec: str | None = None) -> Iterator[pa.NativeFile]:
-        """Read a file, through ``codec`` if one is given.
-
-        A file that is gone, forbidden or not in that codec raises :class:`UnreadableFileError`.
-        Other trouble with the store is not the file's fault, and is left to a retry of the task.
-        """
-        system, location = self.locate(path)
-        faults = (FileNotFoundError, PermissionError)
-        try:
-            with system.open_input_file(location) as raw:
-                faults = OSError if codec else faults
-                yield pa.CompressedInputStream(raw, codec) if codec else raw
-        except faults as error:
-            raise UnreadableFileError(f"{UNREADABLE_FILE} {path}: {error}") from error
-
-    def _connect(self, store: str) -> tuple[fs.FileSystem, str]:
-        address = urlsplit(store)
-        if address.scheme in ("s3", "s3a"):
-            options = {option: value for option, value in self._s3.items() if value}
-            return fs.S3FileSystem(**options), address.netloc
-        if address.scheme in ("hdfs", "viewfs"):
-            host = f"{address.scheme}://{address.hostname}" if address.hostname else "default"
-            return fs.HadoopFileSystem(host, address.port or 0, extra_conf=self._hdfs), ""
-        return fs.FileSystem.from_uri(store)
+_WHOLE = {"codec": "string(NULL)", "start": "0L", "end": "bigint(NULL)"}
+_CHUNK_SCHEMA = "position long, content {}, ends_range boolean, failure string"
+
+
+def mount(spark: SparkSession, name: str, **folders: str) -> str:
+    """Show ``folders``, from any stores, side by side under one address, which is returned."""
+    for link, folder in folders.items():
+        spark.conf.set(f"fs.viewfs.mounttable.{name}.link./{link}", qualified(spark, folder, True))
+    return f"viewfs://{name}"
+
+
+def walk(folders: DataFrame, names_per_task: int) -> DataFrame:
+    """Match each row's ``pattern`` below its ``file``, a folder, and give each match its ``size``.
+
+    Folders are listed page by page. Once a task has seen ``names_per_task`` names, it returns the
+    further folders that it meets, each with the ``pattern`` that is left to match there.
+    """
+    function = _function(folders.sparkSession, "ListFiles").sharing(names_per_task)
+    schema = "file string, pattern string, size long"
+    return jvm.map_partitions(folders.select("file", "pattern"), function, schema)
+
+
+def read_bytes(ranges: DataFrame) -> DataFrame:
+    """Read each row's ``file``, through any ``codec``, from any ``start`` up to any ``end``.
+
+    The row is repeated, in order, for each chunk of ``content``, with the chunk's ``position`` in
+    the range and whether it ``ends_range``. A file that is null, gone, forbidden or not in its
+    codec ends in a row with that ``failure`` and no content. Other trouble with the store is not
+    the file's fault, and is left to a retry of the task.
+    """
+    return _read(ranges, "ReadBytes", "binary")
+
+
+def read_line_chunks(splits: DataFrame) -> DataFrame:
+    """Like :func:`read_bytes`, but the ``content`` is an array of lines, which positions count.
+
+    Lines end at line feeds. Splits that cover a plain or bzip2 file hold each of its lines once.
+    """
+    return _read(splits, "ReadLines", "array<binary>")
+
+
+def failure_message() -> Column:
+    return F.concat(F.lit(f"{UNREADABLE_FILE} "), "file", F.lit(": "), "failure")
+
+
+class RangeReader(io.RawIOBase):
+    """The bytes of one range, for a Python task. A failure raises :class:`UnreadableFileError`."""
+
+    def __init__(self, first: dict, others: Iterator[dict]):
+        self.row, self._others = first, others
+        self._begin(first)
+
+    @staticmethod
+    def all_in(batches: Iterable[pa.RecordBatch]) -> Iterator["RangeReader"]:
+        """A reader for each range in the rows of :func:`read_bytes`, valid until the next."""
+        chunks = (row for batch in batches for row in _rows(batch))
+        for first in chunks:
+            yield (reader := RangeReader(first, chunks))
+            while not reader._chunk["ends_range"]:
+                reader._chunk = next(chunks)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (count := self._content.readinto(buffer)) and not self._chunk["ends_range"]:
+            self._begin(next(self._others))
+        if failure := self._chunk["failure"]:
+            raise UnreadableFileError(f"{UNREADABLE_FILE} {self.row['file']}: {failure}")
+        return count
+
+    def _begin(self, chunk: dict) -> None:
+        self._chunk, self._content = chunk, io.BytesIO(chunk.pop("content"))
+
+
+def write_files(pieces: DataFrame, folder: str) -> DataFrame:
+    """Write each ``name``'s ``content`` as a file in a new or empty folder.
+
+    A name's rows must follow each other in one partition. A file appears only once it is complete,
+    and a retried task writes the same names, so nothing is lost or doubled. The result is a stored
+    table of each ``file`` with its ``size`` and the number of ``pieces`` in it.
+    """
+    spark, name = pieces.sparkSession, F.col("name")
+    if names_in(spark, folder := qualified(spark, folder)):
+        raise TripleframeError(f"{folder} is not empty")
+    refusal = F.raise_error(F.concat(name, F.lit(f" lies outside {folder}")))
+    file = F.concat(F.lit(f"{folder}/"), name)
+    rows = pieces.select(
+        F.when(name.rlike(r"(?:\A|/)\.\.(?:/|\z)"), refusal).otherwise(file),
+        F.col("content").cast("binary"),
+    )
+    with work_folder(spark, folder) as drafts:
+        function = _function(spark, "WriteFiles").through(drafts)
+        schema = "file string, size long, pieces long"
+        return materialize(jvm.map_partitions(rows, function, schema))
+
+
+def register_file_content(spark: SparkSession, name: str) -> None:
+    """Register a SQL function that gives the bytes of a small file; null if there is none."""
+    binary = spark._jvm.org.apache.spark.sql.types.DataTypes.BinaryType
+    spark._jsparkSession.udf().register(name, _function(spark, "ReadSmallFile"), binary)
+
+
+def _read(ranges: DataFrame, reader: str, content_type: str) -> DataFrame:
+    absent = [f"{value} AS {name}" for name, value in _WHOLE.items() if name not in ranges.columns]
+    ranges = ranges.selectExpr("*", *absent)
+    schema = f"{ranges.schema.toDDL()}, {_CHUNK_SCHEMA.format(content_type)}"
+    return jvm.map_partitions(ranges, _function(ranges.sparkSession, reader), schema)
+
+
+def _rows(batch: pa.RecordBatch, at_once: int = 16) -> Iterator[dict]:
+    for start in range(0, len(batch), at_once):
+        yield from batch.slice(start, at_once).to_pylist()
+
+
+def _function(spark: SparkSession, name: str) -> JavaObject:
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+    for key, value in _HADOOP_SETTINGS.items():
+        hadoop.set(key, value)
+    settings = spark._jvm.org.apache.spark.util.SerializableConfiguration(hadoop)
+    return jvm.new_instance(spark, name).using(spark._jsc.broadcast(settings))

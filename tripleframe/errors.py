@@ -24,6 +24,14 @@ class UnreadableFileError(TripleframeError):
     """A listed file cannot be opened or decompressed."""
 
 
+class InvalidLineError(TripleframeError):
+    """A strict read has met a malformed line, which is number ``line_no`` in the file ``path``."""
+
+    def __init__(self, path: str, line_no: int, line: str):
+        super().__init__(f"{INVALID_SYNTAX} in {path} at line {line_no}: {line}")
+        self.path, self.line_no = path, line_no
+
+
 class ExportError(TripleframeError):
     """An export cannot run. ``outcome`` is the short code under which reports list the cause."""
 

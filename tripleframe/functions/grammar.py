@@ -62,34 +62,33 @@ def string_body(quote: str) -> str:
 
 
 BLANK_LABEL = f"[0-9_{NAME_START}]" + run_of(ascii_letters + digits, rf"\.*+[{NAME_PART}]")
+_QUOTED = '"{}"'.format(string_body('"'))
 
 
 def line_pattern(allow_spaces: bool, graphs: bool) -> str:
     """A line of N-Quads or, without ``graphs``, of N-Triples."""
     gap = r"[ \t]*+"
     has_scheme = r"(?=https?:|[A-Za-z \\][A-Za-z0-9+.\- \\]*+:)"
-    iri = f"<{has_scheme}({iri_body(allow_spaces)})>"
-    node = f"(?:{iri}|(_):({BLANK_LABEL}))"
-    string = '(")({})"'.format(string_body('"'))
-    literal = rf"{string}{gap}(?:\^\^{gap}{iri}|@({LANGUAGE_TAG}))?"
+    iri = f"<{has_scheme}{iri_body(allow_spaces)}>"
+    node = f"({iri}|_:{BLANK_LABEL})"
+    literal = rf"({_QUOTED}){gap}(?:(\^\^){gap}({iri})|(@{LANGUAGE_TAG}))?"
     graph = f"{node}?{gap}" if graphs else ""
-    statement = rf"{node}{gap}{iri}{gap}(?:{node}|{literal}){gap}{graph}\.{gap}"
+    statement = rf"{node}{gap}({iri}){gap}(?:{node}|{literal}){gap}{graph}\.{gap}"
     return rf"\uFEFF?{gap}(?:{statement})?(?:#[^\r\n]*+)?\r?"
 
 
 def plain_line_pattern(graphs: bool) -> str:
-    """The usual spelling of a sound line, for Arrow, whose patterns cannot look ahead."""
-    iri = r"""<[A-Za-z][A-Za-z0-9+.\-]*:[^\x00-\x20<>"{}|^`\\]*>"""
-    node = rf"(?:{iri}|_:[A-Za-z0-9_][A-Za-z0-9_\-]*)"
-    text = rf"""(?:[^"\\\n\r]|\\[tbnrf"'\\]|\\u[0-9A-CEFa-cef]{HEX}{{3}})*"""
-    literal = rf'"{text}"(?:\^\^{iri}|@[A-Za-z]+(?:-[A-Za-z0-9]+)*)?'
+    """The usual spelling of a sound line: one space after each term, and no comment."""
+    iri = f"<(?:http:|{IRI_SCHEME}){iri_body(allow_spaces=False)}>"
+    node = f"(?:{iri}|_:{BLANK_LABEL})"
+    literal = rf"{_QUOTED}(?:\^\^{iri}|@{LANGUAGE_TAG})?"
     graph = f"(?: {node})?" if graphs else ""
-    return rf"\A{node} {iri} (?:{node}|{literal}){graph} \.\r?\z"
+    return rf"{node} {iri} (?:{node}|{literal}){graph} \.\r?"
 
 
-# A blank line, a comment or one statement, whose IRIs may hold spaces. Its groups are, in order:
-#   subject    IRI, "_", label
-#   predicate  IRI
-#   object     IRI, "_", label, opening quote, text, datatype, language
-#   graph      IRI, "_", label
+NO_STATEMENT = r"\uFEFF?[ \t]*+(?:#[^\r\n]*+)?\r?"
+
+# A blank line, a comment or one statement, whose IRIs may hold spaces. Its groups are, as written:
+# the subject, the predicate, an object that is a node, a literal's string, "^^", its datatype, its
+# language, and the graph.
 NQUADS_LINE = line_pattern(allow_spaces=True, graphs=True)

@@ -11,15 +11,14 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleframe.errors import NOT_RDF_XML, UNKNOWN_FILE_TYPE
+from tripleframe.errors import NOT_RDF_XML, UNKNOWN_FILE_TYPE, UNREADABLE_FILE
 from tripleframe.loading.quarantine import LoadResult, Routing
 from tripleframe.model import TERM_COLUMNS
 from tripleframe.sources import lines
 from tripleframe.sources.documents import EXPANDED
 from tripleframe.sources.files import PIECE_BYTES, RdfFiles
-from tripleframe.sources.splits import Numbering
 from tripleframe.storage import materialize
-from tripleframe.syntaxes import LINE_SYNTAXES, dump_syntax_of
+from tripleframe.syntaxes import LINE_SYNTAXES, NESTED_SYNTAXES, dump_syntax_of
 
 _DUMP_ROUTING = Routing(("source", *TERM_COLUMNS), ("source", "line_no", "line"))
 _CRAWL_ROUTING = Routing(("source", *TERM_COLUMNS), ("source", "error", "error_line"))
@@ -77,20 +76,31 @@ def validate_folder(
 
 
 def crawl_records(
-    files: RdfFiles, columns: Sequence[str] = TERM_COLUMNS, piece_bytes: int = PIECE_BYTES
+    files: RdfFiles,
+    columns: Sequence[str] = TERM_COLUMNS,
+    piece_bytes: int = PIECE_BYTES,
+    line_by_line: bool = False,
 ) -> DataFrame:
     """A record with the ``error`` of each unreadable file, and the other files' statements.
 
-    Without ``columns``, the statements are left out.
+    Without ``columns``, the statements are left out. With ``line_by_line``, a malformed line of a
+    dump costs only itself, as in :func:`load_dumps`.
     """
     unknown = files.table.where("syntax IS NULL").withColumn("error", F.lit(UNKNOWN_FILE_TYPE))
-    nested = files.records(EXPANDED, columns, piece_bytes)
-    parts = [nested.where("is_statement OR error IS NOT NULL"), unknown]
-    if files.holds(*LINE_SYNTAXES):
+    blanks = {name: F.lit(None).cast("string") for name in columns}
+    parts = [unknown.withColumns(blanks | {"error_line": F.lit(None).cast("long")})]
+    if files.holds(*NESTED_SYNTAXES):
+        nested = files.records(EXPANDED, columns, piece_bytes)
+        parts.append(nested.where("is_statement OR error IS NOT NULL"))
+    if files.holds(*LINE_SYNTAXES) and line_by_line:
+        is_cut_short = F.col("line").isNull()
+        kept = lines.parse_lines(files.lines(numbered=False)).where(line_loads() | is_cut_short)
+        parts.append(kept.withColumn("error", F.when(is_cut_short, UNREADABLE_FILE)))
+    elif files.holds(*LINE_SYNTAXES):
         failing = materialize(lines.failing_files(files.lines()))
         parts.append(failing)
         if columns:
-            parts.append(lines.sound_file_statements(files.lines(Numbering.NONE), failing))
+            parts.append(lines.sound_file_statements(files.lines(numbered=False), failing))
     records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return records.select("path", "syntax", "error", "error_line", *columns)
 

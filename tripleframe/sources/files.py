@@ -1,23 +1,35 @@
-"""RDF files in a local folder, in HDFS or in an object store."""
+"""RDF files on any store that Spark can open."""
 
 import math
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleframe.errors import UNKNOWN_FILE_TYPE, UNREADABLE_FILE, FileTypeError, NoFilesError
+from tripleframe.errors import (
+    INVALID_SYNTAX,
+    UNKNOWN_FILE_TYPE,
+    UNREADABLE_FILE,
+    FileTypeError,
+    InvalidLineError,
+    NoFilesError,
+)
 from tripleframe.model import EXTENDED_COLUMNS, STATEMENT_COLUMNS, TERM_COLUMNS
 from tripleframe.sources.documents import MISSING_CONTENT, ReadOptions, statements_or_fail
 from tripleframe.sources.lines import line_statements
-from tripleframe.sources.listing import list_files
+from tripleframe.sources.listing import list_data_files, list_files
 from tripleframe.sources.pieces import cut_files, parse_pieces, unpack_large
-from tripleframe.sources.splits import Numbering, read_lines
+from tripleframe.sources.splits import count_lines_before, read_lines
 from tripleframe.storage import qualified
 from tripleframe.syntaxes import (
     LINE_SYNTAXES,
     NESTED_SYNTAXES,
+    RDFXML,
     codec_of,
     stored_name,
     syntax_of,
@@ -33,6 +45,10 @@ _SPLITS_PER_TASK = 8
 # A file in pieces is parsed twice, which pays once it is the work of this many tasks.
 _SHARES_READ_WHOLE = 4
 
+_PLACE_IN_SPLIT = re.compile(
+    rf"{INVALID_SYNTAX} in (.+?) at line (\d+) after byte (\d+): (.*?)(?: SQLSTATE: \w+)?$", re.M
+)
+
 
 def read_triples(
     spark: SparkSession,
@@ -43,6 +59,8 @@ def read_triples(
     file_type: str | None = None,
     columns: Sequence[str] | None = None,
     extended: bool = False,
+    committed_only: bool = False,
+    count_ahead: bool = True,
     piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Read a file, a folder or a pattern as one statement table, repeats kept.
@@ -53,19 +71,22 @@ def read_triples(
     file_type: read every file in this syntax instead of the one its ending names.
     columns: the columns to return, in order. The default is the six statement columns.
     extended: by default, also return the three kinds, which writers need, and ``source``.
+    committed_only: read only what a Spark job has committed there, as ``list_data_files`` says.
+    count_ahead: before a strict read splits a dump, count its lines, so that any error knows its
+        line. If off, a dump is read just once, and :func:`naming_lines` counts after a failure.
     piece_bytes: the most of a Turtle, TriG or RDF/XML file to read at once. It changes no result.
     """
     options = ReadOptions(strict_parsing, prefix_expansion, file_type, recover=not strict_parsing)
     if columns is None:
         columns = EXTENDED_COLUMNS if extended else STATEMENT_COLUMNS
-    files = RdfFiles.matching(
-        spark, path, syntax=lambda name: syntax_of(name, file_type), decompress=True
-    )
+    listing = list_data_files(spark, path, committed_only).where("left_out IS NULL")
+    files = RdfFiles(listing, lambda name: syntax_of(name, file_type), decompress=True)
+    files.require_any(path)
     files.require_known_syntaxes()
     parts = []
     if files.holds(*LINE_SYNTAXES):
-        numbering = Numbering.MALFORMED if strict_parsing else Numbering.NONE
-        parts.append(line_statements(files.lines(numbering, tolerant=False), strict_parsing))
+        lines = files.lines(count_ahead and strict_parsing, tolerant=False)
+        parts.append(line_statements(lines, strict_parsing))
     if files.holds(*NESTED_SYNTAXES):
         terms = [name for name in TERM_COLUMNS if name in columns] or ["subject"]
         parts.append(statements_or_fail(files.records(options, terms, piece_bytes)))
@@ -73,6 +94,29 @@ def read_triples(
     return reduce(DataFrame.union, named)
 
 
+def read_output(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Read back, in one pass, what a writer has committed to a folder."""
+    return read_triples(spark, folder, committed_only=True, count_ahead=False, **options)
+
+
+@contextmanager
+def naming_lines(spark: SparkSession) -> Iterator[None]:
+    """Let a strict read that did not count ahead fail with its line, in an ``InvalidLineError``.
+
+    The task that meets a bad line knows only its place in the split. Here that failure starts a
+    parallel count of the splits before it, so sound dumps never pay for line numbers.
+    """
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if (place := _PLACE_IN_SPLIT.search(str(error))) is None:
+            raise
+        file, line, start, text = place.groups()
+        listing = spark.range(1).select(F.lit(file), F.lit(int(start)).cast("long"))
+        before = RdfFiles(listing.toDF("file", "size"), decompress=True).lines_before(int(start))
+        raise InvalidLineError(file, before + int(line), text) from error
+
+
 class RdfFiles:
     """The files of a listing, each with the ``syntax`` of its name. Only totals leave the cluster.
 
@@ -101,24 +145,31 @@ class RdfFiles:
     @classmethod
     def matching(cls, spark: SparkSession, pattern: str, **options) -> "RdfFiles":
         files = cls(list_files(spark, pattern), **options)
-        if not files._totals:
-            raise NoFilesError(f"No files found matching: {pattern}")
+        files.require_any(pattern)
         return files
 
     def holds(self, *syntaxes: str | None) -> bool:
         return not self._totals.keys().isdisjoint(syntaxes)
 
+    def require_any(self, pattern: str) -> None:
+        if not self._totals:
+            raise NoFilesError(f"No files found matching: {pattern}")
+
     def require_known_syntaxes(self) -> None:
         if self.holds(None):
             example = self._totals[None].first_path
             raise FileTypeError(f"{UNKNOWN_FILE_TYPE} for {example}. Name it with file_type")
 
-    def lines(self, numbering: Numbering = Numbering.ALL, tolerant: bool = True) -> DataFrame:
-        """``path``, ``syntax``, ``line_no`` and ``line`` of the N-Triples and N-Quads files."""
-        largest = self._spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-        tasks, task_bytes = self._share(self._totals, LINE_SYNTAXES, largest)
-        split_bytes = math.ceil(task_bytes / _SPLITS_PER_TASK)
-        return read_lines(self._of(LINE_SYNTAXES), split_bytes, tasks, tolerant, numbering)
+    def lines(self, numbered: bool = True, tolerant: bool = True) -> DataFrame:
+        """The N-Triples and N-Quads files, as ``read_lines`` gives them."""
+        tasks, split_bytes = self._splitting(LINE_SYNTAXES)
+        count_ahead = numbered and _largest(self._totals, LINE_SYNTAXES) > split_bytes
+        return read_lines(self._of(LINE_SYNTAXES), split_bytes, tasks, tolerant, count_ahead)
+
+    def lines_before(self, split_start: int) -> int:
+        """How many lines of the only file belong to the splits before ``split_start``."""
+        tasks, split_bytes = self._splitting(list(self._totals))
+        return count_lines_before(self.table, split_start, split_bytes, tasks)
 
     def records(
         self,
@@ -136,11 +187,12 @@ class RdfFiles:
         step = 2 * math.ceil(min(piece_bytes, share) / 2)
         whole = max(step, min(piece_bytes, _SHARES_READ_WHOLE * share))
         if any(totals[syntax].compressed for syntax in totals.keys() & NESTED_SYNTAXES):
-            files = unpack_large(files.repartition(tasks), whole)
+            files = unpack_large(files, whole, tasks)
             tasks, _ = self._share(totals := _totals(files), NESTED_SYNTAXES, PIECE_BYTES)
-        if any(totals[syntax].largest > whole for syntax in totals.keys() & NESTED_SYNTAXES):
+        if _largest(totals, NESTED_SYNTAXES) > whole:
             tasks = max(tasks, self._spark.sparkContext.defaultParallelism)
-            pieces = cut_files(files.where(F.col("size") > whole), options, step, tasks)
+            has_xml = _largest(totals, [RDFXML]) > whole
+            pieces = cut_files(files.where(F.col("size") > whole), options, step, tasks, has_xml)
             uncut = files.where(F.col("size") <= whole)
             files = pieces.unionByName(uncut, allowMissingColumns=True)
         records = parse_pieces(files.repartition(tasks), options, columns)
@@ -149,6 +201,12 @@ class RdfFiles:
     def _of(self, syntaxes: Sequence[str]) -> DataFrame:
         return self.table.where(F.col("syntax").isin(*syntaxes))
 
+    def _splitting(self, syntaxes: Sequence[str]) -> tuple[int, int]:
+        """How many tasks read these files line by line, and how many bytes a split has."""
+        largest = self._spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        tasks, task_bytes = self._share(self._totals, syntaxes, largest)
+        return tasks, math.ceil(task_bytes / min(tasks, _SPLITS_PER_TASK))
+
     def _share(self, totals: dict, syntaxes: Sequence[str], largest: int) -> tuple[int, int]:
         """How many tasks read these files, and how many bytes each, as Spark plans a scan."""
         work = sum(totals[syntax].work for syntax in totals.keys() & syntaxes)
@@ -157,6 +215,10 @@ class RdfFiles:
         return max(math.ceil(work / each), 1), each
 
 
+def _largest(totals: dict, syntaxes: Sequence[str]) -> int:
+    return max((totals[syntax].largest for syntax in totals.keys() & syntaxes), default=0)
+
+
 def _totals(files: DataFrame) -> dict:
     summaries = files.groupBy("syntax").agg(
         F.sum(F.col("size") + _OPEN_COST).alias("work"),

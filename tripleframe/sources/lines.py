@@ -1,21 +1,27 @@
 """N-Triples and N-Quads lines as statements.
 
-One regular expression validates and splits each line in the JVM. Lines are independent of each
-other, so nothing here shuffles, and the same functions serve batches and streams.
+A regular expression judges each line, and each column is then cut from it by an expression of its
+own. A plain ``select`` therefore builds only the wanted columns, while all text is still checked.
+Nothing here shuffles or leaves the JVM, and the same functions serve batches and streams.
 
 Every function takes a frame with the columns ``path`` and ``line``. An optional ``syntax`` column
-overrides the ending ``.nt`` or ``.nq``. Other rows are left out; other columns are carried along. A
-line that the file reader has already cut into ``plain_fields`` is not matched again.
+overrides the ending ``.nt`` or ``.nq``. Other rows are left out; other columns are carried along.
 """
 
-from functools import cache
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleframe.errors import INVALID_SYNTAX, UNREADABLE_FILE
 from tripleframe.functions.escapes import matches_whole, unescape
-from tripleframe.functions.grammar import NQUADS_LINE, line_pattern
+from tripleframe.functions.grammar import (
+    NO_STATEMENT,
+    NQUADS_LINE,
+    line_pattern,
+    plain_line_pattern,
+)
 from tripleframe.model import BLANK, IRI, LITERAL
 from tripleframe.operators.joins import splittable_join
 from tripleframe.storage import materialize
@@ -30,29 +36,16 @@ BAD_SYNTAX = "bad_syntax"
 REFUSED_WHEN_STRICT = (SPACE_IN_IRI, BAD_SYNTAX)
 KEPT_WHEN_LENIENT = (STATEMENT, SPACE_IN_IRI)
 
-_PLAIN = "plain_fields"
-_LINE = rf"\A(?:{NQUADS_LINE}\z|(?s:(.).*+))"
-
-# The groups of _LINE that fill each field. A mark is the first character of a blank node or a
-# literal, and junk that of a line which is no statement. No field can hold a line feed of its own,
-# except junk, which therefore comes last.
-_FIELDS = {
-    "subject": "$1$3",
-    "subject_mark": "$2",
-    "predicate": "$4",
-    "object": "$5$7$9",
-    "object_mark": "$6$8",
-    "object_datatype": "$10",
-    "object_lang": "$11",
-    "graph": "$12$14",
-    "graph_mark": "$13",
-    "junk": "$15",
-}
+# A statement in the usual spelling, which can be cut as it stands.
+_PLAIN = "plain"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add a ``verdict`` to every line, and the term columns, which only kept lines fill rightly."""
-    return _judged(lines).withColumns(_terms()).drop("fields")
+    """Add a ``verdict`` to every line, and the term columns, which only kept lines fill."""
+    judged = _with_form(lines)
+    plain = F.when(F.col("form").isin(_PLAIN, *KEPT_WHEN_LENIENT), _plain_spelling())
+    verdict = F.when(F.col("form") == _PLAIN, STATEMENT).otherwise(F.col("form"))
+    return _with_terms(judged.withColumn("verdict", verdict), F.array(plain))
 
 
 def line_statements(lines: DataFrame, strict_parsing: bool = True) -> DataFrame:
@@ -61,20 +54,17 @@ def line_statements(lines: DataFrame, strict_parsing: bool = True) -> DataFrame:
     A strict read fails on the first malformed line. A lenient one accepts spaces in IRIs and drops
     the lines that are malformed in any other way.
     """
-    verdict, kept = F.col("verdict"), F.array("fields")
+    form, accepted = F.col("form"), (STATEMENT,) if strict_parsing else KEPT_WHEN_LENIENT
+    kept = F.when(form.isin(_PLAIN, *accepted), F.array(_plain_spelling()))
     if strict_parsing:
-        kept = F.when(verdict == STATEMENT, kept).when(verdict != EMPTY, _syntax_error(lines))
-    else:
-        kept = F.when(verdict.isin(*KEPT_WHEN_LENIENT), kept)
-    # Inside a generator, the check is neither pruned by a count nor overtaken by a later filter.
-    checked = _judged(lines).withColumn("fields", F.explode(kept))
-    return checked.withColumns(_terms()).drop("line", "fields", "verdict")
+        kept = kept.when(form != EMPTY, _syntax_error(lines))
+    return _with_terms(_with_form(lines), kept).drop("line")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that a strict read refuses, each with its verdict as ``reason``."""
     refused = parse_lines(lines).where(F.col("verdict").isin(*REFUSED_WHEN_STRICT))
-    return refused.select(*lines.drop(_PLAIN).columns, F.col("verdict").alias("reason"))
+    return refused.select(*lines.columns, F.col("verdict").alias("reason"))
 
 
 def check_line_files(lines: DataFrame) -> DataFrame:
@@ -96,18 +86,11 @@ def check_line_files(lines: DataFrame) -> DataFrame:
 
 
 def failing_files(lines: DataFrame) -> DataFrame:
-    """The ``path``, ``syntax``, ``error`` and ``error_line`` of each file with a malformed line.
-
-    Lines are only matched here, not taken apart.
-    """
-    triple, quad = (matches_whole(F.col("line"), line_pattern(False, g)) for g in (False, True))
-    sound = F.when(F.col("syntax") == NTRIPLES, triple).otherwise(quad) & F.is_valid_utf8("line")
-    if _PLAIN in lines.columns:
-        sound = F.col(_PLAIN).isNotNull() | sound
+    """The ``path``, ``syntax``, ``error`` and ``error_line`` of each file with a malformed line."""
     is_read = F.bool_and(F.col("line").isNotNull())
     return (
-        _in_line_syntax(lines)
-        .where(~F.coalesce(sound, F.lit(False)))
+        _with_form(lines)
+        .where(F.col("form").isin(*REFUSED_WHEN_STRICT))
         .groupBy("path", "syntax")
         .agg(
             F.when(is_read, INVALID_SYNTAX).otherwise(UNREADABLE_FILE).alias("error"),
@@ -134,66 +117,84 @@ def _in_line_syntax(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("syntax").isin(*LINE_SYNTAXES))
 
 
-def _judged(lines: DataFrame) -> DataFrame:
-    """The lines with their ``fields`` and ``verdict``."""
-    joined = F.regexp_replace("line", _LINE, "\n".join(_FIELDS.values()))
-    fields, verdict = F.split(joined, "\n", len(_FIELDS)), _verdict()
-    if _PLAIN in lines.columns:
-        known = F.array(*(f"{_PLAIN}.{name}" for name in _FIELDS if name != "junk"), F.lit(""))
-        is_plain = F.col(_PLAIN).isNotNull()
-        fields = F.when(is_plain, known).otherwise(fields)
-        verdict = F.when(is_plain, STATEMENT).otherwise(verdict)
-    # The generator keeps Catalyst from copying the match into every expression that uses a field.
-    split = _in_line_syntax(lines).withColumn("fields", F.explode(F.array(fields)))
-    return split.withColumn("verdict", verdict).drop(_PLAIN)
+def _with_form(lines: DataFrame) -> DataFrame:
+    # The generator keeps Catalyst from copying the match into every expression that uses it.
+    return _in_line_syntax(lines).withColumn("form", F.explode(F.array(_form())))
 
 
-def _named_fields() -> dict[str, Column]:
-    return {name: F.expr(f"fields[{index}]") for index, name in enumerate(_FIELDS)}
+@cache
+def _form() -> Column:
+    """A line's verdict, or ``_PLAIN``, which nearly all lines reach with a single match."""
+    line = F.col("line")
 
+    def fits(pattern: Callable[[bool], str]) -> Column:
+        triple, quad = (matches_whole(line, pattern(graphs)) for graphs in (False, True))
+        return F.when(F.col("syntax") == NTRIPLES, triple).otherwise(quad)
 
-@cache
-def _verdict() -> Column:
-    field = _named_fields()
-    broken = (
-        F.col("line").isNull()
-        | (field["junk"] != "")
-        | ~F.is_valid_utf8("line")
-        | ((field["graph"] != "") & (F.col("syntax") == NTRIPLES))
-    )
-    spaced = (field["object_mark"] == "") & field["object"].contains(" ")
-    for name in ("subject", "predicate", "object_datatype", "graph"):
-        spaced |= field[name].contains(" ")
     return (
-        F.when(broken, BAD_SYNTAX)
-        .when(field["subject"] == "", EMPTY)
-        .when(spaced, SPACE_IN_IRI)
-        .otherwise(STATEMENT)
+        F.when(~F.is_valid_utf8(line), BAD_SYNTAX)
+        .when(fits(plain_line_pattern), _PLAIN)
+        .when(matches_whole(line, NO_STATEMENT), EMPTY)
+        .when(fits(partial(line_pattern, False)), STATEMENT)
+        .when(fits(partial(line_pattern, True)), SPACE_IN_IRI)
+        .otherwise(BAD_SYNTAX)
     )
 
 
 @cache
-def _terms() -> dict[str, Column]:
-    field = _named_fields()
-
-    def kind(position: str) -> Column:
-        mark = field[f"{position}_mark"]
-        return F.when(mark == "", IRI).when(mark == "_", BLANK).otherwise(LITERAL)
-
-    def if_written(name: str, value: Column) -> Column:
-        return F.when(field[name] != "", value)
-
-    return {
-        "graph": if_written("graph", unescape(field["graph"])),
-        "subject": unescape(field["subject"]),
-        "predicate": unescape(field["predicate"]),
-        "object": unescape(field["object"]),
-        "object_datatype": if_written("object_datatype", unescape(field["object_datatype"])),
-        "object_lang": if_written("object_lang", field["object_lang"]),
-        "graph_kind": if_written("graph", kind("graph")),
-        "subject_kind": kind("subject"),
-        "object_kind": kind("object"),
+def _plain_spelling() -> Column:
+    """A statement as a plain line. Respelling one escapes the spaces inside its terms."""
+    apart = F.regexp_replace("line", rf"\A{NQUADS_LINE}\z", "$1\n$2\n$3$4$5$6$7\n$8\n.")
+    respelled = F.replace(F.replace(apart, F.lit(" "), F.lit(r"\u0020")), F.lit("\n"), F.lit(" "))
+    return F.when(F.col("form") == _PLAIN, F.col("line")).otherwise(respelled)
+
+
+def _with_terms(lines: DataFrame, plain_lines: Column) -> DataFrame:
+    """Give a row for each of ``plain_lines``, with the term columns in place of the ``form``."""
+    # Inside a generator, a check is neither pruned by a count nor overtaken by a later filter.
+    rows = lines.withColumn("_plain", F.explode(plain_lines))
+    for step in _cuts():
+        rows = rows.withColumns(step)
+    return rows.drop("form", *(name for step in _cuts()[:-1] for name in step), "_plain")
+
+
+@cache
+def _cuts() -> list[dict[str, Column]]:
+    """The steps from a plain line to its terms. Only a literal's text holds spaces or quotes."""
+
+    def word(text: Column | str, number: int) -> Column:
+        return F.substring_index(F.substring_index(text, " ", number), " ", -1)
+
+    def bare(term: Column) -> Column:
+        iri = F.substring_index(F.substring_index(term, ">", 1), "<", -1)
+        return F.when(term.endswith(">"), iri).when(term.startswith("_"), F.substr(term, F.lit(3)))
+
+    def kind(term: Column) -> Column:
+        return F.when(term.startswith("<"), IRI).when(term.startswith("_"), BLANK)
+
+    front, rest, tail = F.col("_front"), F.col("_rest"), F.col("_tail")
+    is_literal, ending = rest.startswith('"'), F.substring_index(tail, " ", 1)
+    text = rest.substr(F.lit(2), F.length(rest) - F.length(tail) - 2)
+    escaped = {
+        "graph": bare(word(tail, 2)),
+        "subject": bare(F.substring_index(front, " ", 1)),
+        "predicate": F.substring_index(F.substring_index(front, "<", -1), ">", 1),
+        "object": F.when(is_literal, text).otherwise(bare(ending)),
+        "object_datatype": F.when(tail.startswith("^"), bare(ending)),
     }
+    return [
+        {"_front": F.substring_index("_plain", " ", 2)},
+        {"_rest": F.substr("_plain", F.length(front) + 2)},
+        {"_tail": F.when(is_literal, F.substring_index(rest, '"', -1)).otherwise(rest)},
+        {f"_{name}": value for name, value in escaped.items()},
+        {
+            **{name: unescape(F.col(f"_{name}")) for name in escaped},
+            "object_lang": F.when(tail.startswith("@"), F.substr(ending, F.lit(2))),
+            "graph_kind": kind(word(tail, 2)),
+            "subject_kind": kind(front),
+            "object_kind": kind(rest).when(is_literal, LITERAL),
+        },
+    ]
 
 
 def _line_number(lines: DataFrame) -> Column:
@@ -201,6 +202,9 @@ def _line_number(lines: DataFrame) -> Column:
 
 
 def _syntax_error(lines: DataFrame) -> Column:
-    place = F.concat_ws(" at line ", "path", _line_number(lines))
+    number = _line_number(lines).cast("string")
+    if "split_start" in lines.columns:
+        number = F.coalesce(number, F.concat_ws(" after byte ", "split_line", "split_start"))
+    place = F.concat_ws(" at line ", "path", number)
     text = F.coalesce(F.make_valid_utf8("line"), F.lit(""))
     return F.raise_error(F.concat(F.lit(f"{INVALID_SYNTAX} in "), place, F.lit(": "), text))

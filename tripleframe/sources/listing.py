@@ -1,20 +1,17 @@
 """List the files that a pattern matches into a table, on the executors.
 
 Spark's own file sources hide empty files and every name that starts with ``_`` or a dot. This
-listing leaves out only the markers, checksums and work folders of writing jobs.
+listing hides nothing. A reader that passes over some files marks each with its reason instead.
 """
 
 import re
-from collections.abc import Iterable, Iterator
-from fnmatch import fnmatchcase
-from functools import partial, reduce
+from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleframe.access import FileAccess
+from tripleframe.access import walk
 from tripleframe.operators.joins import spread
 from tripleframe.storage import (
     materialize,
@@ -28,14 +25,15 @@ from tripleframe.storage import (
 LISTING_SCHEMA = "file string, size long"
 ENTRIES_PER_TASK = 100_000
 
+# Why a file is left out.
+MARKER = "marker"
+CHECKSUM = "checksum"
+UNCOMMITTED = "uncommitted"
+
 _SINK_LOG = "_spark_metadata"
-_BOOKKEEPING = re.compile(
-    rf"_SUCCESS|_temporary|{_SINK_LOG}|_(?:started|committed)_\d+|\.spark-staging-.*|\..*\.crc"
-    r"|.*\._COPYING_"
-)
+_JOB_MARKERS = rf"/(?:_SUCCESS|_(?:started|committed)_\d+)\z|/{_SINK_LOG}/"
+_WORK_IN_PROGRESS = r"/(?:_temporary|\.spark-staging)(?:-[^/]*)?/|\._COPYING_\z"
 _ALTERNATIVES = re.compile(r"(?<!\\)\{([^{}]*)\}")
-_WILDCARD = re.compile(r"[*?\[]")
-_FOUND = pa.schema({"file": pa.string(), "size": pa.int64(), "rest": pa.string()})
 
 
 def list_files(
@@ -43,72 +41,57 @@ def list_files(
 ) -> DataFrame:
     """A stored table with the full path, as ``file``, and the ``size`` of each matching file.
 
-    A pattern may use ``*``, ``?``, ``[a-z]`` and ``{a,b}``, and a folder stands for all below it. A
-    task that has seen ``entries_per_task`` names hands its unvisited folders on to the next pass.
+    A pattern may use ``*``, ``?``, ``[a-z]`` and ``{a,b}``, and a folder stands for all below it.
+    Names stream through a task, however many one folder has. A task that has seen
+    ``entries_per_task`` of them hands further folders on to the next pass, which spreads them.
     """
-    pattern = qualified(spark, pattern)
-    if names_in(spark, f"{pattern}/{_SINK_LOG}"):
-        # Only the log of a streaming sink knows which of its files are committed.
-        committed = spark.read.format("binaryFile").load(pattern)
-        return materialize(committed.selectExpr("path AS file", "length AS size"))
-
-    store, inside = re.fullmatch(r"([^/]*(?://[^/]*)?)/?(.*)", pattern, re.DOTALL).groups()
-    wanted = sorted({_as_fnmatch(spelled) for spelled in _spell_out(inside)})
-    folders = spark.range(1, numPartitions=1).select(F.lit(store), F.explode(F.lit(wanted)))
-    walk = partial(_walk, access=FileAccess(spark), entries=entries_per_task)
+    address = re.fullmatch(r"([^/]*(?://[^/]*)?)/?(.*)", qualified(spark, pattern), re.DOTALL)
+    wanted = sorted(set(_spell_out(address[2])))
+    folders = spark.range(1, numPartitions=1).select(
+        F.lit(address[1]).alias("file"), F.explode(F.lit(wanted)).alias("pattern")
+    )
     passes, unvisited = [], True
     while unvisited:
-        found = folders.toDF("folder", "rest").mapInArrow(walk, f"{LISTING_SCHEMA}, rest string")
-        stored, (unvisited,) = materialize_measured(found, F.count("rest"))
-        folders = spread(stored.dropna(subset="rest").select("file", "rest"), "file")
+        found = walk(folders, entries_per_task)
+        stored, (unvisited,) = materialize_measured(found, F.count("pattern"))
+        folders = spread(stored.dropna(subset="pattern"), "file")
         passes.append(stored)
     if len(passes) == len(wanted) == 1:
         return narrowed(stored, "file", "size")
-    files = reduce(DataFrame.union, passes).where("rest IS NULL").drop("rest")
+    files = reduce(DataFrame.union, passes).where("pattern IS NULL").drop("pattern")
     listing = materialize(files.distinct() if len(wanted) > 1 else files)
     release(*passes)
     return listing
 
 
+def list_data_files(spark: SparkSession, pattern: str, committed_only: bool = False) -> DataFrame:
+    """All of :func:`list_files`, with the reason why a plain read has a file ``left_out``, or null.
+
+    An empty ``_SUCCESS`` is a ``marker`` and a ``.NAME.crc`` a ``checksum``; neither holds data.
+    Only for the output of a Spark job, ask for ``committed_only``. All its markers and logs are
+    then left out too, and so is what lies in its work folders or is ``uncommitted`` in a stream's
+    log.
+    """
+    pattern, file = qualified(spark, pattern), F.col("file")
+    files = list_files(spark, pattern)
+    # What the caller has spelled out is never a reason.
+    below = F.substr(file, F.lit(len(re.match(r"[^*?\[{\\]*(?=/)", f"{pattern}/")[0]) + 1))
+    reason = F.when(below.rlike(r"/\.[^/]+\.crc\z"), CHECKSUM)
+    if not committed_only:
+        is_marker = below.endswith("/_SUCCESS") & (F.col("size") == 0)
+        return files.withColumn("left_out", reason.when(is_marker, MARKER))
+    is_pending = below.rlike(_WORK_IN_PROGRESS)
+    if names_in(spark, f"{pattern}/{_SINK_LOG}"):
+        logged = spark.read.format("binaryFile").load(pattern).select("path")
+        files = files.join(logged, file == F.col("path"), "left")
+        is_pending = F.col("path").isNull()
+    reason = reason.when(below.rlike(_JOB_MARKERS), MARKER).when(is_pending, UNCOMMITTED)
+    return files.select("file", "size", reason.alias("left_out"))
+
+
 def _spell_out(pattern: str) -> Iterator[str]:
     if (group := _ALTERNATIVES.search(pattern)) is None:
         yield pattern
     else:
         for choice in group[1].split(","):
             yield from _spell_out(pattern[: group.start()] + choice + pattern[group.end() :])
-
-
-def _as_fnmatch(pattern: str) -> str:
-    """Hadoop negates a class with ``^`` and escapes with a backslash; Python does neither."""
-    literal = re.sub(r"\\([*?\[])|\\(.)", lambda m: m[2] or f"[{m[1]}]", pattern)
-    return literal.replace("[^", "[!")
-
-
-def _walk(
-    batches: Iterable[pa.RecordBatch], access: FileAccess, entries: int
-) -> Iterator[pa.RecordBatch]:
-    """The files below each folder that match the ``rest`` of its pattern; then folders left."""
-    waiting = [(row["folder"], row["rest"]) for batch in batches for row in batch.to_pylist()]
-    found = []
-    while waiting and entries > 0:
-        folder, pattern = waiting.pop()
-        name, _, rest = pattern.partition("/")
-        if name and not _WILDCARD.search(name):
-            if rest:
-                waiting.append((f"{folder}/{name}", rest))
-                continue
-            system, location = access.locate(f"{folder}/{name}")
-            matches = [system.get_file_info(location)]
-        else:
-            system, location = access.locate(f"{folder}/")
-            children = system.get_file_info(fs.FileSelector(location, allow_not_found=True))
-            named = (child for child in children if fnmatchcase(child.base_name, name or "*"))
-            matches = [child for child in named if not _BOOKKEEPING.fullmatch(child.base_name)]
-            entries -= len(children)
-        for match in matches:
-            if match.type == fs.FileType.Directory:
-                waiting.append((f"{folder}/{match.base_name}", rest))
-            elif match.is_file and not rest:
-                found.append({"file": f"{folder}/{match.base_name}", "size": match.size})
-    found += ({"file": folder, "rest": rest} for folder, rest in waiting)
-    yield pa.RecordBatch.from_pylist(found, _FOUND)

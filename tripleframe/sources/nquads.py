@@ -6,10 +6,7 @@ a crawl of mixed syntaxes is scanned only once.
 
 import re
 
-import pyarrow as pa
-import pyarrow.compute as pc
-
-from tripleframe.functions.grammar import NQUADS_LINE, plain_line_pattern
+from tripleframe.functions.grammar import NQUADS_LINE
 from tripleframe.model import BLANK, IRI, LITERAL
 from tripleframe.sources.parsed import Parsed
 from tripleframe.sources.turtle import unescape
@@ -23,47 +20,28 @@ def parse_nquads(text: str, *, graphs: bool, strict: bool) -> Parsed:
     """
     rows, bad_lines = [], []
     for number, line in enumerate(map(re.compile(NQUADS_LINE).fullmatch, text.split("\n")), 1):
-        if line is None or (not graphs and _has_graph(line)) or (strict and _has_spaced_iri(line)):
+        if line is None or (not graphs and line[8]) or (strict and _has_spaced_iri(line)):
             bad_lines.append(number)
-        elif line[4] is not None:
+        elif line[1] is not None:
             rows.append(_row(line))
     if strict and bad_lines:
         return Parsed([], bad_lines[0], 0)
     return Parsed(rows, min(bad_lines, default=None), len(bad_lines))
 
 
-def are_sound(lines: pa.BinaryArray, *, graphs: bool) -> bool:
-    """Whether a strict read accepts all of ``lines``. Only the unusual ones are parsed."""
-    try:
-        texts = lines.cast(pa.string())
-    except pa.ArrowInvalid:
-        return False
-    unusual = texts.filter(pc.invert(pc.match_substring_regex(lines, plain_line_pattern(graphs))))
-    return not parse_nquads("\n".join(unusual.to_pylist()), graphs=graphs, strict=True).refused
-
-
-def _has_graph(line: re.Match) -> bool:
-    return any(line.group(12, 14))
-
-
 def _has_spaced_iri(line: re.Match) -> bool:
-    return any(iri and " " in iri for iri in line.group(1, 4, 5, 10, 12))
+    return any(node and " " in node for node in line.group(1, 2, 3, 6, 8))
 
 
 def _row(line: re.Match) -> tuple:
-    groups = line.groups()
-    if "\\" in line.string:
-        groups = [group and unescape(group) for group in groups]
-    subject, _, subject_label, predicate, iri, _, label, _, text, datatype, language = groups[:11]
-    graph, _, graph_label = groups[11:]
-    return (
-        graph or graph_label,
-        subject or subject_label,
-        predicate,
-        iri or label or text,
-        datatype,
-        language,
-        IRI if graph else graph_label and BLANK,
-        IRI if subject else BLANK,
-        IRI if iri else BLANK if label else LITERAL,
-    )
+    nodes = map(_node, line.group(8, 1, 2, 3, 6))
+    (graph, graph_kind), (subject, subject_kind), (predicate, _), value, (datatype, _) = nodes
+    text, kind = (unescape(line[4][1:-1]), LITERAL) if line[4] else value
+    language = line[7] and line[7][1:]
+    return graph, subject, predicate, text, datatype, language, graph_kind, subject_kind, kind
+
+
+def _node(written: str | None) -> tuple[str | None, str | None]:
+    if written is None:
+        return None, None
+    return (written[2:], BLANK) if written[0] == "_" else (unescape(written[1:-1]), IRI)

@@ -11,7 +11,6 @@ Only byte ranges and summaries are shuffled. A file of one block has no cut and
 
 import json
 import re
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from functools import partial
@@ -22,19 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tripleframe.access import FileAccess
+from tripleframe.access import RangeReader, read_bytes, write_files
 from tripleframe.errors import UnreadableFileError
 from tripleframe.sources.documents import ReadOptions, parse_batches, record_schema, turtle_settings
 from tripleframe.sources.parsed import DOCUMENT_START, Context, Trial, decode
 from tripleframe.sources.rdfxml import envelope, markup_codec, try_rdfxml
 from tripleframe.sources.turtle import try_turtle
-from tripleframe.storage import (
-    materialize,
-    materialize_measured,
-    qualified,
-    release,
-    scratch_folder,
-)
+from tripleframe.storage import materialize, materialize_measured, release, scratch_folder
 from tripleframe.syntaxes import RDFXML, TRIG
 
 # The safest guess first: the end of a line without a comment, a mark before a subject, any mark.
@@ -48,11 +41,13 @@ _GUESS_BYTES = 2**18
 _BATCH_BYTES = 2**22
 
 # A byte range of a file. A trial assumes ``in_block``, has no ``end`` if it gave up, and tells in
-# ``context`` what it leaves behind. A piece has there what it starts from.
+# ``context`` what it leaves behind. A piece has there what it starts from. A range of XML is read
+# between the first ``opening`` bytes of its file and the ``closing`` tag.
 _RANGE = pa.schema(
     dict.fromkeys(["file", "path", "syntax", "codec", "context"], pa.string())
-    | dict.fromkeys(["size", "block", "start", "end"], pa.int64())
+    | dict.fromkeys(["size", "block", "start", "end", "opening"], pa.int64())
     | dict.fromkeys(["in_block", "failed"], pa.bool_())
+    | {"closing": pa.binary()}
 )
 _TEXT = pa.schema(
     dict.fromkeys(["path", "syntax", "context"], pa.string())
@@ -63,40 +58,62 @@ _TEXT = pa.schema(
 def parse_pieces(pieces: DataFrame, options: ReadOptions, columns: Sequence[str]) -> DataFrame:
     """The records of ``parse_documents`` for whole listed files or their pieces.
 
-    One worker reads and parses, so no text enters the JVM. An unreadable file has no content.
+    An unreadable file has no content.
     """
-    access = FileAccess(pieces.sparkSession)
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return parse_batches(_read_texts(batches, access), options, columns)
-
-    return pieces.mapInArrow(parse, record_schema(from_arrow_schema(_TEXT), columns))
-
+        return parse_batches(_texts(batches), options, columns)
 
-def unpack_large(files: DataFrame, piece_bytes: int) -> DataFrame:
-    """Replace each compressed file that holds more than one piece by a plain scratch copy."""
-    spark = files.sparkSession
-    folder, access = qualified(spark, scratch_folder(spark, "unpacked")), FileAccess(spark)
+    return _read(pieces).mapInArrow(parse, record_schema(from_arrow_schema(_TEXT), columns))
 
-    def unpack(file: dict) -> Iterator[dict]:
-        try:
-            yield file | _unpack(file, access, folder, piece_bytes) if file["codec"] else file
-        except UnreadableFileError:
-            yield file | {"file": None, "size": 0}
 
-    return materialize(_map_ranges(files, unpack).select(*files.columns))
+def unpack_large(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
+    """Replace each compressed file that holds more than one piece by a plain scratch copy.
 
-
-def cut_files(files: DataFrame, options: ReadOptions, piece_bytes: int, tasks: int) -> DataFrame:
+    The other compressed files get their unpacked ``size``.
+    """
+    file, is_large = F.col("file"), F.col("size") > piece_bytes
+    heads = files.dropna(subset="codec").selectExpr("*", f"{piece_bytes + 1}L AS end")
+    last_chunks = _read(heads.repartition(tasks)).where("ends_range")
+    measured = last_chunks.withColumn("size", F.expr("position + zeroifnull(length(content))"))
+    packed, (large,) = materialize_measured(measured.select(*files.columns), F.count_if(is_large))
+    others = files.where("codec IS NULL").union(packed.where(~is_large))
+    if not large:
+        return others
+    # A file that fails half way leaves a second copy, which is empty and marked as broken.
+    name = F.concat_ws(".", F.sha2(file, 256), F.when(F.col("failure").isNotNull(), "broken"))
+    chunks = _read(packed.where(is_large).repartition(tasks))
+    content = F.coalesce("content", F.lit(b"")).alias("content")
+    folder = scratch_folder(files.sparkSession, "unpacked")
+    copies = (
+        write_files(chunks.select(name.alias("name"), content), folder)
+        .groupBy(F.substring_index(file, "/", -1).substr(1, 64).alias("digest"))
+        .agg(F.when(~F.bool_or(file.endswith(".broken")), F.max(F.struct("file", "size"))))
+        .toDF("digest", "copy")
+    )
+    unpacked = packed.join(copies, F.sha2(file, 256) == F.col("digest")).withColumns(
+        {"file": F.col("copy.file"), "size": F.zeroifnull("copy.size"), "codec": F.lit(None)}
+    )
+    return others.union(unpacked.select(*files.columns))
+
+
+def cut_files(
+    files: DataFrame, options: ReadOptions, piece_bytes: int, tasks: int, has_xml: bool
+) -> DataFrame:
     """The pieces of the listed files. Of a file that is refused, only the piece that fails."""
-    access = FileAccess(files.sparkSession)
-    waiting = files.selectExpr("*", f"explode(sequence(0, (size - 1) div {piece_bytes})) AS block")
+    files = _with_envelopes(files, tasks) if has_xml else _as_ranges(files)
+    # XML without ``rdf:RDF`` is a single element.
+    is_whole = F.col("opening").eqNullSafe(0)
+    blocks = F.expr(f"explode(sequence(0, (size - 1) div {piece_bytes}))")
+    waiting = files.where(~is_whole).withColumn("block", blocks)
     # A trial from a wrong cut may never come to rest, so it gives up after ``reach`` blocks. If a
     # needed one did, the reach grows.
     reach, trials, pieces, stuck = 2, None, None, True
     while stuck:
-        attempt = partial(_try_block, access=access, options=options, step=piece_bytes, reach=reach)
-        tried = _map_ranges(waiting.repartition(tasks), attempt)
+        attempt = partial(_try_block, options=options, step=piece_bytes, reach=reach)
+        start = F.col("block") * piece_bytes
+        windows = waiting.withColumns({"start": start, "end": start + (reach + 1) * piece_bytes})
+        tried = _map_ranges(windows.repartition(tasks), attempt)
         earlier = () if trials is None else (trials, pieces)
         trials = materialize(tried.union(trials.dropna(subset="end")) if earlier else tried)
         followed = trials.groupBy("file").applyInArrow(_follow, from_arrow_schema(_RANGE))
@@ -105,29 +122,59 @@ def cut_files(files: DataFrame, options: ReadOptions, piece_bytes: int, tasks: i
         gave_up = trials.where("end IS NULL").dropDuplicates(["file", "block"])
         waiting, reach = gave_up.join(pieces.where("end IS NULL"), "file", "left_semi"), 4 * reach
     release(trials)
-    return pieces
+    return pieces.unionByName(files.where(is_whole))
+
+
+def _with_envelopes(files: DataFrame, tasks: int) -> DataFrame:
+    """Find the ``opening`` and ``closing`` of the XML files, in ever longer starts of them."""
+    is_unknown = (F.col("syntax") == RDFXML) & F.col("opening").isNull()
+    files, length, unknown = _as_ranges(files), _GUESS_BYTES, True
+    while unknown:
+        starts = files.where(is_unknown).withColumn("end", F.lit(length).cast("long"))
+        searched = _map_ranges(starts.repartition(tasks), _find_envelope)
+        both = searched.union(files.where(~is_unknown))
+        earlier, (files, (unknown,)) = files, materialize_measured(both, F.count_if(is_unknown))
+        release(earlier)
+        length *= 16
+    return files
+
+
+def _find_envelope(source: RangeReader, _: bytes) -> Iterator[dict]:
+    opening, closing, is_known = b"", b"", True
+    with suppress(UnreadableFileError):
+        opening, closing = envelope(source)
+        is_known = opening or source.read(1) or source.row["end"] >= source.row["size"]
+    found = {"opening": len(opening), "closing": closing} if is_known else {}
+    yield source.row | found | {"end": None}
 
 
-class _OpenFile:
-    def __init__(self, source: pa.NativeFile, syntax: str):
-        self._source, self._syntax, self.size = source, syntax, source.size()
-        self._opening, self._closing = envelope(source) if syntax == RDFXML else (b" ", b"")
+class _Window:
+    """A file from the start of one block on. It holds only as much as has been asked for."""
+
+    def __init__(self, source: RangeReader, opening: bytes):
+        self._source, self._opening, self._bytes = source, opening, bytearray()
+        self._syntax, self.size = source.row["syntax"], source.row["size"]
 
     def text(self, start: int, end: int) -> bytes:
-        """A range of the file, with what it needs on either side to be a document."""
-        opening, closing = self._opening * (start > 0), self._closing * (end < self.size)
-        return opening + self._source.read_at(end - start, start) + closing
+        place = self._source.row | {"start": start, "end": end}
+        return _as_document(self._between(start, end), place, self._opening)
 
     def cut(self, block: int, step: int) -> int | None:
-        """The guess of a block, if it has one. XML without ``rdf:RDF`` is a single element."""
+        """The guess of a block, if it has one."""
         start = block * step
         if not 0 < start < self.size:
             return min(start, self.size)
-        for length in (min(step, _GUESS_BYTES), step) if self._opening else ():
-            if (cut := self._guess(self._source.read_at(length, start))) is not None:
+        for length in (min(step, _GUESS_BYTES), step):
+            if (cut := self._guess(self._between(start, start + length))) is not None:
                 return start + cut
         return None
 
+    def _between(self, start: int, end: int) -> bytes:
+        first = self._source.row["start"]
+        while first + len(self._bytes) < end and (more := self._source.read(_GUESS_BYTES)):
+            self._bytes += more
+        return bytes(self._bytes[start - first : end - first])
+
     def _guess(self, text: bytes) -> int | None:
         if self._syntax != RDFXML:
             return next((end.end() for ends in _STATEMENT_ENDS if (end := ends.search(text))), None)
@@ -140,9 +187,10 @@ class _OpenFile:
 
 
 def _try_block(
-    row: dict, access: FileAccess, options: ReadOptions, step: int, reach: int
+    source: RangeReader, opening: bytes, options: ReadOptions, step: int, reach: int
 ) -> Iterator[dict]:
     """The trial from a block's cut. In TriG there is one for outside a graph and one for inside."""
+    row, file = source.row, _Window(source, opening)
 
     def attempt(text: bytes, in_block: bool, is_last: bool) -> Trial:
         if row["syntax"] == RDFXML:
@@ -162,14 +210,12 @@ def _try_block(
         return {"end": None}, True
 
     try:
-        with access.open(row["file"]) as source:
-            file = _OpenFile(source, row["syntax"])
-            if (start := file.cut(row["block"], step)) is not None:
-                found, depends_on_block = trial(in_block=False)
-                yield row | found | {"start": start, "in_block": False}
-                if start and row["syntax"] == TRIG:
-                    found = trial(in_block=True)[0] if depends_on_block else found
-                    yield row | found | {"start": start, "in_block": True}
+        if (start := file.cut(row["block"], step)) is not None:
+            found, depends_on_block = trial(in_block=False)
+            yield row | found | {"start": start, "in_block": False}
+            if start and row["syntax"] == TRIG:
+                found = trial(in_block=True)[0] if depends_on_block else found
+                yield row | found | {"start": start, "in_block": True}
     except UnreadableFileError:
         yield row | {"start": 0, "end": row["size"], "in_block": False, "failed": True}
 
@@ -193,41 +239,56 @@ def _follow(trials: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([t | {"context": json.dumps(start)} for t, start in starts], _RANGE)
 
 
-def _read_texts(batches: Iterable[pa.RecordBatch], access: FileAccess) -> Iterator[pa.RecordBatch]:
+def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts, size = [], 0
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        is_piece, content = row.get("end") is not None, None
-        if row["file"] is not None:
-            with suppress(UnreadableFileError), access.open(row["file"], row["codec"]) as source:
-                if is_piece:
-                    content = _OpenFile(source, row["syntax"]).text(row["start"], row["end"])
-                else:
-                    content = source.read()
-        place = {"is_last": row["end"] == row["size"]} if is_piece else {"is_last": True}
-        texts.append(row | place | {"content": content, "context": row.get("context") or "[]"})
+    for source, opening in _sources(batches):
+        row, content = source.row, None
+        with suppress(UnreadableFileError):
+            content = _as_document(source.read(), row, opening)
+        place = {"is_last": row["end"] in (None, row["size"]), "context": row["context"] or "[]"}
+        texts.append(row | place | {"content": content})
         if (size := size + len(content or b"")) >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(texts, _TEXT)
             texts, size = [], 0
     yield pa.RecordBatch.from_pylist(texts, _TEXT)
 
 
-def _unpack(file: dict, access: FileAccess, folder: str, piece_bytes: int) -> dict:
-    with access.open(file["file"], file["codec"]) as source:
-        if len(text := source.read(piece_bytes + 1)) <= piece_bytes:
-            return {"size": len(text)}
-        name, (system, location) = uuid.uuid4().hex, access.locate(folder)
-        system.create_dir(location)
-        with system.open_output_stream(f"{location}/{name}", compression=None) as copy:
-            while text:
-                copy.write(text)
-                text = source.read(_BATCH_BYTES)
-            return {"file": f"{folder}/{name}", "size": copy.tell(), "codec": None}
+def _as_document(text: bytes, place: dict, opening: bytes) -> bytes:
+    """The text of a range, with what it needs on either side to be a document."""
+    closing = b"" if place["end"] in (None, place["size"]) else place["closing"] or b""
+    return opening * (place["start"] > 0) + text + closing
+
+
+def _as_ranges(files: DataFrame) -> DataFrame:
+    """Supply the columns of a range that are missing. By default it is the whole file."""
+    return files.to(from_arrow_schema(_RANGE)).fillna(0, "start")
+
+
+def _read(ranges: DataFrame) -> DataFrame:
+    """The chunks of each range, after those of its file's opening if it has one."""
+    own = "struct(false AS is_opening, start, end)"
+    opening = "struct(true AS is_opening, 0L AS start, opening AS end)"
+    parts = f"inline(if(opening > 0, array({opening}, {own}), array({own})))"
+    return read_bytes(_as_ranges(ranges).selectExpr("* EXCEPT (start, end)", parts))
+
+
+def _sources(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[RangeReader, bytes]]:
+    """Each range in the chunks of ``_read``, and the text that must precede it if it is cut."""
+    readers = RangeReader.all_in(batches)
+    for reader in readers:
+        opening = b" "
+        if reader.row["is_opening"]:
+            with suppress(UnreadableFileError):
+                opening = reader.read()
+            reader = next(readers)
+        yield reader, opening
 
 
-def _map_ranges(rows: DataFrame, expand: Callable[[dict], Iterable[dict]]) -> DataFrame:
+def _map_ranges(
+    ranges: DataFrame, expand: Callable[[RangeReader, bytes], Iterable[dict]]
+) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ranges = [found for row in batch.to_pylist() for found in expand(row)]
-            yield pa.RecordBatch.from_pylist(ranges, _RANGE)
+        for source, opening in _sources(batches):
+            yield pa.RecordBatch.from_pylist(list(expand(source, opening)), _RANGE)
 
-    return rows.mapInArrow(run, from_arrow_schema(_RANGE))
+    return _read(ranges).mapInArrow(run, from_arrow_schema(_RANGE))

@@ -1,133 +1,67 @@
-"""Read line files in byte ranges, and number the lines as they stand in their files.
+"""Read the line files of a listing in splits, in the JVM, and number their lines.
 
-A split holds the lines that begin in its range. Tasks cut it into lines, and plain lines into
-fields, a megabyte at a time; the JVM does the rest. A line's number depends on all the bytes before
-it, so callers say which numbers they need.
+A line's number depends on all splits before its own. Those are counted by tasks of their own,
+either ahead of the read or after it has failed, so no task ever reads beyond its splits.
 """
 
-import io
-from collections.abc import Iterable, Iterator
-from contextlib import suppress
-from enum import Enum, auto
-from functools import partial
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleframe.access import FileAccess
-from tripleframe.errors import UnreadableFileError
-from tripleframe.sources.nquads import are_sound
-from tripleframe.sources.plain_lines import PLAIN_FIELDS, plain_fields
-from tripleframe.syntaxes import NQUADS
-
-_CHUNK_BYTES = 2**20
-_NO_END = 2**63 - 1
-_PLAIN_SCHEMA = ", ".join(f"{name} string" for name in PLAIN_FIELDS)
-_CHUNK_SCHEMA = (
-    "path string, syntax string, before long,"
-    f" lines array<struct<bytes binary, plain_fields struct<{_PLAIN_SCHEMA}>>>"
-)
-
-
-class Numbering(Enum):
-    """Which lines are sure to have a ``line_no``.
-
-    ``ALL`` costs a parallel first pass that counts the line feeds. ``MALFORMED`` reads a sound file
-    once: only a task that meets a bad line counts, alone, the lines before its split. That suits a
-    read which is about to fail.
-    """
-
-    NONE = auto()
-    MALFORMED = auto()
-    ALL = auto()
+from tripleframe.access import failure_message, read_line_chunks
+from tripleframe.syntaxes import SPLITTABLE_CODEC
 
 
 def read_lines(
-    files: DataFrame, split_bytes: int, tasks: int, tolerant: bool, numbering: Numbering
+    files: DataFrame, split_bytes: int, tasks: int, tolerant: bool, count_ahead: bool
 ) -> DataFrame:
-    """``path``, ``syntax``, ``line_no`` and ``line`` of the listed files; unknown numbers are null.
+    """``path``, ``syntax``, ``line_no`` and ``line`` of the listed files.
 
-    A plain line comes as ``plain_fields`` in place of its text. A compressed file is one split. If
-    ``tolerant``, a file that cannot be read ends in a row with neither, instead of failing the job.
+    Without ``count_ahead``, only the lines of a file's first split have a number. All have the
+    ``split_start`` in bytes and their ``split_line`` from there. Plain and bzip2 files are split;
+    any other is read by one task. If ``tolerant``, a file that cannot be read ends in a null line
+    instead of failing the job.
     """
-    access = FileAccess(files.sparkSession)
-    last_start = "if(codec IS NULL, greatest(size - 1, 0), 0)"
-    splits = (
-        files.selectExpr("*", f"explode(sequence(0, {last_start}, {split_bytes})) AS start")
-        .selectExpr("*", f"if(codec IS NULL, start + {split_bytes}, {_NO_END}) AS end")
-        .repartition(tasks)
-    )
-    if numbering is Numbering.ALL:
-        schema = f"{splits.schema.toDDL()}, lines long"
-        counted = splits.mapInArrow(partial(_count_lines, access=access), schema)
-        before = F.sum("lines").over(Window.partitionBy("file").orderBy("start")) - F.col("lines")
-        splits = counted.withColumn("before", before).repartition(tasks)
-    read = partial(_read_chunks, access=access, tolerant=tolerant, numbering=numbering)
+    splits = _splits(files, split_bytes)
+    if count_ahead:
+        is_followed = F.col("end") < F.col("size")
+        counted = _counted(splits.where(is_followed), tasks).unionByName(
+            splits.where(F.col("end").isNull() | ~is_followed), allowMissingColumns=True
+        )
+        in_file = Window.partitionBy("file").orderBy("start")
+        before = F.sum("lines").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+        splits = counted.withColumn("before", F.zeroifnull(before)).drop("lines")
+    else:
+        splits = splits.withColumn("before", F.expr("if(start = 0, 0L, NULL)"))
+    if_unreadable = F.array(F.lit(None)) if tolerant else F.raise_error(failure_message())
     return (
-        splits.mapInArrow(read, _CHUNK_SCHEMA)
-        .selectExpr("*", "posexplode(lines) AS (place, found)")
-        .selectExpr("*", "before + place + 1 AS line_no", "string(found.bytes) AS line")
-        .select("path", "syntax", "line_no", "line", "found.plain_fields")
+        read_line_chunks(splits.repartition(tasks))
+        .select("*", F.posexplode(F.coalesce("content", if_unreadable)).alias("place", "bytes"))
+        .selectExpr(
+            "path",
+            "syntax",
+            "before + position + place + 1 AS line_no",
+            "string(bytes) AS line",
+            "start AS split_start",
+            "position + place + 1 AS split_line",
+        )
     )
 
 
-def _count_lines(batches: Iterable[pa.RecordBatch], access: FileAccess) -> Iterator[pa.RecordBatch]:
-    def count(split: dict) -> int:
-        with suppress(UnreadableFileError):
-            if split["end"] < split["size"]:
-                return _line_count(split, access)
-        return 0
-
-    for batch in batches:
-        yield batch.append_column("lines", pa.array(map(count, batch.to_pylist()), pa.int64()))
-
-
-def _read_chunks(
-    batches: Iterable[pa.RecordBatch], access: FileAccess, tolerant: bool, numbering: Numbering
-) -> Iterator[pa.RecordBatch]:
-    for split in (split for batch in batches for split in batch.to_pylist()):
-        origin = {"path": [split["path"]], "syntax": [split["syntax"]]}
-        earlier, seen = split.get("before") if split["start"] else 0, 0
-        graphs = split["syntax"] == NQUADS
-        for lines in _chunks(split, access, tolerant):
-            fields = plain_fields(lines, graphs=graphs)
-            watching = earlier is None and numbering is Numbering.MALFORMED
-            if watching and not are_sound(lines.filter(fields.is_null()), graphs=graphs):
-                earlier = _line_count(split | {"start": 0, "end": split["start"]}, access)
-            before = pa.array([None if earlier is None else earlier + seen], pa.int64())
-            others = pc.if_else(fields.is_null(), lines, None)
-            found = pa.StructArray.from_arrays([others, fields], ["bytes", "plain_fields"])
-            chunk = pa.ListArray.from_arrays([0, len(lines)], found)
-            yield pa.record_batch(origin | {"before": before, "lines": chunk})
-            seen += len(lines)
-
-
-def _chunks(split: dict, access: FileAccess, tolerant: bool) -> Iterator[pa.BinaryArray]:
-    try:
-        for text in _texts(split, access):
-            yield pc.split_pattern(pa.array([text]), b"\n").values
-    except UnreadableFileError:
-        if not tolerant:
-            raise
-        yield pa.array([None], pa.binary())
+def count_lines_before(file: DataFrame, split_start: int, split_bytes: int, tasks: int) -> int:
+    """How many lines of one listed file belong to the splits before ``split_start``."""
+    starts = f"explode(sequence(0L, {split_start - 1}, {split_bytes})) AS start"
+    end = f"least(start + {split_bytes}, {split_start}) AS end"
+    earlier = file.selectExpr("*", starts).selectExpr("*", end)
+    return _counted(earlier, tasks).agg(F.sum("lines")).first()[0] or 0
 
 
-def _line_count(split: dict, access: FileAccess) -> int:
-    return sum(text.count(b"\n") + 1 for text in _texts(split, access))
+def _splits(files: DataFrame, split_bytes: int) -> DataFrame:
+    is_split = f"size > {split_bytes} AND (codec IS NULL OR codec = '{SPLITTABLE_CODEC}')"
+    starts = f"explode(sequence(0, if({is_split}, size - 1, 0), {split_bytes})) AS start"
+    end = f"if({is_split}, least(start + {split_bytes}, size), NULL) AS end"
+    return files.selectExpr("*", starts).selectExpr("*", end)
 
 
-def _texts(split: dict, access: FileAccess) -> Iterator[bytes]:
-    """Runs of whole lines of a split, each without its last line feed."""
-    position, end = split["start"], split["end"]
-    with access.open(split["file"], split["codec"]) as source:
-        stream = io.BufferedReader(source)
-        if position:
-            stream.seek(position - 1)
-            position += len(stream.readline(end - position + 1)) - 1
-        while position < end and (text := stream.read(min(_CHUNK_BYTES, end - position))):
-            if not text.endswith(b"\n"):
-                text += stream.readline()
-            position += len(text)
-            yield text.removesuffix(b"\n")
+def _counted(splits: DataFrame, tasks: int) -> DataFrame:
+    chunks = read_line_chunks(splits.repartition(tasks))
+    return chunks.groupBy(*splits.columns).agg(F.sum(F.array_size("content")).alias("lines"))

@@ -1,12 +1,14 @@
 """The file reader and the mapping checks, from SQL text."""
 
 import re
+from contextlib import suppress
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleframe.access import FileAccess
+from tripleframe.access import register_file_content
 from tripleframe.mapping.model import FULL, INSIDE_OUT
 from tripleframe.mapping.reader import mode_of
 from tripleframe.sources.files import read_triples
@@ -51,31 +53,25 @@ def register_functions(spark: SparkSession) -> None:
     Executors open the files. A missing or broken file gives false, and a null path gives null. A
     store that cannot be reached fails the query, as that says nothing about the mapping.
     """
-    access = FileAccess(spark)
-    spark.udf.register("is_valid_r2rml", _mode_check(FULL, access))
-    spark.udf.register("can_call_inside_out", _mode_check(INSIDE_OUT, access))
-
-
-def _mode_check(mode: str, access: FileAccess):
-    @F.pandas_udf("boolean")
-    def check(paths: pd.Series) -> pd.Series:
-        modes = {path: mode_of(_read_text(path, access)) for path in paths.dropna().unique()}
-        return paths.map({path: found == mode for path, found in modes.items()}).astype("boolean")
-
-    return check
-
-
-def _read_text(path: str, access: FileAccess) -> str | None:
-    """A file's text; ``None`` if the path names no file, or the text is not UTF-8."""
-    try:
-        system, location = access.locate(path)
-        if not system.get_file_info(location).is_file:
-            return None
-        with system.open_input_stream(location) as stream:
-            return stream.read().decode()
-    except ValueError:
+    register_file_content(spark, "tripleframe_file_content")
+    spark.udf.register("tripleframe_mapping_mode", F.pandas_udf(_modes, "string"))
+    found = "tripleframe_mapping_mode(tripleframe_file_content(path))"
+    for name, mode in {"is_valid_r2rml": FULL, "can_call_inside_out": INSIDE_OUT}.items():
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(path string) RETURNS boolean"
+            f" RETURN if(path IS NULL, NULL, {found} <=> '{mode}')"
+        )
+
+
+def _modes(contents: pd.Series) -> pd.Series:
+    @cache
+    def mode(content: bytes) -> str | None:
+        with suppress(UnicodeDecodeError):
+            return mode_of(content.decode())
         return None
 
+    return contents.map(mode, na_action="ignore")
+
 
 def _options(text: str) -> dict[str, str | bool]:
     options = {name.lower(): _value(value) for name, value in re.findall(_OPTION, text, _FLAGS)}

@@ -6,7 +6,7 @@ Paths go through the session's Hadoop configuration, so whatever Spark can reach
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -35,15 +35,27 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/tripleframe-{application}/{label}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
     """A new scratch folder that is removed at the end of the block."""
-    folder = scratch_folder(spark, label)
+    return _removed_afterwards(spark, scratch_folder(spark, label))
+
+
+def work_folder(spark: SparkSession, parent: str) -> AbstractContextManager[str]:
+    """Like :func:`temporary_folder`, but inside ``parent``, so that files can move up there."""
+    return _removed_afterwards(spark, f"{parent}/_temporary-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def removed_on_failure(spark: SparkSession, new_folder: str) -> Iterator[None]:
+    """Undo a block that fails while it makes ``new_folder``, which must not exist before."""
+    system, location = _locate(spark, new_folder)
+    if system.exists(location):
+        raise TripleframeError(f"{new_folder} exists already")
     try:
-        yield folder
-    finally:
-        system, location = _locate(spark, folder)
+        yield
+    except Exception:
         system.delete(location, True)
+        raise
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -106,10 +118,11 @@ def save_table(frame: DataFrame, path: str, mode: str = "errorifexists") -> Data
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with its scheme and from the root, as readers report it in ``source``."""
+def qualified(spark: SparkSession, path: str, as_uri: bool = False) -> str:
+    """``path`` with its scheme and from the root, as in ``source``; percent-encoded ``as_uri``."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+    full = system.makeQualified(location)
+    return (full.toUri() if as_uri else full).toString()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -138,6 +151,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+@contextmanager
+def _removed_afterwards(spark: SparkSession, new_folder: str) -> Iterator[str]:
+    system, location = _locate(spark, new_folder)
+    system.mkdirs(location)
+    try:
+        yield new_folder
+    finally:
+        system.delete(location, True)
+
+
 def _track(stored: DataFrame, folder: str) -> DataFrame:
     _step_folders[stored] = folder
     _passing_steps.get([]).append(stored)

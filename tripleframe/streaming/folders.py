@@ -9,8 +9,8 @@ from tripleframe.loading.folders import crawl_records
 from tripleframe.loading.quarantine import LOADED, OUTCOME, QUARANTINED, Routing
 from tripleframe.model import TERM_COLUMNS, string_schema
 from tripleframe.sources.files import RdfFiles
-from tripleframe.sources.listing import LISTING_SCHEMA, list_files
-from tripleframe.storage import create_marker, materialize_counted, names_in, release
+from tripleframe.sources.listing import LISTING_SCHEMA, list_data_files, list_files
+from tripleframe.storage import create_marker, materialize_only, names_in, release
 from tripleframe.streaming.job import MergedTable, StreamJob
 
 
@@ -20,6 +20,7 @@ class DocumentLoader(StreamJob):
     Spark's file source would pass over hidden and empty files. So ``poll`` notes each new file in a
     table, and the job follows that table through ``arrivals``. Files are then read as
     ``load_crawl`` reads them, large ones by many tasks. A file must be complete when it appears.
+    If Spark jobs write into the folder, ``committed_only`` keeps their unfinished files out.
     """
 
     _ROUTING = Routing(
@@ -27,8 +28,16 @@ class DocumentLoader(StreamJob):
     )
     _TOTALS = "syntax string, predicate string, statements long, files long"
 
-    def __init__(self, spark: SparkSession, root: str, folder: str, decompress: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        folder: str,
+        decompress: bool = False,
+        committed_only: bool = False,
+    ):
         super().__init__(spark, root)
+        self._committed_only = committed_only
         self._folder, self._decompress, self._noted = folder, decompress, f"{root}/arrivals"
         if not names_in(spark, self._noted):
             create_marker(spark, f"{self._noted}/_open")
@@ -37,12 +46,10 @@ class DocumentLoader(StreamJob):
 
     def poll(self) -> None:
         """Note the files that have landed since the last look."""
-        listing = list_files(self.spark, self._folder)
-        known = self.spark.read.schema(LISTING_SCHEMA).parquet(self._noted)
-        new, count = materialize_counted(listing.join(known, "file", "left_anti"))
-        if count:
+        new = materialize_only(self._unnoted)
+        if not new.isEmpty():
             new.write.parquet(self._noted, "append")
-        release(listing, new)
+        release(new)
 
     def keep_polling(self, interval: str = "1 minute") -> StreamingQuery:
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
@@ -65,6 +72,14 @@ class DocumentLoader(StreamJob):
         columns = string_schema("source", "syntax", "error")
         return self._records(QUARANTINED, f"{columns}, error_line long")
 
+    def _unnoted(self) -> DataFrame:
+        if self._committed_only:
+            listing = list_data_files(self.spark, self._folder, True).where("left_out IS NULL")
+        else:
+            listing = list_files(self.spark, self._folder)
+        known = self.spark.read.schema(LISTING_SCHEMA).parquet(self._noted)
+        return listing.select("file", "size").join(known, "file", "left_anti")
+
     def _records(self, outcome: str, schema: str) -> DataFrame:
         return self._log.read(f"records/{OUTCOME}={outcome}", schema, self._log.committed())
 

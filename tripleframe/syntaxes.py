@@ -29,7 +29,16 @@ SYNTAX_BY_NAME = {
 }
 
 _DUMP_ENDINGS = {"nt": NTRIPLES, "nq": NQUADS}
-_CODEC_BY_SUFFIX = {"gz": "gzip", "deflate": "gzip", "bz2": "bz2", "zst": "zstd"}
+
+SPLITTABLE_CODEC = "bzip2"
+_CODEC_BY_SUFFIX = {
+    "gz": "gzip",
+    "bz2": SPLITTABLE_CODEC,
+    "zst": "zstd",
+    "deflate": "deflate",
+    "snappy": "snappy",
+    "lz4": "lz4",
+}
 
 
 def input_syntax(file_type: str) -> str:
