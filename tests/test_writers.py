@@ -10,6 +10,7 @@ from tripleframe.errors import OutputFormatError
 from tripleframe.model import TERM_COLUMNS
 from tripleframe.sinks.files import rdf_text
 from tripleframe.sources.turtle import parse_turtle
+from tripleframe.storage import save_table
 
 AWKWARD = ["", " ", '"', "\\", "\\n", "a\r\nb\r", "\t\x00\x85 ", "\ufeff🌍", '""" .\n', "$1"]
 
@@ -59,9 +60,18 @@ def test_turtle_leaves_out_what_it_cannot_spell(spark):
 
 
 @pytest.mark.parametrize("rdf_format", [None, "nquads", "turtle"])
-def test_no_writer_shuffles(spark, rdf_format):
+def test_no_writer_shuffles_or_calls_python(spark, rdf_format):
     text = rdf_text(store(spark, [quad("s", "p", "o")]), rdf_format)
-    assert "Exchange" not in physical_plan(text)
+    assert not any(node in physical_plan(text) for node in ("Exchange", "Arrow", "Python"))
+
+
+def test_turtle_passages_and_files_are_bounded(spark, tmp_path):
+    hub = store(spark, [quad("hub", "p", '"' + "x" * 1000)] * 6000).coalesce(1)
+    stored = save_table(hub, f"{tmp_path}/table")
+    assert rdf_text(stored, "ttl").selectExpr("max(length(text))").first()[0] < 270_000
+    write_triples(stored, f"{tmp_path}/out", "ttl")
+    sizes = [path.stat().st_size for path in (tmp_path / "out").glob("part-*")]
+    assert len(sizes) == 3 and max(sizes) < 2_200_000
 
 
 def test_an_existing_target_is_replaced_only_on_request(spark, tmp_path):

@@ -1,22 +1,18 @@
 """Write statements as N-Triples, N-Quads or Turtle, in parallel and without a shuffle."""
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleframe import jvm
 from tripleframe.functions.escapes import matches_whole
 from tripleframe.functions.grammar import BLANK_LABEL, LANGUAGE_TAG
 from tripleframe.functions.serialize import TermTexts, term_texts
 from tripleframe.functions.terms import is_blank, is_literal
 from tripleframe.syntaxes import NQUADS, TURTLE, output_syntax
 
-# Most readers cannot split Turtle, so its part files are kept to about 28 MB.
+# Most readers cannot split Turtle, so its part files are kept to between about 2 and 28 MB.
 _PASSAGE_BYTES = 256 * 2**10
-_PASSAGES_PER_FILE = 112
+_FEWEST_PASSAGES, _MOST_PASSAGES = 8, 112
 
 
 def write_triples(
@@ -35,7 +31,7 @@ def write_triples(
     """
     writer = rdf_text(statements, rdf_format, escape_iris).write.mode(mode)
     if output_syntax(rdf_format) == TURTLE:
-        writer = writer.option("maxRecordsPerFile", _PASSAGES_PER_FILE)
+        writer = writer.option("maxRecordsPerFile", _passages_per_file(statements))
     writer.text(path, compression, lineSep="\n")
 
 
@@ -58,37 +54,28 @@ def written_lines(spark: SparkSession, path: str) -> DataFrame:
 def _subject_blocks(statements: DataFrame, texts: TermTexts) -> DataFrame:
     """Turtle blocks with full IRIs, leaving out the labels and tags that Turtle cannot spell.
 
-    Statements are grouped within each Arrow batch, where those of one row or file lie together. A
-    subject of any size therefore just gets more blocks.
+    Each row is a passage of bounded size, made of statements that follow each other, as those of
+    one source row or file do. A subject of any size thus stays spread, and just gets more blocks.
     """
     tag = F.when(is_literal(), F.col("object_lang"))
     writable = tag.isNull() | matches_whole(tag, LANGUAGE_TAG)
     for position in ("subject", "object"):
         writable &= ~is_blank(position) | matches_whole(F.col(position), BLANK_LABEL)
-    return (
-        statements.where(writable)
-        .select(
-            texts.subject.alias("subject"),
-            F.concat_ws(" ", texts.predicate, texts.object).alias("property"),
-        )
-        .mapInArrow(_group_by_subject, "text string")
-    )
-
-
-def _group_by_subject(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn statements into passages of whole blocks, each of about ``_PASSAGE_BYTES``."""
-    for batch in batches:
-        subjects, properties = (column.cast(pa.string()) for column in batch.sort_by("subject"))
-        sizes = pc.add(pc.binary_length(subjects), pc.binary_length(properties)).to_numpy()
-        opens_passage = np.diff(np.cumsum(sizes) // _PASSAGE_BYTES, prepend=-1) > 0
-        new_subject = np.diff(subjects.dictionary_encode().indices.to_numpy(), prepend=-1) > 0
-        opens_block = opens_passage | new_subject
-        lines = pc.binary_join_element_wise(
-            pc.if_else(opens_block, subjects, "   "),
-            properties,
-            pc.if_else(np.roll(opens_block, -1), ".", ";"),
-            " ",
-        )
-        offsets = np.append(np.flatnonzero(opens_passage), len(lines))
-        passages = pc.binary_join(pa.ListArray.from_arrays(offsets, lines), "\n")
-        yield pa.record_batch({"text": passages})
+    said = F.concat_ws(" ", texts.predicate, texts.object)
+    rows = statements.where(writable).select(texts.subject.alias("subject"), said.alias("said"))
+
+    def after_the_last(row: Column, place: Column) -> Column:
+        continues = row.subject == F.get("sorted", place - 1).subject
+        opening = F.concat(F.when(place > 0, " .\n").otherwise(""), row.subject, F.lit(" "))
+        return F.concat(F.when(continues, " ;\n    ").otherwise(opening), row.said)
+
+    passages = jvm.batches(rows, _PASSAGE_BYTES).select(F.sort_array("batch").alias("sorted"))
+    blocks = F.array_join(F.transform("sorted", after_the_last), "")
+    return passages.select(F.concat(blocks, F.lit(" .")).alias("text"))
+
+
+def _passages_per_file(statements: DataFrame) -> int:
+    """Fewer for a small input, so that its files can still be read whole and by all cores."""
+    estimate = int(statements._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    per_core = estimate // statements.sparkSession.sparkContext.defaultParallelism
+    return min(max(per_core // _PASSAGE_BYTES, _FEWEST_PASSAGES), _MOST_PASSAGES)
