@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, physical_plan, settings
+from tests.support import bag, jobs_started, physical_plan, settings
 from tripleframe.operators.joins import many_to_many_join, splittable_join
 from tripleframe.operators.ordering import number_within
 
@@ -55,6 +55,23 @@ def test_the_parent_of_a_join_is_evaluated_once(spark):
     assert joined.count() == 600 and calls.value == 600
 
 
+def test_a_parent_with_further_columns_is_evaluated_once_too(spark):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: calls.add(1) or min(value, 100), "long").asNondeterministic()
+    parent = spark.range(600).select(counted("id").alias("id"), F.expr("map(id, id) AS more"))
+    joined = many_to_many_join(spark.range(200), parent, ["id"])
+    assert len(joined.collect()) == 600 and calls.value == 600
+
+
+def test_building_a_join_starts_no_job_and_a_small_parent_leaves_the_child_in_place(spark, skewed):
+    parent = spark.range(100).selectExpr("if(id = 0, 'hot', string(id)) AS key", "id AS parent")
+    with jobs_started(spark) as started:
+        joined = many_to_many_join(skewed, parent, ["key"])
+    assert not started and len(joined.collect()) == 10_066
+    final_plan = physical_plan(joined).partition("== Initial Plan ==")[0]
+    assert "Union" not in final_plan and "SortMergeJoin" not in final_plan
+
+
 def test_numbering_spreads_a_hot_group_over_tasks(spark, skewed):
     with settings(spark, AS_IF_LARGE):
         numbered = number_within(skewed, "key", [F.desc("id")], "place")

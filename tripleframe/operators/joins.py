@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleframe.storage import materialize, materialize_counted
-
 _KEY_HASH = "_key_hash"
+# Any key beyond this many crowded ones has too small a share of the rows to hold up a join.
+_MOST_CROWDED_KEYS = 2**16
 
 
 def splittable_join(
@@ -34,33 +34,41 @@ def many_to_many_join(
 ) -> DataFrame:
     """An inner join that also spreads a key whose few rows multiply into very many.
 
-    Adaptive execution sees only the sizes of the inputs. So the right side is evaluated once, into
-    a table, where the keys with more than ``block_size`` rows are looked up. Those rows are dealt
-    into blocks, and each left row goes to every block of its key.
+    Adaptive execution sees only the sizes of the inputs. So the plan itself looks for the keys with
+    more than ``block_size`` right rows, and broadcasts their hashes. Their rows are dealt into
+    blocks, and each left row goes to every block of its key. All other keys take a plain join.
+
+    Building the frame starts no job. The right side is evaluated once, into an exchange that the
+    search and both joins reuse. If no key is crowded, Spark drops that join before it reads a row.
     """
-    # The serial depends on row order, so it is stored before anything shuffles on it.
     joinable = reduce(DataFrame.where, (F.col(key).isNotNull() for key in keys), right)
-    numbered = joinable.withColumn("_serial", F.monotonically_increasing_id())
-    right, size = materialize_counted(numbered)
-    blocks = F.ceil(F.count("*") / block_size).alias("_blocks")
-    crowded = right.groupBy(*keys).agg(blocks).where("_blocks > 1")
-    if size <= block_size or crowded.isEmpty():
-        return splittable_join(left, right.drop("_serial"), keys)
-    crowded = materialize(crowded)
-    left, right = (
-        splittable_join(side, crowded, keys, "left").fillna(1, "_blocks") for side in (left, right)
+    # Packed, the columns cannot be pruned for the search, which would give it another exchange.
+    packed = joinable.select(F.array(F.struct("*")).alias("_row")).hint("rebalance")
+    right, key_hash = packed.select(F.inline("_row")), F.xxhash64(*keys)
+    crowded = F.broadcast(
+        right.groupBy(key_hash.alias("_crowded"))
+        .count()
+        .where(F.col("count") > block_size)
+        .orderBy(F.desc("count"), "_crowded")
+        .limit(_MOST_CROWDED_KEYS)
+        .selectExpr("_crowded", f"least(ceil(count / {block_size}), {_tasks(left)}) AS _blocks")
     )
-    copied = left.withColumn("_block", F.expr("explode(sequence(0, _blocks - 1))"))
-    dealt = right.withColumn("_block", F.expr("pmod(xxhash64(_serial), _blocks)")).drop("_serial")
-    block = [*keys, "_blocks", "_block"]
-    return spread(copied, *block).join(spread(dealt, *block), block).drop("_blocks", "_block")
+    is_crowded = key_hash == F.col("_crowded")
+    plain = splittable_join(left.join(crowded, is_crowded, "left_anti"), right, keys)
+
+    every_block = F.expr("explode(sequence(0, _blocks - 1))")
+    copied = left.join(crowded, is_crowded).withColumn("_block", every_block)
+    # Dealing in turn parts even equal rows, and a retried task deals them the same way.
+    own_block = F.spark_partition_id() % F.col("_blocks")
+    dealt = spread(right.join(crowded, is_crowded)).withColumn("_block", own_block)
+    block = [*keys, "_crowded", "_blocks", "_block"]
+    in_blocks = spread(copied, *block).join(spread(dealt, *block), block)
+    return plain.union(in_blocks.drop("_crowded", "_blocks", "_block"))
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Shuffle ahead of work that far outweighs its input, into partitions that stay apart."""
-    spark = frame.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    return frame.repartition(_tasks(frame), *keys)
 
 
 def absent_from(stored: DataFrame, large: DataFrame, key: str) -> DataFrame:
@@ -71,3 +79,9 @@ def absent_from(stored: DataFrame, large: DataFrame, key: str) -> DataFrame:
     """
     matches = splittable_join(large.select(key), stored.select(key), [key], "left_semi")
     return stored.join(matches.distinct(), key, "left_anti")
+
+
+def _tasks(frame: DataFrame) -> int:
+    spark = frame.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
