@@ -13,6 +13,7 @@ from tripleframe.mapping.export import (
     preflight,
     run_requests,
 )
+from tripleframe.mapping.writable import require_readable
 from tripleframe.plans.audits.jobs import export_preflight
 from tripleframe.plans.exports.jobs import export_mapped
 from tripleframe.plans.tables import EX, KG
@@ -112,6 +113,31 @@ def test_failing_requests_do_not_stop_the_others(spark, tmp_path):
     assert read_triples(spark, results[-1].folder, file_type="ttl").count() == 1
 
 
+def test_only_output_that_reads_back_whole_is_committed(spark, tmp_path):
+    not_utf8 = "SELECT 1 AS id, string(X'FF') AS name"
+    rows = [
+        ("literal graph", QUERY, "m", TABLE_FREE.replace(":g ", '"staff"'), "nq", None),
+        ("blank graph", QUERY, "m", TABLE_FREE.replace(":g ", "[]"), "nq", None),
+        ("bad bytes", not_utf8, "m", TABLE_FREE, "nt", None),
+        ("bad bytes in Turtle", not_utf8, "m", TABLE_FREE, "ttl", None),
+        ("no rows", f"{QUERY} WHERE false", "m", TABLE_FREE, "nq", None),
+        ("sound", QUERY, "m", TABLE_FREE, "nq", None),
+    ]
+    results = run_requests(spark.createDataFrame(rows, REQUEST_SCHEMA), str(tmp_path))
+    expected = [*[("data_error", None)] * 4, ("inside_out", 0), ("inside_out", 1)]
+    assert [(result.outcome, result.statements) for result in results] == expected
+    folders = [current_output(spark, str(tmp_path), row[0]) for row in rows]
+    assert folders == [result.folder for result in results]
+    assert set(map(str, tmp_path.glob("*/data/*"))) == set(folders[-2:])
+
+
+def test_a_lost_statement_fails_the_check(spark, tmp_path):
+    folder = write_files(tmp_path, {"part-0.txt": "<x:s> <x:p> <x:o> .\n"})
+    require_readable(spark, folder, "ntriples", 1)
+    with pytest.raises(ExportError, match="holds 1 of 2 statements"):
+        require_readable(spark, folder, "ntriples", 2)
+
+
 def test_a_rerun_replaces_the_output_unless_it_fails(spark, tmp_path):
     for query in (QUERY, QUERY.replace("Tern", "Skua"), "no query"):
         request = ("job", query, "m", TABLE_FREE, None, None)

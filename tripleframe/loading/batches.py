@@ -2,16 +2,18 @@
 
 Every attempt at a batch writes to a new folder under ``data/`` and then creates an empty file of
 the same name under ``commits/``. Readers follow the commits, so they see all tables of a batch or
-none, and never a stopped attempt. One job writes at a time. Nothing is renamed or deleted.
+none, and never a stopped attempt. One job writes at a time. Nothing committed is ever changed.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripleframe.storage import create_marker, names_in
+from tripleframe.storage import create_marker, names_in, removed_on_failure
 
 _DELTA = "delta"
 _SNAPSHOT = "snapshot"
@@ -49,6 +51,14 @@ class BatchLog:
     def commit(self, batch: Batch) -> None:
         create_marker(self._spark, f"{self._root}/commits/{batch.name}")
 
+    @contextmanager
+    def next_snapshot(self) -> Iterator[Batch]:
+        """A snapshot that is committed if the block succeeds. If not, its new folder is removed."""
+        batch = self.begin(self.last_number() + 1, snapshot=True)
+        with removed_on_failure(self._spark, batch.folder):
+            yield batch
+        self.commit(batch)
+
     def committed(self) -> list[Batch]:
         return [self._batch(name) for name in names_in(self._spark, f"{self._root}/commits")]
 

@@ -4,10 +4,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from urllib.parse import quote
 
-from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripleframe.errors import (
@@ -26,7 +25,7 @@ from tripleframe.mapping.apply import map_rows, map_tables, read_logical_table
 from tripleframe.mapping.audit import PARSE_PROBLEMS, audit_mappings
 from tripleframe.mapping.model import FULL, INSIDE_OUT, LogicalTable, Mapping
 from tripleframe.mapping.reader import parse_mapping
-from tripleframe.mapping.writable import require_writable
+from tripleframe.mapping.writable import require_readable, require_writable
 from tripleframe.sinks.files import write_triples
 from tripleframe.storage import read_small_file
 from tripleframe.syntaxes import output_syntax, output_syntax_of
@@ -40,20 +39,25 @@ class MappingFile(NamedTuple):
 
 
 class Export(NamedTuple):
-    """An accepted request: its mapping, which knows the mode, and the syntax to write."""
+    """An accepted request: its mapping, which knows the mode, and the syntax to write.
+
+    Once its output has been verified, it also has the number of ``statements`` there.
+    """
 
     mapping: Mapping
     syntax: str
+    statements: int | None = None
 
 
 class JobResult(NamedTuple):
-    """What became of a stored request. Only one that succeeded has a folder and a syntax."""
+    """What became of a stored request. Only one that failed has a ``message``, and no more."""
 
     job_name: str
     outcome: str
     folder: str | None = None
     syntax: str | None = None
     message: str | None = None
+    statements: int | None = None
 
 
 def export_triples(
@@ -66,6 +70,7 @@ def export_triples(
     *,
     natural_literals: bool = False,
     mode: str = "errorifexists",
+    verify: bool = False,
 ) -> Export:
     """Map rows to statements by the R2RML file ``mapping`` and write them to the folder ``target``.
 
@@ -73,7 +78,12 @@ def export_triples(
     with logical tables reads those and ignores ``query``. The request is checked before anything
     is read or written. A term that the syntax cannot hold, such as a relative IRI in N-Triples,
     fails the export. Pass Spark's save mode ``overwrite`` to replace an earlier export.
+
+    With ``verify``, the output is read back strictly, and must hold as many statements as were
+    mapped. :func:`run_requests` does that before it lets anyone see an output.
     """
+    if verify and mode in ("append", "ignore"):
+        raise ValueError("Only an export that has its folder to itself can be verified")
     if not isinstance(mapping, MappingFile):
         mapping = read_mapping_file(spark, mapping)
     export = check_export(mapping, rdf_format, ignore_non_fatal_errors)
@@ -81,9 +91,14 @@ def export_triples(
         statements = map_tables(spark, export.mapping, natural_literals)
     else:
         statements = map_rows(_rows(spark, query), export.mapping, natural_literals)
-    statements = require_writable(statements, *export)
+    statements, mapped = require_writable(statements, export.mapping, export.syntax), Observation()
+    if verify:
+        statements = statements.observe(mapped, F.count("*").alias("statements"))
     escape_iris = export.mapping.may_need_iri_escapes
     write_triples(statements, target, export.syntax, mode, escape_iris=escape_iris)
+    if verify:
+        export = export._replace(**mapped.get)
+        require_readable(spark, target, export.syntax, export.statements)
     return export
 
 
@@ -138,31 +153,32 @@ def run_requests(requests: DataFrame, root: str, concurrency: int = 4) -> list[J
     Requests are job definitions, so they are fetched, while their data stays on the executors.
     Several run at a time to keep the cluster busy. One that fails does not stop the others.
 
-    A rerun replaces a job's output in one step: it writes a new version, which ``current_output``
-    names from the moment it is complete. A failed run leaves the last output in force.
+    Each run writes a new version of the job's output, reads it back, and only then commits it. From
+    that moment ``current_output`` names it. A failed run removes what it wrote, and leaves the last
+    output in force. So whatever a mapping does, every committed folder is readable.
     """
     spark = requests.sparkSession
 
     def run(request: Row) -> JobResult:
-        versions = _versions(spark, root, request.job_name)
-        version = versions.begin(versions.last_number() + 1, snapshot=True)
+        name = request.job_name
         try:
-            export = export_triples(
-                spark,
-                request.source_query,
-                version.folder,
-                MappingFile(request.mapping_path, request.mapping_text),
-                request.rdf_format,
-                request.ignore_non_fatal_errors is not False,
-            )
+            with _versions(spark, root, name).next_snapshot() as version:
+                mapping, syntax, statements = export_triples(
+                    spark,
+                    request.source_query,
+                    version.folder,
+                    MappingFile(request.mapping_path, request.mapping_text),
+                    request.rdf_format,
+                    request.ignore_non_fatal_errors is not False,
+                    verify=True,
+                )
         except ExportError as error:
-            return JobResult(request.job_name, error.outcome, message=str(error))
-        except (PySparkException, Py4JJavaError) as error:
+            return JobResult(name, error.outcome, message=str(error))
+        except Exception as error:
+            # A request brings its own SQL and mapping, so any error at all may be its doing.
             outcome = _cause(error).outcome
-            message = f"{outcome.replace('_', ' ')}: {error}"
-            return JobResult(request.job_name, outcome, message=message)
-        versions.commit(version)
-        return JobResult(request.job_name, export.mapping.mode, version.folder, export.syntax)
+            return JobResult(name, outcome, message=f"{outcome.replace('_', ' ')}: {error}")
+        return JobResult(name, mapping.mode, version.folder, syntax, statements=statements)
 
     with ThreadPoolExecutor(concurrency) as pool:
         return list(pool.map(inheritable_thread_target(spark)(run), requests.toLocalIterator()))
@@ -177,7 +193,7 @@ def _versions(spark: SparkSession, root: str, job_name: str) -> BatchLog:
     return BatchLog(spark, f"{root}/job-{quote(job_name, safe='')}")
 
 
-def _cause(error: PySparkException | Py4JJavaError) -> type[ExportError]:
+def _cause(error: Exception) -> type[ExportError]:
     """Spark types the errors of a query; what it passes on raw comes from the store or cluster."""
     if DATA_ERROR in str(error):
         return DataError

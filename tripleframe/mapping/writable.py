@@ -1,14 +1,16 @@
-"""Keep an export from writing terms that no reader would accept."""
+"""Keep an export from publishing what no reader would accept, before and after it is written."""
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleframe.errors import DATA_ERROR, DataError
+from tripleframe.errors import DATA_ERROR, DataError, InvalidLineError
 from tripleframe.functions.grammar import IRI_SCHEME, LANGUAGE_TAG
 from tripleframe.mapping.model import Mapping, TermMap
 from tripleframe.model import IRI, LITERAL
+from tripleframe.sources.files import naming_lines, read_output
 from tripleframe.syntaxes import NQUADS, TURTLE
 
 
@@ -29,7 +31,9 @@ def require_writable(statements: DataFrame, mapping: Mapping, syntax: str) -> Da
         if rule.object.kind == LITERAL and datatype is not None:
             _require(bool(re.match(IRI_SCHEME, datatype)), f"the IRI {datatype} is relative")
         terms = [("subject", rule.subject), ("predicate", rule.predicate), ("object", rule.object)]
-        terms += [("graph", graph) for graph in rule.graphs if syntax == NQUADS]
+        if syntax == NQUADS:
+            _require(all(graph.kind == IRI for graph in rule.graphs), "a graph is no IRI")
+            terms += [("graph", graph) for graph in rule.graphs]
         doubtful |= {position for position, term in terms if _may_be_relative(term)}
     for position in sorted(doubtful):
         text = F.col(position)
@@ -40,6 +44,19 @@ def require_writable(statements: DataFrame, mapping: Mapping, syntax: str) -> Da
     return statements
 
 
+def require_readable(spark: SparkSession, folder: str, syntax: str, statements: int) -> None:
+    """Raise a :class:`DataError` unless a strict read finds that many statements in ``folder``.
+
+    This takes one parallel pass, which for the line syntaxes builds no term.
+    """
+    try:
+        with naming_lines(spark):
+            found = read_output(spark, folder, file_type=syntax, columns=["subject"]).count()
+    except (InvalidLineError, SparkRuntimeException) as error:
+        raise DataError(f"{DATA_ERROR}: the output cannot be read: {error}") from error
+    _require(found == statements, f"the output holds {found} of {statements} statements")
+
+
 def _may_be_relative(term: TermMap) -> bool:
     start = term.parts[0]
     return term.kind == IRI and not (isinstance(start, str) and re.match(IRI_SCHEME, start))

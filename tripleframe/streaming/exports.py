@@ -5,8 +5,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripleframe.mapping.apply import map_rows
 from tripleframe.mapping.export import check_export, read_mapping_file
+from tripleframe.mapping.writable import require_writable
 from tripleframe.sinks.files import rdf_text
-from tripleframe.sources.files import read_triples
+from tripleframe.sources.files import read_output
 from tripleframe.streaming.job import StreamJob
 
 
@@ -23,9 +24,10 @@ class StreamExport(StreamJob):
 
     def statements(self) -> DataFrame:
         """The statements of the batches committed so far."""
-        return read_triples(self.spark, self.folder)
+        return read_output(self.spark, self.folder)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        mapping, syntax = self._export
-        text = rdf_text(map_rows(stream, mapping), syntax, mapping.may_need_iri_escapes)
+        mapping, syntax = self._export.mapping, self._export.syntax
+        statements = require_writable(map_rows(stream, mapping), mapping, syntax)
+        text = rdf_text(statements, syntax, mapping.may_need_iri_escapes)
         return text.writeStream.format("text").option("path", self.folder)
