@@ -1,14 +1,18 @@
-"""Load RDF files, export tables as RDF, or run a ready-made job."""
+"""Load or index RDF files, export tables as RDF, or run a ready-made job."""
 
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from tripleframe.errors import TripleframeError
+from tripleframe.loading.archive import LOOKUP_TERMS, ArchiveIndex
 from tripleframe.loading.folders import load_crawl, load_dumps
 from tripleframe.mapping.export import export_triples
 from tripleframe.plans.catalog import all_jobs
 from tripleframe.session import build_session
+from tripleframe.sinks.shards import write_shards
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -26,6 +30,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True)
     writing = ArgumentParser(add_help=False)
     writing.add_argument("--mode", default="errorifexists", help="Spark's save mode")
+    showing = ArgumentParser(add_help=False, parents=[writing])
+    showing.add_argument("--output", help="write the result here instead of showing its first rows")
 
     load = commands.add_parser("load", parents=[writing], help="load RDF files into a table")
     load.add_argument("folder")
@@ -40,12 +46,30 @@ def _parser() -> ArgumentParser:
     export.add_argument("--query", help="the rows for a mapping that names no tables")
     export.add_argument("--format", help="ntriples (the default), nquads or turtle")
     export.add_argument("--table", action="append", default=[], metavar="NAME=PARQUET_PATH")
+    export.add_argument("--verify", action="store_true", help="read the output back and count it")
     export.set_defaults(action=_export)
 
-    run = commands.add_parser("run", parents=[writing], help="run a ready-made job")
+    shard = commands.add_parser("shard", help="write a statement table as shards for a bulk loader")
+    shard.add_argument("table")
+    shard.add_argument("target")
+    shard.add_argument("--max-lines", type=int, default=10_000)
+    shard.set_defaults(action=_shard)
+
+    archive = ArgumentParser(add_help=False)
+    archive.add_argument("archive", help="the folder of RDF files")
+    archive.add_argument("index", help="the folder of its index")
+    index = commands.add_parser("index", parents=[archive, writing], help="index files in place")
+    index.add_argument("--pattern", default="*", help="which files under the folder to index")
+    index.set_defaults(action=_index)
+
+    lookup = commands.add_parser("lookup", parents=[archive, showing], help="search indexed files")
+    for term in LOOKUP_TERMS:
+        lookup.add_argument(f"--{term}")
+    lookup.set_defaults(action=_lookup)
+
+    run = commands.add_parser("run", parents=[showing], help="run a ready-made job")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("data_dir", help="the folder of Parquet tables")
-    run.add_argument("--output", help="write the result here instead of showing its first rows")
     run.set_defaults(action=_run)
 
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(action=_list_jobs)
@@ -63,13 +87,35 @@ def _export(options: Namespace) -> None:
     spark = build_session()
     for name, _, path in (table.partition("=") for table in options.table):
         spark.read.parquet(path).createOrReplaceTempView(name)
-    export_triples(
-        spark, options.query, options.target, options.mapping, options.format, mode=options.mode
-    )
+    request = options.query, options.target, options.mapping, options.format
+    export_triples(spark, *request, mode=options.mode, verify=options.verify)
+
+
+def _shard(options: Namespace) -> None:
+    statements = build_session().read.parquet(options.table)
+    shards = write_shards(statements, options.target, options.max_lines, is_stored=True)
+    print(f"{shards.count()} shards written")
+
+
+def _index(options: Namespace) -> None:
+    index = _archive_index(options).build(options.pattern, options.mode)
+    print(f"{index.files().count()} files indexed, {index.unreadable().count()} unreadable")
+
+
+def _lookup(options: Namespace) -> None:
+    given = {term: vars(options)[term] for term in LOOKUP_TERMS if vars(options)[term] is not None}
+    _deliver(_archive_index(options).lookup(**given), options)
+
+
+def _archive_index(options: Namespace) -> ArchiveIndex:
+    return ArchiveIndex(build_session(), options.archive, options.index, decompress=True)
 
 
 def _run(options: Namespace) -> None:
-    result = all_jobs()[options.job](build_session(), options.data_dir)
+    _deliver(all_jobs()[options.job](build_session(), options.data_dir), options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output is None:
         result.show(truncate=60)
     else:

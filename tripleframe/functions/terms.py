@@ -51,6 +51,11 @@ def blank_scope(*positions: str) -> Column:
     return F.when(is_blank(*positions), F.col("source"))
 
 
+def global_label(position: str) -> Column:
+    """A label for the blank node at ``position`` that no node of any other source has."""
+    return F.sha2(F.concat_ws("\n", "source", position), 256)
+
+
 def node_id(position: str) -> Column:
     """One string that identifies the node at ``position``: an IRI, or a label within its source."""
     blank = F.concat_ws(" ", F.length("source"), "source", position)

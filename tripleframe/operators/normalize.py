@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleframe.functions import xsd
-from tripleframe.functions.terms import blank_scope, is_blank, normalized_literal
+from tripleframe.functions.terms import blank_scope, global_label, is_blank, normalized_literal
 from tripleframe.model import BLANK, IRI, LITERAL_COLUMNS, NODE_POSITIONS, TRIPLE_COLUMNS
 from tripleframe.vocabulary import XSD
 
@@ -41,7 +41,7 @@ def skolemize(statements: DataFrame, authority: str) -> DataFrame:
     base = F.lit(f"{authority.rstrip('/')}/.well-known/genid/")
     replaced = {}
     for position in NODE_POSITIONS:
-        iri = F.concat(base, F.sha2(F.concat_ws("\n", "source", position), 256))
+        iri = F.concat(base, global_label(position))
         kind = F.col(f"{position}_kind")
         replaced[position] = F.when(is_blank(position), iri).otherwise(F.col(position))
         replaced[f"{position}_kind"] = F.when(kind == BLANK, IRI).otherwise(kind)

@@ -31,7 +31,9 @@ from tripleframe.plans.tables import (
     register_views,
 )
 from tripleframe.sinks.files import write_triples, written_lines
-from tripleframe.sources.files import read_triples
+from tripleframe.sinks.shards import write_shards
+from tripleframe.sources.files import RdfFiles, read_output
+from tripleframe.sources.listing import list_files
 from tripleframe.storage import scratch_folder
 from tripleframe.syntaxes import NQUADS, NTRIPLES, TURTLE
 from tripleframe.vocabulary import RDF
@@ -53,7 +55,15 @@ def write_turtle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the store as Turtle in subject blocks."""
     folder = _dump(read_table(spark, data_dir, "quads"), TURTLE)
     columns = (*TRIPLE_COLUMNS, *LITERAL_COLUMNS, "subject_kind", "object_kind")
-    return read_triples(spark, folder, columns=columns)
+    return read_output(spark, folder, columns=columns)
+
+
+def publish_bulk_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the store into N-Quads files of up to 10,000 lines that keep blank nodes together."""
+    folder = scratch_folder(spark, "shards")
+    write_shards(read_table(spark, data_dir, "quads"), folder, max_lines=10_000, is_stored=True)
+    shards = RdfFiles(list_files(spark, folder), relative_to=folder)
+    return shards.lines(numbered=False, tolerant=False).selectExpr("path AS shard", "line")
 
 
 def roundtrip_long_literals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +83,7 @@ def roundtrip_long_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     kinds = {"graph_kind": F.lit(IRI), "subject_kind": F.lit(IRI), "object_kind": F.lit(LITERAL)}
     statements = texts.unionByName(pages, allowMissingColumns=True).withColumns(kinds)
-    return read_triples(spark, _dump(statements.where("object IS NOT NULL"), NQUADS))
+    return read_output(spark, _dump(statements.where("object IS NOT NULL"), NQUADS))
 
 
 def export_inside_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,20 +96,20 @@ def export_query_turtle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the active employees, with their biographies and department names, as Turtle."""
     active = read_table(spark, data_dir, "employees").where("active")
     query = active.join(read_table(spark, data_dir, "departments"), "deptno", "left")
-    return read_triples(spark, _export(spark, query, "staff_profiles", TURTLE))
+    return read_output(spark, _export(spark, query, "staff_profiles", TURTLE))
 
 
 def export_full_nquads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export departments, employees and projects, linked to each other, into named graphs."""
     register_views(spark, data_dir, "employees", "departments", "projects")
-    return read_triples(spark, _export(spark, None, "organization", NQUADS))
+    return read_output(spark, _export(spark, None, "organization", NQUADS))
 
 
 def export_order_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the warehouse's customers, orders and order lines as linked data."""
     register_views(spark, data_dir, "customer", "orders", "lineitem")
     folder = _export(spark, None, "orders")
-    return read_triples(spark, folder, columns=(*TRIPLE_COLUMNS, "object_datatype"))
+    return read_output(spark, folder, columns=(*TRIPLE_COLUMNS, "object_datatype"))
 
 
 def export_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +121,7 @@ def export_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
         if job.folder is None:
             logger.warning("Export %s: %s: %s", job.job_name, job.outcome, job.message)
         else:
-            statements = read_triples(spark, job.folder, file_type=job.syntax)
+            statements = read_output(spark, job.folder, file_type=job.syntax)
             outputs.append(statements.select(F.lit(job.job_name), "*"))
     return reduce(DataFrame.union, outputs)
 
@@ -125,8 +135,8 @@ def export_changesets(spark: SparkSession, data_dir: str) -> DataFrame:
         load_mapping(spark, bundled_mapping(__file__, "staff_records")),
         scratch_folder(spark, "changeset"),
     )
-    added = read_triples(spark, changeset.added).selectExpr("'added' AS change", *TRIPLE_COLUMNS)
-    removed = read_triples(spark, changeset.removed).selectExpr("'removed'", *TRIPLE_COLUMNS)
+    added = read_output(spark, changeset.added).selectExpr("'added' AS change", *TRIPLE_COLUMNS)
+    removed = read_output(spark, changeset.removed).selectExpr("'removed'", *TRIPLE_COLUMNS)
     return added.union(removed)
 
 
@@ -136,13 +146,13 @@ def export_reporting_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = employees.selectExpr("empno AS start", "mgr AS end")
     known = splittable_join(steps, employees.selectExpr("empno AS end"), ["end"], "left_semi")
     chain = transitive_closure(known).selectExpr("start AS empno", "end AS superior")
-    return read_triples(spark, _export(spark, chain, "reporting_chain"), columns=TRIPLE_COLUMNS)
+    return read_output(spark, _export(spark, chain, "reporting_chain"), columns=TRIPLE_COLUMNS)
 
 
 def reshape_coauthors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive from the dumps who has created a work with whom, and publish that as a new graph."""
     pairs = co_occurrences(links(dump_statements(spark, data_dir), EX + "creator"))
-    return read_triples(spark, _export(spark, pairs, "coauthors"), columns=TRIPLE_COLUMNS)
+    return read_output(spark, _export(spark, pairs, "coauthors"), columns=TRIPLE_COLUMNS)
 
 
 def _dump(statements: DataFrame, syntax: str) -> str:
