@@ -59,7 +59,7 @@ def test_written_labels_never_clash_and_long_lists_and_rings_finish(spark):
     assert groups(spark, files) == [0, 1, 0, 0, 4, 4, 6, 7, 8, 8]
 
 
-def test_no_task_holds_a_large_ring(spark, monkeypatch):
+def test_no_task_holds_a_ring_of_any_size(spark, monkeypatch):
     def refuse(part):
         raise AssertionError("A whole ring went to one task")
 
@@ -72,16 +72,16 @@ def test_no_task_holds_a_large_ring(spark, monkeypatch):
     # The last two differ only in how far apart their odd links are.
     halves = ["p" * 5_006, *("pq" * n + "r" + "pq" * (2_502 - n) + "r" for n in (1_000, 1_001))]
     files = [ring(2 * half, step) for half in halves for step in (1, 3)]
-    assert groups(spark, files) == [0, 0, 2, 2, 4, 4]
+    files += [ring("ppq", 1), ring("ppq", 2), ring("pp", 1)]
+    assert groups(spark, files) == [0, 0, 2, 2, 4, 4, 6, 6, 8]
 
 
-def test_the_digest_of_a_ring_does_not_depend_on_other_documents(spark, monkeypatch):
+def test_the_digest_of_a_ring_does_not_depend_on_other_documents(spark):
     def first_digest(*sizes: int) -> str:
         rows = [(n, *shuffled(rings(size), random.Random(4))) for n, size in enumerate(sizes)]
         documents = spark.createDataFrame(rows, "file_id long, path string, content string")
         return document_digests(documents).where("file_id = 0").first().digest
 
-    monkeypatch.setattr(canonical, "_LARGE_RING", 2)
     assert first_digest(3) == first_digest(3, 5)
 
 

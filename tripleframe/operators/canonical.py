@@ -26,8 +26,6 @@ _OPTIONS = ReadOptions(prefix_expansion=True, distinct_labels=True)
 _PART_SCHEMA = "file_id long, part string, form string, node string, colour string"
 _NODES = [f"{position}_node" for position in NODE_POSITIONS]
 _COLOURS = [f"{position}_colour" for position in NODE_POSITIONS]
-# A ring of more nodes is labelled by joins. Those labels differ, so digests depend on this number.
-_LARGE_RING = 10_000
 
 
 def document_digests(documents: DataFrame) -> DataFrame:
@@ -166,7 +164,7 @@ def _break_symmetry(linked: DataFrame, colours: DataFrame) -> DataFrame:
     )
     parts = connected_components(touching.selectExpr("node AS start", "explode(tied) AS end"))
     placed = materialize(touching.join(parts.withColumnRenamed("smallest", "part"), "node"))
-    rings = _break_rings(placed.where(F.col("size") > _LARGE_RING))
+    rings = _break_rings(placed)
     broken = materialize(
         splittable_join(placed, rings.where("node = part").select("part"), ["part"], "left_anti")
         .groupBy("file_id", "part")
