@@ -4,7 +4,7 @@ import hashlib
 import pytest
 
 from tests.llm.corpora import corpus
-from tests.support import bag, write_files
+from tests.support import bag, mounted, write_files
 from tripleframe.errors import TripleframeError
 from tripleframe.llm import jobs
 from tripleframe.llm.warc_captures import assemble_captures, page_records
@@ -102,3 +102,13 @@ def test_a_damaged_archive_is_named(spark, tmp_path, content):
 def test_an_empty_table(spark, tmp_path):
     pages(spark, []).write.parquet(f"{tmp_path}/pages.parquet")
     assert not jobs.warc_round_trip(spark, str(tmp_path)).collect()
+
+
+def test_archives_of_any_name_are_written_and_read_on_a_mount(spark, tmp_path):
+    names = ["a.warc", "_b.warc", ".c/d.warc"]
+    folder = write_files(tmp_path, {f"in/{name}": record("resource", name) for name in names})
+    with mounted(spark, folder, scratch=tmp_path / "scratch") as remote:
+        found = read_warc(spark, f"{remote}/in")
+        assert write_warc(found, f"{remote}/out") == 3
+        copied = read_warc(spark, f"{remote}/out").select("record_id")
+        assert bag(copied) == bag((f"<{name}>",) for name in names)

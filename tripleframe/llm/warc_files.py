@@ -1,24 +1,25 @@
 """Read and write WARC archives (ISO 28500) as tables of records.
 
-Tasks stream the files, so memory holds a few records at a time, however large an archive is.
+Tasks stream the files, on any store that Spark can open, so memory holds a few records at a time,
+however large an archive is.
 """
 
 import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleframe.access import FileAccess
-from tripleframe.errors import TripleframeError
-from tripleframe.llm.frames import arrow_type
+from tripleframe.access import RangeReader, read_bytes, write_files
+from tripleframe.errors import NoFilesError, TripleframeError
+from tripleframe.llm.frames import arrow_type, by_blocks
 from tripleframe.llm.words import BLOCK_SIZE
-from tripleframe.storage import create_marker, names_in, qualified
+from tripleframe.operators.joins import spread
+from tripleframe.sources.listing import list_data_files
+from tripleframe.storage import create_marker, release
 
 # The header fields that have a column of their own.
 HEADERS = {
@@ -38,6 +39,7 @@ RECORD_SCHEMA = (
 _COLUMN_OF_FIELD = {field.lower(): column for column, field in HEADERS.items()}
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_WINDOW_BITS = 31
+_BUFFER_BYTES = 2**18
 _END_OF_HTTP_HEADERS = re.compile(rb"\n\r?\n")
 
 
@@ -49,27 +51,17 @@ def write_warc(records: DataFrame, folder: str, level: int = 1) -> int:
     Null fields are left out, and line ends inside a header value become spaces. Other columns are
     ignored. An empty table gives a folder without archives.
     """
-    spark = records.sparkSession
-    folder, access = qualified(spark, folder), FileAccess(spark)
-    if names_in(spark, folder):
-        raise TripleframeError(f"{folder} is not empty")
-    create_marker(spark, f"{folder}/_STARTED")
-
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        serialized = (record.as_buffer() for batch in batches for record in batch[0])
-        if (first := next(serialized, None)) is None:
-            return
-        task, (system, location) = TaskContext.get(), access.locate(folder)
-        unfinished = f"{location}/_attempt-{task.taskAttemptId()}"
-        with system.open_output_stream(unfinished, None, BLOCK_SIZE) as archive:
-            for count, record in enumerate(chain([first], serialized), 1):
-                archive.write(zlib.compress(record, level, _GZIP_WINDOW_BITS))
-        system.move(unfinished, f"{location}/part-{task.partitionId():05}.warc.gz")
-        yield pa.record_batch({"records": [count]})
-
-    written = records.select(_serialized()).mapInArrow(write, "records long")
-    (total,) = written.agg(F.sum("records")).collect()[0]
-    create_marker(spark, f"{folder}/_SUCCESS")
+
+    def compress(serialized: pa.Array) -> pa.Array:
+        members = [zlib.compress(each.as_buffer(), level, _GZIP_WINDOW_BITS) for each in serialized]
+        return pa.array(members, pa.binary())
+
+    name = F.format_string("part-%05d.warc.gz", F.spark_partition_id()).alias("name")
+    content = by_blocks(compress, "binary")(_serialized()).alias("content")
+    written = write_files(records.select(name, content), folder)
+    (total,) = written.agg(F.sum("pieces")).first()
+    release(written)
+    create_marker(records.sparkSession, f"{folder}/_SUCCESS")
     return total or 0
 
 
@@ -78,22 +70,26 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     An HTTP message is split into ``http_headers`` and ``payload``; any other block is all payload.
     A missing field is null, and an empty file has no records. A cut or malformed archive fails the
-    read, naming the file.
+    read, naming the file. Every file is read, whatever its name, except an empty ``_SUCCESS`` and
+    checksum files. A pattern without any match raises ``NoFilesError``.
     """
     schema = f"{RECORD_SCHEMA}, file string"
-    arrow_schema, access = pa.schema(arrow_type(schema)), FileAccess(spark)
+    arrow_schema = pa.schema(arrow_type(schema))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
-        for file in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            for record, length in _archive_records(file, access):
+        for archive in RangeReader.all_in(batches):
+            for record, length in _archive_records(archive):
                 records.append(record)
                 if (size := size + length) >= BLOCK_SIZE:
                     yield pa.RecordBatch.from_pylist(records, arrow_schema)
                     records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, arrow_schema)
 
-    return spark.read.format("binaryFile").load(path).select("path").mapInArrow(read, schema)
+    if (files := list_data_files(spark, path)).isEmpty():
+        raise NoFilesError(f"No files found matching: {path}")
+    archives = spread(files.where("left_out IS NULL").select("file"))
+    return read_bytes(archives).mapInArrow(read, schema)
 
 
 def _serialized() -> Column:
@@ -107,27 +103,25 @@ def _serialized() -> Column:
     )
     one_line_each = F.transform(lines, lambda line: F.regexp_replace(line, "[\r\n]", " "))
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), one_line_each, F.lit("\r\n"))
-    return F.concat(header.cast("binary"), block, F.lit(b"\r\n\r\n")).alias("record")
+    return F.concat(header.cast("binary"), block, F.lit(b"\r\n\r\n"))
 
 
-def _archive_records(file: str, access: FileAccess) -> Iterator[tuple[dict, int]]:
+def _archive_records(archive: RangeReader) -> Iterator[tuple[dict, int]]:
     """Each record of an archive, with its size in bytes."""
-    with access.open(file) as raw:
-        compressed = raw.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
-        raw.seek(0)
-        source = pa.CompressedInputStream(raw, "gzip") if compressed else raw
-        stream = io.BufferedReader(source, 2**18)
-        try:
-            while header := _header_lines(stream):
-                record, length = _parse_header(header)
-                if len(block := stream.read(length)) < length:
-                    raise ValueError("the last record is cut short")
-                if record.get("content_type", "").lower().startswith("application/http"):
-                    cut = end.end() if (end := _END_OF_HTTP_HEADERS.search(block)) else length
-                    record["http_headers"], block = block[:cut], block[cut:]
-                yield record | {"payload": block, "file": file}, length + sum(map(len, header))
-        except (OSError, ValueError) as error:
-            raise TripleframeError(f"Cannot read the archive {file}: {error}") from error
+    file, stream = archive.row["file"], io.BufferedReader(archive, _BUFFER_BYTES)
+    if stream.peek().startswith(_GZIP_MAGIC):
+        stream = io.BufferedReader(pa.CompressedInputStream(stream, "gzip"), _BUFFER_BYTES)
+    try:
+        while header := _header_lines(stream):
+            record, length = _parse_header(header)
+            if len(block := stream.read(length)) < length:
+                raise ValueError("the last record is cut short")
+            if record.get("content_type", "").lower().startswith("application/http"):
+                cut = end.end() if (end := _END_OF_HTTP_HEADERS.search(block)) else length
+                record["http_headers"], block = block[:cut], block[cut:]
+            yield record | {"payload": block, "file": file}, length + sum(map(len, header))
+    except (OSError, ValueError) as error:
+        raise TripleframeError(f"Cannot read the archive {file}: {error}") from error
 
 
 def _header_lines(stream: io.BufferedReader) -> list[str]:
