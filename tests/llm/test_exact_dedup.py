@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import corpus, lower_ascii, odd_rows
-from tests.support import bag, run_sql
+from tests.support import bag, mounted, run_sql
 from tripleframe.llm import jobs
 from tripleframe.llm.exact_dedup import ExactDeduplicator, find_exact_duplicates
 from tripleframe.plans.tables import equivalent_sql
@@ -26,6 +26,25 @@ def test_odd_rows_and_a_large_group(spark):
     assert_exact(find_exact_duplicates(corpus(spark, rows)), rows)
 
 
+def test_a_corpus_takes_several_micro_batches_on_a_mount(spark, tmp_path, monkeypatch):
+    numbers, record = [], ExactDeduplicator._record
+    monkeypatch.setattr(
+        ExactDeduplicator, "_record", lambda *call: numbers.append(call[2]) or record(*call)
+    )
+    rows = [(i, f"Text {i % 7}", None) for i in range(60)]
+    with mounted(spark, str(tmp_path), scratch=tmp_path):
+        assert_exact(find_exact_duplicates(corpus(spark, rows).repartition(6)), rows)
+    assert numbers == [0, 1, 2]
+
+
+def test_a_hit_far_into_a_file_is_compared_in_full(spark, tmp_path):
+    job = ExactDeduplicator(spark, str(tmp_path), F.rtrim)
+    text = "if(id = 39999, '32768 ', string(id)) AS text"
+    job.append(spark.range(0, 40_000, 1, 1).selectExpr("id AS doc_id", text))
+    job.catch_up(job.arrivals())
+    assert job.verdicts().where("kept").count() == 40_000
+
+
 def test_state_survives_a_restart_and_bytes_overrule_a_weak_digest(spark, tmp_path):
     def reopened():
         return ExactDeduplicator(spark, str(tmp_path), lambda text: F.length(text).cast("string"))

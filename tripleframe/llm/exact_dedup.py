@@ -9,23 +9,22 @@ Whenever a digest is hit again, the texts are fetched by their locators and comp
 digest that turns out to cover different texts is recorded, and its rows are grouped by their bytes.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripleframe.access import FileAccess
-from tripleframe.llm.frames import KEY, KEY_SCHEMA, by_blocks, keep_once, keyed_texts
-from tripleframe.llm.words import BLOCK_SIZE
+from tripleframe.access import RangeReader, read_bytes
+from tripleframe.llm.frames import KEY, KEY_SCHEMA, keep_once, keyed_texts
 from tripleframe.loading.batches import Batch, BatchLog
 from tripleframe.operators.joins import splittable_join, spread
-from tripleframe.storage import materialize, qualified, release, temporary_folder
+from tripleframe.storage import materialize, names_in, qualified, release, temporary_folder
 from tripleframe.streaming.job import MergedTable, StreamJob
 
 _CONTENT_SCHEMA = f"{KEY_SCHEMA}, doc_id long, content string, digest string"
@@ -36,6 +35,8 @@ _GROUP_SCHEMA = (
 )
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _FETCH_ROWS = 1024
+# A whole corpus goes through the stream in this many steps, each a point to recover from.
+_MICRO_BATCHES = 3
 
 
 def sha256(content: Column) -> Column:
@@ -61,26 +62,26 @@ class ExactDeduplicator(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, digest: Callable[[Column], Column] = sha256):
         super().__init__(spark, root)
-        self._digest, self._store = digest, f"{root}/content"
+        self._digest, self.store = digest, f"{root}/content"
         self._log = BatchLog(spark, root)
         self._groups = MergedTable(self._log, "groups", _GROUP_SCHEMA, _latest_groups)
 
     def append(self, documents: DataFrame) -> None:
         """Add documents to the content store, with A to Z in lower case."""
-        content = by_blocks(pc.ascii_lower, "string")("text").alias("content")
+        content = _lower_a_to_z(F.col("text")).alias("content")
         rows = keyed_texts(documents).select(*KEY, "doc_id", content)
         digested = rows.withColumn("digest", self._digest(F.col("content")))
-        digested.write.parquet(self._store, "append")
+        digested.write.parquet(self.store, "append")
 
     def arrivals(self, **options) -> DataFrame:
         """The stream of stored rows. ``options`` are those of Spark's file source."""
         reader = self.spark.readStream.schema(_CONTENT_SCHEMA).options(**options)
-        return _located(reader.parquet(self._store)).drop("content")
+        return _located(reader.parquet(self.store)).drop("content")
 
     def verdicts(self) -> DataFrame:
         """A table of the rows that the stream has processed, with their groups as of now."""
         files = self._log.read("files", "file string", self._log.committed())
-        stored = _located(self.spark.read.schema(_CONTENT_SCHEMA).parquet(self._store))
+        stored = _located(self.spark.read.schema(_CONTENT_SCHEMA).parquet(self.store))
         rows = splittable_join(stored.select("*", "locator.file"), files, ["file"], "left_semi")
         groups = materialize(self._groups.read())
         judged = splittable_join(rows.drop("content"), groups.where("NOT collided"), ["digest"])
@@ -118,10 +119,13 @@ class ExactDeduplicator(StreamJob):
 
     def _collisions(self, hits: DataFrame) -> DataFrame:
         """The digests whose located texts are not all the same. No other text is shuffled."""
-        by_file = spread(hits, "file").groupBy("file").agg(F.collect_set("row").alias("rows"))
-        store, access = qualified(self.spark, self._store), FileAccess(self.spark)
-        fetch = partial(_fetch, store=store, access=access)
-        texts = by_file.mapInArrow(fetch, "digest string, content string").distinct()
+        file = F.concat(F.lit(f"{qualified(self.spark, self.store)}/"), "file").alias("file")
+        bitmaps = hits.groupBy(file, F.expr("bitmap_bucket_number(row + 1) AS bucket")).agg(
+            F.expr("bitmap_construct_agg(bitmap_bit_position(row + 1)) AS bits")
+        )
+        wanted = F.collect_list(F.struct("bucket", "bits")).alias("wanted")
+        chunks = read_bytes(spread(bitmaps, "file").groupBy("file").agg(wanted))
+        texts = chunks.mapInArrow(_fetch, "digest string, content string").distinct()
         return texts.groupBy("digest").count().where("count > 1").select("digest")
 
 
@@ -138,29 +142,38 @@ def find_exact_duplicates(documents: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """The rows that ``find_exact_duplicates`` keeps, unchanged and with all their columns."""
-    return keep_once(documents, _verdicts(documents).where("kept"))
+    kept = keep_once(documents, verdicts := _verdicts(documents))
+    release(verdicts)
+    return kept
 
 
 def _verdicts(documents: DataFrame) -> DataFrame:
     with temporary_folder(documents.sparkSession, "exact-dedup") as root:
         job = ExactDeduplicator(documents.sparkSession, root)
         job.append(documents)
-        job.catch_up(job.arrivals())
+        files = sum(name.endswith(".parquet") for name in names_in(job.spark, job.store))
+        job.catch_up(job.arrivals(maxFilesPerTrigger=max(math.ceil(files / _MICRO_BATCHES), 1)))
         return job.verdicts()
 
 
-def _fetch(
-    batches: Iterable[pa.RecordBatch], store: str, access: FileAccess
-) -> Iterator[pa.RecordBatch]:
-    """Stream each ``file`` of the content store that was hit, and pick out its wanted ``rows``."""
-    for batch in batches:
-        for name, rows in zip(batch["file"].to_pylist(), batch["rows"]):
-            with access.open(f"{store}/{name}") as source:
-                file, done = pq.ParquetFile(source, buffer_size=BLOCK_SIZE), 0
-                wanted = np.zeros(file.metadata.num_rows, bool)
-                wanted[rows.values.to_numpy()] = True
-                for texts in file.iter_batches(_FETCH_ROWS, columns=["digest", "content"]):
-                    yield texts.filter(wanted[done : (done := done + len(texts))])
+def _fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pick the ``wanted`` rows out of each file of the content store that was hit."""
+    for source in RangeReader.all_in(batches):
+        file, done = pq.ParquetFile(pa.BufferReader(source.read())), 0
+        wanted = np.zeros(file.metadata.num_rows, bool)
+        for bitmap in source.row["wanted"]:
+            bits = np.unpackbits(np.frombuffer(bitmap["bits"], np.uint8), bitorder="little")
+            wanted[np.flatnonzero(bits) + (bitmap["bucket"] - 1) * len(bits)] = True
+        for texts in file.iter_batches(_FETCH_ROWS, columns=["digest", "content"]):
+            yield texts.filter(wanted[done : (done := done + len(texts))])
+
+
+def _lower_a_to_z(text: Column) -> Column:
+    """Other text than ASCII is mapped byte by byte, which is slower but changes nothing else."""
+    is_ascii = F.is_valid_utf8(text) & (F.length(text) == F.octet_length(text))
+    each_byte = F.decode(text.cast("binary"), "ISO-8859-1")
+    mapped = F.translate(each_byte, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.encode(mapped, "ISO-8859-1").cast("string"))
 
 
 def _located(stored: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from tripleframe.llm.words import blocks
+from tripleframe.operators.joins import splittable_join
+from tripleframe.storage import materialize_measured
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -55,16 +57,28 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(*key_columns(), doc_id, whole_text().alias("text"))
 
 
-def keep_once(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``documents`` for each key in ``keys``; the same one in every run.
+def beside_text(row: str) -> Column:
+    """An order for rows of one key, given as a struct, by all that they hold beside the text."""
+    return F.to_json(F.col(row).withField("text", F.col(f"{row}.text").isNull()))
 
-    Repeated rows are reduced before the shuffle, which the join then reuses.
+
+def keep_once(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``documents`` for each key that is ``kept``; the same one in every run.
+
+    ``verdicts`` has the key of every document, repeats included. Only the keys that are dropped or
+    repeated are joined back, so no other text is shuffled while Spark can broadcast those.
     """
+    keys = verdicts.groupBy(*KEY).agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
+    exceptions, (repeated,) = materialize_measured(
+        keys.where("rows > 1 OR NOT kept").drop("rows"), F.count_if("kept")
+    )
     rows = documents.select(*key_columns(), F.struct("*").alias("row"))
-    others = F.to_json(F.col("row").withField("text", F.col("row.text").isNull()))
-    place = F.row_number().over(Window.partitionBy(*KEY).orderBy(others))
-    single = rows.withColumn("place", place).where("place = 1")
-    return single.join(keys.select(*KEY), list(KEY), "left_semi").select("row.*")
+    kept = splittable_join(rows, exceptions, KEY, "left_anti")
+    if repeated:
+        place = F.row_number().over(Window.partitionBy(*KEY).orderBy(beside_text("row")))
+        repeats = splittable_join(rows, exceptions.where("kept"), KEY, "left_semi")
+        kept = kept.union(repeats.withColumn("place", place).where("place = 1").drop("place"))
+    return kept.select("row.*")
 
 
 def arrow_type(ddl: str) -> pa.DataType:

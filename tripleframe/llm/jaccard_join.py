@@ -56,7 +56,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row for each component of ``find_near_duplicates``: the one that names it."""
     components = _components(documents, width, threshold, TREE_SETS)
-    return keep_once(documents, components.where(F.col("first") == _precedence()))
+    each_row = splittable_join(documents.select(*key_columns()), components, KEY)
+    kept = keep_once(documents, each_row.withColumn("kept", F.col("first") == _precedence()))
+    release(components)
+    return kept
 
 
 def _components(documents: DataFrame, width: int, threshold: float, tree_sets: int) -> DataFrame:
