@@ -3,6 +3,7 @@ from fractions import Fraction
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import corpus, odd_rows, prose, words
 from tests.support import bag, physical_plan, table_rows
@@ -36,7 +37,7 @@ def assert_on_target(plan, rows):
     for source, target in exact_targets(sizes).items():
         own = [row for row in plan if row.source == source]
         assert all(r.target == pytest.approx(float(target)) and 0 <= r.copies <= 2 for r in own)
-        largest = max(count * r["size"] for r, count in Counter(own).items())
+        largest = max(row["size"] for row in own)
         assert abs(sum(row.taken for row in own) - target) <= largest / 2
 
 
@@ -50,6 +51,20 @@ def test_the_mix_follows_the_plan_and_the_plan_meets_the_targets(spark):
     assert bag((row.doc_id, len(words(row.text))) for row in mixed.collect()) == bag(taken)
 
 
+def test_a_source_of_repeated_rows_meets_its_target(spark):
+    rows = [(1, prose(1, 10), "a")] * 1000 + [(i, prose(i, 10), "a") for i in range(2, 22)]
+    documents = corpus(spark, rows).withColumn("note", F.monotonically_increasing_id() % 3)
+    assert_on_target(plan_mix(documents, jobs.TRAINING_MIX).collect(), rows)
+    mixed = bag(mix_sources(documents, jobs.TRAINING_MIX).select("doc_id", "note"))
+    again = mix_sources(documents.repartition(7), jobs.TRAINING_MIX).select("doc_id", "note")
+    assert mixed.total() == 1530 and bag(again) == mixed
+
+
+def test_the_mix_shuffles_no_text(spark, data_dir):
+    mixed = mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"), jobs.TRAINING_MIX)
+    assert "partitioning" not in physical_plan(mixed)
+
+
 def test_named_weights_and_a_budget_beyond_capacity(spark):
     recipe = Recipe(named_weights({"a": 1, None: 3}), budget=50, max_epochs=3)
     plan = plan_mix(corpus(spark, ROWS), recipe).where("size > 0").collect()

@@ -2,7 +2,8 @@
 
 Sources share a budget of words by weight, but none is repeated beyond ``max_epochs``; what it
 cannot take goes to the others. A source then contributes each document once per whole epoch, and a
-seeded sample of them for the remaining fraction. Everything here is a built-in Spark expression.
+seeded sample of them for the remaining fraction: those before one cut-off in its seeded order. The
+documents are joined only with that row per source. Everything here is a built-in Spark expression.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleframe.llm.frames import KEY, key_columns, whole_text, words_of
+from tripleframe.llm.frames import beside_text, key_columns, whole_text, words_of
 from tripleframe.operators.joins import splittable_join
 from tripleframe.operators.ordering import number_within
-from tripleframe.storage import materialize
+from tripleframe.storage import materialize, materialize_only
 
 # Adds a ``weight`` to a table with one row per ``source`` and its ``source_size``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -64,23 +65,32 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     ``target``. A source's taken words miss its target by at most half of one document.
 
     Documents without a source form a source of their own. A null or empty text has size 0. Repeated
-    rows each count towards the sizes and are drawn together. A null ``doc_id`` is passed on, and
-    other columns are ignored. The result depends on the seed, never on partitioning. Texts of any
-    length are read whole, and an empty table gives no rows.
+    rows each count as a document, so some of them may be taken more often than the others. A null
+    ``doc_id`` is passed on, and other columns are ignored. The result depends on the seed, never on
+    partitioning. Texts of any length are read whole, and an empty table gives no rows.
     """
-    keys = documents.select(*key_columns(), _source_key())
-    each_row = splittable_join(keys, _plan(documents, recipe), keys.columns)
-    taken = (F.col("copies") * F.col("size")).alias("taken")
-    return each_row.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+
+    def plan() -> DataFrame:
+        sized = materialize(_sized(documents, recipe.seed))
+        rows = sized.select("source_key", "turn", F.struct("doc_id", "size", "source").alias("row"))
+        taken = "copies * row.size AS taken"
+        return _with_copies(rows, materialize(_cut_offs(sized, recipe))).selectExpr(
+            "row.doc_id", "row.size", "source_size", "target", taken, "copies", "row.source"
+        )
+
+    return materialize_only(plan)
 
 
 def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix itself: each row of ``documents``, unchanged, as often as ``plan_mix`` takes it."""
-    key = [*KEY, "source_key"]
-    rows = documents.select(*key_columns(), _source_key(), F.struct("*").alias("row"))
-    wanted = _plan(documents, recipe).where("copies > 0").select(*key, "copies")
-    copy = F.explode(F.sequence(F.lit(1), "copies"))
-    return splittable_join(rows, wanted, key).select("row", copy).select("row.*")
+    """The mix itself: each row of ``documents``, unchanged, as often as ``plan_mix`` takes it.
+
+    No text is shuffled, as long as Spark finds one row per source small enough to broadcast.
+    """
+    sized = _sized(documents, recipe.seed)
+    cut_offs = materialize_only(lambda: _cut_offs(materialize(sized), recipe))
+    rows = documents.select(_source_key(), _turn(recipe.seed), F.struct("*").alias("row"))
+    copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return _with_copies(rows, cut_offs, beside_text("row")).select("row", copy).select("row.*")
 
 
 def fill_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
@@ -106,37 +116,69 @@ def fill_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFr
         level = raised
 
 
-def _plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each distinct document, and the ``copies`` to take of each of its rows."""
-    draw = F.xxhash64(F.lit(recipe.seed), *KEY)
-    drawn = materialize(
-        documents.select(
-            *key_columns(),
-            "doc_id",
-            F.col("source").cast("string"),
-            _source_key(),
-            F.size(words_of(whole_text())).cast("long").alias("size"),
-        )
-        .groupBy(*KEY, "doc_id", "source", "source_key", "size")
-        .agg(F.sum("size").alias("words"))
-        .withColumns({"draw": draw, "stretch": F.shiftright(draw, 64 - _STRETCH_BITS)})
+def _sized(documents: DataFrame, seed: int) -> DataFrame:
+    size = F.size(words_of(whole_text())).cast("long").alias("size")
+    return documents.select(
+        "doc_id", F.col("source").cast("string"), _source_key(), _turn(seed), size
     )
-    sources = drawn.groupBy("source").agg(F.sum("words").alias("source_size"))
-    targets = fill_targets(materialize(recipe.weighting(sources)), recipe.budget, recipe.max_epochs)
-
-    stretch = ["source_key", "stretch"]
-    stretches = (
-        drawn.groupBy(*stretch)
-        .agg(F.sum("words").alias("words"))
-        .select(*stretch, _words_before(["source_key"], ["stretch"]).alias("offset"))
-        .join(targets.select(_source_key(), "source_size", "target"), "source_key")
+
+
+def _cut_offs(sized: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each source's whole ``epochs``, and the ``cut`` in its order at which the fraction is full.
+
+    Of the ``tied`` equal rows at the cut, the ``extra`` ones whose middle is within the fraction
+    still get a copy more.
+    """
+    stretch, total = ["source_key", "stretch"], F.sum("size").alias("words")
+    sized = sized.withColumn("stretch", F.shiftright("turn.draw", 64 - _STRETCH_BITS))
+    stretches = materialize(sized.groupBy("source", *stretch).agg(total))
+    sources = stretches.groupBy("source").agg(F.sum("words").alias("source_size"))
+    targets = (
+        fill_targets(materialize(recipe.weighting(sources)), recipe.budget, recipe.max_epochs)
+        .select(_source_key(), "source_size", "target")
+        .withColumn("epochs", F.zeroifnull(F.floor(F.try_divide("target", "source_size"))))
     )
-    # Documents line up in seeded order. Those whose middle is within the fraction get a copy more.
-    middle = F.col("offset") + _words_before(stretch, ["draw", *KEY]) + F.col("words") / 2
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    fraction = F.col("target") - epochs * F.col("source_size")
-    copies = epochs + (middle < fraction).cast("long")
-    return drawn.join(stretches, stretch).withColumn("copies", copies)
+
+    def filling_up(rows: DataFrame, room: Column) -> DataFrame:
+        return rows.withColumn("room", room).where("0 <= room AND room < words")
+
+    fraction = F.col("target") - F.col("epochs") * F.col("source_size")
+    last_stretch = filling_up(
+        stretches.join(targets, "source_key"), fraction - _words_before("stretch")
+    )
+    ties = (
+        splittable_join(sized, materialize(last_stretch.select(*stretch, "room")), stretch)
+        .groupBy("source_key", "room", "turn", "size")
+        .agg(total, F.count("*").alias("tied"))
+    )
+    cuts = filling_up(ties, F.col("room") - _words_before("turn")).selectExpr(
+        "source_key", "turn AS cut", "tied", "ceil(room / size - 0.5) AS extra"
+    )
+    return targets.join(cuts, "source_key", "left")
+
+
+def _with_copies(rows: DataFrame, cut_offs: DataFrame, *tie_order: Column) -> DataFrame:
+    """Give each ``row`` its source's stored cut-off and its number of ``copies``."""
+    joined = splittable_join(rows, cut_offs, ["source_key"])
+    is_parted = "0 < extra AND extra < tied"
+
+    def copies(has_extra: str) -> Column:
+        return F.expr(f"epochs + if({has_extra}, 1, 0) AS copies")
+
+    whole = joined.select("*", copies("turn < cut OR turn = cut AND extra = tied"))
+    if cut_offs.where(is_parted).isEmpty():
+        return whole
+    # The cut parts some equal rows. Those are stored, so that numbering them can tell them apart.
+    is_split = F.expr(f"(turn = cut AND {is_parted}) IS TRUE")
+    equal = joined.where(is_split).withColumn("serial", F.monotonically_increasing_id())
+    numbered = number_within(materialize(equal), "source_key", [*tie_order, "serial"], "place")
+    return whole.where(~is_split).union(numbered.select(*joined.columns, copies("place <= extra")))
+
+
+def _turn(seed: int) -> Column:
+    """A document's place in the seeded order. Only repeated rows share one."""
+    draw = F.xxhash64(F.lit(seed), *key_columns()).alias("draw")
+    return F.struct(draw, *key_columns()).alias("turn")
 
 
 def _source_key() -> Column:
@@ -144,5 +186,5 @@ def _source_key() -> Column:
     return F.array(F.col("source").cast("string")).alias("source_key")
 
 
-def _words_before(group: Sequence[str], order: Sequence[str]) -> Column:
-    return F.sum("words").over(Window.partitionBy(*group).orderBy(*order)) - F.col("words")
+def _words_before(order: str) -> Column:
+    return F.sum("words").over(Window.partitionBy("source_key").orderBy(order)) - F.col("words")
