@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import corpus, odd_rows, prose, words
 from tests.support import bag, settings, table_rows
 from tripleframe.llm import de_bruijn, jobs
-from tripleframe.llm.de_bruijn import remove_repeated_windows
+from tripleframe.llm.de_bruijn import remove_repeated_windows, repeated_paths
+from tripleframe.llm.frames import keyed_texts
 from tripleframe.llm.minimisers import shared_walks
 from tripleframe.llm.sparse_suffixes import remove_repeated_passages
 
@@ -60,13 +61,29 @@ def test_an_empty_table(spark, remove):
 
 
 def test_paths_that_only_hash_alike_are_not_cut(spark, monkeypatch):
+    seeds = []
+
     def clash_under_the_first_seed(texts, window, seed):
+        seeds.append(seed)
         disguised = texts if seed else texts.withColumn("text", F.lit(prose(0, 12)))
         return shared_walks(disguised, window, seed)
 
     monkeypatch.setattr(de_bruijn, "shared_walks", clash_under_the_first_seed)
     rows = [(i, prose(i // 2, 12), None) for i in range(3)]
+    rows.append((3, f"{prose(0, 6)} {prose(9, 6)}", None))
     assert_exact(remove_repeated_windows(corpus(spark, rows), 6), rows, 6)
+    assert seeds == [0, 1]
+
+
+def test_equal_texts_compact_into_one_path_until_a_third_branches_off(spark):
+    def paths(*texts):
+        documents = corpus(spark, [(i, text, None) for i, text in enumerate(texts)])
+        by_path = repeated_paths(keyed_texts(documents), 35).groupBy("source", "target")
+        return bag(by_path.agg(F.expr("max(end - start)"), F.count("*")).drop("source", "target"))
+
+    text = prose(0, 2000)
+    assert paths(text, text) == bag([(2000, 2)])
+    assert paths(text, text, prose(0, 500)) == bag([(500, 3), (1534, 2)])
 
 
 @pytest.mark.parametrize(

@@ -6,8 +6,9 @@ edges are compacted into paths that never branch, and the words at each path's s
 are then compared, once per path instead of once per window.
 
 As in minimiser-partitioned compaction (Chikhi, Limasset and Medvedev, 2016), edges are first
-grouped by minimiser. If all walks of a minimiser are alike, they already are one nonbranching path.
-The others are taken apart into edges, which are counted and joined to their successors.
+grouped by minimiser. If all walks of a minimiser are alike, nothing branches inside them, and each
+stays one long edge. The others are taken apart. All edges, long or short, are then counted and
+glued to their successors by joins, which gives the maximal paths.
 """
 
 import hashlib
@@ -16,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +28,13 @@ from tripleframe.llm.words import Words, blocks, ranges, utf8, window_hashes
 from tripleframe.operators.joins import splittable_join
 from tripleframe.storage import materialize, release
 
+# An edge, however long, is named by the two nodes of its first window. So is a path.
 _EDGE = ["source", "target"]
-_EDGE_SCHEMA = f"{KEY_SCHEMA}, start int, source long, target long, onward long"
-# A path is named by two hashes: those of its first edge, or of its minimiser and content.
-_PATH = ["path_high", "path_low"]
+_ONWARD = ["next_source", "next_target"]
+_EDGE_SCHEMA = (
+    f"{KEY_SCHEMA}, start int, end int, source long, target long,"
+    " next_source long, next_target long"
+)
 _SEEDS = range(4)
 
 
@@ -45,45 +50,50 @@ def remove_repeated_windows(documents: DataFrame, window: int = 35) -> DataFrame
     text is empty. A null or shared ``doc_id`` is passed on, and other columns are ignored. Texts of
     any length are read whole, and an empty table gives no rows.
     """
+    texts = keyed_texts(documents)
+    return cut_spans(texts, repeated_paths(texts, window))
+
+
+def repeated_paths(texts: DataFrame, window: int) -> DataFrame:
+    """Every verified occurrence of a maximal repeated path in the keyed ``texts``, as a table.
+
+    It covers the words from ``start`` up to ``end``; ``source`` and ``target`` name the path.
+    """
     if window < 2:
         raise ValueError("A window needs at least two words")
-    texts = keyed_texts(documents)
     for seed in _SEEDS:
         walks = shared_walks(texts, window, seed)
         suspects = materialize(with_findings(texts, walks, ["start", "end", "forks"]))
-        paths = _repeated_paths(walks, suspects, window, seed)
+        release(walks)
+        paths = _compact(suspects, window, seed)
         verified = _read_alike(paths, suspects.select(*KEY, "text"))
-        release(walks, suspects)
+        release(suspects)
         if verified:
-            return cut_spans(texts, paths)
+            return paths
         release(paths)
     raise TripleframeError("Different passages hash alike under every seed")
 
 
-def _repeated_paths(walks: DataFrame, suspects: DataFrame, window: int, seed: int) -> DataFrame:
-    """Every occurrence of a repeated nonbranching path: its document, words and name."""
-
+def _compact(suspects: DataFrame, window: int, seed: int) -> DataFrame:
     def take_apart(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
                 yield _edge_occurrences(batch[block], window, seed)
 
-    forking = suspects.select(*KEY, "text", F.filter("findings", lambda w: w.forks).alias("walks"))
-    occurrences = forking.where("size(walks) > 0").mapInArrow(take_apart, _EDGE_SCHEMA)
-    # An edge after which the occurrences part gets an onward node that matches nothing.
-    onward = F.expr("if(min(onward) = max(onward), min(onward), ~source) AS onward")
+    occurrences = suspects.select(*KEY, "text", "findings").mapInArrow(take_apart, _EDGE_SCHEMA)
+    # An edge after which the occurrences part gets a successor that matches nothing.
+    onward = (F.expr(f"if(min({n}) = max({n}), min({n}), ~source) AS {n}") for n in _ONWARD)
     edges = materialize(
-        occurrences.groupBy(*_EDGE).agg(F.count("*").alias("uses"), onward).where("uses > 1")
+        occurrences.groupBy(*_EDGE).agg(F.count("*").alias("uses"), *onward).where("uses > 1")
     )
-    marks = splittable_join(occurrences.drop("onward"), _path_ends(edges), _EDGE)
+    ends = materialize(_path_ends(edges))
+    marks = splittable_join(occurrences.drop(*_ONWARD), ends, _EDGE)
     # Whoever enters a path walks all of it, so it runs to the next last edge in the same document.
     backwards = Window.partitionBy(*KEY).orderBy(F.desc("start"))
-    last_start = F.min(F.when(~F.col("is_first"), F.col("start"))).over(backwards)
-    compacted = marks.distinct().withColumn("end", last_start + window).where("is_first")
-    place = [*KEY, "start", "end"]
-    whole = walks.where("NOT forks").select(*place, "minimiser", "content")
-    paths = materialize(compacted.select(*place, *_EDGE).union(whole).toDF(*place, *_PATH))
-    release(edges)
+    last_end = F.min(F.when(~F.col("is_first"), F.col("end"))).over(backwards)
+    compacted = marks.distinct().withColumn("end", last_end).where("is_first")
+    paths = materialize(compacted.select(*KEY, "start", "end", *_EDGE))
+    release(edges, ends)
     return paths
 
 
@@ -92,28 +102,29 @@ def _path_ends(edges: DataFrame) -> DataFrame:
 
     Two edges are glued if every use of one goes on to the other, and that has no further uses.
     """
-    link = [*_EDGE, "uses"]
-    successors = edges.select(*_EDGE, "onward", "uses").toDF("origin", *link)
-    first = splittable_join(edges, successors.select(*link), link, "left_anti")
-    last = splittable_join(successors, edges.select(*link), link, "left_anti")
-    return first.selectExpr(*_EDGE, "true AS is_first").union(
-        last.selectExpr("origin", "source", "false")
-    )
+    link = [*_ONWARD, "uses"]
+    arrivals = edges.select(*_EDGE, "uses").toDF(*link)
+    first = splittable_join(arrivals, edges.select(*link), link, "left_anti")
+    last = splittable_join(edges, arrivals, link, "left_anti")
+    return last.selectExpr(*_EDGE, "false AS is_first").union(first.selectExpr(*_ONWARD, "true"))
 
 
 def _edge_occurrences(batch: pa.RecordBatch, window: int, seed: int) -> pa.RecordBatch:
-    words, walks = Words(utf8(batch["text"])), batch["walks"].flatten()
+    """One edge for each walk that does not fork, and one for each window of the others."""
+    words, walks = Words(utf8(batch["text"])), batch["findings"].flatten()
     nodes = window_hashes(words.hashes(seed), window - 1).view(np.int64)
-    first, end = walks.field("start").to_numpy(), walks.field("end").to_numpy()
-    counts = end - first - window + 1
-    owners = np.arange(len(batch)).repeat(batch["walks"].value_lengths().to_numpy()).repeat(counts)
-    starts = ranges(first, counts)
-    at = words.bounds[owners] + starts
-    goes_on = starts + window < words.counts[owners]
+    first, end, forks = (field.to_numpy(zero_copy_only=False) for field in walks.flatten())
+    windows = end - first - window + 1
+    counts = np.where(forks, windows, 1)
+    owners = pc.list_parent_indices(batch["findings"]).to_numpy().repeat(counts)
+    starts, lengths = ranges(first, counts), np.where(forks, 1, windows).repeat(counts)
+    ends, at = starts + lengths + window - 1, words.bounds[owners] + starts
+    goes_on = ends < words.counts[owners]
     return pa.record_batch(
         {name: batch[name].take(owners) for name in KEY}
-        | {"start": starts.astype(np.int32), "source": nodes[at], "target": nodes[at + 1]}
-        | {"onward": np.where(goes_on, nodes.take(at + 2, mode="clip"), ~nodes[at])}
+        | {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
+        | {"source": nodes[at], "target": nodes[at + 1], "next_source": nodes[at + lengths]}
+        | {"next_target": np.where(goes_on, nodes.take(at + lengths + 1, mode="clip"), ~nodes[at])}
     )
 
 
@@ -127,13 +138,13 @@ def _read_alike(paths: DataFrame, texts: DataFrame) -> bool:
                 digest = hashlib.sha256(b" ".join(words[start:end])).digest()
                 yield *path, *struct.unpack_from("<qq", digest)
 
-    fields = ["start", "end", *_PATH]
+    fields = ["start", "end", *_EDGE]
     located = with_findings(texts, paths, fields).select(
         F.col("text").cast("binary"), *(f"findings.{field}" for field in fields)
     )
     return (
-        transform_partitions(located, digests, "path_high long, path_low long, high long, low long")
-        .groupBy(*_PATH)
+        transform_partitions(located, digests, "source long, target long, high long, low long")
+        .groupBy(*_EDGE)
         .agg(F.expr("count(*) > 1 AND min(high) = max(high) AND min(low) = max(low) AS alike"))
         .agg(F.count_if(~F.col("alike")) == 0)
         .first()[0]
