@@ -1,4 +1,6 @@
 import random
+import re
+from collections import Counter
 from itertools import combinations, pairwise
 
 from tests.llm.corpora import corpus, odd_rows, prose
@@ -40,10 +42,40 @@ def test_edited_wording_and_near_misses(spark):
     assert found == list(cases.values())
 
 
+def test_whole_licences_are_named_without_their_appendix_too(spark):
+    whole = {licence: text for licence, text in default_templates() if len(text) > 5000}
+    assert {"Apache-2.0", "GPL-1.0", "LGPL-2.0", "LGPL-3.0", "MPL-1.1", "CC0-1.0"} < whole.keys()
+    ends = "END OF TERMS AND CONDITIONS|EXHIBIT A -|Exhibit A -|ADDENDUM:"
+    found = scan(spark, [re.split(ends, text)[0] for text in whole.values()])
+    assert [match.licence for row in found for match in row.licence_matches] == list(whole)
+
+
+def test_an_unknown_version_never_gets_the_name_of_another(spark):
+    header = next(text for licence, text in default_templates() if licence == "GPL-2.0")
+    # The versions that give no licence are made up for the test.
+    cases = {
+        "Licensed under CC BY-NC-SA 2.5": "CC-BY-NC-SA-2.5",
+        "Licensed under CC BY-NC-SA 3.5": None,
+        "Licensed under the Mozilla Public License 1.1": "MPL-1.1",
+        "Licensed under the Mozilla Public License 2.1": None,
+        "Licensed under the Apache License, Version 7.0": None,
+        "Licensed under the GNU General Public License v3.0": "GPL-3.0",
+        "Licensed under the GNU General Public License v4": "LicenseRef-GPL-Unknown-Version",
+        header.replace("version 2", "version 2.5"): None,
+    }
+    assert [row.licence for row in scan(spark, cases)] == list(cases.values())
+
+
+def test_a_tie_goes_to_the_earlier_match_and_then_by_name(spark):
+    templates = [("z", "a b c"), ("y", "b c d"), ("x", "b c d")]
+    found = scan(spark, ["a b c d", "b c d"], templates=templates)
+    assert [[match.licence for match in row.licence_matches] for row in found] == [["z"], ["x"]]
+
+
 def test_pruning_loses_no_passage(spark):
     def dice(one, other):
-        one, other = set(pairwise(one)), set(pairwise(other))
-        return 2 * len(one & other) / (len(one) + len(other))
+        one, other = Counter(pairwise(one)), Counter(pairwise(other))
+        return 2 * (one & other).total() / (one.total() + other.total())
 
     chance = random.Random(0)
     templates = {f"t{n}": chance.choices("abcde", k=4 + n) for n in range(6)}
@@ -53,7 +85,7 @@ def test_pruning_loses_no_passage(spark):
     for text, row in zip(texts, found):
         passages = [text[i:j] for i, j in combinations(range(26), 2)]
         expected = any(
-            dice(passage, template) >= 0.8 and len(passage) - 1 <= 1.5 * (len(template) - 1)
+            dice(passage, template) >= 0.8
             for template in templates.values()
             for passage in passages
         )
@@ -64,13 +96,13 @@ def test_pruning_loses_no_passage(spark):
 
 def test_foreign_words_inside_a_long_text_count_only_against_the_threshold(spark):
     def best_dice(words, template):
-        wanted, bigrams, best = set(pairwise(template)), list(pairwise(words)), 0
+        wanted, bigrams, best = Counter(pairwise(template)), list(pairwise(words)), 0
         for start in range(len(bigrams)):
-            seen, shared = set(), 0
-            for bigram in bigrams[start:]:
-                shared += bigram in wanted and bigram not in seen
-                seen.add(bigram)
-                best = max(best, 2 * shared / (len(seen) + len(wanted)))
+            seen, shared = Counter(), 0
+            for length, bigram in enumerate(bigrams[start:], 1):
+                seen[bigram] += 1
+                shared += seen[bigram] <= wanted[bigram]
+                best = max(best, 2 * shared / (length + len(template) - 1))
         return best
 
     cases = []
@@ -78,7 +110,8 @@ def test_foreign_words_inside_a_long_text_count_only_against_the_threshold(spark
         template = normalise(text.encode()).decode().split()
         middle = len(template) // 2
         for count in [*range(12, 46), 50, 60, 90]:
-            words = [*template[:middle], *(f"w{n}" for n in range(count)), *template[middle:]]
+            foreign = [f"w{n * (count % 2)}" for n in range(count)]
+            words = [*template[:middle], *foreign, *template[middle:]]
             cases.append((" ".join(words), licence, best_dice(words, template)))
     for (_, licence, dice), row in zip(cases, scan(spark, [text for text, *_ in cases])):
         whole = [m for m in row.licence_matches if m.licence == licence and m.end - m.start > 20]

@@ -1,7 +1,21 @@
-"""The texts and notices of common public licences, by SPDX identifier."""
+"""The texts and notices of common public licences, by SPDX identifier.
+
+Double square brackets mark a name and version, which a match must hold unchanged.
+"""
+
+import re
+from pathlib import Path
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# The long licences, verbatim as their stewards publish them.
+_WHOLE_TEXTS = Path(__file__).with_name("licence_texts")
+
+# A text up to its version number, a name without its article, and the marks to put around either.
+_TITLE = re.compile(r"\A.*?\b\d+(?:\.\d+)?", re.DOTALL)
+_NAME = re.compile("[A-Z].*")
+_REQUIRED = r"[[\g<0>]]"
+
 # How a one-line notice introduces a licence, and the names it then uses.
 _INTRODUCTIONS = ("licensed under", "released under", "distributed under", "available under")
 _NAMES = {
@@ -10,13 +24,17 @@ _NAMES = {
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "ISC": ["the ISC License"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1", "the Mozilla Public License 1.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"],
     "GPL-1.0-or-later": ["the GNU General Public License"],
+    "LicenseRef-GPL-Unknown-Version": ["the GNU General Public License, version"],
     "CC0-1.0": ["CC0 1.0"],
 }
 _GNU = {
+    "GPL-1.0": ("General", "1"),
     "GPL-2.0": ("General", "2"),
     "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
     "LGPL-2.1": ("Lesser General", "2.1"),
     "LGPL-3.0": ("Lesser General", "3"),
     "AGPL-3.0": ("Affero General", "3"),
@@ -80,8 +98,8 @@ IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISI
 OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 _APACHE_HEADER = """
-Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-compliance with the License. You may obtain a copy of the License at
+Licensed under the [[Apache License, Version 2.0]] (the "License"); you may not use this file except
+in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License
 is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
@@ -89,12 +107,12 @@ implied. See the License for the specific language governing permissions and lim
 License.
 """
 _GNU_HEADER = """
-is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public
-License as published by the Free Software Foundation, either version {} of the License, or (at your
-option) any later version.
+is free software: you can redistribute it and/or modify it under the terms of the [[GNU {} Public
+License]] as published by the Free Software Foundation, either [[version {}]] of the License, or (at
+your option) any later version.
 """
 _MOZILLA_HEADER = """
-This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+This Source Code Form is subject to the terms of the [[Mozilla Public License, v. 2.0]].
 """
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
@@ -104,9 +122,9 @@ def default_templates() -> list[tuple[str, str]]:
     names = dict(_NAMES)
     for licence, (kind, version) in _GNU.items():
         title = f"the GNU {kind} Public License"
-        names[licence] = [f"{title}, version {version}", f"{title} v{version}"]
+        names[licence] = [f"{title}, version {version}"]
     for code, title in _CREATIVE_COMMONS.items():
-        for version in ("3.0", "4.0"):
+        for version in ("2.0", "2.5", "3.0", "4.0"):
             spelled = f"a Creative Commons {title} {version}"
             names[f"CC-{code}-{version}"] = [f"CC {code} {version}", spelled, f"the{spelled[1:]}"]
     return [
@@ -119,11 +137,15 @@ def default_templates() -> list[tuple[str, str]]:
         ("Unlicense", _UNLICENSE),
         (ALL_RIGHTS_RESERVED, "All rights reserved."),
         *((licence, _GNU_HEADER.format(*parts)) for licence, parts in _GNU.items()),
-        *((licence, f"SPDX-License-Identifier: {licence}") for licence in names),
+        *((licence, f"SPDX-License-[[Identifier: {licence}]]") for licence in names),
         *(
-            (licence, f"{introduction} {name}")
+            (licence, f"{introduction} {_NAME.sub(_REQUIRED, name)}")
             for licence in names
             for name in names[licence]
             for introduction in _INTRODUCTIONS
         ),
+        *(
+            (path.stem, _TITLE.sub(_REQUIRED, path.read_text(encoding="utf-8")))
+            for path in sorted(_WHOLE_TEXTS.glob("*.txt"))
+        ),
     ]

@@ -1,8 +1,9 @@
 """Find licence texts and notices by the Dice coefficient over word bigrams.
 
-A notice is usually a small part of a document, so templates are compared with passages. For a
-threshold t, a passage can match a template of n bigrams only if it shares n * t / (2 - t) of them
-and has at most n * (2 - t) / t. These size bounds rule out nearly every stretch of text, and most
+A notice is usually a small part of a document, so templates are compared with passages. Bigrams
+count as often as they occur. For a threshold t, a passage can then match a template of n bigrams
+only if it shares n * t / (2 - t) of them and has at most n * (2 - t) / t. These size bounds follow
+from the threshold, so they lose no match. They rule out nearly every stretch of text, and most
 templates for the rest, before any coefficient is computed. The scan is one pass without a shuffle.
 """
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleframe.llm.frames import arrow_type, by_blocks, whole_text
+from tripleframe.llm.frames import Shared, arrow_type, by_blocks, whole_text
 from tripleframe.llm.licence_templates import default_templates
 from tripleframe.llm.words import Words, run_starts, utf8, window_hashes
 
@@ -26,15 +27,20 @@ _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in rang
 # Latin-1 signs and general punctuation, such as the copyright sign and curly quotes, in UTF-8.
 _TYPOGRAPHY = re.compile(rb"\xc2[\x80-\xbf]|\xe2\x80[\x80-\xbf]")
 _SPELLINGS = {b"licenc": b"licens", b"https ": b"http "}
+_DECIMALS = re.compile(rb"\.(?<=\d\.)(\d+)")
+_SHORT_FOR_VERSION = re.compile(rb" v *(?=\d)")
+_REQUIRED = re.compile(r"\[\[(.*?)]]", re.DOTALL)
 _ROUNDING = 1e-9
 
 
 class _Template(NamedTuple):
+    """``phrases`` are the runs of bigrams, as bytes, that a match must hold unchanged."""
+
     licence: str
-    bigrams: frozenset[int]
+    bigrams: np.ndarray
+    phrases: list[bytes]
     min_overlap: int
     max_size: int
-    max_length: int
 
 
 class _Match(NamedTuple):
@@ -54,10 +60,12 @@ def scan_licences(
 ) -> DataFrame:
     """Add ``licence_matches``, strongest first, and the ``licence`` of the first, or null.
 
-    ``templates`` are pairs of a licence and a text. A match has the ``licence``, its ``dice``, and
-    its normalised words from ``start`` up to ``end``. It may hold as many foreign words, such as a
-    holder's name, as the threshold allows. Case, punctuation and spacing are ignored. Of matches
-    that overlap the stronger stays; a tie goes to the earlier one, then by name.
+    ``templates`` are pairs of a licence and a text, in which ``[[a phrase]]`` of two words or more,
+    such as the name and version, is one that a match must hold unchanged. A match has the
+    ``licence``, its ``dice``, and its normalised words from ``start`` up to ``end``. It may hold as
+    many foreign words, such as a holder's name, as the threshold allows. Case, punctuation and
+    spacing are ignored. Of matches that overlap the stronger stays; a tie goes to the earlier one,
+    then by name.
 
     A null or empty text has no matches. Rows are scanned independently, so repeated rows match
     alike. All other columns pass through, except earlier ones of these two names. Texts of any
@@ -66,14 +74,16 @@ def scan_licences(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     scanner = _Scanner(default_templates() if templates is None else templates, threshold)
-    matches = by_blocks(scanner.scan, _MATCHES)(whole_text())
+    shared = Shared(documents.sparkSession, scanner)
+    matches = by_blocks(lambda texts: shared.value.scan(texts), _MATCHES)(whole_text())
     strongest = F.get("licence_matches", 0)["licence"]
     return documents.withColumn("licence_matches", matches).withColumn("licence", strongest)
 
 
 def normalise(text: bytes) -> bytes:
-    """Words in lower case and one spelling, with only spaces between them."""
-    text = _TYPOGRAPHY.sub(b" ", text).translate(_FOLD)
+    """Words in lower case and one spelling, with only spaces between. A version is one word."""
+    text = _DECIMALS.sub(lambda found: b"" if found[1] == b"0" else b"p" + found[1], text)
+    text = _SHORT_FOR_VERSION.sub(b" version ", _TYPOGRAPHY.sub(b" ", text).translate(_FOLD))
     for variant, spelling in _SPELLINGS.items():
         text = text.replace(variant, spelling)
     return text
@@ -83,39 +93,37 @@ class _Scanner:
     def __init__(self, templates: Iterable[tuple[str, str]], threshold: float):
         self._threshold, self._type = threshold, arrow_type(_MATCHES)
         self._templates: list[_Template] = []
-        self._users: dict[int, list[int]] = defaultdict(list)
+        self._uses: dict[int, Counter] = defaultdict(Counter)
         ratio = (2 - threshold) / threshold + _ROUNDING
         for number, (licence, text) in enumerate(templates):
-            sequence = window_hashes(Words([normalise(text.encode())]).hashes(), 2).tolist()
-            if not (bigrams := frozenset(sequence)):
-                raise ValueError(f"A template of {licence} has fewer than two words")
+            bigrams, *phrases = map(_bigrams, [text, *_REQUIRED.findall(text)])
+            if not all(map(len, [bigrams, *phrases])):
+                raise ValueError(f"A template or phrase of {licence} has fewer than two words")
+            required = [phrase.tobytes() for phrase in phrases]
             bounds = math.ceil(len(bigrams) / ratio), int(len(bigrams) * ratio)
-            self._templates.append(_Template(licence, bigrams, *bounds, int(len(sequence) * ratio)))
-            for bigram in bigrams:
-                self._users[bigram].append(number)
+            self._templates.append(_Template(licence, np.sort(bigrams), required, *bounds))
+            for bigram in bigrams.tolist():
+                self._uses[bigram][number] += 1
         if not self._templates:
             raise ValueError("There are no templates")
-        known = sorted(self._users)
-        self._known = np.array(known, np.uint64)
-        self._least_overlap = np.array(
-            [min(self._templates[user].min_overlap for user in self._users[b]) for b in known]
-        )
-        gaps = [template.max_length - template.min_overlap for template in self._templates]
-        self._widest_gap = np.array([max(gaps[user] for user in self._users[b]) for b in known])
+        self._known = np.array(sorted(self._uses), np.uint64)
+        users = [[self._templates[n] for n in self._uses[bigram]] for bigram in sorted(self._uses)]
+        self._least_overlap = np.array([min(t.min_overlap for t in own) for own in users])
+        self._widest_gap = np.array([max(t.max_size - t.min_overlap for t in own) for own in users])
 
     def scan(self, texts: pa.Array) -> pa.Array:
         words = Words([normalise(text) for text in utf8(texts)])
         bigrams, found = window_hashes(words.hashes(), 2), [[] for _ in texts]
         for row, start, end in self._stretches(words, bigrams):
             offset = start - int(words.bounds[row])
-            found[row] += _disjoint(self._matches(bigrams[start:end].tolist(), offset))
+            found[row] += _disjoint(self._matches(bigrams[start:end], offset))
         ranked = (sorted(matches, key=_strongest_first) for matches in found)
         return pa.array([[match._asdict() for match in matches] for matches in ranked], self._type)
 
     def _stretches(self, words: Words, bigrams: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The runs of known bigrams that are long enough for some template that uses them.
 
-        A match has at most ``max_length - min_overlap`` bigrams that its template lacks. A run ends
+        A match has at most ``max_size - min_overlap`` bigrams that its template lacks. A run ends
         only where none of its bigrams can reach the next known one, so no match is cut.
         """
         places, _ = words.windows(2)
@@ -131,33 +139,52 @@ class _Scanner:
         firsts, lasts = firsts[enough], (firsts + counts - 1)[enough]
         return zip(rows[firsts].tolist(), places[firsts].tolist(), (places[lasts] + 1).tolist())
 
-    def _matches(self, stretch: list[int], offset: int) -> Iterator[_Match]:
-        overlaps = Counter(user for bigram in set(stretch) for user in self._users.get(bigram, ()))
+    def _matches(self, stretch: np.ndarray, offset: int) -> Iterator[_Match]:
+        is_known = self._known.take(self._known.searchsorted(stretch), mode="clip") == stretch
+        overlaps = Counter()
+        for bigram, count in Counter(stretch[is_known].tolist()).items():
+            for number, uses in self._uses[bigram].items():
+                overlaps[number] += min(count, uses)
         for number, overlap in overlaps.items():
-            if overlap >= (template := self._templates[number]).min_overlap:
-                inside = [bigram in template.bigrams for bigram in stretch]
-                for start, (before, here) in enumerate(zip([False, *inside], inside)):
-                    if here and not before:
-                        passage = stretch[start : start + template.max_length]
-                        match = _best_beginning(passage, template, offset + start)
-                        if match.dice >= self._threshold:
-                            yield match
-
-
-def _best_beginning(passage: list[int], template: _Template, start: int) -> _Match:
-    """The leading part of a passage that is most like the template."""
-    seen, overlap, best = set(), 0, None
-    for length, bigram in enumerate(passage, 1):
-        if bigram not in seen:
-            seen.add(bigram)
-            if len(seen) > template.max_size:
-                break
-            if bigram in template.bigrams:
-                overlap, both = overlap + 1, len(seen) + len(template.bigrams)
-                evidence, dice = 3 * overlap - both, 2 * overlap / both
-                if best is None or dice > best.dice:
-                    best = _Match(evidence, dice, template.licence, start, start + length + 1)
-    return best
+            template = self._templates[number]
+            if overlap >= template.min_overlap and _holds_phrases(stretch, template):
+                yield from _passages(stretch, template, self._threshold, offset)
+
+
+def _bigrams(text: str) -> np.ndarray:
+    return window_hashes(Words([normalise(text.encode())]).hashes(), 2)
+
+
+def _holds_phrases(passage: np.ndarray, template: _Template) -> bool:
+    return all(phrase in passage.tobytes() for phrase in template.phrases)
+
+
+def _passages(
+    stretch: np.ndarray, template: _Template, threshold: float, offset: int
+) -> Iterator[_Match]:
+    """From each start that the size bounds allow, the passage that is most like the template."""
+    wanted, size = template.bigrams, len(template.bigrams)
+    uses = wanted.searchsorted(stretch, "right") - wanted.searchsorted(stretch)
+    # A bigram that the template has k times is shared unless k earlier ones are in the passage too.
+    order = np.argsort(stretch, kind="stable")
+    rank = np.argsort(order) - uses
+    rival = order.take(rank, mode="clip")
+    rival[(rank < 0) | (stretch[rival] != stretch)] = -1
+
+    starts = np.flatnonzero(uses)
+    in_reach = starts.searchsorted(starts + template.max_size) - np.arange(len(starts))
+    for start in starts[in_reach >= template.min_overlap].tolist():
+        reach = slice(start, start + template.max_size)
+        if not _holds_phrases(stretch[reach], template):
+            continue
+        overlaps = np.cumsum(rival[reach] < start)
+        both = size + np.arange(1, len(overlaps) + 1)
+        ends = (stretch[reach].tobytes().index(each) + len(each) for each in template.phrases)
+        shortest = max(ends, default=0) // stretch.itemsize
+        dice = np.where(both - size >= shortest, 2 * overlaps / both, 0)
+        if dice[last := int(dice.argmax())] >= threshold:
+            evidence, first = int(3 * overlaps[last] - both[last]), offset + start
+            yield _Match(evidence, float(dice[last]), template.licence, first, first + last + 2)
 
 
 def _disjoint(matches: Iterable[_Match]) -> Iterator[_Match]:
