@@ -24,7 +24,8 @@ def plain_k_means(rows, clusters, dimensions, seed):
     kept = [
         (vec_id, [math.floor(1024 * x) for x in vector])
         for vec_id, vector in rows
-        if len(vector or ()) == dimensions and all(x is not None and math.isfinite(x) for x in vector)
+        if len(vector or ()) == dimensions
+        if all(x is not None and math.isfinite(x) for x in vector)
     ]
     drawn = sorted((vec_id is None, sha256(f"{seed}:{vec_id}"), point) for vec_id, point in kept)
     centroids = [point for *_, point in drawn[:clusters]]

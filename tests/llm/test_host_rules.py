@@ -32,6 +32,25 @@ def test_counts_equal_brute_force(spark):
     assert bag(judged) == bag(brute_force(*row[:2]) for row in rows)
 
 
+def test_each_rule_and_the_shrunk_host_rate_decide_what_is_kept(spark):
+    def fails(text):
+        _, n_words, _, symbols, duplicates, _, base_failed = brute_force(None, text)
+        lines = sum(bool(words(line)) for line in text.split("\n"))
+        return base_failed or 2 * symbols > n_words or 2 * duplicates > lines
+
+    edges = [prose(1, 20) + "#" * n for n in (10, 11)] + [prose(1, 20) + "\nx" * n for n in (3, 4)]
+    assert list(map(fails, edges)) == [False, True, False, True]
+    texts = {"mixed": edges + [edges[0]] * 9, "poor": edges + [edges[1]] * 30}
+    texts["good"] = [edges[0]] * 20
+    hosts = {host: (len(own), sum(map(fails, own))) for host, own in texts.items()}
+    prior = fit_beta_prior(spark.createDataFrame(hosts.values(), "documents long, failures long"))
+    rates = {h: (bad + prior.failures) / (size + sum(prior)) for h, (size, bad) in hosts.items()}
+    rows = [(i, text, host) for host, own in texts.items() for i, text in enumerate(own)]
+    expected = [(i, host, not fails(text) and rates[host] <= 0.5) for i, text, host in rows]
+    assert rates["poor"] > 0.5
+    assert bag(judge_by_host(corpus(spark, rows)).select("doc_id", "host", "kept")) == bag(expected)
+
+
 def test_only_a_host_with_enough_evidence_is_rejected(spark):
     records = {"spam": (60, 54), "unlucky": (3, 2), None: (30, 29)}
     records |= {f"fine{n}": (60, 3 + n % 5) for n in range(40)}

@@ -1,7 +1,13 @@
+import os
+import subprocess
+import sys
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 import corpus_pipeline
-from tests.llm.corpora import corpus, odd_rows, prose
+from tests.llm.corpora import byte_level_library, corpus, odd_rows, prose
+from tests.support import table_rows
 from tripleframe.storage import materialize
 
 CLEAN = [(i, prose(i, 80), f"s{i % 4}") for i in range(100)]
@@ -37,3 +43,15 @@ def test_an_empty_corpus(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "source", "token_ids", "n_tokens", "round_trips"]
     assert result.isEmpty()
+
+
+def test_a_real_corpus_runs_where_workers_lack_the_package(data_root, tmp_path):
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    environment["PYSPARK_SUBMIT_ARGS"] = "--conf spark.sql.shuffle.partitions=4 pyspark-shell"
+    command = [sys.executable, corpus_pipeline.__file__, data_root / "sf0.001", "tokens"]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=900)
+    texts = {row["doc_id"]: row["text"] for row in table_rows(data_root / "sf0.001", "documents")}
+    rows, library = pq.read_table(tmp_path / "tokens").to_pylist(), byte_level_library()
+    kept = {row["doc_id"] for row in rows}
+    assert len(texts) / 2 < len(kept) == len({texts[doc_id] for doc_id in kept}) < len(rows)
+    assert all(row["token_ids"] == library.encode(texts[row["doc_id"]]).ids for row in rows)

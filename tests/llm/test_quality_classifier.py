@@ -1,16 +1,18 @@
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import corpus, odd_rows, prose
+from tests.llm.corpora import corpus, odd_rows, prose, words
 from tests.support import physical_plan, table_rows
 from tripleframe.llm import jobs
 from tripleframe.llm.quality_classifier import drop_low_quality, fit_quality_model, score_quality
 from tripleframe.llm.rule_ensemble import fit_rule_ensemble
-from tripleframe.llm.text_statistics import text_statistics
+from tripleframe.llm.text_statistics import STATISTICS, text_statistics
 
 LABELS = "doc_id long, quality int"
 ROWS = [(i, prose(i, 50) if i % 3 else "BUY!!! $$$ " * (5 + i), "a") for i in range(150)]
@@ -39,6 +41,41 @@ def test_few_rules_learn_a_noisy_conjunction_and_run_as_a_column(spark):
     assert "Python" not in physical_plan(scored)
 
 
+def plain_statistics(text: str | None) -> list[float]:
+    if not (tokens := words(text)):
+        return [0.0] * len(STATISTICS)
+    sizes, marks = [len(token.encode()) for token in tokens], set(".,;:?'\"()-")
+    classes = string.ascii_uppercase, string.digits, marks, set(string.punctuation) - marks
+    phrases = list(zip(tokens, tokens[1:], tokens[2:]))
+    lines = [line for line in text.split("\n") if words(line)]
+    return [
+        len(tokens),
+        sum(sizes) / len(tokens),
+        sum(size <= 3 for size in sizes) / len(tokens),
+        *(sum(letter in members for letter in text) / sum(sizes) for members in classes),
+        len(set(tokens)) / len(tokens),
+        max(Counter(tokens).values()) / len(tokens),
+        (len(phrases) - len(set(phrases))) / max(len(phrases), 1),
+        1 - len(set(lines)) / len(lines),
+        len(tokens) / len(lines),
+    ]
+
+
+def test_statistics_and_scores_equal_a_plain_version(spark, data_dir):
+    tables = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    fitted = fit_quality_model(*tables)
+    rows = [(0, row["text"], None) for row in table_rows(data_dir, "documents")] + odd_rows()
+    scored = score_quality(corpus(spark, rows), fitted)
+    for text, score, measured in scored.select("text", "score", text_statistics("text")).collect():
+        values = dict(zip(STATISTICS, plain_statistics(text)))
+        odds = fitted.intercept + sum(
+            weight * all((values[name] > limit) == above for name, above, limit in rule)
+            for rule, weight in fitted.weights.items()
+        )
+        assert measured.asDict() == pytest.approx(values)
+        assert score == pytest.approx(1 / (1 + np.exp(-odds)))
+
+
 def test_statistics_of_a_known_text(spark):
     frame = spark.range(1).select(text_statistics(F.lit("Go 12 go$.\nGo 12 go$.")).alias("s"))
     assert frame.first().s.asDict() == pytest.approx(

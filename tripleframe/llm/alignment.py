@@ -76,7 +76,8 @@ def align_tokens(
     def align(texts: pa.Array) -> list[pa.Array]:
         *tokenizers, id_labels = shared.value
         a_ids, b_ids = _exact_tokens(texts, tokenizers)
-        parts = [_align(a_ids[run], b_ids[run], id_labels) for run in blocks(a_ids, _TOKENS_AT_ONCE)]
+        runs = blocks(a_ids, _TOKENS_AT_ONCE)
+        parts = [_align(a_ids[run], b_ids[run], id_labels) for run in runs]
         return [pa.concat_arrays([part[name] for part in parts]) for name in columns]
 
     added = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in columns)
@@ -101,7 +102,7 @@ class _Side(NamedTuple):
 
 
 def _exact_tokens(texts: pa.Array, tokenizers: Sequence[Tokenizer]) -> list[pa.ListArray]:
-    """Per tokenizer, the ``id`` and ``size`` of the tokens of those texts that all spell exactly."""
+    """Per tokenizer, the ``id`` and ``size`` of the tokens of the texts that all spell exactly."""
     encoded = [(tokenizer.encode(texts), tokenizer.spellings) for tokenizer in tokenizers]
     is_exact, wanted = pc.greater(pc.binary_length(texts), 0), _spaced(texts).cast(pa.binary())
     for lists, spellings in encoded:
@@ -110,8 +111,8 @@ def _exact_tokens(texts: pa.Array, tokenizers: Sequence[Tokenizer]) -> list[pa.L
     kept = pc.if_else(is_exact, np.arange(len(texts)), None)
 
     def measured(lists: pa.ListArray, spellings: pa.Array) -> pa.ListArray:
-        ids = lists.flatten()
-        tokens = pc.make_struct(ids, pc.binary_length(spellings).take(ids), field_names=["id", "size"])
+        sizes = pc.binary_length(spellings).take(lists.flatten())
+        tokens = pc.make_struct(lists.flatten(), sizes, field_names=["id", "size"])
         return as_lists(tokens, list_bounds(lists))
 
     return [measured(lists.take(kept), spellings) for lists, spellings in encoded]
@@ -137,7 +138,7 @@ def _align(a_tokens: pa.ListArray, b_tokens: pa.ListArray, labels: pa.Array) ->
 
 
 def _cut_into_groups(a: pa.ListArray, b: pa.ListArray) -> tuple[_Side, _Side, np.ndarray]:
-    """Cut both sides wherever their tokens end together. Also gives each text's bounds in groups."""
+    """Cut both sides where their tokens end together. Also gives each text's bounds in groups."""
 
     def indexes_by_end(tokens: pa.ListArray):
         ends = np.cumsum(tokens.flatten().field("size").to_numpy(), dtype=np.int64)

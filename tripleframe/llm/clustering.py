@@ -49,9 +49,9 @@ def cluster_vectors(
 
     A vector is left out if it is null, has a null or non-finite component, or has not exactly
     ``dimensions`` of them. Repeated rows each count. As starting points, rows that share a
-    ``vec_id`` rank by their components, and null ids rank last. With fewer vectors than ``clusters``
-    there are fewer clusters, and an empty table gives none. Other columns are ignored. Vectors too
-    far apart for 64-bit squared distances raise a ``ValueError``.
+    ``vec_id`` rank by their components, and null ids rank last. With fewer vectors than
+    ``clusters`` there are fewer clusters, and an empty table gives none. Other columns are ignored.
+    Vectors too far apart for 64-bit squared distances raise a ``ValueError``.
     """
     if min(clusters, dimensions, block_size) < 1:
         raise ValueError("The clusters, dimensions and block size must be at least 1")

@@ -133,11 +133,11 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     a = Tokenizer.byte_level(default_vocabulary())
     b = Tokenizer.sentence_pieces(default_piece_model())
     sizes, links = ["n_a", "n_b", "n_groups", "n_links"], ["pairs", "pair_links"]
-    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
 
     def scored() -> DataFrame:
         aligned = align_tokens(texts, a, b, [*sizes, *links, "groups"])
-        stored = materialize(aligned.select("doc_id", *sizes, *links, digest.alias("groups_sha256")))
+        stored = materialize(aligned.select("doc_id", *sizes, *links, digest))
         return score_links(stored, materialize(count_pairs(stored)))
 
     return materialize_only(scored).select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")

@@ -27,9 +27,9 @@ _SCORES = ("n_best", "count_sum")
 def count_pairs(aligned: DataFrame) -> DataFrame:
     """One row per linked ``a_id`` and ``b_id``, with the number of ``documents`` that link them.
 
-    A pair ``is_best`` if no other partner of its ``a_id`` has more documents, so ties all are. Every
-    row of ``aligned`` counts as a document, repeated or not; null ``pairs`` count as none. Other
-    columns are ignored, and an empty table gives no rows.
+    A pair ``is_best`` if no other partner of its ``a_id`` has more documents, so ties all are.
+    Every row of ``aligned`` counts as a document, repeated or not; null ``pairs`` count as none.
+    Other columns are ignored, and an empty table gives no rows.
     """
     counts = (
         aligned.select("pairs")
@@ -53,9 +53,9 @@ def score_links(
     ``broadcast_pairs`` of the commonest pairs are looked up inside the tasks, which takes the hot
     keys out of the join that serves all the others. That number changes no result.
 
-    A document without links gets zeros, and a pair that ``counts`` lacks adds nothing. Repeated rows
-    are each scored alone, other columns pass through unless named like a result, and an empty table
-    gives no rows.
+    A document without links gets zeros, and a pair that ``counts`` lacks adds nothing. Repeated
+    rows are each scored alone, other columns pass through unless named like a result, and an empty
+    table gives no rows.
     """
     table = counts.selectExpr(
         "shiftleft(bigint(a_id), 32) | b_id AS pair",

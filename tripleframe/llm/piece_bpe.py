@@ -39,8 +39,8 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``decoded``, the text that ``token_ids`` spell, replacing a column of that name.
 
     Null lists, control pieces and ids that are null or outside the model spell nothing. Each byte
-    piece that is no part of a character becomes U+FFFD. Lists of any length are read whole, repeated
-    rows and other columns pass through, and an empty table gives no rows.
+    piece that is no part of a character becomes U+FFFD. Lists of any length are read whole,
+    repeated rows and other columns pass through, and an empty table gives no rows.
     """
     shared = Shared(encoded.sparkSession, model)
     return extend_by_blocks(
@@ -173,14 +173,14 @@ def _word_cuts(data: np.ndarray, text_bounds: np.ndarray, period: int | None) ->
     if period is not None:
         # Pieces of spaces tie, so a run would take one round per space. Its head is cut up instead.
         starts = np.flatnonzero(is_cut[:-2] & (data[:-1] == _SPACE) & (data[1:] == _SPACE))
-        ends = np.minimum(*(stops[stops.searchsorted(starts + 1)] for stops in (edges, text_bounds)))
+        ends = np.minimum(*(stop[stop.searchsorted(starts + 1)] for stop in (edges, text_bounds)))
         counts = np.maximum((ends - starts) // period - 3, 0)
         is_cut[np.repeat(starts, counts) + period * ranges(np.ones_like(starts), counts)] = True
     return np.flatnonzero(is_cut)
 
 
 def _space_period(model: PieceModel) -> int | None:
-    """The length of the longest piece of spaces, if a long run of spaces repeats just that piece."""
+    """The length of the longest piece of spaces, if a long run of spaces repeats just that."""
     lengths = pc.binary_length(model.spellings)
     longest = pc.max(lengths.filter(pc.match_substring_regex(model.spellings, r"\A +\z"))).as_py()
     run = model.characters[np.full(3 * longest, _SPACE)]

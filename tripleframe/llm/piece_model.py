@@ -61,7 +61,7 @@ class PieceModel:
 
     @staticmethod
     def load(path: str) -> "PieceModel":
-        """Read a BPE model with byte fallback that leaves its input as it is. Others are refused."""
+        """Read a BPE model that has byte fallback and rewrites no input. Others are refused."""
         model = _Message(Path(path).read_bytes())
         trainer, normalizer = model.part(_TRAINER), model.part(_NORMALIZER)
         entries = [_Message(entry) for entry in model.all(_PIECES)]

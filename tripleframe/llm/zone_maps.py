@@ -92,7 +92,8 @@ def build_blocks(vectors: DataFrame, grid: Grid, block_size: int) -> DataFrame:
         .sortWithinPartitions("position", "id")
         .drop("position")
     )
-    return materialize(ordered.mapInArrow(partial(_pack, grid=grid, size=block_size), _BLOCK_SCHEMA))
+    pack = partial(_pack, grid=grid, size=block_size)
+    return materialize(ordered.mapInArrow(pack, _BLOCK_SCHEMA))
 
 
 def blocks_of(batch: pa.RecordBatch, grid: Grid) -> Iterator[Block]:
