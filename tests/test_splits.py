@@ -5,12 +5,15 @@ import gzip
 import hashlib
 import re
 import zlib
+from collections import defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, jobs_started, physical_plan, quad, settings, store, write_files
 from tripleframe import naming_lines, read_triples, write_triples
+from tripleframe.access import read_line_chunks
 from tripleframe.errors import InvalidLineError
 from tripleframe.loading.folders import validate_folder
 from tripleframe.sources.files import RdfFiles
@@ -30,6 +33,19 @@ def test_a_bzip2_dump_is_shared_among_tasks_and_keeps_its_line_numbers(spark, tm
     assert len({row[2] for row in rows}) > 1
 
 
+@pytest.mark.parametrize("codec", [None, "bzip2"])
+def test_a_cut_at_any_byte_neither_loses_nor_doubles_a_line(spark, tmp_path, codec):
+    texts = [b"a\nbb\n", b"\nc\r\nd", b"d\re", b"\n", b"f\ng"]
+    content = b"".join(map(bz2.compress, texts) if codec else texts)
+    file = write_files(tmp_path, {(name := "a.bz2" if codec else "a"): content}) + f"/{name}"
+    halves = f"inline(array(struct(0L start, id end), struct(id start, {len(content)}L end)))"
+    splits = spark.range(1, len(content)).selectExpr("id", f"'{file}' AS file", halves)
+    lines = defaultdict(list)
+    for chunk in read_line_chunks(splits.withColumn("codec", F.lit(codec))).collect():
+        lines[chunk.id] += chunk.content
+    assert lines == dict.fromkeys(range(1, len(content)), b"".join(texts).split(b"\n"))
+
+
 def test_every_codec_is_read(spark, tmp_path):
     files = {
         "a.nt.gz": gzip.compress(TEXT[:99]) + gzip.compress(TEXT[99:]),

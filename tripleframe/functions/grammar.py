@@ -46,8 +46,11 @@ def run_of(usual: str, rare: str) -> str:
     Java matches a class of listed characters, repeated greedily, in one tight loop over a table.
     That is several times faster than a class with ranges or negation, or a possessive repeat.
     """
-    listed = "".join(c if c.isalnum() else rf"\x{ord(c):02X}" for c in usual)
-    return f"(?>[{listed}]*)(?:(?:{rare})[{listed}]*)*+"
+    return f"(?>{_listed(usual)}*)(?:(?:{rare}){_listed(usual)}*)*+"
+
+
+def _listed(characters: str) -> str:
+    return "[{}]".format("".join(c if c.isalnum() else rf"\x{ord(c):02X}" for c in characters))
 
 
 def iri_body(allow_spaces: bool) -> str:
@@ -79,7 +82,9 @@ def line_pattern(allow_spaces: bool, graphs: bool) -> str:
 
 def plain_line_pattern(graphs: bool) -> str:
     """The usual spelling of a sound line: one space after each term, and no comment."""
-    iri = f"<(?:http:|{IRI_SCHEME}){iri_body(allow_spaces=False)}>"
+    # The first choice adds nothing to the second, but most IRIs pass it in half the time.
+    web_address = f"<https?://{_listed(ascii_except(NOT_IN_IRI + ' '))}*>"
+    iri = f"(?>{web_address}|<{IRI_SCHEME}{iri_body(allow_spaces=False)}>)"
     node = f"(?:{iri}|_:{BLANK_LABEL})"
     literal = rf"{_QUOTED}(?:\^\^{iri}|@{LANGUAGE_TAG})?"
     graph = f"(?: {node})?" if graphs else ""

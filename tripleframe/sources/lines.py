@@ -160,38 +160,43 @@ def _with_terms(lines: DataFrame, plain_lines: Column) -> DataFrame:
 
 @cache
 def _cuts() -> list[dict[str, Column]]:
-    """The steps from a plain line to its terms. Only a literal's text holds spaces or quotes."""
+    """The steps from a plain line to its terms. Only a literal's text holds spaces or quotes.
 
-    def word(text: Column | str, number: int) -> Column:
-        return F.substring_index(F.substring_index(text, " ", number), " ", -1)
+    The ``_tail`` is what follows a literal's text, or else the predicate.
+    """
+    subject, predicate, rest = (F.expr(f"_words[{place}]") for place in range(3))
+    ending, graph = (F.expr(f"_last_words[{place}]") for place in range(2))
+    is_literal = rest.startswith('"')
+
+    def inside(text: Column, before: int, after: Column | int) -> Column:
+        # Bytes can be cut by their place, where characters would have to be counted.
+        length = F.octet_length(text) - before - after
+        return F.substring(text.cast("binary"), before + 1, length).cast("string")
 
-    def bare(term: Column) -> Column:
-        iri = F.substring_index(F.substring_index(term, ">", 1), "<", -1)
-        return F.when(term.endswith(">"), iri).when(term.startswith("_"), F.substr(term, F.lit(3)))
+    def bare(node: Column) -> Column:
+        iri = F.when(node.startswith("<"), inside(node, 1, 1))
+        return iri.when(node.startswith("_"), inside(node, 2, 0))
 
-    def kind(term: Column) -> Column:
-        return F.when(term.startswith("<"), IRI).when(term.startswith("_"), BLANK)
+    def kind(node: Column) -> Column:
+        return F.when(node.startswith("<"), IRI).when(node.startswith("_"), BLANK)
 
-    front, rest, tail = F.col("_front"), F.col("_rest"), F.col("_tail")
-    is_literal, ending = rest.startswith('"'), F.substring_index(tail, " ", 1)
-    text = rest.substr(F.lit(2), F.length(rest) - F.length(tail) - 2)
     escaped = {
-        "graph": bare(word(tail, 2)),
-        "subject": bare(F.substring_index(front, " ", 1)),
-        "predicate": F.substring_index(F.substring_index(front, "<", -1), ">", 1),
-        "object": F.when(is_literal, text).otherwise(bare(ending)),
-        "object_datatype": F.when(tail.startswith("^"), bare(ending)),
+        "graph": bare(graph),
+        "subject": bare(subject),
+        "predicate": inside(predicate, 1, 1),
+        "object": bare(ending).when(is_literal, inside(rest, 1, F.octet_length("_tail") + 1)),
+        "object_datatype": F.when(ending.startswith("^"), inside(ending, 3, 1)),
     }
     return [
-        {"_front": F.substring_index("_plain", " ", 2)},
-        {"_rest": F.substr("_plain", F.length(front) + 2)},
+        {"_words": F.split("_plain", " ", 3)},
         {"_tail": F.when(is_literal, F.substring_index(rest, '"', -1)).otherwise(rest)},
+        {"_last_words": F.split("_tail", " ", 3)},
         {f"_{name}": value for name, value in escaped.items()},
         {
             **{name: unescape(F.col(f"_{name}")) for name in escaped},
-            "object_lang": F.when(tail.startswith("@"), F.substr(ending, F.lit(2))),
-            "graph_kind": kind(word(tail, 2)),
-            "subject_kind": kind(front),
+            "object_lang": F.when(ending.startswith("@"), inside(ending, 1, 0)),
+            "graph_kind": kind(graph),
+            "subject_kind": kind(subject),
             "object_kind": kind(rest).when(is_literal, LITERAL),
         },
     ]

@@ -92,5 +92,5 @@ def _by_ending(path: Column, values: dict[str, str]) -> Column:
 
 
 def _named(name: Column, values: dict[str, str]) -> Column:
-    known = F.create_map(*(F.lit(text) for entry in values.items() for text in entry))
-    return F.try_element_at(known, F.lower(name))
+    entries = ", ".join(f"'{key}', '{value}'" for key, value in values.items())
+    return F.try_element_at(F.expr(f"map({entries})"), F.lower(name))
