@@ -15,7 +15,7 @@ from tripleframe.mapping.export import (
 )
 from tripleframe.mapping.writable import require_readable
 from tripleframe.plans.audits.jobs import export_preflight
-from tripleframe.plans.exports.jobs import export_mapped
+from tripleframe.plans.exports.jobs import export_job_report, export_mapped
 from tripleframe.plans.tables import EX, KG
 
 BODY = """rr:subjectMap [ rr:template "x:{ID}"; rr:graph :g ];
@@ -165,6 +165,8 @@ def test_the_stored_requests(spark, data_dir):
     exported = export_mapped(spark, data_dir)
     accepted = export_preflight(spark, data_dir).where("output_format IS NOT NULL")
     assert set(bag(exported.select("job_name"))) < set(bag(accepted.select("job_name")))
+    reported = export_job_report(spark, data_dir).where("statements > 0").collect()
+    assert {(job.job_name,): job.statements for job in reported} == bag(exported.select("job_name"))
     expectations = {
         ("unit_sizes", "headcount"): f"""
             SELECT NULL, '{KG}department/' || deptno, count(*)::VARCHAR

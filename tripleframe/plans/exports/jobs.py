@@ -126,6 +126,17 @@ def export_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, outputs)
 
 
+def export_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every stored export request; tell its outcome and how many statements it committed."""
+    register_views(spark, data_dir, *STAFF_TABLES)
+    requests = read_table(spark, data_dir, "export_jobs")
+    jobs = run_requests(requests, scratch_folder(spark, "exports"))
+    return spark.createDataFrame(
+        [(job.job_name, job.outcome, job.syntax, job.statements) for job in jobs],
+        string_schema("job_name", "outcome", "output_format") + ", statements long",
+    )
+
+
 def export_changesets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into the employees, and publish the statements added and removed."""
     changeset = export_changeset(

@@ -25,6 +25,8 @@ _OPTION_TYPES = {
     "prefix_expansion": bool,
     "file_type": str,
     "extended": bool,
+    "committed_only": bool,
+    "count_ahead": bool,
 }
 
 
