@@ -66,9 +66,9 @@ def many_to_many_join(
     return plain.union(in_blocks.drop("_crowded", "_blocks", "_block"))
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     """Shuffle ahead of work that far outweighs its input, into partitions that stay apart."""
-    return frame.repartition(_tasks(frame), *keys)
+    return frame.repartition(max(_tasks(frame), at_least), *keys)
 
 
 def absent_from(stored: DataFrame, large: DataFrame, key: str) -> DataFrame:
