@@ -4,6 +4,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -59,11 +60,12 @@ def test_a_group_of_near_copies_takes_linear_work(monkeypatch):
     assert len(join.links) == 127 and len(tests) < 8 * 128
 
 
-def test_shingles_are_counted_across_packs(spark):
+@pytest.mark.parametrize("fan_out", [512, 3, 2])
+def test_shingles_are_counted_across_packs_in_any_number_of_levels(spark, fan_out):
     rows = [(i, prose(i, 30, vocabulary=9), None) for i in range(60)]
     uses = Counter(shingle for _, text, _ in rows for shingle in shingles(text, 3))
     texts = keyed_texts(corpus(spark, rows))
-    for row in shingle_profiles(texts, 3, THRESHOLD, pack_bytes=2000).collect():
+    for row in shingle_profiles(texts, 3, THRESHOLD, pack_bytes=2000, fan_out=fan_out).collect():
         own = shingles(rows[row.doc_id][1], 3)
         shared = sum(uses[shingle] > 1 for shingle in own)
         expected = shared if shared >= THRESHOLD * len(own) else None

@@ -2,23 +2,25 @@
 
 A shingle that occurs once adds to no overlap, so it only needs counting. To count all shingles
 without a row for each, documents are dealt into *packs* of a few megabytes, and the hash space into
-as many *shards*. Each pack sends each shard its tallies as one array, and gets back the totals
-above one. However common a shingle is, it costs one entry per pack.
+as many *shards*. A pack cuts its tallies into at most ``fan_out`` arrays by hash. While there are
+more packs than that, each ``fan_out`` of them merge their arrays and cut them finer. The totals
+above one travel back the same way. However common a shingle is, it costs one entry per pack, and
+however large the corpus, a task holds about one pack's worth.
 
 Shingles are 64-bit hashes. They are counted under shorter *slots*, where a rare clash can only make
 a shingle look more common, which changes no result.
 """
 
 import hashlib
+import itertools
 import math
 from fractions import Fraction
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tripleframe.llm.frames import KEY, KEY_SCHEMA, arrow_type
@@ -26,8 +28,11 @@ from tripleframe.llm.words import Words, offsets, run_starts, utf8, window_hashe
 from tripleframe.operators.joins import spread
 
 PACK_BYTES = 6 * 2**20
+FAN_OUT = 512
 
 _ROW_BYTES = 128
+_PACKS_PER_TASK = 16
+_SHARD_SLOTS = 2**32
 _TALLY_SCHEMA = "pack long, shard long, slots binary, counts binary"
 _PROFILE = (
     "set_id binary, shared binary, prefix array<long>, n_leading int, private_share double,"
@@ -36,7 +41,11 @@ _PROFILE = (
 
 
 def shingle_profiles(
-    texts: DataFrame, width: int, threshold: Fraction, pack_bytes: int = PACK_BYTES
+    texts: DataFrame,
+    width: int,
+    threshold: Fraction,
+    pack_bytes: int = PACK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Per key of ``texts``: its ``doc_id``, number of ``rows``, ``n_shingles`` and ``profile``.
 
@@ -50,28 +59,33 @@ def shingle_profiles(
     """
     texts, total = _one_row_per_key(texts)
     count = total // pack_bytes + 1
-    slot_width, profile_type = np.uint64(2**32 // count + 1), arrow_type(_PROFILE)
+    levels = max(math.ceil(math.log(count, fan_out)), 1)
+    ways = next(ways for ways in itertools.count(1) if ways**levels >= count)
+    span, tasks = _SHARD_SLOTS * ways ** (levels - 1), count // _PACKS_PER_TASK
+    slot_width, profile_type = np.uint64(2**32 // ways**levels + 1), arrow_type(_PROFILE)
 
     def tally(pack: pa.Table) -> pa.Table:
         sets = shingle_sets(utf8(pack["text"]), width)
-        repeated = compress(sets, pack["rows"].to_numpy() > 1)
-        return _tally(pack["pack"][0], np.sort(np.concatenate([*sets, *repeated])) // slot_width)
+        repeated = itertools.compress(sets, pack["rows"].to_numpy() > 1)
+        slots = np.concatenate([*sets, *repeated]) // slot_width
+        return _tally(pack["pack"][0], *np.unique(slots, return_counts=True), span)
 
     def profile(pack: pa.Table, totals: pa.Table) -> pa.Table:
-        frequencies = _Frequencies(totals, slot_width)
+        frequencies = _Frequencies(totals, span)
         sets = shingle_sets(utf8(pack["text"]), width)
-        profiles = [_profile(shingles, frequencies.of(shingles), threshold) for shingles in sets]
+        profiles = [_profile(own, frequencies.of(own // slot_width), threshold) for own in sets]
         return (
             pack.select([*KEY, "doc_id", "rows"])
             .append_column("n_shingles", pa.array(map(len, sets), pa.int64()))
             .append_column("profile", pa.array(profiles, profile_type))
         )
 
-    packs = spread(texts.withColumn("pack", F.pmod(F.xxhash64(*KEY), F.lit(count))), "pack")
+    dealt = texts.withColumn("pack", F.pmod(F.xxhash64(*KEY), F.lit(count)))
+    packs = spread(dealt, "pack", at_least=tasks)
     tallies = packs.groupBy("pack").applyInArrow(tally, _TALLY_SCHEMA)
-    totals = tallies.groupBy("shard").applyInArrow(_totals, _TALLY_SCHEMA)
+    totals = spread(_corpus_totals(tallies, span, ways, tasks), "pack", at_least=tasks)
     schema = f"{KEY_SCHEMA}, doc_id long, rows long, n_shingles long, profile struct<{_PROFILE}>"
-    answered = packs.groupBy("pack").cogroup(spread(totals, "pack").groupBy("pack"))
+    answered = packs.groupBy("pack").cogroup(totals.groupBy("pack"))
     return answered.applyInArrow(profile, schema)
 
 
@@ -103,51 +117,84 @@ def _one_row_per_key(texts: DataFrame) -> tuple[DataFrame, int]:
     return texts.groupBy(*texts.columns).agg(rows), total or 0
 
 
+def _corpus_totals(tallies: DataFrame, span: int, ways: int, tasks: int) -> DataFrame:
+    """Answer each row of tallies, whose shard has ``span`` slots, with its totals above one."""
+    if span == _SHARD_SLOTS:
+        shards = spread(tallies, "shard", at_least=tasks).groupBy("shard")
+        return shards.applyInArrow(_totals, _TALLY_SCHEMA)
+
+    def merge(rows: pa.Table) -> pa.Table:
+        slots, groups = np.unique(_slots(rows, span), return_inverse=True)
+        counts = np.bincount(groups, _unpack(rows["counts"], np.uint16)[0])
+        return _tally(rows["team"][0], slots, counts, span // ways)
+
+    def hand_back(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        return _answers(rows, _Frequencies(totals, span // ways).of(_slots(rows, span)), span)
+
+    def by_team(rows: DataFrame, team: str, shard: str) -> GroupedData:
+        keyed = rows.selectExpr("*", f"{team} AS team", f"{shard} AS team_shard")
+        return spread(keyed, "team", "team_shard", at_least=tasks).groupBy("team", "team_shard")
+
+    teams = by_team(tallies, f"pack div {ways}", "shard")
+    totals = _corpus_totals(teams.applyInArrow(merge, _TALLY_SCHEMA), span // ways, ways, tasks)
+    answered = teams.cogroup(by_team(totals, "pack", f"shard div {ways}"))
+    return answered.applyInArrow(hand_back, _TALLY_SCHEMA)
+
+
 class _Frequencies:
-    """In how many documents of the corpus each shingle of one pack occurs."""
+    """In how many documents of the corpus each slot of one sender occurs."""
 
-    def __init__(self, totals: pa.Table, slot_width: np.uint64):
+    def __init__(self, totals: pa.Table, span: int):
         totals = totals.sort_by("shard")
-        low, bounds = _unpack(totals["slots"], np.uint32)
-        high = totals["shard"].to_numpy().astype(np.uint64).repeat(np.diff(bounds))
-        self._slots = np.append(high << np.uint64(32) | low, np.iinfo(np.uint64).max)
+        self._slots = np.append(_slots(totals, span), np.iinfo(np.uint64).max)
         self._counts = np.append(_unpack(totals["counts"], np.uint32)[0], 1)
-        self._slot_width = slot_width
 
-    def of(self, shingles: np.ndarray) -> np.ndarray:
-        slots = shingles // self._slot_width
+    def of(self, slots: np.ndarray) -> np.ndarray:
         found = self._slots.searchsorted(slots)
         return np.where(self._slots[found] == slots, self._counts[found], 1)
 
 
-def _tally(pack: pa.Scalar, slots: np.ndarray) -> pa.Table:
-    """Count a pack's sorted slots, and address them by their high half, which is the shard."""
-    firsts = np.flatnonzero(run_starts(slots))
-    counts = _saturated(np.diff(firsts, append=len(slots)), np.uint16)
-    shards = (slots[firsts] >> np.uint64(32)).view(np.int64)
+def _tally(pack: pa.Scalar, slots: np.ndarray, counts: np.ndarray, span: int) -> pa.Table:
+    """Cut ascending slots and their counts into one row per shard of ``span`` slots."""
+    shards = (slots // np.uint64(span)).view(np.int64)
     bounds = np.append(np.flatnonzero(run_starts(shards)), len(shards))
     return pa.table(
         {
             "pack": pa.repeat(pack, len(bounds) - 1),
             "shard": shards[bounds[:-1]],
-            "slots": _pack(slots[firsts].astype(np.uint32), bounds),
-            "counts": _pack(counts, bounds),
+            "slots": _pack((slots % np.uint64(span)).astype(_slot_type(span)), bounds),
+            "counts": _pack(_saturated(counts, np.uint16), bounds),
         }
     )
 
 
+def _slots(rows: pa.Table, span: int) -> np.ndarray:
+    inside, bounds = _unpack(rows["slots"], _slot_type(span))
+    shards = rows["shard"].to_numpy().astype(np.uint64).repeat(np.diff(bounds))
+    return shards * np.uint64(span) + inside
+
+
+def _slot_type(span: int) -> np.dtype:
+    return np.min_scalar_type(span - 1)
+
+
 def _totals(shard: pa.Table) -> pa.Table:
-    """Add up all packs' tallies, and tell each pack which of its slots occur more than once."""
-    slots, bounds = _unpack(shard["slots"], np.uint32)
+    """Add up all tallies of one of the finest shards."""
+    slots, _ = _unpack(shard["slots"], np.uint32)
     numbered = slots.astype(np.uint64) << np.uint64(32) | np.arange(len(slots), dtype=np.uint64)
     order = np.sort(numbered).astype(np.uint32)
     groups = np.empty(len(slots), np.int64)
     groups[order] = run_starts(slots[order]).cumsum()
     totals = np.bincount(groups, _unpack(shard["counts"], np.uint16)[0])[groups]
-    repeated = np.flatnonzero(totals > 1)
+    return _answers(shard, totals, _SHARD_SLOTS)
+
+
+def _answers(rows: pa.Table, totals: np.ndarray, span: int) -> pa.Table:
+    """Tell each sender which of its slots occur more than once, given the total of each."""
+    (slots, bounds), repeated = _unpack(rows["slots"], _slot_type(span)), np.flatnonzero(totals > 1)
     bounds = repeated.searchsorted(bounds)
     return (
-        shard.select(["pack", "shard"])
+        rows.select(["pack", "shard"])
         .append_column("slots", _pack(slots[repeated], bounds))
         .append_column("counts", _pack(_saturated(totals[repeated], np.uint32), bounds))
         .filter(np.diff(bounds) > 0)
