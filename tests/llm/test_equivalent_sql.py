@@ -15,7 +15,7 @@ def assert_equals_its_sql(spark, name: str, folder: str) -> None:
     assert (result.columns, bag(result)) == run_sql(folder, equivalent_sql(name))
 
 
-@pytest.mark.parametrize("name", ["near_duplicates", "warc_round_trip"])
+@pytest.mark.parametrize("name", ["near_duplicates", "warc_round_trip", "embedding_clusters"])
 def test_a_job_equals_its_sql(spark, data_dir, name):
     assert_equals_its_sql(spark, name, data_dir)
 
