@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripleframe import jvm
 from tripleframe.errors import UNREADABLE_FILE, TripleframeError, UnreadableFileError
-from tripleframe.storage import materialize, names_in, qualified, work_folder
+from tripleframe.storage import materialize, names_in, qualified, temporary_folder
 
 _HADOOP_SETTINGS = {
     # The usual local file system hides checksum files, and cannot open a name with a colon.
@@ -115,9 +115,9 @@ def write_files(pieces: DataFrame, folder: str) -> DataFrame:
     file = F.concat(F.lit(f"{folder}/"), name)
     rows = pieces.select(
         F.when(name.rlike(r"(?:\A|/)\.\.(?:/|\z)"), refusal).otherwise(file),
-        F.col("content").cast("binary"),
+        F.coalesce(F.col("content").cast("binary"), F.lit(b"")),
     )
-    with work_folder(spark, folder) as drafts:
+    with temporary_folder(spark, "_temporary", parent=folder) as drafts:
         function = _function(spark, "WriteFiles").through(drafts)
         schema = "file string, size long, pieces long"
         return materialize(jvm.map_partitions(rows, function, schema))

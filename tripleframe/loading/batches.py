@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripleframe.storage import create_marker, names_in, removed_on_failure
+from tripleframe.storage import create_marker, names_in, temporary_folder
 
 _DELTA = "delta"
 _SNAPSHOT = "snapshot"
@@ -46,7 +46,7 @@ class BatchLog:
         self._is_written = cache(lambda folder: bool(names_in(spark, folder)))
 
     def begin(self, number: int, snapshot: bool = False) -> Batch:
-        return self._batch(f"{number:012}-{_SNAPSHOT if snapshot else _DELTA}-{uuid.uuid4().hex}")
+        return self._batch(f"{_label(number, snapshot)}-{uuid.uuid4().hex}")
 
     def commit(self, batch: Batch) -> None:
         create_marker(self._spark, f"{self._root}/commits/{batch.name}")
@@ -54,9 +54,9 @@ class BatchLog:
     @contextmanager
     def next_snapshot(self) -> Iterator[Batch]:
         """A snapshot that is committed if the block succeeds. If not, its new folder is removed."""
-        batch = self.begin(self.last_number() + 1, snapshot=True)
-        with removed_on_failure(self._spark, batch.folder):
-            yield batch
+        label, data = _label(self.last_number() + 1, snapshot=True), f"{self._root}/data"
+        with temporary_folder(self._spark, label, data, keep_on_success=True) as folder:
+            yield (batch := self._batch(folder.removeprefix(f"{data}/")))
         self.commit(batch)
 
     def committed(self) -> list[Batch]:
@@ -82,3 +82,7 @@ class BatchLog:
 
     def _batch(self, name: str) -> Batch:
         return Batch(name, f"{self._root}/data/{name}")
+
+
+def _label(number: int, snapshot: bool) -> str:
+    return f"{number:012}-{_SNAPSHOT if snapshot else _DELTA}"

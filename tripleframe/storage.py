@@ -6,7 +6,7 @@ Paths go through the session's Hadoop configuration, so whatever Spark can reach
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -31,31 +31,22 @@ _passing_steps: ContextVar[list[DataFrame]] = ContextVar("passing_steps")
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_root(spark)}/tripleframe-{application}/{label}-{uuid.uuid4().hex}"
-
-
-def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
-    """A new scratch folder that is removed at the end of the block."""
-    return _removed_afterwards(spark, scratch_folder(spark, label))
-
-
-def work_folder(spark: SparkSession, parent: str) -> AbstractContextManager[str]:
-    """Like :func:`temporary_folder`, but inside ``parent``, so that files can move up there."""
-    return _removed_afterwards(spark, f"{parent}/_temporary-{uuid.uuid4().hex}")
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def removed_on_failure(spark: SparkSession, new_folder: str) -> Iterator[None]:
-    """Undo a block that fails while it makes ``new_folder``, which must not exist before."""
-    system, location = _locate(spark, new_folder)
-    if system.exists(location):
-        raise TripleframeError(f"{new_folder} exists already")
+def temporary_folder(
+    spark: SparkSession, label: str, parent: str | None = None, keep_on_success: bool = False
+) -> Iterator[str]:
+    """A new folder, in ``parent`` or among the scratch folders, that is removed after the block."""
+    folder = f"{parent or _scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    (system, location), stays = _locate(spark, folder), False
     try:
-        yield
-    except Exception:
-        system.delete(location, True)
-        raise
+        yield folder
+        stays = keep_on_success
+    finally:
+        if not stays:
+            system.delete(location, True)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -151,16 +142,6 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-@contextmanager
-def _removed_afterwards(spark: SparkSession, new_folder: str) -> Iterator[str]:
-    system, location = _locate(spark, new_folder)
-    system.mkdirs(location)
-    try:
-        yield new_folder
-    finally:
-        system.delete(location, True)
-
-
 def _track(stored: DataFrame, folder: str) -> DataFrame:
     _step_folders[stored] = folder
     _passing_steps.get([]).append(stored)
@@ -172,6 +153,10 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    return f"{_shared_root(spark)}/tripleframe-{spark.sparkContext.applicationId}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root is not None:
