@@ -26,7 +26,10 @@ from tripleframe.storage import materialize, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. A null text is judged as empty; without labels all stay."""
+    """Drop what the classifier rejects. A null text is judged as empty; without labels all stay.
+
+    Repeated rows are judged alike, and a score equal to the threshold passes.
+    """
     return drop_low_quality(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -41,12 +44,18 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to twice, so that sources, the null one too, reach their target weights."""
+    """Take each row up to twice, so that sources, the null one too, reach their target weights.
+
+    Repeated rows each count as a document, and a null text has no words.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its tokens, and say whether they decode to it. Null is empty."""
+    """Replace each row's text by its tokens, and say whether they decode to it. Null is empty.
+
+    Repeated rows all stay, with equal tokens.
+    """
     decoded = bpe.round_trip(docs, default_vocabulary())
     checks = {
         "n_tokens": F.size("token_ids").cast("long"),
