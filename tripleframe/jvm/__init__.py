@@ -9,6 +9,7 @@ installation on the cluster, but must do without lambdas and generics.
 import uuid
 import zipfile
 from functools import cache
+from importlib.resources import files
 from pathlib import Path
 from threading import Lock
 
@@ -26,7 +27,7 @@ def new_instance(spark: SparkSession, name: str) -> JavaObject:
     session = spark._jsparkSession
     with _shipping:
         if session.sessionUUID() not in _sessions_with_jar:
-            spark.sql(f'ADD JAR "{_jar(spark.sparkContext).as_uri()}"')
+            _ship(spark, _jar(spark.sparkContext).as_uri())
             _sessions_with_jar.add(session.sessionUUID())
     return session.sharedState().jarClassLoader().loadClass(f"tripleframe.{name}").newInstance()
 
@@ -48,12 +49,23 @@ def batches(frame: DataFrame, size: int) -> DataFrame:
     return gathered.select(gathered.batch.cast(ArrayType(frame.schema.toNullable())))
 
 
+def _ship(spark: SparkSession, jar: str) -> None:
+    if not spark._jsc.isLocal():
+        spark.sql(f'ADD JAR "{jar}"')
+        return
+    # A local session need not be able to reach its own file server, so its executor reads the jar
+    # in place. One task outside SQL loads it for all sessions, whatever jars they have added.
+    spark._jsparkSession.sharedState().jarClassLoader().addURL(spark._jvm.java.net.URL(jar))
+    spark._jsc.addJar(jar.replace("file:", "local:", 1))
+    spark._jsc.parallelize([0], 1).count()
+
+
 @cache
 def _jar(context: SparkContext) -> Path:
     """Compile the sources into Spark's own folder for the files of this application."""
     java = context._jvm
     resources = java.org.codehaus.commons.compiler.util.resource
-    paths = sorted(Path(__file__).parent.glob("*.java"))
+    paths = [path for path in files(__name__).iterdir() if path.name.endswith(".java")]
     sources = context._gateway.new_array(resources.Resource, len(paths))
     for index, path in enumerate(paths):
         sources[index] = resources.StringResource(path.name, path.read_text(encoding="utf-8"))
