@@ -14,25 +14,27 @@ from pyspark.sql import functions as F
 
 from tripleframe.llm.frames import WORD_PATTERN, whole_text, words_of
 from tripleframe.operators.joins import splittable_join
-from tripleframe.storage import materialize
+from tripleframe.storage import materialize, materialize_only
 
 SYMBOL_PATTERN = "[#*$%&|<>]+"
 REPEAT_WINDOW = 5
 
 _POSITION_BITS = 2**31 - 1
-# The prior counts for at least and at most so many documents.
-_PRIOR_STRENGTHS = (2.0, 1000.0)
 
 
 @dataclass(frozen=True)
 class Limits:
-    """What a document, and what a host's shrunk failure rate, may not go beyond."""
+    """What a document, and what a host's shrunk failure rate, may not go beyond.
+
+    However alike the hosts are, the fitted prior counts for between ``prior_strengths`` documents.
+    """
 
     min_words: int = 10
     repeated_words_percent: int = 20
     symbols_per_100_words: int = 50
     duplicate_lines_percent: int = 50
     host_failure_rate: float = 0.5
+    prior_strengths: tuple[float, float] = (2.0, 1000.0)
 
 
 class BetaPrior(NamedTuple):
@@ -59,6 +61,10 @@ def judge_by_host(
     each count, a null ``doc_id`` is passed on, and other columns are ignored. Texts of any length
     are read whole, and an empty table gives no rows.
     """
+    return materialize_only(_judge, documents, host, limits)
+
+
+def _judge(documents: DataFrame, host: Column | str, limits: Limits) -> DataFrame:
     base_failed = (F.col("n_words") < limits.min_words) | _exceeds(
         "n_repeat_words", limits.repeated_words_percent, "n_words"
     )
@@ -75,7 +81,7 @@ def judge_by_host(
         .groupBy("host")
         .agg(F.count("*").alias("documents"), F.count_if("rules_failed").alias("failures"))
     )
-    prior = fit_beta_prior(hosts)
+    prior = fit_beta_prior(hosts, limits.prior_strengths)
     shrunk = (F.col("failures") + prior.failures) / (F.col("documents") + sum(prior))
     rates = hosts.select("host", shrunk.alias("host_failure_rate"))
     rejected = F.coalesce(F.col("host_failure_rate") > limits.host_failure_rate, F.lit(False))
@@ -87,11 +93,13 @@ def judge_by_host(
     )
 
 
-def fit_beta_prior(hosts: DataFrame) -> BetaPrior:
+def fit_beta_prior(
+    hosts: DataFrame, strengths: tuple[float, float] = Limits.prior_strengths
+) -> BetaPrior:
     """Fit a beta prior to the hosts' ``documents`` and ``failures``, by the method of moments.
 
     The spread that sampling alone explains is taken off first (Kleinman, 1973). The more alike the
-    hosts are, the stronger the prior.
+    hosts are, the stronger the prior, within ``strengths``.
     """
     count, total, failures, squared_sizes, squared_rates = hosts.selectExpr(
         "count(*)",
@@ -106,7 +114,7 @@ def fit_beta_prior(hosts: DataFrame) -> BetaPrior:
     variance = mean * (1 - mean)
     excess = float(squared_rates) - failures * mean - variance * (count - 1)
     largest_excess = variance * (total - squared_sizes / total - (count - 1))
-    weakest, strongest = _PRIOR_STRENGTHS
+    weakest, strongest = strengths
     strength = largest_excess / excess - 1 if min(excess, largest_excess) > 0 else strongest
     strength = min(max(strength, weakest), strongest)
     return BetaPrior(mean * strength, (1 - mean) * strength)
