@@ -4,12 +4,12 @@ Double square brackets mark a name and version, which a match must hold unchange
 """
 
 import re
-from pathlib import Path
+from importlib.resources import files
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The long licences, verbatim as their stewards publish them.
-_WHOLE_TEXTS = Path(__file__).with_name("licence_texts")
+_WHOLE_TEXTS = files(__package__) / "licence_texts"
 
 # A text up to its version number, a name without its article, and the marks to put around either.
 _TITLE = re.compile(r"\A.*?\b\d+(?:\.\d+)?", re.DOTALL)
@@ -146,6 +146,6 @@ def default_templates() -> list[tuple[str, str]]:
         ),
         *(
             (path.stem, _TITLE.sub(_REQUIRED, path.read_text(encoding="utf-8")))
-            for path in sorted(_WHOLE_TEXTS.glob("*.txt"))
+            for path in sorted(_WHOLE_TEXTS.iterdir(), key=str)
         ),
     ]
