@@ -101,15 +101,19 @@ class RangeReader(io.RawIOBase):
         self._chunk, self._content = chunk, io.BytesIO(chunk.pop("content"))
 
 
-def write_files(pieces: DataFrame, folder: str) -> DataFrame:
+def write_files(pieces: DataFrame, folder: str, append: bool = False) -> DataFrame:
     """Write each ``name``'s ``content`` as a file in a new or empty folder.
 
     A name's rows must follow each other in one partition. A file appears only once it is complete,
     and a retried task writes the same names, so nothing is lost or doubled. The result is a stored
     table of each ``file`` with its ``size`` and the number of ``pieces`` in it.
+
+    With ``append`` the folder may hold files already, and the caller vouches that the names are
+    new.
     """
     spark, name = pieces.sparkSession, F.col("name")
-    if names_in(spark, folder := qualified(spark, folder)):
+    folder = qualified(spark, folder)
+    if not append and names_in(spark, folder):
         raise TripleframeError(f"{folder} is not empty")
     refusal = F.raise_error(F.concat(name, F.lit(f" lies outside {folder}")))
     file = F.concat(F.lit(f"{folder}/"), name)
