@@ -112,3 +112,9 @@ def test_archives_of_any_name_are_written_and_read_on_a_mount(spark, tmp_path):
         assert write_warc(found, f"{remote}/out") == 3
         copied = read_warc(spark, f"{remote}/out").select("record_id")
         assert bag(copied) == bag((f"<{name}>",) for name in names)
+
+
+def test_a_record_that_names_two_captures_joins_the_one_with_the_smaller_id(spark, tmp_path):
+    archive = record("response", "b") + record("response", "a") + record("request", "q", "b", "a")
+    captures = assemble_captures(read_warc(spark, write_files(tmp_path, {"a.warc": archive})))
+    assert {row.capture_id: len(row.requests) for row in captures.collect()} == {"<a>": 1, "<b>": 0}

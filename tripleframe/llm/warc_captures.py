@@ -68,7 +68,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     A revisit's ``original`` has the ``response`` and ``metadata`` of the capture it refers to, if
     that is present. A repeated response repeats its capture, and other repeated records are listed
-    once. A record without an id is known by a digest of its columns.
+    once. A record without an id is known by a digest of its columns. Values of any length stay
+    whole, and an empty table gives no rows.
     """
     record = F.struct("*")
     known_as = F.coalesce("record_id", F.sha2(F.to_json(record), 256))
