@@ -16,6 +16,7 @@ from tripleframe import naming_lines, read_triples, write_triples
 from tripleframe.access import read_line_chunks
 from tripleframe.errors import InvalidLineError
 from tripleframe.loading.folders import validate_folder
+from tripleframe.sources import splits
 from tripleframe.sources.files import RdfFiles
 
 LINES = [f'<x:{n}> <x:p> "{hashlib.sha1(bytes(n)).hexdigest()}"@en .' for n in range(12_000)]
@@ -39,9 +40,9 @@ def test_a_cut_at_any_byte_neither_loses_nor_doubles_a_line(spark, tmp_path, cod
     content = b"".join(map(bz2.compress, texts) if codec else texts)
     file = write_files(tmp_path, {(name := "a.bz2" if codec else "a"): content}) + f"/{name}"
     halves = f"inline(array(struct(0L start, id end), struct(id start, {len(content)}L end)))"
-    splits = spark.range(1, len(content)).selectExpr("id", f"'{file}' AS file", halves)
+    cuts = spark.range(1, len(content)).selectExpr("id", f"'{file}' AS file", halves)
     lines = defaultdict(list)
-    for chunk in read_line_chunks(splits.withColumn("codec", F.lit(codec))).collect():
+    for chunk in read_line_chunks(cuts.withColumn("codec", F.lit(codec))).collect():
         lines[chunk.id] += chunk.content
     assert lines == dict.fromkeys(range(1, len(content)), b"".join(texts).split(b"\n"))
 
@@ -77,6 +78,17 @@ def test_a_failure_starts_the_count_that_names_its_line(spark, tmp_path, name, p
     assert str(raised.value) == f"Invalid syntax in file:{folder}/{name} at line 24001: junk: here"
 
 
+def test_a_check_counts_only_the_lines_before_a_late_fault(spark, tmp_path, monkeypatch):
+    counted, count = [], splits._counted
+    monkeypatch.setattr(splits, "_counted", lambda *a: counted.extend(a[0].collect()) or count(*a))
+    files = {"sound.nt": TEXT, "early.nt": b"junk\n" + TEXT, "late.nt": (TEXT + b"junk\n") * 2}
+    with settings(spark, SMALL_SPLITS):
+        checked = validate_folder(spark, write_files(tmp_path, files)).select("path", "error_line")
+        assert dict(checked.collect()) == {"sound.nt": None, "early.nt": 1, "late.nt": 12_001}
+    assert {split.path for split in counted} == {"late.nt"}
+    assert all(split.end - split.start <= 12_500 and split.end <= len(TEXT) for split in counted)
+
+
 def test_naming_lines_costs_nothing_else_and_hides_no_other_error(spark):
     with jobs_started(spark) as started, naming_lines(spark):
         pass

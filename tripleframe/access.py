@@ -91,8 +91,10 @@ class RangeReader(io.RawIOBase):
         return True
 
     def readinto(self, buffer: memoryview) -> int:
-        while not (count := self._content.readinto(buffer)) and not self._chunk["ends_range"]:
+        count = self._content.readinto(buffer)
+        while len(buffer) and not count and not self._chunk["ends_range"]:
             self._begin(next(self._others))
+            count = self._content.readinto(buffer)
         if failure := self._chunk["failure"]:
             raise UnreadableFileError(f"{UNREADABLE_FILE} {self.row['file']}: {failure}")
         return count

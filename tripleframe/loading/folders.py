@@ -17,7 +17,6 @@ from tripleframe.model import TERM_COLUMNS
 from tripleframe.sources import lines
 from tripleframe.sources.documents import EXPANDED
 from tripleframe.sources.files import PIECE_BYTES, RdfFiles
-from tripleframe.storage import materialize
 from tripleframe.syntaxes import LINE_SYNTAXES, NESTED_SYNTAXES, dump_syntax_of
 
 _DUMP_ROUTING = Routing(("source", *TERM_COLUMNS), ("source", "line_no", "line"))
@@ -97,7 +96,7 @@ def crawl_records(
         kept = lines.parse_lines(files.lines(numbered=False)).where(line_loads() | is_cut_short)
         parts.append(kept.withColumn("error", F.when(is_cut_short, UNREADABLE_FILE)))
     elif files.holds(*LINE_SYNTAXES):
-        failing = materialize(lines.failing_files(files.lines()))
+        failing = files.failing_dumps()
         parts.append(failing)
         if columns:
             parts.append(lines.sound_file_statements(files.lines(numbered=False), failing))

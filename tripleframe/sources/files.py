@@ -21,11 +21,11 @@ from tripleframe.errors import (
 )
 from tripleframe.model import EXTENDED_COLUMNS, STATEMENT_COLUMNS, TERM_COLUMNS
 from tripleframe.sources.documents import MISSING_CONTENT, ReadOptions, statements_or_fail
-from tripleframe.sources.lines import line_statements
+from tripleframe.sources.lines import failing_files, line_statements
 from tripleframe.sources.listing import list_data_files, list_files
 from tripleframe.sources.pieces import cut_files, parse_pieces, unpack_large
-from tripleframe.sources.splits import count_lines_before, read_lines
-from tripleframe.storage import qualified
+from tripleframe.sources.splits import number_places, read_lines
+from tripleframe.storage import materialize, materialize_measured, narrowed, qualified, release
 from tripleframe.syntaxes import (
     LINE_SYNTAXES,
     NESTED_SYNTAXES,
@@ -112,9 +112,11 @@ def naming_lines(spark: SparkSession) -> Iterator[None]:
         if (place := _PLACE_IN_SPLIT.search(str(error))) is None:
             raise
         file, line, start, text = place.groups()
-        listing = spark.range(1).select(F.lit(file), F.lit(int(start)).cast("long"))
-        before = RdfFiles(listing.toDF("file", "size"), decompress=True).lines_before(int(start))
-        raise InvalidLineError(file, before + int(line), text) from error
+        schema = "file string, size long, path string, split_start long, split_line long"
+        row = spark.createDataFrame([(file, int(start), file, int(start), int(line))], schema)
+        head = RdfFiles(row, decompress=True)
+        line_no = head.with_line_numbers(row.drop("file", "size")).first().line_no
+        raise InvalidLineError(file, line_no, text) from error
 
 
 class RdfFiles:
@@ -166,10 +168,26 @@ class RdfFiles:
         count_ahead = numbered and _largest(self._totals, LINE_SYNTAXES) > split_bytes
         return read_lines(self._of(LINE_SYNTAXES), split_bytes, tasks, tolerant, count_ahead)
 
-    def lines_before(self, split_start: int) -> int:
-        """How many lines of the only file belong to the splits before ``split_start``."""
+    def failing_dumps(self) -> DataFrame:
+        """A stored table of the line files that a strict read refuses, as ``failing_files`` has it.
+
+        Sound files are read once. Only a fault in a later split starts a count of the lines before.
+        """
+        columns = ["path", "syntax", "error", "error_line"]
+        found = failing_files(self.lines(numbered=False))
+        failing, (late,) = materialize_measured(found, F.count_if(F.col("split_start") > 0))
+        if not late:
+            return narrowed(failing, *columns)
+        numbered = self.with_line_numbers(failing).withColumn("error_line", F.col("line_no"))
+        stored = materialize(numbered.select(*columns))
+        release(failing)
+        return stored
+
+    def with_line_numbers(self, places: DataFrame) -> DataFrame:
+        """Add the ``line_no`` of each ``split_line`` from ``split_start`` in a ``path``."""
         tasks, split_bytes = self._splitting(list(self._totals))
-        return count_lines_before(self.table, split_start, split_bytes, tasks)
+        located = places.join(self.table.select("path", "file", "codec"), "path")
+        return number_places(located, split_bytes, tasks)
 
     def records(
         self,

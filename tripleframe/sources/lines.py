@@ -86,8 +86,12 @@ def check_line_files(lines: DataFrame) -> DataFrame:
 
 
 def failing_files(lines: DataFrame) -> DataFrame:
-    """The ``path``, ``syntax``, ``error`` and ``error_line`` of each file with a malformed line."""
+    """The ``path``, ``syntax``, ``error`` and ``error_line`` of each file with a malformed line.
+
+    Where lines have a ``split_start`` and ``split_line``, it has those of the first such line too.
+    """
     is_read = F.bool_and(F.col("line").isNotNull())
+    place = [name for name in ("split_start", "split_line") if name in lines.columns]
     return (
         _with_form(lines)
         .where(F.col("form").isin(*REFUSED_WHEN_STRICT))
@@ -95,6 +99,7 @@ def failing_files(lines: DataFrame) -> DataFrame:
         .agg(
             F.when(is_read, INVALID_SYNTAX).otherwise(UNREADABLE_FILE).alias("error"),
             F.when(is_read, F.min(_line_number(lines))).alias("error_line"),
+            *(F.when(is_read, F.min(F.struct(*place))[name]).alias(name) for name in place),
         )
     )
 

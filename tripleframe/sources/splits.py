@@ -24,7 +24,7 @@ def read_lines(
     splits = _splits(files, split_bytes)
     if count_ahead:
         is_followed = F.col("end") < F.col("size")
-        counted = _counted(splits.where(is_followed), tasks).unionByName(
+        counted = _counted(splits.where(is_followed), splits.columns, tasks).unionByName(
             splits.where(F.col("end").isNull() | ~is_followed), allowMissingColumns=True
         )
         in_file = Window.partitionBy("file").orderBy("start")
@@ -47,12 +47,18 @@ def read_lines(
     )
 
 
-def count_lines_before(file: DataFrame, split_start: int, split_bytes: int, tasks: int) -> int:
-    """How many lines of one listed file belong to the splits before ``split_start``."""
-    starts = f"explode(sequence(0L, {split_start - 1}, {split_bytes})) AS start"
-    end = f"least(start + {split_bytes}, {split_start}) AS end"
-    earlier = file.selectExpr("*", starts).selectExpr("*", end)
-    return _counted(earlier, tasks).agg(F.sum("lines")).first()[0] or 0
+def number_places(places: DataFrame, split_bytes: int, tasks: int) -> DataFrame:
+    """Add the ``line_no`` of each ``split_line`` from ``split_start`` in a ``file`` and ``codec``.
+
+    Only what lies before those places is read, in splits of ``split_bytes``.
+    """
+    starts = f"explode(sequence(0L, split_start - 1, {split_bytes})) AS start"
+    end = f"least(start + {split_bytes}, split_start) AS end"
+    is_late = F.expr("(split_start > 0) IS TRUE")
+    earlier = places.where(is_late).selectExpr("*", starts).selectExpr("*", end)
+    counted = _counted(earlier, places.columns, tasks)
+    both = counted.union(places.where(~is_late).selectExpr("*", "0L"))
+    return both.selectExpr(*places.columns, "lines + split_line AS line_no")
 
 
 def _splits(files: DataFrame, split_bytes: int) -> DataFrame:
@@ -62,6 +68,6 @@ def _splits(files: DataFrame, split_bytes: int) -> DataFrame:
     return files.selectExpr("*", starts).selectExpr("*", end)
 
 
-def _counted(splits: DataFrame, tasks: int) -> DataFrame:
-    chunks = read_line_chunks(splits.repartition(tasks))
-    return chunks.groupBy(*splits.columns).agg(F.sum(F.array_size("content")).alias("lines"))
+def _counted(splits: DataFrame, by: list[str], tasks: int) -> DataFrame:
+    lines = F.zeroifnull(F.sum(F.array_size("content"))).alias("lines")
+    return read_line_chunks(splits.repartition(tasks)).groupBy(*by).agg(lines)
