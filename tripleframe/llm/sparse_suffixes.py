@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 from tripleframe.llm.frames import KEY, KEY_SCHEMA, keyed_texts, transform_partitions
 from tripleframe.llm.minimisers import cut_spans, shared_walks, with_findings
 from tripleframe.operators.joins import splittable_join
+from tripleframe.session import default_settings
 from tripleframe.storage import materialize, release
 
+# The driver picks the sort's ranges from sampled keys, which here are long. A few per range do.
+_SORT_SETTINGS = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "10"}
 _SUFFIX_SCHEMA = f"ahead binary, behind binary, {KEY_SCHEMA}, anchor int"
 _FINDING_SCHEMA = (
     f"{KEY_SCHEMA}, start int, end int, open_digest binary, border struct<{_SUFFIX_SCHEMA}>"
@@ -61,23 +64,23 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
         raise ValueError("A passage needs at least one word")
     texts, fields = keyed_texts(documents), ["start", "anchor", "end"]
     walks = shared_walks(texts, min_words)
-    suspects = materialize(
-        with_findings(texts, walks, fields).select(
-            *KEY, F.col("text").cast("binary"), *(f"findings.{field}" for field in fields)
-        )
+    suspects = with_findings(texts, walks, fields).select(
+        *KEY, F.col("text").cast("binary"), *(f"findings.{field}" for field in fields)
     )
-    suffixes = transform_partitions(suspects, _retain_suffixes, _SUFFIX_SCHEMA)
+    suffixes = materialize(transform_partitions(suspects, _retain_suffixes, _SUFFIX_SCHEMA))
+    release(walks)
 
     def compare(ordered: DataFrame, how: Callable) -> DataFrame:
         transform = partial(how, min_words=min_words)
         return materialize(transform_partitions(ordered, transform, _FINDING_SCHEMA))
 
-    inside = compare(suffixes.orderBy(*suffixes.columns), _compare_neighbours)
+    with default_settings(documents.sparkSession, _SORT_SETTINGS):
+        inside = compare(suffixes.orderBy(*suffixes.columns), _compare_neighbours)
     # Two rows per partition, its first and its last, make the neighbours across the cuts.
     borders = inside.dropna(subset="border").select("border.*").repartition(1)
     across = compare(borders.sortWithinPartitions(*suffixes.columns), _compare_borders)
     spans = materialize(_settle(inside.union(across).where("border IS NULL").drop("border")))
-    release(walks, suspects, inside, across)
+    release(suffixes, inside, across)
     return cut_spans(texts, spans)
 
 
