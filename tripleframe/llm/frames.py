@@ -24,6 +24,8 @@ KEY = ("_id", "_tag")
 KEY_SCHEMA = "_id long, _tag long"
 
 _ROWS_PER_BATCH = 1024
+# About the 10 MB that Spark broadcasts by default.
+_BROADCAST_KEYS = 2**19
 
 
 class Shared:
@@ -66,12 +68,15 @@ def keep_once(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of ``documents`` for each key that is ``kept``; the same one in every run.
 
     ``verdicts`` has the key of every document, repeats included. Only the keys that are dropped or
-    repeated are joined back, so no other text is shuffled while Spark can broadcast those.
+    repeated are joined back. Up to ``_BROADCAST_KEYS`` of them are broadcast, so that no other text
+    is shuffled; with more, the documents are.
     """
     keys = verdicts.groupBy(*KEY).agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
-    exceptions, (repeated,) = materialize_measured(
-        keys.where("rows > 1 OR NOT kept").drop("rows"), F.count_if("kept")
+    exceptions, (count, repeated) = materialize_measured(
+        keys.where("rows > 1 OR NOT kept").drop("rows"), F.count("*"), F.count_if("kept")
     )
+    if count <= _BROADCAST_KEYS:
+        exceptions = F.broadcast(exceptions)
     rows = documents.select(*key_columns(), F.struct("*").alias("row"))
     kept = splittable_join(rows, exceptions, KEY, "left_anti")
     if repeated:
