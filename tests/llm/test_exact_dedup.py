@@ -33,7 +33,7 @@ def test_a_corpus_takes_several_micro_batches_on_a_mount(spark, tmp_path, monkey
     )
     rows = [(i, f"Text {i % 7}", None) for i in range(60)]
     with mounted(spark, str(tmp_path), scratch=tmp_path):
-        assert_exact(find_exact_duplicates(corpus(spark, rows).repartition(6)), rows)
+        assert_exact(find_exact_duplicates(corpus(spark, rows).repartition(6), 3), rows)
     assert numbers == [0, 1, 2]
 
 

@@ -24,6 +24,7 @@ from tripleframe.access import RangeReader, read_bytes
 from tripleframe.llm.frames import KEY, KEY_SCHEMA, keep_once, keyed_texts
 from tripleframe.loading.batches import Batch, BatchLog
 from tripleframe.operators.joins import splittable_join, spread
+from tripleframe.session import default_settings
 from tripleframe.storage import materialize, names_in, qualified, release, temporary_folder
 from tripleframe.streaming.job import MergedTable, StreamJob
 
@@ -35,8 +36,6 @@ _GROUP_SCHEMA = (
 )
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _FETCH_ROWS = 1024
-# A whole corpus goes through the stream in this many steps, each a point to recover from.
-_MICRO_BATCHES = 3
 
 
 def sha256(content: Column) -> Column:
@@ -129,15 +128,17 @@ class ExactDeduplicator(StreamJob):
         return texts.groupBy("digest").count().where("count > 1").select("digest")
 
 
-def find_exact_duplicates(documents: DataFrame) -> DataFrame:
+def find_exact_duplicates(documents: DataFrame, micro_batches: int = 1) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
 
     Texts are equal if they are identical once A to Z are in lower case; ``digest`` is the SHA-256
     of that form. A null text equals an empty one. Of equal texts the largest ``doc_id`` stays, and
     null is the smallest. Repeated rows each count, and exactly one row per group is ``kept``. Other
     columns are ignored. Texts of any length are read whole, and an empty table gives no rows.
+
+    The corpus streams through in up to ``micro_batches`` steps, which changes no result.
     """
-    return _verdicts(documents).drop(*KEY)
+    return _verdicts(documents, micro_batches).drop(*KEY)
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
@@ -147,12 +148,15 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     return kept
 
 
-def _verdicts(documents: DataFrame) -> DataFrame:
-    with temporary_folder(documents.sparkSession, "exact-dedup") as root:
-        job = ExactDeduplicator(documents.sparkSession, root)
+def _verdicts(documents: DataFrame, micro_batches: int = 1) -> DataFrame:
+    spark = documents.sparkSession
+    # State that no later batch will read need not stay in the executors' memory.
+    unloading = {f"{_STATE_STORE}.unloadOnCommit": str(micro_batches == 1)}
+    with temporary_folder(spark, "exact-dedup") as root, default_settings(spark, unloading):
+        job = ExactDeduplicator(spark, root)
         job.append(documents)
-        files = sum(name.endswith(".parquet") for name in names_in(job.spark, job.store))
-        job.catch_up(job.arrivals(maxFilesPerTrigger=max(math.ceil(files / _MICRO_BATCHES), 1)))
+        files = sum(name.endswith(".parquet") for name in names_in(spark, job.store))
+        job.catch_up(job.arrivals(maxFilesPerTrigger=max(math.ceil(files / micro_batches), 1)))
         return job.verdicts()
 
 

@@ -123,7 +123,7 @@ def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts differ only in the case of A to Z, and keep the last."""
-    verdicts = find_exact_duplicates(read_table(spark, data_dir, "documents"))
+    verdicts = find_exact_duplicates(read_table(spark, data_dir, "documents"), micro_batches=3)
     return verdicts.withColumnRenamed("digest", "text_sha256")
 
 
