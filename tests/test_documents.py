@@ -186,6 +186,11 @@ def test_the_declarations_of_a_large_document_are_searched_in_spread_pieces(spar
     assert bag(declared) == bag([("a.ttl", n + 1, "prefix", f"p{n}", f"x:{n}") for n in range(100)])
 
 
+def test_declarations_take_one_scan_of_the_documents(spark, data_dir):
+    plan = physical_plan(jobs.scan_prefix_declarations(spark, data_dir))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_a_projection_equals_the_full_read_cut_down(spark, data_dir):
     crawl = document_statements(spark.read.parquet(f"{data_dir}/rdf_files.parquet"), EXPANDED)
     texts = defaultdict(str)

@@ -37,6 +37,39 @@ def xml_block(n: int) -> str:
     return f'<v:Boat rdf:about="&v;{n}">\n{nested}{note}</v:Boat>\n'
 
 
+def xml_node(chance: random.Random, depth: int) -> str:
+    """A node element with a random choice of all that can nest."""
+
+    def some(part, most: int = 5) -> str:
+        return "\n".join(part() for _ in range(chance.randrange(most) if depth else 0))
+
+    def nested() -> str:
+        return xml_node(chance, depth - 1)
+
+    def xml_property() -> str:
+        name = chance.choice(["rdf:li", "rdf:li", "v:p"])
+        rest = chance.choice(
+            [
+                lambda: f">{nested()}",
+                lambda: f' rdf:parseType="Collection">{some(nested)}',
+                lambda: f' rdf:parseType="Resource">{some(lambda: f"<rdf:li>{nested()}</rdf:li>")}',
+                lambda: f' rdf:parseType="Literal">{"<v:b>é <v:i/></v:b>" * chance.randrange(40)}',
+                lambda: f"><![CDATA[{'<v:a>' * 30}]]><!-- </v:p><v:a> --><?go <v:a>?>",
+                lambda: ' v:note="a/>b">',
+            ]
+        )
+        reified = chance.choice(["", f' rdf:ID="r{chance.randrange(10**6)}"'])
+        return f"<{name}{reified}{rest()}</{name}>"
+
+    named = chance.choice(["", "", 'rdf:about="a"', 'rdf:nodeID="genid2"'])
+    scope = chance.choice(["", "xml:lang='de'", f'xml:base="{depth}/"', f'xmlns:v="y:{depth}"'])
+    return f"<rdf:Seq {named} {scope}>{some(xml_property)}</rdf:Seq>"
+
+
+def xml_file(body: str, root: str = "rdf:RDF") -> str:
+    return f'<{root} xmlns:rdf="{RDF}" xmlns:v="x:" xml:base="http://h/">{body}</{root}>'
+
+
 FILES = {
     "a.ttl": "".join(
         f"@prefix p: <x:{n}/> .\n" * (n % 20 == 3) + turtle_block(n) for n in range(90)
@@ -117,3 +150,43 @@ def test_a_file_with_one_bad_piece_is_quarantined_whole(spark, tmp_path):
     assert bag(loaded.quarantine) == bag(
         [("open.trig", "Invalid syntax", 402), ("cut.rdf", "XML parsing error", None)]
     )
+
+
+def test_one_huge_container_is_shared_among_pieces(spark, tmp_path):
+    members = "".join(f"<rdf:li>{n}</rdf:li>" for n in range(1, 1001))
+    files = {"a.rdf": xml_file(f"<rdf:Seq>{members}</rdf:Seq>"), "b.rdf": xml_file(members, "v:A")}
+    statements, refusals, pieces = outcome(spark, write_files(tmp_path, files), EXPANDED, 1000)
+    assert not refusals and min(pieces.values()) >= 20
+    assert bag(row[:5] for row in statements.elements() if row[3] != f"{RDF}type") == bag(
+        (name, None, "genid1", f"{RDF}_{n}", str(n)) for name in files for n in range(1, 1001)
+    )
+
+
+def test_cuts_at_any_depth_give_the_rows_of_a_whole_read(spark, tmp_path):
+    chance = random.Random(1)
+    items = ("".join(xml_node(chance, 3) for _ in range(6)) for _ in range(12))
+    lists = [f'<v:p rdf:parseType="Collection">{nodes}</v:p>' for nodes in items]
+    files = {f"{n}.rdf": xml_file(f"<v:A>{body}</v:A>") for n, body in enumerate(lists)}
+    files["wide.rdf"] = files["0.rdf"].encode("utf-16")
+    files["late root.rdf"] = f'<!DOCTYPE r [<!ENTITY e "{"<v:A/>" * 200}">]>' + files["1.rdf"]
+    link = f'<v:A v:note="{"x" * 400}"><v:p>'
+    files["deep.rdf"] = xml_file(link * 200 + "<v:A/>" + "</v:p><rdf:li/></v:A>" * 200)
+    folder = write_files(tmp_path, files)
+    statements, refusals, pieces = outcome(spark, folder, EXPANDED, PIECE_BYTES + 1)
+    assert not refusals and min(pieces.values()) > 5
+    assert statements == outcome(spark, folder, EXPANDED, 2**20)[0]
+
+
+def test_faults_that_span_a_cut_are_found(spark, tmp_path):
+    gap = " " * 2 * PIECE_BYTES
+    bodies = {
+        "two nodes": f"<v:A><v:p><v:B/>{gap}<v:B/></v:p></v:A>",
+        "text and node": f"<v:A><v:p>text{gap}<v:B/></v:p></v:A>",
+        "wrong end": f"<v:A>{gap}<v:p/></v:B>",
+        "cut tag": f'<v:A><v:p v:q="{gap}<v:p/></v:A>',
+    }
+    files = {f"{name}.rdf": xml_file(body) for name, body in bodies.items()}
+    files["two roots.rdf"] = xml_file("<v:A/>") + gap + "<v:A/></rdf:RDF>"
+    folder = write_files(tmp_path, files)
+    whole, pieced = (outcome(spark, folder, EXPANDED, size)[:2] for size in (2**20, PIECE_BYTES))
+    assert whole == pieced and len(pieced[1]) == len(files)

@@ -3,7 +3,7 @@
 Every function takes a frame with the columns ``path`` and ``content``. An optional ``syntax``
 column overrides the path's ending; other columns are carried along. The documents are scanned once
 and parsed in Arrow batches. The same functions serve batches and streams. Nothing shuffles, except
-the pieces of large documents when a batch is searched for declarations.
+directives and the pieces of large documents when a batch is searched for declarations.
 """
 
 import json
@@ -13,14 +13,15 @@ from functools import partial
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripleframe.errors import INVALID_SYNTAX, NOT_RDF_XML, UNKNOWN_FILE_TYPE, XML_PARSING_ERROR
 from tripleframe.model import TERM_COLUMNS
-from tripleframe.operators.joins import splittable_join, spread
+from tripleframe.operators.joins import spread
 from tripleframe.sources import directives
+from tripleframe.sources.elements import parse_piece
 from tripleframe.sources.nquads import parse_nquads
 from tripleframe.sources.parsed import Context, decode
 from tripleframe.sources.rdfxml import NotRdfError, parse_rdfxml
@@ -124,7 +125,7 @@ def document_declarations(
 
     It has the directive's ``position`` from 1, its ``kind``, and the ``prefix`` and ``iri``.
     Except in a stream, a document of more than ``whole_bytes`` is spread over tasks in pieces of
-    ``piece_statements``. Neither number changes a result.
+    ``piece_statements``. Neither number changes a result, and the documents are scanned once.
     """
     syntax = F.col("syntax") if "syntax" in documents.columns else syntax_of(F.col("path"))
     texts = documents.where(syntax.isin(TURTLE, TRIG) & F.col("content").isNotNull()).select(
@@ -132,11 +133,10 @@ def document_declarations(
         F.col("content").cast("binary"),
         (syntax == TRIG).alias("graphs"),
     )
-    outlines = _outline(texts, "carried")
-    if not documents.isStreaming:
-        is_large = F.length("content") > whole_bytes
-        large = _outline_in_pieces(texts.where(is_large), piece_statements)
-        outlines = _outline(texts.where(~is_large), "carried").unionByName(large)
+    if documents.isStreaming:
+        outlines = _outline(texts, F.col("content"))
+    else:
+        outlines = _outline_in_pieces(texts, whole_bytes, piece_statements)
     found = F.col("landmarks")
     is_sound = F.col("is_sound") & directives.blocks_are_sound(found)
     declared = F.posexplode(F.when(is_sound, directives.declared(found)))
@@ -144,35 +144,62 @@ def document_declarations(
     return rows.selectExpr("carried.*", "place + 1L AS position", "declared.*")
 
 
-def _outline(texts: DataFrame, *kept: str) -> DataFrame:
-    """The ``landmarks`` of each text, and whether it ``is_sound`` as a stretch of a document.
+def _outline(texts: DataFrame, content: Column) -> DataFrame:
+    """Add the ``landmarks`` of each text, and whether it ``is_sound`` as a stretch of a document.
 
     A stretch may end inside a block, and starts in one if its first landmark closes a block.
     """
 
-    @F.udf("boolean", useArrow=True)
-    def is_sound(content: bytes, graphs: bool, in_block: bool) -> bool:
-        start = Context(in_block=in_block)
-        return not parse_turtle(decode(content), start, is_last=False, graphs=graphs).refused
+    @F.arrow_udf("boolean")
+    def are_sound(contents: pa.Array, graphs: pa.Array, in_blocks: pa.Array) -> pa.Array:
+        stretches = zip(contents, graphs.to_pylist(), in_blocks.to_pylist())
+        parsed = (
+            parse_turtle(decode(text.as_py()), Context(in_block=in_block), False, graphs=is_trig)
+            for text, is_trig, in_block in stretches
+        )
+        return pa.array([not stretch.refused for stretch in parsed], pa.bool_())
 
     # As a generated column, the landmarks are searched for once, however often they are used.
-    found = F.explode(F.array(directives.landmarks(F.col("content").cast("string"))))
-    verdict = is_sound("content", "graphs", F.get("landmarks", 0).eqNullSafe("}")).alias("is_sound")
-    return texts.withColumn("landmarks", found).select(*kept, "landmarks", verdict)
-
-
-def _outline_in_pieces(texts: DataFrame, piece_statements: int) -> DataFrame:
-    """The outline of each document, put together from those of its pieces."""
-    keyed, key = texts.withColumn("digest", F.sha2("content", 256)), ["digest", "graphs"]
-    cut = F.posexplode(directives.cut_after_statements(F.col("content"), piece_statements))
-    pieces = spread(keyed.select(*key, cut.alias("piece", "content")).distinct(), *key, "piece")
-    in_order = F.sort_array(F.collect_list(F.struct("piece", "landmarks")))["landmarks"]
-    outlines = (
-        _outline(pieces, *key, "piece")
-        .groupBy(*key)
-        .agg(F.flatten(in_order).alias("landmarks"), F.bool_and("is_sound").alias("is_sound"))
+    found = F.explode(F.array(directives.landmarks(content.cast("string"))))
+    verdict = are_sound(content, "graphs", F.get("landmarks", 0).eqNullSafe("}"))
+    return texts.withColumn("landmarks", found).withColumn("is_sound", verdict)
+
+
+def _outline_in_pieces(texts: DataFrame, whole_bytes: int, piece_statements: int) -> DataFrame:
+    """The outline of each document, put together from those of its pieces.
+
+    The first piece, which is all of a small document, is outlined where it is scanned and leaves
+    its text behind. The others are outlined after a shuffle.
+    """
+    content, nothing, is_first = F.col("content"), F.lit(b""), F.col("piece") == 0
+    key, is_whole = ["carried", "graphs", "digest", "is_whole"], F.length(content) <= whole_bytes
+    cut = F.when(is_whole, F.array(content)).otherwise(
+        directives.cut_after_statements(content, piece_statements)
+    )
+    keyed = texts.withColumns({"digest": F.sha2(content, 256), "is_whole": is_whole})
+    pieces = keyed.select(*key, F.posexplode(cut).alias("piece", "content"))
+    outline = F.struct("piece", "landmarks", "is_sound")
+    scanned = _outline(pieces, F.when(is_first, content).otherwise(nothing)).select(
+        *key,
+        "piece",
+        F.when(is_first, outline).alias("first"),
+        F.when(is_first, nothing).otherwise(content).alias("content"),
+    )
+    # Repeats of a small document stay spread. Those that do meet have each left a first piece.
+    return (
+        _outline(spread(scanned), content)
+        .groupBy(*key, F.when(F.col("is_whole"), F.spark_partition_id()).alias("task"))
+        .agg(
+            F.sort_array(F.collect_set(F.coalesce("first", outline))).alias("outlines"),
+            F.count("first").alias("copies"),
+        )
+        .selectExpr(
+            "carried",
+            "flatten(outlines.landmarks) AS landmarks",
+            "array_min(outlines.is_sound) AS is_sound",
+            "explode(sequence(1, copies))",
+        )
     )
-    return splittable_join(keyed.drop("content"), outlines, key).drop(*key)
 
 
 def statement_records(records: DataFrame) -> DataFrame:
@@ -270,7 +297,10 @@ def _parse_one(
     start = Context(*json.loads(context))
     if syntax == RDFXML:
         try:
-            rows = parse_rdfxml(content, start, options.distinct_labels)
+            if start.counters or not is_last:
+                rows = parse_piece(content, start, is_last, options.distinct_labels)
+            else:
+                rows = parse_rdfxml(content, options.distinct_labels)
         except NotRdfError:
             return [], NOT_RDF_XML, None, 0
         return ([], XML_PARSING_ERROR, None, 0) if rows is None else (rows, None, None, 0)

@@ -29,7 +29,8 @@ class Context(NamedTuple):
     """What a stretch of a document leaves behind for the text after it.
 
     ``label`` is the token that names the open TriG block. ``in_block`` is ``None`` for a stretch
-    that neither opens nor closes one. The last two say whether all XML so far was UTF-8, and RDF.
+    that neither opens nor closes one. A stretch of XML has ``closed`` some elements from before it,
+    and leaves the start ``tags`` of others open. The last two fields come from a later count.
     """
 
     lines: int = 0
@@ -37,8 +38,10 @@ class Context(NamedTuple):
     prefixes: tuple[tuple[str, str], ...] = ()
     in_block: bool | None = False
     label: tuple[str, str | int] | None = None
+    closed: int = 0
+    tags: tuple[str, ...] = ()
+    counters: tuple[tuple[int, int], ...] = ()
     is_utf8: bool = True
-    is_rdf: bool = True
 
     def then(self, stretch: "Context") -> "Context":
         """The context after this stretch and the next."""
@@ -49,8 +52,8 @@ class Context(NamedTuple):
             label = ("[", self.anonymous + label[1])
         prefixes = tuple((dict(self.prefixes) | dict(stretch.prefixes)).items())
         lines, anonymous = self.lines + stretch.lines, self.anonymous + stretch.anonymous
-        is_utf8, is_rdf = self.is_utf8 and stretch.is_utf8, self.is_rdf and stretch.is_rdf
-        return Context(lines, anonymous, prefixes, in_block, label, is_utf8, is_rdf)
+        tags = (*self.tags[: max(len(self.tags) - stretch.closed, 0)], *stretch.tags)
+        return Context(lines, anonymous, prefixes, in_block, label, tags=tags)
 
 
 DOCUMENT_START = Context()

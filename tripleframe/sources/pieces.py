@@ -1,10 +1,12 @@
 """Read Turtle, TriG and RDF/XML files in pieces, with exactly the rows of a whole read.
 
-1. Each block of a file guesses one cut: a place where a statement or a top-level element ends.
+1. Each block of a file guesses one cut: a place where a statement ends or an element starts.
 2. From each cut a trial reads on to the next. If the reader is not at rest there, as inside a long
    string or in a damaged passage, the guess was wrong, and the trial goes on to a later cut.
 3. The first piece starts rightly, so following the trials from it uses only true cuts. Their
    summaries add up to the prefixes, graph, line and count of anonymous nodes at each piece.
+4. A trial of XML only pairs off tags, so that a cut may lie at any depth. Once each piece knows the
+   elements around it, a further pass counts its anonymous nodes and container members.
 
 Only byte ranges and summaries are shuffled. A file of one block has no cut and needs no trial.
 """
@@ -24,8 +26,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tripleframe.access import RangeReader, read_bytes, write_files
 from tripleframe.errors import UnreadableFileError
 from tripleframe.sources.documents import ReadOptions, parse_batches, record_schema, turtle_settings
+from tripleframe.sources.elements import Tally, find_opening, match_tags, tally_piece
 from tripleframe.sources.parsed import DOCUMENT_START, Context, Trial, decode
-from tripleframe.sources.rdfxml import envelope, markup_codec, try_rdfxml
+from tripleframe.sources.rdfxml import markup_codec
 from tripleframe.sources.turtle import try_turtle
 from tripleframe.storage import materialize, materialize_measured, release, scratch_folder
 from tripleframe.syntaxes import RDFXML, TRIG
@@ -39,15 +42,16 @@ _STATEMENT_ENDS = (
 _TAG = re.compile(r"<(/?)[^!?<>][^<>]*?(/?)>")
 _GUESS_BYTES = 2**18
 _BATCH_BYTES = 2**22
+# Where the open start tags are longer than this, repeating them would cost more than a cut saves.
+_OPEN_TAG_BYTES = 2**16
 
 # A byte range of a file. A trial assumes ``in_block``, has no ``end`` if it gave up, and tells in
 # ``context`` what it leaves behind. A piece has there what it starts from. A range of XML is read
-# between the first ``opening`` bytes of its file and the ``closing`` tag.
+# after the first ``opening`` bytes of its file, and has a ``tally`` once it is counted.
 _RANGE = pa.schema(
-    dict.fromkeys(["file", "path", "syntax", "codec", "context"], pa.string())
+    dict.fromkeys(["file", "path", "syntax", "codec", "context", "tally"], pa.string())
     | dict.fromkeys(["size", "block", "start", "end", "opening"], pa.int64())
     | dict.fromkeys(["in_block", "failed"], pa.bool_())
-    | {"closing": pa.binary()}
 )
 _TEXT = pa.schema(
     dict.fromkeys(["path", "syntax", "context"], pa.string())
@@ -101,8 +105,8 @@ def cut_files(
     files: DataFrame, options: ReadOptions, piece_bytes: int, tasks: int, has_xml: bool
 ) -> DataFrame:
     """The pieces of the listed files. Of a file that is refused, only the piece that fails."""
-    files = _with_envelopes(files, tasks) if has_xml else _as_ranges(files)
-    # XML without ``rdf:RDF`` is a single element.
+    files = _with_openings(files, tasks) if has_xml else _as_ranges(files)
+    # XML without an opening has no second tag to cut at.
     is_whole = F.col("opening").eqNullSafe(0)
     blocks = F.expr(f"explode(sequence(0, (size - 1) div {piece_bytes}))")
     waiting = files.where(~is_whole).withColumn("block", blocks)
@@ -122,16 +126,26 @@ def cut_files(
         gave_up = trials.where("end IS NULL").dropDuplicates(["file", "block"])
         waiting, reach = gave_up.join(pieces.where("end IS NULL"), "file", "left_semi"), 4 * reach
     release(trials)
-    return pieces.unionByName(files.where(is_whole))
+    return (_with_counters(pieces, tasks) if has_xml else pieces).unionByName(files.where(is_whole))
 
 
-def _with_envelopes(files: DataFrame, tasks: int) -> DataFrame:
-    """Find the ``opening`` and ``closing`` of the XML files, in ever longer starts of them."""
+def _with_counters(pieces: DataFrame, tasks: int) -> DataFrame:
+    """Replace a stored table of pieces by one in which those of XML know their numbering."""
+    is_cut = (F.col("syntax") == RDFXML) & F.expr("end - start < size")
+    counted = _map_ranges(pieces.where(is_cut).repartition(tasks), _count_piece)
+    numbered = counted.groupBy("file").applyInArrow(_add_tallies, from_arrow_schema(_RANGE))
+    stored = materialize(numbered.union(pieces.where(~is_cut)))
+    release(pieces)
+    return stored
+
+
+def _with_openings(files: DataFrame, tasks: int) -> DataFrame:
+    """Find the ``opening`` of the XML files, in ever longer starts of them."""
     is_unknown = (F.col("syntax") == RDFXML) & F.col("opening").isNull()
     files, length, unknown = _as_ranges(files), _GUESS_BYTES, True
     while unknown:
         starts = files.where(is_unknown).withColumn("end", F.lit(length).cast("long"))
-        searched = _map_ranges(starts.repartition(tasks), _find_envelope)
+        searched = _map_ranges(starts.repartition(tasks), _measure_opening)
         both = searched.union(files.where(~is_unknown))
         earlier, (files, (unknown,)) = files, materialize_measured(both, F.count_if(is_unknown))
         release(earlier)
@@ -139,13 +153,12 @@ def _with_envelopes(files: DataFrame, tasks: int) -> DataFrame:
     return files
 
 
-def _find_envelope(source: RangeReader, _: bytes) -> Iterator[dict]:
-    opening, closing, is_known = b"", b"", True
+def _measure_opening(source: RangeReader, _: bytes) -> Iterator[dict]:
+    opening, is_known = b"", True
     with suppress(UnreadableFileError):
-        opening, closing = envelope(source)
+        opening = find_opening(source)
         is_known = opening or source.read(1) or source.row["end"] >= source.row["size"]
-    found = {"opening": len(opening), "closing": closing} if is_known else {}
-    yield source.row | found | {"end": None}
+    yield source.row | {"opening": len(opening) if is_known else None, "end": None}
 
 
 class _Window:
@@ -156,8 +169,9 @@ class _Window:
         self._syntax, self.size = source.row["syntax"], source.row["size"]
 
     def text(self, start: int, end: int) -> bytes:
-        place = self._source.row | {"start": start, "end": end}
-        return _as_document(self._between(start, end), place, self._opening)
+        if self._syntax == RDFXML:
+            return self._between(max(start, len(self._opening)), end)
+        return self._opening * (start > 0) + self._between(start, end)
 
     def cut(self, block: int, step: int) -> int | None:
         """The guess of a block, if it has one."""
@@ -166,7 +180,7 @@ class _Window:
             return min(start, self.size)
         for length in (min(step, _GUESS_BYTES), step):
             if (cut := self._guess(self._between(start, start + length))) is not None:
-                return start + cut
+                return start + cut if start + cut >= len(self._opening) else None
         return None
 
     def _between(self, start: int, end: int) -> bytes:
@@ -194,7 +208,7 @@ def _try_block(
 
     def attempt(text: bytes, in_block: bool, is_last: bool) -> Trial:
         if row["syntax"] == RDFXML:
-            return try_rdfxml(text, is_last)
+            return match_tags(text, markup_codec(opening))
         settings = turtle_settings(row["syntax"], options)
         return try_turtle(decode(text), Context(in_block=in_block), is_last, **settings)
 
@@ -227,16 +241,43 @@ def _follow(trials: pa.Table) -> pa.Table:
     while position < trials["size"][0].as_py():
         trial = by_start[position, context.in_block]
         if trial["end"] is None or trial["failed"]:
-            pieces = [(trial, context)]
-            break
-        pieces.append((trial, context))
-        position, context = trial["end"], context.then(Context(*json.loads(trial["context"])))
-    else:
-        # Ill-formed XML anywhere outranks a broken RDF grammar, so that is looked for last.
-        broken = (piece for piece in pieces if not Context(*json.loads(piece[0]["context"])).is_rdf)
-        pieces = pieces if context.is_rdf else [next(broken)]
-    starts = ((trial, start._replace(is_utf8=context.is_utf8)) for trial, start in pieces)
-    return pa.Table.from_pylist([t | {"context": json.dumps(start)} for t, start in starts], _RANGE)
+            return pa.Table.from_pylist([trial | {"context": json.dumps(context)}], _RANGE)
+        if sum(map(len, context.tags)) <= _OPEN_TAG_BYTES:
+            pieces.append(trial | {"context": json.dumps(context)})
+        pieces[-1]["end"] = position = trial["end"]
+        context = context.then(Context(*json.loads(trial["context"])))
+    return pa.Table.from_pylist(pieces, _RANGE)
+
+
+def _count_piece(source: RangeReader, opening: bytes) -> Iterator[dict]:
+    row, tally = source.row, None
+    depth = len(_start_of(row).tags) + (row["start"] > 0)
+    with suppress(UnreadableFileError):
+        tally = tally_piece(_as_document(source, opening), depth, row["end"] == row["size"])
+    yield row | {"tally": json.dumps(tally), "failed": tally is None}
+
+
+def _add_tallies(counted: pa.Table) -> pa.Table:
+    """Number one XML file's pieces. Those that share a literal become one, as it is one term."""
+    rows = counted.sort_by("start").to_pylist()
+    tallies = [Tally(*json.loads(row["tally"])) for row in rows if not row["failed"]]
+    # Ill-formed XML anywhere outranks a broken RDF grammar.
+    refused = [row for row in rows if row["failed"]]
+    if refused := refused or [row for row, tally in zip(rows, tallies) if not tally.is_rdf]:
+        return pa.Table.from_pylist(refused[:1], _RANGE)
+    start = Context(is_utf8=all(tally.is_utf8 for tally in tallies))
+    pieces, in_literal = [], False
+    for row, tally in zip(rows, tallies):
+        if not in_literal:
+            pieces.append(row | {"context": json.dumps(start._replace(tags=_start_of(row).tags))})
+        pieces[-1]["end"], in_literal = row["end"], tally.ends_in_literal
+        counters = tally.counters_after(start)
+        start = start._replace(anonymous=start.anonymous + tally.anonymous, counters=counters)
+    return pa.Table.from_pylist(pieces, _RANGE)
+
+
+def _start_of(piece: dict) -> Context:
+    return Context(*json.loads(piece["context"]))
 
 
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,7 +285,7 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for source, opening in _sources(batches):
         row, content = source.row, None
         with suppress(UnreadableFileError):
-            content = _as_document(source.read(), row, opening)
+            content = _as_document(source, opening)
         place = {"is_last": row["end"] in (None, row["size"]), "context": row["context"] or "[]"}
         texts.append(row | place | {"content": content})
         if (size := size + len(content or b"")) >= _BATCH_BYTES:
@@ -253,10 +294,12 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(texts, _TEXT)
 
 
-def _as_document(text: bytes, place: dict, opening: bytes) -> bytes:
-    """The text of a range, with what it needs on either side to be a document."""
-    closing = b"" if place["end"] in (None, place["size"]) else place["closing"] or b""
-    return opening * (place["start"] > 0) + text + closing
+def _as_document(source: RangeReader, opening: bytes) -> bytes:
+    """The text of a piece, after what it needs to read like the start of a document."""
+    if not source.row["start"]:
+        return source.read()
+    tags = "".join(_start_of(source.row).tags)
+    return opening + tags.encode(markup_codec(opening)) + source.read()
 
 
 def _as_ranges(files: DataFrame) -> DataFrame:

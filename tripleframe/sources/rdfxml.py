@@ -7,20 +7,20 @@ fetched.
 import re
 from contextlib import suppress
 from dataclasses import dataclass, field
-from typing import BinaryIO
 from xml.parsers import expat
 
 from tripleframe.functions.grammar import NAME_PART, NAME_START
 from tripleframe.model import BLANK, IRI, LITERAL
-from tripleframe.sources.parsed import DOCUMENT_START, Context, Trial
 from tripleframe.vocabulary import RDF, RDF_FIRST, RDF_NIL, RDF_REST, RDF_TYPE
 
+GENERATED = "genid"
+
 _XML = "http://www.w3.org/XML/1998/namespace"
 # Joins namespace, local name and prefix. XML allows this character nowhere.
 _SEPARATOR = "\x01"
 # Ill-formed text, and encodings that are unknown or not supported.
-_XML_ERRORS = (expat.ExpatError, LookupError, ValueError)
-_WHITE_SPACE = " \t\r\n"
+XML_ERRORS = (expat.ExpatError, LookupError, ValueError)
+WHITE_SPACE = " \t\r\n"
 # Attributes of the RDF namespace that steer the syntax instead of stating a property.
 _SYNTAX_ATTRIBUTES = frozenset({"about", "ID", "nodeID", "resource", "datatype", "parseType"})
 # Names that the grammar reserves or has withdrawn, and that no class or property may have.
@@ -37,7 +37,7 @@ _ATTRIBUTE_ESCAPES = str.maketrans(
 _IRI_PARTS = re.compile(r"([^:/?#]+:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
 
 # What an element's children are.
-_ROOT, _NODES, _PROPERTIES, _VALUE, _ITEMS, _MARKUP = range(6)
+ROOT, NODES, PROPERTIES, VALUE, ITEMS, MARKUP = range(6)
 
 Node = tuple[str, str]
 
@@ -46,48 +46,18 @@ class NotRdfError(Exception):
     """The text is well-formed XML, but breaks the RDF/XML grammar."""
 
 
-def parse_rdfxml(
-    content: str | bytes, context: Context = DOCUMENT_START, distinct_labels: bool = False
-) -> list[tuple] | None:
+def parse_rdfxml(content: str | bytes, distinct_labels: bool = False) -> list[tuple] | None:
     """A document's statements in the order of ``TERM_COLUMNS``; ``None`` if it is ill-formed.
 
     Bytes are read as UTF-8 if the whole document is that, and else in the encoding they name. With
     ``distinct_labels``, written blank labels get a prefix that no generated one has.
     """
-    reader = _Reader(context.anonymous, "w" if distinct_labels else "")
-    if not reader.accepts(_decoded(content) if context.is_utf8 else content, is_final=True):
-        return None
-    if not reader.is_rdf:
-        raise NotRdfError
-    return reader.rows
-
-
-def try_rdfxml(content: bytes, is_last: bool) -> Trial:
-    """Read a piece in its envelope. It was cut in a wrong place if only the last tag fails."""
-    reader, text = _Reader(anonymous=0), _decoded(content)
-    is_utf8 = isinstance(text, str)
-    last_tag = text.rfind("</" if is_utf8 else "</".encode(markup_codec(content)))
-    cut = len(text) if is_last or last_tag < 0 else last_tag
-    starts_well = reader.accepts(text[:cut], is_final=False)
-    ends_well = starts_well and reader.accepts(text[cut:], is_final=True)
-    leaves = Context(anonymous=reader.anonymous, is_utf8=is_utf8, is_rdf=reader.is_rdf)
-    return Trial(leaves, settled=ends_well or not starts_well, failed=not ends_well)
-
-
-def envelope(document: BinaryIO) -> tuple[bytes, bytes]:
-    """What precedes a document's first node, and the end tag of ``rdf:RDF``; empty without one."""
-    parser, start = expat.ParserCreate(namespace_separator=_SEPARATOR), b""
-    parser.namespace_prefixes = True
-    tags: list[tuple[str, int]] = []
-    parser.StartElementHandler = lambda name, _: tags.append((name, parser.CurrentByteIndex))
-    with suppress(*_XML_ERRORS):
-        while len(tags) < 2 and (more := document.read(max(len(start), 4096))):
-            start += more
-            parser.Parse(more, False)
-    if len(tags) < 2 or (root := _split_name(tags[0][0]))[:2] != (RDF, "RDF"):
-        return b"", b""
-    closing = f"</{_written_name(*root[1:])}>"
-    return start[: tags[1][1]], closing.encode(markup_codec(start), "replace")
+    reader = Reader(distinct_labels)
+    return reader.statements() if reader.accepts(decoded(content)) else None
+
+
+def generated_node(number: int) -> Node:
+    return f"{GENERATED}{number}", BLANK
 
 
 def markup_codec(start: bytes) -> str:
@@ -98,7 +68,7 @@ def markup_codec(start: bytes) -> str:
     return "latin-1"
 
 
-def _decoded(content: str | bytes) -> str | bytes:
+def decoded(content: str | bytes) -> str | bytes:
     with suppress(UnicodeDecodeError):
         if isinstance(content, bytes) and markup_codec(content) == "latin-1":
             return content.decode()
@@ -143,7 +113,7 @@ def _written_name(local: str, prefix: str) -> str:
 
 
 @dataclass
-class _Element:
+class Element:
     children: int
     base: str | None = None
     language: str | None = None
@@ -159,11 +129,11 @@ class _Element:
     namespaces: dict[str, str] = field(default_factory=dict)
 
 
-class _Reader:
-    def __init__(self, anonymous: int, label_prefix: str = ""):
+class Reader:
+    def __init__(self, distinct_labels: bool):
         self.rows: list[tuple] = []
-        self.anonymous, self.label_prefix, self.is_rdf = anonymous, label_prefix, True
-        self.open = [_Element(_ROOT)]
+        self.anonymous, self.label_prefix, self.is_rdf = 0, "w" if distinct_labels else "", True
+        self.open = [Element(ROOT)]
         parser = self.parser = expat.ParserCreate(namespace_separator=_SEPARATOR)
         parser.namespace_prefixes = parser.buffer_text = True
         parser.StartElementHandler = self.start
@@ -174,30 +144,35 @@ class _Reader:
             f"<?{target} {data}?>" if data else f"<?{target}?>"
         )
 
-    def accepts(self, content: str | bytes, is_final: bool) -> bool:
+    def accepts(self, content: str | bytes) -> bool:
         try:
-            self.parser.Parse(content, is_final)
-        except _XML_ERRORS:
+            self.parser.Parse(content, True)
+        except XML_ERRORS:
             return False
         return True
 
+    def statements(self) -> list[tuple]:
+        if not self.is_rdf:
+            raise NotRdfError
+        return self.rows
+
     def start(self, name: str, attributes: dict[str, str]) -> None:
         parent = self.open[-1]
-        if parent.children == _MARKUP:
+        if parent.children == MARKUP:
             self.open.append(_start_markup(parent, name, attributes))
             return
-        element = _Element(_PROPERTIES, parent.base, parent.language)
+        element = Element(PROPERTIES, parent.base, parent.language)
         self.open.append(element)
         syntax, properties = _sort_attributes(element, attributes)
         namespace, local, _ = _split_name(name)
         iri = namespace + local
         self.is_rdf &= bool(namespace) and _are_sound(syntax, properties)
-        if parent.children == _PROPERTIES:
+        if parent.children == PROPERTIES:
             self.is_rdf &= _is_property(iri, syntax.keys() - {"ID"}, bool(properties))
             self._start_property(parent, element, iri, syntax, bool(properties))
-        elif parent.children == _ROOT and iri == RDF + "RDF":
+        elif parent.children == ROOT and iri == RDF + "RDF":
             self.is_rdf &= not syntax and not properties
-            element.children = _NODES
+            element.children = NODES
         else:
             self.is_rdf &= _is_node(parent, iri, syntax)
             self._start_node(parent, element, iri, syntax)
@@ -206,37 +181,37 @@ class _Reader:
 
     def characters(self, text: str) -> None:
         element = self.open[-1]
-        if element.children == _VALUE:
+        if element.children == VALUE:
             element.text.append(text)
-        elif element.children == _MARKUP:
+        elif element.children == MARKUP:
             element.text.append(text.translate(_TEXT_ESCAPES))
-        elif text.strip(_WHITE_SPACE):
+        elif text.strip(WHITE_SPACE):
             self.is_rdf = False
 
     def aside(self, markup: str) -> None:
-        if self.open[-1].children == _MARKUP:
+        if self.open[-1].children == MARKUP:
             self.open[-1].text.append(markup)
 
     def end(self, name: str) -> None:
         element = self.open.pop()
-        if element.children == _ITEMS:
+        if element.children == ITEMS:
             self._fill(element, (RDF_NIL, IRI))
         elif element.predicate is None:
-            if element.children == _MARKUP:
+            if element.children == MARKUP:
                 element.text.append(f"</{_written_name(*_split_name(name)[1:])}>")
         elif element.has_object:
-            self.is_rdf &= not "".join(element.text).strip(_WHITE_SPACE)
+            self.is_rdf &= not "".join(element.text).strip(WHITE_SPACE)
         else:
-            text = "".join(element.text).strip(_WHITE_SPACE)
+            text = "".join(element.text).strip(WHITE_SPACE)
             language = element.language if element.datatype is None else None
             self._fill(element, (text, LITERAL), element.datatype, language)
 
-    def _start_node(self, parent: _Element, element: _Element, iri: str, syntax: dict) -> None:
+    def _start_node(self, parent: Element, element: Element, iri: str, syntax: dict) -> None:
         about = syntax.get("about", "#" + syntax["ID"] if "ID" in syntax else None)
         node = element.node = self._node(element, about, syntax.get("nodeID"))
-        if parent.children == _VALUE:
+        if parent.children == VALUE:
             self._fill(parent, node)
-        elif parent.children == _ITEMS:
+        elif parent.children == ITEMS:
             cell = self._new_blank()
             self._fill(parent, cell)
             self._emit(cell, RDF_FIRST, node)
@@ -245,7 +220,7 @@ class _Reader:
             self._emit(node, RDF_TYPE, (iri, IRI))
 
     def _start_property(
-        self, parent: _Element, element: _Element, iri: str, syntax: dict, described: bool
+        self, parent: Element, element: Element, iri: str, syntax: dict, described: bool
     ) -> None:
         if iri == RDF + "li":
             parent.members += 1
@@ -257,11 +232,11 @@ class _Reader:
         if parse_type == "Resource":
             element.node = self._new_blank()
         elif parse_type == "Collection":
-            element.children = _ITEMS
+            element.children = ITEMS
         elif parse_type is not None:
-            element.children, element.datatype = _MARKUP, RDF + "XMLLiteral"
+            element.children, element.datatype = MARKUP, RDF + "XMLLiteral"
         else:
-            element.children = _VALUE
+            element.children = VALUE
             if described or "resource" in syntax or "nodeID" in syntax:
                 element.node = self._node(element, syntax.get("resource"), syntax.get("nodeID"))
             elif "datatype" in syntax:
@@ -269,23 +244,23 @@ class _Reader:
         if element.node is not None:
             self._fill(element, element.node)
 
-    def _describe(self, element: _Element, properties: list[tuple[str, str]]) -> None:
+    def _describe(self, element: Element, properties: list[tuple[str, str]]) -> None:
         for predicate, value in properties:
             if predicate == RDF_TYPE:
                 self._emit(element.node, predicate, (resolve_iri(element.base, value), IRI))
             else:
                 self._emit(element.node, predicate, (value, LITERAL), None, element.language)
 
-    def _node(self, element: _Element, iri: str | None, label: str | None) -> Node:
+    def _node(self, element: Element, iri: str | None, label: str | None) -> Node:
         if iri is not None:
             return resolve_iri(element.base, iri), IRI
         return self._new_blank() if label is None else (self.label_prefix + label, BLANK)
 
     def _new_blank(self) -> Node:
         self.anonymous += 1
-        return f"genid{self.anonymous}", BLANK
+        return generated_node(self.anonymous)
 
-    def _fill(self, element: _Element, value: Node, *annotation: str | None) -> None:
+    def _fill(self, element: Element, value: Node, *annotation: str | None) -> None:
         """Complete a property element's statement, and reify it if it has an ``rdf:ID``."""
         element.has_object = True
         self._emit(element.subject, element.predicate, value, *annotation)
@@ -309,7 +284,7 @@ class _Reader:
         )
 
 
-def _sort_attributes(element: _Element, attributes: dict[str, str]) -> tuple[dict, list]:
+def _sort_attributes(element: Element, attributes: dict[str, str]) -> tuple[dict, list]:
     """Apply ``xml:base`` and ``xml:lang``; return the syntax and the property attributes."""
     syntax, properties = {}, []
     for name, value in attributes.items():
@@ -335,11 +310,11 @@ def _are_sound(syntax: dict[str, str], properties: list[tuple[str, str]]) -> boo
     return all(_XML_NAME.fullmatch(syntax[name]) for name in ("ID", "nodeID") if name in syntax)
 
 
-def _is_node(parent: _Element, iri: str, syntax: dict[str, str]) -> bool:
+def _is_node(parent: Element, iri: str, syntax: dict[str, str]) -> bool:
     """A node has at most one name, and is the only value of a property without a datatype."""
     if iri in _RESERVED or iri == RDF + "li":
         return False
-    if parent.children == _VALUE and (parent.has_object or parent.datatype is not None):
+    if parent.children == VALUE and (parent.has_object or parent.datatype is not None):
         return False
     return list(syntax) in ([], ["about"], ["ID"], ["nodeID"])
 
@@ -353,7 +328,7 @@ def _is_property(iri: str, steering: set[str], described: bool) -> bool:
     return steering <= {"resource", "nodeID"}
 
 
-def _start_markup(parent: _Element, name: str, attributes: dict[str, str]) -> _Element:
+def _start_markup(parent: Element, name: str, attributes: dict[str, str]) -> Element:
     """Add a start tag to an XML literal, declaring each namespace where it is first used."""
     namespace, local, prefix = _split_name(name)
     named = sorted((_split_name(key), value) for key, value in attributes.items())
@@ -366,4 +341,4 @@ def _start_markup(parent: _Element, name: str, attributes: dict[str, str]) -> _E
     written += [(_written_name(*key[1:]), value) for key, value in named]
     tail = "".join(f' {key}="{value.translate(_ATTRIBUTE_ESCAPES)}"' for key, value in written)
     parent.text.append(f"<{_written_name(local, prefix)}{tail}>")
-    return _Element(_MARKUP, text=parent.text, namespaces=parent.namespaces | used)
+    return Element(MARKUP, text=parent.text, namespaces=parent.namespaces | used)
