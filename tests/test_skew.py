@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, jobs_started, physical_plan, settings
-from tripleframe.operators.joins import many_to_many_join, splittable_join
+from tripleframe.operators.joins import join_by_size, many_to_many_join, splittable_join
 from tripleframe.operators.ordering import number_within
 
 # Spark's thresholds, scaled down so that a small table behaves like a large one.
@@ -72,6 +72,22 @@ def test_building_a_join_starts_no_job_and_a_small_parent_leaves_the_child_in_pl
     assert "Union" not in final_plan and "SortMergeJoin" not in final_plan
 
 
+@pytest.mark.parametrize(
+    "limits", [{}, AS_IF_LARGE, {"spark.sql.files.maxPartitionBytes": "1k"}], ids=len
+)
+def test_only_a_join_of_two_small_sides_skips_the_search_and_both_ways_spread(spark, limits):
+    left = spark.range(0, 400, 1, 1).selectExpr("nullif(if(id < 300, 0, id), 399) AS key", "id")
+    right = spark.range(3000).selectExpr("if(id < 2700, 0, id - 2600) AS key")
+    with settings(spark, limits):
+        with jobs_started(spark) as started:
+            joined = join_by_size(left, right, ["key"])
+        assert not started and ("_crowded" in physical_plan(joined)) == bool(limits)
+        found, expected = (rows.groupBy("id").count() for rows in (joined, left.join(right, "key")))
+        assert bag(found) == bag(expected)
+        shares = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(shares) < sum(shares) / 2
+
+
 def test_numbering_spreads_a_hot_group_over_tasks(spark, skewed):
     with settings(spark, AS_IF_LARGE):
         numbered = number_within(skewed, "key", [F.desc("id")], "place")

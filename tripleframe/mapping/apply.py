@@ -18,11 +18,14 @@ from tripleframe.functions.literals import LexicalForm
 from tripleframe.mapping.model import FULL, INSIDE_OUT, LogicalTable, Mapping, Rule, TermMap
 from tripleframe.mapping.terms import RowTerms
 from tripleframe.model import IRI, LITERAL, TERM_COLUMNS
-from tripleframe.operators.joins import many_to_many_join
+from tripleframe.operators.joins import estimated_bytes, fits_one_split, join_by_size, spread
 from tripleframe.vocabulary import RR
 
 _DEFAULT_GRAPH = RR + "defaultGraph"
 
+# One task maps a table of this size sooner than a shuffle could deal it out.
+_TRIVIAL_BYTES = 2**20
+
 
 def map_rows(rows: DataFrame, mapping: Mapping, natural_literals: bool = False) -> DataFrame:
     """Apply every triples map of a table-free mapping to every row of a batch or a stream.
@@ -48,7 +51,7 @@ def map_tables(spark: SparkSession, mapping: Mapping, natural_literals: bool = F
             child, parent = frames[rule.table], frames[rule.join.table]
             parts.append(_joined_statements(child, parent, rule, natural_literals))
     for table, rules in same_row.items():
-        parts.append(_same_row_statements(frames[table], rules, natural_literals))
+        parts.append(_same_row_statements(_for_all_cores(frames[table]), rules, natural_literals))
     return reduce(DataFrame.union, parts or [_no_statements(frames[mapping.tables[0]])])
 
 
@@ -62,6 +65,12 @@ def read_logical_table(spark: SparkSession, table: LogicalTable) -> DataFrame:
         raise QueryError(f"R2RML query error: {error}") from error
 
 
+def _for_all_cores(table: DataFrame) -> DataFrame:
+    """Deal out a table that one task might get whole, since its text is many times its size."""
+    is_worth_it = estimated_bytes(table) > _TRIVIAL_BYTES and fits_one_split(table)
+    return spread(table) if is_worth_it else table
+
+
 def _same_row_statements(rows: DataFrame, rules: Sequence[Rule], natural: bool) -> DataFrame:
     if not rules:
         return _no_statements(rows)
@@ -79,7 +88,7 @@ def _joined_statements(child: DataFrame, parent: DataFrame, rule: Rule, natural:
         shared = _comparable_type(own.data_type(child_name), other.data_type(parent_name))
         child_keys.append(own.source_column(child_name).cast(shared).alias(key))
         parent_keys.append(other.source_column(parent_name).cast(shared).alias(key))
-    joined = many_to_many_join(
+    joined = join_by_size(
         child.select(*child_keys, *own.projection([rule.subject, rule.predicate, *rule.graphs])),
         parent.select(*parent_keys, *other.projection([rule.object])),
         keys,

@@ -66,6 +66,29 @@ def many_to_many_join(
     return plain.union(in_blocks.drop("_crowded", "_blocks", "_block"))
 
 
+def join_by_size(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of :func:`many_to_many_join`, without its search where that is not worth it.
+
+    If the right side is within the session's limit for broadcasts and the left within one split,
+    dealing the left rows out evenly spreads every key. A larger left side is never dealt out.
+    """
+    limits = left.sparkSession._jsparkSession.sessionState().conf()
+    if fits_one_split(left) and estimated_bytes(right) <= limits.autoBroadcastJoinThreshold():
+        return spread(left).join(F.broadcast(right), list(keys))
+    return many_to_many_join(left, right, keys)
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that the planner goes by, found without a job. An unknown size counts as huge."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_one_split(frame: DataFrame) -> bool:
+    """Whether a single task might be given all of the frame."""
+    limits = frame.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(frame) <= limits.filesMaxPartitionBytes()
+
+
 def spread(frame: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     """Shuffle ahead of work that far outweighs its input, into partitions that stay apart."""
     return frame.repartition(max(_tasks(frame), at_least), *keys)

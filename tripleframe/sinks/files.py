@@ -8,6 +8,7 @@ from tripleframe.functions.escapes import matches_whole
 from tripleframe.functions.grammar import BLANK_LABEL, LANGUAGE_TAG
 from tripleframe.functions.serialize import TermTexts, term_texts
 from tripleframe.functions.terms import is_blank, is_literal
+from tripleframe.operators.joins import estimated_bytes
 from tripleframe.syntaxes import NQUADS, TURTLE, output_syntax
 
 # Most readers cannot split Turtle, so its part files are kept to between about 2 and 28 MB.
@@ -76,6 +77,6 @@ def _subject_blocks(statements: DataFrame, texts: TermTexts) -> DataFrame:
 
 def _passages_per_file(statements: DataFrame) -> int:
     """Fewer for a small input, so that its files can still be read whole and by all cores."""
-    estimate = int(statements._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    estimate = estimated_bytes(statements)
     per_core = estimate // statements.sparkSession.sparkContext.defaultParallelism
     return min(max(per_core // _PASSAGE_BYTES, _FEWEST_PASSAGES), _MOST_PASSAGES)
