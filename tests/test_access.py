@@ -3,6 +3,7 @@
 import gzip
 import os
 import uuid
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -141,3 +142,21 @@ def test_nothing_is_written_over_or_outside_the_folder(spark, tmp_path):
     with pytest.raises(Exception, match="lies outside"):
         access.write_files(pieces, f"{tmp_path}/new")
     assert (tmp_path / "a").read_text() == "old"
+
+
+def test_writing_local_files_starts_no_process_for_each(spark, tmp_path):
+    status = Path(spark._jvm.java.io.File("/proc/self/stat").getCanonicalPath())
+
+    def page_faults_of_child_processes() -> int:
+        return int(status.read_text().rpartition(")")[2].split()[8])
+
+    def cost(files: int) -> int:
+        before = page_faults_of_child_processes()
+        pieces = spark.range(0, files, 1, 1).selectExpr("'x/' || id AS name", "hex(id) AS content")
+        access.write_files(pieces, f"{tmp_path}/{files}")
+        return page_faults_of_child_processes() - before
+
+    assert 3 * cost(2) >= cost(300)
+    written = {path.name: path.read_text() for path in tmp_path.glob("300/x/*")}
+    assert written == {str(n): f"{n:X}" for n in range(300)}
+    assert {path.stat().st_mode & 0o777 for path in tmp_path.glob("*/x/*")} == {0o644}
