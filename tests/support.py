@@ -128,6 +128,15 @@ def jobs_started(spark):
     started += context.statusTracker().getJobIdsForGroup(group)
 
 
+def shuffle_written(spark, jobs: list[int]) -> tuple[int, int]:
+    """How many rows and bytes these jobs have shuffled."""
+    tracker, status = spark.sparkContext.statusTracker(), spark._jsc.sc().statusStore()
+    ids = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it has skipped.
+    stages = [status.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    return sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
+
+
 def _comparable(value):
     if isinstance(value, float) and math.isnan(value):
         return "NaN"

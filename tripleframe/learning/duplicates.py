@@ -7,7 +7,10 @@ being the same. A tie goes to the larger entity.
 
 The best match is the one that scoring every pair would give. The entities of each key are listed in
 the tie order, and an entity reads a list only until no one further down could beat its best match.
-Crowded keys weigh little, so their lists are mostly left early.
+Crowded keys weigh little, so their lists are mostly left early or never opened.
+
+Entities travel as numbers in the order of their IRIs, and an entity's keys as a few bounded arrays,
+so scoring a pair moves one row instead of one for each key.
 """
 
 import unicodedata
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from tripleframe.functions.terms import has_predicate, is_blank, is_iri, is_literal
 from tripleframe.learning.evaluation import Evaluated, is_held_out, measure
 from tripleframe.operators.identity import identity_clusters
-from tripleframe.operators.joins import many_to_many_join, splittable_join
+from tripleframe.operators.joins import many_to_many_join, sift, splittable_join
 from tripleframe.operators.ordering import number_within
 from tripleframe.operators.patterns import links
 from tripleframe.operators.traversal import undirected
@@ -31,10 +34,13 @@ _PRIOR_TRIALS = 4
 _PRIOR_RATE = 0.1
 # Evidence comes in whole multiples of 1 / _UNIT, so that its sum does not depend on the order.
 _UNIT = 10**11
-_KEY = ["kind", "key"]
+_CLASS = ["kind", "crowding"]
 # Lists are read this far at first, and so many times as far in each pass. No result depends on it.
 _FIRST_DEPTH = 2
 _DEPTH_GROWTH = 8
+# About so many of an entity's keys share an array, and one task numbers a list up to this length.
+_KEYS_PER_PART = 128
+_SHORT_LIST = 256
 
 # Latin letters with accents, and the same letters without.
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x250)) if unicodedata.normalize("NFD", c) != c)
@@ -72,19 +78,37 @@ def best_matches(statements: DataFrame, name: str, known: DataFrame) -> DataFram
 
 
 def _search(statements: DataFrame, name: str, known: DataFrame) -> DataFrame:
-    lists = materialize_only(_lists, statements, name, known)
-    no_match = F.expr("struct(0L AS evidence, '' AS other) AS best")
-    reading = lists.select("entity", "group", "bound", no_match)
+    names = materialize(_spellings(statements, name))
+    main = names.groupBy("entity").agg(F.min(F.struct("name", "first")).alias("main"))
+    entities = materialize(main.orderBy("entity").withColumn("id", F.monotonically_increasing_id()))
+    ids = entities.select("entity", "id")
+    taught = _translated(known, ids, "start", "end")
+    weighed = materialize_only(_weighed, _keys(statements, name, names, entities), taught)
+    lists, profiles = materialize_only(_lists, weighed), materialize(_profiles(weighed))
+
+    # Someone shares an entity's strongest key, so a list with a lower bound cannot hold its match.
+    no_match = F.expr("struct(strongest AS evidence, -1L AS other) AS best")
+    reading = weighed.where("bound >= strongest").select(*lists.drop("place").columns, no_match)
     best, unread = reading.select("entity", "best").limit(0), lists
     depth, remaining = _FIRST_DEPTH, True
     while remaining:
         earlier, is_read = (best, reading), F.col("place") <= depth
-        best = materialize_only(_improve, best, reading, unread.where(is_read), lists)
+        best = materialize_only(_improve, best, reading, unread.where(is_read), profiles)
         unread, depth = lists.where(~is_read), _DEPTH_GROWTH * depth
         reading, remaining = materialize_counted(_unsettled(reading, unread, best))
         release(*earlier)
     score = -F.expm1(-F.col("best.evidence") / _UNIT)
-    return best.select("entity", "best.other", score).toDF("entity", "best_match", "score")
+    matches = best.select("entity", "best.other", score).toDF("entity", "best_match", "score")
+    return _translated(matches, ids.select("id", "entity"), "entity", "best_match")
+
+
+def _translated(frame: DataFrame, dictionary: DataFrame, *columns: str) -> DataFrame:
+    """Replace the values of ``columns`` by a table of old and new ones; null if unknown."""
+    names = frame.columns
+    for column in columns:
+        joined = splittable_join(frame, dictionary.toDF(column, "new"), [column], "left")
+        frame = joined.withColumn(column, F.col("new")).select(names)
+    return frame
 
 
 def _names(statements: DataFrame, name: str) -> DataFrame:
@@ -94,67 +118,106 @@ def _names(statements: DataFrame, name: str) -> DataFrame:
     return named.select(F.col("subject").alias("entity"), words.alias("words"))
 
 
-def _keys(statements: DataFrame, name: str) -> DataFrame:
-    """The distinct ``kind`` and hashed ``key`` of each entity."""
+def _spellings(statements: DataFrame, name: str) -> DataFrame:
+    """Each name's ``words``, and hashes of them and of their ``first`` and ``last`` letters."""
 
     def letters(position: int) -> Column:
         picked = F.transform("words", lambda word: F.substring(word, position, 1))
         return F.xxhash64(F.sort_array(picked))
 
-    names = _names(statements, name).select(
+    return _names(statements, name).select(
         "*", F.xxhash64("words").alias("name"), letters(1).alias("first"), letters(-1).alias("last")
     )
-    whole = names.selectExpr("entity", "'name' AS kind", "name AS key")
+
+
+def _keys(statements: DataFrame, name: str, names: DataFrame, entities: DataFrame) -> DataFrame:
+    """The distinct keys of each numbered ``entity``: their ``kind``, and a hash as ``group``."""
+    names = splittable_join(names, entities.drop("main"), ["entity"])
     # A slip or an abbreviation in one word leaves another word whole, and mostly the outer letters.
-    partial = names.withColumn("word", F.explode("words")).selectExpr(
-        "entity",
-        "stack(2, 'word, initials', xxhash64(word, first), 'word, endings', xxhash64(word, last))",
+    spelled = names.selectExpr(
+        "id",
+        """inline(
+            array(struct('name' AS kind, name AS key))
+            || transform(words, w -> struct('word, initials' AS kind, xxhash64(w, first) AS key))
+            || transform(words, w -> struct('word, endings' AS kind, xxhash64(w, last) AS key))
+        )""",
     )
-    main = names.groupBy("entity").agg(F.min(F.struct("name", "first")).alias("main"))
     is_value = is_iri("subject") & ~is_blank("object") & ~has_predicate(name, OWL_SAME_AS)
     values = statements.where(is_value).selectExpr(
         "subject AS entity", "predicate", "xxhash64(object) AS value"
     )
-    supported = splittable_join(values, main, ["entity"]).selectExpr(
-        "entity",
-        """stack(3, predicate, value,
+    supported = splittable_join(values.distinct(), entities, ["entity"]).selectExpr(
+        "id",
+        """stack(3, concat('value, ', predicate), value,
                     concat('name, ', predicate), xxhash64(main.name, value),
                     concat('initials, ', predicate), xxhash64(main.first, value))""",
     )
-    return whole.union(partial).union(supported).withColumn("kind", F.xxhash64("kind")).distinct()
+    keys = spelled.distinct().union(supported)
+    return keys.selectExpr("id AS entity", "xxhash64(kind) AS kind", "xxhash64(kind, key) AS group")
 
 
-def _lists(statements: DataFrame, name: str, known: DataFrame) -> DataFrame:
-    """Each shared key of each entity, with its ``evidence`` and the entity's ``place`` under it.
+def _weighed(keys: DataFrame, known: DataFrame) -> DataFrame:
+    """Each shared key of each entity, with its ``evidence`` and that of the entity's ``strongest``.
 
     ``bound`` adds the evidence of the entity's commoner keys. No pair whose rarest shared key this
-    is can have more, and it is enough to find each pair under that key.
+    is can have more, and it is enough to find each pair under that key. The entity's keys fill so
+    many ``parts``.
     """
-    keys = materialize(_keys(statements, name))
-    sizes = keys.groupBy(*_KEY).agg(F.count("*").alias("size")).where("size > 1")
+    keys = materialize(keys)
+    sizes = materialize(keys.groupBy("group").agg(F.count("*").alias("size")).where("size > 1"))
+    # Between stored tables, Spark can split the hot keys of a plain join.
     shared = materialize(
-        splittable_join(keys, sizes, _KEY).withColumn("crowding", F.expr("floor(log2(size - 1))"))
+        keys.join(sizes, "group").withColumn("crowding", F.expr("floor(log2(size - 1))"))
+    )
+    release(keys, sizes)
+    commoner = Window.partitionBy("entity").orderBy(F.desc("size"), "group")
+    own = commoner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return splittable_join(shared, materialize(_evidence(shared, known)), _CLASS).select(
+        "entity",
+        "group",
+        "size",
+        "evidence",
+        F.sum("evidence").over(commoner).alias("bound"),
+        F.max("evidence").over(own).alias("strongest"),
+        F.ceil(F.count("*").over(own) / _KEYS_PER_PART).alias("parts"),
+    )
+
+
+def _lists(weighed: DataFrame) -> DataFrame:
+    """Each entity's ``place`` under each of its keys."""
+    columns, is_short = ("entity", "group", "bound", "parts"), F.col("size") <= _SHORT_LIST
+    place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("entity")))
+    long = weighed.where(~is_short).select(*columns)
+    numbered = number_within(long, "group", [F.desc("entity")], "place")
+    return numbered.union(weighed.where(is_short).select(*columns, place))
+
+
+def _profiles(weighed: DataFrame) -> DataFrame:
+    """The keys in each ``part`` of each entity, as arrays of ``groups`` and their ``weights``."""
+    return (
+        weighed.groupBy("entity", F.pmod("group", "parts").alias("part"))
+        .agg(F.collect_list(F.struct("group", "evidence")).alias("keys"))
+        .selectExpr("entity", "part", "keys.group AS groups", "keys.evidence AS weights")
     )
-    weighed = splittable_join(shared, _evidence(shared, known), ["kind", "crowding"])
-    commoner = Window.partitionBy("entity").orderBy(F.desc("size"), *_KEY)
-    bound = F.sum("evidence").over(commoner).alias("bound")
-    bounded = weighed.select("entity", *_KEY, "evidence", bound, F.xxhash64(*_KEY).alias("group"))
-    return number_within(bounded, "group", [F.desc("entity")], "place")
 
 
-def _improve(best: DataFrame, reading: DataFrame, listed: DataFrame, lists: DataFrame) -> DataFrame:
+def _improve(
+    best: DataFrame, reading: DataFrame, listed: DataFrame, profiles: DataFrame
+) -> DataFrame:
     """Each entity's ``best`` match, once those of ``listed`` that could beat it are scored."""
-    others = listed.selectExpr("group", "entity AS other", "bound AS other_bound")
-    pairs = (
+    others = listed.selectExpr("group", "entity other", "bound other_bound", "parts other_parts")
+    ends = "struct(parts, entity), struct(other_parts AS parts, other AS entity)"
+    pairs, count = materialize_counted(
         many_to_many_join(reading, others, ["group"])
         .where((F.col("entity") != F.col("other")) & _could_win())
-        .selectExpr("least(entity, other) AS start", "greatest(entity, other) AS end")
+        .selectExpr(f"least({ends}) AS small", f"greatest({ends}) AS large")
+        .selectExpr("small.entity AS start", "large.entity AS end", "large.parts")
         .distinct()
     )
+    paired = pairs.selectExpr("explode(array(start, end)) AS entity")
+    needed, _ = sift(profiles, paired, ["entity"], 2 * count)
     return (
-        _common_keys(pairs, lists)
-        .groupBy("start", "end")
-        .agg(F.sum("evidence").alias("evidence"))
+        _scored(pairs, needed)
         .selectExpr("stack(2, start, end, end, start) AS (entity, other)", "evidence")
         .select("entity", F.struct("evidence", "other").alias("best"))
         .union(best)
@@ -163,6 +226,21 @@ def _improve(best: DataFrame, reading: DataFrame, listed: DataFrame, lists: Data
     )
 
 
+def _scored(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each pair's ``evidence``. The start's keys go to the end's ``parts`` that may hold them."""
+    sought = (
+        splittable_join(pairs, profiles.selectExpr("entity AS start", "groups"), ["start"])
+        .selectExpr("*", "explode(array_distinct(transform(groups, g -> pmod(g, parts)))) AS part")
+        .selectExpr("start", "end", "part", "filter(groups, g -> pmod(g, parts) = part) AS sought")
+    )
+    common = """aggregate(
+        array_intersect(groups, sought), 0L,
+        (total, g) -> total + weights[int(array_position(groups, g)) - 1]
+    )"""
+    met = splittable_join(sought, profiles.withColumnRenamed("entity", "end"), ["end", "part"])
+    return met.groupBy("start", "end").agg(F.sum(F.expr(common)).alias("evidence"))
+
+
 def _unsettled(reading: DataFrame, unread: DataFrame, best: DataFrame) -> DataFrame:
     """The lists that each entity has to read further."""
     upcoming = unread.groupBy("group").agg(
@@ -187,20 +265,25 @@ def _common_keys(pairs: DataFrame, keys: DataFrame) -> DataFrame:
         "if(start_keys < end_keys, start, end) AS entity",
         "if(start_keys < end_keys, end, start) AS other",
     )
-    others = keys.selectExpr("entity AS other", *_KEY)
+    others = keys.selectExpr("entity AS other", "group")
     return splittable_join(splittable_join(ends, keys, ["entity"]), others, others.columns)
 
 
 def _evidence(shared: DataFrame, known: DataFrame) -> DataFrame:
     """Per kind of key and log of its size: -log of the chance that two of its entities differ."""
-    taught = known.selectExpr("start AS entity", "true AS is_taught").distinct()
+    known, count = materialize_counted(known)
+    taught = known.selectExpr("start AS entity")
+    ends = known.selectExpr("explode(array(start, end)) AS entity")
+    examples = materialize(sift(shared, ends, ["entity"], count)[0])
     trials = (
-        splittable_join(shared, taught, ["entity"], "left")
-        .groupBy("kind", "crowding")
-        .agg(F.expr("sum(if(is_taught, size - 1, 0)) AS trials"))
+        splittable_join(examples, taught, ["entity"], "left_semi")
+        .selectExpr(*_CLASS, "size - 1 AS trials")
+        .union(shared.selectExpr(*_CLASS, "0"))
+        .groupBy(*_CLASS)
+        .agg(F.sum("trials").alias("trials"))
     )
-    hits = _common_keys(known, shared).groupBy("kind", "crowding").agg(F.count("*").alias("hits"))
+    hits = _common_keys(known, examples).groupBy(*_CLASS).agg(F.count("*").alias("hits"))
     imagined_trials = _PRIOR_TRIALS * F.pow(F.lit(2), "crowding")
     trust = (F.col("hits") + _PRIOR_TRIALS * _PRIOR_RATE) / (F.col("trials") + imagined_trials)
-    record = trials.join(hits, ["kind", "crowding"], "left").fillna(0, "hits")
-    return record.select("kind", "crowding", F.ceil(-F.log1p(-trust) * _UNIT).alias("evidence"))
+    record = trials.join(hits, _CLASS, "left").fillna(0, "hits")
+    return record.select(*_CLASS, F.ceil(-F.log1p(-trust) * _UNIT).alias("evidence"))
