@@ -88,3 +88,11 @@ def test_an_existing_target_is_replaced_only_on_request(spark, tmp_path):
 def test_other_formats_are_refused(spark, rdf_format):
     with pytest.raises(OutputFormatError, match="Unknown rdf_format"):
         rdf_text(store(spark, []), rdf_format)
+
+
+def test_turtle_files_stay_small_when_the_input_is_large_or_of_unknown_size(spark, tmp_path):
+    rows = store(spark, [quad(f"s{n}", "p", '"' + "x" * 10_000) for n in range(1000)]).coalesce(1)
+    write_triples(rows, f"{tmp_path}/out.ttl", "ttl")
+    sizes = [path.stat().st_size for path in (tmp_path / "out.ttl").glob("part-*")]
+    assert len(sizes) == 3 and max(sizes) < 4_500_000
+    assert read_triples(spark, f"{tmp_path}/out.ttl").count() == 1000

@@ -11,9 +11,10 @@ from tripleframe.functions.terms import is_blank, is_literal
 from tripleframe.operators.joins import estimated_bytes
 from tripleframe.syntaxes import NQUADS, TURTLE, output_syntax
 
-# Most readers cannot split Turtle, so its part files are kept to between about 2 and 28 MB.
+# Readers take a Turtle file whole, at some ten times its size in memory, so its part files are kept
+# to between about 2 and 4 MB.
 _PASSAGE_BYTES = 256 * 2**10
-_FEWEST_PASSAGES, _MOST_PASSAGES = 8, 112
+_FEWEST_PASSAGES, _MOST_PASSAGES = 8, 16
 
 
 def write_triples(

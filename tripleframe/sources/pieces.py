@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripleframe.access import RangeReader, read_bytes, write_files
 from tripleframe.errors import UnreadableFileError
+from tripleframe.session import use_small_batches
 from tripleframe.sources.documents import ReadOptions, parse_batches, record_schema, turtle_settings
 from tripleframe.sources.elements import Tally, find_opening, match_tags, tally_piece
 from tripleframe.sources.parsed import DOCUMENT_START, Context, Trial, decode
@@ -309,6 +310,7 @@ def _as_ranges(files: DataFrame) -> DataFrame:
 
 def _read(ranges: DataFrame) -> DataFrame:
     """The chunks of each range, after those of its file's opening if it has one."""
+    use_small_batches(ranges.sparkSession)
     own = "struct(false AS is_opening, start, end)"
     opening = "struct(true AS is_opening, 0L AS start, opening AS end)"
     parts = f"inline(if(opening > 0, array({opening}, {own}), array({own})))"
