@@ -1,5 +1,7 @@
 """The export entry point. The faulty mappings here are made up for the tests."""
 
+import gzip
+
 import pytest
 
 from tests.support import MAPPING_PREFIXES, E, bag, run_sql, table_rows, write_files
@@ -204,3 +206,13 @@ def test_a_changeset_keeps_a_statement_that_an_unchanged_row_still_gives(spark,
     assert bag(changeset.table) == bag([(2, "a", "kept"), (3, "c", "kept"), (4, None, None)])
     assert bag(read_triples(spark, changeset.added, columns=["object"])) == bag([("c",)])
     assert bag(read_triples(spark, changeset.removed, columns=["object"])) == bag([("b",)])
+
+
+def test_a_compressed_export_holds_the_same_lines_in_small_files(spark, tmp_path):
+    rows = spark.range(0, 600_000, 1, 1).selectExpr("id", "'Tern' AS name")
+    target = tmp_path / "out.nt"
+    export_triples(spark, rows, str(target), MappingFile("m.ttl", TABLE_FREE), compression="gzip")
+    packed = [path.read_bytes() for path in sorted(target.glob("part-*.gz"))]
+    expected = "".join(f'<x:{n}> <{E}name> "Tern" .\n' for n in range(600_000)).encode()
+    assert len(packed) == 2 and sum(map(len, packed)) < len(expected) / 10
+    assert b"".join(map(gzip.decompress, packed)) == expected

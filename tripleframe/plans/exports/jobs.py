@@ -106,9 +106,9 @@ def export_full_nquads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_order_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the warehouse's customers, orders and order lines as linked data."""
+    """Publish the warehouse's customers, orders and order lines as gzipped N-Triples."""
     register_views(spark, data_dir, "customer", "orders", "lineitem")
-    folder = _export(spark, None, "orders")
+    folder = _export(spark, None, "orders", compression="gzip")
     return read_output(spark, folder, columns=(*TRIPLE_COLUMNS, "object_datatype"))
 
 
@@ -173,9 +173,15 @@ def _dump(statements: DataFrame, syntax: str) -> str:
 
 
 def _export(
-    spark: SparkSession, query: DataFrame | None, name: str, rdf_format: str | None = None
+    spark: SparkSession,
+    query: DataFrame | None,
+    name: str,
+    rdf_format: str | None = None,
+    compression: str | None = None,
 ) -> str:
     folder = f"{scratch_folder(spark, name)}.{rdf_format or NTRIPLES}"
     mapping = bundled_mapping(__file__, name)
-    export_triples(spark, query, folder, mapping, rdf_format, mode="overwrite")
+    export_triples(
+        spark, query, folder, mapping, rdf_format, mode="overwrite", compression=compression
+    )
     return folder

@@ -15,6 +15,8 @@ from tripleframe.syntaxes import NQUADS, TURTLE, output_syntax
 # to between about 2 and 4 MB.
 _PASSAGE_BYTES = 256 * 2**10
 _FEWEST_PASSAGES, _MOST_PASSAGES = 8, 16
+# Most codecs cannot be split either. RDF lines repeat so much that the fastest level packs well.
+_COMPRESSED_LINES = {"maxRecordsPerFile": 2**19, "zlib.compress.level": "BEST_SPEED"}
 
 
 def write_triples(
@@ -34,6 +36,8 @@ def write_triples(
     writer = rdf_text(statements, rdf_format, escape_iris).write.mode(mode)
     if output_syntax(rdf_format) == TURTLE:
         writer = writer.option("maxRecordsPerFile", _passages_per_file(statements))
+    elif compression is not None:
+        writer = writer.options(**_COMPRESSED_LINES)
     writer.text(path, compression, lineSep="\n")
 
 
