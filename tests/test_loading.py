@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import E, bag, quad, store, write_files
+from tests.support import E, bag, jobs_started, quad, settings, shuffle_written, store, write_files
 from tripleframe import read_triples
 from tripleframe.errors import NoFilesError
 from tripleframe.loading.convert import convert_to_nquads
@@ -194,3 +194,18 @@ def test_a_conversion_keeps_blank_nodes_apart_and_sets_relative_iris_aside(spark
     assert conversion.set_aside.count() == 6
     unreadable = conversion.unreadable_files.select("path", "status")
     assert bag(unreadable) == bag([("3.ttl", "malformed")])
+
+
+def test_rows_that_no_patch_names_are_not_shuffled_even_if_patches_are_many(spark, tmp_path):
+    rows = [quad(f"s{n}", "p", "o") for n in range(10_000)]
+    edits = [(n, "D") for n in range(50)] + [(n, "A") for n in range(9_975, 10_025)]
+    patches = spark.createDataFrame(
+        [(n, op, f"<{E}s{n}> <{E}p> <{E}o> .", datetime(2025, 1, 1)) for n, op in edits],
+        "patch_id long, op string, line string, changed_at timestamp_ntz",
+    )
+    as_if_many = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, as_if_many), jobs_started(spark) as jobs:
+        patched = apply_patches(store(spark, rows), patches, str(tmp_path))
+    assert 0 < shuffle_written(spark, jobs)[0] < 2000
+    added = [quad(f"s{n}", "p", "o", source="patch") for n in range(10_000, 10_025)]
+    assert bag(patched.statements) == bag(rows[50:] + added)

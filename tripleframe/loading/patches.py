@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tripleframe.functions.terms import fingerprint, is_blank
 from tripleframe.loading.quarantine import LoadResult, Routing
 from tripleframe.model import IRI, STATEMENT_COLUMNS
-from tripleframe.operators.joins import absent_from, splittable_join
+from tripleframe.operators.joins import absent_from, sift, splittable_join
 from tripleframe.sources.lines import STATEMENT, parse_lines
-from tripleframe.storage import materialize, save_table
+from tripleframe.storage import materialize, materialize_counted, release, save_table
 from tripleframe.syntaxes import NQUADS
 
 PATCH_KEY = (*STATEMENT_COLUMNS, "object_kind")
@@ -29,15 +29,18 @@ def apply_patches(
     """Write the patched store and the unusable patches under ``target``.
 
     A deletion removes every copy of its statement. An addition inserts one row, unless the store
-    has the statement already. While the patches are few, the store is not shuffled.
+    has the statement already. Only the rows that a patch may name are shuffled.
     """
     usable, quarantine = sort_patches(patches, f"{target}/patches", mode)
     identity = fingerprint(*PATCH_KEY)
-    decided = materialize(latest_patches(usable).withColumn("identity", identity))
+    latest, count = materialize_counted(latest_patches(usable))
+    decided = latest.withColumn("identity", identity)
+    named, untouched = sift(store, latest, PATCH_KEY, count)
+    named = materialize(named)
 
     # A blank label means nothing outside its file, so no patch can name such a row.
     unnameable = is_blank("graph", "subject", "object")
-    keyed = store.withColumn(
+    keyed = named.withColumn(
         "identity", F.when(unnameable, fingerprint(*PATCH_KEY, "source")).otherwise(identity)
     )
     deleted = decided.where("NOT present").select("identity")
@@ -51,7 +54,9 @@ def apply_patches(
         }
     )
     patched = kept.unionByName(added, allowMissingColumns=True).select(*store.columns)
-    return LoadResult(save_table(patched, f"{target}/store", mode), quarantine)
+    statements = save_table(untouched.union(patched), f"{target}/store", mode)
+    release(latest, named)
+    return LoadResult(statements, quarantine)
 
 
 def sort_patches(patches: DataFrame, target: str, mode: str = "errorifexists") -> LoadResult:
