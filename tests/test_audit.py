@@ -1,10 +1,13 @@
 """Mapping checks. The faulty mappings here are made up for the tests."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
 from tests.support import MAPPING_PREFIXES, bag, physical_plan, table_rows, write_files
 from tripleframe import audit_mappings, parse_mapping, register_functions
-from tripleframe.mapping.audit import mapping_columns
+from tripleframe.mapping.audit import _read_mappings, mapping_columns
 from tripleframe.mapping.model import FULL, INSIDE_OUT
 from tripleframe.mapping.reader import mode_of
 from tripleframe.plans.audits import jobs
@@ -144,3 +147,18 @@ def test_the_audit_and_the_export_reader_agree_on_the_whole_registry(spark, data
             table = rule.join.table if rule.join else rule.table
             for column in () if table.is_query else rule.object.columns:
                 assert (file["mapping_id"], table.text.lower(), column) in listed
+
+
+def test_a_batch_of_mappings_is_never_held_whole_as_python_objects():
+    text = f"{MAPPING_PREFIXES} <#M> {TABLE} {SUBJECT} {'; '.join([pairing(COLUMN)] * 5)}."
+    contents = [text.encode(), None, b"\nbroken"]
+    expected = _read_mappings(pa.array(contents)).to_pylist()
+    batch = pa.array(contents * 600)
+    tracemalloc.start()
+    try:
+        read = _read_mappings(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert read.to_pylist() == expected * 600 and len(expected[0]["statements"]) == 23
+    assert peak < 2**20
