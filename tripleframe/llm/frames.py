@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tripleframe.llm.words import blocks
 from tripleframe.operators.joins import splittable_join
+from tripleframe.session import use_small_batches
 from tripleframe.storage import materialize_measured
 
 # A word is a run of anything but ASCII white space.
@@ -96,6 +97,7 @@ def by_blocks(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Call
     def apply(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(values[block]) for block in blocks(values)])
 
+    use_small_batches(SparkSession.active())
     # Catalyst would otherwise repeat the call for every expression that uses its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
@@ -123,6 +125,7 @@ def extend_by_blocks(
                 columns = [*carried.columns, *results]
                 yield pa.record_batch(columns, [*carried.schema.names, *new.names])
 
+    use_small_batches(frame.sparkSession)
     numbered = by_position(frame)
     schema = StructType([*(numbered.schema[place] for place in kept), *new])
     return numbered.mapInArrow(run, schema).toDF(*(names[place] for place in kept), *new.names)
@@ -149,4 +152,5 @@ def transform_partitions(
         for results in batched(transform(rows(batches)), _ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*results)), schema=arrow_schema)
 
+    use_small_batches(frame.sparkSession)
     return frame.mapInArrow(run, schema)
