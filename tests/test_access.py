@@ -160,3 +160,24 @@ def test_writing_local_files_starts_no_process_for_each(spark, tmp_path):
     written = {path.name: path.read_text() for path in tmp_path.glob("300/x/*")}
     assert written == {str(n): f"{n:X}" for n in range(300)}
     assert {path.stat().st_mode & 0o777 for path in tmp_path.glob("*/x/*")} == {0o644}
+
+
+@pytest.mark.parametrize("through_mount", [False, True])
+def test_writing_many_local_folders_starts_no_process_for_each(spark, tmp_path, through_mount):
+    status = Path(spark._jvm.java.io.File("/proc/self/stat").getCanonicalPath())
+
+    def page_faults_of_child_processes() -> int:
+        return int(status.read_text().rpartition(")")[2].split()[8])
+
+    def cost(root: str, files: int) -> int:
+        before = page_faults_of_child_processes()
+        pieces = spark.range(0, files, 1, 1).selectExpr("id || '/a:b %/c' name", "hex(id) content")
+        access.write_files(pieces, f"{root}/{files}")
+        return page_faults_of_child_processes() - before
+
+    with mounted(spark, str(tmp_path)) as address:
+        root = address if through_mount else str(tmp_path)
+        assert 3 * cost(root, 2) >= cost(root, 100)
+    written = {path.parts[-3]: path.read_text() for path in tmp_path.glob("100/*/a:b %/c")}
+    assert written == {str(n): f"{n:X}" for n in range(100)}
+    assert {path.stat().st_mode & 0o777 for path in tmp_path.glob("100/**/")} == {0o755}
