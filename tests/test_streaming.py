@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import MAPPING_PREFIXES, E, bag, write_files
+from tests.support import MAPPING_PREFIXES, E, bag, settings, write_files
 from tripleframe.errors import InvalidMappingError
 from tripleframe.loading.batches import BatchLog
 from tripleframe.storage import names_in
@@ -110,6 +110,29 @@ def test_a_landing_folder_is_read_file_by_file(spark, tmp_path):
     assert bag(job.quarantine().select("source")) == bag(zip(refused))
 
 
+def test_a_poll_gives_batches_by_its_files_and_not_by_its_tasks(spark, tmp_path):
+    job = DocumentLoader(spark, f"{tmp_path}/job", f"{tmp_path}/landing")
+    many_tasks = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_tasks):
+        for wave in (range(10), range(10, 40), ()):
+            write_files(tmp_path / "landing", {f"{n}.ttl": f"<x:s> <x:p> {n} ." for n in wave})
+            job.poll()
+    job.catch_up(job.arrivals(maxFilesPerTrigger=1))
+    assert len(BatchLog(spark, job.root).committed()) == 2
+    assert bag(job.totals()) == bag([("turtle", "x:p", 40, 40)])
+
+
+def test_a_large_poll_is_noted_in_bounded_parts(spark, tmp_path):
+    folder = write_files(tmp_path / "landing", {f"{n}.ttl": "" for n in range(30)})
+    with patch("tripleframe.streaming.folders._FILES_PER_NOTE", 10):
+        DocumentLoader(spark, f"{tmp_path}/job", folder).poll()
+    notes = spark.read.parquet(f"{tmp_path}/job/arrivals").select("_metadata.file_name")
+    assert list(bag(notes).values()) == [10, 10, 10]
+
+
 def test_a_landing_folder_can_be_polled_on_a_timer(spark, tmp_path):
     folder = write_files(tmp_path / "landing", {"a.ttl": "<x:s> <x:p> 1 ."})
     job = DocumentLoader(spark, f"{tmp_path}/job", folder)

@@ -1,5 +1,7 @@
 """Watch a landing folder and load each document that arrives."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +15,8 @@ from tripleframe.sources.listing import LISTING_SCHEMA, list_data_files, list_fi
 from tripleframe.storage import create_marker, materialize_only, names_in, release
 from tripleframe.streaming.job import MergedTable, StreamJob
 
+_FILES_PER_NOTE = 2**18
+
 
 class DocumentLoader(StreamJob):
     """Append the statements of the files that land under ``folder``, and keep totals per predicate.
@@ -45,10 +49,14 @@ class DocumentLoader(StreamJob):
         self._totals = MergedTable(self._log, "totals", self._TOTALS, _add_up)
 
     def poll(self) -> None:
-        """Note the files that have landed since the last look."""
+        """Note the files that have landed since the last look.
+
+        A note is one file of the ``arrivals``, and may be given a batch of its own. So the notes
+        are filled to about 260,000 names, however many tasks have found them.
+        """
         new = materialize_only(self._unnoted)
-        if not new.isEmpty():
-            new.write.parquet(self._noted, "append")
+        if notes := math.ceil(new.count() / _FILES_PER_NOTE):
+            new.repartition(notes).write.parquet(self._noted, "append")
         release(new)
 
     def keep_polling(self, interval: str = "1 minute") -> StreamingQuery:
