@@ -1,24 +1,28 @@
 """Vectors for resources and predicates, such that subject + predicate lies near the object.
 
-This is TransE (Bordes et al., 2013), trained on all links at once. An epoch joins each link and a
-spoilt copy of it to their vectors, and adds up the gradients per vector. The model is a table, so
-no machine holds it whole, and a hub's gradients are summed before they shuffle.
+This is TransE (Bordes et al., 2013), trained on all links at once. The links lie in blocks of
+bounded size, and the model is a table in as many shards, so no machine holds it whole. In an epoch,
+each block asks the shards for the vectors of its links and of a spoilt copy of each, and sends the
+summed gradients back. A vector thus travels once per block, however many of its links use it.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tripleframe.functions.terms import is_iri
 from tripleframe.learning.evaluation import Evaluated, is_held_out, measure
 from tripleframe.model import TRIPLE_COLUMNS
-from tripleframe.operators.joins import splittable_join
+from tripleframe.operators.joins import splittable_join, spread
 from tripleframe.operators.ordering import number_within
-from tripleframe.storage import materialize, materialize_measured, release
+from tripleframe.storage import materialize, materialize_counted, materialize_measured, release
 
 _HELD_OUT_SIXTEENTHS = 1
 _MARGIN = 2.0
@@ -26,13 +30,44 @@ _FIRST_STEP = 2.0
 _STEP_DECAY = 0.9
 # Gradients are added as whole millionths, which gives the same sum in any order.
 _GRADIENT_SCALE = 1e6
+# With this offset nearly all sums fit three bytes. The other five travel apart, and compress away.
+_GRADIENT_OFFSET = 2**23
+_GRADIENT_BYTES = np.dtype([("low", "V3"), ("high", "V5")])
 
-# Vectors travel as packed 32-bit floats, which Spark joins and stores faster than arrays.
+_LINKS_PER_BLOCK = 2**17
+_LINKS_AT_ONCE = 2**12
+
+# Vectors travel as packed 32-bit floats, which Spark shuffles and stores faster than arrays.
 _VECTORS = "id long, vector binary"
-_PARTS = (*TRIPLE_COLUMNS, "other")
+_REQUESTS = "shard long, block long, ids array<long>"
+_REPLIES = "block long, ids array<long>, vectors binary"
+_GRADIENTS = "shard long, ids array<long>, links array<long>, low binary, high binary"
 _Batches = Iterator[pa.RecordBatch]
 
 
+class _Layout(NamedTuple):
+    """How many blocks and shards there are, and how many resources to draw from."""
+
+    parts: int
+    resources: int
+
+    def grouped(self, frame: DataFrame, key: str) -> GroupedData:
+        return spread(frame, key, at_least=self.parts).groupBy(key)
+
+    def shards(self, vectors: DataFrame) -> GroupedData:
+        return self.grouped(vectors.withColumn("shard", F.pmod("id", F.lit(self.parts))), "shard")
+
+    def runs(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shard of each run of ids that share one, and the bounds of those runs."""
+        starts = np.flatnonzero(np.diff(ids % self.parts, prepend=-1))
+        return ids[starts] % self.parts, np.append(starts, len(ids))
+
+    def ends(self, block: pa.Table) -> np.ndarray:
+        """Four rows of ids: subjects, predicates, objects and the resources that spoil links."""
+        others = _numbers(block["draw"]) % self.resources + 1
+        return np.stack([*(_numbers(block[name]) for name in TRIPLE_COLUMNS), others])
+
+
 def embed_graph(statements: DataFrame, dimensions: int = 32, epochs: int = 8) -> Evaluated:
     """The ``vector`` of each ``term`` of the links between IRIs, as a resource or a predicate.
 
@@ -41,21 +76,26 @@ def embed_graph(statements: DataFrame, dimensions: int = 32, epochs: int = 8) ->
     """
     triples = statements.where(is_iri("subject", "object")).select(*TRIPLE_COLUMNS).distinct()
     terms, (resources,) = materialize_measured(_numbered_terms(triples), F.max("id"))
-    links = materialize(_numbered_links(triples, terms))
+    links, count = materialize_counted(_numbered_links(triples, terms))
+    cores = statements.sparkSession.sparkContext.defaultParallelism
+    layout = _Layout(max(math.ceil(count / _LINKS_PER_BLOCK), cores), resources)
+    blocks = materialize(_blocks(links, layout))
+    release(links)
 
     draws = F.array(*(F.hash("term", F.lit(index)) for index in range(dimensions)))
     vectors = materialize(terms.select("id", draws.alias("draws")).mapInArrow(_start, _VECTORS))
     for epoch in range(epochs):
-        examples = _examples(links.where("NOT held_out"), vectors, resources, seed=epoch)
-        improved = materialize(_improved(vectors, examples, dimensions, epoch))
+        examples = _examples(blocks.where("NOT held_out"), vectors, layout, seed=epoch)
+        improved = materialize(_improved(vectors, examples, layout, epoch))
         release(vectors)
         vectors = improved
 
-    trials = _examples(links.where("held_out"), vectors, resources, seed=epochs)
+    trials = _examples(blocks.where("held_out"), vectors, layout, seed=epochs)
+    leads = trials.applyInArrow(partial(_leads, layout=layout), "lead float")
     unpacked = vectors.mapInArrow(_unpack, "id long, vector array<float>")
     return Evaluated(
         terms.join(unpacked, "id").select("term", "role", "vector"),
-        measure("True links preferred", trials.mapInArrow(_leads, "lead float"), F.col("lead") > 0),
+        measure("True links preferred", leads, F.col("lead") > 0),
     )
 
 
@@ -78,95 +118,185 @@ def _numbered_links(triples: DataFrame, terms: DataFrame) -> DataFrame:
     return links
 
 
-def _examples(links: DataFrame, vectors: DataFrame, resources: int | None, seed: int) -> DataFrame:
-    """Each link with an ``other`` resource to put at one of its ends, and all four vectors."""
-    draw = F.xxhash64(F.lit(str(seed)), *TRIPLE_COLUMNS)
-    examples = links.withColumns(
-        {"other": F.pmod(draw, F.lit(resources)) + 1, "spoils_subject": draw < 0}
+def _blocks(links: DataFrame, layout: _Layout) -> DataFrame:
+    """Even runs of the sorted links, as arrays. A subject's links stay together, unless many."""
+    runs = links.repartitionByRange(layout.parts, *TRIPLE_COLUMNS)
+    numbered = runs.withColumn("block", F.spark_partition_id().cast("long"))
+    return (
+        spread(numbered, "block", at_least=layout.parts)
+        .groupBy("block", "held_out")
+        .agg(F.sort_array(F.collect_list(F.struct(*TRIPLE_COLUMNS))).alias("links"))
+        .select("block", "held_out", *(f"links.{name}" for name in TRIPLE_COLUMNS))
     )
-    for part in _PARTS:
-        examples = splittable_join(examples, vectors.toDF(part, f"{part}_vector"), [part])
-    return examples
 
 
-def _improved(vectors: DataFrame, examples: DataFrame, dimensions: int, epoch: int) -> DataFrame:
-    total = F.expr(f"array({', '.join(f'sum(gradient[{index}])' for index in range(dimensions))})")
-    gradients = (
-        examples.mapInArrow(_gradients, "id long, links long, gradient array<long>")
-        .groupBy("id")
-        .agg(F.sum("links").alias("links"), total.alias("gradient"))
+def _examples(
+    blocks: DataFrame, vectors: DataFrame, layout: _Layout, seed: int
+) -> PandasCogroupedOps:
+    """Each block beside the replies that hold its vectors.
+
+    A link's ``draw`` picks another resource, for its subject if negative and else for its object.
+    """
+    draws = F.transform(
+        F.arrays_zip(*TRIPLE_COLUMNS),
+        lambda link: F.xxhash64(F.lit(str(seed)), *(link[name] for name in TRIPLE_COLUMNS)),
     )
-    gradient = F.coalesce("gradient", F.array_repeat(F.lit(0), dimensions))
-    joined = vectors.join(gradients, "id", "left").withColumn("gradient", gradient).fillna(1)
-    return joined.mapInArrow(partial(_descend, step=_FIRST_STEP * _STEP_DECAY**epoch), _VECTORS)
+    # Drawn after the shuffle, these numbers never travel.
+    drawn = spread(blocks, "block", at_least=layout.parts).withColumn("draw", draws)
+    requests = drawn.mapInArrow(partial(_requests, layout=layout), _REQUESTS)
+    asked = layout.grouped(requests, "shard").cogroup(layout.shards(vectors))
+    replies = asked.applyInArrow(_replies, _REPLIES)
+    return drawn.groupBy("block").cogroup(layout.grouped(replies, "block"))
 
 
-def _start(batches: _Batches) -> _Batches:
-    """Resources point in random directions, and predicates are zero."""
-    for batch in batches:
-        drawn = _unit(_matrix(batch["draws"]).astype(float))
-        yield _packed(batch["id"], np.where(_is_resource(batch), drawn, 0))
+def _improved(
+    vectors: DataFrame, examples: PandasCogroupedOps, layout: _Layout, epoch: int
+) -> DataFrame:
+    gradients = examples.applyInArrow(partial(_gradients, layout=layout), _GRADIENTS)
+    shards = layout.grouped(gradients, "shard").cogroup(layout.shards(vectors))
+    return shards.applyInArrow(partial(_descend, step=_FIRST_STEP * _STEP_DECAY**epoch), _VECTORS)
 
 
-def _gradients(batches: _Batches) -> _Batches:
-    """Per vector, the gradient of a batch's links that do not yet lead by the margin."""
+def _start(batches: _Batches) -> _Batches:
+    """Resources point in random directions, and predicates are zero."""
     for batch in batches:
-        true, spoilt, lead = _errors(batch)
-        at_subject = spoilt * batch["spoils_subject"].to_numpy(zero_copy_only=False)[:, None]
+        ids, drawn = batch["id"].to_numpy(), _unit(_matrix(batch["draws"]).astype(float))
+        yield _packed(ids, np.where(ids[:, None] > 0, drawn, 0))
+
+
+def _requests(batches: _Batches, layout: _Layout) -> _Batches:
+    """Per block and shard, the distinct ids whose vectors the block needs."""
+    for block in (pa.table(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
+        ids = np.unique(layout.ends(block))
+        ids = ids[np.argsort(ids % layout.parts, kind="stable")]
+        shards, bounds = layout.runs(ids)
+        asker = np.full(len(shards), block["block"][0].as_py())
+        wanted = pa.ListArray.from_arrays(bounds, ids)
+        yield pa.record_batch({"shard": shards, "block": asker, "ids": wanted})
+
+
+def _replies(requests: pa.Table, shard: pa.Table) -> pa.Table:
+    wanted = requests["ids"].combine_chunks()
+    slots = _slots(shard["id"].to_numpy(), _numbers(requests["ids"]))
+    vectors = _floats(shard["vector"], len(shard))[slots]
+    bounds = np.append(0, wanted.value_lengths().to_numpy().cumsum())
+    return requests.select(["block", "ids"]).append_column("vectors", _cut(vectors, bounds))
+
+
+def _gradients(block: pa.Table, replies: pa.Table, layout: _Layout) -> pa.Table:
+    """Per shard and vector, the gradient of a block's links that do not yet lead by the margin."""
+    ids = _numbers(replies["ids"])
+    vectors = _floats(replies["vectors"], len(ids))
+    totals, links = np.full(vectors.shape, _GRADIENT_OFFSET, "<i8"), np.zeros_like(ids)
+    for slots, spoils_subject in _slices(block, ids, layout):
+        true, spoilt, lead = _errors(vectors[slots], spoils_subject)
+        at_subject = spoilt * spoils_subject
         at_object = spoilt - at_subject
         by_part = [true - at_object, true - spoilt, at_subject - true, at_object - at_subject]
         active = lead < _MARGIN
-        owners = np.concatenate([batch[part].to_numpy()[active] for part in _PARTS])
-        ids, slots, links = np.unique(owners, return_inverse=True, return_counts=True)
-        totals = np.zeros((len(ids), true.shape[1]), np.int64)
-        shares = np.concatenate([gradient[active] for gradient in by_part])
-        np.add.at(totals, slots, (shares * _GRADIENT_SCALE).astype(np.int64))
-        yield pa.record_batch({"id": ids, "links": links, "gradient": _lists(totals)})
+        for owners, gradient in zip(slots[:, active], by_part):
+            _add_rows(totals, owners, (gradient[active] * _GRADIENT_SCALE).astype(np.int64))
+            np.add.at(links, owners, 1)
+    moved = links > 0
+    shards, bounds = layout.runs(ids[moved])
+    totals = totals[moved].view(_GRADIENT_BYTES)
+    return pa.table(
+        {
+            "shard": shards,
+            "ids": pa.ListArray.from_arrays(bounds, ids[moved]),
+            "links": pa.ListArray.from_arrays(bounds, links[moved]),
+            **{name: _cut(totals[name], bounds) for name in _GRADIENT_BYTES.names},
+        }
+    )
 
 
-def _descend(batches: _Batches, step: float) -> _Batches:
+def _descend(shares: pa.Table, shard: pa.Table, step: float) -> pa.Table:
     """A resource takes a step of fixed length, and a predicate one of its mean gradient."""
-    for batch in batches:
-        vectors, gradients = _floats(batch["vector"]), _matrix(batch["gradient"]) / _GRADIENT_SCALE
-        resources = _unit(vectors - step * _unit(gradients))
-        predicates = vectors - step * gradients / batch["links"].to_numpy()[:, None]
-        yield _packed(batch["id"], np.where(_is_resource(batch), resources, predicates))
+    ids, vectors = shard["id"].to_numpy(), _floats(shard["vector"], len(shard))
+    slots = _slots(ids, _numbers(shares["ids"]))
+    sums = np.empty(len(slots) * vectors.shape[1], "<i8")
+    for name in _GRADIENT_BYTES.names:
+        sums.view(_GRADIENT_BYTES)[name] = _joined(shares[name], _GRADIENT_BYTES[name])
+    sums -= _GRADIENT_OFFSET
+    totals, links = np.zeros(vectors.shape, np.int64), np.zeros_like(ids)
+    _add_rows(totals, slots, sums.reshape(-1, vectors.shape[1]))
+    np.add.at(links, slots, _numbers(shares["links"]))
 
+    gradients = totals / _GRADIENT_SCALE
+    resources = _unit(vectors - step * _unit(gradients))
+    predicates = vectors - step * gradients / np.maximum(links, 1)[:, None]
+    return pa.table(_packed(ids, np.where(ids[:, None] > 0, resources, predicates)))
 
-def _leads(batches: _Batches) -> _Batches:
-    for batch in batches:
-        yield pa.record_batch({"lead": _errors(batch)[2]})
+
+def _leads(block: pa.Table, replies: pa.Table, layout: _Layout) -> pa.Table:
+    ids = _numbers(replies["ids"])
+    vectors = _floats(replies["vectors"], len(ids))
+    leads = [_errors(vectors[slots], spoils)[2] for slots, spoils in _slices(block, ids, layout)]
+    return pa.table({"lead": np.concatenate(leads)})
 
 
 def _unpack(batches: _Batches) -> _Batches:
     for batch in batches:
-        yield pa.record_batch({"id": batch["id"], "vector": _lists(_floats(batch["vector"]))})
+        vectors = _floats(batch["vector"], len(batch))
+        yield pa.record_batch({"id": batch["id"], "vector": _lists(vectors)})
 
 
-def _errors(examples: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _slices(
+    block: pa.Table, ids: np.ndarray, layout: _Layout
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few links at a time, the places of their ends in ``ids`` and which lose a subject."""
+    slots, spoils_subject = _slots(ids, layout.ends(block)), _numbers(block["draw"]) < 0
+    for start in range(0, len(spoils_subject), _LINKS_AT_ONCE):
+        part = slice(start, start + _LINKS_AT_ONCE)
+        yield slots[:, part], spoils_subject[part, None]
+
+
+def _errors(
+    ends: np.ndarray, spoils_subject: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each link's error, that of its spoilt copy, and by how much the first is smaller."""
-    subject, predicate, object_, other = (_floats(examples[f"{part}_vector"]) for part in _PARTS)
-    spoils_subject = examples["spoils_subject"].to_numpy(zero_copy_only=False)[:, None]
+    subject, predicate, object_, other = ends
     true = subject + predicate - object_
     spoilt = predicate + np.where(spoils_subject, other - object_, subject - other)
     return true, spoilt, (spoilt**2 - true**2).sum(axis=1)
 
 
-def _is_resource(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["id"].to_numpy()[:, None] > 0
+def _slots(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    order = np.argsort(ids)
+    return order[np.searchsorted(ids[order], wanted)]
+
+
+def _add_rows(totals: np.ndarray, slots: np.ndarray, rows: np.ndarray) -> None:
+    """``np.add.at`` by single cells, for which it is several times faster than by rows."""
+    columns = np.arange(totals.shape[1])
+    for start in range(0, len(slots), _LINKS_AT_ONCE):
+        part = slice(start, start + _LINKS_AT_ONCE)
+        cells = slots[part, None] * len(columns) + columns
+        np.add.at(totals.reshape(-1), cells.ravel(), rows[part].ravel())
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def _packed(ids: pa.Array, vectors: np.ndarray) -> pa.RecordBatch:
+def _packed(ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"id": ids, "vector": list(map(bytes, vectors.astype(np.float32)))})
 
 
-def _floats(packed: pa.Array) -> np.ndarray:
-    joined = b"".join(packed.to_numpy(zero_copy_only=False))
-    return np.frombuffer(joined, np.float32).reshape(len(packed), -1)
+def _cut(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array([rows[start:end].tobytes() for start, end in pairwise(bounds)], pa.binary())
+
+
+def _joined(packed: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype)
+
+
+def _floats(packed: pa.Array | pa.ChunkedArray, vectors: int) -> np.ndarray:
+    return _joined(packed, np.dtype(np.float32)).reshape(vectors, -1)
+
+
+def _numbers(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
