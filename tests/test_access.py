@@ -109,6 +109,17 @@ def test_a_flat_folder_streams_through_a_task(spark, tmp_path):
     assert bag(listing) == bag((f"file:{folder}/{name}", 0) for name in names)
 
 
+def test_a_listing_follows_links_and_passes_over_pipes(spark, tmp_path):
+    elsewhere = write_files(tmp_path / "elsewhere", {"a.nt": "four"})
+    folder = write_files(tmp_path / "in", {"plain.nt": "x"})
+    links = {"file.nt": f"{elsewhere}/a.nt", "folder": elsewhere, "gone.nt": "no", "loop": "loop"}
+    for name, target in links.items():
+        os.symlink(target, f"{folder}/{name}")
+    os.mkfifo(f"{folder}/pipe.nt")
+    sizes = {"plain.nt": 1, "file.nt": 4, "folder/a.nt": 4, "gone.nt": 0, "loop": 0}
+    assert bag(list_files(spark, folder)) == bag((f"file:{folder}/{n}", sizes[n]) for n in sizes)
+
+
 def test_ranges_arrive_whole_in_chunks_and_can_be_left_unread(spark, tmp_path):
     content = os.urandom(2**20)
     file = write_files(tmp_path, {"_a": content}) + "/_a"
@@ -135,6 +146,14 @@ def test_files_are_written_once_although_their_tasks_fail(spark, tmp_path):
     assert os.listdir(tmp_path) == ["x"]
 
 
+def test_a_file_left_by_an_earlier_attempt_is_replaced_and_harms_no_other(spark, tmp_path):
+    folder = write_files(tmp_path, {"x/2": "from an earlier attempt"})
+    pieces = spark.range(0, 5, 1, 1).selectExpr("'x/' || id AS name", "hex(id) AS content")
+    access.write_files(pieces, folder, append=True)
+    written = {path.name: (path.read_text(), path.stat().st_nlink) for path in tmp_path.glob("*/*")}
+    assert written == {str(n): (str(n), 1) for n in range(5)}
+
+
 def test_nothing_is_written_over_or_outside_the_folder(spark, tmp_path):
     pieces = spark.createDataFrame(pa.table({"name": ["../a"], "content": ["new"]}))
     with pytest.raises(TripleframeError, match="not empty"):

@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark import SparkContext
 
-from tests.support import bag, write_files
+from tests.support import bag, jobs_started, write_files
 from tripleframe import read_triples
 from tripleframe.loading.folders import load_crawl
 from tripleframe.model import TERM_COLUMNS
@@ -133,6 +133,26 @@ def test_a_file_that_would_leave_cores_idle_is_cut(spark, tmp_path, monkeypatch)
     assert pieces == {("large.ttl",): 5, ("small.ttl",): 1}
 
 
+def test_small_files_add_no_tasks_to_the_cutting_of_large_ones(spark, tmp_path, monkeypatch):
+    # With shares this small, every file is the work of one task.
+    monkeypatch.setattr("tripleframe.sources.files.PIECE_BYTES", 2**14)
+    tracker = spark.sparkContext.statusTracker()
+
+    def cut(folder: str) -> tuple[int, int]:
+        files = RdfFiles.matching(spark, folder)
+        with jobs_started(spark) as jobs:
+            records = files.records(EXPANDED, piece_bytes=4000)
+        stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+        widest = max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+        return widest, records.where("is_statement").count()
+
+    large = {"large.ttl": "<s> <p> 1 .\n" * 400, "large.rdf": xml_file("<v:A/>" * 800)}
+    small = {f"{n}.ttl": "<s> <p> 1 ." for n in range(30)}
+    tasks, statements = cut(write_files(tmp_path / "alone", large))
+    assert statements == 1200
+    assert cut(write_files(tmp_path / "mixed", large | small)) == (tasks, 1230)
+
+
 def test_an_error_in_a_piece_is_reported_at_its_line_in_the_file(spark, tmp_path):
     sound = "<s> <p> 1 .\n"
     folder = write_files(tmp_path, {"a.ttl": sound * 400 + "?? .\n" + sound * 99})

@@ -208,9 +208,12 @@ class RdfFiles:
             files = unpack_large(files, whole, tasks)
             tasks, _ = self._share(totals := _totals(files), NESTED_SYNTAXES, PIECE_BYTES)
         if _largest(totals, NESTED_SYNTAXES) > whole:
-            tasks = max(tasks, self._spark.sparkContext.defaultParallelism)
+            cores = self._spark.sparkContext.defaultParallelism
+            tasks, large = max(tasks, cores), files.where(F.col("size") > whole)
             has_xml = _largest(totals, [RDFXML]) > whole
-            pieces = cut_files(files.where(F.col("size") > whole), options, step, tasks, has_xml)
+            # Cutting takes several passes, in which the tasks for the small files would be empty.
+            (blocks,) = large.agg(F.sum(F.ceil(F.col("size") / step))).first()
+            pieces = cut_files(large, options, step, min(tasks, max(blocks, cores)), has_xml)
             uncut = files.where(F.col("size") <= whole)
             files = pieces.unionByName(uncut, allowMissingColumns=True)
         records = parse_pieces(files.repartition(tasks), options, columns)
