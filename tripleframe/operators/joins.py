distinct_statements: shuffle each statement once instead of twice

Symptom: Merging a 22 MB store of 1.69 million statements shuffled 238 MB.
Evidence: Counting distinct sources took two shuffles of whole statements, 118 MB and 120 MB, and the first merged under 5% of the rows.
Fix: Shuffle once by statement and take all totals from its copies sorted by source. A scan of three columns finds very common statements, which keep the two-step plan so that no task gets all their copies.
Effect: at 1 GB of input CPU 496 -> 527 s, shuffle 2.75 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.43 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 1806 -> 1454 s, shuffle 14.85 -> 8.27 GB, spill 4.97 -> 0.00 GB, read 1.31 -> 2.57 GB, longest task 39 -> 14 s, peak JVM execution memory of a task 906 -> 151 MB; with hot keys, at 1 GB of input CPU 458 -> 570 s, shuffle 2.77 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.66 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -12,6 +12,9 @@ _MOST_CROWDED_KEYS = 2**16
 # A Bloom filter has a 64-bit word for so many keys, and at most 8 MB of them.
 _KEYS_PER_WORD = 4
 _MOST_WORDS = 2**20
+# A bucket of keys is crowded once it holds a quarter of a task's share of the rows.
+_BUCKETS_PER_TASK = 64
+_CROWDED_SHARE = 0.25
 
 
 def splittable_join(
@@ -126,6 +129,23 @@ def sift(
     return probed.where(passes).drop(*helpers), probed.where(~passes).drop(*helpers)
 
 
+def split_crowded(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may be common enough to hold up a task, and all other rows.
+
+    Equal keys stay together, null matching null. A pass over the keys alone counts them in hash
+    buckets, and the crowded buckets are broadcast: at most four per task, at any number of rows.
+    Building the frames starts no job. If no bucket is crowded, Spark reads no row for the first.
+    """
+    tasks = _tasks(frame)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
+    counts = frame.groupBy(bucket.alias("_bucket")).count()
+    limit = counts.agg(F.sum("count") * _CROWDED_SHARE / tasks).scalar()
+    crowded = F.broadcast(counts.where(F.col("count") > limit).select("_bucket"))
+    # A plain equality would add a null filter to the counting, which then could not be reused.
+    matches = bucket.eqNullSafe(F.col("_bucket"))
+    return frame.join(crowded, matches, "left_semi"), frame.join(crowded, matches, "left_anti")
+
+
 def _tasks(frame: DataFrame) -> int:
     spark = frame.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

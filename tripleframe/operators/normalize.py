@@ -1,11 +1,12 @@
 """Put a store's statements into a more usable form: merged, free of blank nodes, or typed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripleframe.functions import xsd
 from tripleframe.functions.terms import blank_scope, global_label, is_blank, normalized_literal
 from tripleframe.model import BLANK, IRI, LITERAL_COLUMNS, NODE_POSITIONS, TRIPLE_COLUMNS
+from tripleframe.operators.joins import split_crowded
 from tripleframe.vocabulary import XSD
 
 # What identifies a statement once graphs are ignored.
@@ -26,10 +27,36 @@ def merge_graphs(statements: DataFrame) -> DataFrame:
 
     Language tags are lower-cased and ``xsd:string`` is dropped, as both make no difference in RDF.
     Blank nodes of different sources stay apart through ``scope``.
+
+    A statement is shuffled once, unless it is so common that its copies must be spread over tasks.
+    Finding those takes a pass of its own, so store ``statements`` first if they are costly to make.
     """
     scope = {"scope": blank_scope("subject", "object")}
     normalized = statements.withColumns(normalized_literal() | scope)
-    return normalized.groupBy(*MERGED_KEY).agg(
+    crowded, others = split_crowded(normalized, TRIPLE_COLUMNS)
+    return _merge_sorted(others).union(_merge_spread(crowded))
+
+
+def _merge_sorted(statements: DataFrame) -> DataFrame:
+    """Merge in one shuffle: of a statement's copies, sorted by source, the last has the totals."""
+    by_source = Window.partitionBy(*MERGED_KEY).orderBy(F.asc_nulls_first("source"))
+    so_far = by_source.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    copies = F.count("*").over(so_far)
+    # A null source takes a rank, but is no source.
+    lacks_source = F.count("source").over(so_far) < copies
+    totals = statements.select(
+        *MERGED_KEY,
+        copies.alias("copies"),
+        (F.dense_rank().over(by_source) - lacks_source.cast("long")).alias("sources"),
+        F.min("loaded_at").over(so_far).alias("first_loaded"),
+        F.lead(F.lit(False), default=True).over(by_source).alias("is_last"),
+    )
+    return totals.where("is_last").drop("is_last")
+
+
+def _merge_spread(statements: DataFrame) -> DataFrame:
+    """Merge in two shuffles, by source and then by statement, so that no task meets all copies."""
+    return statements.groupBy(*MERGED_KEY).agg(
         F.count("*").alias("copies"),
         F.count_distinct("source").alias("sources"),
         F.min("loaded_at").alias("first_loaded"),
