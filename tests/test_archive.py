@@ -1,9 +1,13 @@
 """The index of an archive. The broken files here are made up for the tests."""
 
+import gzip
+
 import pytest
 
-from tests.support import bag, mounted, write_files
+from tests.support import bag, jobs_started, mounted, settings, shuffle_written, write_files
 from tripleframe.loading.archive import ArchiveIndex
+from tripleframe.loading.folders import crawl_records
+from tripleframe.sources.files import RdfFiles
 
 FILES = {
     "_temporary/a.nq": '<x:b> <x:p> "1" <x:g> .\n' * 2 + "junk\n<x:é z> <x:p> <x:o> <x:g> .\r\n",
@@ -87,3 +91,49 @@ def test_a_lookup_opens_no_other_file(spark, root, tmp_path):
 def test_only_indexed_terms_can_be_asked_for(index):
     with pytest.raises(ValueError, match="does not know object"):
         index.lookup(object="1")
+
+
+def built(spark, folder, files: dict) -> ArchiveIndex:
+    archive = write_files(folder / "archive", files)
+    return ArchiveIndex(spark, archive, f"{folder}/index", decompress=True).build()
+
+
+def statements_with(predicates: int) -> bytes:
+    return "".join(f"<x:s> <x:p{n}> <x:o> .\n" for n in range(predicates)).encode()
+
+
+def test_entries_are_shuffled_once_when_the_listing_is_too_large_to_broadcast(spark, tmp_path):
+    files = dict.fromkeys(["a.nt", "b.nq", "c.ttl", "d.trig"], statements_with(500))
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcast), jobs_started(spark) as jobs:
+        index = built(spark, tmp_path, files)
+    assert index.entries().count() == 2000
+    assert shuffle_written(spark, jobs)[0] < 1.1 * 2000
+
+
+def test_the_index_keeps_the_stored_size_of_plain_and_compressed_files(spark, tmp_path):
+    text = statements_with(50)
+    sound = {"a.nt": text, "b.ttl": text * 2, "c.nq.gz": gzip.compress(text)}
+    sound["d.ttl.gz"] = gzip.compress(text * 3)
+    odd = {"empty.nt": b"", "junk.nq": b"junk", "plain.nt.gz": text, "plain.ttl.gz": text}
+    index = built(spark, tmp_path, sound | odd)
+    assert bag(index.files()) == bag((path, len(content)) for path, content in sound.items())
+    assert index.entries().count() == 4 * 50
+    assert bag(index.unreadable().select("path")) == bag([("plain.nt.gz",), ("plain.ttl.gz",)])
+
+
+def test_all_pieces_of_a_file_know_its_stored_size(spark, tmp_path):
+    text = statements_with(400)
+    stored = {"a.ttl": text, "b.ttl.gz": gzip.compress(text), "c.nt": text}
+    folder = write_files(tmp_path, stored)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        files = RdfFiles.matching(spark, folder, relative_to=folder, decompress=True)
+        records = crawl_records(files, ["subject"], piece_bytes=4000, sized=True)
+        sizes = bag(records.select("path", "file_size"))
+    assert sizes == {(path, len(content)): 400 for path, content in stored.items()}
+
+
+def test_an_archive_without_a_known_syntax_has_no_entries(spark, tmp_path):
+    index = built(spark, tmp_path, {"notes.txt": "text"})
+    assert index.entries().count() == index.files().count() == 0
+    assert bag(index.unreadable()) == bag([("notes.txt", "Cannot determine file type", None)])

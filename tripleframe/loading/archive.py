@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tripleframe.loading.folders import crawl_records
 from tripleframe.loading.quarantine import OUTCOME, LoadResult, Routing
 from tripleframe.model import TERM_COLUMNS, string_schema
-from tripleframe.operators.joins import splittable_join
 from tripleframe.sources.files import RdfFiles
 from tripleframe.storage import materialize, qualified
 
@@ -42,19 +41,20 @@ class ArchiveIndex:
         """Read each file that ``pattern`` matches, and write the index with Spark's save ``mode``.
 
         Only three terms of a statement are built, and tasks sum them up before the one shuffle.
+        They bring their file's size with them, so that the sums need no join with the listing.
         """
         files = RdfFiles.matching(self._spark, f"{self._archive}/{pattern}", **self._naming)
         summaries = (
-            crawl_records(files, LOOKUP_TERMS, line_by_line=True)
-            .groupBy("path", "graph", "predicate", "error", "error_line")
+            crawl_records(files, LOOKUP_TERMS, line_by_line=True, sized=True)
+            .withColumnRenamed("file_size", "size")
+            .groupBy("path", "size", "graph", "predicate", "error", "error_line")
             .agg(
                 F.count("*").alias("statements"),
                 F.min("subject").alias("min_subject"),
                 F.max("subject").alias("max_subject"),
             )
         )
-        sized = splittable_join(summaries, files.table.select("path", "size"), ["path"])
-        _ROUTING.write(sized, F.col("error").isNull(), self._table, mode)
+        _ROUTING.write(summaries, F.col("error").isNull(), self._table, mode)
         return self
 
     def entries(self) -> DataFrame:

@@ -79,29 +79,34 @@ def crawl_records(
     columns: Sequence[str] = TERM_COLUMNS,
     piece_bytes: int = PIECE_BYTES,
     line_by_line: bool = False,
+    sized: bool = False,
 ) -> DataFrame:
     """A record with the ``error`` of each unreadable file, and the other files' statements.
 
     Without ``columns``, the statements are left out. With ``line_by_line``, a malformed line of a
-    dump costs only itself, as in :func:`load_dumps`.
+    dump costs only itself, as in :func:`load_dumps`. If ``sized``, each statement has its file's
+    listed size as ``file_size``.
     """
+    carried = ["file_size"] if sized else []
+    dump_lines = partial(files.lines, numbered=False, sized=sized)
     unknown = files.table.where("syntax IS NULL").withColumn("error", F.lit(UNKNOWN_FILE_TYPE))
     blanks = {name: F.lit(None).cast("string") for name in columns}
-    parts = [unknown.withColumns(blanks | {"error_line": F.lit(None).cast("long")})]
+    numbers = {name: F.lit(None).cast("long") for name in ("error_line", *carried)}
+    parts = [unknown.withColumns(blanks | numbers)]
     if files.holds(*NESTED_SYNTAXES):
-        nested = files.records(EXPANDED, columns, piece_bytes)
+        nested = files.records(EXPANDED, columns, piece_bytes, sized)
         parts.append(nested.where("is_statement OR error IS NOT NULL"))
     if files.holds(*LINE_SYNTAXES) and line_by_line:
         is_cut_short = F.col("line").isNull()
-        kept = lines.parse_lines(files.lines(numbered=False)).where(line_loads() | is_cut_short)
+        kept = lines.parse_lines(dump_lines()).where(line_loads() | is_cut_short)
         parts.append(kept.withColumn("error", F.when(is_cut_short, UNREADABLE_FILE)))
     elif files.holds(*LINE_SYNTAXES):
         failing = files.failing_dumps()
         parts.append(failing)
         if columns:
-            parts.append(lines.sound_file_statements(files.lines(numbered=False), failing))
+            parts.append(lines.sound_file_statements(dump_lines(), failing))
     records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return records.select("path", "syntax", "error", "error_line", *columns)
+    return records.select("path", "syntax", "error", "error_line", *columns, *carried)
 
 
 def judged_lines(dump_lines: DataFrame) -> DataFrame:

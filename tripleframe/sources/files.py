@@ -20,6 +20,7 @@ from tripleframe.errors import (
     NoFilesError,
 )
 from tripleframe.model import EXTENDED_COLUMNS, STATEMENT_COLUMNS, TERM_COLUMNS
+from tripleframe.operators.joins import splittable_join
 from tripleframe.sources.documents import MISSING_CONTENT, ReadOptions, statements_or_fail
 from tripleframe.sources.lines import failing_files, line_statements
 from tripleframe.sources.listing import list_data_files, list_files
@@ -162,11 +163,17 @@ class RdfFiles:
             example = self._totals[None].first_path
             raise FileTypeError(f"{UNKNOWN_FILE_TYPE} for {example}. Name it with file_type")
 
-    def lines(self, numbered: bool = True, tolerant: bool = True) -> DataFrame:
-        """The N-Triples and N-Quads files, as ``read_lines`` gives them."""
+    def lines(self, numbered: bool = True, tolerant: bool = True, sized: bool = False) -> DataFrame:
+        """The N-Triples and N-Quads files, as ``read_lines`` gives them.
+
+        If ``sized``, each line has its file's listed size as ``file_size``.
+        """
+        files = self._of(LINE_SYNTAXES)
+        if sized:
+            files = files.withColumn("file_size", F.col("size"))
         tasks, split_bytes = self._splitting(LINE_SYNTAXES)
         count_ahead = numbered and _largest(self._totals, LINE_SYNTAXES) > split_bytes
-        return read_lines(self._of(LINE_SYNTAXES), split_bytes, tasks, tolerant, count_ahead)
+        return read_lines(files, split_bytes, tasks, tolerant, count_ahead)
 
     def failing_dumps(self) -> DataFrame:
         """A stored table of the line files that a strict read refuses, as ``failing_files`` has it.
@@ -194,10 +201,12 @@ class RdfFiles:
         options: ReadOptions,
         columns: Sequence[str] = TERM_COLUMNS,
         piece_bytes: int = PIECE_BYTES,
+        sized: bool = False,
     ) -> DataFrame:
         """The records of ``parse_documents`` for the Turtle, TriG and RDF/XML files.
 
-        A refused file has one record with its error, and no statements.
+        A refused file has one record with its error, and no statements. If ``sized``, each record
+        has its file's listed size as ``file_size``.
         """
         files, totals = self._of(NESTED_SYNTAXES), self._totals
         tasks, share = self._share(totals, NESTED_SYNTAXES, PIECE_BYTES)
@@ -216,6 +225,10 @@ class RdfFiles:
             pieces = cut_files(large, options, step, min(tasks, max(blocks, cores)), has_xml)
             uncut = files.where(F.col("size") <= whole)
             files = pieces.unionByName(uncut, allowMissingColumns=True)
+        if sized:
+            # Unpacking replaces the listed size. Joined back here, it costs one row per piece.
+            listed = self._of(NESTED_SYNTAXES).selectExpr("path", "size AS file_size")
+            files = splittable_join(files, listed, ["path"])
         records = parse_pieces(files.repartition(tasks), options, columns)
         return records.replace(MISSING_CONTENT, UNREADABLE_FILE, "error")
 

@@ -63,13 +63,16 @@ _TEXT = pa.schema(
 def parse_pieces(pieces: DataFrame, options: ReadOptions, columns: Sequence[str]) -> DataFrame:
     """The records of ``parse_documents`` for whole listed files or their pieces.
 
-    An unreadable file has no content.
+    An unreadable file has no content. Any ``file_size`` of the pieces is carried along.
     """
+    carried = [pa.field("file_size", pa.int64())] if "file_size" in pieces.columns else []
+    text = pa.schema([*_TEXT, *carried])
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return parse_batches(_texts(batches), options, columns)
+        return parse_batches(_texts(batches, text), options, columns)
 
-    return _read(pieces).mapInArrow(parse, record_schema(from_arrow_schema(_TEXT), columns))
+    chunks = _read(pieces, pa.schema([*_RANGE, *carried]))
+    return chunks.mapInArrow(parse, record_schema(from_arrow_schema(text), columns))
 
 
 def unpack_large(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
@@ -281,7 +284,7 @@ def _start_of(piece: dict) -> Context:
     return Context(*json.loads(piece["context"]))
 
 
-def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _texts(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     texts, size = [], 0
     for source, opening in _sources(batches):
         row, content = source.row, None
@@ -290,9 +293,9 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = {"is_last": row["end"] in (None, row["size"]), "context": row["context"] or "[]"}
         texts.append(row | place | {"content": content})
         if (size := size + len(content or b"")) >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(texts, _TEXT)
+            yield pa.RecordBatch.from_pylist(texts, schema)
             texts, size = [], 0
-    yield pa.RecordBatch.from_pylist(texts, _TEXT)
+    yield pa.RecordBatch.from_pylist(texts, schema)
 
 
 def _as_document(source: RangeReader, opening: bytes) -> bytes:
@@ -303,18 +306,18 @@ def _as_document(source: RangeReader, opening: bytes) -> bytes:
     return opening + tags.encode(markup_codec(opening)) + source.read()
 
 
-def _as_ranges(files: DataFrame) -> DataFrame:
+def _as_ranges(files: DataFrame, schema: pa.Schema = _RANGE) -> DataFrame:
     """Supply the columns of a range that are missing. By default it is the whole file."""
-    return files.to(from_arrow_schema(_RANGE)).fillna(0, "start")
+    return files.to(from_arrow_schema(schema)).fillna(0, "start")
 
 
-def _read(ranges: DataFrame) -> DataFrame:
+def _read(ranges: DataFrame, schema: pa.Schema = _RANGE) -> DataFrame:
     """The chunks of each range, after those of its file's opening if it has one."""
     use_small_batches(ranges.sparkSession)
     own = "struct(false AS is_opening, start, end)"
     opening = "struct(true AS is_opening, 0L AS start, opening AS end)"
     parts = f"inline(if(opening > 0, array({opening}, {own}), array({own})))"
-    return read_bytes(_as_ranges(ranges).selectExpr("* EXCEPT (start, end)", parts))
+    return read_bytes(_as_ranges(ranges, schema).selectExpr("* EXCEPT (start, end)", parts))
 
 
 def _sources(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[RangeReader, bytes]]:

@@ -19,8 +19,9 @@ def read_lines(
     Without ``count_ahead``, only the lines of a file's first split have a number. All have the
     ``split_start`` in bytes and their ``split_line`` from there. Plain and bzip2 files are split;
     any other is read by one task. If ``tolerant``, a file that cannot be read ends in a null line
-    instead of failing the job.
+    instead of failing the job. Any ``file_size`` of the files is carried along.
     """
+    carried = ["file_size"] if "file_size" in files.columns else []
     splits = _splits(files, split_bytes)
     if count_ahead:
         is_followed = F.col("end") < F.col("size")
@@ -43,6 +44,7 @@ def read_lines(
             "string(bytes) AS line",
             "start AS split_start",
             "position + place + 1 AS split_line",
+            *carried,
         )
     )
 
